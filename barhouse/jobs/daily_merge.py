@@ -1,0 +1,77 @@
+"""Bring daily bars from several inputs, spellings and loads into one table."""
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barhouse.functions.bars import BAR_KEY
+from barhouse.functions.symbols import standard_symbol
+from barhouse.lake.distribution import Written
+from barhouse.lake.table import Table
+from barhouse.operators.latest import current_bars, is_placeable, latest_per_key
+from barhouse.sources import market_bars
+from barhouse.sources.deliveries import DAILY_FILES
+from barhouse.sources.records import read_records, valid_records
+from barhouse.workspace import cached, checkpointed
+
+# The inputs of the daily table, from the least trusted to the most.
+FEEDS = ("staged", "archive", "reply")
+
+
+def unify_feeds(staged: DataFrame, archives: DataFrame, replies: DataFrame) -> DataFrame:
+    """One bar per symbol and date from the staged feed, the daily archives and the service's replies.
+
+    The last bar of the most trusted input wins whole. ``source`` names that input, and ``sightings``
+    counts the inputs that hold the key. All three are settled in a single shuffle.
+    """
+    opened = market_bars.open_bar_replies(market_bars.of_period(replies, market_bars.DAILY), ["reply_id", "fetched_at"])
+    fetched = market_bars.with_lineage(market_bars.dated_bars(market_bars.bars_of(opened)))
+    inputs = (
+        staged.where(is_placeable()).drop("source"),
+        valid_records(read_records(archives, DAILY_FILES)).drop("file_id"),
+        fetched.drop("ts_raw").withColumnRenamed("bar_no", "record_no"),
+    )
+    offers = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (rows.withColumn("trust", F.lit(trust)) for trust, rows in enumerate(inputs)),
+    )
+    arrival = ["trust", "seq", "path", "member_no", "record_no"]
+    bars = latest_per_key(offers, BAR_KEY, arrival, F.expr("bit_count(bit_or(1 << trust)) AS sightings"))
+    return bars.withColumn("source", F.get(F.lit(list(FEEDS)), "trust")).drop("trust", "path", "member_no", "record_no")
+
+
+@dataclass(frozen=True)
+class Corrections:
+    """``changes`` has the key, the partition and the ``action``, inserted or updated, of each merged bar."""
+
+    changes: DataFrame
+    written: Written
+
+
+def merge_feed(table: Table, feed: DataFrame) -> Corrections:
+    """Upsert a feed's current bars, be they new days, backfills or corrections, and say what each did."""
+    with cached(table.conform(current_bars(feed))) as bars:
+        stored = table.read_partitions_of(bars).selectExpr(*BAR_KEY, "'updated' AS action")
+        keys = bars.select(*BAR_KEY, *table.layout.partition_by)
+        changes = checkpointed(keys.join(stored, list(BAR_KEY), "left").fillna("inserted", "action"))
+        return Corrections(changes, table.merge(bars, cache=False))
+
+
+def merge_spellings(feed: DataFrame) -> DataFrame:
+    """The bar of highest ``seq`` per standard symbol and time, among all the spellings of that symbol.
+
+    It keeps its ``raw_symbol``, and ``spellings`` counts how many the key had. Rows whose symbol has no
+    standard form are left out; ``unmapped_spellings`` lists those.
+    """
+    spelt = latest_per_key(feed.where("time IS NOT NULL"), BAR_KEY, ["seq"]).withColumnRenamed("symbol", "raw_symbol")
+    mapped = spelt.withColumn("symbol", standard_symbol("raw_symbol")).where("symbol IS NOT NULL")
+    bars = latest_per_key(mapped, BAR_KEY, ["seq"], F.expr("count(*) AS spellings"))
+    return bars.withColumn("exchange", F.expr("right(symbol, 2)"))
+
+
+def unmapped_spellings(feed: DataFrame) -> DataFrame:
+    """Each ``raw_symbol`` that has no standard form, with its ``row_count``."""
+    spellings = feed.groupBy(F.expr("symbol AS raw_symbol")).agg(F.expr("count(*) AS row_count"))
+    return spellings.where(standard_symbol("raw_symbol").isNull())
