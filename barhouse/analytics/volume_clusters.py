@@ -32,9 +32,10 @@ def volume_shapes(bars: DataFrame, min_bars: int = 200) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> DataFrame:
     """Add each day's ``cluster``, from k-means over all the days' shares."""
     shapes = checkpointed(shapes)
-    scatter = shapes.selectExpr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in SHARES)})").first()[0]
-    if not scatter:
+    clusters = len(shapes.select(*SHARES).distinct().take(clusters))
+    if clusters < 2:
         return shapes.withColumn("cluster", F.lit(0))
+    scatter = shapes.selectExpr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in SHARES)})").first()[0]
     points = shapes.withColumn("features", array_to_vector(F.array(*SHARES)))
     best: KMeansModel | None = None
     for seed in range(_MAX_STARTS):
