@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barhouse.functions.times import MICROS_PER_MINUTE, micros_of_day_sql
+
 SESSION_MINUTES = 240
 
 # The two sessions' openings in minutes after midnight, and the length of each.
@@ -11,14 +13,11 @@ _MORNING, _AFTERNOON, _LENGTH = 9 * 60 + 30, 13 * 60, 120
 
 def session_minute(time: str) -> Column:
     """1 for 09:31:00 up to 240 for 15:00:00; null off-session and between whole minutes."""
-    clock = f"(hour({time}) * 60 + minute({time}))"
-    return F.expr(
-        f"""CASE WHEN extract(SECOND FROM {time}) > 0 THEN NULL
-                 WHEN {clock} > {_AFTERNOON + _LENGTH} THEN NULL
-                 WHEN {clock} > {_AFTERNOON} THEN {clock} - {_AFTERNOON - _LENGTH}
-                 WHEN {clock} > {_MORNING + _LENGTH} THEN NULL
-                 WHEN {clock} > {_MORNING} THEN {clock} - {_MORNING} END"""
+    ends = ", ".join(
+        f"sequence({(opening + 1) * MICROS_PER_MINUTE}, {(opening + _LENGTH) * MICROS_PER_MINUTE}, {MICROS_PER_MINUTE})"
+        for opening in (_MORNING, _AFTERNOON)
     )
+    return F.expr(f"int(nullif(array_position(concat({ends}), {micros_of_day_sql(time)}), 0))")
 
 
 def _clock_time_sql(day: str, minutes: str | int) -> str:

@@ -19,15 +19,21 @@ _BEFORE_EXCHANGE = r"(?U)^[^.]*+\.\s*+"
 _CODE = "[0-9]{6,}"
 
 
+def _is_ordinary_sql(symbol: str) -> str:
+    # Nearly all symbols pass this test, which is several times cheaper than a regular expression.
+    return f"substr({symbol}, instr({symbol}, '.')) IN ({quoted_list(f'.{name}' for name in MARKET_CODES)})"
+
+
 def has_exchange(symbol: str) -> Column:
-    """Whether ``exchange_of`` finds an exchange, at half its cost. Null for a null symbol."""
-    return F.expr(f"{symbol} RLIKE {quoted(_BEFORE_EXCHANGE + '[^.]')}")
+    """Whether ``exchange_of`` finds an exchange. Null for a null symbol."""
+    return F.expr(f"{_is_ordinary_sql(symbol)} OR {symbol} RLIKE {quoted(_BEFORE_EXCHANGE + '[^.]')}")
 
 
 def exchange_of(symbol: str) -> Column:
     """The symbol's second dot-separated piece, trimmed and in its own case; null if absent or empty."""
-    pattern = _BEFORE_EXCHANGE + r"([^.]*[^.\s])"
-    return F.expr(f"nullif(regexp_extract({symbol}, {quoted(pattern)}), '')")
+    pattern = quoted(_BEFORE_EXCHANGE + r"([^.]*[^.\s])")
+    extracted = f"nullif(regexp_extract({symbol}, {pattern}), '')"
+    return F.expr(f"IF({_is_ordinary_sql(symbol)}, right({symbol}, 2), {extracted})")
 
 
 def exchanges_named(symbols: list[str]) -> set[str]:

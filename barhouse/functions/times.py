@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from barhouse.functions.text import quoted, trim_sql
 
 EXCHANGE_ZONE = timezone(timedelta(hours=8))
+MICROS_PER_MINUTE = 60_000_000
 
+EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01'"
 _LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 08:00:00'"
 
 # Years before 1900 are refused, so that Unix seconds such as 1704122400 are not read as a date.
@@ -86,30 +88,37 @@ def month_key(time: str) -> Column:
     return F.expr(f"lpad(string(month({time})), 2, '0')")
 
 
-def _digits(time: str, characters: int) -> Column:
+def _digits(time: str, *fields: str) -> Column:
     # date_format would pass through the session's zone and shift times that its clock change skips.
-    return F.expr(f"replace(replace(replace(left(string({time}), {characters}), '-'), ' '), ':')")
+    number = f"bigint(year({time}))"
+    for field in fields:
+        number = f"({number} * 100 + {field}({time}))"
+    return F.expr(f"lpad(string({number}), {4 + 2 * len(fields)}, '0')")
 
 
 def day_key(time: str) -> Column:
     """Year, month and day as eight digits."""
-    return _digits(time, 10)
+    return _digits(time, "month", "day")
 
 
 def hour_key(time: str) -> Column:
     """Year to hour as ten digits."""
-    return _digits(time, 13)
+    return _digits(time, "month", "day", "hour")
 
 
 def minute_key(time: str) -> Column:
     """Year to minute as twelve digits, like ``202403011031``."""
-    return _digits(time, 16)
+    return _digits(time, "month", "day", "hour", "minute")
 
 
 def _micros_sql(start: str, end: str) -> str:
     return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"
 
 
+def micros_of_day_sql(time: str) -> str:
+    return f"pmod({_micros_sql(EPOCH_SQL, time)}, {24 * 60 * MICROS_PER_MINUTE})"
+
+
 def micros_between(start: str, end: str) -> Column:
     """Microseconds from one timestamp to another."""
     return F.expr(_micros_sql(start, end))
@@ -122,8 +131,8 @@ def seconds_between(start: str, end: str) -> Column:
 
 def bucket_end(time: str, minutes: int) -> Column:
     """The first multiple of ``minutes``, counted from midnight, at or after the timestamp."""
-    since_midnight = _micros_sql(f"CAST(date({time}) AS TIMESTAMP_NTZ)", time)
-    return F.expr(f"timestampadd(MICROSECOND, pmod(-{since_midnight}, {minutes * 60_000_000}), {time})")
+    remainder = f"pmod(-{micros_of_day_sql(time)}, {minutes * MICROS_PER_MINUTE})"
+    return F.expr(f"timestampadd(MICROSECOND, {remainder}, {time})")
 
 
 def month_windows(start: str, end: str) -> Column:

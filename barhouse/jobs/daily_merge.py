@@ -31,7 +31,7 @@ def unify_feeds(staged: DataFrame, archives: DataFrame, replies: DataFrame) -> D
     inputs = (
         staged.where(is_placeable()).drop("source"),
         valid_records(read_records(archives, DAILY_FILES)).drop("file_id"),
-        fetched.drop("ts_raw").withColumnRenamed("bar_no", "record_no"),
+        fetched.drop("ts_raw", "extra_json").withColumnRenamed("bar_no", "record_no"),
     )
     offers = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),

@@ -65,13 +65,11 @@ def require_files(files: DataFrame, kind: FileKind) -> None:
         raise EmptyInputError(f"there are no .{kind.extension} files of {kind.dataset} bars to import")
 
 
-def quarantine(records: DataFrame, lake: Lake, *, strict: bool = False) -> int:
-    """Add the rejected ones among ``records`` to the error table, and return their number."""
+def quarantine(records: DataFrame, lake: Lake, *, strict: bool = False) -> None:
+    """Add the rejected ones among ``records`` to the error table. With ``strict``, stop after that."""
     table = lake.table(REJECTED_RECORDS)
-    count = table.merge(rejected_records(records)).rows
-    if count:
-        message = f"{count} invalid records or unreadable archives; see {table.location}"
-        if strict:
-            raise MalformedInputError(message)
-        log.warning(message)
-    return count
+    table.append_new(rejected_records(records))
+    message = f"invalid records and unreadable archives are listed in {table.location}"
+    if strict:
+        raise MalformedInputError(message)
+    log.warning(message)

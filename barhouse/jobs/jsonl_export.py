@@ -29,6 +29,5 @@ def route_bars(replies: DataFrame, lake: Lake) -> None:
 
 def read_lines(lake: Lake, layout: Layout) -> DataFrame:
     """The lines of one dataset, each with the ``dataset`` name and its ``folder`` within it."""
-    folder = F.concat_ws("/", *(F.expr(f"'{name}=' || {name}") for name in layout.partition_by))
-    lines = lake.table(layout).read().withColumns({"dataset": F.lit(layout.name), "folder": folder})
+    lines = lake.table(layout).read().withColumns({"dataset": F.lit(layout.name), "folder": layout.partition_folder()})
     return lines.select("dataset", "folder", "symbol", "exchange", "time", *LINE_MEASURES, "source")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.symbols import exchange_of
+from barhouse.functions.text import unique_source_id
 from barhouse.jobs.file_import import quarantine, require_files
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest
@@ -27,6 +28,7 @@ class MinuteImportReport:
     imported: int
     skipped: int
     unreadable: int
+    invalid_records: int
     rows_scanned: int
     rows_written: int
     files_written: int
@@ -67,33 +69,47 @@ def import_minute_files(
     require_files(listing, MINUTE_FILES)
 
     pending = restrict_to(files, listing.where("NOT recorded"), ["path"])
-    with cached(settle_records(read_records(pending, MINUTE_FILES), MINUTE_FILES)) as records:
-        archives = checkpointed(_outcomes(listing, records, part_size))
-        imported = archives.where("action = 'imported'")
-        quarantine(records, lake, strict=strict)
+    with cached(minute_records(pending)) as records:
+        report = _report(checkpointed(_outcomes(listing, records, part_size)))
+        if report.invalid_records or report.unreadable:
+            quarantine(records, lake, strict=strict)
+        imported = report.archives.where("action = 'imported'")
         store.replace(imported, valid_records(records))
-
-    report = MinuteImportReport(
-        archives,
-        *archives.selectExpr(
-            *(f"count_if(action = '{action}')" for action in ("imported", "skipped", "failed")),
-            *(f"sum({count})" for count in ("rows_parsed", "rows_written", "part_files")),
-        ).first(),
-    )
     if report.imported:
         manifest.record(imported)
     log.info("imported minute archives: %s", report)
     return report
 
 
+def minute_records(files: DataFrame) -> DataFrame:
+    """Each archive's winning and rejected records, with the ``source`` under which its bars are stored."""
+    records = settle_records(read_records(files, MINUTE_FILES), MINUTE_FILES)
+    return records.withColumn("source", unique_source_id("path"))
+
+
+def _report(archives: DataFrame) -> MinuteImportReport:
+    totals = archives.selectExpr(
+        "count_if(action = 'imported') AS imported",
+        "count_if(action = 'skipped') AS skipped",
+        "count_if(action = 'failed') AS unreadable",
+        "sum(invalid_records) AS invalid_records",
+        "sum(rows_parsed) AS rows_scanned",
+        "sum(rows_written) AS rows_written",
+        "sum(part_files) AS files_written",
+    )
+    return MinuteImportReport(archives, **totals.first().asDict())
+
+
 def _outcomes(listing: DataFrame, records: DataFrame, part_size: int) -> DataFrame:
     partitions = records.groupBy("path", F.expr("date(time)"), exchange_of("symbol")).agg(
         F.expr("count_if(reason = 'archive') AS unreadable"),
+        F.expr("count_if(reason <> 'archive') AS invalid_records"),
         F.expr("sum(IF(reason IS NULL, copies, 0)) AS rows_parsed"),
         F.expr("count_if(reason IS NULL) AS rows_written"),
     )
     counts = partitions.groupBy("path").agg(
         F.expr("sum(unreadable) AS unreadable"),
+        F.expr("sum(invalid_records) AS invalid_records"),
         F.expr("sum(rows_parsed) AS rows_parsed"),
         F.expr("sum(rows_written) AS rows_written"),
         F.expr(f"sum(ceil(rows_written / {part_size})) AS part_files"),
@@ -105,6 +121,7 @@ def _outcomes(listing: DataFrame, records: DataFrame, part_size: int) -> DataFra
             "path",
             "manifest_key",
             "CASE WHEN recorded THEN 'skipped' WHEN unreadable > 0 THEN 'failed' ELSE 'imported' END AS action",
+            "invalid_records",
             "rows_parsed",
             "rows_written",
             "part_files",

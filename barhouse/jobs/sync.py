@@ -87,9 +87,9 @@ def sync_daily(
 
 def set_failed_replies_aside(opened: DataFrame, lake: Lake) -> int:
     """Record the failed ones among replies opened with ``REPLY_COLUMNS``, and return their number."""
-    table = lake.table(FAILED_REPLIES)
-    count = table.merge(opened.where("failure IS NOT NULL"), cache=False).rows
-    if count:
+    table, failed = lake.table(FAILED_REPLIES), opened.where("failure IS NOT NULL")
+    if count := failed.count():
+        table.append_new(failed)
         log.warning("%d replies failed; see %s", count, table.location)
     return count
 

@@ -35,7 +35,10 @@ class ArchiveStore:
         return self.table.read().where("symbol IS NULL").select(*ARCHIVED_MINUTE_BARS.partition_by)
 
     def replace(self, archives: DataFrame, bars: DataFrame) -> None:
-        """Make ``bars`` the only rows of each ``path`` in ``archives``. Both must be cheap to read again."""
+        """Make ``bars`` the only rows of each ``path`` in ``archives``.
+
+        A bar's ``source`` is the ``unique_source_id`` of its path. Both tables are read more than once.
+        """
         layout, partition = self.table.layout, list(self.table.layout.partition_by)
         rows = self.table.conform(bars)
         self.table.recover()

@@ -20,19 +20,23 @@ def log_entries(feed: DataFrame, layout: Layout) -> DataFrame:
 
     A row delivered twice counts once, and rows that belong in no partition come under ``rejected``.
     """
-    derived = layout.derived()
-    folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), derived[name]) for name in layout.partition_by))
-    placed = feed.select(
-        F.when(is_placeable(), folder).otherwise("rejected").alias("partition_key"),
-        F.expr("coalesce(source, 'unknown') AS source"),
-        F.expr("CAST(time AS TIMESTAMP_NTZ) AS time"),
-        "seq",
-        "ingested_at",
+    rows = feed.selectExpr(
+        "seq", "symbol", "coalesce(source, 'unknown') AS source", "CAST(time AS TIMESTAMP_NTZ) AS stamp", "ingested_at"
     )
-    entries = placed.groupBy("partition_key", "source").agg(
-        F.expr("count(DISTINCT seq) AS row_count"),
-        F.expr("min(time) AS min_time"),
-        F.expr("max(time) AS max_time"),
+    # Folder names are costly to build, so rows are first reduced to one per symbol, source and day.
+    days = rows.distinct().groupBy("symbol", "source", F.expr("date(stamp) AS time"))
+    days = days.agg(
+        F.expr("count(*) AS n"),
+        F.expr("min(stamp) AS first"),
+        F.expr("max(stamp) AS last"),
+        F.expr("max(ingested_at) AS ingested_at"),
+    )
+    placed = days.withColumns({name: layout.derived()[name] for name in layout.partition_by})
+    partition_key = F.when(is_placeable(), layout.partition_folder()).otherwise("rejected")
+    entries = placed.groupBy(partition_key.alias("partition_key"), "source").agg(
+        F.expr("sum(n) AS row_count"),
+        F.expr("min(first) AS min_time"),
+        F.expr("max(last) AS max_time"),
         F.expr("max(ingested_at) AS ingested_at"),
     )
     return entries.selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barhouse.lake.distribution import key_ranges, whole_partitions
 from barhouse.lake.table import Table
-from barhouse.operators.ordering import with_rank
+from barhouse.operators.ordering import with_position
 from barhouse.operators.sizing import broadcast_if_small, restrict_to
 from barhouse.workspace import checkpointed
 
@@ -57,12 +57,12 @@ def append_loads(table: Table, rows: DataFrame, load: Sequence[str]) -> None:
     ``load`` lists the expressions that tell loads apart. Every load gets its own tasks, as many as its
     size calls for.
     """
-    rows = table.conform(rows).selectExpr("*", f"to_json(struct({', '.join(load)})) AS _load")
+    rows = table.conform(rows).selectExpr("*", f"xxhash64({', '.join(load)}) AS _load")
     loads = rows.groupBy("_load").agg(F.expr(f"ceil(count(*) / {table.layout.rows_per_file}) AS _shares"))
-    shares = with_rank(loads.selectExpr("*", "explode(sequence(1, _shares)) AS _share"), [], ["_load", "_share"])
+    shares = with_position(loads.selectExpr("*", "explode(sequence(1, _shares)) AS _share"), ["_load", "_share"])
     if tasks := shares.count():
-        first_tasks = broadcast_if_small(shares.where("_share = 1").select("_load", "_shares", "rank"))
-        task = F.expr(f"int(rank - 1 + pmod(xxhash64({', '.join(table.layout.columns)}), _shares))")
+        first_tasks = broadcast_if_small(shares.where("_share = 1").select("_load", "_shares", "position"))
+        task = F.expr(f"int(position - 1 + pmod(xxhash64({', '.join(table.layout.columns)}), _shares))")
         dealt = rows.join(first_tasks, "_load").repartitionById(tasks, task)
         table.write(dealt.selectExpr(*table.layout.columns), "append")
 

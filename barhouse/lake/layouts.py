@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY, MEASURES, vwap
 from barhouse.functions.symbols import exchange_of
-from barhouse.functions.text import unique_source_id
 from barhouse.functions.times import minute_key, month_key, year_key
 from barhouse.sources.deliveries import DAILY_FILES, INDEX_FILES, MINUTE_FILES
 from barhouse.sources.tables import SCHEMAS
@@ -44,6 +43,10 @@ class Layout:
     def sort_order(self) -> tuple[str, ...]:
         return (*self.partition_by, *self.key)
 
+    def partition_folder(self) -> Column:
+        """A row's partition as text, like ``trade_date=2024-01-02/exchange=SZ``."""
+        return F.expr(" || '/' || ".join(f"'{name}=' || {name}" for name in self.partition_by))
+
 
 def doubles(*names: str) -> str:
     """Schema text for columns of doubles."""
@@ -114,7 +117,7 @@ ARCHIVED_MINUTE_BARS = Layout(
         trade_date date, exchange string, source string""",
     BAR_KEY,
     (*_DAILY, "source"),
-    lambda: _by_day() | {"source": unique_source_id("path")},
+    _by_day,
     rows_per_file=_MINUTE_ROWS_PER_FILE,
 )
 

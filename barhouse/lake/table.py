@@ -96,16 +96,17 @@ class Table:
         A new row replaces a stored one whole, unless the stored one is greater in ``newest_by``. Merging
         the same rows again changes nothing.
         """
+        self.recover()
+        if not self.exists():
+            return self.overwrite(rows, cache=cache)
         with (cached if cache else nullcontext)(self.conform(rows)) as rows:
-            stored = self.read_partitions_of(rows)
-            both = rows.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+            stored = restrict_to(self.read(), rows, self.layout.partition_by)
+            both = rows.selectExpr("*", "true AS _new").union(stored.selectExpr("*", "false AS _new"))
             size = measure(both, self.layout, is_new="_new")
             if size.rows:
                 # The writer's own shuffle brings a key's two rows together, so stored rows move only once.
-                merged = distribute(both, self.layout, size)
-                if size.rows > size.new.rows:
-                    precedence = [f"{name} DESC" for name in (*newest_by, "_new")]
-                    merged = top_per_key(merged, self.layout.sort_order, precedence, 1, "_place")
+                precedence = [f"{name} DESC" for name in (*newest_by, "_new")]
+                merged = top_per_key(distribute(both, self.layout, size), self.layout.sort_order, precedence, 1, "_place")
                 self.write(merged.drop("_new", "_place"), "overwrite")
             return size.new
 
@@ -113,6 +114,12 @@ class Table:
         """Add ``rows`` as new files, in one pass. Adaptive execution splits partitions that are too large."""
         self.write(self.conform(rows).hint("rebalance", *self.layout.partition_by), "append")
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
+        if self.exists():
+            rows = self.conform(rows).join(self.read(), list(self.layout.sort_order), "left_anti")
+        self.append(rows)
+
     def write(self, rows: DataFrame, mode: str, part_size: int | None = None) -> None:
         """Write conformed rows as they are distributed: a sorted file per task and partition."""
         self.exists()

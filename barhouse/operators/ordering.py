@@ -5,6 +5,7 @@ instead, a large group spanning many of them, and only a little is passed from e
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,38 +22,57 @@ def _sorted_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _slice_ends(rows: DataFrame) -> list[tuple[int, int, int]]:
+    """Each slice's number, last ordinal and row count, in order. That is one entry per task."""
+    return sorted(map(tuple, rows.groupBy("_slice").agg(F.max("_ordinal"), F.count("*")).collect()))
+
+
+def _by_slice(values: dict[int, int]) -> str:
+    """SQL for the value of a row's slice; null for a slice that has none."""
+    listed = ",".join(str(values.get(number, "null")) for number in range(max(values, default=0) + 1))
+    return f"get(from_json('[{listed}]', 'array<bigint>'), _slice)"
+
+
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from 1 in the whole table. ``order`` must tell the rows apart."""
+    rows = _sorted_slices(rows, order)
+    shifts, rows_so_far = {}, 0
+    for number, last_ordinal, count in _slice_ends(rows):
+        rows_so_far += count
+        shifts[number] = rows_so_far - last_ordinal
+    return rows.selectExpr("* EXCEPT (_slice, _ordinal)", f"_ordinal + {_by_slice(shifts)} AS position")
+
+
 def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``rank`` from 1 in its group, and the ``group_size``.
 
-    ``order`` must tell the rows of a group apart. Group columns must not be null; with none of them,
-    the whole table is one group.
+    ``order`` must tell the rows of a group apart, and the group columns must not be null.
     """
     rows = _sorted_slices(rows, [*group, *order])
-    piece = [*group, "_slice"]
-    same_group = f"PARTITION BY {', '.join(group)}" if group else ""
+    piece, same_group = [*group, "_slice"], f"PARTITION BY {', '.join(group)}"
     pieces = rows.groupBy(*piece).agg(F.expr("count(*) AS _rows"), F.expr("max(_ordinal) AS _last"))
     shifts = pieces.selectExpr(
         *piece,
         f"sum(_rows) OVER ({same_group} ORDER BY _slice) - _last AS _shift",
         f"sum(_rows) OVER ({same_group}) AS group_size",
     )
-    ranked = rows.join(broadcast_if_small(shifts), piece).selectExpr("*", "_ordinal + _shift AS rank")
-    return ranked.drop("_slice", "_ordinal", "_shift")
+    ranked = rows.join(broadcast_if_small(shifts), piece)
+    return ranked.selectExpr("* EXCEPT (_slice, _ordinal, _shift)", "_ordinal + _shift AS rank")
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add a struct ``previous`` with ``columns`` of the group's preceding row; null on its first row.
 
     ``order`` must tell the rows of a group apart.
     """
     rows = _sorted_slices(rows, [*group, *order])
-    # Each slice lends a copy of its last row to the next one, which is one row per task.
-    last_rows = rows.groupBy("_slice").agg(F.expr("max(_ordinal) AS _ordinal"))
-    loans = last_rows.selectExpr("_ordinal", "lead(_slice) OVER (ORDER BY _slice) AS _slice").dropna()
-    lent = rows.drop("_slice").join(F.broadcast(loans), "_ordinal")
-    both = rows.selectExpr("*", "true AS _own").unionByName(lent.selectExpr("*", "false AS _own"))
-    window = f"PARTITION BY _slice, {', '.join(group)} ORDER BY _ordinal"
-    paired = both.selectExpr("*", f"lag(struct({', '.join(columns)})) OVER ({window}) AS previous")
-    return paired.where("_own").drop("_slice", "_ordinal", "_own")
+    # Each slice lends a copy of its last row to the next one.
+    ends = _slice_ends(rows)
+    last_ordinal = _by_slice({number: ordinal for number, ordinal, _ in ends[:-1]})
+    next_slice = _by_slice({end[0]: following[0] for end, following in pairwise(ends)})
+    copies = rows.selectExpr(
+        "*", f"explode(IF(_ordinal = {last_ordinal}, array(_slice, {next_slice}), array(_slice))) AS _host"
+    )
+    window = f"PARTITION BY _host, {', '.join(group)} ORDER BY _ordinal"
+    paired = copies.selectExpr("*", f"lag(struct({', '.join(columns)})) OVER ({window}) AS previous")
+    return paired.where("_host = _slice").drop("_slice", "_ordinal", "_host")

@@ -60,7 +60,7 @@ def import_minute_zip_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = Manifest(spark, lake.location(MINUTE_MANIFEST))
     manifest.adopt_lines(read_table(spark, data_dir, "manifest_lines").select("line"))
     archives = import_minute_files(inputs.delivered_files(spark, data_dir, MINUTE_FILES), lake).archives
-    return manifest.mark(archives).select(*archives.columns, "recorded")
+    return manifest.mark(archives).select(*archives.columns, "recorded").drop("invalid_records")
 
 
 def reimport_changed_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def timed_bars(bars: DataFrame) -> DataFrame:
 
 def last_bars(bars: DataFrame, *aggregates: Column) -> DataFrame:
     """The last bar in reply order of each symbol and time."""
-    return latest_per_key(bars.drop("ts_raw"), BAR_KEY, REPLY_ORDER, *aggregates)
+    return latest_per_key(bars.drop("ts_raw", "extra_json"), BAR_KEY, REPLY_ORDER, *aggregates)
 
 
 def with_lineage(bars: DataFrame) -> DataFrame:

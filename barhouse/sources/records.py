@@ -58,7 +58,7 @@ def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE
         "get(cells, 0) AS symbol",
         "get(cells, 1) AS time_cell",
         "array_size(cells) AS cell_count",
-        """CASE WHEN cells IS NULL THEN 'archive'
+        """CASE WHEN member_no = 0 THEN 'archive'
                 WHEN size(cells) <> header_cells THEN 'width'
                 WHEN NOT has_exchange THEN 'symbol'
                 WHEN time IS NULL THEN 'time' END AS reason""",
@@ -71,9 +71,9 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The place, the reason and the key cells of everything that is not a valid record."""
-    return records.where("reason IS NOT NULL").selectExpr(
-        "dataset", "file_id", *FILE_ORDER, "reason", "cell_count", "symbol AS symbol_cell", "time_cell"
-    )
+    cells = {"cell_count": "cell_count", "symbol_cell": "symbol", "time_cell": "time_cell"}
+    shown = (f"IF(reason = 'archive', NULL, {value}) AS {name}" for name, value in cells.items())
+    return records.where("reason IS NOT NULL").selectExpr("dataset", "file_id", *FILE_ORDER, "reason", *shown)
 
 
 def last_records(records: DataFrame) -> DataFrame:
@@ -87,11 +87,13 @@ def settle_records(records: DataFrame, kind: FileKind) -> DataFrame:
     The last record of a symbol and time wins: within its own archive for minute files, and across all
     files otherwise. Bars, rejects and counts can all be taken from this one result.
     """
-    scope = ["path", "file_id"] if kind.intraday else []
-    order = [name for name in FILE_ORDER if name not in scope]
-    own_place = "IF(reason IS NULL, NULL, concat_ws('/', path, file_id, member_no, record_no))"
-    marked = records.withColumns(
-        {"_reject": F.expr(own_place), "time_cell": F.expr("IF(reason IS NULL, NULL, time_cell)")}
+    marked = records.selectExpr(
+        "* EXCEPT (time_cell)",
+        "IF(reason IS NULL, NULL, time_cell) AS time_cell",
+        "IF(reason IS NULL, NULL, concat_ws('/', path, file_id, member_no, record_no)) AS _reject",
+        "(bigint(member_no) << 40) + record_no AS _position",
     )
-    key = [*BAR_KEY, *scope, "_reject"]
-    return latest_per_key(marked, key, order, F.expr("count(*) AS copies")).drop("_reject")
+    key, order = [*BAR_KEY, "dataset", "reason", "time_cell", "_reject"], ["path", "_position"]
+    if kind.intraday:
+        key, order = [*key, "path", "file_id"], ["_position"]
+    return latest_per_key(marked, key, order, F.expr("count(*) AS copies")).drop("_reject", "_position")

@@ -1,8 +1,8 @@
 """Open the JSON bodies of service replies, which have a ``status`` and a ``body``."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from barhouse.operators.sizing import spread_if_small
 from barhouse.sources.payloads import Found, json_text, parse_body
 
 Aliases = Mapping[str, Sequence[str]]
+ItemReader = Callable[[int | None, str | None], list[tuple] | None]
 
-_ITEMS_PER_BATCH = 50_000
+_ITEMS_PER_BATCH = 10_000
 
 
 def open_replies(
@@ -31,13 +32,13 @@ def open_replies(
     has its other keys as the object ``extra_json``.
     """
     carried = [name for name in replies.columns if name in keep or name == "status"]
-    names = ["symbol", "item_no", *fields, *(["extra_json"] if known_keys else [])]
+    names = ["symbol", "item_no", "extra_json", *fields]
     item_type = pa.struct([(name, pa.int32() if name == "item_no" else pa.string()) for name in names])
-    read = partial(_read_items, find=find, aliases=list(fields.values()), known_keys=known_keys)
-
     bodies = spread_if_small(replies.select(*dict.fromkeys([*carried, "body"])))
-    schema = bodies.schema[: len(carried)].add("items", from_arrow_type(pa.list_(item_type)))
-    opened = bodies.mapInArrow(partial(_open_batches, read=read, carried=carried, item_type=item_type), schema)
+    opened = bodies.mapInArrow(
+        lambda batches: _open_batches(batches, _item_reader(find, fields, known_keys), carried, item_type),
+        bodies.schema[: len(carried)].add("items", from_arrow_type(pa.list_(item_type))),
+    )
     return opened.selectExpr(
         *keep,
         """CASE WHEN status IS NULL THEN 'no_response'
@@ -57,39 +58,43 @@ def one_row_per_item(opened: DataFrame) -> DataFrame:
     return opened.selectExpr("* EXCEPT (failure, items)", "inline(items)")
 
 
-def _read_items(status, body, find, aliases, known_keys) -> list[tuple] | None:
-    if status is None or not 200 <= status <= 299:
-        return None
-    try:
-        parsed = parse_body(body)
-    except ValueError:
-        return None
-    items, counts, layouts = [], Counter(), {}
-    for symbol, objects in find(parsed):
-        for item_no, source in enumerate(objects, counts[symbol] + 1):
-            # Objects of one reply mostly have the same keys, so aliases are resolved once per key set.
-            keys = tuple(source)
-            if keys not in layouts:
-                layouts[keys] = [next((key for key in choices if key in source), None) for choices in aliases]
-            item = (symbol, item_no, *map(source.get, layouts[keys]))
-            if known_keys:
-                item += ({key: source[key] for key in keys if key not in known_keys} or None,)
-            items.append(item)
-        counts[symbol] += len(objects)
-    return items
-
-
-def _text_array(values: Iterable) -> pa.Array:
+def _item_reader(find: Callable[..., Found], fields: Aliases, known_keys: frozenset[str] | None) -> ItemReader:
+    # Vendors use few sets of keys, so aliases are resolved once per set.
+    @lru_cache(maxsize=1024)
+    def resolve(keys: tuple[str, ...]) -> tuple[list, list]:
+        chosen = [next((key for key in aliases if key in keys), None) for aliases in fields.values()]
+        return chosen, [key for key in keys if known_keys and key not in known_keys]
+
+    def read(status: int | None, body: str | None) -> list[tuple] | None:
+        if status is None or not 200 <= status <= 299:
+            return None
+        try:
+            parsed = parse_body(body)
+        except ValueError:
+            return None
+        items, counts = [], defaultdict(int)
+        for symbol, objects in find(parsed):
+            for item_no, source in enumerate(objects, counts[symbol] + 1):
+                chosen, unknown = resolve(tuple(source))
+                extras = {key: source[key] for key in unknown} if unknown else None
+                items.append((symbol, item_no, extras, *map(source.get, chosen)))
+            counts[symbol] += len(objects)
+        return items
+
+    return read
+
+
+def _text_array(values: Sequence) -> pa.Array:
     """Strings and numbers as they were written, JSON null as null, and other values as their JSON."""
-    return pa.array(
-        [
-            value
-            if value is None or type(value) is bytes
-            else (value if type(value) is str else json_text(value)).encode(errors="replace")
-            for value in values
-        ],
-        pa.string(),
-    )
+    try:
+        encoded = pa.array(values, pa.binary())
+    except (pa.ArrowTypeError, UnicodeEncodeError):
+        encoded = pa.array([v if v is None or type(v) is bytes else _encoded(v) for v in values], pa.binary())
+    return encoded.cast(pa.string())
+
+
+def _encoded(value) -> bytes:
+    return (value if isinstance(value, str) else json_text(value)).encode(errors="replace")
 
 
 def _item_lists(replies: list[list[tuple] | None], item_type: pa.StructType) -> pa.Array:
@@ -103,7 +108,9 @@ def _item_lists(replies: list[list[tuple] | None], item_type: pa.StructType) ->
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=item_type), mask=failed)
 
 
-def _open_batches(batches: Iterable[pa.RecordBatch], read, carried, item_type) -> Iterator[pa.RecordBatch]:
+def _open_batches(
+    batches: Iterable[pa.RecordBatch], read: ItemReader, carried: list[str], item_type: pa.StructType
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         replies, held = [], 0
         for end, (status, body) in enumerate(zip(batch["status"].to_pylist(), batch["body"].to_pylist()), 1):

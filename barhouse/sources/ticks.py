@@ -38,7 +38,7 @@ def read_ticks(replies: DataFrame, fields: Sequence[str] = tuple(TICK_KEYS)) ->
     ``stock_status`` stays text and the other fields are numbers. The replies may be a stream.
     """
     keys = {"time": TICK_TIME_KEYS} | {name: TICK_KEYS[name] for name in fields}
-    ticks = one_row_per_item(open_replies(replies, find_ticks, keys, keep=["reply_id"]))
+    ticks = one_row_per_item(open_replies(replies, find_ticks, keys, keep=["reply_id"])).drop("extra_json")
     numbers = {name: parse_number(name) for name in fields if name != "stock_status"}
     return ticks.withColumns(numbers).withColumnRenamed("item_no", "tick_no")
 

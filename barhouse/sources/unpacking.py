@@ -10,9 +10,10 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
-from typing import BinaryIO
+from itertools import chain, islice
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -35,22 +36,33 @@ _DAMAGED = (
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = re.compile(rf',(?:"({_QUOTED_TEXT})"?)?([^,]*)')
-_ENDS_IN_QUOTES = re.compile(rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}').fullmatch
+_ends_in_quotes = re.compile(rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}').fullmatch
 
 
-def csv_records(stream: BinaryIO) -> Iterator[list[str]]:
-    """The cells of each non-empty record, header included. An unclosed quote runs to the end."""
+def csv_records(stream: BinaryIO) -> Iterator[str]:
+    """The text of each non-empty record, header included. An unclosed quote runs to the end."""
     lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
     for line in lines:
-        if '"' in line:
-            record = ["," + line]
-            unfinished = _ENDS_IN_QUOTES(line)
-            while unfinished and (line := next(lines, None)):
-                record.append(line)
-                unfinished = _ENDS_IN_QUOTES('"' + line)
-            yield [inside.replace('""', '"') + after for inside, after in _CELL.findall("".join(record))]
+        if '"' in line and _ends_in_quotes(line):
+            parts = [line]
+            for part in lines:
+                parts.append(part)
+                if not _ends_in_quotes('"' + part):
+                    break
+            yield "".join(parts)
         elif line not in ("\n", "\r\n", "\r"):
-            yield line.split(",")
+            yield line
+
+
+def split_cells(records: list[str]) -> pa.Array:
+    """The unquoted and trimmed cells of each record. Only the few records with quotes are split in Python."""
+    quoted = [
+        [inside.replace('""', '"') + after for inside, after in _CELL.findall("," + record)] if '"' in record else None
+        for record in records
+    ]
+    plain = pc.split_pattern(pa.array(records, pa.string()), ",")
+    cells = pc.coalesce(pa.array(quoted, plain.type), plain)
+    return pa.ListArray.from_arrays(cells.offsets, pc.utf8_trim(cells.values, WHITE_SPACE))
 
 
 def csv_members(content: bytes) -> Iterator[BinaryIO] | None:
@@ -68,29 +80,57 @@ def csv_members(content: bytes) -> Iterator[BinaryIO] | None:
     return map(archive.open, members)
 
 
-def _cell_rows(batches: Iterable[pa.RecordBatch], zipped: bool) -> Iterator[tuple]:
-    for batch in batches:
-        for path, file_id, content in zip(*batch.to_pydict().values()):
-            members = csv_members(content) if zipped else [io.BytesIO(content)]
-            if members is None:
-                yield path, file_id, 0, 0, None, None
-                continue
-            for member_no, member in enumerate(members, 1):
-                records = csv_records(member)
-                header_cells = len(next(records, ()))
-                for record_no, cells in enumerate(records, 1):
-                    yield path, file_id, member_no, record_no, header_cells, cells
+class _Run(NamedTuple):
+    """Consecutive records of one member."""
+
+    file_index: int
+    member_no: int
+    first_record_no: int
+    header: str
+    records: list[str]
+
+
+def _runs(contents: pa.Array, zipped: bool) -> Iterator[_Run]:
+    for file_index, content in enumerate(contents):
+        members = csv_members(content.as_py()) if zipped else [io.BytesIO(content.as_py())]
+        if members is None:
+            yield _Run(file_index, 0, 0, "", [""])
+        for member_no, member in enumerate(members or (), 1):
+            records = csv_records(member)
+            header, record_no = next(records, ""), 1
+            while run := list(islice(records, _BLOCK_RECORDS)):
+                yield _Run(file_index, member_no, record_no, header, run)
+                record_no += len(run)
+
+
+def _cell_rows(files: pa.RecordBatch, runs: list[_Run]) -> pa.RecordBatch:
+    file_indices, member_nos, first_nos, headers, records = zip(*runs)
+    lengths = list(map(len, records))
+    file_of_row = np.repeat(file_indices, lengths)
+    return pa.record_batch(
+        {
+            "path": files["path"].take(file_of_row),
+            "file_id": files["file_id"].take(file_of_row),
+            "member_no": np.repeat(np.int32(member_nos), lengths),
+            "record_no": np.concatenate([first + np.arange(length) for first, length in zip(first_nos, lengths)]),
+            "header_cells": np.repeat(split_cells(list(headers)).value_lengths(), lengths),
+            "cells": split_cells(list(chain.from_iterable(records))),
+        }
+    )
 
 
 def unpack(batches: Iterable[pa.RecordBatch], zipped: bool) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``path, file_id, content`` into ``CELL_ROWS`` with trimmed cells.
+    """Turn batches of ``path, file_id, content`` into ``CELL_ROWS``.
 
-    An unreadable archive gives one row whose ``cells`` are null.
+    Members and records count from 1. An unreadable archive gives one row, in which both are 0.
     """
-    names = ["path", "file_id", "member_no", "record_no", "header_cells", "cells"]
-    types = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
-    rows = _cell_rows(batches, zipped)
-    while block := list(islice(rows, _BLOCK_RECORDS)):
-        *place, cells = map(pa.array, zip(*block), types)
-        text = pc.utf8_trim(cells.values, WHITE_SPACE)
-        yield pa.record_batch([*place, pa.ListArray.from_arrays(cells.offsets, text, mask=cells.is_null())], names)
+    for files in batches:
+        runs, held = [], 0
+        for run in _runs(files["content"], zipped):
+            runs.append(run)
+            held += len(run.records)
+            if held >= _BLOCK_RECORDS:
+                yield _cell_rows(files, runs)
+                runs, held = [], 0
+        if runs:
+            yield _cell_rows(files, runs)

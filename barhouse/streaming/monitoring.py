@@ -1,11 +1,13 @@
 """Watch the minute feed itself: its silences and its delays."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.sessions import session_opening
-from barhouse.functions.times import bucket_end, micros_between, seconds_between
+from barhouse.functions.times import EPOCH_SQL, MICROS_PER_MINUTE, micros_between, seconds_between
 from barhouse.lake.layouts import Layout
 from barhouse.lake.table import Lake
 from barhouse.streaming.runner import start_stream
@@ -31,7 +33,6 @@ INGEST_LAG = Layout(
 
 _SOURCE = "coalesce(source, 'unknown') AS source"
 _SERIES = ("source", "symbol", "session")
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def watch_for_outages(
@@ -45,15 +46,23 @@ def watch_for_outages(
     activity = lake.table(FEED_ACTIVITY)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        # No outage fits inside a slot of its own length, so a slot's first and last arrival are enough.
-        slots = batch.groupBy(*_SERIES, bucket_end("ingested_at", silent_minutes)).agg(
-            F.expr("min(ingested_at) AS active_from"), F.expr("max(ingested_at) AS active_until")
-        )
-        with cached(activity.conform(slots)) as new:
+        with cached(activity.conform(_short_stretches(batch, silent_minutes))) as new:
             activity.overwrite(_join_stretches(new.union(activity.read_partitions_of(new)), silent_minutes))
 
-    arrivals = feed.selectExpr(_SOURCE, "symbol", "ingested_at").withColumn("session", session_opening("ingested_at"))
-    return start_stream(arrivals.dropna(), lake, "feed_outages", update, every)
+    arrivals = feed.where("symbol IS NOT NULL").selectExpr(_SOURCE, "symbol", "ingested_at")
+    return start_stream(arrivals, lake, "feed_outages", update, every)
+
+
+def _short_stretches(arrivals: DataFrame, silent_minutes: int) -> DataFrame:
+    """The first and last arrival of each slot, which is too short to hold an outage or a session's edge."""
+    width = math.gcd(silent_minutes, 30) * MICROS_PER_MINUTE
+    timed = arrivals.withColumn("micros", micros_between(EPOCH_SQL, "ingested_at"))
+    # A slot's first instant is kept apart, because it may be the last instant of a session.
+    slot = F.expr(f"micros - pmod(micros, {width})"), F.expr(f"pmod(micros, {width}) = 0")
+    stretches = timed.groupBy("source", "symbol", *slot).agg(
+        F.expr("min(ingested_at) AS active_from"), F.expr("max(ingested_at) AS active_until")
+    )
+    return stretches.withColumn("session", session_opening("active_from")).where("session IS NOT NULL")
 
 
 def _join_stretches(stretches: DataFrame, silent_minutes: int) -> DataFrame:
@@ -90,7 +99,7 @@ def monitor_ingest_lag(
     arrivals = feed.where("time IS NOT NULL").select(
         "seq",
         F.expr(_SOURCE),
-        F.timestamp_micros(micros_between(_EPOCH, "ingested_at")).alias("arrived"),
+        F.timestamp_micros(micros_between(EPOCH_SQL, "ingested_at")).alias("arrived"),
         seconds_between("time", "ingested_at").alias("lag"),
     )
     distinct = arrivals.withWatermark("arrived", horizon).dropDuplicates(["seq", "arrived"])
@@ -100,6 +109,6 @@ def monitor_ingest_lag(
         F.expr(f"count_if(lag > {late_seconds}) AS late_rows"),
         F.expr("max(lag) AS max_lag_seconds"),
     )
-    labelled = hours.selectExpr("*", f"timestampadd(MICROSECOND, unix_micros(window.start), {_EPOCH}) AS hour_start")
+    labelled = hours.selectExpr("*", f"timestampadd(MICROSECOND, unix_micros(window.start), {EPOCH_SQL}) AS hour_start")
     table = lake.table(INGEST_LAG)
     return start_stream(labelled, lake, "ingest_lag", lambda changed, _: table.merge(changed), every)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.bars import BAR_KEY
 from barhouse.jobs.file_import import quarantine
+from barhouse.jobs.minute_import import minute_records
 from barhouse.jobs.sync import REPLY_COLUMNS, set_failed_replies_aside
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS, MINUTE_DELIVERIES, UNPUBLISHED_MINUTES
@@ -21,7 +22,7 @@ from barhouse.operators.latest import current_bars, is_placeable, latest_per_key
 from barhouse.operators.sizing import restrict_to
 from barhouse.sources import market_bars
 from barhouse.sources.deliveries import MINUTE_FILES, importable
-from barhouse.sources.records import read_records, settle_records, valid_records
+from barhouse.sources.records import rejected_records, valid_records
 from barhouse.streaming.runner import start_stream
 from barhouse.workspace import cached
 
@@ -36,8 +37,10 @@ def publish_minutes(staged: DataFrame, lake: Lake, every: str | None = None) ->
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         written = lake.table(MINUTE_BARS).merge(current_bars(batch), newest_by=["seq"])
-        refused = lake.table(UNPUBLISHED_MINUTES).merge(batch.where(~is_placeable()).distinct())
-        log.info("batch %d: published %s; %d rows can't be published", batch_no, written, refused.rows)
+        with cached(batch.where(~is_placeable()).distinct()) as refused:
+            if count := refused.count():
+                lake.table(UNPUBLISHED_MINUTES).append_new(refused)
+        log.info("batch %d: published %s; %d rows can't be published", batch_no, written, count)
 
     return start_stream(staged, lake, "publish_minutes", publish, every)
 
@@ -94,9 +97,9 @@ def publish_minute_archives(
     def publish(batch: DataFrame, batch_no: int) -> None:
         held = ledger.read().groupBy("path").agg(F.expr("max(file_id) AS held_id"))
         newer = batch.select("path", "file_id").join(held, "path", "left").where("(file_id <= held_id) IS NOT TRUE")
-        unpacked = read_records(restrict_to(batch, newer, ["file_id"]), MINUTE_FILES)
-        with cached(settle_records(unpacked, MINUTE_FILES)) as records:
-            quarantine(records, lake)
+        with cached(minute_records(restrict_to(batch, newer, ["file_id"]))) as records:
+            if not rejected_records(records).isEmpty():
+                quarantine(records, lake)
             readable = newer.join(records.where("reason = 'archive'"), "file_id", "left_anti")
             with cached(readable.groupBy("path").agg(F.expr("max(file_id) AS file_id"))) as winners:
                 store.replace(winners, restrict_to(valid_records(records), winners, ["file_id"]))

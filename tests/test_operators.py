@@ -10,7 +10,7 @@ from barhouse import workspace
 from barhouse.operators.asof import join_by_day, join_within
 from barhouse.operators.components import connected_components
 from barhouse.operators.latest import current_bars, latest_per_key
-from barhouse.operators.ordering import with_previous, with_rank
+from barhouse.operators.ordering import with_position, with_previous, with_rank
 from barhouse.operators.sizing import broadcast_if_small, restrict_to
 from barhouse.operators.trading_days import TradingCalendar
 from tests.support.build import bar, frame
@@ -31,9 +31,9 @@ def test_rank_spans_slices(skewed):
     assert tuples(with_rank(table, ["key"], ["n"]), "key", "n", "rank", "group_size") == expected
 
 
-def test_rank_without_groups(skewed):
+def test_position_in_the_whole_table(skewed):
     rows, table = skewed
-    assert tuples(with_rank(table, [], ["key", "n"]), "rank", "key", "n") == [(i, *row) for i, row in enumerate(rows, 1)]
+    assert tuples(with_position(table, ["key", "n"]), "position", "key", "n") == [(i, *row) for i, row in enumerate(rows, 1)]
 
 
 def test_previous_row_crosses_slices(skewed):
@@ -44,6 +44,7 @@ def test_previous_row_crosses_slices(skewed):
 
 def test_ordering_operators_accept_no_rows(spark):
     empty = frame(spark, "key string, n bigint", [])
+    assert with_position(empty, ["n"]).isEmpty()
     assert with_rank(empty, ["key"], ["n"]).isEmpty()
     assert with_previous(empty, ["key"], ["n"], ["n"]).isEmpty()
 
