@@ -12,6 +12,7 @@ from barhouse.analytics.correlation_tiles import best_peers, summarize_links
 from barhouse.analytics.returns import daily_returns
 from barhouse.operators.components import connected_components
 from barhouse.operators.latest import top_per_key
+from barhouse.operators.lookup import join_lookup
 from barhouse.sources.sectors import WHOLE_MARKET, sector_codes
 from barhouse.workspace import checkpointed
 
@@ -32,7 +33,8 @@ def _return_series(bars: DataFrame) -> DataFrame:
 
 def _tiles(series: DataFrame, members: DataFrame, min_days: int, block_symbols: int) -> GroupedData:
     blocks = members.groupBy("sector_name").agg(F.expr(f"ceil(count(*) / {block_symbols}) AS blocks"))
-    placed = members.join(blocks, "sector_name").join(series.where(f"varies AND size(series) >= {min_days}"), "symbol")
+    usable = series.where(f"varies AND size(series) >= {min_days}")
+    placed = join_lookup(members, blocks, ["sector_name"]).join(usable, "symbol")
     copies = placed.selectExpr(
         "*", "pmod(xxhash64(symbol), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
     )
@@ -90,7 +92,7 @@ def comovement_groups(
     roots = connected_components(summaries.select("symbol", "root")).toDF("symbol", "group_id")
     followers = roots.groupBy("group_id").count()
     grouped = link_counts.join(roots, "symbol", "left").withColumn("group_id", F.coalesce("group_id", "symbol"))
-    return grouped.join(followers, "group_id", "left").selectExpr(
+    return join_lookup(grouped, followers, ["group_id"], "left").selectExpr(
         "symbol", "group_id", "coalesce(count, 0) + 1 AS group_size", "link_count"
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barhouse.analytics.returns import daily_returns
 from barhouse.functions.numbers import finite_columns
+from barhouse.operators.lookup import join_lookup
 from barhouse.operators.trading_days import TradingCalendar
 from barhouse.workspace import checkpointed
 
@@ -14,7 +15,9 @@ _SNAPSHOT = ["sector_name", "snapshot_date"]
 def _with_next_date(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot, with the date of the sector's next one."""
     dates = snapshots.select(_SNAPSHOT).distinct()
-    return dates.selectExpr("*", "lead(snapshot_date) OVER (PARTITION BY sector_name ORDER BY snapshot_date) AS next_date")
+    return dates.selectExpr(
+        "*", "lead(snapshot_date) OVER (PARTITION BY sector_name ORDER BY snapshot_date) AS next_date"
+    )
 
 
 def membership_changes(snapshots: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
         "next_date",
         "stack(2, snapshot_date, 'removed', next_date, 'added') AS (side_date, change)",
     ).withColumnRenamed("side_date", "snapshot_date")
-    sightings = snapshots.where("code IS NOT NULL").join(sides, _SNAPSHOT)
+    sightings = join_lookup(snapshots.where("code IS NOT NULL"), sides, _SNAPSHOT)
     compared = sightings.groupBy("sector_name", "next_date", "code", "previous_date").agg(
         F.expr("count(*) AS sides"), F.expr("bool_or(change = 'added') AS added")
     )
@@ -39,15 +42,20 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
 def sector_returns(bars: DataFrame, snapshots: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Each sector's plain and money-weighted daily return, over the members of its latest snapshot.
 
-    Members meet bars on symbol and date, so the whole-market sector is spread like any other.
+    Members meet bars on symbol and month, so the whole-market sector is spread like any other.
     """
     snapshots = checkpointed(snapshots)
-    in_force = _with_next_date(snapshots).withColumn("days", calendar.days_between("snapshot_date", "next_date"))
-    members = snapshots.join(in_force, _SNAPSHOT).selectExpr("sector_name", "code AS symbol", "explode(days) AS time")
-    returns = daily_returns(bars).withColumns(finite_columns("amount"))
-    weighted = returns.selectExpr("symbol", "time", "day_return", "IF(amount > 0, amount, NULL) AS weight")
+    spans = _with_next_date(snapshots).withColumn("days", calendar.days_between("snapshot_date", "next_date"))
+    spans = spans.selectExpr("* EXCEPT (days)", "array_distinct(transform(days, d -> trunc(d, 'MONTH'))) AS months")
+    members = join_lookup(snapshots, spans, _SNAPSHOT).selectExpr(
+        *_SNAPSHOT, "next_date", "code AS symbol", "explode(months) AS month"
+    )
+    returns = daily_returns(bars).withColumns(finite_columns("amount")).selectExpr(
+        "symbol", "time", "trunc(time, 'MONTH') AS month", "day_return", "IF(amount > 0, amount, NULL) AS weight"
+    )
     return (
-        members.join(weighted, ["symbol", "time"])
+        returns.join(members, ["symbol", "month"])
+        .where("time >= snapshot_date AND (next_date IS NULL OR time < next_date)")
         .groupBy("sector_name", "time")
         .agg(
             F.expr("count(*) AS member_count"),

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from barhouse.functions.text import quoted
 
 # Number spellings that vendors use. Spark's cast alone would also accept 1.5d, 0x1p3 and padded text.
-_DECIMAL = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_NOT_FINITE = r"(?i)^(?:[+-](?=nan))?(nan|[+-]?inf|[+-]?infinity)\z"
+_NUMBER = r"(?i)^[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf|infinity)\z"
+_NOT_A_NUMBER = r"(?i)^[+-]?nan\z"
 
 
 def parse_number(text: str) -> Column:
     """Text as a double: a signed decimal, ``inf``, ``infinity`` or ``nan``. Anything else is null."""
     return F.expr(
-        f"""CASE WHEN {text} RLIKE {quoted(_DECIMAL)} THEN double({text})
-                 WHEN {text} RLIKE {quoted(_NOT_FINITE)}
-                 THEN double(regexp_extract({text}, {quoted(_NOT_FINITE)})) END"""
+        f"""CASE WHEN {text} RLIKE {quoted(_NUMBER)} THEN double({text})
+                 WHEN {text} RLIKE {quoted(_NOT_A_NUMBER)} THEN double('nan') END"""
     )
 
 

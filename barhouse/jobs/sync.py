@@ -32,6 +32,9 @@ class SyncReport:
     written: Written = Written()
     failed_replies: int = 0
 
+    def __add__(self, other: "SyncReport") -> "SyncReport":
+        return SyncReport(self.written + other.written, self.failed_replies + other.failed_replies)
+
 
 def sync_daily(
     spark: SparkSession,
@@ -69,20 +72,33 @@ def sync_daily(
         return SyncReport()
 
     universe = read_symbol_file(spark, symbol_file) if symbol_file else _listed_symbols(spark, service)
-    written, failed_replies = Written(), 0
+    report = SyncReport()
     for first, last in _month_spans(start, end, months_per_commit):
         requests = plan_requests(universe, first, last, chunk_size)
-        replies = market_bars.of_period(service.fetch_bars(requests, concurrency), market_bars.DAILY)
-        if keep_raw:
-            RawReplies(spark, lake.location(RAW_REPLIES.folder)).land(replies)
-        with cached(market_bars.open_bar_replies(replies, REPLY_COLUMNS)) as opened:
-            failed_replies += set_failed_replies_aside(opened, lake)
-            bars = _requested_bars(opened, requests).withColumn("load_id", F.lit(load_id))
-            written += lake.table(DAILY_BARS).merge(bars)
+        report += load_requests(service, requests, lake, concurrency=concurrency, keep_raw=keep_raw, load_id=load_id)
         if incremental:
             watermark.advance_to(min(last, datetime.now(EXCHANGE_ZONE).date()))
-        log.info("synced through %s: %s", last, written)
-    return SyncReport(written, failed_replies)
+        log.info("synced through %s: %s", last, report)
+    return report
+
+
+def load_requests(
+    service: MarketService,
+    requests: DataFrame,
+    lake: Lake,
+    *,
+    concurrency: int = DEFAULT_CONCURRENCY,
+    keep_raw: bool = False,
+    load_id: str | None = None,
+) -> SyncReport:
+    """Send the requests of a sync or a backfill, and merge the bars that they asked for into the daily table."""
+    replies = market_bars.of_period(service.fetch_bars(requests, concurrency), market_bars.DAILY)
+    if keep_raw:
+        RawReplies(lake.spark, lake.location(RAW_REPLIES.folder)).land(replies)
+    with cached(market_bars.open_bar_replies(replies, REPLY_COLUMNS)) as opened:
+        failed_replies = set_failed_replies_aside(opened, lake)
+        bars = _requested_bars(opened, requests).withColumn("load_id", F.lit(load_id))
+        return SyncReport(lake.table(DAILY_BARS).merge(bars), failed_replies)
 
 
 def set_failed_replies_aside(opened: DataFrame, lake: Lake) -> int:

@@ -2,28 +2,48 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.errors import require_positive
 from barhouse.functions.text import trimmed
 from barhouse.functions.times import month_windows, typed_date
+from barhouse.operators.ordering import with_rank
 from barhouse.sources.market_bars import DAILY
 from barhouse.sources.replies import with_failure
 
 DEFAULT_CHUNK_SIZE = 200
 
+# What every request asks for: unadjusted daily bars, gaps filled in, from what the service already holds.
+_REQUEST_OPTIONS = (f"'{DAILY}' AS period", "'none' AS adjust_type", "true AS fill_data", "true AS disable_download")
+
+_SPAN = ("start_date", "end_date")
+_STOCK_CODES = "sort_array(collect_list(symbol)) AS stock_codes"
+
 
 def plan_requests(universe: DataFrame, start: date, end: date, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """One request for unadjusted daily bars per calendar month and chunk of the sorted universe."""
     require_positive(chunk_size=chunk_size)
-    chunks = universe.groupBy(F.expr(f"int((position - 1) DIV {chunk_size} + 1) AS batch_no")).agg(
-        F.expr("sort_array(collect_list(symbol)) AS stock_codes")
-    )
-    windows = F.inline(month_windows(f"DATE '{start}'", f"DATE '{end}'")).alias("start_date", "end_date")
-    return chunks.select(windows, "*").selectExpr(
-        "*", f"'{DAILY}' AS period", "'none' AS adjust_type", "true AS fill_data", "true AS disable_download"
-    )
+    chunks = universe.groupBy(_batch_no("position", chunk_size)).agg(F.expr(_STOCK_CODES))
+    windows = F.inline(month_windows(f"DATE '{start}'", f"DATE '{end}'")).alias(*_SPAN)
+    return chunks.select(windows, "*").selectExpr("*", *_REQUEST_OPTIONS)
+
+
+def plan_backfill(gaps: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Requests that cover ranges of missing days (``symbol, gap_start, gap_end``) and little else.
+
+    Each month's affected symbols are chunked in order. A request spans the gaps of its own symbols.
+    """
+    require_positive(chunk_size=chunk_size)
+    pieces = gaps.select("symbol", F.inline(month_windows("gap_start", "gap_end"))).toDF("symbol", *_SPAN)
+    span = F.expr("min(start_date) AS start_date"), F.expr("max(end_date) AS end_date")
+    needs = pieces.groupBy(F.expr("trunc(start_date, 'MONTH') AS month"), "symbol").agg(*span)
+    chunks = with_rank(needs, ["month"], ["symbol"]).groupBy("month", _batch_no("rank", chunk_size))
+    return chunks.agg(*span, F.expr(_STOCK_CODES)).selectExpr(*_SPAN, "batch_no", "stock_codes", *_REQUEST_OPTIONS)
+
+
+def _batch_no(position: str, chunk_size: int) -> Column:
+    return F.expr(f"int(({position} - 1) DIV {chunk_size} + 1) AS batch_no")
 
 
 def plan_windows(runs: DataFrame) -> DataFrame:

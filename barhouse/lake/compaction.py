@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barhouse.lake.distribution import key_ranges, whole_partitions
 from barhouse.lake.table import Table
+from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_position
-from barhouse.operators.sizing import broadcast_if_small, restrict_to
 from barhouse.workspace import checkpointed
 
 SMALLEST_FILE_BYTES = 256 << 20
@@ -35,7 +35,8 @@ def partition_sizes(table: Table) -> DataFrame:
 def describe_parts(table: Table) -> DataFrame:
     """Each file of a bar table: its ``part_no`` within its partition, its rows, and its first and last key."""
     partition = table.layout.partition_by
-    bounds = table.scan().groupBy(*partition, "_metadata.file_name").agg(
+    rows = table.read().selectExpr("*", "input_file_name() AS file")
+    bounds = rows.groupBy(*partition, "file").agg(
         F.expr("count(*) AS row_count"),
         F.expr("min(struct(symbol, time)) AS first"),
         F.expr("max(struct(symbol, time)) AS last"),
@@ -57,13 +58,14 @@ def append_loads(table: Table, rows: DataFrame, load: Sequence[str]) -> None:
     ``load`` lists the expressions that tell loads apart. Every load gets its own tasks, as many as its
     size calls for.
     """
-    rows = table.conform(rows).selectExpr("*", f"xxhash64({', '.join(load)}) AS _load")
+    rows = table.conform(rows).selectExpr(
+        "*", f"xxhash64({', '.join(load)}) AS _load", "spark_partition_id() AS _input"
+    )
     loads = rows.groupBy("_load").agg(F.expr(f"ceil(count(*) / {table.layout.rows_per_file}) AS _shares"))
     shares = with_position(loads.selectExpr("*", "explode(sequence(1, _shares)) AS _share"), ["_load", "_share"])
     if tasks := shares.count():
-        first_tasks = broadcast_if_small(shares.where("_share = 1").select("_load", "_shares", "position"))
-        task = F.expr(f"int(position - 1 + pmod(xxhash64({', '.join(table.layout.columns)}), _shares))")
-        dealt = rows.join(first_tasks, "_load").repartitionById(tasks, task)
+        placed = join_lookup(rows, shares.where("_share = 1"), ["_load"])
+        dealt = placed.repartitionById(tasks, F.expr("int(position - 1 + pmod(_input, _shares))"))
         table.write(dealt.selectExpr(*table.layout.columns), "append")
 
 
@@ -94,7 +96,7 @@ def _rewrite_fragmented(table: Table, sizes: DataFrame, smallest_file_bytes: int
     size_classes = fragmented.groupBy("fits_one_file").agg(F.count("*"), F.sum("bytes")).take(2)
     for fits_one_file, partitions, size in size_classes:
         log.info("compacting %d partitions of %s (%d bytes)", partitions, table.location, size)
-        rows = restrict_to(table.read(), fragmented.where(f"fits_one_file = {fits_one_file}"), layout.partition_by)
+        rows = table.read_partitions_of(fragmented.where(f"fits_one_file = {fits_one_file}"))
         files = math.ceil(size / target_bytes)
         dealt = whole_partitions(rows, layout, partitions, files) if fits_one_file else key_ranges(rows, layout, files)
         table.write(dealt, "overwrite")

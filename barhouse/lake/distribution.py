@@ -66,4 +66,4 @@ def key_ranges(rows: DataFrame, layout: Layout, files: int) -> DataFrame:
 
 def _task_count(rows: DataFrame, files: int, full_files: int) -> int:
     # Spare tasks make it rare for two large files to hash to the same one.
-    return max(min(files, rows.sparkSession.sparkContext.defaultParallelism), 4 * (full_files - 1))
+    return max(min(files, 2 * rows.sparkSession.sparkContext.defaultParallelism), 4 * (full_files - 1))

@@ -17,17 +17,26 @@ from barhouse.lake.table import Table
 
 Names = Sequence[str] | None
 
+# For a longer range, Spark's parallel listing of the whole table beats looking up each day.
+_MAX_LISTED_DAYS = 100
 
-def _bars_of(table: Table, symbols: Names, exchanges: Names) -> DataFrame:
-    bars = table.read().where("symbol IS NOT NULL")
+
+def _bars_of(table: Table, symbols: Names, exchanges: Names, **near: Names) -> DataFrame:
     if symbols is not None:
-        bars = bars.where(is_one_of("symbol", symbols) & is_one_of("exchange", exchanges_named(symbols)))
+        named = exchanges_named(symbols)
+        exchanges = sorted(named if exchanges is None else named.intersection(exchanges))
+    bars = table.read(near | {"exchange": exchanges})
+    bars = bars.where("symbol IS NOT NULL" if symbols is None else is_one_of("symbol", symbols))
     return bars if exchanges is None else bars.where(is_one_of("exchange", exchanges))
 
 
+def _years(start: date, end: date) -> list[str]:
+    return [f"{year:04}" for year in range(start.year, end.year + 1)]
+
+
 def read_days(table: Table, start: date, end: date, symbols: Names = None, exchanges: Names = None) -> DataFrame:
     """The bars of a daily or index table from ``start`` through ``end``."""
-    return _bars_of(table, symbols, exchanges).where(
+    return _bars_of(table, symbols, exchanges, year=_years(start, end)).where(
         f"""year || '-' || month BETWEEN '{start.isoformat():.7}' AND '{end.isoformat():.7}'
             AND time BETWEEN DATE '{start}' AND DATE '{end}'"""
     )
@@ -44,7 +53,9 @@ def read_minutes(
 ) -> DataFrame:
     """The bars of a minute table from ``start`` through ``end``. Bounds without a zone are exchange-local."""
     start, end = (t.astimezone(EXCHANGE_ZONE).replace(tzinfo=None) if t.tzinfo else t for t in (start, end))
-    return _bars_of(table, symbols, exchanges).where(
+    days = range(start.toordinal(), end.toordinal() + 1)
+    listed = [str(date.fromordinal(day)) for day in days] if len(days) <= _MAX_LISTED_DAYS else None
+    return _bars_of(table, symbols, exchanges, trade_date=listed).where(
         f"""trade_date BETWEEN DATE '{start.date()}' AND DATE '{end.date()}'
             AND time BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"""
     )
@@ -52,4 +63,4 @@ def read_minutes(
 
 def read_trade_day(table: Table, day: date, exchanges: Names = None) -> DataFrame:
     """All bars of a minute table on one date."""
-    return _bars_of(table, None, exchanges).where(f"trade_date = DATE '{day}'")
+    return _bars_of(table, None, exchanges, trade_date=[str(day)]).where(f"trade_date = DATE '{day}'")

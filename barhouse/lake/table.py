@@ -4,7 +4,8 @@ Files are never changed in place. A write stages whole partitions and then swaps
 dynamic partition overwrite, and leaves all other partitions alone. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from barhouse.lake.distribution import Written, distribute, measure
 from barhouse.lake.layouts import Layout
 from barhouse.lake.recovery import finish_interrupted_swaps
 from barhouse.operators.latest import top_per_key
-from barhouse.operators.sizing import restrict_to
+from barhouse.operators.sizing import is_listed, listed_keys, semi_join
 from barhouse.workspace import cached, fresh_location
 
 ROW_GROUP_ROWS = 131_072
@@ -28,8 +29,17 @@ _FORMAT_OPTIONS = {
 }
 
 
+def _folder_pattern(column: str, values: Iterable[str] | None) -> str:
+    if values is None:
+        return f"{column}=*"
+    # Spark escapes unusual characters in folder names, so those are left to a wildcard.
+    return f"{column}={{{','.join(sorted({re.sub('[^A-Za-z0-9-]+', '*', value) for value in values}))}}}"
+
+
 @dataclass(frozen=True)
 class Table:
+    """A folder of Hive-style partitions, stored as its ``layout`` says."""
+
     spark: SparkSession
     location: str
     layout: Layout
@@ -45,21 +55,28 @@ class Table:
             raise LayoutError(f"{self.location} is partitioned by {found}, not by {self.layout.partition_by}")
         return bool(found)
 
-    def scan(self) -> DataFrame:
-        """The stored rows with the layout's schema, which keeps ``month=03`` from being read as a number."""
-        if not self.exists():
-            return self.conform(self.spark.range(0)).limit(0)
-        options = _FORMAT_OPTIONS[self.layout.file_format]
-        return self.spark.read.load(self.location, self.layout.file_format, self.layout.schema, **options)
+    def read(self, near: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+        """The stored rows, if any. The layout's schema keeps ``month=03`` from being read as a number.
 
-    def read(self) -> DataFrame:
-        """The table's rows; none if it has not been written yet."""
-        return self.scan().selectExpr(*self.layout.columns)
+        ``near`` gives values of partition columns, and spares Spark from listing the folders of other
+        values. It may let further rows through, so it does not replace a filter.
+        """
+        levels = (_folder_pattern(name, (near or {}).get(name)) for name in self.layout.partition_by)
+        pattern = re.sub(r"(/\w+=\*)+$", "", "/".join([self.location, *levels]))
+        if not self.exists() or not storage.any_matching(self.spark, pattern):
+            return self.conform(self.spark.range(0)).limit(0)
+        options = _FORMAT_OPTIONS[self.layout.file_format] | {"basePath": self.location}
+        stored = self.spark.read.load(pattern, self.layout.file_format, self.layout.schema, **options)
+        return stored.selectExpr(*self.layout.columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` name, ready to be rewritten."""
         self.recover()
-        return restrict_to(self.read(), rows, self.layout.partition_by) if self.exists() else self.read()
+        partition = self.layout.partition_by
+        touched = listed_keys(rows, partition)
+        if touched is None:
+            return semi_join(self.read(), rows, partition)
+        return self.read({partition[0]: (values[0] for values in touched)}).where(is_listed(partition, touched))
 
     def recover(self) -> None:
         """Put back any partition that a crashed write left missing. Only the table's writer may call this."""
@@ -100,13 +117,14 @@ class Table:
         if not self.exists():
             return self.overwrite(rows, cache=cache)
         with (cached if cache else nullcontext)(self.conform(rows)) as rows:
-            stored = restrict_to(self.read(), rows, self.layout.partition_by)
+            stored = self.read_partitions_of(rows)
             both = rows.selectExpr("*", "true AS _new").union(stored.selectExpr("*", "false AS _new"))
             size = measure(both, self.layout, is_new="_new")
             if size.rows:
                 # The writer's own shuffle brings a key's two rows together, so stored rows move only once.
                 precedence = [f"{name} DESC" for name in (*newest_by, "_new")]
-                merged = top_per_key(distribute(both, self.layout, size), self.layout.sort_order, precedence, 1, "_place")
+                dealt = distribute(both, self.layout, size)
+                merged = top_per_key(dealt, self.layout.sort_order, precedence, 1, "_place")
                 self.write(merged.drop("_new", "_place"), "overwrite")
             return size.new
 

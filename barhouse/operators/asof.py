@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.times import micros_between
-from barhouse.operators.sizing import broadcast_if_small
+from barhouse.operators.lookup import join_lookup
 
 # A time bucket is this many tolerances long, so that one fact in ten is copied into the next bucket.
 _TOLERANCES_PER_BUCKET = 10
@@ -31,7 +31,7 @@ def join_by_day(rows: DataFrame, day: str, facts: DataFrame) -> DataFrame:
     days = rows.selectExpr("symbol", f"{day} AS _at").distinct()
     packed = facts.selectExpr("symbol", "known_at AS _at", f"struct({', '.join(_fact_columns(facts))}) AS _fact")
     in_force = _carry_forward(days, packed, "symbol").selectExpr("symbol", f"_at AS {day}", "_fact.*")
-    return rows.join(broadcast_if_small(in_force), ["symbol", day], "left")
+    return join_lookup(rows, in_force, ["symbol", day], "left")
 
 
 def join_within(rows: DataFrame, time: str, facts: DataFrame, seconds: int) -> DataFrame:

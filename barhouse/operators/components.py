@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.lookup import join_lookup
 from barhouse.workspace import checkpointed
 
 
@@ -25,8 +26,9 @@ def _smallest_roots(links: DataFrame) -> DataFrame:
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
-    above = _smallest_roots(links).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    # The root of a giant component is a hot key.
+    joined = join_lookup(links, _smallest_roots(links).withColumnRenamed("node", "root"), ["root"], "left")
+    return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _join_rival_roots(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.sizing import broadcast_if_small
+from barhouse.operators.lookup import join_lookup
 from barhouse.workspace import checkpointed
 
 
@@ -56,7 +56,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
         f"sum(_rows) OVER ({same_group} ORDER BY _slice) - _last AS _shift",
         f"sum(_rows) OVER ({same_group}) AS group_size",
     )
-    ranked = rows.join(broadcast_if_small(shifts), piece)
+    ranked = join_lookup(rows, shifts, piece)
     return ranked.selectExpr("* EXCEPT (_slice, _ordinal, _shift)", "_ordinal + _shift AS rank")
 
 

@@ -3,45 +3,46 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barhouse import storage
 from barhouse.functions.text import is_one_of, quoted_list
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 32 << 20
 MAX_LISTED_KEYS = 10_000
 
 # Spark gives a scan one task per 4 MB until every core has one.
 _BYTES_PER_SCAN_TASK = 4 << 20
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``rows`` as a broadcast side if they are few, and otherwise as they are, for a shuffle join."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema) if head else rows.limit(0))
+def listed_keys(rows: DataFrame, key: Sequence[str], max_keys: int = MAX_LISTED_KEYS) -> list[Row] | None:
+    """The distinct non-null keys of ``rows`` as text, or None if there are more than ``max_keys``."""
+    distinct = rows.select(*key).dropna().distinct()
+    keys = distinct.selectExpr(*(f"string({name}) AS {name}" for name in key)).take(max_keys + 1)
+    return keys if len(keys) <= max_keys else None
+
+
+def is_listed(key: Sequence[str], keys: list[Row]) -> Column:
+    """Whether a row's key is one of those from ``listed_keys``."""
+    as_text = [f"string({name})" for name in key]
+    if len(key) == 1 or not keys:
+        return is_one_of(as_text[0], (values[0] for values in keys))
+    arrays = ", ".join(f"array({quoted_list(values)})" for values in keys)
+    return F.expr(f"array({', '.join(as_text)}) IN ({arrays})")
 
 
-def restrict_to(
-    rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys: int = MAX_LISTED_KEYS
-) -> DataFrame:
+def restrict_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys: int = MAX_LISTED_KEYS) -> DataFrame:
     """The rows whose key occurs in ``wanted``.
 
     A short list of keys becomes a filter, which spares the scan whole files and partitions. A long one
     becomes a semi join.
     """
-    as_text = [f"string({name})" for name in key]
-    wanted = wanted.select(*key).dropna().distinct()
-    listed = wanted.selectExpr(*as_text).take(max_keys + 1)
-    if len(listed) > max_keys:
-        return rows.join(wanted, list(key), "left_semi").select(rows.columns)
-    if len(key) == 1 or not listed:
-        return rows.where(is_one_of(as_text[0], (values[0] for values in listed)))
-    arrays = ", ".join(f"array({quoted_list(values)})" for values in listed)
-    return rows.where(f"array({', '.join(as_text)}) IN ({arrays})")
+    keys = listed_keys(wanted, key, max_keys)
+    return semi_join(rows, wanted, key) if keys is None else rows.where(is_listed(key, keys))
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(wanted.select(*key).distinct(), list(key), "left_semi").select(rows.columns)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

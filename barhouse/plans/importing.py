@@ -24,11 +24,32 @@ from barhouse.sources.deliveries import (
     importable,
     pick_deliveries,
 )
-from barhouse.sources.records import read_records, valid_records
+from barhouse.sources.records import FILE_ORDER, read_records, valid_records
 from barhouse.sources.tables import read_table
 from barhouse.workspace import checkpointed
 
 
+def _parsed(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
+    records = valid_records(read_records(inputs.delivered_files(spark, data_dir, kind), kind))
+    columns = (*FILE_ORDER, "symbol", exchange_of("symbol").alias("exchange"), "time", *kind.measures)
+    return records.select(*columns).withColumnsRenamed(VENDOR_NAMES)
+
+
+def parse_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid record of the daily archives with its place, those that an import supersedes included."""
+    return _parsed(spark, data_dir, DAILY_FILES)
+
+
+def parse_index_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid record of the index files with its place."""
+    return _parsed(spark, data_dir, INDEX_FILES)
+
+
+def parse_minute_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid record of the minute archives with its place."""
+    return _parsed(spark, data_dir, MINUTE_FILES)
+
+
 def _import_monthly(spark: SparkSession, data_dir: str, kind: FileKind, layout: Layout) -> DataFrame:
     lake = Lake.empty(spark)
     import_files(inputs.delivered_files(spark, data_dir, kind), kind, lake, layout)
@@ -54,11 +75,16 @@ def import_minute_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.withColumnsRenamed(VENDOR_NAMES)
 
 
+def _staged_manifest(lake: Lake, data_dir: str) -> Manifest:
+    manifest = Manifest(lake.spark, lake.location(MINUTE_MANIFEST))
+    manifest.adopt_lines(read_table(lake.spark, data_dir, "manifest_lines").select("line"))
+    return manifest
+
+
 def import_minute_zip_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to each minute archive when an import resumes from the staged manifest."""
     lake = Lake.empty(spark)
-    manifest = Manifest(spark, lake.location(MINUTE_MANIFEST))
-    manifest.adopt_lines(read_table(spark, data_dir, "manifest_lines").select("line"))
+    manifest = _staged_manifest(lake, data_dir)
     archives = import_minute_files(inputs.delivered_files(spark, data_dir, MINUTE_FILES), lake).archives
     return manifest.mark(archives).select(*archives.columns, "recorded").drop("invalid_records")
 
@@ -95,6 +121,11 @@ def ingest_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.import_counts(inputs.import_folders(spark, data_dir))
 
 
+def profile_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells of each measure in the delivered files are numbers, junk or missing."""
+    return files.cell_profile(inputs.import_folders(spark, data_dir))
+
+
 def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each importer would read, with their source ids."""
     return files.source_files(inputs.import_folders(spark, data_dir))
@@ -128,3 +159,14 @@ SELECT path,
        count(text) AS line_count, size_bytes
 FROM {_MINUTE_ARCHIVES_SQL} FULL JOIN lines USING (path)
 GROUP BY path, size_bytes"""
+
+
+def skip_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute archives that an import would unpack, given the staged manifest. No content is read."""
+    listing = _staged_manifest(Lake.empty(spark), data_dir).check(inputs.delivered_files(spark, data_dir, MINUTE_FILES))
+    return listing.where("NOT recorded").select("path", "manifest_key")
+
+
+SKIP_INGESTED_FILES_SQL = f"""
+SELECT path, concat_ws(chr(9), path, size_bytes, mtime_secs) AS manifest_key FROM {_MINUTE_ARCHIVES_SQL}
+WHERE manifest_key NOT IN (SELECT {sql.trim("line")} FROM manifest_lines)"""

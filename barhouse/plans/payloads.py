@@ -8,21 +8,42 @@ from barhouse.jobs import jsonl_export, replay
 from barhouse.lake.layouts import DAILY_BARS, DAILY_LINES, MINUTE_BARS, MINUTE_LINES, RAW_REPLIES
 from barhouse.lake.raw import RawReplies
 from barhouse.lake.table import Lake
-from barhouse.quality.replies import audit_replies, extra_field_profile
-from barhouse.sources.market_bars import MEASURE_KEYS, bars_of, extra_keys, open_bar_replies
+from barhouse.quality import replies as reply_checks
+from barhouse.sources import market_bars
+from barhouse.sources.market_bars import MEASURE_KEYS
 from barhouse.sources.tables import read_table
 from barhouse.sources.ticks import TICK_KEYS, read_ticks
 
+_SENT_BAR = ("reply_id", "symbol", "bar_no", "exchange", "time", *MEASURE_KEYS)
+
 
 def normalize_bar_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of every good reply as a uniform row, with the fields that the lake does not know."""
-    opened = open_bar_replies(read_table(spark, data_dir, "market_replies"), ["reply_id", "period"], extras=True)
-    bars = bars_of(opened).withColumn("extra_keys", extra_keys())
+    opened = market_bars.open_bar_replies(
+        read_table(spark, data_dir, "market_replies"), ["reply_id", "period"], extras=True
+    )
+    bars = market_bars.bars_of(opened).withColumn("extra_keys", market_bars.extra_keys())
     return bars.selectExpr(
         "reply_id", "symbol AS stock_code", "bar_no", "period", "ts_raw", *MEASURE_KEYS, "extra_keys", "extra_json"
     )
 
 
+def _bars_of_period(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
+    replies = market_bars.of_period(read_table(spark, data_dir, "market_replies"), period)
+    return market_bars.bars_of(market_bars.open_bar_replies(replies)).withColumn("exchange", exchange_of("symbol"))
+
+
+def to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily bar of the replies that has an exchange and a date, repeats included."""
+    return market_bars.dated_bars(_bars_of_period(spark, data_dir, market_bars.DAILY)).select(*_SENT_BAR)
+
+
+def to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every one-minute bar of the replies that has an exchange, with its time as sent and as read."""
+    bars = market_bars.timed_bars(_bars_of_period(spark, data_dir, market_bars.ONE_MINUTE))
+    return bars.select(*_SENT_BAR, "ts_raw")
+
+
 def normalize_tick_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick of every good reply as a row with a five-level order book."""
     ticks = read_ticks(read_table(spark, data_dir, "tick_replies")).withColumn("exchange", exchange_of("symbol"))
@@ -31,12 +52,22 @@ def normalize_tick_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown keys in each vendor's bars."""
-    return extra_field_profile(read_table(spark, data_dir, "market_replies"))
+    return reply_checks.extra_field_profile(read_table(spark, data_dir, "market_replies"))
 
 
 def audit_market_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar reply held against its request."""
-    return audit_replies(read_table(spark, data_dir, "market_replies"))
+    return reply_checks.audit_replies(read_table(spark, data_dir, "market_replies"))
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably and completely each vendor answers."""
+    return reply_checks.vendor_scorecard(audit_market_replies(spark, data_dir))
+
+
+def vendor_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily closes on which vendors disagree."""
+    return reply_checks.vendor_disagreements(read_table(spark, data_dir, "market_replies"))
 
 
 def _landed(spark: SparkSession, data_dir: str, lake: Lake) -> RawReplies:
@@ -48,7 +79,9 @@ def _landed(spark: SparkSession, data_dir: str, lake: Lake) -> RawReplies:
 def archive_raw_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer after the good replies have landed, with the bars that each saved payload gives."""
     columns = ["reply_id", "vendor", "type", "trade_date", "batch_no"]
-    saved = open_bar_replies(_landed(spark, data_dir, Lake.empty(spark)).read(), [*columns, "body"], measures=())
+    saved = market_bars.open_bar_replies(
+        _landed(spark, data_dir, Lake.empty(spark)).read(), [*columns, "body"], measures=()
+    )
     return saved.selectExpr(*columns, "body AS payload", "bigint(size(items)) AS bar_count")
 
 

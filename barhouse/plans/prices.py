@@ -169,7 +169,9 @@ WHERE move IS NOT NULL GROUP BY ALL"""
 
 def ticks_to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars built from quote snapshots."""
-    return quotes.minute_bars_from_ticks(current_ticks(read_table(spark, data_dir, "tick_replies"), quotes.TRADE_FIELDS))
+    return quotes.minute_bars_from_ticks(
+        current_ticks(read_table(spark, data_dir, "tick_replies"), quotes.TRADE_FIELDS)
+    )
 
 
 def order_book_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ SELECT symbol, (row_number() OVER history)::INT AS version_no, updated_at AS val
 FROM changes WINDOW history AS (PARTITION BY symbol ORDER BY updated_at)"""
 
 
-def filter_by_instruments(spark: SparkSession, data_dir: str, boards: tuple[str, ...] = ("main", "growth")) -> DataFrame:
+def filter_by_instruments(
+    spark: SparkSession, data_dir: str, boards: tuple[str, ...] = ("main", "growth")
+) -> DataFrame:
     """The daily bars of the stocks on some boards, within each stock's listed life."""
     master = securities.current_records(read_table(spark, data_dir, "instruments"))
     bars = securities.bars_of_pool(inputs.daily_bars(spark, data_dir), master, boards=boards)
@@ -61,6 +63,21 @@ FROM {sql.DAILY} AS bar JOIN {sql.CURRENT_RECORDS} AS record USING (symbol)
 WHERE asset_type = 'stock' AND board IN ('main', 'growth') AND {_IS_LISTED_SQL}"""
 
 
+def filter_a_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars of A-shares, told by their codes alone, for when no security master is at hand."""
+    return inputs.daily_bars(spark, data_dir).where(is_a_share("symbol")).select(
+        "symbol", "exchange", "time", *MEASURES
+    )
+
+
+FILTER_A_SHARES_SQL = rf"""
+SELECT symbol, exchange, time, {sql.BAR}
+FROM (SELECT *, string_split(symbol, '.') AS pieces,
+             regexp_replace(array_to_string(pieces[:-2], ''), '\D', '', 'g') AS digits
+      FROM {sql.DAILY})
+WHERE length(digits) >= 6 AND upper({sql.trim("pieces[-1]")}) = {sql.home_exchange("digits")}"""
+
+
 def stock_pool_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's active stocks, as the security master knew them at the time."""
     bars = inputs.daily_bars(spark, data_dir)

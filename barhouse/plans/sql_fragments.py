@@ -61,3 +61,10 @@ def importable(table: str, pattern: str) -> str:
         SELECT *, floor(mtime_ms / 1000)::BIGINT AS mtime_secs FROM {table}
         WHERE regexp_full_match(path, '{pattern}', 'is')
         QUALIFY file_id = max(file_id) OVER (PARTITION BY path))"""
+
+
+def home_exchange(digits: str) -> str:
+    """The exchange among whose A-share prefixes the digits begin."""
+    return rf"""CASE WHEN regexp_matches({digits}, '^(60[0135]|68[89])') THEN 'SH'
+                     WHEN regexp_matches({digits}, '^(00[0-3]|30[01])') THEN 'SZ'
+                     WHEN regexp_matches({digits}, '^(4[34]0|8[37]\d|88[0-8]|920)') THEN 'BJ' END"""

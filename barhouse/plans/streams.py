@@ -92,7 +92,9 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the minute feed raises against the previous daily closes."""
     closes = live_views.previous_closes(inputs.daily_bars(spark, data_dir))
-    lake = _streamed(spark, data_dir, "minute_feed", lambda feed, lake: live_views.raise_price_alerts(feed, closes, lake))
+    lake = _streamed(
+        spark, data_dir, "minute_feed", lambda feed, lake: live_views.raise_price_alerts(feed, closes, lake)
+    )
     return lake.table(live_views.PRICE_ALERTS).read()
 
 

@@ -11,7 +11,7 @@ from barhouse.jobs import sync, sync_planning
 from barhouse.lake.layouts import DAILY_BARS
 from barhouse.lake.state import DAILY_WATERMARK, Watermark
 from barhouse.lake.table import Lake
-from barhouse.plans import inputs
+from barhouse.plans import checking, inputs
 from barhouse.plans import sql_fragments as sql
 from barhouse.sources.service import RecordedService
 from barhouse.sources.tables import read_table
@@ -117,7 +117,10 @@ def request_grid(
 ) -> DataFrame:
     """The requests that a sync of the symbol file would send, as text."""
     universe = read_symbol_file(spark, inputs.symbol_file(spark, data_dir))
-    requests = sync_planning.plan_requests(universe, start, end, chunk_size)
+    return _as_text(sync_planning.plan_requests(universe, start, end, chunk_size))
+
+
+def _as_text(requests: DataFrame) -> DataFrame:
     return requests.withColumns({name: day_key(name) for name in ("start_date", "end_date")}).selectExpr(
         "start_date",
         "end_date",
@@ -142,6 +145,25 @@ SELECT unnest(['20200101', '20200201', '20200301']) AS start_date,
 FROM chunks"""
 
 
+def backfill_requests(spark: SparkSession, data_dir: str, chunk_size: int = 20) -> DataFrame:
+    """The requests that would fetch the daily bars that listed stocks lack, as text."""
+    return _as_text(sync_planning.plan_backfill(checking.missing_daily_ranges(spark, data_dir), chunk_size))
+
+
+BACKFILL_REQUESTS_SQL = f"""
+WITH days AS (
+    SELECT symbol, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY)) AS day
+    FROM ({checking.MISSING_DAILY_RANGES_SQL})),
+numbered AS (
+    SELECT *, date_trunc('month', day) AS month,
+           ((dense_rank() OVER (PARTITION BY month ORDER BY symbol) - 1) // 20 + 1)::INT AS batch_no
+    FROM days)
+SELECT strftime(min(day), '%Y%m%d') AS start_date, strftime(max(day), '%Y%m%d') AS end_date, batch_no,
+       string_agg(DISTINCT symbol, ',' ORDER BY symbol) AS stock_codes, count(DISTINCT symbol)::INT AS symbol_count,
+       '1d' AS period, 'none' AS adjust_type, true AS fill_data, true AS disable_download
+FROM numbered GROUP BY month, batch_no"""
+
+
 def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each incremental sync may move its watermark, given the replies that it got."""
     runs, replies = read_table(spark, data_dir, "sync_runs"), read_table(spark, data_dir, "market_replies")

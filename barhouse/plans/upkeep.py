@@ -12,7 +12,7 @@ from barhouse.lake.archive_store import DEFAULT_PART_SIZE
 from barhouse.lake.layouts import DAILY_BARS, INGESTION_LOG, MINUTE_BARS, UNMAPPED_SYMBOLS, WATERMARKS
 from barhouse.lake.table import Lake
 from barhouse.operators.latest import current_bars, is_placeable
-from barhouse.operators.sizing import broadcast_if_small
+from barhouse.operators.lookup import join_lookup
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
 from barhouse.sources.deliveries import DAILY_FILES
@@ -43,8 +43,8 @@ def merge_daily_corrections(spark: SparkSession, data_dir: str, since: date = da
     changes = daily_merge.merge_feed(table, feed.where(f"ingested_at >= TIMESTAMP_NTZ '{since}'")).changes
 
     partition = list(DAILY_BARS.partition_by)
-    rewritten = broadcast_if_small(changes.selectExpr(*partition, "true AS rewritten").distinct())
-    bars = table.read().join(changes.drop(*partition), list(BAR_KEY), "left").join(rewritten, partition, "left")
+    rewritten = changes.selectExpr(*partition, "true AS rewritten").distinct()
+    bars = join_lookup(table.read(), rewritten, partition, "left").join(changes.drop(*partition), list(BAR_KEY), "left")
     return bars.selectExpr(
         *("symbol", "exchange", "time", "seq", *DAILY_MEASURES, "source"),
         "coalesce(action, 'kept') AS action",
@@ -80,10 +80,7 @@ mapped AS (
                    WHEN part.tail IN ('.SH', '.XSHG') THEN 'SH'
                    WHEN part.tail IN ('.SZ', '.XSHE') THEN 'SZ'
                    WHEN part.tail IN ('.BJ', '.BJSE') THEN 'BJ'
-                   WHEN part.tail NOT IN ('', '.') THEN NULL
-                   WHEN regexp_matches(part.code, '^(60[0135]|68[89])') THEN 'SH'
-                   WHEN regexp_matches(part.code, '^(00[0-3]|30[01])') THEN 'SZ'
-                   WHEN regexp_matches(part.code, '^(4[34]0|8[37]\d|88[0-8]|920)') THEN 'BJ' END AS exchange
+                   WHEN part.tail IN ('', '.') THEN {sql.home_exchange("part.code")} END AS exchange
     FROM parts)
 SELECT part.code || '.' || exchange AS symbol, exchange, time, mapped.symbol AS raw_symbol,
        count(DISTINCT mapped.symbol) OVER bar AS spellings, seq, {sql.BAR}

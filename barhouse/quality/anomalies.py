@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import MEASURES
 from barhouse.functions.numbers import finite_columns
-from barhouse.operators.latest import top_per_key
+from barhouse.operators.lookup import join_lookup
 from barhouse.quality.validation import BAR_RULES, HAS_MISSING_MEASURE
 from barhouse.workspace import checkpointed
 
-# How each symptom of a vendor error is measured, in logs, against the bars on either side:
-# a price jump that the next bar undoes, a stray high or low, and a volume in the wrong unit.
+# How each symptom of a vendor error is measured, in logs: a price that the next bar takes back, a stray
+# high or low, and a volume in the wrong unit. A spike is how far a value lies beyond both its neighbours.
+_SPIKE = "greatest({0} - greatest(before.{0}, after.{0}), least(before.{0}, after.{0}) - {0}, 0)"
 SYMPTOMS = {
-    "price_spike": "price - greatest(least(price, greatest(before.price, after.price)), least(before.price, after.price))",
+    "price_spike": _SPIKE.format("price"),
     "wide_range": "ln(high / low)",
-    "volume_spike": "size - greatest(least(size, greatest(before.size, after.size)), least(before.size, after.size))",
+    "volume_spike": _SPIKE.format("size"),
 }
 
 # A symptom's usual size is its 90th percentile. A symbol's own is blended with this many bars' worth of
@@ -34,7 +35,7 @@ def _symptoms(bars: DataFrame, series: str) -> DataFrame:
         f"coalesce(lag(struct(price, size)) {in_series}, struct(price, size)) AS before",
         f"coalesce(lead(struct(price, size)) {in_series}, struct(price, size)) AS after",
     )
-    measured = [f"abs({measure}) AS {name}" for name, measure in SYMPTOMS.items()]
+    measured = [f"{measure} AS {name}" for name, measure in SYMPTOMS.items()]
     return framed.selectExpr("symbol", "time", "source", "close", "volume", *measured)
 
 
@@ -42,12 +43,13 @@ def _usual_sizes(symptoms: DataFrame) -> DataFrame:
     own = symptoms.groupBy("symbol", "source").agg(
         F.expr("count(*) AS n"), *(F.expr(f"percentile_approx({name}, {_USUAL}, 200) AS {name}") for name in SYMPTOMS)
     )
+    own = checkpointed(own)
     pooled = own.groupBy("source").agg(*(F.expr(f"sum(n * {name}) / sum(n) AS pooled_{name}") for name in SYMPTOMS))
     blended = [
         f"greatest((n * {name} + {_PRIOR_BARS} * pooled_{name}) / (n + {_PRIOR_BARS}), {_SMALLEST_SCALE}) AS usual_{name}"
         for name in SYMPTOMS
     ]
-    return own.join(pooled, "source").selectExpr("symbol", "source", *blended)
+    return join_lookup(own, pooled, ["source"]).selectExpr("symbol", "source", *blended)
 
 
 def score_bars(bars: DataFrame) -> DataFrame:
@@ -58,12 +60,13 @@ def score_bars(bars: DataFrame) -> DataFrame:
     intraday = dict(bars.dtypes)["time"] != "date"
     symptoms = checkpointed(_symptoms(bars, "symbol, date(time)" if intraday else "symbol"))
     scores = ", ".join(f"struct({name} / usual_{name} AS score, '{name}' AS reason)" for name in SYMPTOMS)
-    scored = symptoms.join(_usual_sizes(symptoms), ["symbol", "source"]).selectExpr("*", f"greatest({scores}) AS worst")
+    scaled = join_lookup(symptoms, _usual_sizes(symptoms), ["symbol", "source"])
+    scored = scaled.selectExpr("*", f"greatest({scores}) AS worst")
     return scored.selectExpr("symbol", "CAST(time AS TIMESTAMP_NTZ) AS time", "source", "close", "volume", "worst.*")
 
 
 def most_suspect(scored: DataFrame, dataset: str, count: int = 500) -> DataFrame:
-    """A review list: the ``count`` highest scores, numbered by ``position`` and labelled with ``dataset``."""
-    labelled = scored.withColumn("dataset", F.lit(dataset))
-    worst = top_per_key(labelled, ["dataset"], ["score DESC", "symbol", "time"], count, "position")
-    return worst.select("dataset", "position", *scored.columns)
+    """The ``count`` highest scores, numbered by ``position`` and labelled with ``dataset``."""
+    worst = scored.orderBy(F.desc("score"), "symbol", "time").limit(count)
+    listed = worst.selectExpr("posexplode(sort_array(collect_list(struct(-score, symbol, time, struct(*) AS bar))))")
+    return listed.select(F.lit(dataset).alias("dataset"), F.expr("pos + 1 AS position"), "col.bar.*")

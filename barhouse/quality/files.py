@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.functions.numbers import parse_number
 from barhouse.functions.text import source_id, trimmed
-from barhouse.sources.deliveries import FileKind, manifest_key, mtime_secs
-from barhouse.sources.records import read_records
+from barhouse.operators.lookup import join_lookup
+from barhouse.sources.deliveries import VENDOR_NAMES, FileKind, manifest_key, mtime_secs
+from barhouse.sources.records import read_cells, read_records
 
 Folders = Mapping[FileKind, DataFrame]
 
@@ -32,9 +34,9 @@ def checked_records(folders: Folders) -> DataFrame:
 def source_files(folders: Folders) -> DataFrame:
     """Each file with its path-safe ``source_id``, and whether another file of its dataset shares that id."""
     files = _listing(folders).withColumns({"mtime_secs": mtime_secs(), "source_id": source_id("path")})
-    ids = files.groupBy("dataset", "source_id").agg(F.expr("count(*) > 1 AS id_shared"))
-    return files.join(ids, ["dataset", "source_id"]).select(
-        "dataset", "path", "size_bytes", "mtime_secs", "source_id", "id_shared"
+    shared = files.groupBy("dataset", "source_id").count().where("count > 1")
+    return join_lookup(files, shared, ["dataset", "source_id"], "left").selectExpr(
+        "dataset", "path", "size_bytes", "mtime_secs", "source_id", "count IS NOT NULL AS id_shared"
     )
 
 
@@ -64,10 +66,30 @@ def import_counts(folders: Folders) -> DataFrame:
         "IF(file IS NOT NULL AND valid, n, 0) AS rows_parsed",
         "IF(file IS NULL AND valid, 1, 0) AS rows_written",
     ).unionByName(_listing(folders).selectExpr("dataset", "path", "1 AS files"), allowMissingColumns=True)
-    levels = tallies.rollup("dataset", "path").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in _COUNTS))
-    return levels.selectExpr(
-        "CASE WHEN dataset IS NULL THEN 'total' WHEN path IS NULL THEN 'dataset' ELSE 'file' END AS level", "*"
-    )
+    places = "stack(3, 'file', dataset, path, 'dataset', dataset, NULL, 'total', NULL, NULL) AS (level, dataset, path)"
+    nothing = records.sparkSession.sql("SELECT 'total' AS level")
+    levels = tallies.selectExpr(places, *_COUNTS).unionByName(nothing, allowMissingColumns=True)
+    return levels.groupBy("level", "dataset", "path").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in _COUNTS))
+
+
+def cell_profile(folders: Folders) -> DataFrame:
+    """How many cells of each measure are ``finite``, ``not_finite``, ``junk``, ``empty`` or ``absent``.
+
+    An import turns the last three into nulls without complaint, so this is where a vendor's new
+    placeholder or shifted column shows. Records of the wrong width are left out.
+    """
+    profiles = []
+    for kind, files in folders.items():
+        names = {index: VENDOR_NAMES.get(name, name) for index, name in enumerate(kind.cells, 2) if name}
+        cells = ", ".join(f"'{name}', get(cells, {index})" for index, name in names.items())
+        texts = read_cells(files, kind).where("size(cells) = header_cells")
+        profiles.append(
+            texts.selectExpr(f"'{kind.dataset}' AS dataset", f"stack({len(names)}, {cells}) AS (measure, text)")
+        )
+    parsed = reduce(DataFrame.union, profiles).withColumn("number", parse_number("text"))
+    content = """CASE WHEN abs(number) < double('inf') THEN 'finite' WHEN number IS NOT NULL THEN 'not_finite'
+                      WHEN text <> '' THEN 'junk' WHEN text = '' THEN 'empty' ELSE 'absent' END AS content"""
+    return parsed.groupBy("dataset", "measure", F.expr(content)).agg(F.expr("count(*) AS cell_count"))
 
 
 def manifest_states(files: DataFrame, manifest_lines: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.functions.bars import BAR_KEY, HALF_TICK
+from barhouse.functions.numbers import finite_columns
 from barhouse.functions.times import payload_date
-from barhouse.sources.market_bars import bars_of, open_bar_replies
+from barhouse.operators.latest import latest_per_key
+from barhouse.sources.market_bars import DAILY, REPLY_ORDER, bars_of, dated_bars, of_period, open_bar_replies
 
 
 def audit_replies(replies: DataFrame) -> DataFrame:
@@ -29,6 +32,43 @@ def audit_replies(replies: DataFrame) -> DataFrame:
     return counted.select(*reply, "bar_count", "undated_bars", "outside_bars", *symbol_counts)
 
 
+def vendor_scorecard(audit: DataFrame) -> DataFrame:
+    """Sum up ``audit_replies`` per vendor and period.
+
+    ``symbol_coverage`` is the share of the symbols asked for in good replies that came with a bar, and
+    ``stray_bars`` counts the bars without a date or outside their request's range.
+    """
+    good = "outcome IN ('ok', 'empty')"
+    return audit.groupBy("vendor", "period").agg(
+        F.expr("count(*) AS replies"),
+        F.expr(f"count_if(NOT {good}) AS failed_replies"),
+        F.expr("count_if(outcome = 'empty') AS empty_replies"),
+        F.expr("sum(bar_count) AS bars"),
+        F.expr("sum(undated_bars + outside_bars) AS stray_bars"),
+        F.expr(
+            f"""1 - try_divide(sum(missing_symbols) FILTER (WHERE {good}), sum(asked_symbols) FILTER (WHERE {good}))
+                AS symbol_coverage"""
+        ),
+    )
+
+
+def vendor_disagreements(replies: DataFrame) -> DataFrame:
+    """The daily bars whose close differs between vendors, going by each vendor's last word.
+
+    The lake keeps whichever reply came last, so these are the bars that depend on the order of the syncs.
+    """
+    opened = open_bar_replies(of_period(replies, DAILY), ["reply_id", "vendor"], ["close"])
+    offers = latest_per_key(dated_bars(bars_of(opened)), [*BAR_KEY, "vendor"], REPLY_ORDER)
+    priced = offers.withColumns(finite_columns("close")).where("close IS NOT NULL")
+    ranges = priced.groupBy(*BAR_KEY).agg(
+        F.expr("count(*) AS vendor_count"),
+        F.expr("min(struct(close, vendor)) AS low"),
+        F.expr("max(struct(close, vendor)) AS high"),
+    )
+    ends = (f"{end}.{name} AS {end}_{name}" for end in ("low", "high") for name in ("vendor", "close"))
+    return ranges.where(f"high.close - low.close > {HALF_TICK}").selectExpr(*BAR_KEY, "vendor_count", *ends)
+
+
 def extra_field_profile(replies: DataFrame) -> DataFrame:
     """The keys of bars that the lake does not know: how often, since when and with which JSON types.
 

@@ -39,7 +39,9 @@ def price_spikes(minute_bars: DataFrame, reach: int = 5, threshold: float = 0.2,
     )
     around = priced.selectExpr("symbol", "time", "close", "source", f"array({neighbours}) AS around")
     # The median lies between the extremes, so only bars far from one of those need their neighbours sorted.
-    suspects = around.where(f"close / array_min(around) - 1 > {threshold} OR close / array_max(around) - 1 < -{threshold}")
+    suspects = around.where(
+        f"close / array_min(around) - 1 > {threshold} OR close / array_max(around) - 1 < -{threshold}"
+    )
     judged = suspects.withColumn("around", F.expr("sort_array(array_compact(around))")).selectExpr(
         "symbol",
         "time",

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from barhouse import storage
 from barhouse.functions.text import quoted
 
+INLINE_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class FileKind:
@@ -23,6 +25,10 @@ class FileKind:
     intraday: bool = False
     in_subfolders: bool = False
 
+    @property
+    def zipped(self) -> bool:
+        return self.extension == "zip"
+
     @property
     def measures(self) -> tuple[str, ...]:
         return tuple(name for name in self.cells if name)
@@ -82,23 +88,25 @@ def current_files(deliveries: DataFrame, kind: FileKind) -> DataFrame:
     return pick_deliveries(importable(deliveries, kind), F.max("file_id"))
 
 
-def read_folder(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, kind: FileKind, inline_bytes: int = INLINE_BYTES) -> DataFrame:
     """The importable files of a folder, with their modification time as ``file_id``.
 
     A file is opened only if its ``content`` is used, and a filter on ``path`` is applied to the listing.
-    Spark passes over empty files and names that start with ``_`` or ``.``, and reads none over 2 GB.
+    A file over ``inline_bytes`` has a ``uri`` instead of content, from which tasks read it piece by piece.
+    Spark passes over empty files and names that start with ``_`` or ``.``.
     """
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind.extension)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
     prefix = storage.qualified(spark, folder).rstrip("/") + "/"
-    listed = files.selectExpr(
+    details = (
         "unix_millis(modificationTime) AS file_id",
         f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(prefix) + 1}) AS path",
         "length AS size_bytes",
         "unix_millis(modificationTime) AS mtime_ms",
-        "content",
     )
-    return importable(listed, kind)
+    inline = files.where(f"length <= {inline_bytes}").selectExpr(*details, "content", "NULL AS uri")
+    oversize = files.where(f"length > {inline_bytes}").selectExpr(*details, "NULL", "_metadata.file_path")
+    return importable(inline.union(oversize), kind)
 
 
 def mtime_secs() -> Column:

@@ -12,17 +12,44 @@ from barhouse.functions.times import file_date, file_timestamp
 from barhouse.operators.latest import latest_per_key
 from barhouse.operators.sizing import spread_if_small
 from barhouse.sources.deliveries import FileKind
-from barhouse.sources.unpacking import CELL_ROWS, unpack
+from barhouse.sources.unpacking import CELL_ROWS, damaged_paths, unpack
 
 FILE_ORDER = ("path", "member_no", "record_no")
 
 LARGE_FILE_BYTES = 16 << 20
-_RECORDS_PER_SHARE = 50_000
+_RECORDS_PER_DEAL = 50_000
 
 
-def _cell_rows(files: DataFrame, kind: FileKind) -> DataFrame:
-    contents = files.selectExpr("path", "file_id", "binary(content) AS content")
-    return contents.mapInArrow(partial(unpack, zipped=kind.extension == "zip"), CELL_ROWS)
+def read_cells(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The records of the files as ``CELL_ROWS`` of trimmed text.
+
+    A file of ordinary size is unpacked and parsed where it is read. The records of a large one are dealt
+    out over the cluster first, so that no task is left with most of the work.
+    """
+    to_cells = partial(unpack, zipped=kind.zipped)
+    columns = "path", "file_id", "binary(content) AS content"
+    held = files.where("uri IS NULL") if "uri" in files.columns else files
+    ordinary = spread_if_small(held.where(f"size_bytes <= {large_file_bytes}").selectExpr(*columns))
+    large = held.where(f"size_bytes > {large_file_bytes}").selectExpr(*columns).mapInArrow(to_cells, CELL_ROWS)
+    if "uri" in files.columns:
+        shares = _readable_shares(files.where("uri IS NOT NULL"), kind, large_file_bytes)
+        large = large.union(shares.mapInArrow(to_cells, CELL_ROWS))
+    dealt = large.repartition("path", "member_no", F.expr(f"record_no DIV {_RECORDS_PER_DEAL}"))
+    return ordinary.mapInArrow(to_cells, CELL_ROWS).union(dealt)
+
+
+def _readable_shares(files: DataFrame, kind: FileKind, share_bytes: int) -> DataFrame:
+    """Split the members of files that are read from their ``uri`` into shares, one per task."""
+    count = f"ceil(size_bytes / {share_bytes})" if kind.zipped else "1"
+    sized = files.selectExpr("path", "file_id", "binary(NULL) AS content", "uri", f"{count} AS shares")
+    shares = sized.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    tasks = max(shares.count(), 1)
+    if kind.zipped:
+        damaged = shares.repartition(tasks).mapInArrow(damaged_paths, "path string").distinct()
+        # A damaged archive goes on as one empty file, which is then reported like any unreadable one.
+        marked = shares.drop("content").join(damaged.selectExpr("path", "binary('') AS content"), "path", "left")
+        shares = marked.where("content IS NULL OR share = 0")
+    return shares.repartition(tasks)
 
 
 def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -36,17 +63,10 @@ def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE
     * ``width``: the record has more or fewer cells than its header
     * ``symbol``: the symbol has no exchange
     * ``time``: the time cell starts with no real date, or date and clock time for minute files
-
-    A ZIP file can't be split, so one task unpacks it. The records of a large one are then dealt out
-    over the cluster before they are parsed, which is most of the work.
     """
-    ordinary = _cell_rows(spread_if_small(files.where(f"size_bytes <= {large_file_bytes}")), kind)
-    large = _cell_rows(files.where(f"size_bytes > {large_file_bytes}"), kind)
-    dealt = large.repartition("file_id", "member_no", F.expr(f"record_no DIV {_RECORDS_PER_SHARE}"))
-
     parse_time = file_timestamp if kind.intraday else file_date
     measures = [parse_number(f"get(cells, {i})").alias(name) for i, name in enumerate(kind.cells, 2) if name]
-    typed = ordinary.union(dealt).select(
+    typed = read_cells(files, kind, large_file_bytes).select(
         "*",
         parse_time("get(cells, 1)").alias("time"),
         has_exchange("get(cells, 0)").alias("has_exchange"),
@@ -58,7 +78,7 @@ def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE
         "get(cells, 0) AS symbol",
         "get(cells, 1) AS time_cell",
         "array_size(cells) AS cell_count",
-        """CASE WHEN member_no = 0 THEN 'archive'
+        """CASE WHEN cells IS NULL THEN 'archive'
                 WHEN size(cells) <> header_cells THEN 'width'
                 WHEN NOT has_exchange THEN 'symbol'
                 WHEN time IS NULL THEN 'time' END AS reason""",
@@ -71,9 +91,9 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The place, the reason and the key cells of everything that is not a valid record."""
-    cells = {"cell_count": "cell_count", "symbol_cell": "symbol", "time_cell": "time_cell"}
-    shown = (f"IF(reason = 'archive', NULL, {value}) AS {name}" for name, value in cells.items())
-    return records.where("reason IS NOT NULL").selectExpr("dataset", "file_id", *FILE_ORDER, "reason", *shown)
+    return records.where("reason IS NOT NULL").selectExpr(
+        "dataset", "file_id", *FILE_ORDER, "reason", "cell_count", "symbol AS symbol_cell", "time_cell"
+    )
 
 
 def last_records(records: DataFrame) -> DataFrame:

@@ -12,16 +12,19 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 
 from barhouse.functions.text import WHITE_SPACE
 
 CELL_ROWS = "path string, file_id bigint, member_no int, record_no bigint, header_cells int, cells array<string>"
 
 _BLOCK_RECORDS = 20_000
+_READ_BYTES = 1 << 20
 _DAMAGED = (
     zipfile.BadZipFile,
     zlib.error,
@@ -54,30 +57,49 @@ def csv_records(stream: BinaryIO) -> Iterator[str]:
             yield line
 
 
-def split_cells(records: list[str]) -> pa.Array:
+def _split_quoted(record: str) -> list[str]:
+    return [inside.replace('""', '"') + after for inside, after in _CELL.findall("," + record)]
+
+
+def split_cells(records: list[str | None]) -> pa.Array:
     """The unquoted and trimmed cells of each record. Only the few records with quotes are split in Python."""
-    quoted = [
-        [inside.replace('""', '"') + after for inside, after in _CELL.findall("," + record)] if '"' in record else None
-        for record in records
-    ]
+    quoted = [_split_quoted(record) if record and '"' in record else None for record in records]
     plain = pc.split_pattern(pa.array(records, pa.string()), ",")
     cells = pc.coalesce(pa.array(quoted, plain.type), plain)
-    return pa.ListArray.from_arrays(cells.offsets, pc.utf8_trim(cells.values, WHITE_SPACE))
+    return pa.ListArray.from_arrays(cells.offsets, pc.utf8_trim(cells.values, WHITE_SPACE), mask=cells.is_null())
+
+
+def open_file(content: bytes | None, uri: str | None) -> BinaryIO:
+    """A file's bytes: its ``content`` or, lacking that, what PyArrow's file systems find at its ``uri``."""
+    if content is not None:
+        return io.BytesIO(content)
+    file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
+    return file_system.open_input_file(path)
 
 
-def csv_members(content: bytes) -> Iterator[BinaryIO] | None:
-    """The CSV members of an archive in order, or None if it or any of them is damaged."""
+def csv_members(file: BinaryIO, share: int = 0, shares: int = 1) -> Iterator[tuple[int, BinaryIO]] | None:
+    """One share of an archive's CSV members, numbered from 1; None if it or any of those is damaged."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
-        # Every member is checked first, because a damaged archive must give no records at all.
-        for member in members:
-            with archive.open(member) as stream:
-                while stream.read(1 << 20):
+        archive = zipfile.ZipFile(file)
+        entries = [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
+        members = list(enumerate(entries, 1))[share::shares]
+        # The members are checked first, because a damaged archive must give no records at all.
+        for _, entry in members:
+            with archive.open(entry) as stream:
+                while stream.read(_READ_BYTES):
                     pass
     except _DAMAGED:
         return None
-    return map(archive.open, members)
+    return ((number, io.BufferedReader(archive.open(entry), _READ_BYTES)) for number, entry in members)
+
+
+def damaged_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From batches of ``path, uri, share, shares``, the ``path`` of each share that can't be unpacked."""
+    for batch in batches:
+        for piece in batch.to_pylist():
+            with open_file(None, piece["uri"]) as file:
+                if csv_members(file, piece["share"], piece["shares"]) is None:
+                    yield pa.record_batch({"path": [piece["path"]]})
 
 
 class _Run(NamedTuple):
@@ -87,20 +109,28 @@ class _Run(NamedTuple):
     member_no: int
     first_record_no: int
     header: str
-    records: list[str]
+    records: list[str | None]
+
+
+def _member_runs(file_index: int, member_no: int, member: BinaryIO) -> Iterator[_Run]:
+    records = csv_records(member)
+    header, record_no = next(records, ""), 1
+    while run := list(islice(records, _BLOCK_RECORDS)):
+        yield _Run(file_index, member_no, record_no, header, run)
+        record_no += len(run)
 
 
-def _runs(contents: pa.Array, zipped: bool) -> Iterator[_Run]:
-    for file_index, content in enumerate(contents):
-        members = csv_members(content.as_py()) if zipped else [io.BytesIO(content.as_py())]
-        if members is None:
-            yield _Run(file_index, 0, 0, "", [""])
-        for member_no, member in enumerate(members or (), 1):
-            records = csv_records(member)
-            header, record_no = next(records, ""), 1
-            while run := list(islice(records, _BLOCK_RECORDS)):
-                yield _Run(file_index, member_no, record_no, header, run)
-                record_no += len(run)
+def _runs(files: pa.RecordBatch, zipped: bool) -> Iterator[_Run]:
+    for index in range(len(files)):
+        (piece,) = files.slice(index, 1).to_pylist()
+        with open_file(piece["content"], piece.get("uri")) as file:
+            members = csv_members(file, piece.get("share", 0), piece.get("shares", 1)) if zipped else [(1, file)]
+            if members is None and piece["content"] is None:
+                raise OSError(f"{piece['uri']} was readable when it was checked, but is not now")
+            if members is None:
+                yield _Run(index, 0, 0, "", [None])
+            for member_no, member in members or ():
+                yield from _member_runs(index, member_no, member)
 
 
 def _cell_rows(files: pa.RecordBatch, runs: list[_Run]) -> pa.RecordBatch:
@@ -120,13 +150,13 @@ def _cell_rows(files: pa.RecordBatch, runs: list[_Run]) -> pa.RecordBatch:
 
 
 def unpack(batches: Iterable[pa.RecordBatch], zipped: bool) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``path, file_id, content`` into ``CELL_ROWS``.
+    """Turn batches of ``path, file_id, content``, and perhaps ``uri, share, shares``, into ``CELL_ROWS``.
 
-    Members and records count from 1. An unreadable archive gives one row, in which both are 0.
+    Members and records count from 1. An unreadable archive gives one row, with both 0 and no cells.
     """
     for files in batches:
         runs, held = [], 0
-        for run in _runs(files["content"], zipped):
+        for run in _runs(files, zipped):
             runs.append(run)
             held += len(run.records)
             if held >= _BLOCK_RECORDS:

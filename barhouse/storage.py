@@ -45,6 +45,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     file_system, source_path = _resolve(spark, source)

@@ -11,7 +11,8 @@ from barhouse.sources.tables import SCHEMAS
 
 def read_staging(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the schema of a staged table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(folder, "parquet", SCHEMAS[table], **limit)
 
 
 def start_stream(

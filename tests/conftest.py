@@ -62,7 +62,9 @@ def plan_runs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     def run(plan) -> list[dict]:
         return records(plan(SparkSession.builder.getOrCreate(), data_dir))
 
-    marks = {item.nodeid: item.get_closest_marker("plan") for item in request.session.items if item.module is request.module}
+    marks = {
+        item.nodeid: item.get_closest_marker("plan") for item in request.session.items if item.module is request.module
+    }
     pool = ThreadPoolExecutor(4)
     yield {test: pool.submit(run, mark.kwargs["run"]) for test, mark in marks.items() if mark}
     pool.shutdown(cancel_futures=True)

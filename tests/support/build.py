@@ -66,7 +66,9 @@ def csv_text(*records: str) -> str:
 
 
 def delivery(file_id: int, path: str, content: str | bytes) -> dict:
-    return {"file_id": file_id, "path": path, "size_bytes": len(content), "mtime_ms": file_id * 1500, "content": content}
+    return {
+        "file_id": file_id, "path": path, "size_bytes": len(content), "mtime_ms": file_id * 1500, "content": content
+    }
 
 
 def archive(file_id: int, path: str, *records: str) -> dict:

@@ -17,7 +17,9 @@ def pair_correlations(returns: dict[str, dict], sectors: list[set[str]]) -> dict
 def best_peers(returns: dict[str, dict], sectors: list[set[str]]) -> list[dict]:
     pairs, rows = pair_correlations(returns, sectors), []
     for symbol in returns:
-        peers = sorted((-round(value, 6), peer, days, value) for (one, peer), (days, value) in pairs.items() if one == symbol)
+        peers = sorted(
+            (-round(value, 6), peer, days, value) for (one, peer), (days, value) in pairs.items() if one == symbol
+        )
         rows += [
             {"symbol": symbol, "position": position, "peer": peer, "days": days, "correlation": value}
             for position, (_, peer, days, value) in enumerate(peers[:5], 1)
@@ -32,6 +34,11 @@ def linked_groups(returns: dict[str, dict], sectors: list[set[str]]) -> list[dic
         joined = groups[one] | groups[other]
         groups |= dict.fromkeys(joined, joined)
     return [
-        {"symbol": symbol, "group_id": min(group), "group_size": len(group), "link_count": sum(one == symbol for one, _ in links)}
+        {
+            "symbol": symbol,
+            "group_id": min(group),
+            "group_size": len(group),
+            "link_count": sum(one == symbol for one, _ in links),
+        }
         for symbol, group in groups.items()
     ]

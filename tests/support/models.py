@@ -109,7 +109,7 @@ def raw_date(raw: str | None) -> date | None:
 def csv_rows(text: str) -> list[list[str]]:
     """Split CSV text one character at a time."""
     rows, cells, raw, state = [], [""], "", "start"
-    for character in text.removeprefix("﻿"):
+    for character in text.removeprefix("\ufeff"):
         if state == "quoted":
             state = "closing" if character == '"' else "quoted"
             cells[-1] += "" if character == '"' else character
@@ -152,7 +152,7 @@ def file_records(file: dict, dataset: str) -> list[dict] | None:
                 | {"symbol": symbol, "exchange": exchange(symbol), "time_cell": time_cell, "cell_count": len(cells)}
                 | {"time": when and (when if dataset == "minute" else when.date()), "trade_date": when and when.date()}
                 | {"reason": next((reason for reason, found in faults.items() if found), None)}
-                | dict(zip(CELLS[dataset], map(number, values)))
+                | dict(zip(CELLS[dataset], map(number, values)), texts=values)
             )
     return records
 
@@ -233,7 +233,9 @@ class Staged:
             if wanted and (dataset == "minute" or "/" not in file["path"]):
                 records = file_records(file, dataset)
                 key = f"{file['path']}\t{file['size_bytes']}\t{file['mtime_ms'] // 1000}"
-                files.append(file | {"records": records, "valid": [r for r in records or () if not r["reason"]], "key": key})
+                files.append(
+                    file | {"records": records, "valid": [r for r in records or () if not r["reason"]], "key": key}
+                )
         return files
 
     def files(self, dataset: str) -> list[dict]:

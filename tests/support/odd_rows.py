@@ -9,13 +9,15 @@ from tests.support.build import delivery, zip_bytes
 
 SYMBOLS = [
     *("605808.SH", "600001.SH", "000002.SZ", "430003.BJ") * 4,
-    *("600001.sh", "sh600001", "600001.XSHG", "600001", "600001.", " 600001.SH　", "600001. \t", "900001"),
+    *("600001.sh", "sh600001", "600001.XSHG", "600001", "600001.", " 600001.SH\u3000", "600001. \t", "900001"),
     *("a.b.c", ".SH", "", "x.A/B", "x.a=b%20:c", "股票.沪", "x.007", "it's.${x}"),
 ]
 _NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.0, 1e-9, 1e12]
 _NUMBER_TEXTS = ["1.5", "2", "5.", ".5", "-1.5e-2", "+7", "INF", "-infinity", "-nan", "NaN", "1e999"]
 _JUNK_TEXTS = ["", "--", "1_000", "1.5d", "0x1p3", " 1.5", "١٢", ".", "e5", "1.5\n"]
-_DAYS = [date(2023, 9, 15), date(2023, 11, 30), date(2023, 12, 29), date(2023, 12, 31), date(2024, 1, 2), date(2024, 1, 3)]
+_DAYS = [
+    date(2023, 9, 15), date(2023, 11, 30), date(2023, 12, 29), date(2023, 12, 31), date(2024, 1, 2), date(2024, 1, 3)
+]
 _CLOCKS = "00:00 02:30 09:30 09:31 09:35 09:35:00.000001 09:41 10:15:30 11:30 11:30:00.5 13:00 13:01 15:00 23:59:59".split()
 _RAW_TIMES = [
     *("2024-01-02", "20240103", 20240208, "2024-02-07T00:00:00", "2024-01-02 09:31:00", "20240102093100") * 3,
@@ -25,7 +27,7 @@ _RAW_TIMES = [
 _BAR_KEYS = "open o high h low l close c volume vol v amount amt turnover value turnrate factor oi settle".split()
 _TICK_KEYS = "lastPrice pvolume amount volume askPrice1 bidPrice1 askVol1 bidVol1 bidVol5 openInt openInterest".split()
 _PATHS = ["odd.{0}", "Odd.{1}", "主板.{0}", "创业板.{0}", "a b%20+'c'.{0}", "sub/x.{0}", "_x.{0}", "x.{0}.tmp", ".{0}"]
-_BAD_BODIES = [None, "", " 　\n", "null", "7", "{", "[1,]", "{} x", "[NaN]", "﻿{}", "<html></html>", "\x1f"]
+_BAD_BODIES = [None, "", " \u3000\n", "null", "7", "{", "[1,]", "{} x", "[NaN]", "\ufeff{}", "<html></html>", "\x1f"]
 
 
 class OddRows(random.Random):
@@ -36,7 +38,9 @@ class OddRows(random.Random):
         self._ids = iter(self.sample(range(-1_000_000, 0), 50_000))
 
     def tables(self) -> dict[str, list[dict]]:
-        minute_archives = self._files("zip", 11, ["2024-03-01 09:31:00", "2024/03/01T09:32:00.5", "2024-03-10 02:30:00"])
+        minute_archives = self._files(
+            "zip", 11, ["2024-03-01 09:31:00", "2024/03/01T09:32:00.5", "2024-03-10 02:30:00"]
+        )
         minutes = [self._minute_row() for _ in range(500)]
         return {
             "daily_feed": [self._daily_row() for _ in range(400)],
@@ -95,11 +99,11 @@ class OddRows(random.Random):
 
     def _csv(self, width: int, times: list[str]) -> str:
         width += self.choice([0, 0, 0, -4, 2])
-        lines = [self.choice(["", "﻿", "\n"]) + ",".join(["h"] * width)]
+        lines = [self.choice(["", "\ufeff", "\n"]) + ",".join(["h"] * width)]
         for _ in range(self.randrange(30)):
             when = self.choice(times * 4 + ["2024-02-30 09:31:00", "20240102", "2024-01/02", "1899-12-31 09:31:00", ""])
             cells = [self.choice(SYMBOLS), when, *self.choices(_NUMBER_TEXTS * 3 + _JUNK_TEXTS[:-1], k=width)]
-            styles = ["{}"] * 12 + ['"{}"', "\t{}　", '"{},0"', '"{}\n"', '"{}""x"', '{}"', '"{}" ']
+            styles = ["{}"] * 12 + ['"{}"', "\t{}\u3000", '"{},0"', '"{}\n"', '"{}""x"', '{}"', '"{}" ']
             count = self.choice([width] * 8 + [1, width - 1, width + 1])
             lines += [",".join(self.choice(styles).format(cell) for cell in cells[:count])]
             lines += self.choice([[]] * 8 + [[""], [" "], ['""']])
@@ -125,13 +129,19 @@ class OddRows(random.Random):
     def _bar(self) -> dict:
         if self.random() < 0.2:
             columns = self._fields(_BAR_KEYS, 6, lambda: [self._value() for _ in range(self.randrange(4))])
-            return columns | self._fields(["time", "timestamp", "date"], 2, lambda: self.choices(_RAW_TIMES, k=self.randrange(4)))
-        times = self._fields(["time", "trade_time", "date", "t"], self.choice([0, 1, 1, 2]), lambda: self.choice(_RAW_TIMES))
+            return columns | self._fields(
+                ["time", "timestamp", "date"], 2, lambda: self.choices(_RAW_TIMES, k=self.randrange(4))
+            )
+        times = self._fields(
+            ["time", "trade_time", "date", "t"], self.choice([0, 1, 1, 2]), lambda: self.choice(_RAW_TIMES)
+        )
         extras = self._fields(["Close", "币种", 'a"b', "", "x.y"], self.choice([0, 0, 2]), self._value)
         return self._fields(_BAR_KEYS, self.randrange(12), self._value) | times | extras
 
     def _tick(self) -> dict:
-        times = self._fields(["time", "timestamp", "datetime"], self.choice([0, 1, 1, 2]), lambda: self.choice(_RAW_TIMES))
+        times = self._fields(
+            ["time", "timestamp", "datetime"], self.choice([0, 1, 1, 2]), lambda: self.choice(_RAW_TIMES)
+        )
         return self._fields([*_TICK_KEYS, "stockStatus"], self.randrange(8, 13), self._value) | times
 
     def _holder(self, depth: int, item):
@@ -145,9 +155,15 @@ class OddRows(random.Random):
 
     def _envelope(self, depth: int, item):
         if depth and self.random() < 0.3:
-            names = self._fields(["stock_code", "code"], self.randrange(3), lambda: self.choice([*SYMBOLS, None, 600001]))
-            return [self._envelope(depth - 1, item), names | self.choice([item(), {"data": self._holder(1, item)}]), "x"]
-        nested = self._fields(["data", "result", "items"], min(depth, self.randrange(3)), lambda: self._envelope(depth - 1, item))
+            names = self._fields(
+                ["stock_code", "code"], self.randrange(3), lambda: self.choice([*SYMBOLS, None, 600001])
+            )
+            return [
+                self._envelope(depth - 1, item), names | self.choice([item(), {"data": self._holder(1, item)}]), "x"
+            ]
+        nested = self._fields(
+            ["data", "result", "items"], min(depth, self.randrange(3)), lambda: self._envelope(depth - 1, item)
+        )
         return self._fields(SYMBOLS, 2, lambda: self._holder(2, item)) | nested
 
     def _reply(self, payload) -> dict:
@@ -175,8 +191,12 @@ class OddRows(random.Random):
         codes = self.choices([*SYMBOLS, "600001.SZ", None, 7], k=self.choice([0, 0, 3, 8]))
         if depth and self.random() < 0.5:
             nested = self._fields(["data", "result", "items"], 2, lambda: self._codes(depth - 1))
-            return nested | self.choice([{}, {}, {"stock_list": codes}, {"stock_list": "x"}, {"stock_code": "600009.SH"}])
-        return self.choice([codes, [codes], [{"stock_list": self._maybe(codes), "stock_code": "600009.SH"}, *codes[:1]]])
+            return nested | self.choice(
+                [{}, {}, {"stock_list": codes}, {"stock_list": "x"}, {"stock_code": "600009.SH"}]
+            )
+        return self.choice(
+            [codes, [codes], [{"stock_list": self._maybe(codes), "stock_code": "600009.SH"}, *codes[:1]]]
+        )
 
     def _sector_reply(self) -> dict:
         return self._reply(self._codes(3)) | {"sector_name": self.choice(["沪深A股", "banks", "", "沪深A股 "])}
@@ -196,7 +216,7 @@ class OddRows(random.Random):
         }
 
     def _sync_run(self, run_id: int) -> dict:
-        dates = ["2023-12-31", " 20240115　", "2024-02-29", "20240301", "1999-01-31"] * 4
+        dates = ["2023-12-31", " 20240115\u3000", "2024-02-29", "20240301", "1999-01-31"] * 4
         dates += ["2023-02-29", "2024-1-2", "2024-0102", "18991231", "202401020", "", "２０２４０１０２"]
         return {
             "run_id": run_id,

@@ -1,6 +1,7 @@
 """The plans that read ZIP and CSV files, against brute force."""
 
 import statistics
+from collections import Counter
 
 import pytest
 
@@ -34,6 +35,37 @@ def summary(rows: list[dict]) -> dict:
     }
 
 
+@pytest.mark.parametrize(
+    "dataset",
+    [
+        pytest.param("daily", marks=pytest.mark.plan(run=importing.parse_daily_csv)),
+        pytest.param("index", marks=pytest.mark.plan(run=importing.parse_index_csv)),
+        pytest.param("minute", marks=pytest.mark.plan(run=importing.parse_minute_csv)),
+    ],
+)
+def test_parsed_records(result, staged, dataset):
+    columns = {"path", "member_no", "record_no", "symbol", "exchange", "time", *CELLS[dataset]} - {"unused"}
+    assert_same_rows(result, [pick(record, columns) for record in staged.valid_records(dataset)])
+
+
+@pytest.mark.plan(run=importing.profile_file_cells)
+def test_cell_profile(result, staged):
+    def content(text: str | None, value: float | None) -> str:
+        if value is None:
+            return {None: "absent", "": "empty"}.get(text, "junk")
+        return "not_finite" if finite(value) is None else "finite"
+
+    counts = Counter(
+        (dataset, name, content(text, record[name]))
+        for dataset in CELLS
+        for file in staged.files(dataset)
+        for record in file["records"] or ()
+        for name, text in zip(CELLS[dataset], record["texts"])
+        if record["reason"] != "width" and name != "unused"
+    )
+    assert_same_rows(result, [dict(zip(result[0], (*key, count))) for key, count in counts.items()])
+
+
 @pytest.mark.plan(run=importing.import_daily_zip)
 def test_daily_import(result, staged):
     assert_same_rows(result, monthly_rows(staged.valid_records("daily"), CELLS["daily"]))
@@ -48,7 +80,9 @@ def test_index_import(result, staged):
 @pytest.mark.plan(run=importing.import_minute_zip)
 def test_minute_import(result, staged):
     bars = last_of(staged.valid_records("minute"), "path", "symbol", "time").values()
-    assert_same_rows(result, [pick(bar, ["path", "symbol", "exchange", "time", "trade_date", *MINUTE_CELLS]) for bar in bars])
+    assert_same_rows(
+        result, [pick(bar, ["path", "symbol", "exchange", "time", "trade_date", *MINUTE_CELLS]) for bar in bars]
+    )
 
 
 @pytest.mark.plan(run=importing.import_minute_zip_resume)
@@ -95,9 +129,13 @@ def test_streamed_archives(result, staged):
 
 @pytest.mark.plan(run=upkeep.compact_minute_partitions)
 def test_compacted_partitions(result, staged):
-    rows = [row | {"trade_date": row["time"].date(), "load": row["ingested_at"].date()} for row in staged.placeable("minute_feed")]
+    rows = [
+        row | {"trade_date": row["time"].date(), "load": row["ingested_at"].date()}
+        for row in staged.placeable("minute_feed")
+    ]
     expected = [
-        pick(bars[0], "trade_date exchange", files_before=len(grouped(bars, "source", "load")), files_after=1) | summary(bars)
+        pick(bars[0], "trade_date exchange", files_before=len(grouped(bars, "source", "load")), files_after=1)
+        | summary(bars)
         for bars in grouped(rows, "trade_date", "exchange").values()
     ]
     assert_same_rows(result, expected)
@@ -122,7 +160,9 @@ def test_quarantine(result, staged):
         for file in staged.files(dataset):
             unreadable = [pick(file, "path", dataset=dataset, member_no=0, record_no=0, reason="archive")]
             records = unreadable if file["records"] is None else file["records"]
-            expected += [pick(record, columns, symbol_cell=record.get("symbol")) for record in records if record["reason"]]
+            expected += [
+                pick(record, columns, symbol_cell=record.get("symbol")) for record in records if record["reason"]
+            ]
     assert_same_rows(result, expected)
 
 
@@ -133,10 +173,13 @@ def test_import_counts(result, staged):
         winners = last_of(staged.valid_records(dataset), "symbol", "time", "path" if dataset == "minute" else "dataset")
         won = grouped(winners.values(), "path")
         for file in staged.files(dataset):
-            figures = 1, file["records"] is None, len(file["records"] or ()), len(file["valid"]), len(won[file["path"],])
+            figures = 1, file["records"] is None, len(file["records"] or ()), len(file["valid"]), len(
+                won[file["path"],]
+            )
             rows.append(pick(file, "path", level="file", dataset=dataset) | dict(zip(counts, map(int, figures))))
     totals = [
-        {"level": level, "dataset": key[0] if key else None, "path": None} | {n: sum(row[n] for row in group) for n in counts}
+        {"level": level, "dataset": key[0] if key else None, "path": None}
+        | {n: sum(row[n] for row in group) for n in counts}
         for level, by in (("dataset", ["dataset"]), ("total", []))
         for key, group in grouped(rows, *by).items()
     ]
@@ -192,5 +235,13 @@ def test_beta(result, staged):
         x, y = ([series[day] for day in returns if day in index] for series in (index, returns))
         if len(x) >= 20 and all(len(set(side)) > 1 for side in (x, y)):
             beta, alpha = statistics.linear_regression(x, y)
-            expected.append({"symbol": symbol, "days": len(x), "beta": beta, "alpha": alpha, "correlation": statistics.correlation(x, y)})
+            expected.append(
+                {
+                    "symbol": symbol,
+                    "days": len(x),
+                    "beta": beta,
+                    "alpha": alpha,
+                    "correlation": statistics.correlation(x, y),
+                }
+            )
     assert_same_rows(result, expected)

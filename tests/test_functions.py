@@ -53,7 +53,9 @@ def test_unique_source_ids_are_short_and_differ(spark):
 
 
 def test_exchanges(check):
-    cases = {"000001.SZ": "SZ", "000001.sz": "sz", "a.b.c": "b", " 1. SH\u3000": "SH", "1.": None, "1. .x": None, "1": None}
+    cases = {
+        "000001.SZ": "SZ", "000001.sz": "sz", "a.b.c": "b", " 1. SH\u3000": "SH", "1.": None, "1. .x": None, "1": None
+    }
     check(symbols.exchange_of, cases)
     check(symbols.has_exchange, {symbol: exchange is not None for symbol, exchange in cases.items()})
     assert symbols.exchanges_named(list(cases)) == set(cases.values()) - {None}
@@ -81,7 +83,9 @@ def test_times_in_files(check):
 
 
 def test_times_in_payloads(check):
-    stamps = dict.fromkeys(["2024-03-10 02:30:00", "2024-03-10T02:30:00", " 20240310023000 ", "1710009000000"], at("02:30"))
+    stamps = dict.fromkeys(
+        ["2024-03-10 02:30:00", "2024-03-10T02:30:00", " 20240310023000 ", "1710009000000"], at("02:30")
+    )
     days = ["20240310", "2024-03-10", "2024-03-10 junk"]
     unreadable = dict.fromkeys(["2024/03/10", "2024-3-1", "20240230", "1704122400", "", None])
     check(times.payload_timestamp, stamps | dict.fromkeys(days) | unreadable)

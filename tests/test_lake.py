@@ -50,7 +50,9 @@ def test_daily_bars_are_filed_by_exchange_and_month(spark, lake):
     table = lake.table(DAILY_BARS)
     assert table.overwrite(daily(spark, (1, "1.SH", JAN), (2, "2.SH", JAN), (3, "3.sz", MAR))) == Written(3, 2)
     folders = sorted(str(Path(name).parent) for name in data_files(lake.root))
-    assert folders == [f"curated/daily_bars/exchange={name}/year=2024/month={month}" for name, month in (("SH", "01"), ("sz", "03"))]
+    assert folders == [
+        f"curated/daily_bars/exchange={name}/year=2024/month={month}" for name, month in (("SH", "01"), ("sz", "03"))
+    ]
     assert tuples(table.read(), "month") == [("01",), ("01",), ("03",)]
 
 
@@ -91,7 +93,9 @@ def test_a_merge_rewrites_only_touched_partitions_and_can_be_repeated(spark, lak
     for _ in range(2):
         assert table.merge(daily(spark, (1, "1.SH", FEB, None), (2, "0.SH", FEB, 3.0))) == Written(2, 1)
         assert tuples(table.read(), "seq", "close") == [(1, None), (2, 3.0), (5, 10.0), (7, 10.0), (8, 10.0)]
-    assert [Path(name).parent.parts for name in before - data_files(table.location)] == [("exchange=SH", "year=2024", "month=02")]
+    assert [Path(name).parent.parts for name in before - data_files(table.location)] == [
+        ("exchange=SH", "year=2024", "month=02")
+    ]
     assert_sorted_and_disjoint(keys_by_file(table, "SH/year=2024/month=02"))
 
 
@@ -194,7 +198,9 @@ def test_daily_readers_open_only_the_partitions_they_need(spark, lake):
 def test_minute_readers_open_only_the_partitions_they_need(spark, lake):
     table = lake.table(MINUTE_BARS)
     times = [OPEN + timedelta(days=day, minutes=minute) for day in range(3) for minute in range(2)]
-    table.overwrite(frame(spark, "minute_feed", [bar(0, symbol, time) for symbol in ("1.SH", "3.SZ") for time in times]))
+    table.overwrite(
+        frame(spark, "minute_feed", [bar(0, symbol, time) for symbol in ("1.SH", "3.SZ") for time in times])
+    )
     spoil_all_but(table, "trade_date=2024-01-02/exchange=SH", "trade_date=2024-01-03/exchange=SH")
 
     bars = queries.read_minutes(table, datetime(2024, 1, 2, 1, 32, tzinfo=UTC), times[2], symbols=["1.SH"])

@@ -10,8 +10,9 @@ from barhouse import workspace
 from barhouse.operators.asof import join_by_day, join_within
 from barhouse.operators.components import connected_components
 from barhouse.operators.latest import current_bars, latest_per_key
+from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_position, with_previous, with_rank
-from barhouse.operators.sizing import broadcast_if_small, restrict_to
+from barhouse.operators.sizing import restrict_to
 from barhouse.operators.trading_days import TradingCalendar
 from tests.support.build import bar, frame
 from tests.support.compare import physical_plan, tuples
@@ -33,7 +34,9 @@ def test_rank_spans_slices(skewed):
 
 def test_position_in_the_whole_table(skewed):
     rows, table = skewed
-    assert tuples(with_position(table, ["key", "n"]), "position", "key", "n") == [(i, *row) for i, row in enumerate(rows, 1)]
+    assert tuples(with_position(table, ["key", "n"]), "position", "key", "n") == [
+        (i, *row) for i, row in enumerate(rows, 1)
+    ]
 
 
 def test_previous_row_crosses_slices(skewed):
@@ -80,7 +83,9 @@ def test_join_within_looks_across_bucket_edges(spark):
     joined = join_within(
         frame(spark, "symbol string, time timestamp_ntz, s int", [("a", start + timedelta(0, s), s) for s in seconds]),
         "time",
-        frame(spark, "symbol string, known_at timestamp_ntz, f int", [("a", start + timedelta(0, f), f) for f in facts]),
+        frame(
+            spark, "symbol string, known_at timestamp_ntz, f int", [("a", start + timedelta(0, f), f) for f in facts]
+        ),
         seconds=60,
     )
     assert tuples(joined, "s", "f") == [(s, max((f for f in facts if 0 <= s - f <= 60), default=None)) for s in seconds]
@@ -103,16 +108,22 @@ def test_restriction_is_a_filter_for_few_keys_and_a_join_for_many(skewed, key):
     assert restrict_to(table, wanted.limit(0), key).isEmpty()
 
 
-def test_only_a_side_that_proves_small_is_broadcast(spark, settings):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_is_broadcast_if_small_and_salted_if_not(spark, skewed, settings, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    small, large = (spark.range(500).join(broadcast_if_small(spark.range(n), max_rows=10), "id") for n in (10, 11))
-    assert "Broadcast" in physical_plan(small) and "Broadcast" not in physical_plan(large)
-    assert (small.count(), large.count()) == (10, 11)
+    table, lookup = skewed[1], frame(spark, "key string, label int", [("hot", 1), ("k1", 2), ("k1", 3), ("unused", 4)])
+    small = join_lookup(table, lookup, ["key"], how)
+    large = join_lookup(table, lookup, ["key"], how, max_broadcast_bytes=10, rows_per_salt=40)
+    assert "Exchange hashpartitioning" not in physical_plan(small)
+    assert tuples(small) == tuples(large) == tuples(table.join(lookup, "key", how))
+    assert len({task for key, task in tuples(large, "key", "spark_partition_id()") if key == "hot"}) > 2
 
 
 def test_trading_calendar(spark):
     calendar = TradingCalendar([date(2024, 1, 8), date(2024, 1, 4), date(2024, 1, 5), date(2024, 1, 5)])
-    columns = calendar.days_between("DATE '2024-01-05'", "NULL"), calendar.count_before("DATE '2024-01-08'"), calendar.day_at("1")
+    columns = calendar.days_between(
+        "DATE '2024-01-05'", "NULL"
+    ), calendar.count_before("DATE '2024-01-08'"), calendar.day_at("1")
     assert tuple(spark.range(1).select(*columns).first()) == ([date(2024, 1, 5), date(2024, 1, 8)], 2, date(2024, 1, 4))
 
 

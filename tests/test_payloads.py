@@ -32,7 +32,10 @@ def found(find, payload) -> list[tuple]:
         ([{"stock_code": None, "code": A, "data": [BAR]}], []),
         ([[{A: [BAR]}]], []),
         ({"600000": [BAR], "a.b.c": [BAR], A: json.dumps([BAR])}, []),
-        ({A: {"time": ["1", "2"], "amount": ["5"], "x": ["7"]}}, [(A, {"time": "1", "amount": "5"}), (A, {"time": "2"})]),
+        (
+            {A: {"time": ["1", "2"], "amount": ["5"], "x": ["7"]}},
+            [(A, {"time": "1", "amount": "5"}), (A, {"time": "2"})],
+        ),
         ({A: {"t": ["20240102"], "c": ["1"]}}, []),
         ({A: {"open": []}}, [(A, {"open": []})]),
         ({A: [{}, 3, [BAR]]}, [(A, {})]),
@@ -74,7 +77,9 @@ def test_nesting_has_no_practical_limit():
     assert list(find_bars(parse_body(body))) == [(A, [BAR])]
 
 
-@pytest.mark.parametrize("body", ["{} x", "[1,]", "[NaN]", "{'a': 1}", "[01]", "\ufeff{}", '"a\tb"', "[" * 100_000], ids=range(8))
+@pytest.mark.parametrize(
+    "body", ["{} x", "[1,]", "[NaN]", "{'a': 1}", "[01]", "\ufeff{}", '"a\tb"', "[" * 100_000], ids=range(8)
+)
 def test_only_strict_json_is_accepted(body):
     with pytest.raises(ValueError):
         parse_body(body)
@@ -94,7 +99,9 @@ def test_the_first_key_present_wins_even_if_it_is_junk(spark):
 
 
 def test_tick_fields(spark):
-    tick = {"time": 1704153600000, "stockStatus": 3, "bidPrice1": "9.5", "askPrice": [9], "openInterest": 1, "openInt": 2}
+    tick = {
+        "time": 1704153600000, "stockStatus": 3, "bidPrice1": "9.5", "askPrice": [9], "openInterest": 1, "openInt": 2
+    }
     ticks = read_ticks(frame(spark, "tick_replies", [reply(1, {A: tick})]))
     columns = "time", "stock_status", "bid_price_1", "ask_price_1", "open_interest"
     assert tuples(ticks, *columns) == [("1704153600000", "3", 9.5, None, 2.0)]

@@ -11,7 +11,9 @@ from barhouse import plans
 from barhouse.sources.tables import SCHEMAS
 from tests.support.compare import assert_same_rows
 
-MODULES = [importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+MODULES = [
+    importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)
+]
 STATEMENTS = [
     pytest.param(sql, id=name, marks=pytest.mark.plan(run=plan))
     for module in MODULES

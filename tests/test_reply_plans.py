@@ -15,6 +15,7 @@ from tests.support.models import BAR, finite, grouped, last_of, pick, positive
 
 PLACED_BAR = ["symbol", "exchange", "time", *BAR]
 SYNCED = [*PLACED_BAR, "settle", "open_interest"]
+SENT = [*SYNCED, "turnover_rate", "adj_factor", "reply_id", "bar_no"]
 WHOLE_MARKET = "沪深A股"
 
 
@@ -80,7 +81,10 @@ def test_watermark_progress(result, staged):
         if run_id in incremental:
             expected.append(
                 {"run_id": run_id, "windows": len(windows), "committed_windows": len(committed)}
-                | {"watermark": committed[-1][1] if committed else None, "retry_from": min(failed)[0] if failed else None}
+                | {
+                    "watermark": committed[-1][1] if committed else None,
+                    "retry_from": min(failed)[0] if failed else None,
+                }
                 | {"failed_requests": len(failed)}
             )
     assert_same_rows(result, expected)
@@ -97,6 +101,17 @@ def test_flattened_bars(result, staged):
     assert_same_rows([row | {"extra_json": json.loads(row["extra_json"] or "null")} for row in result], expected)
 
 
+@pytest.mark.plan(run=payloads.to_daily_bars)
+def test_sent_daily_bars(result, staged):
+    assert_same_rows(result, [pick(bar, SENT) for bar in staged.daily_reply_bars])
+
+
+@pytest.mark.plan(run=payloads.to_minute_bars)
+def test_sent_minute_bars(result, staged):
+    bars = [bar for bar in staged.bars if bar["period"] == "1m" and bar["exchange"]]
+    assert_same_rows(result, [pick(bar, [*SENT, "ts_raw"], time=models.raw_timestamp(bar["ts_raw"])) for bar in bars])
+
+
 @pytest.mark.plan(run=payloads.normalize_tick_quotes)
 def test_flattened_ticks(result, staged):
     assert_same_rows(result, staged.ticks)
@@ -104,8 +119,20 @@ def test_flattened_ticks(result, staged):
 
 @pytest.mark.plan(run=payloads.profile_extra_fields)
 def test_extra_field_profile(result, staged):
-    names = {list: "array", bool: "boolean", type(None): "null", int: "number", float: "number", dict: "object", str: "string"}
-    found = [bar | {"extra_key": key, "type": names[type(value)]} for bar in staged.bars for key, value in bar["extras"].items()]
+    names = {
+        list: "array",
+        bool: "boolean",
+        type(None): "null",
+        int: "number",
+        float: "number",
+        dict: "object",
+        str: "string",
+    }
+    found = [
+        bar | {"extra_key": key, "type": names[type(value)]}
+        for bar in staged.bars
+        for key, value in bar["extras"].items()
+    ]
     expected = [
         pick(group[0], "vendor period extra_key", bar_count=len(group), reply_count=len(grouped(group, "reply_id")))
         | {"first_seen": min(bar["fetched_at"] for bar in group), "last_seen": max(bar["fetched_at"] for bar in group)}
@@ -115,8 +142,7 @@ def test_extra_field_profile(result, staged):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.plan(run=payloads.audit_market_replies)
-def test_reply_audit(result, staged):
+def audited_replies(staged) -> list[dict]:
     bars_of, expected = grouped(staged.bars, "reply_id"), []
     for reply in staged.replies("market_replies"):
         bars = bars_of[reply["reply_id"],]
@@ -128,6 +154,38 @@ def test_reply_audit(result, staged):
             | {"outside_bars": sum(not reply["start_date"] <= day <= reply["end_date"] for day in days)}
             | {"asked_symbols": len(asked), "missing_symbols": len(asked - sent), "unasked_symbols": len(sent - asked)}
         )
+    return expected
+
+
+@pytest.mark.plan(run=payloads.audit_market_replies)
+def test_reply_audit(result, staged):
+    assert_same_rows(result, audited_replies(staged))
+
+
+@pytest.mark.plan(run=payloads.vendor_scorecard)
+def test_vendor_scorecard(result, staged):
+    expected = []
+    for replies in grouped(audited_replies(staged), "vendor", "period").values():
+        good = [reply for reply in replies if reply["outcome"] in ("ok", "empty")]
+        asked, missing = (sum(reply[name] for reply in good) for name in ("asked_symbols", "missing_symbols"))
+        expected.append(
+            pick(replies[0], "vendor period", replies=len(replies), failed_replies=len(replies) - len(good))
+            | {"empty_replies": sum(not reply["bar_count"] for reply in good)}
+            | {"bars": sum(reply["bar_count"] for reply in good)}
+            | {"stray_bars": sum(reply["undated_bars"] + reply["outside_bars"] for reply in good)}
+            | {"symbol_coverage": (asked - missing) / asked if asked else None}
+        )
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.plan(run=payloads.vendor_disagreements)
+def test_vendor_disagreements(result, staged):
+    offers, expected = last_of(staged.daily_reply_bars, "symbol", "time", "vendor").values(), []
+    for bars in grouped((bar for bar in offers if finite(bar["close"]) is not None), "symbol", "time").values():
+        closes = sorted((bar["close"], bar["vendor"]) for bar in bars)
+        if closes[-1][0] - closes[0][0] > 0.005:
+            ends = zip(["low_close", "low_vendor", "high_close", "high_vendor"], closes[0] + closes[-1])
+            expected.append(pick(bars[0], "symbol time", vendor_count=len(bars)) | dict(ends))
     assert_same_rows(result, expected)
 
 
@@ -159,7 +217,11 @@ def test_minute_replay(result, staged):
     expected = [
         pick(bar, PLACED_BAR, source=bar["vendor"], ingested_at=bar["fetched_at"])
         | {"trade_date": time.date(), "bar_minute_key": f"{time:%Y%m%d%H%M}"}
-        | {"vwap": bar["amount"] / bar["volume"] if positive(bar["volume"]) and finite(bar["amount"]) is not None else None}
+        | {
+            "vwap": bar["amount"] / bar["volume"] if positive(
+                bar["volume"]
+            ) and finite(bar["amount"]) is not None else None
+        }
         for (_, time), bar in last_of(bars, "symbol", "time").items()
         if time and bar["exchange"]
     ]
@@ -208,7 +270,9 @@ def test_bars_from_ticks(result, staged):
     totals, expected = {}, []
     for (symbol, minute), group in grouped(ticks, "symbol", "minute").items():
         seen = [tick["last_price"] for tick in group]
-        bar = {"symbol": symbol, "time": minute, "open": seen[0], "high": max(seen), "low": min(seen), "close": seen[-1]}
+        bar = {
+            "symbol": symbol, "time": minute, "open": seen[0], "high": max(seen), "low": min(seen), "close": seen[-1]
+        }
         for name, field in (("volume", "pvolume"), ("amount", "amount")):
             before = totals.get(key := (symbol, minute.date(), name))
             totals[key] = max([tick[field] for tick in group] + [before or 0])
@@ -224,7 +288,9 @@ def test_book_liquidity(result, staged):
         priced = [tick for tick in group if positive(tick["ask_price_1"], tick["bid_price_1"])]
         quoted = [tick for tick in priced if tick["ask_price_1"] > tick["bid_price_1"]]
         tops = [(tick["ask_price_1"], tick["bid_price_1"]) for tick in quoted]
-        bids, asks = ([sum(max(t[f"{side}_vol_{n}"] or 0, 0) for n in range(1, 6)) for t in quoted] for side in ("bid", "ask"))
+        bids, asks = (
+            [sum(max(t[f"{side}_vol_{n}"] or 0, 0) for n in range(1, 6)) for t in quoted] for side in ("bid", "ask")
+        )
         expected.append(
             pick(group[0], "symbol trade_date", tick_count=len(group), quoted_ticks=len(quoted))
             | {"crossed_ticks": len(priced) - len(quoted), "mean_bid_depth": mean(bids), "mean_ask_depth": mean(asks)}
@@ -238,7 +304,9 @@ def test_book_liquidity(result, staged):
 def test_quotes_at_bar_close(result, staged):
     ticks_of, expected = grouped(staged.current_ticks, "symbol"), []
     for bar in staged.current_bars("minute_feed"):
-        fresh = [{}] + [tick for tick in ticks_of[bar["symbol"],] if 0 <= (bar["time"] - tick["time"]).total_seconds() <= 60]
+        fresh = [{}] + [
+            tick for tick in ticks_of[bar["symbol"],] if 0 <= (bar["time"] - tick["time"]).total_seconds() <= 60
+        ]
         expected.append(
             pick(bar, "symbol time", close=finite(bar["close"]))
             | pick(fresh[-1], "last_price bid_price_1 ask_price_1", quote_time=fresh[-1].get("time"))
@@ -249,7 +317,13 @@ def test_quotes_at_bar_close(result, staged):
 @pytest.mark.plan(run=securities.sector_members)
 def test_sector_members(result, staged):
     expected = [
-        {"sector_name": sector, "snapshot_date": day, "code": code, "mentions": count, "is_a_share": models.is_a_share(code)}
+        {
+            "sector_name": sector,
+            "snapshot_date": day,
+            "code": code,
+            "mentions": count,
+            "is_a_share": models.is_a_share(code),
+        }
         for (sector, day), codes in staged.snapshots.items()
         for code, count in codes.items()
     ]
@@ -272,13 +346,24 @@ def test_membership_changes(result, staged):
 def test_sector_returns(result, staged):
     amounts, expected = {(bar["symbol"], bar["time"]): bar["amount"] for bar in staged.current_bars("daily_feed")}, []
     for day in {day for _, day in amounts}:
-        for sector, codes in {sector: codes for (sector, since), codes in staged.snapshots.items() if since <= day}.items():
+        for sector, codes in {
+            sector: codes for (sector, since), codes in staged.snapshots.items() if since <= day
+        }.items():
             moves = {code: staged.returns[code][day] for code in codes if day in staged.returns.get(code, ())}
             weights = {code: amounts[code, day] for code in moves if positive(amounts[code, day])}
             if moves:
                 expected.append(
-                    {"sector_name": sector, "time": day, "member_count": len(moves), "mean_return": mean(moves.values())}
-                    | {"weighted_return": fmean([moves[code] for code in weights], weights.values()) if weights else None}
+                    {
+                        "sector_name": sector,
+                        "time": day,
+                        "member_count": len(moves),
+                        "mean_return": mean(moves.values()),
+                    }
+                    | {
+                        "weighted_return": fmean(
+                            [moves[code] for code in weights], weights.values()
+                        ) if weights else None
+                    }
                 )
     assert_same_rows(result, expected)
 

@@ -54,7 +54,9 @@ def feed(spark, lake, monkeypatch):
 
 def test_published_minutes_keep_the_highest_version(feed, lake):
     unplaced = bar(9, None, at(1))
-    first, second = [minute_row(5, 1), minute_row(2, 2), unplaced], [minute_row(1, 1), minute_row(6, 2), unplaced, bar(8, A, None)]
+    first, second = [minute_row(5, 1), minute_row(2, 2), unplaced], [
+        minute_row(1, 1), minute_row(6, 2), unplaced, bar(8, A, None)
+    ]
     feed(publishing.publish_minutes, "minute_feed", first, second)
     assert tuples(lake.table(MINUTE_BARS).read(), "minute(time)", "seq") == [(1, 5), (2, 6)]
     assert tuples(lake.table(UNPUBLISHED_MINUTES).read(), "seq") == [(8,), (9,)]
@@ -74,7 +76,9 @@ def test_replies_are_counted_once_and_a_late_one_does_not_win(feed, spark, lake)
 
 def test_only_a_newer_readable_delivery_replaces_an_archive(feed, lake):
     monday, tuesday = "1.SH,2024-01-01 09:31:00", "1.SH,2024-01-02 09:31:00"
-    first = [archive(file_id, f"{name}.zip", monday) for file_id, name in enumerate(["moved", "late", "cut", "emptied"], 10)]
+    first = [
+        archive(file_id, f"{name}.zip", monday) for file_id, name in enumerate(["moved", "late", "cut", "emptied"], 10)
+    ]
     second = [
         archive(20, "moved.zip", monday),
         archive(21, "moved.zip", tuesday),
@@ -93,7 +97,9 @@ def test_a_revised_minute_replaces_its_share_of_the_bucket(feed, lake):
     second = [minute_row(3, -1, close=10.0, delay=10), minute_row(4, 0, close=50.0, delay=10.1), minute_row(5, 1)]
     feed(live_views.maintain_five_minute_bars, "minute_feed", first, second)
     bars = lake.table(live_views.LIVE_FIVE_MINUTE_BARS).read()
-    assert tuples(bars, "time", "open", "high", "volume", "bar_count") == [(at(0), 10, 11, 200, 2), (at(5), 10, 10, 100, 1)]
+    assert tuples(bars, "time", "open", "high", "volume", "bar_count") == [
+        (at(0), 10, 11, 200, 2), (at(5), 10, 10, 100, 1)
+    ]
 
 
 def test_a_late_quote_is_counted_but_does_not_reach_the_board(feed, lake):
@@ -124,7 +130,12 @@ def test_silences_span_batches_and_late_rows_close_them(feed, lake):
 
 def test_a_row_delivered_in_two_batches_counts_once(feed, lake):
     first = [minute_row(1, 1, delay=-0.5), minute_row(2, 2, delay=1)]
-    feed(monitoring.monitor_ingest_lag, "minute_feed", first, [*first, minute_row(3, 3, delay=2), minute_row(4, 59, delay=1)])
+    feed(
+        monitoring.monitor_ingest_lag,
+        "minute_feed",
+        first,
+        [*first, minute_row(3, 3, delay=2), minute_row(4, 59, delay=1)],
+    )
     hours = lake.table(monitoring.INGEST_LAG).read()
     counts = tuples(hours, "hour_start", "row_count", "early_rows", "late_rows", "max_lag_seconds")
     assert counts == [(at(0), 3, 1, 1, 120.0), (at(60), 1, 0, 0, 60.0)]

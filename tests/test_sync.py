@@ -50,7 +50,13 @@ def echoing_service(broken_from: str = "9999") -> HttpService:
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"start_date": "2024-1-2"}, {"end_date": "20240230"}, {"start_date": "2024-W01-2"}, {"chunk_size": 0}, {"concurrency": 0}],
+    [
+        {"start_date": "2024-1-2"},
+        {"end_date": "20240230"},
+        {"start_date": "2024-W01-2"},
+        {"chunk_size": 0},
+        {"concurrency": 0},
+    ],
 )
 def test_bad_arguments_are_refused(spark, lake, arguments):
     with pytest.raises(ValueError):
@@ -61,13 +67,17 @@ def test_an_empty_universe_is_refused(spark, lake, tmp_path):
     (tmp_path / "symbols.txt").write_text("# nothing yet\n\n")
     for symbol_file in (None, str(tmp_path / "symbols.txt")):
         with pytest.raises(EmptyInputError):
-            sync_daily(spark, recorded(spark, listed=["900901.SH"]), lake.root, "20240101", "20240131", symbol_file=symbol_file)
+            sync_daily(
+                spark, recorded(spark, listed=["900901.SH"]), lake.root, "20240101", "20240131", symbol_file=symbol_file
+            )
 
 
 def test_unasked_bars_are_left_out_and_failures_reported(spark, lake):
     good = reply(1, {A: bars("20240101", "20240102", "20240201"), "900901.SH": bars("20240102")})
     service = recorded(spark, good, reply(2, "{"), reply(3, {A: bars("20240103")}, status=500))
-    assert sync_daily(spark, service, lake.root, "2024-01-02", "2024-01-31") == SyncReport(Written(1, 1), failed_replies=2)
+    assert sync_daily(spark, service, lake.root, "2024-01-02", "2024-01-31") == SyncReport(
+        Written(1, 1), failed_replies=2
+    )
     assert tuples(lake.table(DAILY_BARS).read(), "symbol", "time") == [(A, date(2024, 1, 2))]
     assert tuples(lake.table(FAILED_REPLIES).read(), "reply_id", "failure") == [(2, "bad_json"), (3, "http_error")]
 
@@ -88,7 +98,9 @@ def test_a_resumed_sync_keeps_the_first_half_of_the_month(spark, lake):
 
 def test_the_watermark_does_not_pass_today(spark, lake):
     today = datetime.now(EXCHANGE_ZONE).date()
-    sync_daily(spark, recorded(spark), lake.root, today, date(today.year + 2, 1, 1), incremental=True, months_per_commit=99)
+    sync_daily(
+        spark, recorded(spark), lake.root, today, date(today.year + 2, 1, 1), incremental=True, months_per_commit=99
+    )
     assert (Watermark(spark, lake.location(DAILY_WATERMARK)).read() - today).days in (0, 1)
 
 
@@ -152,7 +164,10 @@ def test_requests_carry_the_token_and_the_timeout(token, header):
 
 @pytest.mark.parametrize(
     "trouble, message",
-    [(TimeoutError("timed out"), "no answer"), (urllib.error.HTTPError(HOST, 429, "", None, io.BytesIO(b"wait")), "HTTP 429")],
+    [
+        (TimeoutError("timed out"), "no answer"),
+        (urllib.error.HTTPError(HOST, 429, "", None, io.BytesIO(b"wait")), "HTTP 429"),
+    ],
 )
 def test_network_trouble_is_a_service_error(monkeypatch, trouble, message):
     def urlopen(request, timeout):
@@ -170,7 +185,9 @@ def test_a_body_that_is_not_json_is_a_service_error():
 
 def test_landing_twice_adds_nothing_and_replay_can_be_narrowed(spark, lake):
     raw = RawReplies(spark, lake.location("raw"))
-    replies = [reply(1, {A: bars("20240102")}), reply(2, None), reply(3, "{"), reply(4, {B: bars("20240102")}, vendor="b")]
+    replies = [
+        reply(1, {A: bars("20240102")}), reply(2, None), reply(3, "{"), reply(4, {B: bars("20240102")}, vendor="b")
+    ]
     raw.land(frame(spark, "market_replies", replies[:3]))
     raw.land(frame(spark, "market_replies", replies))
     assert tuples(raw.read(), "reply_id", "body = 'null'") == [(1, False), (2, True), (4, False)]
