@@ -10,7 +10,6 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barhouse import storage
 from barhouse.errors import LayoutError, require_positive

@@ -45,10 +45,8 @@ def _usual_sizes(symptoms: DataFrame) -> DataFrame:
     )
     own = checkpointed(own)
     pooled = own.groupBy("source").agg(*(F.expr(f"sum(n * {name}) / sum(n) AS pooled_{name}") for name in SYMPTOMS))
-    blended = [
-        f"greatest((n * {name} + {_PRIOR_BARS} * pooled_{name}) / (n + {_PRIOR_BARS}), {_SMALLEST_SCALE}) AS usual_{name}"
-        for name in SYMPTOMS
-    ]
+    blend = f"(n * {{0}} + {_PRIOR_BARS} * pooled_{{0}}) / (n + {_PRIOR_BARS})"
+    blended = [f"greatest({blend.format(name)}, {_SMALLEST_SCALE}) AS usual_{name}" for name in SYMPTOMS]
     return join_lookup(own, pooled, ["source"]).selectExpr("symbol", "source", *blended)
 
 

@@ -18,7 +18,8 @@ _JUNK_TEXTS = ["", "--", "1_000", "1.5d", "0x1p3", " 1.5", "١٢", ".", "e5", "1
 _DAYS = [
     date(2023, 9, 15), date(2023, 11, 30), date(2023, 12, 29), date(2023, 12, 31), date(2024, 1, 2), date(2024, 1, 3)
 ]
-_CLOCKS = "00:00 02:30 09:30 09:31 09:35 09:35:00.000001 09:41 10:15:30 11:30 11:30:00.5 13:00 13:01 15:00 23:59:59".split()
+_CLOCKS = """00:00 02:30 09:30 09:31 09:35 09:35:00.000001 09:41 10:15:30 11:30 11:30:00.5
+    13:00 13:01 15:00 23:59:59""".split()
 _RAW_TIMES = [
     *("2024-01-02", "20240103", 20240208, "2024-02-07T00:00:00", "2024-01-02 09:31:00", "20240102093100") * 3,
     *(1704159060000, "1704159060500", " 20240102 ", "2024-01-02 09:34:00", "2024-03-10 02:30:00", 1704159060000.0),
