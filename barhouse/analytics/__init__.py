@@ -1,5 +1,6 @@
 """Queries on current bars and ticks, which hold each ``symbol`` and ``time`` once.
 
 NaN and the infinities count as missing values throughout. Windows are partitioned by symbol only for
-daily bars, where the calendar bounds a symbol's rows, and by symbol and date for minute bars.
+daily bars, where the calendar bounds a symbol's rows, and by symbol and ``trade_date`` for minute bars.
+Bars from ``current_series`` or from the lake have that column.
 """

@@ -12,14 +12,13 @@ SYMBOL_DAY = "PARTITION BY symbol, trade_date"
 
 
 def session_bars(bars: DataFrame) -> DataFrame:
-    """The bars at session minutes, with their ``trade_date`` and ``minute_no``."""
-    placed = bars.withColumns({"trade_date": F.expr("date(time)"), "minute_no": session_minute("time")})
-    return placed.where("minute_no IS NOT NULL")
+    """The bars at session minutes, with their ``minute_no``."""
+    return bars.withColumn("minute_no", session_minute("time")).where("minute_no IS NOT NULL")
 
 
 def with_vwap(bars: DataFrame) -> DataFrame:
     """Add each bar's ``vwap``, and the ``day_volume`` and ``day_vwap`` of its day's traded bars so far."""
-    so_far = "OVER (PARTITION BY symbol, date(time) ORDER BY time ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER ({SYMBOL_DAY} ORDER BY time ROWS UNBOUNDED PRECEDING)"
     running = bars.withColumn("vwap", vwap()).selectExpr(
         "*",
         f"sum(IF(vwap IS NULL, 0, volume)) {so_far} AS day_volume",
@@ -35,7 +34,7 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
     the minutes up to the next one itself, so no grid has to be built and joined.
     """
     usable = session_bars(bars).withColumns(finite_columns(*MEASURES)).where("close > 0")
-    in_day = f"OVER ({SYMBOL_DAY} ORDER BY minute_no)"
+    in_day = f"OVER ({SYMBOL_DAY} ORDER BY time)"
     spans = usable.selectExpr(
         "*",
         f"IF(row_number() {in_day} = 1, 1, minute_no) AS first_slot",

@@ -1,4 +1,4 @@
-"""Bring daily bars from several inputs, spellings and loads into one table."""
+"""Bring bars from several inputs, spellings and loads into one table."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -10,7 +10,8 @@ from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.symbols import standard_symbol
 from barhouse.lake.distribution import Written
 from barhouse.lake.table import Table
-from barhouse.operators.latest import current_bars, is_placeable, latest_per_key
+from barhouse.operators.feeds import current_bars, is_placeable, thin_versions
+from barhouse.operators.latest import latest_per_key
 from barhouse.sources import market_bars
 from barhouse.sources.deliveries import DAILY_FILES
 from barhouse.sources.records import read_records, valid_records
@@ -42,6 +43,14 @@ def unify_feeds(staged: DataFrame, archives: DataFrame, replies: DataFrame) -> D
     return bars.withColumn("source", F.get(F.lit(list(FEEDS)), "trust")).drop("trust", "path", "member_no", "record_no")
 
 
+def publish_feed(feed: DataFrame, table: Table) -> Written:
+    """Merge a daily or minute feed into a table. The highest ``seq`` wins, whether it is new or stored.
+
+    Versions are settled in the write's own shuffle, so the feed is neither cached nor shuffled twice.
+    """
+    return table.merge(thin_versions(feed), newest_by=["seq"], cache=False)
+
+
 @dataclass(frozen=True)
 class Corrections:
     """``changes`` has the key, the partition and the ``action``, inserted or updated, of each merged bar."""
@@ -50,8 +59,8 @@ class Corrections:
     written: Written
 
 
-def merge_feed(table: Table, feed: DataFrame) -> Corrections:
-    """Upsert a feed's current bars, be they new days, backfills or corrections, and say what each did."""
+def apply_corrections(feed: DataFrame, table: Table) -> Corrections:
+    """Upsert a feed's current bars, which replace stored ones whatever their ``seq``, and say what each did."""
     with cached(table.conform(current_bars(feed))) as bars:
         stored = table.read_partitions_of(bars).selectExpr(*BAR_KEY, "'updated' AS action")
         keys = bars.select(*BAR_KEY, *table.layout.partition_by)

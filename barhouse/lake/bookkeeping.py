@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barhouse.functions.numbers import finite
 from barhouse.lake.layouts import INGESTION_LOG, WATERMARKS, Layout
 from barhouse.lake.table import Lake
-from barhouse.operators.latest import is_placeable
+from barhouse.operators.feeds import is_placeable
 from barhouse.workspace import cached
 
 Feeds = Mapping[Layout, DataFrame]

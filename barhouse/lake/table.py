@@ -72,7 +72,7 @@ class Table:
         """The stored rows of the partitions that ``rows`` name, ready to be rewritten."""
         self.recover()
         partition = self.layout.partition_by
-        touched = listed_keys(rows, partition)
+        touched = listed_keys(rows, partition) if self.exists() else []
         if touched is None:
             return semi_join(self.read(), rows, partition)
         return self.read({partition[0]: (values[0] for values in touched)}).where(is_listed(partition, touched))
@@ -107,20 +107,17 @@ class Table:
             return size.new
 
     def merge(self, rows: DataFrame, *, newest_by: Sequence[str] = (), cache: bool = True) -> Written:
-        """Upsert ``rows``, which hold each key once, rewriting only the partitions that they fall in.
+        """Upsert ``rows``, rewriting only the partitions that they fall in.
 
-        A new row replaces a stored one whole, unless the stored one is greater in ``newest_by``. Merging
-        the same rows again changes nothing.
+        Of a key's rows, new and stored, the greatest in ``newest_by`` wins whole, and a new one wins a tie.
+        Without ``newest_by``, ``rows`` must hold each key once. Merging the same rows again changes nothing.
         """
-        self.recover()
-        if not self.exists():
-            return self.overwrite(rows, cache=cache)
         with (cached if cache else nullcontext)(self.conform(rows)) as rows:
             stored = self.read_partitions_of(rows)
             both = rows.selectExpr("*", "true AS _new").union(stored.selectExpr("*", "false AS _new"))
             size = measure(both, self.layout, is_new="_new")
             if size.rows:
-                # The writer's own shuffle brings a key's two rows together, so stored rows move only once.
+                # The writer's own shuffle brings a key's rows together, so stored rows move only once.
                 precedence = [f"{name} DESC" for name in (*newest_by, "_new")]
                 dealt = distribute(both, self.layout, size)
                 merged = top_per_key(dealt, self.layout.sort_order, precedence, 1, "_place")

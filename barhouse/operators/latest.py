@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.bars import BAR_KEY
-from barhouse.functions.symbols import exchange_of, has_exchange
-
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -38,14 +35,3 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{place} AS {name}").where(f"{name} <= {count}")
-
-
-def is_placeable() -> Column:
-    """Whether a bar has the time and the exchange that give it a place in the lake."""
-    return F.expr("time IS NOT NULL AND symbol IS NOT NULL") & has_exchange("symbol")
-
-
-def current_bars(feed: DataFrame, *aggregates: Column) -> DataFrame:
-    """The version of highest ``seq`` of each placeable bar in a feed, with its ``exchange``."""
-    bars = latest_per_key(feed.where(is_placeable()), BAR_KEY, ["seq"], *aggregates)
-    return bars.withColumn("exchange", exchange_of("symbol"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.operators.latest import current_bars
+from barhouse.operators.feeds import current_bars, current_series, is_placeable
+from barhouse.operators.trading_days import TradingCalendar
 from barhouse.sources.deliveries import DAILY_FILES, INDEX_FILES, MINUTE_FILES, FileKind, current_files
 from barhouse.sources.tables import read_table
 from barhouse.workspace import fresh_location
@@ -21,6 +22,20 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "minute_feed").drop("source"))
 
 
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current daily bars, gathered by symbol."""
+    return current_series(read_table(spark, data_dir, "daily_feed"))
+
+
+def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current minute bars, gathered by symbol and trade date."""
+    return current_series(read_table(spark, data_dir, "minute_feed"))
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> TradingCalendar:
+    return TradingCalendar.of(read_table(spark, data_dir, "daily_feed").where(is_placeable()))
+
+
 def delivered_files(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     """The importable files of one import folder."""
     return current_files(read_table(spark, data_dir, DELIVERY_TABLES[kind]), kind)

@@ -9,7 +9,6 @@ from barhouse.functions.bars import BAR_KEY, MEASURES, PRICES
 from barhouse.jobs import derived_tables
 from barhouse.lake.layouts import ADJUSTMENT_FACTORS
 from barhouse.lake.table import Lake
-from barhouse.operators.trading_days import TradingCalendar
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
 from barhouse.sources.tables import read_table
@@ -24,7 +23,7 @@ _FACTORS_SQL = f"""(
 
 def adjust_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backward- and forward-adjusted daily prices."""
-    return adjustment.adjust_daily(inputs.daily_bars(spark, data_dir))
+    return adjustment.adjust_daily(inputs.daily_series(spark, data_dir))
 
 
 ADJUST_DAILY_PRICES_SQL = f"""
@@ -36,7 +35,7 @@ ASOF LEFT JOIN {_FACTORS_SQL} AS known ON bar.symbol = known.symbol AND time >=
 
 def adjust_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute prices adjusted with the daily factor in force on their date."""
-    return adjustment.adjust_minutes(inputs.minute_bars(spark, data_dir), inputs.daily_bars(spark, data_dir))
+    return adjustment.adjust_minutes(inputs.minute_bars(spark, data_dir), inputs.daily_series(spark, data_dir))
 
 
 ADJUST_MINUTE_PRICES_SQL = f"""
@@ -47,9 +46,9 @@ ASOF LEFT JOIN {_FACTORS_SQL} AS known ON bar.symbol = known.symbol AND time::DA
 
 def derive_adjustment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of ex-rights events that the prices imply, checked against the vendor's factors."""
-    bars = inputs.daily_bars(spark, data_dir)
+    bars = inputs.daily_series(spark, data_dir)
     table = Lake.empty(spark).table(ADJUSTMENT_FACTORS)
-    table.overwrite(adjustment.ex_rights_events(bars, TradingCalendar.of(bars)))
+    table.overwrite(adjustment.ex_rights_events(bars, inputs.trading_calendar(spark, data_dir)))
     return table.read().drop("exchange")
 
 
@@ -67,7 +66,7 @@ FROM events"""
 
 def resample_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five- and fifteen-minute tables, derived from the one-minute bars."""
-    tables = derived_tables.write_resampled_minutes(inputs.minute_bars(spark, data_dir), Lake.empty(spark))
+    tables = derived_tables.write_resampled_minutes(inputs.minute_series(spark, data_dir), Lake.empty(spark))
     columns = ("symbol", "exchange", "time", *MEASURES, "bar_count")
     widths = (table.read().selectExpr(f"{minutes} AS minutes", *columns) for minutes, table in tables.items())
     return reduce(DataFrame.union, widths)
@@ -82,7 +81,7 @@ GROUP BY minutes, symbol, exchange, bucket"""
 
 def rollup_minute_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars built from the minute bars of the sessions."""
-    return resampling.rollup_to_days(inputs.minute_bars(spark, data_dir))
+    return resampling.rollup_to_days(inputs.minute_series(spark, data_dir))
 
 
 ROLLUP_MINUTE_TO_DAILY_SQL = f"""
@@ -94,7 +93,7 @@ FROM {sql.SESSION_BARS} GROUP BY symbol, trade_date"""
 
 def resample_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly and monthly tables, derived from the daily bars."""
-    bars = inputs.daily_bars(spark, data_dir).select(*BAR_KEY, *MEASURES, "is_paused")
+    bars = inputs.daily_series(spark, data_dir).select(*BAR_KEY, *MEASURES, "is_paused")
     tables = derived_tables.write_period_bars(bars, Lake.empty(spark))
     periods = (table.read().selectExpr(f"'{name}' AS period", "* EXCEPT (year)") for name, table in tables.items())
     return reduce(DataFrame.union, periods)
@@ -108,7 +107,7 @@ FROM (SELECT *, unnest(['week', 'month']) AS period FROM {sql.UNPAUSED}) GROUP B
 
 def minute_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's volume-weighted average price, and the day's so far."""
-    bars = intraday.with_vwap(inputs.minute_bars(spark, data_dir))
+    bars = intraday.with_vwap(inputs.minute_series(spark, data_dir))
     return bars.select("symbol", "time", "vwap", "day_volume", "day_vwap", "trade_count")
 
 
@@ -122,7 +121,7 @@ WINDOW so_far AS (PARTITION BY symbol, time::DATE ORDER BY time)"""
 
 def fill_minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full grid of 240 minutes for every traded day, with flat bars in the holes."""
-    return intraday.fill_gaps(inputs.minute_bars(spark, data_dir))
+    return intraday.fill_gaps(inputs.minute_series(spark, data_dir))
 
 
 FILL_MINUTE_GAPS_SQL = f"""
@@ -141,7 +140,7 @@ FROM slots"""
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a day's volume is typically spread over the session on each exchange."""
-    return intraday.volume_profile(inputs.minute_bars(spark, data_dir))
+    return intraday.volume_profile(inputs.minute_series(spark, data_dir))
 
 
 INTRADAY_VOLUME_PROFILE_SQL = f"""
@@ -156,7 +155,7 @@ FROM shares GROUP BY exchange, clock"""
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily volatility, from its minute returns."""
-    return intraday.realized_volatility(inputs.minute_bars(spark, data_dir))
+    return intraday.realized_volatility(inputs.minute_series(spark, data_dir))
 
 
 REALIZED_VOLATILITY_SQL = f"""

@@ -16,7 +16,7 @@ _HISTORY_SQL = "WINDOW history AS (PARTITION BY symbol ORDER BY time)"
 
 def adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and cumulative returns that dividends, splits and suspensions don't distort."""
-    return returns.adjusted_returns(inputs.daily_bars(spark, data_dir))
+    return returns.adjusted_returns(inputs.daily_series(spark, data_dir))
 
 
 ADJUSTED_RETURNS_SQL = f"""
@@ -29,7 +29,7 @@ FROM {sql.ADJUSTED} {_HISTORY_SQL}"""
 
 def rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, dispersion and price channels of adjusted closes."""
-    return indicators.rolling_indicators(inputs.daily_bars(spark, data_dir))
+    return indicators.rolling_indicators(inputs.daily_series(spark, data_dir))
 
 
 ROLLING_INDICATORS_SQL = f"""
@@ -48,7 +48,7 @@ FROM windows"""
 
 def macd_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages and MACD over each symbol's whole adjusted history."""
-    return indicators.macd(inputs.daily_bars(spark, data_dir))
+    return indicators.macd(inputs.daily_series(spark, data_dir))
 
 
 MACD_INDICATOR_SQL = f"""
@@ -65,7 +65,7 @@ SELECT symbol, time, ema_12, ema_26, ema_12 - ema_26 AS macd, signal, macd - sig
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's deepest fall from a peak, and when it recovered."""
-    return returns.max_drawdown(inputs.daily_bars(spark, data_dir))
+    return returns.max_drawdown(inputs.daily_series(spark, data_dir))
 
 
 MAX_DRAWDOWN_SQL = f"""
@@ -112,7 +112,7 @@ FROM (SELECT time, exchange, count(*) FILTER (close > pre_close) AS advancers,
 
 def limit_up_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sessions in which a stock closed at its upper price limit."""
-    return market.limit_up_streaks(inputs.daily_bars(spark, data_dir))
+    return market.limit_up_streaks(inputs.daily_series(spark, data_dir))
 
 
 LIMIT_UP_STREAKS_SQL = f"""
@@ -128,7 +128,7 @@ FROM at_limit GROUP BY symbol, run HAVING count(*) >= 2"""
 
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """This month's returns of stocks sorted into fifths by last month's."""
-    return market.momentum_quintiles(inputs.daily_bars(spark, data_dir))
+    return market.momentum_quintiles(inputs.daily_series(spark, data_dir))
 
 
 MOMENTUM_QUINTILES_SQL = f"""
@@ -150,31 +150,31 @@ FROM ranked GROUP BY ALL"""
 def beta_to_index(spark: SparkSession, data_dir: str, index_symbol: str = "000777.SH") -> DataFrame:
     """Each stock's beta, alpha and correlation against an index of the delivered index files."""
     index_bars = last_records(read_records(inputs.delivered_files(spark, data_dir, INDEX_FILES), INDEX_FILES))
-    return returns.beta_to_index(inputs.daily_bars(spark, data_dir), index_bars, index_symbol)
+    return returns.beta_to_index(inputs.daily_series(spark, data_dir), index_bars, index_symbol)
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's five most correlated peers among the stocks that share a sector with it."""
     members = correlation.peer_sectors(read_table(spark, data_dir, "sector_replies"))
-    return correlation.correlated_peers(inputs.daily_bars(spark, data_dir), members)
+    return correlation.correlated_peers(inputs.daily_series(spark, data_dir), members)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stocks that strongly correlated returns link within shared sectors."""
     members = correlation.peer_sectors(read_table(spark, data_dir, "sector_replies"))
-    return correlation.comovement_groups(inputs.daily_bars(spark, data_dir), members)
+    return correlation.comovement_groups(inputs.daily_series(spark, data_dir), members)
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's exposure to the dominant common factor of daily returns."""
-    return market_factor.factor_loadings(inputs.daily_bars(spark, data_dir))
+    return market_factor.factor_loadings(inputs.daily_series(spark, data_dir))
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str, cut: date = date(2023, 12, 1)) -> DataFrame:
     """Forecasts of each day's log volume from ``cut`` on, by a model fitted on the days before."""
-    return forecasting.forecast_volume(inputs.daily_bars(spark, data_dir), cut)
+    return forecasting.forecast_volume(inputs.daily_series(spark, data_dir), cut)
 
 
 def cluster_volume_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's trading day, assigned to one of four typical shapes of intraday volume."""
-    return volume_clusters.cluster_shapes(volume_clusters.volume_shapes(inputs.minute_bars(spark, data_dir)))
+    return volume_clusters.cluster_shapes(volume_clusters.volume_shapes(inputs.minute_series(spark, data_dir)))

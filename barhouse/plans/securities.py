@@ -8,7 +8,6 @@ from barhouse.functions.symbols import is_a_share
 from barhouse.jobs import derived_tables
 from barhouse.lake.layouts import INSTRUMENTS
 from barhouse.lake.table import Lake
-from barhouse.operators.trading_days import TradingCalendar
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
 from barhouse.sources.sectors import sector_codes, sector_snapshots
@@ -53,7 +52,7 @@ def filter_by_instruments(
 ) -> DataFrame:
     """The daily bars of the stocks on some boards, within each stock's listed life."""
     master = securities.current_records(read_table(spark, data_dir, "instruments"))
-    bars = securities.bars_of_pool(inputs.daily_bars(spark, data_dir), master, boards=boards)
+    bars = securities.bars_of_pool(inputs.daily_series(spark, data_dir), master, boards=boards)
     return bars.select("symbol", "time", "exchange", "name", "board", *MEASURES)
 
 
@@ -81,7 +80,9 @@ WHERE length(digits) >= 6 AND upper({sql.trim("pieces[-1]")}) = {sql.home_exchan
 def stock_pool_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's active stocks, as the security master knew them at the time."""
     bars = inputs.daily_bars(spark, data_dir)
-    return securities.pool_by_day(bars, read_table(spark, data_dir, "instruments"), TradingCalendar.of(bars))
+    return securities.pool_by_day(
+        bars, read_table(spark, data_dir, "instruments"), inputs.trading_calendar(spark, data_dir)
+    )
 
 
 STOCK_POOL_BY_DAY_SQL = f"""
@@ -107,4 +108,4 @@ def sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's daily return, from the membership in force that day."""
     bars = inputs.daily_bars(spark, data_dir)
     snapshots = sector_snapshots(read_table(spark, data_dir, "sector_replies"))
-    return sectors.sector_returns(bars, snapshots, TradingCalendar.of(bars))
+    return sectors.sector_returns(bars, snapshots, inputs.trading_calendar(spark, data_dir))

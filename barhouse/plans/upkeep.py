@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY, MEASURES, PRICES
-from barhouse.jobs import daily_merge
+from barhouse.jobs import feed_merge
 from barhouse.lake import bookkeeping, compaction
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE
 from barhouse.lake.layouts import DAILY_BARS, INGESTION_LOG, MINUTE_BARS, UNMAPPED_SYMBOLS, WATERMARKS
 from barhouse.lake.table import Lake
-from barhouse.operators.latest import current_bars, is_placeable
+from barhouse.operators.feeds import current_bars, is_placeable
 from barhouse.operators.lookup import join_lookup
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
@@ -25,7 +25,7 @@ def unify_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table built from the staged feed, the archives and the service's replies together."""
     table = Lake.empty(spark).table(DAILY_BARS)
     table.overwrite(
-        daily_merge.unify_feeds(
+        feed_merge.unify_feeds(
             read_table(spark, data_dir, "daily_feed"),
             inputs.delivered_files(spark, data_dir, DAILY_FILES),
             read_table(spark, data_dir, "market_replies"),
@@ -39,8 +39,9 @@ def merge_daily_corrections(spark: SparkSession, data_dir: str, since: date = da
     """Store the daily bars that arrived before ``since``, merge the later ones, and show what that did."""
     feed = read_table(spark, data_dir, "daily_feed")
     table = Lake.empty(spark).table(DAILY_BARS)
-    table.overwrite(current_bars(feed.where(f"ingested_at < TIMESTAMP_NTZ '{since}'")))
-    changes = daily_merge.merge_feed(table, feed.where(f"ingested_at >= TIMESTAMP_NTZ '{since}'")).changes
+    is_early = F.expr(f"ingested_at < TIMESTAMP_NTZ '{since}'")
+    feed_merge.publish_feed(feed.where(is_early), table)
+    changes = feed_merge.apply_corrections(feed.where(~is_early), table).changes
 
     partition = list(DAILY_BARS.partition_by)
     rewritten = changes.selectExpr(*partition, "true AS rewritten").distinct()
@@ -64,9 +65,9 @@ QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY is_new DESC, seq D
 def canonicalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars under standard symbols. Spellings that have none are reported in an error table."""
     feed = read_table(spark, data_dir, "daily_feed").select(*BAR_KEY, "seq", *MEASURES)
-    unmapped = daily_merge.unmapped_spellings(feed).withColumn("dataset", F.lit(DAILY_BARS.name))
+    unmapped = feed_merge.unmapped_spellings(feed).withColumn("dataset", F.lit(DAILY_BARS.name))
     Lake.empty(spark).table(UNMAPPED_SYMBOLS).append(unmapped)
-    bars = daily_merge.merge_spellings(feed)
+    bars = feed_merge.merge_spellings(feed)
     return bars.select("symbol", "exchange", "time", "raw_symbol", "spellings", "seq", *MEASURES)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import MEASURES
 from barhouse.functions.numbers import finite_columns
+from barhouse.operators.feeds import is_intraday
 from barhouse.operators.lookup import join_lookup
 from barhouse.quality.validation import BAR_RULES, HAS_MISSING_MEASURE
 from barhouse.workspace import checkpointed
@@ -14,7 +15,7 @@ from barhouse.workspace import checkpointed
 _SPIKE = "greatest({0} - greatest(before.{0}, after.{0}), least(before.{0}, after.{0}) - {0}, 0)"
 SYMPTOMS = {
     "price_spike": _SPIKE.format("price"),
-    "wide_range": "ln(high / low)",
+    "stray_extreme": "ln(greatest(high / greatest(open, close), least(open, close) / low))",
     "volume_spike": _SPIKE.format("size"),
 }
 
@@ -55,8 +56,7 @@ def score_bars(bars: DataFrame) -> DataFrame:
 
     The score is how many times its usual size that symptom is. The bars may be daily or intraday.
     """
-    intraday = dict(bars.dtypes)["time"] != "date"
-    symptoms = checkpointed(_symptoms(bars, "symbol, date(time)" if intraday else "symbol"))
+    symptoms = checkpointed(_symptoms(bars, "symbol, trade_date" if is_intraday(bars) else "symbol"))
     scores = ", ".join(f"struct({name} / usual_{name} AS score, '{name}' AS reason)" for name in SYMPTOMS)
     scaled = join_lookup(symptoms, _usual_sizes(symptoms), ["symbol", "source"])
     scored = scaled.selectExpr("*", f"greatest({scores}) AS worst")

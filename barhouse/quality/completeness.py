@@ -35,9 +35,9 @@ def missing_day_ranges(bars: DataFrame, master: DataFrame, calendar: TradingCale
 def minute_coverage(bars: DataFrame) -> DataFrame:
     """How many of its 240 session minutes each symbol's day has, and its longest run without a bar.
 
-    A day is reduced to a bitmap before the shuffle. Written out in binary, its gaps are runs of zeros.
+    A day is reduced to a bitmap. Written out in binary, its gaps are runs of zeros.
     """
-    slots = bars.select("symbol", F.expr("date(time) AS trade_date"), (session_minute("time") - 1).alias("slot"))
+    slots = bars.select("symbol", "trade_date", (session_minute("time") - 1).alias("slot"))
     words = ", ".join(
         f"""reverse(lpad(bin(bit_or(IF(slot DIV {_WORD_BITS} = {word}, 1L << pmod(slot, {_WORD_BITS}), 0))),
                          {_WORD_BITS}, '0'))"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY, MEASURES
 from barhouse.functions.numbers import finite_columns
-from barhouse.operators.latest import current_bars, is_placeable, latest_per_key
+from barhouse.operators.feeds import current_bars, is_placeable
+from barhouse.operators.latest import latest_per_key
 from barhouse.operators.ordering import with_previous
 
 

@@ -33,7 +33,7 @@ def price_spikes(minute_bars: DataFrame, reach: int = 5, threshold: float = 0.2,
     """The bars whose close is over ``threshold`` away from the median of the day's ``reach`` on either side."""
     priced = minute_bars.withColumns(finite_columns("close")).where("close > 0")
     neighbours = ", ".join(
-        f"{shift}(close, {step}) OVER (PARTITION BY symbol, date(time) ORDER BY time)"
+        f"{shift}(close, {step}) OVER (PARTITION BY symbol, trade_date ORDER BY time)"
         for shift in ("lag", "lead")
         for step in range(1, reach + 1)
     )

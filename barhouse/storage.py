@@ -2,14 +2,19 @@
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if file_system.getScheme() == "file":
-        # Without checksum side files, a state file can be edited by hand.
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _resolve_unchecked(spark: SparkSession, location: str):
+    """Like ``_resolve``, but without checksum side files, so that a state file can be edited by hand."""
+    file_system, path = _resolve(spark, location)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
         file_system = file_system.getRawFileSystem()
     return file_system, path
 
@@ -63,7 +68,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _resolve_unchecked(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -74,7 +79,7 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    file_system, path = _resolve(spark, location)
+    file_system, path = _resolve_unchecked(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(text.encode())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.bars import BAR_KEY
+from barhouse.jobs.feed_merge import publish_feed
 from barhouse.jobs.file_import import quarantine
 from barhouse.jobs.minute_import import minute_records
 from barhouse.jobs.sync import REPLY_COLUMNS, set_failed_replies_aside
@@ -18,7 +19,8 @@ from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS, MINUTE_DELIVERIES, UNPUBLISHED_MINUTES
 from barhouse.lake.state import STREAMED_DAILY_WATERMARK, Watermark
 from barhouse.lake.table import Lake, Table
-from barhouse.operators.latest import current_bars, is_placeable, latest_per_key
+from barhouse.operators.feeds import is_placeable
+from barhouse.operators.latest import latest_per_key
 from barhouse.operators.sizing import restrict_to
 from barhouse.sources import market_bars
 from barhouse.sources.deliveries import MINUTE_FILES, importable
@@ -36,7 +38,7 @@ def publish_minutes(staged: DataFrame, lake: Lake, every: str | None = None) ->
     """
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        written = lake.table(MINUTE_BARS).merge(current_bars(batch), newest_by=["seq"])
+        written = publish_feed(batch, lake.table(MINUTE_BARS))
         with cached(batch.where(~is_placeable()).distinct()) as refused:
             if count := refused.count():
                 lake.table(UNPUBLISHED_MINUTES).append_new(refused)

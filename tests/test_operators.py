@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barhouse import workspace
+from barhouse.analytics import intraday, resampling
 from barhouse.operators.asof import join_by_day, join_within
 from barhouse.operators.components import connected_components
-from barhouse.operators.latest import current_bars, latest_per_key
+from barhouse.operators.feeds import current_bars, current_series, thin_versions
+from barhouse.operators.latest import latest_per_key
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_position, with_previous, with_rank
 from barhouse.operators.sizing import restrict_to
@@ -68,6 +70,23 @@ def test_versions_are_reduced_before_the_shuffle(spark):
     assert "Partial" in physical_plan(current_bars(feed)).partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("listed", [True, False])
+def test_a_flooding_symbol_is_thinned_before_series_are_gathered(spark, monkeypatch, listed):
+    if not listed:
+        monkeypatch.setattr("barhouse.operators.feeds.listed_keys", lambda *_: None)
+    times = [datetime(2024, 1, 2, 9, 31), datetime(2024, 1, 2, 9, 32)]
+    rows = [bar(seq, "hot.SH", times[seq % 2]) for seq in range(3_000)] + [bar(-1, "cold.SH", times[0])] * 2
+    feed = frame(spark, "minute_feed", [*rows, bar(-2, "cold.SH", times[0]), bar(-3, "no exchange", times[0])])
+    assert thin_versions(feed).count() == (5 if listed else 3)
+    assert tuples(current_series(feed), "seq") == tuples(current_bars(feed), "seq") == [(-1,), (2_998,), (2_999,)]
+
+
+@pytest.mark.parametrize("query", [intraday.with_vwap, intraday.fill_gaps, resampling.rollup_to_days])
+def test_deduplication_and_a_query_on_series_share_one_shuffle(spark, query):
+    feed = frame(spark, "minute_feed", [bar(seq, "1.SH", datetime(2024, 1, 2, 9, 31)) for seq in range(3)])
+    assert physical_plan(query(current_series(feed))).count("Exchange hashpartitioning") == 1
+
+
 def test_join_by_day_takes_the_latest_fact_however_old(spark):
     facts = [("a", date(2020, 1, 1), 1), ("a", date(2024, 1, 3), None), ("b", date(2024, 1, 9), 3)]
     rows = [("a", date(2024, 1, 2)), ("a", date(2024, 1, 2)), ("a", date(2024, 1, 3)), ("b", date(2024, 1, 2))]
