@@ -47,11 +47,6 @@ def _unix_millis_sql(millis: str) -> str:
     return f"timestampadd(MILLISECOND, bigint({millis}), {_LOCAL_EPOCH})"
 
 
-def from_unix_millis(millis: str) -> Column:
-    """Unix milliseconds as exchange-local time."""
-    return F.expr(_unix_millis_sql(millis))
-
-
 def typed_date(column: str) -> Column:
     """A date that a person typed: exactly ``YYYY-MM-DD`` or ``YYYYMMDD``, perhaps padded."""
     text, pattern = trim_sql(column), _TYPED_DATE + r"\z"

@@ -46,9 +46,9 @@ def unify_feeds(staged: DataFrame, archives: DataFrame, replies: DataFrame) -> D
 def publish_feed(feed: DataFrame, table: Table) -> Written:
     """Merge a daily or minute feed into a table. The highest ``seq`` wins, whether it is new or stored.
 
-    Versions are settled in the write's own shuffle, so the feed is neither cached nor shuffled twice.
+    Versions are settled in the write's own shuffle. A first load, which may be huge, is not cached either.
     """
-    return table.merge(thin_versions(feed), newest_by=["seq"], cache=False)
+    return table.merge(thin_versions(feed), newest_by=["seq"], cache=table.exists())
 
 
 @dataclass(frozen=True)

@@ -2,17 +2,20 @@
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.errors import require_positive
 from barhouse.functions.symbols import exchange_of
 from barhouse.functions.text import unique_source_id
 from barhouse.jobs.file_import import quarantine, require_files
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest
 from barhouse.lake.table import Lake
-from barhouse.operators.sizing import restrict_to
+from barhouse.operators.ordering import with_position
+from barhouse.operators.sizing import MAX_LISTED_KEYS, restrict_to
 from barhouse.sources.deliveries import MINUTE_FILES, read_folder
 from barhouse.sources.records import read_records, settle_records, valid_records
 from barhouse.workspace import cached, checkpointed
@@ -41,12 +44,18 @@ def import_minute_folder(
     *,
     part_size: int = DEFAULT_PART_SIZE,
     manifest_location: str | None = None,
+    archives_per_commit: int = MAX_LISTED_KEYS,
     strict: bool = False,
 ) -> MinuteImportReport:
     """Import the new and changed ZIP archives at any depth under ``input_dir``."""
-    files = read_folder(spark, input_dir, MINUTE_FILES)
-    lake = Lake(spark, lake_root)
-    return import_minute_files(files, lake, part_size=part_size, manifest_location=manifest_location, strict=strict)
+    return import_minute_files(
+        read_folder(spark, input_dir, MINUTE_FILES),
+        Lake(spark, lake_root),
+        part_size=part_size,
+        manifest_location=manifest_location,
+        archives_per_commit=archives_per_commit,
+        strict=strict,
+    )
 
 
 def import_minute_files(
@@ -55,30 +64,43 @@ def import_minute_files(
     *,
     part_size: int = DEFAULT_PART_SIZE,
     manifest_location: str | None = None,
+    archives_per_commit: int | None = None,
     strict: bool = False,
 ) -> MinuteImportReport:
     """Import each archive whose path, size and modification time the manifest does not hold.
 
     An archive's bars replace all that it gave before, in sorted files of at most ``part_size`` rows. It
-    enters the manifest only after that, so a run that is cut short is repeated rather than lost. An
-    unreadable archive changes nothing, is listed in the error table, and is tried again next time.
+    enters the manifest only after that, so a run that is cut short repeats at most ``archives_per_commit``
+    of them. An unreadable archive changes nothing, is listed in the error table, and is tried again next time.
     """
     store = ArchiveStore(lake, part_size)
     manifest = Manifest(lake.spark, manifest_location or lake.location(MINUTE_MANIFEST))
     listing = checkpointed(manifest.check(files))
     require_files(listing, MINUTE_FILES)
 
-    pending = restrict_to(files, listing.where("NOT recorded"), ["path"])
-    with cached(minute_records(pending)) as records:
-        report = _report(checkpointed(_outcomes(listing, records, part_size)))
-        if report.invalid_records or report.unreadable:
-            quarantine(records, lake, strict=strict)
-        imported = report.archives.where("action = 'imported'")
-        store.replace(imported, valid_records(records))
-    if report.imported:
-        manifest.record(imported)
-    log.info("imported minute archives: %s", report)
-    return report
+    reports = []
+    for share in _commits(listing, archives_per_commit):
+        with cached(minute_records(restrict_to(files, share.where("NOT recorded"), ["path"]))) as records:
+            report = _report(checkpointed(_outcomes(share, records, part_size)))
+            if report.invalid_records or report.unreadable:
+                quarantine(records, lake, strict=strict)
+            if report.imported:
+                imported = report.archives.where("action = 'imported'")
+                store.replace(imported, valid_records(records))
+                manifest.record(imported)
+        log.info("imported minute archives: %s", report)
+        reports.append(report)
+    return reports[0] if len(reports) == 1 else _report(reduce(DataFrame.union, (r.archives for r in reports)))
+
+
+def _commits(listing: DataFrame, archives_per_commit: int | None) -> list[DataFrame]:
+    """Cut the listing so that each part has few enough pending archives. Recorded ones join the first."""
+    if archives_per_commit is None:
+        return [listing]
+    require_positive(archives_per_commit=archives_per_commit)
+    numbered = with_position(listing, ["recorded", "path"])
+    commit_no = F.expr(f"IF(recorded, 0, (position - 1) DIV {archives_per_commit})")
+    return [numbered.where(commit_no == number) for number in range(numbered.select(F.max(commit_no)).first()[0] + 1)]
 
 
 def minute_records(files: DataFrame) -> DataFrame:

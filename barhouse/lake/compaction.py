@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.lake.distribution import key_ranges, whole_partitions
+from barhouse.lake.distribution import whole_partitions
 from barhouse.lake.table import Table
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_position
@@ -98,6 +98,11 @@ def _rewrite_fragmented(table: Table, sizes: DataFrame, smallest_file_bytes: int
         log.info("compacting %d partitions of %s (%d bytes)", partitions, table.location, size)
         rows = table.read_partitions_of(fragmented.where(f"fits_one_file = {fits_one_file}"))
         files = math.ceil(size / target_bytes)
-        dealt = whole_partitions(rows, layout, partitions, files) if fits_one_file else key_ranges(rows, layout, files)
+        if fits_one_file:
+            dealt = whole_partitions(rows, layout, partitions, files)
+        else:
+            # Appends may hold one key many times, so the scanning task serves as a last cut.
+            tagged = rows.withColumn("_input", F.spark_partition_id())
+            dealt = tagged.repartitionByRange(files, *layout.sort_order, "_input").drop("_input")
         table.write(dealt, "overwrite")
     return bool(size_classes)

@@ -47,7 +47,7 @@ def distribute(rows: DataFrame, layout: Layout, size: WriteSize, part_size: int
     if size.largest_partition <= (part_size or layout.rows_per_file):
         return whole_partitions(rows, layout, size.partitions, full_files)
     if part_size is None:
-        return key_ranges(rows, layout, full_files)
+        return rows.repartitionByRange(full_files, *layout.sort_order)
     ranked = with_rank(rows, layout.partition_by, layout.key)
     tasks = _task_count(rows, size.partitions + full_files, full_files)
     parts = ranked.repartition(tasks, *layout.partition_by, F.expr(f"(rank - 1) DIV {part_size}"))
@@ -59,11 +59,6 @@ def whole_partitions(rows: DataFrame, layout: Layout, partitions: int, full_file
     return rows.repartition(_task_count(rows, partitions, full_files), *layout.partition_by)
 
 
-def key_ranges(rows: DataFrame, layout: Layout, files: int) -> DataFrame:
-    """Cut the rows into even ranges of the sort order, so that a symbol's bars lie in few files."""
-    return rows.repartitionByRange(files, *layout.sort_order)
-
-
 def _task_count(rows: DataFrame, files: int, full_files: int) -> int:
     # Spare tasks make it rare for two large files to hash to the same one.
     return max(min(files, 2 * rows.sparkSession.sparkContext.defaultParallelism), 4 * (full_files - 1))

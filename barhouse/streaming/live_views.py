@@ -15,7 +15,7 @@ from barhouse.operators.feeds import thin_versions
 from barhouse.operators.latest import latest_per_key, top_per_key
 from barhouse.sources.ticks import timed_ticks
 from barhouse.streaming.runner import start_stream
-from barhouse.workspace import checkpointed
+from barhouse.workspace import cached, checkpointed
 
 # Both tables are partitioned by the hour of a bucket's end, so a batch rewrites only the hours it touches.
 LIVE_MINUTES = Layout(
@@ -63,9 +63,10 @@ def maintain_five_minute_bars(
     minutes, buckets = lake.table(LIVE_MINUTES), lake.table(LIVE_FIVE_MINUTE_BARS)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        bars = thin_versions(batch).withColumn("bucket", bucket_end("time", 5)).withColumn("hour", hour_key("bucket"))
-        minutes.merge(bars, newest_by=["seq"], cache=False)
-        buckets.overwrite(resample_minutes(minutes.read_partitions_of(bars), 5))
+        bucketed = thin_versions(batch).withColumn("bucket", bucket_end("time", 5))
+        with cached(minutes.conform(bucketed.withColumn("hour", hour_key("bucket")))) as bars:
+            minutes.merge(bars, newest_by=["seq"], cache=False)
+            buckets.overwrite(resample_minutes(minutes.read_partitions_of(bars), 5))
 
     timely = feed.where(f"ingested_at <= time + INTERVAL {max_delay_minutes} MINUTES")
     return start_stream(timely.select(*BAR_KEY, "seq", *MEASURES), lake, "five_minute_bars", update, every)

@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -14,6 +15,11 @@ from tests.support.compare import records
 from tests.support.models import Staged
 from tests.support.odd_rows import OddRows
 
+# Thousands of tiny jobs gain nothing from the optimising compiler, and Hadoop starts a process per local file.
+QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m" + (
+    " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -25,6 +31,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
