@@ -32,7 +32,8 @@ def _folder_pattern(column: str, values: Iterable[str] | None) -> str:
     if values is None:
         return f"{column}=*"
     # Spark escapes unusual characters in folder names, so those are left to a wildcard.
-    return f"{column}={{{','.join(sorted({re.sub('[^A-Za-z0-9-]+', '*', value) for value in values}))}}}"
+    choices = sorted({re.sub("[^A-Za-z0-9-]+", "*", value) for value in values})
+    return column + "={" + ",".join(choices) + "}"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,11 @@ class Table:
     layout: Layout
 
     def exists(self) -> bool:
-        """Whether the table has a partition. Raises ``LayoutError`` if it is partitioned in another way."""
+        """Whether the table has a partition."""
+        return any("=" in name for name in storage.names_in(self.spark, self.location))
+
+    def check_layout(self) -> None:
+        """Raise ``LayoutError`` if the folder is partitioned in another way, going by its first partition."""
         folder, found = self.location, []
         while name := next((name for name in storage.names_in(self.spark, folder) if "=" in name), None):
             folder += f"/{name}"
@@ -52,7 +57,6 @@ class Table:
         has_files = any(name[0] not in "._" for name in storage.names_in(self.spark, folder))
         if has_files and tuple(found) != self.layout.partition_by:
             raise LayoutError(f"{self.location} is partitioned by {found}, not by {self.layout.partition_by}")
-        return bool(found)
 
     def read(self, near: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
         """The stored rows, if any. The layout's schema keeps ``month=03`` from being read as a number.
@@ -64,6 +68,7 @@ class Table:
         pattern = re.sub(r"(/\w+=\*)+$", "", "/".join([self.location, *levels]))
         if not self.exists() or not storage.any_matching(self.spark, pattern):
             return self.conform(self.spark.range(0)).limit(0)
+        self.check_layout()
         options = _FORMAT_OPTIONS[self.layout.file_format] | {"basePath": self.location}
         stored = self.spark.read.load(pattern, self.layout.file_format, self.layout.schema, **options)
         return stored.selectExpr(*self.layout.columns)
@@ -136,7 +141,7 @@ class Table:
 
     def write(self, rows: DataFrame, mode: str, part_size: int | None = None) -> None:
         """Write conformed rows as they are distributed: a sorted file per task and partition."""
-        self.exists()
+        self.check_layout()
         rows.sortWithinPartitions(*self.layout.sort_order).write.save(
             self.location,
             self.layout.file_format,

@@ -33,11 +33,10 @@ def current_bars(feed: DataFrame, *aggregates: Column) -> DataFrame:
     return bars.withColumn("exchange", exchange_of("symbol"))
 
 
-def thin_versions(feed: DataFrame) -> DataFrame:
-    """The placeable rows, with the symbols that flood the feed reduced to their current bars.
+def split_floods(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placeable rows of ordinary symbols, and those of symbols that have a crowded series.
 
-    A quick count of two columns finds those symbols now. All other rows pass without a shuffle, old
-    versions included, and what is left can be grouped by series or partition without overloading a task.
+    A quick count of two columns tells them apart now. If too many are crowded to list, all count as such.
     """
     if is_intraday(feed):
         crowded = feed.groupBy("symbol", F.expr("date(time)")).count().where(f"count > {CROWDED_MINUTE_ROWS}")
@@ -45,7 +44,17 @@ def thin_versions(feed: DataFrame) -> DataFrame:
         crowded = feed.groupBy("symbol").count().where(f"count > {CROWDED_DAILY_ROWS}")
     rows, flooding = feed.where(is_placeable()), listed_keys(crowded, ["symbol"])
     floods = F.lit(True) if flooding is None else is_listed(["symbol"], flooding)
-    return rows.where(~floods).unionByName(latest_per_key(rows.where(floods), BAR_KEY, ["seq"]))
+    return rows.where(~floods), rows.where(floods)
+
+
+def thin_versions(feed: DataFrame) -> DataFrame:
+    """The placeable rows, with the symbols that flood the feed reduced to their current bars.
+
+    All other rows pass without a shuffle, old versions included. What is left can be grouped by series or
+    partition without overloading a task.
+    """
+    ordinary, floods = split_floods(feed)
+    return ordinary.unionByName(latest_per_key(floods, BAR_KEY, ["seq"]))
 
 
 def current_series(feed: DataFrame) -> DataFrame:

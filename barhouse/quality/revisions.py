@@ -7,16 +7,29 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY, MEASURES
 from barhouse.functions.numbers import finite_columns
-from barhouse.operators.feeds import current_bars, is_placeable
+from barhouse.functions.symbols import exchange_of
+from barhouse.operators.feeds import current_bars, is_placeable, split_floods
 from barhouse.operators.latest import latest_per_key
 from barhouse.operators.ordering import with_previous
 
 
 def bars_with_version_counts(feed: DataFrame) -> DataFrame:
-    """The current bars, with their number of distinct ``versions`` and their ``first_ingested_at``."""
-    return current_bars(
-        feed, F.expr("min(ingested_at) AS first_ingested_at"), F.expr("count(DISTINCT seq) AS versions")
+    """The current bars, with their number of distinct ``versions`` and their ``first_ingested_at``.
+
+    An ordinary bar's versions are sorted after one shuffle. Those of a flooding symbol stay spread out and
+    are counted in two stages.
+    """
+    ordinary, floods = split_floods(feed)
+    so_far = "OVER (PARTITION BY symbol, time ORDER BY seq)"
+    counted = ordinary.selectExpr(
+        "*",
+        f"min(ingested_at) {so_far} AS first_ingested_at",
+        f"bigint(dense_rank() {so_far}) AS versions",
+        f"lead(seq) {so_far} IS NULL AS is_last",
     )
+    last = counted.where("is_last").drop("is_last").withColumn("exchange", exchange_of("symbol"))
+    aggregates = F.expr("min(ingested_at) AS first_ingested_at"), F.expr("count(DISTINCT seq) AS versions")
+    return last.unionByName(current_bars(floods, *aggregates))
 
 
 def revision_log(feed: DataFrame) -> DataFrame:

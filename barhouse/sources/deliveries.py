@@ -95,6 +95,7 @@ def read_folder(spark: SparkSession, folder: str, kind: FileKind, inline_bytes:
     A file over ``inline_bytes`` has a ``uri`` instead of content, from which tasks read it piece by piece.
     Spark passes over empty files and names that start with ``_`` or ``.``.
     """
+    storage.require_unicode_names(spark, folder)
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind.extension)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
     prefix = storage.qualified(spark, folder).rstrip("/") + "/"

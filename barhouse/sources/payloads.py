@@ -47,14 +47,16 @@ def parse_body(body: str | None):
 
 def json_text(value) -> str:
     """Part of a parsed body as JSON again."""
-    match value:
-        case bytes():
-            return value.decode()
-        case list():
-            return "[" + ",".join(map(json_text, value)) + "]"
-        case dict():
-            return "{" + ",".join(f"{json_text(key)}:{json_text(item)}" for key, item in value.items()) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    pieces, pending = [], [value]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, list):
+            pending += reversed([b"[", *[token for item in node for token in (b",", item)][1:], b"]"])
+        elif isinstance(node, dict):
+            pending += reversed([b"{", *[token for key in node for token in (b",", key, b":", node[key])][1:], b"}"])
+        else:
+            pieces.append(node.decode() if isinstance(node, bytes) else json.dumps(node, ensure_ascii=False))
+    return "".join(pieces)
 
 
 def _holders(body, open_array: Callable[[list], list[tuple]]) -> Iterator[tuple]:

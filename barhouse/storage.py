@@ -35,6 +35,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def require_unicode_names(spark: SparkSession, folder: str) -> None:
+    """Refuse a local folder if the JVM's locale is ASCII. Its listing would silently omit all other names."""
+    encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+    if encoding in ("ANSI_X3.4-1968", "US-ASCII") and qualified(spark, folder).startswith("file:"):
+        raise OSError(f"start Spark in a UTF-8 locale, such as LC_ALL=C.UTF-8, to list {folder} in full")
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of a folder's entries, fetched as they are needed. A missing folder has none."""
     file_system, path = _resolve(spark, folder)

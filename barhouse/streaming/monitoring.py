@@ -1,7 +1,9 @@
 """Watch the minute feed itself: its silences and its delays."""
 
 import math
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,10 @@ INGEST_LAG = Layout(
 _SOURCE = "coalesce(source, 'unknown') AS source"
 _SERIES = ("source", "symbol", "session")
 
+# Watermarks need a zoned timestamp and pass nothing before 1970. Event time is therefore the local clock's
+# distance from this origin, which also keeps the session's zone out of it.
+_CLOCK_ORIGIN = "TIMESTAMP_NTZ '0000-01-01'"
+
 
 def watch_for_outages(
     feed: DataFrame, lake: Lake, every: str | None = None, silent_minutes: int = 5
@@ -95,13 +101,13 @@ def monitor_ingest_lag(
     Event time is ``ingested_at``, so a bar counts however old it is. ``horizon`` is how far that stamp
     itself may trail the newest one seen; state older than that is released.
     """
-    # Watermarks need a zoned timestamp. Reading the local clock as UTC keeps the session's zone out of it.
-    arrivals = feed.where("time IS NOT NULL").select(
+    rows = feed.where("time IS NOT NULL").select(
         "seq",
         F.expr(_SOURCE),
-        F.timestamp_micros(micros_between(EPOCH_SQL, "ingested_at")).alias("arrived"),
+        micros_between(_CLOCK_ORIGIN, "ingested_at").alias("arrived"),
         seconds_between("time", "ingested_at").alias("lag"),
     )
+    arrivals = rows.mapInArrow(_distinct_per_batch, rows.schema).withColumn("arrived", F.timestamp_micros("arrived"))
     distinct = arrivals.withWatermark("arrived", horizon).dropDuplicates(["seq", "arrived"])
     hours = distinct.groupBy("source", F.window("arrived", "1 hour")).agg(
         F.expr("count(*) AS row_count"),
@@ -109,6 +115,14 @@ def monitor_ingest_lag(
         F.expr(f"count_if(lag > {late_seconds}) AS late_rows"),
         F.expr("max(lag) AS max_lag_seconds"),
     )
-    labelled = hours.selectExpr("*", f"timestampadd(MICROSECOND, unix_micros(window.start), {EPOCH_SQL}) AS hour_start")
+    labelled = hours.selectExpr(
+        "*", f"timestampadd(MICROSECOND, unix_micros(window.start), {_CLOCK_ORIGIN}) AS hour_start"
+    )
     table = lake.table(INGEST_LAG)
     return start_stream(labelled, lake, "ingest_lag", lambda changed, _: table.merge(changed), every)
+
+
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies within a task. Streaming deduplication would shuffle them all to the same one."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

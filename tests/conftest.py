@@ -1,4 +1,5 @@
 import os
+import re
 import sys
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from barhouse.lake.table import Lake
 from tests.support.build import arrow_table
-from tests.support.compare import records
+from tests.support.compare import physical_plan, records
 from tests.support.models import Staged
 from tests.support.odd_rows import OddRows
 
@@ -66,10 +67,15 @@ def staged(data_dir) -> Staged:
 
 @pytest.fixture(scope="module")
 def plan_runs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """Runs of the plans that a module's selected tests are marked with, several at a time."""
+    """Runs of the plans that a module's selected tests are marked with, several at a time.
+
+    A run fails if its result needs a cross join or a row-at-a-time Python function.
+    """
 
     def run(plan) -> list[dict]:
-        return records(plan(SparkSession.builder.getOrCreate(), data_dir))
+        rows = plan(SparkSession.builder.getOrCreate(), data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+        return records(rows)
 
     marks = {
         item.nodeid: item.get_closest_marker("plan") for item in request.session.items if item.module is request.module

@@ -30,7 +30,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
     exact = sorted(set(actual[0]) - inexact)
 
     def order(row: dict) -> list[str]:
-        return [repr(row[name]) for name in exact] + [f"{row[name] or 0:.6g}{row[name] is None}" for name in inexact]
+        return [repr(row[name]) for name in exact] + [f"{row[name] or 0:.12g}{row[name] is None}" for name in inexact]
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert all(_close(found[name], wanted[name], tolerance) for name in found), f"\n{found}\n{wanted}"

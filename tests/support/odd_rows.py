@@ -42,7 +42,8 @@ class OddRows(random.Random):
         minute_archives = self._files(
             "zip", 11, ["2024-03-01 09:31:00", "2024/03/01T09:32:00.5", "2024-03-10 02:30:00"]
         )
-        minutes = [self._minute_row() for _ in range(500)]
+        flood = {"symbol": "600001.SH", "time": datetime(2024, 1, 2, 9, 35)}
+        minutes = [self._minute_row() | (flood if n >= 500 else {}) for n in range(2_600)]
         return {
             "daily_feed": [self._daily_row() for _ in range(400)],
             "minute_feed": minutes + self.sample(minutes, 50),

@@ -75,6 +75,7 @@ def test_sector_shapes(payload, expected):
 def test_nesting_has_no_practical_limit():
     body = '{"data":' * 400 + f'{{"{A}":' + '{"bars":' * 400 + json.dumps([BAR]) + "}" * 801
     assert list(find_bars(parse_body(body))) == [(A, [BAR])]
+    assert json_text(parse_body(body)) == body.replace(" ", "")
 
 
 @pytest.mark.parametrize(
