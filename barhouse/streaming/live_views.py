@@ -14,7 +14,7 @@ from barhouse.operators.asof import join_by_day
 from barhouse.operators.feeds import thin_versions
 from barhouse.operators.latest import latest_per_key, top_per_key
 from barhouse.sources.ticks import timed_ticks
-from barhouse.streaming.runner import start_stream
+from barhouse.streaming.runner import publish_aggregate, start_stream
 from barhouse.workspace import cached, checkpointed
 
 # Both tables are partitioned by the hour of a bucket's end, so a batch rewrites only the hours it touches.
@@ -76,8 +76,7 @@ def maintain_quote_board(tick_replies: DataFrame, lake: Lake, every: str | None
     """Keep each symbol's latest quote and its ``tick_count``. The streaming state is one row per symbol."""
     ticks = timed_ticks(tick_replies, [*_BOARD_NUMBERS, "stock_status"])
     latest = latest_per_key(ticks, ["symbol"], ["time", "reply_id", "tick_no"], F.expr("count(*) AS tick_count"))
-    board = lake.table(QUOTE_BOARD)
-    return start_stream(latest, lake, "quote_board", lambda changed, _: board.merge(changed), every)
+    return publish_aggregate(latest, lake, QUOTE_BOARD, every)
 
 
 def previous_closes(daily_bars: DataFrame) -> DataFrame:

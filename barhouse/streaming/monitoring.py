@@ -12,7 +12,7 @@ from barhouse.functions.sessions import session_opening
 from barhouse.functions.times import EPOCH_SQL, MICROS_PER_MINUTE, micros_between, seconds_between
 from barhouse.lake.layouts import Layout
 from barhouse.lake.table import Lake
-from barhouse.streaming.runner import start_stream
+from barhouse.streaming.runner import publish_aggregate, start_stream
 from barhouse.workspace import cached
 
 FEED_ACTIVITY = Layout(
@@ -118,8 +118,7 @@ def monitor_ingest_lag(
     labelled = hours.selectExpr(
         "*", f"timestampadd(MICROSECOND, unix_micros(window.start), {_CLOCK_ORIGIN}) AS hour_start"
     )
-    table = lake.table(INGEST_LAG)
-    return start_stream(labelled, lake, "ingest_lag", lambda changed, _: table.merge(changed), every)
+    return publish_aggregate(labelled, lake, INGEST_LAG, every)
 
 
 def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

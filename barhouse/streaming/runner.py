@@ -1,13 +1,18 @@
 """Read staging folders as streams, and run a function on each batch."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barhouse.lake.layouts import Layout
 from barhouse.lake.table import Lake
 from barhouse.sources.tables import SCHEMAS
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def read_staging(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the schema of a staged table."""
@@ -26,3 +31,19 @@ def start_stream(
     writer = stream.writeStream.foreachBatch(apply_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=lake.location(f"meta/checkpoints/{job}"))
+
+
+def publish_aggregate(aggregate: DataFrame, lake: Lake, layout: Layout, every: str | None = None) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by merging in the rows that each batch changes.
+
+    Every batch commits each partition of the state, and adaptive execution can't merge those. The state
+    therefore gets one partition per core, which the checkpoint fixes at the job's first start.
+    """
+    spark, table = aggregate.sparkSession, lake.table(layout)
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        try:
+            return start_stream(aggregate, lake, layout.name, lambda changed, _: table.merge(changed), every)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -139,3 +139,18 @@ def test_a_row_delivered_in_two_batches_counts_once(feed, lake):
     hours = lake.table(monitoring.INGEST_LAG).read()
     counts = tuples(hours, "hour_start", "row_count", "early_rows", "late_rows", "max_lag_seconds")
     assert counts == [(at(0), 3, 1, 1, 120.0), (at(60), 1, 0, 0, 60.0)]
+
+
+def test_a_job_with_an_interval_keeps_running_and_takes_files_in_batches(spark, lake):
+    staging = Path(lake.location("staging"))
+    staging.mkdir(parents=True)
+    query = monitoring.monitor_ingest_lag(read_staging(spark, str(staging), "minute_feed", 1), lake, every="1 second")
+    try:
+        for seq, arrived in enumerate([datetime(1969, 12, 31, 10), at(0)]):
+            write_parquet(staging / "_incoming", "minute_feed", [bar(seq, A, at(0), ingested_at=arrived)])
+            (staging / "_incoming").rename(staging / f"{seq}.parquet")
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert tuples(lake.table(monitoring.INGEST_LAG).read(), "year(hour_start)", "row_count") == [(1969, 1), (2024, 1)]
