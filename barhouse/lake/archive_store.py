@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barhouse.errors import require_positive
 from barhouse.functions.text import unique_source_id
-from barhouse.lake.distribution import distribute, measure
+from barhouse.lake.distribution import distribute, measure, partition_counts
 from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS
 from barhouse.lake.table import Lake
 from barhouse.operators.sizing import restrict_to
@@ -47,6 +47,6 @@ class ArchiveStore:
             filled = restrict_to(self.read(), sources, ["source"]).select(partition).distinct()
             vacated = checkpointed(filled.join(rows.select(partition).distinct(), partition, "left_anti"))
             rows = rows.unionByName(vacated, allowMissingColumns=True)
-        size = measure(rows, layout)
+        size = measure(partition_counts(rows, layout))
         if size.rows:
             self.table.write(distribute(rows, layout, size, self.part_size), "overwrite", self.part_size)

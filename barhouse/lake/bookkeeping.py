@@ -20,30 +20,20 @@ def log_entries(feed: DataFrame, layout: Layout) -> DataFrame:
 
     A row delivered twice counts once, and rows that belong in no partition come under ``rejected``.
     """
-    rows = feed.selectExpr(
-        "seq", "symbol", "coalesce(source, 'unknown') AS source", "CAST(time AS TIMESTAMP_NTZ) AS stamp", "ingested_at"
-    )
-    # Folder names are costly to build, so rows are first reduced to one per symbol, source and day.
-    days = rows.distinct().groupBy("symbol", "source", F.expr("date(stamp) AS time"))
-    days = days.agg(
-        F.expr("count(*) AS n"),
-        F.expr("min(stamp) AS first"),
-        F.expr("max(stamp) AS last"),
-        F.expr("max(ingested_at) AS ingested_at"),
-    )
-    placed = days.withColumns({name: layout.derived()[name] for name in layout.partition_by})
-    partition_key = F.when(is_placeable(), layout.partition_folder()).otherwise("rejected")
-    entries = placed.groupBy(partition_key.alias("partition_key"), "source").agg(
-        F.expr("sum(n) AS row_count"),
-        F.expr("min(first) AS min_time"),
-        F.expr("max(last) AS max_time"),
+    derived, placeable = layout.derived(), is_placeable()
+    partition = [F.when(placeable, derived[name]).alias(name) for name in layout.partition_by]
+    entries = feed.groupBy(*partition, F.expr("coalesce(source, 'unknown') AS source")).agg(
+        F.expr("count(DISTINCT seq) AS row_count"),
+        F.expr("CAST(min(time) AS TIMESTAMP_NTZ) AS min_time"),
+        F.expr("CAST(max(time) AS TIMESTAMP_NTZ) AS max_time"),
         F.expr("max(ingested_at) AS ingested_at"),
     )
-    return entries.selectExpr(
+    return entries.withColumn("folder", layout.partition_folder()).selectExpr(
         f"'{layout.name}' AS table_name",
-        "*",
-        "IF(partition_key = 'rejected', 'rejected', 'ok') AS status",
-        "IF(partition_key = 'rejected', 'no time, or no exchange in the symbol', NULL) AS error_message",
+        "coalesce(folder, 'rejected') AS partition_key",
+        *entries.columns[len(partition) :],
+        "IF(folder IS NULL, 'rejected', 'ok') AS status",
+        "IF(folder IS NULL, 'no time, or no exchange in the symbol', NULL) AS error_message",
     )
 
 

@@ -31,9 +31,17 @@ class WriteSize:
     new: Written
 
 
-def measure(rows: DataFrame, layout: Layout, is_new: str = "true") -> WriteSize:
-    sizes = rows.groupBy(*layout.partition_by).agg(F.expr("count(*) AS n"), F.expr(f"count_if({is_new}) AS new"))
-    totals = sizes.selectExpr("sum(n)", "count(*)", "max(n)", "sum(new)", "count_if(new > 0)").first()
+def partition_counts(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.groupBy(*layout.partition_by).count()
+
+
+def measure(new_counts: DataFrame, stored_counts: DataFrame | None = None) -> WriteSize:
+    """Sum up the ``partition_counts`` of the new rows and of any stored rows that are written with them."""
+    sizes = new_counts.selectExpr("*", "count AS new")
+    if stored_counts is not None:
+        both = sizes.union(stored_counts.selectExpr("*", "0")).groupBy(new_counts.columns[:-1])
+        sizes = both.agg(F.expr("sum(count) AS count"), F.expr("sum(new) AS new"))
+    totals = sizes.selectExpr("sum(count)", "count(*)", "max(count)", "sum(new)", "count_if(new > 0)").first()
     total, partitions, largest, new_rows, new_partitions = (value or 0 for value in totals)
     return WriteSize(total, partitions, largest, Written(new_rows, new_partitions))
 

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse import storage
 from barhouse.errors import LayoutError, require_positive
-from barhouse.lake.distribution import Written, distribute, measure
+from barhouse.lake.distribution import Written, distribute, measure, partition_counts
 from barhouse.lake.layouts import Layout
 from barhouse.lake.recovery import finish_interrupted_swaps
 from barhouse.operators.latest import top_per_key
 from barhouse.operators.sizing import is_listed, listed_keys, semi_join
-from barhouse.workspace import cached, fresh_location
+from barhouse.workspace import cached, checkpointed, fresh_location
 
 ROW_GROUP_ROWS = 131_072
 
@@ -106,7 +106,7 @@ class Table:
         if part_size is not None:
             require_positive(part_size=part_size)
         with (cached if cache else nullcontext)(self.conform(rows)) as rows:
-            size = measure(rows, self.layout)
+            size = measure(partition_counts(rows, self.layout))
             if size.rows:
                 self.write(distribute(rows, self.layout, size, part_size), "overwrite", part_size)
             return size.new
@@ -118,10 +118,13 @@ class Table:
         Without ``newest_by``, ``rows`` must hold each key once. Merging the same rows again changes nothing.
         """
         with (cached if cache else nullcontext)(self.conform(rows)) as rows:
-            stored = self.read_partitions_of(rows)
-            both = rows.selectExpr("*", "true AS _new").union(stored.selectExpr("*", "false AS _new"))
-            size = measure(both, self.layout, is_new="_new")
+            counts = partition_counts(rows, self.layout)
+            if self.exists():
+                counts = checkpointed(counts)
+            stored = self.read_partitions_of(counts)
+            size = measure(counts, partition_counts(stored, self.layout))
             if size.rows:
+                both = rows.selectExpr("*", "true AS _new").union(stored.selectExpr("*", "false AS _new"))
                 # The writer's own shuffle brings a key's rows together, so stored rows move only once.
                 precedence = [f"{name} DESC" for name in (*newest_by, "_new")]
                 dealt = distribute(both, self.layout, size)

@@ -1,13 +1,13 @@
 """Live views for traders: five-minute bars, the quote board and price alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.analytics.resampling import resample_minutes
 from barhouse.functions.bars import BAR_KEY, MEASURES
 from barhouse.functions.numbers import finite_columns
-from barhouse.functions.times import bucket_end, hour_key
+from barhouse.functions.times import hour_key
 from barhouse.lake.layouts import Layout, by_market, doubles
 from barhouse.lake.table import Lake
 from barhouse.operators.asof import join_by_day
@@ -15,21 +15,28 @@ from barhouse.operators.feeds import thin_versions
 from barhouse.operators.latest import latest_per_key, top_per_key
 from barhouse.sources.ticks import timed_ticks
 from barhouse.streaming.runner import publish_aggregate, start_stream
-from barhouse.workspace import cached, checkpointed
+from barhouse.workspace import checkpointed
 
-# Both tables are partitioned by the hour of a bucket's end, so a batch rewrites only the hours it touches.
+
+def _by_hour() -> dict[str, Column]:
+    # A bar is labelled by its end, so 10:00 closes the nine o'clock hour, and no bucket straddles two.
+    return {"hour": hour_key("time - INTERVAL 1 MICROSECOND")}
+
+
+# Both tables are partitioned by hour, so that a batch rewrites only the hours that it touches.
 LIVE_MINUTES = Layout(
     "live/minute_bars_1m",
     f"symbol string, time timestamp_ntz, seq bigint, {doubles(*MEASURES)}, hour string",
     BAR_KEY,
     ("hour",),
+    _by_hour,
 )
 LIVE_FIVE_MINUTE_BARS = Layout(
     "live/minute_bars_5m",
     f"symbol string, time timestamp_ntz, {doubles(*MEASURES)}, bar_count bigint, hour string",
     BAR_KEY,
     ("hour",),
-    lambda: {"hour": hour_key("time")},
+    _by_hour,
 )
 
 _BOARD_NUMBERS = ("last_price", "bid_price_1", "ask_price_1", "bid_vol_1", "ask_vol_1", "volume", "amount")
@@ -63,10 +70,8 @@ def maintain_five_minute_bars(
     minutes, buckets = lake.table(LIVE_MINUTES), lake.table(LIVE_FIVE_MINUTE_BARS)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        bucketed = thin_versions(batch).withColumn("bucket", bucket_end("time", 5))
-        with cached(minutes.conform(bucketed.withColumn("hour", hour_key("bucket")))) as bars:
-            minutes.merge(bars, newest_by=["seq"], cache=False)
-            buckets.overwrite(resample_minutes(minutes.read_partitions_of(bars), 5))
+        minutes.merge(thin_versions(batch), newest_by=["seq"], cache=False)
+        buckets.overwrite(resample_minutes(minutes.read_partitions_of(minutes.conform(batch)), 5))
 
     timely = feed.where(f"ingested_at <= time + INTERVAL {max_delay_minutes} MINUTES")
     return start_stream(timely.select(*BAR_KEY, "seq", *MEASURES), lake, "five_minute_bars", update, every)
