@@ -9,6 +9,7 @@ HISTORY = "PARTITION BY symbol ORDER BY time"
 
 
 def unpaused(bars: DataFrame) -> DataFrame:
+    """The bars of days on which trading was not suspended. A missing flag counts as trading."""
     return bars.where("is_paused IS DISTINCT FROM 1")
 
 

@@ -31,6 +31,7 @@ def is_one_of(column: str, texts: Iterable[str]) -> Column:
 
 
 def trim_sql(column: str) -> str:
+    """``trimmed`` as SQL text, for use inside larger expressions."""
     return f"btrim({column}, {quoted(WHITE_SPACE)})"
 
 

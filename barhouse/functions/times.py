@@ -111,6 +111,7 @@ def _micros_sql(start: str, end: str) -> str:
 
 
 def micros_of_day_sql(time: str) -> str:
+    """SQL text for the microseconds from midnight to a timestamp."""
     return f"pmod({_micros_sql(EPOCH_SQL, time)}, {24 * 60 * MICROS_PER_MINUTE})"
 
 

@@ -61,6 +61,7 @@ def import_files(files: DataFrame, kind: FileKind, lake: Lake, layout: Layout, *
 
 
 def require_files(files: DataFrame, kind: FileKind) -> None:
+    """Refuse an import that has no files, which usually means a wrong folder."""
     if files.isEmpty():
         raise EmptyInputError(f"there are no .{kind.extension} files of {kind.dataset} bars to import")
 

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MinuteReplayReport:
+    """What a minute replay wrote, and how many bars it left out because their time is unreadable."""
+
     written: Written
     bars_without_time: int
 

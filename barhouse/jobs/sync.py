@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SyncReport:
+    """What a sync wrote, and how many replies it set aside."""
+
     written: Written = Written()
     failed_replies: int = 0
 

@@ -32,6 +32,7 @@ class WriteSize:
 
 
 def partition_counts(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The ``count`` of rows in each partition."""
     return rows.groupBy(*layout.partition_by).count()
 
 

@@ -51,11 +51,10 @@ class Table:
     def check_layout(self) -> None:
         """Raise ``LayoutError`` if the folder is partitioned in another way, going by its first partition."""
         folder, found = self.location, []
-        while name := next((name for name in storage.names_in(self.spark, folder) if "=" in name), None):
+        while "=" in (name := next((n for n in storage.names_in(self.spark, folder) if n[0] not in "._"), "")):
             folder += f"/{name}"
             found.append(name.partition("=")[0])
-        has_files = any(name[0] not in "._" for name in storage.names_in(self.spark, folder))
-        if has_files and tuple(found) != self.layout.partition_by:
+        if name and found and tuple(found) != self.layout.partition_by:
             raise LayoutError(f"{self.location} is partitioned by {found}, not by {self.layout.partition_by}")
 
     def read(self, near: Mapping[str, Iterable[str]] | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ def is_placeable() -> Column:
 
 
 def is_intraday(bars: DataFrame) -> bool:
+    """Whether the bars are timed by timestamp rather than by date."""
     return dict(bars.dtypes)["time"] != "date"
 
 

@@ -42,6 +42,7 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, with their columns in the same order."""
     return rows.join(wanted.select(*key).distinct(), list(key), "left_semi").select(rows.columns)
 
 
@@ -52,7 +53,8 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
+    # The names stay in the JVM until they prove few, as DataFrame.inputFiles would fetch them one by one.
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return rows
     size = sum(storage.file_size(spark, unquote(file)) for file in files)

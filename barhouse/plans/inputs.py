@@ -33,6 +33,7 @@ def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> TradingCalendar:
+    """The dates on which the daily feed has any bar."""
     return TradingCalendar.of(read_table(spark, data_dir, "daily_feed").where(is_placeable()))
 
 
@@ -42,6 +43,7 @@ def delivered_files(spark: SparkSession, data_dir: str, kind: FileKind) -> DataF
 
 
 def import_folders(spark: SparkSession, data_dir: str) -> dict[FileKind, DataFrame]:
+    """The importable files of all three import folders."""
     return {kind: delivered_files(spark, data_dir, kind) for kind in DELIVERY_TABLES}
 
 

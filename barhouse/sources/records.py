@@ -86,6 +86,7 @@ def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE
 
 
 def valid_records(records: DataFrame) -> DataFrame:
+    """The valid records, without the columns that only rejects need."""
     return records.where("reason IS NULL").drop("dataset", "reason", "time_cell", "cell_count")
 
 

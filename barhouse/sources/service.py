@@ -57,6 +57,7 @@ class RecordedService:
 
 
 def send_over_http(request: urllib.request.Request, timeout: float) -> tuple[int, bytes]:
+    """The default transport: the status and body of the answer, whatever the status."""
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return response.status, response.read()

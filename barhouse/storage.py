@@ -58,6 +58,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
     file_system, path = _resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
@@ -86,6 +87,7 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small file."""
     file_system, path = _resolve_unchecked(spark, location)
     stream = file_system.create(path, True)
     try:

@@ -13,7 +13,8 @@ from barhouse.errors import EmptyInputError, ServiceError
 from barhouse.functions.times import EXCHANGE_ZONE
 from barhouse.jobs.jsonl_export import route_bars
 from barhouse.jobs.replay import replay_daily, replay_minutes
-from barhouse.jobs.sync import SyncReport, sync_daily
+from barhouse.jobs.sync import SyncReport, load_requests, sync_daily
+from barhouse.jobs.sync_planning import plan_backfill
 from barhouse.lake.distribution import Written
 from barhouse.lake.layouts import DAILY_BARS, DAILY_LINES, FAILED_REPLIES, MINUTE_BARS
 from barhouse.lake.raw import RawReplies
@@ -96,6 +97,14 @@ def test_a_resumed_sync_keeps_the_first_half_of_the_month(spark, lake):
     assert data_files(lake.root) == files
 
 
+def test_a_backfill_loads_only_the_missing_days(spark, lake):
+    gaps = [(A, date(2024, 1, 31), date(2024, 2, 1)), (B, date(2024, 1, 10), date(2024, 1, 10))]
+    requests = plan_backfill(frame(spark, "symbol string, gap_start date, gap_end date", gaps), chunk_size=1)
+    offered = bars("20240110", "20240131", "20240201", "20240202")
+    load_requests(recorded(spark, reply(1, {A: offered, B: offered})), requests, lake)
+    assert tuples(lake.table(DAILY_BARS).read(), "symbol", "day(time)") == [(B, 10), (A, 1), (A, 31)]
+
+
 def test_the_watermark_does_not_pass_today(spark, lake):
     today = datetime.now(EXCHANGE_ZONE).date()
     sync_daily(
