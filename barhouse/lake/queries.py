@@ -2,6 +2,7 @@
 
 Spark can't tell from a filter on ``time`` or ``symbol`` which months, dates or exchanges it implies, so
 each reader adds those filters itself. Within a partition, sorted files let Parquet skip row groups.
+Where imported archives overlap, a reader gets the bar of the latest delivery.
 """
 
 import calendar
@@ -10,10 +11,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.symbols import exchanges_named
 from barhouse.functions.text import is_one_of
 from barhouse.functions.times import EXCHANGE_ZONE
+from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS
 from barhouse.lake.table import Table
+from barhouse.operators.latest import latest_per_key
 
 Names = Sequence[str] | None
 
@@ -27,7 +31,12 @@ def _bars_of(table: Table, symbols: Names, exchanges: Names, **near: Names) -> D
         exchanges = sorted(named if exchanges is None else named.intersection(exchanges))
     bars = table.read(near | {"exchange": exchanges})
     bars = bars.where("symbol IS NOT NULL" if symbols is None else is_one_of("symbol", symbols))
-    return bars if exchanges is None else bars.where(is_one_of("exchange", exchanges))
+    if exchanges is not None:
+        bars = bars.where(is_one_of("exchange", exchanges))
+    if table.layout is ARCHIVED_MINUTE_BARS:
+        # With the date in the key, Spark still moves filters on it down to the scan.
+        bars = latest_per_key(bars, ["trade_date", *BAR_KEY], ["file_id", "path"])
+    return bars
 
 
 def _years(start: date, end: date) -> list[str]:

@@ -110,3 +110,16 @@ def settings(spark) -> Iterator:
 def many_tasks(settings) -> None:
     """Keep small shuffles spread over several tasks, as large ones would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture
+def lose_executors(spark):
+    """A function that makes Spark forget all shuffle output and cached blocks, as if every executor had died."""
+
+    def lose() -> None:
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().removeRdd(rdd_id)
+
+    return lose
