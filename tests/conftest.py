@@ -1,10 +1,10 @@
 import os
 import re
-import sys
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import hypothesis
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -16,10 +16,14 @@ from tests.support.compare import physical_plan, records
 from tests.support.models import Staged
 from tests.support.odd_rows import OddRows
 
-# Thousands of tiny jobs gain nothing from the optimising compiler, and Hadoop starts a process per local file.
-QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m" + (
-    " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+# Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+# A busy JVM beside the tests makes their timing meaningless.
+hypothesis.settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=[hypothesis.HealthCheck.too_slow]
 )
+hypothesis.settings.load_profile("steady")
 
 
 @pytest.fixture(scope="session")
