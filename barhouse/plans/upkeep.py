@@ -11,7 +11,7 @@ from barhouse.lake import bookkeeping, compaction
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE
 from barhouse.lake.layouts import DAILY_BARS, INGESTION_LOG, MINUTE_BARS, UNMAPPED_SYMBOLS, WATERMARKS
 from barhouse.lake.table import Lake
-from barhouse.operators.feeds import current_bars, is_placeable
+from barhouse.operators.feeds import is_placeable
 from barhouse.operators.lookup import join_lookup
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
@@ -93,7 +93,7 @@ QUALIFY seq = max(seq) OVER bar"""
 def write_minute_parts(spark: SparkSession, data_dir: str, part_size: int = DEFAULT_PART_SIZE) -> DataFrame:
     """Write the current minute bars in sorted files of ``part_size`` rows, and list each file's key range."""
     table = Lake.empty(spark).table(MINUTE_BARS)
-    table.overwrite(current_bars(read_table(spark, data_dir, "minute_feed")), part_size=part_size)
+    table.overwrite(inputs.minute_series(spark, data_dir), part_size=part_size)
     return compaction.describe_parts(table)
 
 
