@@ -2,15 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barhouse.workspace import checkpointed
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 2_000_000
 
 
+def _width(value: Column, kind: T.DataType) -> Column | int:
+    """About how many bytes a value takes in memory: a slot of eight, and whatever that points to."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(kind, T.StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), 16)
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind.elementType))
+        return F.coalesce(items, F.lit(0)) + 24
+    if isinstance(kind, T.MapType):
+        keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
+        return _width(F.map_keys(value), keys) + _width(F.map_values(value), values)
+    return 8
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` in memory, from their number and the lengths of their values."""
+    width = sum((_width(rows[field.name], field.dataType) for field in rows.schema), F.lit(16))
+    return rows.select(F.sum(width)).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``rows``, which should be cheap to read again, for broadcast if they prove small enough."""
+    return F.broadcast(rows) if measured_bytes(rows) <= max_broadcast_bytes else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -18,15 +45,15 @@ def join_lookup(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     rows_per_salt: int = ROWS_PER_SALT,
+    is_stored: bool = False,
 ) -> DataFrame:
     """An ``inner`` or ``left`` equi-join with a table that has few rows per key.
 
-    The lookup is computed now and measured. If it proves small it is broadcast. Otherwise the join
-    shuffles, and each hot key is salted over as many tasks as its rows call for.
+    The lookup is computed now, unless it ``is_stored`` already, and measured. If it proves small it is broadcast.
+    Otherwise the join shuffles, and each hot key is salted over as many tasks as its rows call for.
     """
-    key, lookup = list(key), checkpointed(lookup)
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    if (size or 0) <= max_broadcast_bytes:
+    key, lookup = list(key), lookup if is_stored else checkpointed(lookup)
+    if measured_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
 
     # There is at most one hot key per `rows_per_salt` rows, so they are no more numerous than tasks.
