@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.llm.decontamination import drop_contaminated
-from barhouse.llm.exchange import stored
 from barhouse.llm.jaccard_join import drop_near_duplicates
 from barhouse.llm.line_dedup import deduplicate_lines
 from barhouse.llm.mixing import mix_sources
 from barhouse.llm.queries import GOOD_QUALITY_SCORE, TRAINING_RECIPE, read_corpus_table, train_quality_model
+from barhouse.workspace import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
