@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import changes, list_array, ranges, run_numbers
-from barhouse.llm.exchange import HashFilter, stored
+from barhouse.llm.exchange import HashFilter
 from barhouse.llm.words import ALPHANUMERIC, Words, id_and_text, map_chunks
 from barhouse.operators.lookup import broadcast_if_small, join_lookup
+from barhouse.workspace import stored
 
 # `before` and `after` hold the hashes of the words on either side of where the k-gram starts, nearest first.
 _PRINTS = "prints array<struct<fingerprint long, window long, position long, before array<long>, after array<long>>>"

@@ -8,32 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import changes
-from barhouse.workspace import fresh_location
 
 Records = dict[str, np.ndarray]
 Batches = Iterable[pa.RecordBatch]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+TABLE_ROWS = "segment long, sums binary"
+
 _RECORDS_PER_FLUSH = 1 << 19
 _CELLS_PER_SEGMENT = 1 << 14
 _FILTER_WORDS = 1 << 20
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a table in the shared folder and read them back, so that no lost executor loses them.
-
-    The shuffle files that led to the table are released at once, not at some later garbage collection.
-    """
-    spark = rows.sparkSession
-    path, before = fresh_location(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def select(records: Records, chosen: np.ndarray) -> Records:
     """The records at some indexes, or under a mask."""
     return {name: values[chosen] for name, values in records.items()}
@@ -81,37 +66,44 @@ class PackedRecords:
         return packed.groupBy("bucket").applyInArrow(unpack, schema)
 
 
-def summed_table(rows: DataFrame, cells: int, add: Callable[[np.ndarray, Batches], None]) -> np.ndarray:
-    """The sum of the tables of ``cells`` integers that ``add`` fills from each task's batches.
-
-    The tables are added up in segments across the cluster, so only one of them is ever collected.
-    """
-    segments = -(-cells // _CELLS_PER_SEGMENT)
+def table_rows(table: np.ndarray, first_segment: int = 0) -> Iterator[pa.RecordBatch]:
+    """Within a task, turn a table of 64-bit integers into ``TABLE_ROWS``."""
+    for number, start in enumerate(range(0, len(table), _CELLS_PER_SEGMENT), first_segment):
+        if (sums := table[start : start + _CELLS_PER_SEGMENT]).any():
+            yield pa.record_batch({"segment": [number], "sums": [sums.tobytes()]})
 
-    def as_rows(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for number, values in parts:
-            if values.any():
-                yield pa.record_batch({"segment": [number], "sums": [values.tobytes()]})
 
-    def fill(batches: Batches) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((segments, _CELLS_PER_SEGMENT), np.int64)
-        add(table.reshape(-1)[:cells], batches)
-        return as_rows(enumerate(table))
+def sum_tables(partial: DataFrame, cells: int) -> np.ndarray:
+    """Add up ``TABLE_ROWS`` segment by segment across the cluster, so that only one table is ever collected."""
 
-    def add_up(batches: Batches) -> dict[int, np.ndarray]:
+    def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
             for number, sums in zip(batch["segment"].to_pylist(), batch["sums"]):
                 totals[number] = totals.get(number, 0) + np.frombuffer(sums.as_buffer(), np.int64)
-        return totals
-
-    schema, tasks = "segment long, sums binary", 3 * rows.sparkSession.sparkContext.defaultParallelism
-    partial = rows.coalesce(tasks).mapInArrow(fill, schema).repartition("segment")
-    summed = partial.mapInArrow(lambda batches: as_rows(add_up(batches).items()), schema)
-    table = np.zeros((segments, _CELLS_PER_SEGMENT), np.int64)
-    for row in summed.collect():
-        table[row.segment] = np.frombuffer(row.sums, np.int64)
-    return table.reshape(-1)[:cells]
+        for number, sums in totals.items():
+            yield from table_rows(sums, number)
+
+    table = np.zeros(cells, np.int64)
+    for row in partial.select("segment", "sums").repartition("segment").mapInArrow(add_up, TABLE_ROWS).collect():
+        table[row.segment * _CELLS_PER_SEGMENT :][:_CELLS_PER_SEGMENT] = np.frombuffer(row.sums, np.int64)
+    return table
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in a few tasks per core, for work that leaves a table of fixed size per task."""
+    return rows.coalesce(3 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def summed_table(rows: DataFrame, cells: int, add: Callable[[np.ndarray, Batches], None]) -> np.ndarray:
+    """The sum of the tables of ``cells`` integers that ``add`` fills from each task's batches."""
+
+    def fill(batches: Batches) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(cells, np.int64)
+        add(table, batches)
+        return table_rows(table)
+
+    return sum_tables(in_few_tasks(rows).mapInArrow(fill, TABLE_ROWS), cells)
 
 
 class HashFilter:

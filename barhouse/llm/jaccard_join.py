@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import list_array, offsets_of, run_sums
-from barhouse.llm.exchange import Records, stored
+from barhouse.llm.exchange import Records
 from barhouse.llm.shingle_sets import describe_sets, map_shared_shingles
 from barhouse.llm.similarity import Jaccard
 from barhouse.llm.words import id_and_text
 from barhouse.operators.components import connected_components
 from barhouse.operators.lookup import broadcast_if_small, join_lookup
+from barhouse.workspace import stored
 
 MAX_MATCHES = 8
 # Verifying a candidate costs about as much as one row of the prefix join for every so many shingles.

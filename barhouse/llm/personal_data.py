@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import list_array, ranges, run_numbers, run_sums, sorted_sets
-from barhouse.llm.exchange import HashFilter, stored
+from barhouse.llm.exchange import HashFilter
 from barhouse.llm.spans import SPANS_DDL, Detector, Span, detect_all, findings, texts_with
 from barhouse.llm.words import ALPHANUMERIC, Words, id_and_text, map_chunks
 from barhouse.operators.lookup import broadcast_if_small, join_lookup
+from barhouse.workspace import stored
 
 
 def _digits(match: re.Match) -> str:

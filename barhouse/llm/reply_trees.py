@@ -7,9 +7,8 @@ pointers sums the tour in logarithmically many joins. No step precedes two other
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.exchange import stored
 from barhouse.operators.ordering import with_previous
-from barhouse.workspace import checkpointed
+from barhouse.workspace import checkpointed, stored
 
 
 def depth_first_order(nodes: DataFrame) -> DataFrame:

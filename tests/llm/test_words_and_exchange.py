@@ -4,9 +4,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from barhouse.llm.arrays import sorted_sets
-from barhouse.llm.exchange import HashFilter, PackedRecords, stored, summed_table
+from barhouse.llm.exchange import HashFilter, PackedRecords, summed_table
 from barhouse.llm.similarity import Jaccard
 from barhouse.llm.words import ALPHANUMERIC, CHUNK_BYTES, NON_BLANK, Words, chunks
+from barhouse.workspace import stored
 from tests.llm import brute_force
 
 TEXTS = st.lists(st.none() | st.text("aAb0 \n\t\x00.é文😀", max_size=60), max_size=6)
