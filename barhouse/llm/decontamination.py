@@ -95,7 +95,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     # Documents without a fingerprint get keys that match nothing, as nulls would all go to one task.
     prints = prints.withColumns({"fingerprint": F.coalesce("fingerprint", "version"), "window": F.zeroifnull("window")})
     hits = join_lookup(prints, items, ["fingerprint", "window"], "left", is_stored=True)
-    hits = hits.selectExpr("*", f"position - ({_agreeing('before')}) AS start", f"position + {_agreeing('after')} AS end")
+    extent = f"position - ({_agreeing('before')}) AS start", f"position + {_agreeing('after')} AS end"
+    hits = hits.selectExpr("*", *extent)
     found = hits.groupBy("doc_id", "version", "n_words").agg(
         F.expr("collect_set(IF(end - start >= window, struct(start, end), NULL)) AS pieces"),
         F.expr("sort_array(collect_set(IF(end - start >= window, item_id, NULL))) AS item_ids"),

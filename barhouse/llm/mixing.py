@@ -86,7 +86,10 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     for depth, weight in enumerate(weights):
         nodes = leaves.groupBy(path(depth).alias("parent"), path(depth + 1).alias("node"), weight.alias("weight"))
         nodes = nodes.agg(F.sum(capacity).alias("capacity")).where("capacity > 0")
-        funded = nodes.join(shares.toDF("parent", "funds"), "parent") if depth else nodes.withColumn("funds", F.lit(total))
+        if shares is None:
+            funded = nodes.withColumn("funds", F.lit(total))
+        else:
+            funded = nodes.join(shares.toDF("parent", "funds"), "parent")
         shares = _share_out(funded)
     # The small addition keeps a budget that should be whole from being rounded down.
     budget = F.zeroifnull(F.least(F.floor(F.zeroifnull("budget") * (1 + 1e-14) + 1e-6), capacity))

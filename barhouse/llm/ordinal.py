@@ -22,7 +22,12 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    columns: np.ndarray, values: np.ndarray, counts: np.ndarray, grades: np.ndarray, shape: tuple[int, int], ridge: float
+    columns: np.ndarray,
+    values: np.ndarray,
+    counts: np.ndarray,
+    grades: np.ndarray,
+    shape: tuple[int, int],
+    ridge: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import list_array, ranges, run_numbers, run_sums, sorted_sets
 from barhouse.llm.exchange import HashFilter
-from barhouse.llm.spans import SPANS_DDL, Detector, Span, detect_all, findings, texts_with
+from barhouse.llm.spans import SPANS_DDL, Detector, Span, detect_all, findings
 from barhouse.llm.words import ALPHANUMERIC, Words, id_and_text, map_chunks
 from barhouse.operators.lookup import broadcast_if_small, join_lookup
 from barhouse.workspace import stored
@@ -157,7 +157,8 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
         F.count_distinct("version").alias("together"), F.count_distinct("context").alias("contexts")
     )
     pairs = stored(pairs.where(F.col("contexts") >= policy.min_contexts), "entity-terms")
-    with_term = _terms_among(docs, HashFilter(pairs.select("term"))).groupBy("term").agg(F.count("*").alias("with_term"))
+    occurrences = _terms_among(docs, HashFilter(pairs.select("term")))
+    with_term = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = mentions.groupBy("entity").agg(F.count_distinct("version").alias("with_entity"))
     counted = join_lookup(join_lookup(pairs, with_term, ["term"]), with_entity, ["entity"])
 

@@ -88,8 +88,8 @@ def apply_quality_rules(
 
     The texts that pass the base rules give a minimum-covariance-determinant estimate for each lang and source, resting
     on the ``support`` share of them. Such a text is kept unless its Mahalanobis distance from that estimate is one that
-    only the ``false_alarms`` share of normal data would reach. A group of fewer than ``min_group_size`` cannot tell what
-    is typical of it, and is held to the estimate of the whole corpus. The other texts are not kept and have no distance.
+    only the ``false_alarms`` share of normal data would reach. A group of fewer than ``min_group_size`` cannot tell
+    what is typical of it, and is held to the estimate of the whole corpus. A text that fails has no distance.
 
     A null lang or source is a name like any other, a null doc_id passes through, and repeated rows each count.
     """

@@ -30,7 +30,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
         "* EXCEPT (passages)",
         "ifnull(string(conv_id), '') AS tree",
         "turn IS NULL AS is_undated",
-        "transform(passages, it -> (it.level AS level, xxhash64(it.words) AS hash, length(it.words) AS size)) AS passages",
+        "transform(passages, it -> struct(it.level, xxhash64(it.words) AS hash, length(it.words) AS size)) AS passages",
     )
     distinct = stored(hashed.distinct(), "parsed-messages")
     numbered = with_rank(distinct, ["tree"], ["is_undated", "turn", "role", "text", "passages"])

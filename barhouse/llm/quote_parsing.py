@@ -24,7 +24,7 @@ def _levelled_lines(text: str) -> list[tuple[int, str]]:
 
 
 def _passages(lines: list[str]) -> set[str]:
-    """The sentences and the lines of a paragraph, reduced to their words, so that wrapping and trimming don't matter."""
+    """A paragraph's sentences and lines, reduced to their words, so that wrapping and trimming don't matter."""
     pieces = {*lines, *_SENTENCE_END.split(" ".join(lines))}
     return {" ".join(_WORD.findall(unicodedata.normalize("NFKC", piece).casefold())) for piece in pieces} - {""}
 

@@ -19,7 +19,8 @@ from barhouse.workspace import stored
 
 _SHELLS_PER_LOG_UNIT = 64
 _INTERQUARTILE_SIGMAS = 1.349
-_ESTIMATE = "group string, size long, centre array<double>, whitening array<double>, log_determinant double, gain double"
+_ESTIMATE = """group string, size long, centre array<double>, whitening array<double>,
+               log_determinant double, gain double"""
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:

@@ -94,10 +94,11 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     total, total_toxic = sample.selectExpr("count(*)", "count_if(label > 0)").first()
 
     def fit(toxic, texts):
-        return sum(F.when(part > 0, part * F.log(F.try_divide(part, texts))).otherwise(0) for part in (toxic, texts - toxic))
+        return sum(F.zeroifnull(part * F.log(F.try_divide(part, texts))) for part in (toxic, texts - toxic))
 
     toxic, texts = F.col("toxic"), F.col("texts")
-    association = 2 * (fit(toxic, texts) + fit(total_toxic - toxic, total - texts) - fit(F.lit(total_toxic), F.lit(total)))
+    apart = fit(toxic, texts) + fit(total_toxic - toxic, total - texts)
+    association = 2 * (apart - fit(F.lit(total_toxic), F.lit(total)))
     telling = counts.where((toxic * total > texts * total_toxic) & (association >= _MIN_ASSOCIATION))
     strongest = telling.orderBy(association.desc(), "term").limit(max_terms)
     return strongest.select("term", (toxic / texts).alias("share")).toArrow().sort_by("term")
@@ -108,8 +109,8 @@ def _design(sample: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]
 
     def describe(chunk: pa.RecordBatch) -> dict:
         columns, times, counts = vocabulary.count(chunk["text"])
-        lists = {"columns": list_array(columns.astype(np.int32), counts), "times": list_array(times.astype(np.int32), counts)}
-        return {"doc_id": chunk["doc_id"], "label": chunk["label"]} | lists
+        columns, times = (list_array(values.astype(np.int32), counts) for values in (columns, times))
+        return {"doc_id": chunk["doc_id"], "label": chunk["label"], "columns": columns, "times": times}
 
     schema = "doc_id long, label long, columns array<int>, times array<int>"
     rows = map_chunks(sample, describe, schema).toArrow().sort_by("doc_id")
@@ -121,7 +122,7 @@ def _design(sample: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]
 def fit_severity_model(
     docs: DataFrame, labels: DataFrame, grades: int = 4, max_training_rows: int = 60_000, max_terms: int = 4096
 ) -> SeverityModel:
-    """Fit to ``labels`` (doc_id, label) that run from 0, for clean, to ``grades`` - 1. Others are clipped to that range.
+    """Fit to ``labels`` (doc_id, label) that run from 0, for clean, to ``grades`` - 1. Others are clipped to that.
 
     At most ``max_training_rows`` labelled texts and ``max_terms`` words are used; see ``labelled_sample`` for nulls and
     repeats. Without labels, every text is graded clean.
@@ -141,8 +142,8 @@ def fit_severity_model_to_flags(
 ) -> SeverityModel:
     """As ``fit_severity_model``, where labels only tell toxic (1) from clean (0).
 
-    A toxic text has grade 1, and one more for each of ``steps`` that its count of abusive words reaches. Abusive are the
-    words that hardly any clean text uses.
+    A toxic text has grade 1, and one more for each of ``steps`` that its count of abusive words reaches. Abusive are
+    the words that hardly any clean text uses.
     """
     sample = labelled_sample(docs, flags, max_training_rows)
     telling = _telling_terms(sample, max_terms)

@@ -71,7 +71,7 @@ def test_awkward_rows(spark, awkward, nothing):
     items = benchmark(spark, [(1, SHARED_TEXT), (2, LONG_TEXT[-200:]), (3, prose(5, 30))])
     kept = drop_contaminated(awkward, items)
     assert kept.columns == awkward.columns
-    expected = [(doc_id, text) for doc_id, text, *_ in AWKWARD_ROWS if text not in (SHARED_TEXT, LONG_TEXT, prose(5, 30))]
+    expected = [row[:2] for row in AWKWARD_ROWS if row[1] not in (SHARED_TEXT, LONG_TEXT, prose(5, 30))]
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == sorted(expected, key=str)
     assert drop_contaminated(awkward, benchmark(spark, [])).count() == len(AWKWARD_ROWS)
     assert benchmark_overlaps(nothing, items).isEmpty()

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -61,12 +62,11 @@ def test_hot_shingles_salts_and_shuffled_joins_lose_no_link(spark, no_broadcasts
 
 
 def test_a_large_family_is_gathered_without_its_pairs(spark, monkeypatch):
-    meetings, verify = [], jaccard_join._verified
-    monkeypatch.setattr(jaccard_join, "_verified", lambda met, *rest: meetings.append(met.count()) or verify(met, *rest))
+    monkeypatch.setattr(jaccard_join, "_verified", verify := Mock(wraps=jaccard_join._verified))
     draw, original = random.Random(4), prose(4, 120)
     docs = documents(spark, {doc_id: edited(original, doc_id % 4, draw) for doc_id in range(3000)})
     assert {row.component_id for row in near_duplicate_groups(docs).collect()} == {0}
-    assert sum(meetings) < 40 * 3000
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 40 * 3000
 
 
 def test_a_prefix_grows_only_while_that_saves_work():

@@ -46,7 +46,8 @@ def test_replies_follow_what_they_quote(spark):
     parts = {(row.conv_id, row.part): row for row in format_conversations(linked, 4).collect()}
     turns = {key: [message.turn for message in row.messages] for key, row in parts.items()}
     assert turns == {(1, 0): [0, 1, 3, 4], (1, 1): [2, 5], (2, 0): [0]}
-    assert parts[1, 1].text == "<|assistant|>\nAbout 180 degrees.\n<|end|>\n<|user|>\nThanks!\nIs that Celsius?\n<|end|>"
+    written = "<|assistant|>\nAbout 180 degrees.\n<|end|>\n<|user|>\nThanks!\nIs that Celsius?\n<|end|>"
+    assert parts[1, 1].text == written
 
 
 def test_deep_wide_and_random_trees_are_walked_depth_first(spark, many_tasks):
@@ -58,7 +59,7 @@ def test_deep_wide_and_random_trees_are_walked_depth_first(spark, many_tasks):
         paths = {0: ()}
         for _, node, parent in (row for row in rows if row[0] == tree):
             paths[node] = (*paths[parent], node)
-        expected += [(tree, path[-1], place, len(path) - 1) for place, path in enumerate(sorted(paths.values())) if path]
+        expected += [(tree, path[-1], place, len(path) - 1) for place, path in enumerate(sorted(paths.values())[1:], 1)]
     nodes = table(spark, rows, tree=pa.string(), node=pa.int64(), parent=pa.int64())
     assert sorted(depth_first_order(nodes).collect()) == sorted(expected)
 
