@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from barhouse import storage
 from barhouse.functions.text import is_one_of, quoted_list
+from barhouse.operators.lookup import broadcast_if_small
+from barhouse.workspace import checkpointed
 
 MAX_LISTED_KEYS = 10_000
 
@@ -35,7 +37,7 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys
     """The rows whose key occurs in ``wanted``.
 
     A short list of keys becomes a filter, which spares the scan whole files and partitions. A long one
-    becomes a semi join.
+    becomes a semi join, for which the keys are measured so that the rows stay where they are if they can.
     """
     keys = listed_keys(wanted, key, max_keys)
     return semi_join(rows, wanted, key) if keys is None else rows.where(is_listed(key, keys))
@@ -43,7 +45,16 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys
 
 def semi_join(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``, with their columns in the same order."""
-    return rows.join(wanted.select(*key).distinct(), list(key), "left_semi").select(rows.columns)
+    keys = broadcast_if_small(checkpointed(wanted.select(*key).distinct()))
+    return rows.join(keys, list(key), "left_semi").select(rows.columns)
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, key: Sequence[str], max_keys: int = MAX_LISTED_KEYS) -> DataFrame:
+    """The rows whose key, which must not be null, is not in ``unwanted``: the opposite of ``restrict_to``."""
+    if (listed := listed_keys(unwanted, key, max_keys)) is not None:
+        return rows.where(~is_listed(key, listed))
+    keys = broadcast_if_small(checkpointed(unwanted.select(*key).distinct()))
+    return rows.join(keys, list(key), "left_anti").select(rows.columns)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

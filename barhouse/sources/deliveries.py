@@ -4,16 +4,22 @@ They come from an import folder or from a table that logs every delivery. ``path
 folder, and ``file_id`` grows with each delivery.
 """
 
+import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse import storage
 from barhouse.functions.text import quoted
+from barhouse.operators.sizing import exclude
 
 INLINE_BYTES = 256 << 20
 
+# Every path that Spark's file sources take for bookkeeping and hide.
+_HIDDEN_PATH = r"(^|/)[._]|\._COPYING_/"
+
 
 @dataclass(frozen=True)
 class FileKind:
@@ -29,6 +35,11 @@ class FileKind:
     def zipped(self) -> bool:
         return self.extension == "zip"
 
+    @property
+    def load_name(self) -> str:
+        """The ``source`` under which the ingestion log lists imports of such files."""
+        return f"{self.dataset}_files"
+
     @property
     def measures(self) -> tuple[str, ...]:
         return tuple(name for name in self.cells if name)
@@ -78,9 +89,13 @@ def importable(files: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def pick_deliveries(deliveries: DataFrame, file_id: Column) -> DataFrame:
-    """For each path, the delivery that an aggregate of ``file_id`` picks. The choice reads no content."""
-    picked = deliveries.groupBy("path").agg(file_id.alias("file_id"))
-    return deliveries.join(picked, ["path", "file_id"], "left_semi")
+    """For each path, the delivery that an aggregate of ``file_id`` picks.
+
+    The others are found now, from paths and ids alone, and filtered out, so that no content is shuffled.
+    """
+    picked = deliveries.groupBy("path").agg(file_id.alias("picked"), F.count("*").alias("times")).where("times > 1")
+    passed_over = deliveries.select("path", "file_id").join(picked, "path").where("file_id <> picked")
+    return exclude(deliveries, passed_over, ["file_id"])
 
 
 def current_files(deliveries: DataFrame, kind: FileKind) -> DataFrame:
@@ -93,21 +108,29 @@ def read_folder(spark: SparkSession, folder: str, kind: FileKind, inline_bytes:
 
     A file is opened only if its ``content`` is used, and a filter on ``path`` is applied to the listing.
     A file over ``inline_bytes`` has a ``uri`` instead of content, from which tasks read it piece by piece.
-    Spark passes over empty files and names that start with ``_`` or ``.``.
+    So has a file that Spark's listing passes over because its own name or a folder's starts with ``_`` or ``.``.
     """
     storage.require_unicode_names(spark, folder)
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind.extension)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
     prefix = storage.qualified(spark, folder).rstrip("/") + "/"
     details = (
-        "unix_millis(modificationTime) AS file_id",
         f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(prefix) + 1}) AS path",
         "length AS size_bytes",
         "unix_millis(modificationTime) AS mtime_ms",
     )
-    inline = files.where(f"length <= {inline_bytes}").selectExpr(*details, "content", "NULL AS uri")
+    inline = files.where(f"length BETWEEN 1 AND {inline_bytes}").selectExpr(*details, "content", "NULL AS uri")
     oversize = files.where(f"length > {inline_bytes}").selectExpr(*details, "NULL", "_metadata.file_path")
-    return importable(inline.union(oversize), kind)
+    listed = inline.union(oversize).where(f"path NOT RLIKE {quoted(_HIDDEN_PATH)}")
+
+    def is_passed_over(path: str, size: int) -> bool:
+        return path.lower().endswith(kind.extension) and (size == 0 or bool(re.search(_HIDDEN_PATH, path)))
+
+    if others := list(storage.files_under(spark, folder, kind.in_subfolders, is_passed_over)):
+        rows = spark.createDataFrame(pa.table(list(zip(*others)), ["path", "size_bytes", "mtime_ms", "uri"]))
+        content = "IF(size_bytes = 0, binary(''), NULL)", "IF(size_bytes = 0, NULL, uri)"
+        listed = listed.union(rows.selectExpr("* EXCEPT (uri)", *content))
+    return importable(listed.selectExpr("mtime_ms AS file_id", "*"), kind)
 
 
 def mtime_secs() -> Column:

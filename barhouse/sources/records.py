@@ -5,51 +5,49 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse import storage
 from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.numbers import parse_number
 from barhouse.functions.symbols import has_exchange
 from barhouse.functions.times import file_date, file_timestamp
 from barhouse.operators.latest import latest_per_key
-from barhouse.operators.sizing import spread_if_small
+from barhouse.operators.sizing import exclude, spread_if_small
 from barhouse.sources.deliveries import FileKind
-from barhouse.sources.unpacking import CELL_ROWS, damaged_paths, unpack
+from barhouse.sources.unpacking import CELL_ROWS, unpack
+from barhouse.workspace import stored
 
 FILE_ORDER = ("path", "member_no", "record_no")
 
 LARGE_FILE_BYTES = 16 << 20
-_RECORDS_PER_DEAL = 50_000
+_RECORDS_PER_PIECE = 50_000
 
 
 def read_cells(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The records of the files as ``CELL_ROWS`` of trimmed text.
 
-    A file of ordinary size is unpacked and parsed where it is read. The records of a large one are dealt
-    out over the cluster first, so that no task is left with most of the work.
+    A file of ordinary size is unpacked and parsed where it is read. The records of a large one are set down
+    in the shared folder first, in pieces that many tasks then parse. Either way it is inflated once.
     """
-    to_cells = partial(unpack, zipped=kind.zipped)
-    columns = "path", "file_id", "binary(content) AS content"
-    held = files.where("uri IS NULL") if "uri" in files.columns else files
-    ordinary = spread_if_small(held.where(f"size_bytes <= {large_file_bytes}").selectExpr(*columns))
-    large = held.where(f"size_bytes > {large_file_bytes}").selectExpr(*columns).mapInArrow(to_cells, CELL_ROWS)
-    if "uri" in files.columns:
-        shares = _readable_shares(files.where("uri IS NOT NULL"), kind, large_file_bytes)
-        large = large.union(shares.mapInArrow(to_cells, CELL_ROWS))
-    dealt = large.repartition("path", "member_no", F.expr(f"record_no DIV {_RECORDS_PER_DEAL}"))
-    return ordinary.mapInArrow(to_cells, CELL_ROWS).union(dealt)
-
-
-def _readable_shares(files: DataFrame, kind: FileKind, share_bytes: int) -> DataFrame:
-    """Split the members of files that are read from their ``uri`` into shares, one per task."""
-    count = f"ceil(size_bytes / {share_bytes})" if kind.zipped else "1"
-    sized = files.selectExpr("path", "file_id", "binary(NULL) AS content", "uri", f"{count} AS shares")
-    shares = sized.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-    tasks = max(shares.count(), 1)
-    if kind.zipped:
-        damaged = shares.repartition(tasks).mapInArrow(damaged_paths, "path string").distinct()
-        # A damaged archive goes on as one empty file, which is then reported like any unreadable one.
-        marked = shares.drop("content").join(damaged.selectExpr("path", "binary('') AS content"), "path", "left")
-        shares = marked.where("content IS NULL OR share = 0")
-    return shares.repartition(tasks)
+    files = files if "uri" in files.columns else files.selectExpr("*", "string(NULL) AS uri")
+    files = files.selectExpr("path", "file_id", "binary(content) AS content", "uri", "size_bytes")
+    is_ordinary = F.expr(f"uri IS NULL AND size_bytes <= {large_file_bytes}")
+    cells = spread_if_small(files.where(is_ordinary)).mapInArrow(partial(unpack, zipped=kind.zipped), CELL_ROWS)
+    large = files.where(~is_ordinary)
+    return cells if large.isEmpty() else cells.union(_large_cells(large, kind, large_file_bytes))
+
+
+def _large_cells(files: DataFrame, kind: FileKind, share_bytes: int) -> DataFrame:
+    """The members of a file that is read from its ``uri`` are split into shares, one per task."""
+    count = f"ceil(size_bytes / {share_bytes})" if kind.zipped else "1L"
+    shares = files.where("uri IS NOT NULL").selectExpr("path", "file_id", "uri", f"{count} AS shares")
+    shares = shares.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    whole = files.where("uri IS NULL").selectExpr("path", "file_id", "content", "1L AS shares", "0L AS share")
+    pieces = whole.unionByName(shares.repartition(max(shares.count(), 1)), allowMissingColumns=True)
+
+    to_cells = partial(unpack, zipped=kind.zipped, streamed=True, s3_settings=storage.s3_settings(files.sparkSession))
+    cells = stored(pieces.mapInArrow(to_cells, CELL_ROWS), "large-file-cells", _RECORDS_PER_PIECE)
+    damaged = cells.where("member_no = 0").distinct()
+    return exclude(cells, damaged, ["path", "file_id"]).union(damaged)
 
 
 def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

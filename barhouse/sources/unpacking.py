@@ -1,6 +1,6 @@
 """The step of a file import that Spark has no function for: from ZIP or CSV bytes to rows of text cells.
 
-It runs inside tasks and holds one block of records at a time, however large a member is.
+It runs inside tasks and holds a bounded number of records at a time, however large a member is.
 """
 
 import io
@@ -9,22 +9,30 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow import fs
 
 from barhouse.functions.text import WHITE_SPACE
 
 CELL_ROWS = "path string, file_id bigint, member_no int, record_no bigint, header_cells int, cells array<string>"
 
 _BLOCK_RECORDS = 20_000
+_HELD_RECORDS = 1_500_000
 _READ_BYTES = 1 << 20
+# Hadoop's names of S3 settings, and PyArrow's.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint.region": "region",
+}
 _DAMAGED = (
     zipfile.BadZipFile,
     zlib.error,
@@ -69,37 +77,38 @@ def split_cells(records: list[str | None]) -> pa.Array:
     return pa.ListArray.from_arrays(cells.offsets, pc.utf8_trim(cells.values, WHITE_SPACE), mask=cells.is_null())
 
 
-def open_file(content: bytes | None, uri: str | None) -> BinaryIO:
+def s3_options(settings: Mapping[str, str], bucket: str) -> dict:
+    """The arguments with which PyArrow reaches a bucket as Hadoop does under some ``storage.s3_settings``."""
+
+    def setting(name: str) -> str | None:
+        return settings.get(f"bucket.{bucket}.{name}") or settings.get(name) or None
+
+    options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+    if endpoint := setting("endpoint"):
+        scheme, _, host = endpoint.rpartition("://")
+        options["endpoint_override"] = host
+        options["scheme"] = scheme or ("http" if setting("connection.ssl.enabled") == "false" else "https")
+        options["force_virtual_addressing"] = setting("path.style.access") != "true"
+    return options
+
+
+def open_file(content: bytes | None, uri: str | None, s3_settings: Mapping[str, str]) -> BinaryIO:
     """A file's bytes: its ``content`` or, lacking that, what PyArrow's file systems find at its ``uri``."""
     if content is not None:
         return io.BytesIO(content)
-    file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
+    parts = urlsplit(uri)
+    if parts.scheme in ("s3", "s3a") and (options := s3_options(s3_settings, parts.netloc)):
+        return fs.S3FileSystem(**options).open_input_file(parts.netloc + unquote(parts.path))
+    file_system, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
     return file_system.open_input_file(path)
 
 
-def csv_members(file: BinaryIO, share: int = 0, shares: int = 1) -> Iterator[tuple[int, BinaryIO]] | None:
-    """One share of an archive's CSV members, numbered from 1; None if it or any of those is damaged."""
-    try:
-        archive = zipfile.ZipFile(file)
-        entries = [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
-        members = list(enumerate(entries, 1))[share::shares]
-        # The members are checked first, because a damaged archive must give no records at all.
-        for _, entry in members:
-            with archive.open(entry) as stream:
-                while stream.read(_READ_BYTES):
-                    pass
-    except _DAMAGED:
-        return None
-    return ((number, io.BufferedReader(archive.open(entry), _READ_BYTES)) for number, entry in members)
-
-
-def damaged_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From batches of ``path, uri, share, shares``, the ``path`` of each share that can't be unpacked."""
-    for batch in batches:
-        for piece in batch.to_pylist():
-            with open_file(None, piece["uri"]) as file:
-                if csv_members(file, piece["share"], piece["shares"]) is None:
-                    yield pa.record_batch({"path": [piece["path"]]})
+def csv_members(file: BinaryIO, share: int = 0, shares: int = 1) -> Iterator[tuple[int, BinaryIO]]:
+    """One share of an archive's CSV members, numbered from 1. Damage shows only as they are opened and read."""
+    archive = zipfile.ZipFile(file)
+    entries = [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
+    for number, entry in list(enumerate(entries, 1))[share::shares]:
+        yield number, io.BufferedReader(archive.open(entry), _READ_BYTES)
 
 
 class _Run(NamedTuple):
@@ -120,17 +129,38 @@ def _member_runs(file_index: int, member_no: int, member: BinaryIO) -> Iterator[
         record_no += len(run)
 
 
-def _runs(files: pa.RecordBatch, zipped: bool) -> Iterator[_Run]:
+def _archive_runs(file_index: int, file: BinaryIO, share: int = 0, shares: int = 1) -> Iterator[_Run]:
+    """The runs of an archive as it is inflated, ending in one of member 0 if it proves damaged."""
+    try:
+        for member_no, member in csv_members(file, share, shares):
+            yield from _member_runs(file_index, member_no, member)
+    except _DAMAGED:
+        yield _Run(file_index, 0, 0, "", [None])
+
+
+def _runs_if_sound(file_index: int, file: BinaryIO) -> Iterable[_Run]:
+    """The runs of a whole archive, held back until its end so that a damaged one gives only the run that says so."""
+    held, count = [], 0
+    for run in _archive_runs(file_index, file):
+        if run.member_no == 0:
+            return [run]
+        count += len(run.records)
+        if count <= _HELD_RECORDS:
+            held.append(run)
+    # Only an archive that packs implausibly well is too large to hold, and is inflated again.
+    return held if count <= _HELD_RECORDS else _archive_runs(file_index, file)
+
+
+def _runs(files: pa.RecordBatch, zipped: bool, streamed: bool, s3_settings: Mapping[str, str]) -> Iterator[_Run]:
     for index in range(len(files)):
         (piece,) = files.slice(index, 1).to_pylist()
-        with open_file(piece["content"], piece.get("uri")) as file:
-            members = csv_members(file, piece.get("share", 0), piece.get("shares", 1)) if zipped else [(1, file)]
-            if members is None and piece["content"] is None:
-                raise OSError(f"{piece['uri']} was readable when it was checked, but is not now")
-            if members is None:
-                yield _Run(index, 0, 0, "", [None])
-            for member_no, member in members or ():
-                yield from _member_runs(index, member_no, member)
+        with open_file(piece["content"], piece.get("uri"), s3_settings) as file:
+            if not zipped:
+                yield from _member_runs(index, 1, file)
+            elif streamed:
+                yield from _archive_runs(index, file, piece.get("share", 0), piece.get("shares", 1))
+            else:
+                yield from _runs_if_sound(index, file)
 
 
 def _cell_rows(files: pa.RecordBatch, runs: list[_Run]) -> pa.RecordBatch:
@@ -149,14 +179,20 @@ def _cell_rows(files: pa.RecordBatch, runs: list[_Run]) -> pa.RecordBatch:
     )
 
 
-def unpack(batches: Iterable[pa.RecordBatch], zipped: bool) -> Iterator[pa.RecordBatch]:
+def unpack(
+    batches: Iterable[pa.RecordBatch],
+    zipped: bool,
+    streamed: bool = False,
+    s3_settings: Mapping[str, str] | None = None,
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``path, file_id, content``, and perhaps ``uri, share, shares``, into ``CELL_ROWS``.
 
-    Members and records count from 1. An unreadable archive gives one row, with both 0 and no cells.
+    Members and records count from 1. An unreadable archive gives one row, with both 0 and no cells. If it
+    is ``streamed``, the records before the damage come too, and the caller has to drop them.
     """
     for files in batches:
         runs, held = [], 0
-        for run in _runs(files, zipped):
+        for run in _runs(files, zipped, streamed, s3_settings or {}):
             runs.append(run)
             held += len(run.records)
             if held >= _BLOCK_RECORDS:

@@ -1,10 +1,13 @@
 """Listings and small state files, on any file system that the Spark session can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+# In these an object appears whole when it is closed, while a rename is a copy.
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss", "cosn", "obs")
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -51,6 +54,22 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def files_under(
+    spark: SparkSession, folder: str, recursive: bool, wanted: Callable[[str, int], bool]
+) -> Iterator[tuple[str, int, int, str]]:
+    """The path within ``folder``, size, modification time and URI of each file whose path and size are ``wanted``.
+
+    Unlike Spark's file sources, this sees empty and hidden files too.
+    """
+    file_system, root = _resolve(spark, folder)
+    prefix, entries = qualified(spark, folder).rstrip("/") + "/", file_system.listFiles(root, recursive)
+    while entries.hasNext():
+        entry = entries.next()
+        location, size = entry.getPath(), entry.getLen()
+        if wanted(path := location.toString().removeprefix(prefix), size):
+            yield path, size, entry.getModificationTime(), location.toUri().toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
@@ -87,10 +106,25 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create or replace a small file."""
+    """Create or replace a small file. After a crash it holds the old text or the new, never a part."""
     file_system, path = _resolve_unchecked(spark, location)
-    stream = file_system.create(path, True)
+    scheme = file_system.getUri().getScheme()
+    draft = path if scheme in _OBJECT_STORES else path.suffix(".next")
+    stream = file_system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if scheme == "file":
+        if not file_system.rename(draft, path):
+            raise OSError(f"could not replace {location}")
+    elif draft is not path:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, replacing)
+
+
+def s3_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's ``fs.s3a.*`` settings, without that prefix."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix("fs.s3a."))
