@@ -6,6 +6,7 @@ locates objects; Spark types, filters and deduplicates them. Each finder yields
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 from barhouse.functions.text import WHITE_SPACE
@@ -39,10 +40,21 @@ def parse_body(body: str | None):
     """
     if not body or not body.strip(WHITE_SPACE):
         return None
+    options = {"parse_int": str.encode, "parse_float": str.encode, "parse_constant": _refuse}
     try:
-        return json.loads(body, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+        return json.loads(body, **options)
     except RecursionError:
-        raise ValueError("JSON is nested too deeply") from None
+        return _parse_deep(body, json.JSONDecoder(**options))
+
+
+def _parse_deep(body: str, decoder: json.JSONDecoder):
+    """Parse with the standard library's slower scanner, whose depth no C stack limits."""
+    decoder.scan_once, limit = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * (body.count("[") + body.count("{")))
+    try:
+        return decoder.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def json_text(value) -> str:

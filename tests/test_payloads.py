@@ -113,3 +113,11 @@ def test_replies_keep_their_columns_across_output_batches(spark, monkeypatch):
     rows = [reply(n, {A: [{"close": n}] * (n % 4)} if n % 5 else "{") for n in range(30)]
     bars = bars_of(open_bar_replies(frame(spark, "market_replies", rows).coalesce(1)))
     assert tuples(bars, "reply_id", "close") == [(n, n) for n in range(30) if n % 5 for _ in range(n % 4)]
+
+
+def test_json_of_any_depth_is_parsed():
+    depth = 50_000
+    body = '{"data":' * depth + '{"1.SH":[{"close":1}]}' + "}" * depth
+    assert list(find_bars(parse_body(body))) == [("1.SH", [{"close": b"1"}])]
+    with pytest.raises(ValueError):
+        parse_body(body[:-1])
