@@ -12,7 +12,6 @@ from barhouse.functions.numbers import finite_columns
 from barhouse.workspace import checkpointed
 
 LAGS = 5
-MIN_TRAINING_CASES = 50
 
 # Features are measured from `level`, the median of the last five log volumes, so that one model serves
 # large and small stocks. They are clipped, so that one bad volume can't carry a forecast away.
@@ -39,24 +38,25 @@ def volume_cases(bars: DataFrame) -> DataFrame:
 def forecast_volume(bars: DataFrame, cut: date) -> DataFrame:
     """Fit a ridge regression on the cases before ``cut``, and predict the log volume of all later ones.
 
-    ``baseline`` is the naive forecast: the previous log volume. With too little history to fit on, the
+    ``baseline`` is the naive forecast: the previous log volume. Without any case to fit on, the
     prediction is the median of the last five.
     """
     cases = checkpointed(volume_cases(bars))
     training = cases.where(f"time < DATE '{cut}'")
     terms = ["level"]
-    if training.count() >= MIN_TRAINING_CASES:
+    if count := training.count():
         examples = training.select(
             array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
             F.expr("actual - level AS label"),
         )
-        fitted = _fit(examples)
+        fitted = _fit(examples, count)
         terms += [f"{weight:.17e} * {feature}" for weight, feature in zip(fitted, ["1", *_FEATURES])]
     return cases.where(f"time >= DATE '{cut}'").selectExpr(
         "symbol", "time", "actual", "recent[0] AS baseline", f"{' + '.join(terms)} AS predicted"
     )
 
 
-def _fit(examples: DataFrame) -> list[float]:
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+def _fit(examples: DataFrame, count: int) -> list[float]:
+    # The penalty weighs as much as one case per feature, so it tames a small sample and fades in a large one.
+    model = LinearRegression(solver="normal", regParam=len(_FEATURES) / count).fit(examples)
     return [model.intercept, *model.coefficients]

@@ -7,7 +7,8 @@ from barhouse.functions.bars import MEASURES
 from barhouse.functions.numbers import finite_columns
 from barhouse.operators.feeds import is_intraday
 from barhouse.operators.lookup import join_lookup
-from barhouse.quality.validation import BAR_RULES, HAS_MISSING_MEASURE
+from barhouse.operators.ordering import with_position
+from barhouse.quality.validation import BAR_RULES, DAILY_RULES, HAS_MISSING_MEASURE
 from barhouse.workspace import checkpointed
 
 # How each symptom of a vendor error is measured, in logs: a price that the next bar takes back, a stray
@@ -25,16 +26,24 @@ _USUAL = 0.9
 _PRIOR_BARS = 50
 _SMALLEST_SCALE = 1e-4
 
+# Sound bars hardly ever show a symptom at this many times its usual size.
+SUSPECT_SCORE = 6.0
 
-def _symptoms(bars: DataFrame, series: str) -> DataFrame:
-    broken = " OR ".join([HAS_MISSING_MEASURE, *BAR_RULES.values()])
-    sound = bars.withColumns(finite_columns(*MEASURES)).where(f"NOT ({broken}) AND volume > 0")
+
+def _symptoms(bars: DataFrame) -> DataFrame:
+    series, rules, limits = "symbol", DAILY_RULES, ("high_limit", "low_limit")
+    if is_intraday(bars):
+        series, rules, limits = "symbol, trade_date", BAR_RULES, ()
+    broken = " OR ".join([HAS_MISSING_MEASURE, *rules.values()])
+    sound = bars.withColumns(finite_columns(*MEASURES, *limits)).where(f"({broken}) IS NOT TRUE AND volume > 0")
     logs = sound.fillna("unknown", "source").selectExpr("*", "ln(close) AS price", "ln(volume) AS size")
-    in_series = f"OVER (PARTITION BY {series} ORDER BY time)"
+
+    def bar_at(step: int) -> str:
+        return f"lead(struct(price, size), {step}) OVER (PARTITION BY {series} ORDER BY time)"
+
+    # The first and the last bar of a series are held against the two nearest on their one side.
     framed = logs.selectExpr(
-        "*",
-        f"coalesce(lag(struct(price, size)) {in_series}, struct(price, size)) AS before",
-        f"coalesce(lead(struct(price, size)) {in_series}, struct(price, size)) AS after",
+        "*", f"coalesce({bar_at(-1)}, {bar_at(2)}) AS before", f"coalesce({bar_at(1)}, {bar_at(-2)}) AS after"
     )
     measured = [f"{measure} AS {name}" for name, measure in SYMPTOMS.items()]
     return framed.selectExpr("symbol", "time", "source", "close", "volume", *measured)
@@ -56,15 +65,15 @@ def score_bars(bars: DataFrame) -> DataFrame:
 
     The score is how many times its usual size that symptom is. The bars may be daily or intraday.
     """
-    symptoms = checkpointed(_symptoms(bars, "symbol, trade_date" if is_intraday(bars) else "symbol"))
+    symptoms = checkpointed(_symptoms(bars))
     scores = ", ".join(f"struct({name} / usual_{name} AS score, '{name}' AS reason)" for name in SYMPTOMS)
     scaled = join_lookup(symptoms, _usual_sizes(symptoms), ["symbol", "source"])
     scored = scaled.selectExpr("*", f"greatest({scores}) AS worst")
     return scored.selectExpr("symbol", "CAST(time AS TIMESTAMP_NTZ) AS time", "source", "close", "volume", "worst.*")
 
 
-def most_suspect(scored: DataFrame, dataset: str, count: int = 500) -> DataFrame:
-    """The ``count`` highest scores, numbered by ``position`` and labelled with ``dataset``."""
-    worst = scored.orderBy(F.desc("score"), "symbol", "time").limit(count)
-    listed = worst.selectExpr("posexplode(sort_array(collect_list(struct(-score, symbol, time, struct(*) AS bar))))")
-    return listed.select(F.lit(dataset).alias("dataset"), F.expr("pos + 1 AS position"), "col.bar.*")
+def most_suspect(scored: DataFrame, dataset: str, min_score: float = SUSPECT_SCORE) -> DataFrame:
+    """All bars that score ``min_score`` or more, numbered by ``position`` from the worst and labelled ``dataset``."""
+    suspects = scored.where(F.col("score") >= min_score).selectExpr("*", "-score AS trust")
+    ranked = with_position(suspects, ["trust", "symbol", "time"])
+    return ranked.select(F.lit(dataset).alias("dataset"), "position", *scored.columns)
