@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.lake.layouts import Layout
+from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_rank
 
 
@@ -57,10 +58,29 @@ def distribute(rows: DataFrame, layout: Layout, size: WriteSize, part_size: int
         return whole_partitions(rows, layout, size.partitions, full_files)
     if part_size is None:
         return rows.repartitionByRange(full_files, *layout.sort_order)
-    ranked = with_rank(rows, layout.partition_by, layout.key)
+    numbered = join_lookup(rows, _part_starts(rows, layout, part_size), layout.partition_by, "left")
+    # A row's part is the number of starts at or before its key, found by binary search.
+    numbered, key = numbered.withColumn("_part", F.lit(0)), f"struct({', '.join(layout.key)})"
+    for power in reversed(range(((size.largest_partition - 1) // part_size).bit_length())):
+        step = f"IF(get(_starts, _part + {2**power - 1}) <= {key}, {2**power}, 0)"
+        numbered = numbered.withColumn("_part", F.expr(f"_part + {step}"))
     tasks = _task_count(rows, size.partitions + full_files, full_files)
-    parts = ranked.repartition(tasks, *layout.partition_by, F.expr(f"(rank - 1) DIV {part_size}"))
-    return parts.select(rows.columns)
+    return numbered.drop("_starts").repartition(tasks, *layout.partition_by, "_part").select(rows.columns)
+
+
+def _part_starts(rows: DataFrame, layout: Layout, part_size: int) -> DataFrame:
+    """For each partition, the sorted keys at which its second and later parts start.
+
+    Counts per symbol tell in which symbols that happens, and only the keys of those are ranked.
+    """
+    partition, series = ", ".join(layout.partition_by), [*layout.partition_by, layout.key[0]]
+    before = f"sum(count) OVER (PARTITION BY {partition} ORDER BY {layout.key[0]}) - count AS _before"
+    placed = rows.groupBy(series).count().selectExpr("*", before)
+    cut = placed.where(f"(_before + count - 1) DIV {part_size} * {part_size} >= greatest(_before, 1)")
+    ranked = with_rank(join_lookup(rows.select(*layout.sort_order), cut, series), series, layout.key[1:])
+    starts = ranked.where(f"_before + rank > 1 AND (_before + rank - 1) % {part_size} = 0")
+    keys = F.sort_array(F.collect_list(F.struct(*layout.key)))
+    return starts.groupBy(*layout.partition_by).agg(keys.alias("_starts"))
 
 
 def whole_partitions(rows: DataFrame, layout: Layout, partitions: int, full_files: int) -> DataFrame:
