@@ -19,6 +19,7 @@ from barhouse.sources.payloads import parse_body
 from barhouse.workspace import checkpointed
 
 DEFAULT_CONCURRENCY = 8
+MAX_CONCURRENCY = 1000
 DEFAULT_TIMEOUT_SECONDS = 30
 
 # The service's endpoints for bars, for one sector's members and for the list of sectors.
@@ -69,8 +70,9 @@ def send_over_http(request: urllib.request.Request, timeout: float) -> tuple[int
 class HttpService:
     """Calls the service from the executors: ``concurrency`` tasks, each sending one request at a time.
 
-    The first missing answer, bad status or bad JSON fails the job. Replies are checkpointed at once, so
-    no later step sends a request again; only a task that is retried repeats its own.
+    A task stops sending at its first missing answer, bad status or bad JSON. It reports that as a row, since
+    Spark would retry a task that raised, and the fetch then raises ``ServiceError`` with the earliest of them.
+    Replies are checkpointed at once, so only a task whose executor is lost sends a request again.
     """
 
     base_url: str
@@ -115,23 +117,35 @@ class HttpService:
         return status, body
 
     def _fetch(self, path: str, requests: DataFrame, concurrency: int) -> DataFrame:
+        if not 1 <= concurrency <= MAX_CONCURRENCY:
+            raise ValueError(f"concurrency must be between 1 and {MAX_CONCURRENCY}, not {concurrency}")
+
         def send_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index, payload in enumerate(batch["_payload"].to_pylist()):
-                    status, body = self.call(path, payload)
+                    try:
+                        (status, body), failure = self.call(path, payload), None
+                    except ServiceError as error:
+                        status, body, failure = None, None, str(error)
                     now = datetime.now(EXCHANGE_ZONE).replace(tzinfo=None)
                     yield (
                         batch.take([index])
                         .append_column("_micros", pa.array([time.time_ns() // 1000]))
+                        .append_column("_failure", pa.array([failure], pa.string()))
                         .append_column("fetched_at", pa.array([now]))
                         .append_column("status", pa.array([status], pa.int32()))
-                        .append_column("body", pa.array([body]))
+                        .append_column("body", pa.array([body], pa.string()))
                     )
+                    if failure:
+                        return
 
-        schema = f"{requests.schema.toDDL()}, _micros bigint, fetched_at timestamp_ntz, status int, body string"
+        added = "_micros bigint, _failure string, fetched_at timestamp_ntz, status int, body string"
+        replies = requests.repartition(concurrency).mapInArrow(send_all, f"{requests.schema.toDDL()}, {added}")
         # Arrival time and task number make ids that are unique and keep growing from run to run.
-        replies = requests.repartition(min(concurrency, 1000)).mapInArrow(send_all, schema)
         numbered = replies.withColumns(
-            {"reply_id": F.expr("_micros * 1000 + spark_partition_id()"), "vendor": F.lit(self.vendor)}
+            {"reply_id": F.expr(f"_micros * {MAX_CONCURRENCY} + spark_partition_id()"), "vendor": F.lit(self.vendor)}
         )
-        return checkpointed(numbered.drop("_payload", "_micros"))
+        answered = checkpointed(numbered.drop("_payload", "_micros"))
+        if failure := answered.where("_failure IS NOT NULL").selectExpr("min_by(_failure, reply_id)").first()[0]:
+            raise ServiceError(failure)
+        return answered.drop("_failure")
