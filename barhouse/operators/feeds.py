@@ -12,9 +12,9 @@ from barhouse.functions.symbols import exchange_of, has_exchange
 from barhouse.operators.latest import latest_per_key
 from barhouse.operators.sizing import is_listed, listed_keys
 
-# A series has this many rows only if its bars were resent many times: they exceed 80 years of trading
-# days, or the minutes of one day.
-CROWDED_DAILY_ROWS = 20_000
+# A series has this many rows only if its bars were resent many times: they far exceed the days of one
+# month, or the minutes of one day.
+CROWDED_DAILY_ROWS = 2_000
 CROWDED_MINUTE_ROWS = 2_000
 
 
@@ -34,27 +34,33 @@ def current_bars(feed: DataFrame, *aggregates: Column) -> DataFrame:
     return bars.withColumn("exchange", exchange_of("symbol"))
 
 
-def split_floods(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def series_counts(feed: DataFrame) -> DataFrame:
+    """The ``count`` of rows per symbol and day, or month for daily bars, and whether that series ``is_crowded``."""
+    period, most = "trunc(time, 'MONTH')", CROWDED_DAILY_ROWS
+    if is_intraday(feed):
+        period, most = "date(time)", CROWDED_MINUTE_ROWS
+    return feed.groupBy("symbol", F.expr(f"{period} AS time")).count().selectExpr("*", f"count > {most} AS is_crowded")
+
+
+def split_floods(feed: DataFrame, crowded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The placeable rows of ordinary symbols, and those of symbols that have a crowded series.
 
-    A quick count of two columns tells them apart now. If too many are crowded to list, all count as such.
+    A quick count of two columns tells them apart now, unless the caller has the ``crowded`` symbols at hand.
+    If too many are crowded to list, all count as such.
     """
-    if is_intraday(feed):
-        crowded = feed.groupBy("symbol", F.expr("date(time)")).count().where(f"count > {CROWDED_MINUTE_ROWS}")
-    else:
-        crowded = feed.groupBy("symbol").count().where(f"count > {CROWDED_DAILY_ROWS}")
+    crowded = series_counts(feed).where("is_crowded") if crowded is None else crowded
     rows, flooding = feed.where(is_placeable()), listed_keys(crowded, ["symbol"])
     floods = F.lit(True) if flooding is None else is_listed(["symbol"], flooding)
     return rows.where(~floods), rows.where(floods)
 
 
-def thin_versions(feed: DataFrame) -> DataFrame:
+def thin_versions(feed: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """The placeable rows, with the symbols that flood the feed reduced to their current bars.
 
     All other rows pass without a shuffle, old versions included. What is left can be grouped by series or
     partition without overloading a task.
     """
-    ordinary, floods = split_floods(feed)
+    ordinary, floods = split_floods(feed, crowded)
     return ordinary.unionByName(latest_per_key(floods, BAR_KEY, ["seq"]))
 
 

@@ -33,10 +33,19 @@ def bars_with_version_counts(feed: DataFrame) -> DataFrame:
 
 
 def revision_log(feed: DataFrame) -> DataFrame:
-    """One row for every measure that a version of a bar changed from the version before it."""
-    versions = feed.where(is_placeable()).withColumns(finite_columns(*MEASURES))
-    slim = versions.select(*BAR_KEY, "seq", *MEASURES, "source", "ingested_at")
-    revised = with_previous(slim, BAR_KEY, ["seq"], ["seq", *MEASURES]).where("previous IS NOT NULL")
+    """One row for every measure that a version of a bar changed from the version before it.
+
+    An ordinary bar's versions meet in one window. Those of a flooding symbol are sorted in slices.
+    """
+    slim = feed.withColumns(finite_columns(*MEASURES)).select(*BAR_KEY, "seq", *MEASURES, "source", "ingested_at")
+    ordinary, floods = split_floods(slim)
+    earlier = ["seq", *MEASURES]
+    paired = ordinary.selectExpr(
+        "*", f"lag(struct({', '.join(earlier)})) OVER (PARTITION BY symbol, time ORDER BY seq) AS previous"
+    )
+    if not floods.isEmpty():
+        paired = paired.unionByName(with_previous(floods, BAR_KEY, ["seq"], earlier))
+    revised = paired.where("previous IS NOT NULL")
     pairs = ", ".join(f"'{name}', previous.{name}, {name}" for name in MEASURES)
     values = revised.selectExpr("*", f"stack({len(MEASURES)}, {pairs}) AS (field, old_value, new_value)")
     return values.where("old_value IS DISTINCT FROM new_value").selectExpr(
