@@ -5,36 +5,64 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from barhouse.jobs.backfill import backfill_daily
 from barhouse.jobs.file_import import import_daily_folder, import_index_folder
-from barhouse.jobs.minute_import import import_minute_folder
+from barhouse.jobs.lake_build import BuildReport, build_lake
+from barhouse.jobs.legacy_migration import migrate_daily_table
+from barhouse.jobs.minute_import import DEFAULT_ARCHIVES_PER_COMMIT, import_minute_folder
 from barhouse.jobs.replay import replay_daily, replay_minutes
 from barhouse.jobs.sync import SyncReport, sync_daily
 from barhouse.jobs.sync_planning import DEFAULT_CHUNK_SIZE
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE
 from barhouse.lake.compaction import compact
-from barhouse.lake.layouts import DAILY_BARS, INDEX_BARS, MINUTE_BARS
+from barhouse.lake.layouts import BAR_LAYOUTS, INGESTION_LOG
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest, parse_day
 from barhouse.lake.table import Lake
+from barhouse.session import session_builder
 from barhouse.sources.service import DEFAULT_CONCURRENCY, DEFAULT_TIMEOUT_SECONDS, HttpService
+from barhouse.sources.tables import SCHEMAS
 
 # The token is read from the environment, so that it stays out of shell histories and process lists.
 TOKEN_VARIABLE = "BARHOUSE_SERVICE_TOKEN"
 
-_COMPACTABLE = {layout.name: layout for layout in (DAILY_BARS, INDEX_BARS, MINUTE_BARS)}
+_BAR_TABLES = sorted({layout.name for layout in BAR_LAYOUTS})
+
+
+def _service(base_url: str, timeout: float) -> HttpService:
+    return HttpService(base_url, os.environ.get(TOKEN_VARIABLE), timeout)
 
 
 def _sync_over_http(spark: SparkSession, base_url: str, timeout: float, **options) -> SyncReport:
     """Fetch daily bars from the live service, save the payloads, and merge the bars into the daily table."""
-    service = HttpService(base_url, os.environ.get(TOKEN_VARIABLE), timeout)
-    return sync_daily(spark, service, keep_raw=True, **options)
+    return sync_daily(spark, _service(base_url, timeout), keep_raw=True, **options)
+
+
+def _backfill_over_http(spark: SparkSession, base_url: str, timeout: float, **options) -> dict[str, int]:
+    """Fetch the days that listed stocks lack in the daily table from the live service, and count the outcomes."""
+    return dict(backfill_daily(spark, _service(base_url, timeout), **options).days.groupBy("outcome").count().collect())
+
+
+def _build_from_folders(spark: SparkSession, replies: str, **folders) -> BuildReport:
+    """Import the daily, index and minute folders, and merge a Parquet table of recorded replies."""
+    return build_lake(spark, replies=spark.read.schema(SCHEMAS["market_replies"]).parquet(replies), **folders)
 
 
-def _compact_table(spark: SparkSession, lake_root: str, table: str) -> dict[str, int]:
-    """Rewrite a table's fragmented partitions as few large sorted files."""
-    files = compact(Lake(spark, lake_root).table(_COMPACTABLE[table]))
-    return files.selectExpr("sum(files_before) AS files_before", "sum(files_after) AS files_after").first().asDict()
+def _totals(rows: DataFrame, *names: str) -> dict[str, int]:
+    return rows.selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in names)).first().asDict()
+
+
+def _migrate(spark: SparkSession, old_root: str, lake_root: str) -> dict[str, int]:
+    """Copy the daily bars of an old lake, whose files mix two schemas, into one typed table."""
+    return _totals(migrate_daily_table(spark, old_root, lake_root), "rows_read", "rows_written", "rows_set_aside")
+
+
+def _compact_table(spark: SparkSession, lake_root: str, table: str) -> dict[str, dict[str, int]]:
+    """Rewrite a table's fragmented partitions as few large sorted files, in whichever layouts it is stored."""
+    lake = Lake(spark, lake_root)
+    tables = [lake.table(INGESTION_LOG)] if table == INGESTION_LOG.name else lake.tables_named(table)
+    return {table.location: _totals(compact(table), "files_before", "files_after") for table in tables}
 
 
 def _adopt_manifest(spark: SparkSession, lake_root: str, text_file: str) -> str:
@@ -55,14 +83,15 @@ def build_parser() -> argparse.ArgumentParser:
         arguments.add_argument("--lake-root", required=True, help="a folder or URI such as s3a://bucket/lake")
         return arguments
 
-    sync = command("sync-daily", _sync_over_http)
-    sync.add_argument("--base-url", required=True, help=f"the service; its token is read from {TOKEN_VARIABLE}")
+    sync, backfill = command("sync-daily", _sync_over_http), command("backfill-daily", _backfill_over_http)
+    for fetch in (sync, backfill):
+        fetch.add_argument("--base-url", required=True, help=f"the service; its token is read from {TOKEN_VARIABLE}")
+        fetch.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE, help="symbols per request")
+        fetch.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="requests in flight")
+        fetch.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds per request")
     sync.add_argument("--start-date", type=parse_day, required=True, help="YYYY-MM-DD or YYYYMMDD")
     sync.add_argument("--end-date", type=parse_day, required=True, help="inclusive")
     sync.add_argument("--symbol-file", help="one symbol per line (default: the A-shares that the service lists)")
-    sync.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE, help="symbols per request")
-    sync.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="requests in flight")
-    sync.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds per request")
     sync.add_argument("--incremental", action="store_true", help="start after the watermark, and move it")
     sync.add_argument("--watermark-location", help="default: under meta/ in the lake")
 
@@ -76,6 +105,9 @@ def build_parser() -> argparse.ArgumentParser:
         importer.add_argument("--strict", action="store_true", help="stop if anything is rejected")
         if job is import_minute_folder:
             importer.add_argument("--part-size", type=int, default=DEFAULT_PART_SIZE, help="rows per file")
+            importer.add_argument(
+                "--archives-per-commit", type=int, default=DEFAULT_ARCHIVES_PER_COMMIT, help="most redone on a restart"
+            )
             importer.add_argument("--manifest-location", help="default: under meta/ in the lake")
 
     for name, job in (("replay-daily", replay_daily), ("replay-minutes", replay_minutes)):
@@ -85,7 +117,13 @@ def build_parser() -> argparse.ArgumentParser:
         replay.add_argument("--first-date", type=parse_day)
         replay.add_argument("--last-date", type=parse_day)
 
-    command("compact", _compact_table).add_argument("--table", choices=_COMPACTABLE, required=True)
+    build = command("build-lake", _build_from_folders)
+    for name in ("--daily-dir", "--index-dir", "--minute-dir", "--replies"):
+        build.add_argument(name, required=True)
+
+    command("migrate-daily", _migrate).add_argument("--old-root", required=True)
+    tables = [*_BAR_TABLES, INGESTION_LOG.name]
+    command("compact", _compact_table).add_argument("--table", choices=tables, required=True)
     command("adopt-manifest", _adopt_manifest).add_argument("--text-file", required=True)
     return parser
 
@@ -94,10 +132,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName("barhouse")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     print(options.pop("job")(spark, **options))

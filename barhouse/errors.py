@@ -13,6 +13,10 @@ class LayoutError(RuntimeError):
     """A table's folder is partitioned differently from the layout it was opened with."""
 
 
+class MigrationError(RuntimeError):
+    """The rows that a migration stored and set aside are not all the rows that it read."""
+
+
 class ServiceError(RuntimeError):
     """The market-data service gave no answer, a bad status or a body that is not JSON."""
 

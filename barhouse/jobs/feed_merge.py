@@ -1,6 +1,5 @@
 """Bring bars from several inputs, spellings and loads into one table."""
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,9 +7,12 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.symbols import standard_symbol
+from barhouse.functions.text import quoted
+from barhouse.lake.bookkeeping import logged_load
 from barhouse.lake.distribution import Written
-from barhouse.lake.table import Table
-from barhouse.operators.feeds import current_bars, is_placeable, thin_versions
+from barhouse.lake.layouts import DAILY_BARS, MINUTE_FEEDS, Layout
+from barhouse.lake.table import Lake, Table
+from barhouse.operators.feeds import current_bars, is_placeable, series_counts, thin_versions
 from barhouse.operators.latest import latest_per_key
 from barhouse.sources import market_bars
 from barhouse.sources.deliveries import DAILY_FILES
@@ -38,34 +40,53 @@ def unify_feeds(staged: DataFrame, archives: DataFrame, replies: DataFrame) -> D
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (rows.withColumn("trust", F.lit(trust)) for trust, rows in enumerate(inputs)),
     )
-    arrival = ["trust", "seq", "path", "member_no", "record_no"]
+    arrival = ["trust", "seq", "reply_id", "path", "member_no", "record_no"]
     bars = latest_per_key(offers, BAR_KEY, arrival, F.expr("bit_count(bit_or(1 << trust)) AS sightings"))
     return bars.withColumn("source", F.get(F.lit(list(FEEDS)), "trust")).drop("trust", "path", "member_no", "record_no")
 
 
-def publish_feed(feed: DataFrame, table: Table) -> Written:
+def merge_minutes(bars: DataFrame, table: Table, feed: str, **options) -> Written:
+    """Merge one of the ``MINUTE_FEEDS`` into the minute table, which remembers every feed that brought a key."""
+    marked = bars.withColumns({"feed": F.lit(feed), "feeds": F.lit(1 << MINUTE_FEEDS.index(feed))})
+    return table.merge(marked, cache=False, carried={"feeds": "bit_or(feeds) OVER {key}"}, **options)
+
+
+def store_feed(feed: DataFrame, table: Table) -> Written:
     """Merge a daily or minute feed into a table. The highest ``seq`` wins, whether it is new or stored.
 
-    Versions are settled in the write's own shuffle, so the feed is neither cached nor shuffled twice.
+    A stored bar from another input has no ``seq``, so it gives way. One count of the feed finds both its flooding
+    symbols and the size of its partitions, and versions are settled in the write's own shuffle.
     """
-    return table.merge(thin_versions(feed), newest_by=["seq"], cache=False)
+    partition, places = table.layout.partition_by, table.layout.derived()
+    series = series_counts(feed).where(is_placeable()).withColumns({name: places[name] for name in partition})
+    sizes = series.groupBy(*partition).agg(
+        F.expr("sum(count) AS count"), F.expr("collect_set(IF(is_crowded, symbol, NULL)) AS crowded")
+    )
+    sizes = checkpointed(sizes.coalesce(1))
+    rows = thin_versions(feed, sizes.selectExpr("explode(crowded) AS symbol"))
+    options = {"newest_by": ["seq"], "counts": sizes.drop("crowded")}
+    if "feeds" in table.layout.columns:
+        return merge_minutes(rows, table, "staged", **options)
+    return table.merge(rows, cache=False, **options)
 
 
-@dataclass(frozen=True)
-class Corrections:
-    """``changes`` has the key, the partition and the ``action``, inserted or updated, of each merged bar."""
+def publish_feed(feed: DataFrame, lake: Lake, layout: Layout) -> Written:
+    """``store_feed`` as a load of the lake, which enters its ingestion log and watermark table."""
+    with logged_load(lake, layout, "staged", feed.where(is_placeable()).select(*BAR_KEY, "seq")):
+        return store_feed(feed, lake.table(layout))
 
-    changes: DataFrame
-    written: Written
 
+def apply_corrections(feed: DataFrame, lake: Lake, load_id: str) -> DataFrame:
+    """Upsert a daily feed's current bars, which replace stored ones whatever their ``seq``.
 
-def apply_corrections(feed: DataFrame, table: Table) -> Corrections:
-    """Upsert a feed's current bars, which replace stored ones whatever their ``seq``, and say what each did."""
-    with cached(table.conform(current_bars(feed))) as bars:
-        stored = table.read_partitions_of(bars).selectExpr(*BAR_KEY, "'updated' AS action")
-        keys = bars.select(*BAR_KEY, *table.layout.partition_by)
-        changes = checkpointed(keys.join(stored, list(BAR_KEY), "left").fillna("inserted", "action"))
-        return Corrections(changes, table.merge(bars, cache=False))
+    Each is stored with ``load_id`` and with whether it ``replaced`` a bar of another load. Returns the partitions
+    that were rewritten, with the ``count`` of bars merged into each.
+    """
+    replaced = "IF(_new, bool_or(NOT _new AND (load_id IS DISTINCT FROM %s OR replaced)) OVER {key}, replaced)"
+    bars = current_bars(feed).withColumns({"load_id": F.lit(load_id), "replaced": F.lit(False)})
+    with cached(bars) as bars, logged_load(lake, DAILY_BARS, "corrections", bars) as counts:
+        lake.table(DAILY_BARS).merge(bars, cache=False, counts=counts, carried={"replaced": replaced % quoted(load_id)})
+    return counts
 
 
 def merge_spellings(feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.errors import EmptyInputError, MalformedInputError
+from barhouse.lake.bookkeeping import logged_load
 from barhouse.lake.distribution import Written
 from barhouse.lake.layouts import DAILY_BARS, INDEX_BARS, REJECTED_RECORDS, Layout
 from barhouse.lake.table import Lake
@@ -54,7 +55,10 @@ def import_files(files: DataFrame, kind: FileKind, lake: Lake, layout: Layout, *
             require_files(files, kind)
         if invalid or unreadable:
             quarantine(records, lake, strict=strict)
-        written = lake.table(layout).merge(valid_records(records).withColumnRenamed("path", "source"), cache=False)
+        bars = valid_records(records).withColumnRenamed("path", "source")
+        failures = archive_failures(records) if unreadable else None
+        with logged_load(lake, layout, kind.load_name, bars, failures) as counts:
+            written = lake.table(layout).merge(bars, cache=False, counts=counts)
     report = ImportReport(scanned, invalid, unreadable, written)
     log.info("imported %s files: %s", kind.dataset, report)
     return report
@@ -66,6 +70,12 @@ def require_files(files: DataFrame, kind: FileKind) -> None:
         raise EmptyInputError(f"there are no .{kind.extension} files of {kind.dataset} bars to import")
 
 
+def archive_failures(records: DataFrame) -> DataFrame:
+    """The unreadable archives among ``records``, as the ingestion log takes them."""
+    message = "concat('delivery ', file_id, ' cannot be unpacked') AS error_message"
+    return records.where("reason = 'archive'").selectExpr("path AS source", message)
+
+
 def quarantine(records: DataFrame, lake: Lake, *, strict: bool = False) -> None:
     """Add the rejected ones among ``records`` to the error table. With ``strict``, stop after that."""
     table = lake.table(REJECTED_RECORDS)

@@ -1,7 +1,7 @@
 """Import a tree of minute archives, skipping those that the manifest already lists."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +10,29 @@ from pyspark.sql import functions as F
 from barhouse.errors import require_positive
 from barhouse.functions.symbols import exchange_of
 from barhouse.functions.text import unique_source_id
-from barhouse.jobs.file_import import quarantine, require_files
+from barhouse.jobs.file_import import archive_failures, quarantine, require_files
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
+from barhouse.lake.bookkeeping import logged_load
+from barhouse.lake.layouts import MINUTE_BARS
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest
 from barhouse.lake.table import Lake
 from barhouse.operators.ordering import with_position
-from barhouse.operators.sizing import MAX_LISTED_KEYS, restrict_to
+from barhouse.operators.sizing import restrict_to
 from barhouse.sources.deliveries import MINUTE_FILES, read_folder
 from barhouse.sources.records import read_records, settle_records, valid_records
 from barhouse.workspace import cached, checkpointed
 
+DEFAULT_ARCHIVES_PER_COMMIT = 1000
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class MinuteImportReport:
-    """The totals of a run. ``archives`` has each file's ``action`` and its own counts."""
+    """The totals of a run. ``archives`` has each file's ``action`` and its own counts.
+
+    ``vacated`` lists the partitions that changed archives no longer fill, which now hold only a marker row.
+    """
 
     archives: DataFrame = field(repr=False)
     imported: int
@@ -35,6 +42,7 @@ class MinuteImportReport:
     rows_scanned: int
     rows_written: int
     files_written: int
+    vacated: DataFrame | None = field(default=None, repr=False)
 
 
 def import_minute_folder(
@@ -44,7 +52,7 @@ def import_minute_folder(
     *,
     part_size: int = DEFAULT_PART_SIZE,
     manifest_location: str | None = None,
-    archives_per_commit: int = MAX_LISTED_KEYS,
+    archives_per_commit: int = DEFAULT_ARCHIVES_PER_COMMIT,
     strict: bool = False,
 ) -> MinuteImportReport:
     """Import the new and changed ZIP archives at any depth under ``input_dir``."""
@@ -75,22 +83,41 @@ def import_minute_files(
     """
     store = ArchiveStore(lake, part_size)
     manifest = Manifest(lake.spark, manifest_location or lake.location(MINUTE_MANIFEST))
-    listing = checkpointed(manifest.check(files))
+    listing, has_history = checkpointed(manifest.check(files)), manifest.exists()
     require_files(listing, MINUTE_FILES)
 
     reports = []
     for share in _commits(listing, archives_per_commit):
-        with cached(minute_records(restrict_to(files, share.where("NOT recorded"), ["path"]))) as records:
-            report = _report(checkpointed(_outcomes(share, records, part_size)))
-            if report.invalid_records or report.unreadable:
-                quarantine(records, lake, strict=strict)
-            if report.imported:
-                imported = report.archives.where("action = 'imported'")
-                store.replace(imported, valid_records(records))
-                manifest.record(imported)
-        log.info("imported minute archives: %s", report)
-        reports.append(report)
-    return reports[0] if len(reports) == 1 else _report(reduce(DataFrame.union, (r.archives for r in reports)))
+        pending = files if archives_per_commit is None and not has_history else _pending(files, share)
+        with cached(minute_records(pending)) as records:
+            reports.append(_commit(share, records, store, manifest, lake, strict))
+        log.info("imported minute archives: %s", reports[-1])
+    if len(reports) == 1:
+        return reports[0]
+    archives, vacated = (reduce(DataFrame.union, parts) for parts in zip(*((r.archives, r.vacated) for r in reports)))
+    return replace(_report(archives), vacated=vacated)
+
+
+def _pending(files: DataFrame, listing: DataFrame) -> DataFrame:
+    return restrict_to(files, listing.where("NOT recorded"), ["path"])
+
+
+def _commit(
+    listing: DataFrame, records: DataFrame, store: ArchiveStore, manifest: Manifest, lake: Lake, strict: bool
+) -> MinuteImportReport:
+    """Write the bars of some archives, then log them, and only then enter the archives in the manifest."""
+    tallies = checkpointed(_tallies(records))
+    report = _report(checkpointed(_outcomes(listing, tallies, store.part_size)))
+    if report.invalid_records or report.unreadable:
+        quarantine(records, lake, strict=strict)
+    imported, bars = report.archives.where("action = 'imported'"), valid_records(records)
+    counts = tallies.where("rows_written > 0").selectExpr(*store.table.layout.partition_by, "rows_written AS count")
+    failures = archive_failures(records) if report.unreadable else None
+    with logged_load(lake, MINUTE_BARS, MINUTE_FILES.load_name, bars, failures):
+        vacated = store.replace(imported, bars, counts) if report.imported else counts.drop("count")
+    if report.imported:
+        manifest.record(imported)
+    return replace(report, vacated=vacated)
 
 
 def _commits(listing: DataFrame, archives_per_commit: int | None) -> list[DataFrame]:
@@ -122,14 +149,20 @@ def _report(archives: DataFrame) -> MinuteImportReport:
     return MinuteImportReport(archives, **totals.first().asDict())
 
 
-def _outcomes(listing: DataFrame, records: DataFrame, part_size: int) -> DataFrame:
-    partitions = records.groupBy("path", F.expr("date(time)"), exchange_of("symbol")).agg(
+def _tallies(records: DataFrame) -> DataFrame:
+    """What each archive brings to each partition. Its rejected records are counted along the way."""
+    place = F.expr("date(time) AS trade_date"), exchange_of("symbol").alias("exchange")
+    tallies = records.groupBy("path", *place).agg(
         F.expr("count_if(reason = 'archive') AS unreadable"),
         F.expr("count_if(reason <> 'archive') AS invalid_records"),
         F.expr("sum(IF(reason IS NULL, copies, 0)) AS rows_parsed"),
         F.expr("count_if(reason IS NULL) AS rows_written"),
     )
-    counts = partitions.groupBy("path").agg(
+    return tallies.withColumn("source", unique_source_id("path"))
+
+
+def _outcomes(listing: DataFrame, tallies: DataFrame, part_size: int) -> DataFrame:
+    counts = tallies.groupBy("path").agg(
         F.expr("sum(unreadable) AS unreadable"),
         F.expr("sum(invalid_records) AS invalid_records"),
         F.expr("sum(rows_parsed) AS rows_parsed"),

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import MEASURES
+from barhouse.jobs.feed_merge import merge_minutes
+from barhouse.lake.bookkeeping import logged_load, merge_and_log
 from barhouse.lake.distribution import Written
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS
 from barhouse.lake.raw import RawReplies
@@ -43,7 +45,8 @@ def replay_daily(
     """
     replies = RawReplies(spark, raw_root).read(market_bars.DAILY, vendor, first_date, last_date)
     bars = market_bars.dated_bars(market_bars.bars_of(market_bars.open_bar_replies(replies, _LINEAGE)))
-    return Lake(spark, lake_root).table(DAILY_BARS).merge(market_bars.with_lineage(market_bars.last_bars(bars)))
+    last = market_bars.with_lineage(market_bars.last_bars(bars))
+    return merge_and_log(Lake(spark, lake_root), DAILY_BARS, "replay", last)
 
 
 def replay_minutes(
@@ -60,8 +63,9 @@ def replay_minutes(
     sent = market_bars.timed_bars(market_bars.bars_of(market_bars.open_bar_replies(replies, _LINEAGE, MEASURES)))
     with cached(market_bars.last_bars(sent, F.expr("count(*) AS copies"))) as bars:
         without_time = bars.where("time IS NULL").selectExpr("coalesce(sum(copies), 0)").first()[0]
-        timed = market_bars.with_lineage(bars.where("time IS NOT NULL"))
-        written = Lake(spark, lake_root).table(MINUTE_BARS).merge(timed, cache=False)
+        lake, timed = Lake(spark, lake_root), market_bars.with_lineage(bars.where("time IS NOT NULL"))
+        with logged_load(lake, MINUTE_BARS, "replay", timed) as counts:
+            written = merge_minutes(timed, lake.table(MINUTE_BARS), "reply", counts=counts)
     if without_time:
         log.warning("%d minute bars under %s have no readable time", without_time, raw_root)
     return MinuteReplayReport(written, without_time)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -10,19 +11,17 @@ from pyspark.sql import functions as F
 
 from barhouse.errors import require_positive
 from barhouse.functions.times import EXCHANGE_ZONE
+from barhouse.jobs.reply_loads import REPLY_COLUMNS, raw_layer, reply_failures, set_failed_replies_aside
 from barhouse.jobs.sync_planning import DEFAULT_CHUNK_SIZE, plan_requests
+from barhouse.lake.bookkeeping import merge_and_log
 from barhouse.lake.distribution import Written
-from barhouse.lake.layouts import DAILY_BARS, FAILED_REPLIES, RAW_REPLIES
-from barhouse.lake.raw import RawReplies
+from barhouse.lake.layouts import DAILY_BARS
 from barhouse.lake.state import DAILY_WATERMARK, Watermark, parse_day
 from barhouse.lake.table import Lake
 from barhouse.sources import market_bars
 from barhouse.sources.sectors import WHOLE_MARKET
 from barhouse.sources.service import DEFAULT_CONCURRENCY, MarketService
 from barhouse.sources.universe import discover_symbols, read_symbol_file
-from barhouse.workspace import cached
-
-REPLY_COLUMNS = ("reply_id", "vendor", "start_date", "end_date", "batch_no", "status", "fetched_at")
 
 log = logging.getLogger(__name__)
 
@@ -75,41 +74,45 @@ def sync_daily(
 
     universe = read_symbol_file(spark, symbol_file) if symbol_file else _listed_symbols(spark, service)
     report = SyncReport()
-    for first, last in _month_spans(start, end, months_per_commit):
-        requests = plan_requests(universe, first, last, chunk_size)
-        report += load_requests(service, requests, lake, concurrency=concurrency, keep_raw=keep_raw, load_id=load_id)
-        if incremental:
-            watermark.advance_to(min(last, datetime.now(EXCHANGE_ZONE).date()))
-        log.info("synced through %s: %s", last, report)
+    with closing(_ReplyLoader(lake, keep_raw, load_id)) as loader:
+        for first, last in _month_spans(start, end, months_per_commit):
+            requests = plan_requests(universe, first, last, chunk_size)
+            report += loader.load(service.fetch_bars(requests, concurrency), universe, first, last)
+            if incremental:
+                watermark.advance_to(min(last, datetime.now(EXCHANGE_ZONE).date()))
+            log.info("synced through %s: %s", last, report)
     return report
 
 
-def load_requests(
-    service: MarketService,
-    requests: DataFrame,
-    lake: Lake,
-    *,
-    concurrency: int = DEFAULT_CONCURRENCY,
-    keep_raw: bool = False,
-    load_id: str | None = None,
-) -> SyncReport:
-    """Send the requests of a sync or a backfill, and merge the bars that they asked for into the daily table."""
-    replies = market_bars.of_period(service.fetch_bars(requests, concurrency), market_bars.DAILY)
-    if keep_raw:
-        RawReplies(lake.spark, lake.location(RAW_REPLIES.folder)).land(replies)
-    with cached(market_bars.open_bar_replies(replies, REPLY_COLUMNS)) as opened:
-        failed_replies = set_failed_replies_aside(opened, lake)
-        bars = _requested_bars(opened, requests).withColumn("load_id", F.lit(load_id))
-        return SyncReport(lake.table(DAILY_BARS).merge(bars), failed_replies)
+class _ReplyLoader:
+    """Merges the replies of one commit after another. A recording, which answers them all, is parsed only once."""
+
+    def __init__(self, lake: Lake, keep_raw: bool, load_id: str | None):
+        self._lake, self._keep_raw, self._load_id = lake, keep_raw, load_id
+        self._replies = self._opened = None
+
+    def load(self, replies: DataFrame, universe: DataFrame, first: date, last: date) -> SyncReport:
+        """Merge the last bar of each of the universe's symbols on each date from ``first`` through ``last``."""
+        failed = 0 if replies is self._replies else self._open(replies)
+        sent = market_bars.bars_of(self._opened.drop("start_date", "end_date", "batch_no", "status"))
+        in_range = market_bars.dated_bars(sent).where(f"time BETWEEN DATE '{first}' AND DATE '{last}'")
+        bars = market_bars.with_lineage(market_bars.last_bars(in_range).join(universe, "symbol", "left_semi"))
+        bars = bars.withColumn("load_id", F.lit(self._load_id))
+        failures = reply_failures(self._opened) if failed else None
+        return SyncReport(merge_and_log(self._lake, DAILY_BARS, "sync", bars, failures), failed)
 
+    def _open(self, replies: DataFrame) -> int:
+        self.close()
+        daily = market_bars.of_period(replies, market_bars.DAILY)
+        if self._keep_raw:
+            raw_layer(self._lake).land(daily)
+        self._replies, self._opened = replies, market_bars.open_bar_replies(daily, REPLY_COLUMNS).persist()
+        return set_failed_replies_aside(self._opened, self._lake)
 
-def set_failed_replies_aside(opened: DataFrame, lake: Lake) -> int:
-    """Record the failed ones among replies opened with ``REPLY_COLUMNS``, and return their number."""
-    table, failed = lake.table(FAILED_REPLIES), opened.where("failure IS NOT NULL")
-    if count := failed.count():
-        table.append_new(failed)
-        log.warning("%d replies failed; see %s", count, table.location)
-    return count
+    def close(self) -> None:
+        """Release the parsed replies."""
+        if self._opened is not None:
+            self._opened.unpersist()
 
 
 def _listed_symbols(spark: SparkSession, service: MarketService) -> DataFrame:
@@ -123,13 +126,3 @@ def _month_spans(start: date, end: date, months: int) -> Iterator[tuple[date, da
         following = date(year, month_index + 1, 1)
         yield start, min(end, following - timedelta(days=1))
         start = following
-
-
-def _requested_bars(opened: DataFrame, requests: DataFrame) -> DataFrame:
-    """The last bar of each symbol and date that some request covers."""
-    sent = market_bars.bars_of(opened.drop("start_date", "end_date", "batch_no", "status"))
-    bars = market_bars.last_bars(market_bars.dated_bars(sent)).selectExpr("*", "trunc(time, 'MONTH') AS span")
-    asked = requests.selectExpr(
-        "explode(stock_codes) AS symbol", "trunc(start_date, 'MONTH') AS span", "start_date", "end_date"
-    )
-    return market_bars.with_lineage(bars.join(asked, ["symbol", "span"]).where("time BETWEEN start_date AND end_date"))

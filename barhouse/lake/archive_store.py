@@ -5,26 +5,30 @@ from pyspark.sql import DataFrame
 from barhouse.errors import require_positive
 from barhouse.functions.text import unique_source_id
 from barhouse.lake.distribution import distribute, measure, partition_counts
-from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS
+from barhouse.lake.layouts import ARCHIVE_PARTITIONS, ARCHIVED_MINUTE_BARS, VACATED_PARTITIONS
 from barhouse.lake.table import Lake
 from barhouse.operators.sizing import restrict_to
 from barhouse.workspace import checkpointed
 
 DEFAULT_PART_SIZE = 200_000
 
+_PARTITION = list(ARCHIVED_MINUTE_BARS.partition_by)
+
 
 class ArchiveStore:
     """The table ``ARCHIVED_MINUTE_BARS``.
 
     When a new delivery has no bars for a partition that the old one filled, that partition is overwritten
     with a single marker row whose symbol is null. The old files then go in the same commit as the rest of
-    the replacement, and nothing has to be deleted by path. ``read`` leaves the markers out.
+    the replacement, and nothing has to be deleted by path. ``read`` leaves the markers out, and
+    ``VACATED_PARTITIONS`` lists where they were put.
     """
 
     def __init__(self, lake: Lake, part_size: int = DEFAULT_PART_SIZE):
         require_positive(part_size=part_size)
         self.table = lake.table(ARCHIVED_MINUTE_BARS)
         self.part_size = part_size
+        self._ledger, self._vacated = lake.table(ARCHIVE_PARTITIONS), lake.table(VACATED_PARTITIONS)
 
     def read(self) -> DataFrame:
         """The bars of all archives. A symbol and time occurs once for each archive that holds it."""
@@ -32,21 +36,34 @@ class ArchiveStore:
 
     def vacated_partitions(self) -> DataFrame:
         """The partitions that hold only a marker, whose folders a clean-up may drop."""
-        return self.table.read().where("symbol IS NULL").select(*ARCHIVED_MINUTE_BARS.partition_by)
+        once_vacated = self._vacated.read().select(_PARTITION)
+        return self.table.read_partitions_of(once_vacated).where("symbol IS NULL").select(_PARTITION)
 
-    def replace(self, archives: DataFrame, bars: DataFrame) -> None:
-        """Make ``bars`` the only rows of each ``path`` in ``archives``.
+    def replace(self, archives: DataFrame, bars: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        """Make ``bars`` the only rows of each ``path`` in ``archives``, and return the partitions that they vacate.
 
         A bar's ``source`` is the ``unique_source_id`` of its path. Both tables are read more than once.
+        ``counts`` are the bars' ``partition_counts``, if the caller has them at hand.
         """
-        layout, partition = self.table.layout, list(self.table.layout.partition_by)
-        rows = self.table.conform(bars)
+        layout, rows = self.table.layout, self.table.conform(bars)
+        counts = checkpointed(partition_counts(rows, layout)) if counts is None else counts
+        vacated = counts.select(_PARTITION).limit(0)
         self.table.recover()
         if self.table.exists():
             sources = archives.select(unique_source_id("path").alias("source"))
-            filled = restrict_to(self.read(), sources, ["source"]).select(partition).distinct()
-            vacated = checkpointed(filled.join(rows.select(partition).distinct(), partition, "left_anti"))
-            rows = rows.unionByName(vacated, allowMissingColumns=True)
-        size = measure(partition_counts(rows, layout))
+            earlier = restrict_to(self._filled_partitions(), sources, ["source"]).distinct()
+            vacated = checkpointed(earlier.join(counts, _PARTITION, "left_anti"))
+            self._vacated.append_new(vacated)
+        size = measure(counts.union(vacated.selectExpr("*", "1L")))
         if size.rows:
+            # The ledger is written first, so that it knows a partition even if the run dies after filling it.
+            self._ledger.append(counts)
+            rows = rows.unionByName(vacated, allowMissingColumns=True)
             self.table.write(distribute(rows, layout, size, self.part_size), "overwrite", self.part_size)
+        return vacated
+
+    def _filled_partitions(self) -> DataFrame:
+        """The ledger that spares a replacement from listing the table. A table without one is listed once."""
+        if not self._ledger.exists():
+            self._ledger.append(self.table.read().select(_PARTITION).distinct())
+        return self._ledger.read().select(_PARTITION)

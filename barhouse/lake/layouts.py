@@ -19,7 +19,8 @@ class Layout:
 
     ``schema`` lists all columns, partition columns included. Files are sorted by ``key``, which is unique
     within a partition unless the table is only appended to. ``derived`` gives the columns that are
-    computed from the others on every write.
+    computed from the others on every write. If ``folder`` already holds a table that is partitioned in
+    another way, the table lives in ``spare_folder``.
     """
 
     folder: str
@@ -29,6 +30,7 @@ class Layout:
     derived: Callable[[], Mapping[str, Column]] = dict
     file_format: str = "parquet"
     rows_per_file: int = 5_000_000
+    spare_folder: str | None = None
 
     @property
     def name(self) -> str:
@@ -77,13 +79,16 @@ _DAILY = ("trade_date", "exchange")
 _MINUTE_ROWS_PER_FILE = 12_000_000
 
 # One schema serves every way that daily bars arrive, and prices are stored unadjusted. Where a loader
-# knows them, `seq` is the bar's arrival number, `load_id` the load that wrote it, and `sightings` the
-# number of inputs that held it.
+# knows them, `seq` is the bar's number in the staged feed and `reply_id` the reply that it came in. The two
+# are never compared: between different inputs, the later load wins. `load_id` names that load, `replaced`
+# says whether it was a correction, and `sightings` counts the inputs that held the bar. `support` and
+# `overruled` record a vote among vendors.
 DAILY_BARS = Layout(
     "curated/daily_bars",
     f"""symbol string, time date, {doubles(*DAILY_FILES.measures, "settle", "open_interest")},
-        suspended boolean, source string, ingested_at timestamp_ntz, seq bigint, load_id string,
-        sightings bigint, exchange string, year string, month string""",
+        suspended boolean, source string, ingested_at timestamp_ntz, seq bigint, reply_id bigint,
+        load_id string, replaced boolean, sightings bigint, support bigint, overruled boolean,
+        exchange string, year string, month string""",
     BAR_KEY,
     _MONTHLY,
     lambda: _by_month() | {"suspended": F.expr("is_paused = 1")},
@@ -98,19 +103,25 @@ INDEX_BARS = Layout(
     _by_month,
 )
 
+# The inputs that bring bars, from the least trusted for minute bars to the most.
+MINUTE_FEEDS = ("archive", "reply", "staged")
+
+# Minute bars merged from replies and the staged feed. `feed` names the input of the stored bar, and `feeds`
+# has a bit, by position in MINUTE_FEEDS, for each input that ever brought its key.
 MINUTE_BARS = Layout(
     "curated/minute_bars_1m",
     f"""symbol string, time timestamp_ntz, bar_minute_key string, {doubles(*MEASURES, "vwap")},
-        trade_count bigint, source string, ingested_at timestamp_ntz, seq bigint,
-        trade_date date, exchange string""",
+        trade_count bigint, source string, ingested_at timestamp_ntz, seq bigint, reply_id bigint,
+        feed string, feeds int, trade_date date, exchange string""",
     BAR_KEY,
     _DAILY,
     lambda: _by_day() | {"bar_minute_key": minute_key("time"), "vwap": vwap()},
     rows_per_file=_MINUTE_ROWS_PER_FILE,
+    spare_folder="curated/minute_bars_1m_merged",
 )
 
-# The minute table of a lake that is fed by archives. Each archive has folders of its own, so that it can
-# be replaced alone. A lake holds this layout or MINUTE_BARS, never both.
+# Minute bars from archives. Each archive has folders of its own, so that it can be replaced alone. In a lake
+# with both kinds of minute bars, the kind that came second has its spare folder.
 ARCHIVED_MINUTE_BARS = Layout(
     MINUTE_BARS.folder,
     f"""symbol string, time timestamp_ntz, {doubles(*MINUTE_FILES.measures)}, path string, file_id bigint,
@@ -119,14 +130,18 @@ ARCHIVED_MINUTE_BARS = Layout(
     (*_DAILY, "source"),
     _by_day,
     rows_per_file=_MINUTE_ROWS_PER_FILE,
+    spare_folder="curated/minute_bars_1m_archived",
 )
 
+BAR_LAYOUTS = (DAILY_BARS, INDEX_BARS, MINUTE_BARS, ARCHIVED_MINUTE_BARS)
+
 
 def resampled_minute_bars(minutes: int) -> Layout:
     """The table of bars that are ``minutes`` wide."""
     schema = f"""symbol string, time timestamp_ntz, {doubles(*MEASURES)}, bar_count bigint,
         trade_date date, exchange string"""
-    return replace(MINUTE_BARS, folder=f"curated/minute_bars_{minutes}m", schema=schema, derived=_by_day)
+    folder = f"curated/minute_bars_{minutes}m"
+    return replace(MINUTE_BARS, folder=folder, schema=schema, derived=_by_day, spare_folder=None)
 
 
 def period_bars(period: str) -> Layout:
@@ -188,11 +203,13 @@ INSTRUMENTS = Layout(
     by_market,
 )
 
+# Only appended to. `digest` stands for what a load brought, so that a rerun can tell that it is logged.
 INGESTION_LOG = Layout(
     "meta/ingestion_log",
-    """table_name string, partition_key string, source string, row_count bigint, min_time timestamp_ntz,
-       max_time timestamp_ntz, status string, error_message string, ingested_at timestamp_ntz""",
-    ("partition_key", "source"),
+    """load_no int, digest bigint, table_name string, partition_key string, source string, row_count bigint,
+       new_rows bigint, min_time timestamp_ntz, max_time timestamp_ntz, watermark timestamp_ntz, status string,
+       error_message string, ingested_at timestamp_ntz""",
+    ("digest", "partition_key", "source"),
     ("table_name",),
 )
 
@@ -207,6 +224,23 @@ MINUTE_DELIVERIES = Layout(
     "meta/ingestion/minute_deliveries", "path string, file_id bigint, batch_no bigint", ("path",), ("batch_no",)
 )
 
+# Every partition that an archive has ever filled, and those that it has since left empty.
+ARCHIVE_PARTITIONS = Layout(
+    "meta/ingestion/archive_partitions",
+    "source string, trade_date date, exchange string, year string",
+    ("source", *_DAILY),
+    ("year",),
+    lambda: {"year": year_key("trade_date")},
+)
+VACATED_PARTITIONS = replace(ARCHIVE_PARTITIONS, folder="meta/ingestion/vacated_partitions")
+
+UNMIGRATED_ROWS = Layout(
+    "meta/errors/unmigrated_rows",
+    "file string, row_no bigint, folder string, symbol string, time_text string, reason string",
+    ("file", "row_no"),
+    ("reason",),
+)
+
 UNPUBLISHED_MINUTES = Layout(
     "meta/errors/unpublished_minutes",
     f"{SCHEMAS['minute_feed']}, arrival_month date",
@@ -227,7 +261,7 @@ FAILED_REPLIES = Layout(
     "meta/errors/failed_replies",
     """reply_id bigint, vendor string, start_date date, end_date date, batch_no int, status int,
        failure string, fetched_at timestamp_ntz, fetch_month date""",
-    ("reply_id",),
+    ("reply_id", "fetched_at"),
     ("fetch_month",),
     lambda: {"fetch_month": F.expr("trunc(fetched_at, 'MONTH')")},
 )

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.functions.bars import BAR_KEY
+from barhouse.functions.bars import BAR_KEY, MEASURES
 from barhouse.functions.symbols import exchanges_named
 from barhouse.functions.text import is_one_of
 from barhouse.functions.times import EXCHANGE_ZONE
-from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS
-from barhouse.lake.table import Table
+from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, MINUTE_BARS, MINUTE_FEEDS
+from barhouse.lake.table import Lake, Table
 from barhouse.operators.latest import latest_per_key
 
 Names = Sequence[str] | None
@@ -70,6 +71,27 @@ def read_minutes(
     )
 
 
+def read_all_minutes(
+    lake: Lake, start: datetime = datetime.min, end: datetime = datetime.max, symbols: Names = None
+) -> DataFrame:
+    """One bar per symbol and time from all the minute bars of a lake: imported, replayed and published ones.
+
+    Replayed and published bars correct the imported history, and the later load wins between those two. ``feed``
+    names the winner's input, ``origin`` is its archive, vendor or source, and ``feed_count`` counts the inputs
+    that brought the key.
+    """
+    key = ["trade_date", "exchange", *BAR_KEY]
+    tables = {layout: lake.table(layout) for layout in (ARCHIVED_MINUTE_BARS, MINUTE_BARS)}
+    archived, merged = (read_minutes(table, start, end, symbols) for table in tables.values())
+    bars = merged.selectExpr(*key, *MEASURES, "feed", "source AS origin", "feeds", "1 AS trust").union(
+        archived.selectExpr(*key, *MEASURES, f"'{MINUTE_FEEDS[0]}'", "path", "1", "0")
+    )
+    if all(table.exists() for table in tables.values()):
+        bars = latest_per_key(bars, key, ["trust"], F.expr("bit_or(feeds) AS seen")).withColumn("feeds", F.col("seen"))
+    place = ("symbol", "exchange", "time", "trade_date")
+    return bars.selectExpr(*place, *MEASURES, "feed", "origin", "bit_count(feeds) AS feed_count")
+
+
 def read_trade_day(table: Table, day: date, exchanges: Names = None) -> DataFrame:
     """All bars of a minute table on one date."""
     return _bars_of(table, None, exchanges, trade_date=[str(day)]).where(f"trade_date = DATE '{day}'")

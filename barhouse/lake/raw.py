@@ -22,14 +22,25 @@ class RawReplies:
         self.table = Table(spark, raw_root, RAW_REPLIES)
 
     def land(self, replies: DataFrame) -> None:
-        """Save the good bar replies that are not saved yet. A body without content is saved as JSON null."""
+        """Save the good bar replies that are not saved yet. A body without content is saved as JSON null.
+
+        Replies that already have their ``failure`` are not parsed again.
+        """
         fresh = replies.selectExpr("*", "period AS type", "end_date AS trade_date")
         if self.table.exists():
-            fresh = fresh.join(restrict_to(self.table.read(), fresh, ["trade_date"]), "reply_id", "left_anti")
-        keep = [name for name in fresh.columns if name in RAW_REPLIES.columns or name == "body"]
-        good = with_failure(fresh, keep).where("failure IS NULL").replace(RAW_TYPES, subset="type")
+            # Different recordings may use the same ids.
+            saved = restrict_to(self.table.read(), fresh, ["trade_date"])
+            fresh = fresh.join(saved, ["reply_id", "fetched_at"], "left_anti")
+        if "failure" not in fresh.columns:
+            fresh = with_failure(fresh, [name for name in fresh.columns if name in (*RAW_REPLIES.columns, "body")])
+        good = fresh.where("failure IS NULL").replace(RAW_TYPES, subset="type")
         self.table.append(good.selectExpr("*", r"IF(body RLIKE r'(?U)\S', body, 'null') AS payload"))
 
+    def stream(self, period: str, files_per_batch: int | None = None) -> DataFrame:
+        """The payloads of one period as a stream of replies, from the first that was saved on."""
+        saved = self.table.read_stream(files_per_batch).where(F.col("type") == RAW_TYPES.get(period, period))
+        return _as_replies(of_period(saved.fillna("", "vendor"), period))
+
     def read(
         self,
         period: str | None = None,
@@ -47,4 +58,8 @@ class RawReplies:
             saved = saved.where(F.col("trade_date") >= first_date)
         if last_date is not None:
             saved = saved.where(F.col("trade_date") <= last_date)
-        return saved.selectExpr("* EXCEPT (payload)", "200 AS status", "payload AS body")
+        return _as_replies(saved)
+
+
+def _as_replies(saved: DataFrame) -> DataFrame:
+    return saved.selectExpr("* EXCEPT (payload)", "200 AS status", "payload AS body")

@@ -49,9 +49,13 @@ class Manifest:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        """Whether anything has been recorded yet."""
+        return storage.exists(self.spark, self.location)
+
     def keys(self) -> DataFrame:
         """The recorded ``manifest_key`` values; none if there is no manifest yet."""
-        if not storage.exists(self.spark, self.location):
+        if not self.exists():
             return self.spark.sql("SELECT '' AS manifest_key LIMIT 0")
         return self.spark.read.schema("manifest_key string").parquet(self.location)
 

@@ -10,14 +10,15 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barhouse import storage
 from barhouse.errors import LayoutError, require_positive
 from barhouse.lake.distribution import Written, distribute, measure, partition_counts
-from barhouse.lake.layouts import Layout
+from barhouse.lake.layouts import BAR_LAYOUTS, Layout
 from barhouse.lake.recovery import finish_interrupted_swaps
 from barhouse.operators.latest import top_per_key
-from barhouse.operators.sizing import is_listed, listed_keys, semi_join
+from barhouse.operators.sizing import is_listed, listed_keys, restrict_to, semi_join
 from barhouse.workspace import cached, checkpointed, fresh_location
 
 ROW_GROUP_ROWS = 131_072
@@ -48,13 +49,17 @@ class Table:
         """Whether the table has a partition."""
         return any("=" in name for name in storage.names_in(self.spark, self.location))
 
-    def check_layout(self) -> None:
-        """Raise ``LayoutError`` if the folder is partitioned in another way, going by its first partition."""
+    def stored_partitioning(self) -> tuple[str, ...]:
+        """The partition columns that the folder's first partition shows; none if it holds no file."""
         folder, found = self.location, []
         while "=" in (name := next((n for n in storage.names_in(self.spark, folder) if n[0] not in "._"), "")):
             folder += f"/{name}"
             found.append(name.partition("=")[0])
-        if name and found and tuple(found) != self.layout.partition_by:
+        return tuple(found) if name else ()
+
+    def check_layout(self) -> None:
+        """Raise ``LayoutError`` if the folder is partitioned in another way."""
+        if (found := self.stored_partitioning()) not in ((), self.layout.partition_by):
             raise LayoutError(f"{self.location} is partitioned by {found}, not by {self.layout.partition_by}")
 
     def read(self, near: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
@@ -72,10 +77,16 @@ class Table:
         stored = self.spark.read.load(pattern, self.layout.file_format, self.layout.schema, **options)
         return stored.selectExpr(*self.layout.columns)
 
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of a table that is only appended to, as a stream. Its folder must exist."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        options = _FORMAT_OPTIONS[self.layout.file_format] | limit
+        return self.spark.readStream.load(self.location, self.layout.file_format, self.layout.schema, **options)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` name, ready to be rewritten."""
+        """The stored rows of the partitions that ``rows`` name, or name the start of, ready to be rewritten."""
         self.recover()
-        partition = self.layout.partition_by
+        partition = [name for name in self.layout.partition_by if name in rows.columns]
         touched = listed_keys(rows, partition) if self.exists() else []
         if touched is None:
             return semi_join(self.read(), rows, partition)
@@ -110,27 +121,51 @@ class Table:
                 self.write(distribute(rows, self.layout, size, part_size), "overwrite", part_size)
             return size.new
 
-    def merge(self, rows: DataFrame, *, newest_by: Sequence[str] = (), cache: bool = True) -> Written:
+    def merge(
+        self,
+        rows: DataFrame,
+        *,
+        newest_by: Sequence[str] = (),
+        cache: bool = True,
+        counts: DataFrame | None = None,
+        carried: Mapping[str, str] | None = None,
+    ) -> Written:
         """Upsert ``rows``, rewriting only the partitions that they fall in.
 
         Of a key's rows, new and stored, the greatest in ``newest_by`` wins whole, and a new one wins a tie.
         Without ``newest_by``, ``rows`` must hold each key once. Merging the same rows again changes nothing.
+
+        ``counts`` are the rows' ``partition_counts``, if the caller has them at hand. ``carried`` gives SQL for
+        columns that take something over from stored rows. It may use ``_new``, and ``{key}`` for the window of
+        a key's rows.
         """
         with (cached if cache else nullcontext)(self.conform(rows)) as rows:
-            counts = partition_counts(rows, self.layout)
-            if self.exists():
-                counts = checkpointed(counts)
-            stored = self.read_partitions_of(counts)
-            size = measure(counts, partition_counts(stored, self.layout))
+            self.recover()
+            has_rows, candidates = self.exists(), rows.selectExpr("*", "true AS _new")
+            if counts is None:
+                counts = partition_counts(rows, self.layout)
+                counts = checkpointed(counts) if has_rows else counts
+            if has_rows:
+                stored = self.read_partitions_of(counts)
+                size = measure(counts, partition_counts(stored, self.layout))
+                candidates = candidates.union(stored.selectExpr("*", "false AS _new"))
+            else:
+                size, carried = measure(counts), None
             if size.rows:
-                both = rows.selectExpr("*", "true AS _new").union(stored.selectExpr("*", "false AS _new"))
                 # The writer's own shuffle brings a key's rows together, so stored rows move only once.
-                precedence = [f"{name} DESC" for name in (*newest_by, "_new")]
-                dealt = distribute(both, self.layout, size)
-                merged = top_per_key(dealt, self.layout.sort_order, precedence, 1, "_place")
-                self.write(merged.drop("_new", "_place"), "overwrite")
+                dealt = distribute(candidates, self.layout, size)
+                winners = self._winners(dealt, newest_by, carried or {}) if has_rows or newest_by else dealt
+                self.write(winners.drop("_new"), "overwrite")
             return size.new
 
+    def _winners(self, rows: DataFrame, newest_by: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
+        key, precedence = self.layout.sort_order, [f"{name} DESC" for name in (*newest_by, "_new")]
+        window = f"""(PARTITION BY {", ".join(key)} ORDER BY {", ".join(precedence)}
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+        if carried:
+            rows = rows.withColumns({name: F.expr(value.format(key=window)) for name, value in carried.items()})
+        return top_per_key(rows, key, precedence, 1, "_place").drop("_place")
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, in one pass. Adaptive execution splits partitions that are too large."""
         self.write(self.conform(rows).hint("rebalance", *self.layout.partition_by), "append")
@@ -138,7 +173,9 @@ class Table:
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
         if self.exists():
-            rows = self.conform(rows).join(self.read(), list(self.layout.sort_order), "left_anti")
+            rows = checkpointed(self.conform(rows))
+            nearby = restrict_to(self.read_partitions_of(rows), rows, self.layout.key[:1])
+            rows = rows.join(nearby, list(self.layout.sort_order), "left_anti")
         self.append(rows)
 
     def write(self, rows: DataFrame, mode: str, part_size: int | None = None) -> None:
@@ -171,4 +208,13 @@ class Lake:
         return f"{self.root.rstrip('/')}/{path}"
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, self.location(layout.folder), layout)
+        """The table of a layout: in its own folder, unless another layout came first there."""
+        table = Table(self.spark, self.location(layout.folder), layout)
+        if layout.spare_folder and table.stored_partitioning() not in ((), layout.partition_by):
+            return Table(self.spark, self.location(layout.spare_folder), layout)
+        return table
+
+    def tables_named(self, name: str) -> list[Table]:
+        """The stored bar tables of a name. Minute bars may have two: the merged one and the archived one."""
+        tables = (self.table(layout) for layout in BAR_LAYOUTS if layout.name == name)
+        return [table for table in tables if table.exists()]

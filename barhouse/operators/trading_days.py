@@ -15,7 +15,8 @@ class TradingCalendar:
     """
 
     def __init__(self, days: Iterable[date]):
-        text = ",".join(day.isoformat() for day in sorted(set(days)))
+        self._dates = sorted(set(days))
+        text = ",".join(day.isoformat() for day in self._dates)
         self._days = f"CAST(array_remove(split('{text}', ','), '') AS ARRAY<DATE>)"
 
     @classmethod
@@ -23,6 +24,10 @@ class TradingCalendar:
         """The calendar of the dates on which any symbol has a bar."""
         return cls(daily_bars.select("time").distinct().agg(F.collect_list("time")).first()[0])
 
+    def bounds(self) -> tuple[date, date]:
+        """The first and the last trading day. An empty calendar ends before it starts."""
+        return (self._dates[0], self._dates[-1]) if self._dates else (date.max, date.min)
+
     def days_between(self, start: str, end: str) -> Column:
         """The array of trading days from ``start`` up to but excluding ``end``. Null is no bound."""
         inside = f"({start} IS NULL OR _day >= {start}) AND ({end} IS NULL OR _day < {end})"

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.functions.bars import MEASURES, PRICES
-from barhouse.jobs.feed_merge import publish_feed
+from barhouse.jobs.feed_merge import store_feed
 from barhouse.lake import queries
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS, Layout
 from barhouse.lake.table import Lake, Table
@@ -19,7 +19,7 @@ _MINUTE_COLUMNS = ("symbol", "exchange", "time", *MEASURES, "trade_count")
 
 def _stored(spark: SparkSession, data_dir: str, feed: str, layout: Layout) -> Table:
     table = Lake.empty(spark).table(layout)
-    publish_feed(read_table(spark, data_dir, feed), table)
+    store_feed(read_table(spark, data_dir, feed), table)
     return table
 
 

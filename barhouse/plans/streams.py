@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.bars import MEASURES
+from barhouse.jobs.reply_loads import land_replies
 from barhouse.lake.archive_store import ArchiveStore
 from barhouse.lake.bookkeeping import summarize_bars
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS
@@ -55,11 +56,14 @@ FROM {sql.MINUTES}"""
 
 
 def stream_daily_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table and its watermark after all the service's replies have landed."""
-    lake = _streamed(spark, data_dir, "market_replies", publishing.publish_daily_replies)
+    """The daily table and its watermark after all the service's replies have landed in the raw layer."""
+    lake = Lake.empty(spark)
+    for load in inputs.in_two_loads(read_table(spark, data_dir, "market_replies"), ARRIVAL_ORDER["market_replies"]):
+        land_replies(load, lake)
+        publishing.publish_raw_daily(lake).awaitTermination()
     watermark = Watermark(spark, lake.location(STREAMED_DAILY_WATERMARK)).read()
     bars = lake.table(DAILY_BARS).read()
-    named = bars.selectExpr("symbol", "exchange", "time", *MEASURES, "seq AS reply_id", "sightings AS reply_count")
+    named = bars.selectExpr("symbol", "exchange", "time", *MEASURES, "reply_id", "sightings AS reply_count")
     return named.withColumn("watermark", F.lit(watermark).cast("date"))
 
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.functions.bars import MEASURES
+from barhouse.functions.bars import BAR_KEY, MEASURES
 from barhouse.functions.times import day_key
-from barhouse.jobs import sync, sync_planning
+from barhouse.jobs import backfill, derived_tables, feed_merge, sync, sync_planning
 from barhouse.lake.layouts import DAILY_BARS
 from barhouse.lake.state import DAILY_WATERMARK, Watermark
 from barhouse.lake.table import Lake
@@ -19,12 +19,12 @@ from barhouse.sources.universe import discover_symbols, read_symbol_file
 
 SYNCED_COLUMNS = ("symbol", "exchange", "time", *MEASURES, "settle", "open_interest")
 
-# Recorded replies are scanned once per commit and can't fail halfway, so a year is committed at a time.
+# A recording can't fail halfway, so nothing is gained by committing less than a year at a time.
 _MONTHS_PER_COMMIT = 12
 
 
-def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
-    return RecordedService(read_table(spark, data_dir, "market_replies"), read_table(spark, data_dir, "sector_replies"))
+def _recorded_service(spark: SparkSession, data_dir: str, replies: str = "market_replies") -> RecordedService:
+    return RecordedService(read_table(spark, data_dir, replies), read_table(spark, data_dir, "sector_replies"))
 
 
 def sync_daily(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-03-27") -> DataFrame:
@@ -164,6 +164,16 @@ SELECT strftime(min(day), '%Y%m%d') AS start_date, strftime(max(day), '%Y%m%d')
 FROM numbered GROUP BY month, batch_no"""
 
 
+def backfill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day that a listed stock lacks in the daily feed, with what a backfill from recorded replies made of it."""
+    lake = Lake.empty(spark)
+    feed_merge.publish_feed(read_table(spark, data_dir, "daily_feed"), lake, DAILY_BARS)
+    derived_tables.upsert_instruments(read_table(spark, data_dir, "instruments"), lake)
+    days = backfill.backfill_daily(spark, _recorded_service(spark, data_dir, "backfill_replies"), lake.root).days
+    added = lake.table(DAILY_BARS).read().where("reply_id IS NOT NULL").select(*BAR_KEY, "reply_id", *MEASURES)
+    return days.join(added, list(BAR_KEY), "left")
+
+
 def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each incremental sync may move its watermark, given the replies that it got."""
     runs, replies = read_table(spark, data_dir, "sync_runs"), read_table(spark, data_dir, "market_replies")

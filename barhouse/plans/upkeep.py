@@ -1,13 +1,14 @@
 """Merges, file layout and bookkeeping of the lake's tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY, MEASURES, PRICES
-from barhouse.jobs import feed_merge
-from barhouse.lake import bookkeeping, compaction
+from barhouse.jobs import feed_merge, lake_build, minute_import, replay, reply_loads, vendor_resolution
+from barhouse.lake import bookkeeping, compaction, queries
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE
 from barhouse.lake.layouts import DAILY_BARS, INGESTION_LOG, MINUTE_BARS, UNMAPPED_SYMBOLS, WATERMARKS
 from barhouse.lake.table import Lake
@@ -15,7 +16,8 @@ from barhouse.operators.feeds import is_placeable
 from barhouse.operators.lookup import join_lookup
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
-from barhouse.sources.deliveries import DAILY_FILES
+from barhouse.sources import market_bars
+from barhouse.sources.deliveries import DAILY_FILES, MINUTE_FILES
 from barhouse.sources.tables import read_table
 
 DAILY_MEASURES = (*PRICES, "pre_close", "volume", "amount", "adj_factor")
@@ -35,21 +37,54 @@ def unify_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().selectExpr(*columns, "source AS feed", "int(sightings) AS feed_count")
 
 
+def build_logged_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingestion log after a lake was built from all delivered files and the service's daily replies.
+
+    Each row is what one of the four loads brought to one partition, and where the table's watermark then stood.
+    """
+    lake = Lake.empty(spark)
+    lake_build.load_all(inputs.import_folders(spark, data_dir), read_table(spark, data_dir, "market_replies"), lake)
+    load_no = F.array_position(F.lit(list(lake_build.BUILD_LOADS)), F.col("source")).cast("int").alias("load_no")
+    entries = lake.table(INGESTION_LOG).read().where("status = 'ok'")
+    return entries.select(
+        load_no, "table_name", "partition_key", "row_count", "new_rows", "min_time", "max_time", "watermark"
+    )
+
+
+def consolidate_minute_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All minute bars of one compacted lake into which archives, replies and the staged feed were loaded."""
+    lake = Lake.empty(spark)
+    minute_import.import_minute_files(inputs.delivered_files(spark, data_dir, MINUTE_FILES), lake)
+    raw = reply_loads.raw_layer(lake)
+    raw.land(market_bars.of_period(read_table(spark, data_dir, "market_replies"), market_bars.ONE_MINUTE))
+    replay.replay_minutes(spark, raw.table.location, lake.root)
+    feed_merge.publish_feed(read_table(spark, data_dir, "minute_feed"), lake, MINUTE_BARS)
+    for table in lake.tables_named(MINUTE_BARS.name):
+        compaction.compact(table)
+    return queries.read_all_minutes(lake)
+
+
+def resolve_vendor_bars(spark: SparkSession, data_dir: str, preferred: Sequence[str] = ()) -> DataFrame:
+    """The daily table when each bar is the one whose close most vendors agree on, with how the vote went."""
+    lake = Lake.empty(spark)
+    recordings = [read_table(spark, data_dir, name) for name in ("market_replies", "backfill_replies")]
+    vendor_resolution.resolve_vendors(recordings, lake, preferred)
+    vote = ("support", "sightings AS vendor_count", "sightings > 1 AND support < sightings AS disputed", "overruled")
+    return lake.table(DAILY_BARS).read().selectExpr(*BAR_KEY, "source", "reply_id", *MEASURES, *vote)
+
+
 def merge_daily_corrections(spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1)) -> DataFrame:
     """Store the daily bars that arrived before ``since``, merge the later ones, and show what that did."""
     feed = read_table(spark, data_dir, "daily_feed")
-    table = Lake.empty(spark).table(DAILY_BARS)
-    is_early = F.expr(f"ingested_at < TIMESTAMP_NTZ '{since}'")
-    feed_merge.publish_feed(feed.where(is_early), table)
-    changes = feed_merge.apply_corrections(feed.where(~is_early), table).changes
+    lake, is_early = Lake.empty(spark), F.expr(f"ingested_at < TIMESTAMP_NTZ '{since}'")
+    feed_merge.store_feed(feed.where(is_early), lake.table(DAILY_BARS))
+    rewritten = feed_merge.apply_corrections(feed.where(~is_early), lake, "corrections")
 
-    partition = list(DAILY_BARS.partition_by)
-    rewritten = changes.selectExpr(*partition, "true AS rewritten").distinct()
-    bars = join_lookup(table.read(), rewritten, partition, "left").join(changes.drop(*partition), list(BAR_KEY), "left")
+    bars = join_lookup(lake.table(DAILY_BARS).read(), rewritten, DAILY_BARS.partition_by, "left", is_stored=True)
     return bars.selectExpr(
         *("symbol", "exchange", "time", "seq", *DAILY_MEASURES, "source"),
-        "coalesce(action, 'kept') AS action",
-        "rewritten IS TRUE AS partition_rewritten",
+        "CASE WHEN load_id IS NULL THEN 'kept' WHEN replaced THEN 'updated' ELSE 'inserted' END AS action",
+        "count IS NOT NULL AS partition_rewritten",
     )
 
 
@@ -128,7 +163,7 @@ def ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingestion log of both feeds."""
     lake = Lake.empty(spark)
     bookkeeping.update_ingestion_log(lake, _feeds(spark, data_dir))
-    return lake.table(INGESTION_LOG).read()
+    return bookkeeping.ingestion_totals(lake)
 
 
 _FEEDS_SQL = """(

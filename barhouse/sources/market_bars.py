@@ -73,8 +73,8 @@ def last_bars(bars: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def with_lineage(bars: DataFrame) -> DataFrame:
-    """Rename a bar's reply columns to the lake's ``source``, ``ingested_at`` and ``seq``."""
-    return bars.withColumnsRenamed({"vendor": "source", "fetched_at": "ingested_at", "reply_id": "seq"})
+    """Rename a bar's reply columns to the lake's ``source`` and ``ingested_at``."""
+    return bars.withColumnsRenamed({"vendor": "source", "fetched_at": "ingested_at"})
 
 
 def extra_keys() -> Column:

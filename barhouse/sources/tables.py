@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 _MEASURES = "open double, high double, low double, close double, volume double, amount double"
 _DELIVERY = "file_id bigint, path string, size_bytes bigint, mtime_ms bigint"
 _REPLY = "reply_id bigint, fetched_at timestamp_ntz, status int, body string"
+_REQUEST = "vendor string, batch_no int, period string, start_date date, end_date date, stock_codes array<string>"
 _LINES = "line_id bigint, line string"
 
 SCHEMAS = {
@@ -18,8 +19,8 @@ SCHEMAS = {
     "index_files": f"{_DELIVERY}, content string",
     "manifest_lines": _LINES,
     "universe_lines": _LINES,
-    "market_replies": f"""{_REPLY}, run_id bigint, vendor string, batch_no int, period string,
-        start_date date, end_date date, stock_codes array<string>""",
+    "market_replies": f"{_REPLY}, run_id bigint, {_REQUEST}",
+    "backfill_replies": f"{_REPLY}, {_REQUEST}",
     "tick_replies": f"{_REPLY}, vendor string",
     "sector_replies": f"{_REPLY}, sector_name string",
     "instruments": """seq bigint, symbol string, exchange string, name string, list_date date,

@@ -10,12 +10,13 @@ from barhouse.functions.numbers import finite_columns
 from barhouse.functions.times import hour_key
 from barhouse.lake.layouts import Layout, by_market, doubles
 from barhouse.lake.table import Lake
-from barhouse.operators.asof import join_by_day
 from barhouse.operators.feeds import thin_versions
 from barhouse.operators.latest import latest_per_key, top_per_key
+from barhouse.operators.lookup import join_lookup
+from barhouse.operators.trading_days import TradingCalendar
 from barhouse.sources.ticks import timed_ticks
 from barhouse.streaming.runner import publish_aggregate, start_stream
-from barhouse.workspace import checkpointed
+from barhouse.workspace import stored
 
 
 def _by_hour() -> dict[str, Column]:
@@ -85,9 +86,23 @@ def maintain_quote_board(tick_replies: DataFrame, lake: Lake, every: str | None
 
 
 def previous_closes(daily_bars: DataFrame) -> DataFrame:
-    """Each positive daily close, ``known_at`` the next day. It is computed now, so batches only read it."""
+    """Each positive daily close, ``valid_from`` the next day up to but excluding ``valid_until``.
+
+    They are computed now and stored in order of their end, so a batch skips all but the last few days of them.
+    """
     closes = daily_bars.withColumns(finite_columns("close")).where("close > 0")
-    return checkpointed(closes.selectExpr("symbol", "time + 1 AS known_at", "close AS reference_close"))
+    until = "lead(time) OVER (PARTITION BY symbol ORDER BY time) + 1 AS valid_until"
+    spans = closes.selectExpr("symbol", "time + 1 AS valid_from", until, "close AS reference_close")
+    return stored(spans.sortWithinPartitions(F.asc_nulls_last("valid_until")), "previous-closes")
+
+
+def _closes_in_force(closes: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each symbol's reference close on each trade date of a batch."""
+    calendar = TradingCalendar.of(batch.selectExpr("trade_date AS time"))
+    first, last = calendar.bounds()
+    recent = closes.where(f"valid_from <= DATE '{last}' AND (valid_until IS NULL OR valid_until > DATE '{first}')")
+    days = F.explode(calendar.days_between("valid_from", "valid_until")).alias("trade_date")
+    return recent.select("symbol", days, "reference_close")
 
 
 def raise_price_alerts(
@@ -101,7 +116,7 @@ def raise_price_alerts(
     alerts = lake.table(PRICE_ALERTS)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        judged = join_by_day(batch, "trade_date", closes).selectExpr(
+        judged = join_lookup(batch, _closes_in_force(closes, batch), ["symbol", "trade_date"]).selectExpr(
             "*",
             f"""CASE WHEN close / reference_close > {1 + band} THEN 'up'
                      WHEN close / reference_close < {1 - band} THEN 'down' END AS direction""",

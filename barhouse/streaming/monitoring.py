@@ -1,18 +1,16 @@
 """Watch the minute feed itself: its silences and its delays."""
 
 import math
-from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.sessions import session_opening
-from barhouse.functions.times import EPOCH_SQL, MICROS_PER_MINUTE, micros_between, seconds_between
+from barhouse.functions.times import EPOCH_SQL, MICROS_PER_MINUTE, hour_key, micros_between, seconds_between
 from barhouse.lake.layouts import Layout
 from barhouse.lake.table import Lake
-from barhouse.streaming.runner import publish_aggregate, start_stream
+from barhouse.streaming.runner import start_stream
 from barhouse.workspace import cached
 
 FEED_ACTIVITY = Layout(
@@ -24,6 +22,14 @@ FEED_ACTIVITY = Layout(
     lambda: {"arrival_date": F.expr("date(session)")},
 )
 
+SEEN_ARRIVALS = Layout(
+    "meta/ingestion/seen_arrivals",
+    "seq bigint, source string, hour_start timestamp_ntz, lag double, hour string",
+    ("seq",),
+    ("hour",),
+    lambda: {"hour": hour_key("hour_start")},
+)
+
 INGEST_LAG = Layout(
     "meta/ingest_lag",
     """source string, hour_start timestamp_ntz, row_count bigint, early_rows bigint, late_rows bigint,
@@ -36,10 +42,6 @@ INGEST_LAG = Layout(
 _SOURCE = "coalesce(source, 'unknown') AS source"
 _SERIES = ("source", "symbol", "session")
 
-# Watermarks need a zoned timestamp and pass nothing before 1970. Event time is therefore the local clock's
-# distance from this origin, which also keeps the session's zone out of it.
-_CLOCK_ORIGIN = "TIMESTAMP_NTZ '0000-01-01'"
-
 
 def watch_for_outages(
     feed: DataFrame, lake: Lake, every: str | None = None, silent_minutes: int = 5
@@ -93,35 +95,29 @@ def read_outages(lake: Lake) -> DataFrame:
     return outages.withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
 
 
-def monitor_ingest_lag(
-    feed: DataFrame, lake: Lake, every: str | None = None, late_seconds: int = 60, horizon: str = "1 day"
-) -> StreamingQuery:
+def monitor_ingest_lag(feed: DataFrame, lake: Lake, every: str | None = None, late_seconds: int = 60) -> StreamingQuery:
     """Count, per source and hour of arrival, the rows that came, and those that came early or late.
 
-    Event time is ``ingested_at``, so a bar counts however old it is. ``horizon`` is how far that stamp
-    itself may trail the newest one seen; state older than that is released.
+    A row may reach the stream any time after its ``ingested_at``, and more than once, so no state could ever be
+    released. The rows seen are kept in the lake instead, and a batch recounts only the hours that it touches.
     """
+    seen, hours = lake.table(SEEN_ARRIVALS), lake.table(INGEST_LAG)
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        with cached(seen.conform(batch.distinct())) as arrivals:
+            seen.append_new(arrivals)
+            counts = seen.read_partitions_of(arrivals).groupBy("source", "hour_start").agg(
+                F.expr("count(*) AS row_count"),
+                F.expr("count_if(lag < 0) AS early_rows"),
+                F.expr(f"count_if(lag > {late_seconds}) AS late_rows"),
+                F.expr("max(lag) AS max_lag_seconds"),
+            )
+        hours.merge(counts)
+
     rows = feed.where("time IS NOT NULL").select(
         "seq",
         F.expr(_SOURCE),
-        micros_between(_CLOCK_ORIGIN, "ingested_at").alias("arrived"),
+        F.expr("timestampadd(HOUR, hour(ingested_at), CAST(date(ingested_at) AS TIMESTAMP_NTZ)) AS hour_start"),
         seconds_between("time", "ingested_at").alias("lag"),
     )
-    arrivals = rows.mapInArrow(_distinct_per_batch, rows.schema).withColumn("arrived", F.timestamp_micros("arrived"))
-    distinct = arrivals.withWatermark("arrived", horizon).dropDuplicates(["seq", "arrived"])
-    hours = distinct.groupBy("source", F.window("arrived", "1 hour")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(lag < 0) AS early_rows"),
-        F.expr(f"count_if(lag > {late_seconds}) AS late_rows"),
-        F.expr("max(lag) AS max_lag_seconds"),
-    )
-    labelled = hours.selectExpr(
-        "*", f"timestampadd(MICROSECOND, unix_micros(window.start), {_CLOCK_ORIGIN}) AS hour_start"
-    )
-    return publish_aggregate(labelled, lake, INGEST_LAG, every)
-
-
-def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies within a task. Streaming deduplication would shuffle them all to the same one."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    return start_stream(rows, lake, "arrival_counts", update, every)

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barhouse.errors import require_positive
 from barhouse.functions.bars import BAR_KEY
 from barhouse.jobs.feed_merge import publish_feed
-from barhouse.jobs.file_import import quarantine
+from barhouse.jobs.file_import import archive_failures, quarantine
 from barhouse.jobs.minute_import import minute_records
-from barhouse.jobs.sync import REPLY_COLUMNS, set_failed_replies_aside
+from barhouse.jobs.reply_loads import REPLY_COLUMNS, raw_layer, reply_failures, set_failed_replies_aside
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
+from barhouse.lake.bookkeeping import logged_load
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS, MINUTE_DELIVERIES, UNPUBLISHED_MINUTES
 from barhouse.lake.state import STREAMED_DAILY_WATERMARK, Watermark
 from barhouse.lake.table import Lake, Table
@@ -38,7 +40,7 @@ def publish_minutes(staged: DataFrame, lake: Lake, every: str | None = None) ->
     """
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        written = publish_feed(batch, lake.table(MINUTE_BARS))
+        written = publish_feed(batch, lake, MINUTE_BARS)
         with cached(batch.where(~is_placeable()).distinct()) as refused:
             if count := refused.count():
                 lake.table(UNPUBLISHED_MINUTES).append_new(refused)
@@ -47,22 +49,27 @@ def publish_minutes(staged: DataFrame, lake: Lake, every: str | None = None) ->
     return start_stream(staged, lake, "publish_minutes", publish, every)
 
 
+def publish_raw_daily(lake: Lake, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """``publish_daily_replies`` from the lake's raw layer, into which ``land_replies`` puts them."""
+    return publish_daily_replies(raw_layer(lake).stream(market_bars.DAILY, files_per_batch), lake, every)
+
+
 def publish_daily_replies(replies: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Merge the daily bars of landing replies into the daily table, then raise its watermark.
 
     The last bar in reply order wins, whatever the order of delivery, and ``sightings`` counts the replies
     that held it. Failed replies are set aside.
     """
-    table = lake.table(DAILY_BARS)
+    table, kept = lake.table(DAILY_BARS), [name for name in REPLY_COLUMNS if name in replies.columns]
     watermark = Watermark(lake.spark, lake.location(STREAMED_DAILY_WATERMARK))
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        with cached(market_bars.open_bar_replies(batch, REPLY_COLUMNS)) as opened:
-            set_failed_replies_aside(opened, lake)
+        with cached(market_bars.open_bar_replies(batch, kept)) as opened:
+            failures = reply_failures(opened) if set_failed_replies_aside(opened, lake) else None
             sent = market_bars.dated_bars(market_bars.bars_of(opened))
             last = market_bars.last_bars(sent, F.expr("count(DISTINCT reply_id) AS sightings"))
             stamped = market_bars.with_lineage(last).withColumn("load_id", F.lit(f"stream-{batch_no}"))
-            with cached(table.conform(stamped)) as bars:
+            with cached(table.conform(stamped)) as bars, logged_load(lake, DAILY_BARS, "replies", bars, failures):
                 if last_day := bars.selectExpr("max(time)").first()[0]:
                     _add_sightings(table, bars, f"stream-{batch_no}")
                     watermark.advance_to(last_day)
@@ -77,7 +84,7 @@ def _add_sightings(table: Table, bars: DataFrame, load_id: str) -> None:
     merged = latest_per_key(
         stored.unionByName(bars.selectExpr("*", "false AS counted")),
         BAR_KEY,
-        ["seq"],
+        ["reply_id"],
         F.expr("coalesce(max(IF(counted, sightings, NULL)), sum(sightings)) AS total"),
         F.expr(f"bool_or(load_id = '{load_id}') AS touched"),
     )
@@ -94,17 +101,22 @@ def publish_minute_archives(
     A ledger, appended to after the bars are written, remembers each path's delivery, so that an older one
     that arrives later is not even unpacked.
     """
-    store, ledger = ArchiveStore(lake, part_size), lake.table(MINUTE_DELIVERIES)
+    require_positive(part_size=part_size)
+    ledger = lake.table(MINUTE_DELIVERIES)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         held = ledger.read().groupBy("path").agg(F.expr("max(file_id) AS held_id"))
         newer = batch.select("path", "file_id").join(held, "path", "left").where("(file_id <= held_id) IS NOT TRUE")
         with cached(minute_records(restrict_to(batch, newer, ["file_id"]))) as records:
+            failures = None
             if not rejected_records(records).isEmpty():
                 quarantine(records, lake)
+                failures = archive_failures(records)
             readable = newer.join(records.where("reason = 'archive'"), "file_id", "left_anti")
             with cached(readable.groupBy("path").agg(F.expr("max(file_id) AS file_id"))) as winners:
-                store.replace(winners, restrict_to(valid_records(records), winners, ["file_id"]))
+                bars = restrict_to(valid_records(records), winners, ["file_id"])
+                with logged_load(lake, MINUTE_BARS, MINUTE_FILES.load_name, bars, failures):
+                    ArchiveStore(lake, part_size).replace(winners, bars)
                 ledger.append(winners.withColumn("batch_no", F.lit(batch_no)))
 
     return start_stream(importable(deliveries, MINUTE_FILES), lake, "publish_minute_archives", publish, every)

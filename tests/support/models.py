@@ -216,6 +216,10 @@ def _sector_codes(node) -> list[str]:
     return _sector_codes(node.get("data")) or _sector_codes(node.get("result")) or _sector_codes(node.get("items"))
 
 
+def _is_daily(bar: dict) -> bool:
+    return bool(bar["period"] == "1d" and bar["exchange"] and bar["time"])
+
+
 class Staged:
     """A folder of staged tables."""
 
@@ -260,9 +264,12 @@ class Staged:
 
     @cached_property
     def bars(self) -> list[dict]:
+        return self.bars_of("market_replies")
+
+    def bars_of(self, table: str) -> list[dict]:
         """Every bar in reply order, with its reply's columns."""
         bars, known = [], {key for aliases in BAR_ALIASES for key in aliases}
-        for reply in self.replies("market_replies"):
+        for reply in self.replies(table):
             counts = Counter()
             for symbol, holder in _symbol_holders(reply["payload"], for_bars=True):
                 for item in _held_bars(holder):
@@ -278,7 +285,11 @@ class Staged:
 
     @cached_property
     def daily_reply_bars(self) -> list[dict]:
-        return [bar for bar in self.bars if bar["period"] == "1d" and bar["exchange"] and bar["time"]]
+        return list(filter(_is_daily, self.bars))
+
+    @cached_property
+    def backfill_bars(self) -> list[dict]:
+        return list(filter(_is_daily, self.bars_of("backfill_replies")))
 
     @cached_property
     def ticks(self) -> list[dict]:

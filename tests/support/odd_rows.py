@@ -57,6 +57,7 @@ class OddRows(random.Random):
             "sector_replies": [self._sector_reply() for _ in range(60)],
             "instruments": [self._instrument() for _ in range(120)],
             "sync_runs": [self._sync_run(run_id) for run_id in range(-200, 0)],
+            "backfill_replies": [self._market_reply() for _ in range(150)],
         }
 
     def _maybe(self, value):

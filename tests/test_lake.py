@@ -15,7 +15,7 @@ from barhouse.lake.compaction import append_loads, compact, describe_parts
 from barhouse.lake.distribution import Written
 from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, DAILY_BARS, INGESTION_LOG, MINUTE_BARS, WATERMARKS
 from barhouse.lake.recovery import STAGING_PREFIX
-from barhouse.lake.table import ROW_GROUP_ROWS
+from barhouse.lake.table import ROW_GROUP_ROWS, Table
 from tests.support.build import bar, data_files, frame
 from tests.support.compare import physical_plan, tuples
 
@@ -76,6 +76,18 @@ def test_parts_are_consecutive_and_full(spark, lake, many_tasks):
         table.overwrite(minute_rows(spark, 1), part_size=0)
 
 
+@pytest.mark.parametrize("part_size", [1, 4, 7])
+def test_parts_are_cut_within_and_between_symbols_without_checkpointing_bars(spark, lake, monkeypatch, part_size):
+    checkpoint, kept = type(spark.range(0)).checkpoint, []
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: kept.extend(rows.columns) or checkpoint(rows))
+    counts = {"1.SH": 4, "2.SH": 17, "3.SH": 1, "4.SH": 6}
+    bars = [bar(0, symbol, OPEN + timedelta(seconds=n)) for symbol, count in counts.items() for n in range(count)]
+    table = lake.table(MINUTE_BARS)
+    table.overwrite(frame(spark, "minute_feed", bars), part_size=part_size)
+    assert [len(keys) for keys in keys_by_file(table)] == [part_size] * (28 // part_size) and "close" not in kept
+    assert_sorted_and_disjoint(keys_by_file(table))
+
+
 def test_a_hot_partition_is_merged_in_key_ranges(spark, lake):
     table = lake.table(replace(MINUTE_BARS, rows_per_file=500))
     table.merge(minute_rows(spark, 2_000))
@@ -144,7 +156,8 @@ def test_no_rows_write_nothing(spark, lake):
 def test_two_layouts_cannot_share_a_folder(spark, lake):
     lake.table(MINUTE_BARS).overwrite(minute_rows(spark, 3))
     with pytest.raises(LayoutError):
-        lake.table(ARCHIVED_MINUTE_BARS).append(minute_rows(spark, 3).selectExpr("*", "'a.zip' AS path"))
+        Table(spark, lake.table(MINUTE_BARS).location, ARCHIVED_MINUTE_BARS).append(minute_rows(spark, 3))
+    assert lake.table(ARCHIVED_MINUTE_BARS).location == lake.location("curated/minute_bars_1m_archived")
 
 
 def test_compaction_keeps_every_row_and_settles(spark, lake):
@@ -213,6 +226,9 @@ def test_bookkeeping_survives_reruns_and_late_loads(spark, lake):
     for _ in range(2):
         bookkeeping.update_ingestion_log(lake, first)
     assert tuples(lake.table(INGESTION_LOG).read(), "status", "row_count") == [("ok", 1), ("ok", 1), ("rejected", 1)]
+    bookkeeping.update_ingestion_log(lake, {DAILY_BARS: daily(spark, (4, "1.SH", date(2024, 1, 2)))})
+    january = bookkeeping.ingestion_totals(lake).where("partition_key LIKE '%month=01'")
+    assert tuples(january, "row_count", "day(min_time)", "day(max_time)") == [(2, 2, 31)]
 
     bookkeeping.update_watermarks(lake, first)
     bookkeeping.update_watermarks(lake, {DAILY_BARS: daily(spark, (4, "1.SH", JAN), (5, "3.SH", MAR))})

@@ -141,6 +141,11 @@ def test_a_row_delivered_in_two_batches_counts_once(feed, lake):
     assert counts == [(at(0), 3, 1, 1, 120.0), (at(60), 1, 0, 0, 60.0)]
 
 
+def test_a_row_counts_however_far_behind_it_reaches_the_stream(feed, lake):
+    feed(monitoring.monitor_ingest_lag, "minute_feed", [minute_row(1, 100_000)], [minute_row(2, 0), minute_row(3, 1)])
+    assert tuples(lake.table(monitoring.INGEST_LAG).read(), "month(hour_start)", "row_count") == [(1, 2), (3, 1)]
+
+
 def test_a_job_with_an_interval_keeps_running_and_takes_files_in_batches(spark, lake):
     staging = Path(lake.location("staging"))
     staging.mkdir(parents=True)

@@ -4,23 +4,27 @@ import io
 import json
 import urllib.error
 import urllib.request
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from barhouse.errors import EmptyInputError, ServiceError
 from barhouse.functions.times import EXCHANGE_ZONE
+from barhouse.jobs.backfill import backfill_daily
+from barhouse.jobs.derived_tables import upsert_instruments
+from barhouse.jobs.feed_merge import publish_feed
 from barhouse.jobs.jsonl_export import route_bars
 from barhouse.jobs.replay import replay_daily, replay_minutes
-from barhouse.jobs.sync import SyncReport, load_requests, sync_daily
-from barhouse.jobs.sync_planning import plan_backfill
+from barhouse.jobs.sync import SyncReport, sync_daily
 from barhouse.lake.distribution import Written
-from barhouse.lake.layouts import DAILY_BARS, DAILY_LINES, FAILED_REPLIES, MINUTE_BARS
+from barhouse.lake.layouts import DAILY_BARS, DAILY_LINES, FAILED_REPLIES, INGESTION_LOG, MINUTE_BARS, WATERMARKS
 from barhouse.lake.raw import RawReplies
 from barhouse.lake.state import DAILY_WATERMARK, Watermark
+from barhouse.sources import market_bars
 from barhouse.sources.service import MARKET_PATH, HttpService, RecordedService
-from tests.support.build import data_files, frame, reply
+from tests.support.build import bar, data_files, frame, reply
 from tests.support.compare import tuples
 
 A, B = "600000.SH", "000001.SZ"
@@ -97,12 +101,40 @@ def test_a_resumed_sync_keeps_the_first_half_of_the_month(spark, lake):
     assert data_files(lake.root) == files
 
 
-def test_a_backfill_loads_only_the_missing_days(spark, lake):
-    gaps = [(A, date(2024, 1, 31), date(2024, 2, 1)), (B, date(2024, 1, 10), date(2024, 1, 10))]
-    requests = plan_backfill(frame(spark, "symbol string, gap_start date, gap_end date", gaps), chunk_size=1)
-    offered = bars("20240110", "20240131", "20240201", "20240202")
-    load_requests(recorded(spark, reply(1, {A: offered, B: offered})), requests, lake)
-    assert tuples(lake.table(DAILY_BARS).read(), "symbol", "day(time)") == [(B, 10), (A, 1), (A, 31)]
+def test_a_backfill_adds_only_missing_days_and_asks_again_only_for_those_left(spark, lake):
+    days = [date(2024, 1, 29) + timedelta(days) for days in range(5)]
+    feed = [bar(1, B, day) for day in days] + [bar(2, A, days[1], None)]
+    publish_feed(frame(spark, "daily_feed", feed), lake, DAILY_BARS)
+    upsert_instruments(frame(spark, "instruments", [{"seq": 1, "symbol": A, "asset_type": "stock"}]), lake)
+    offered = {A: bars(*map(str, days), close=7), B: bars("20240129", close=7)}
+    february = {"start_date": days[3], "end_date": days[3], "stock_codes": [A], "status": 500}
+    service = Mock(wraps=recorded(spark, reply(1, offered, stock_codes=[A, B]), reply(2, offered, **february)))
+
+    report = backfill_daily(spark, service, lake.root)
+    assert (report.written, report.failed_replies) == (Written(2, 1), 1)
+    assert tuples(report.days, "time", "day(gap_start)", "outcome", "gap_closed") == [
+        (days[0], 29, "filled", True),
+        (days[2], 31, "filled", False),
+        (days[3], 31, "failed", False),
+        (days[4], 31, "unanswered", False),
+    ]
+    closes = tuples(lake.table(DAILY_BARS).read().where("month = '01'"), "symbol", "time", "close")
+    assert [close for *_, close in closes] == [10, 10, 10, 7, None, 7]
+    assert tuples(lake.table(WATERMARKS).read().where("symbol IS NULL"), "date(last_time)") == [(days[4],)]
+
+    files = data_files(lake.root)
+    assert backfill_daily(spark, service, lake.root).written == Written()
+    assert tuples(service.fetch_bars.call_args.args[0], "start_date", "end_date") == [(days[3], days[4])]
+    assert data_files(lake.root) == files and any(name.startswith("raw/") for name in files)
+
+
+def test_a_recording_is_parsed_once_for_all_commits(spark, lake, monkeypatch):
+    monkeypatch.setattr(market_bars, "open_bar_replies", opening := Mock(wraps=market_bars.open_bar_replies))
+    service = recorded(spark, reply(1, {A: bars("20240131", "20240201")}), reply(2, "{"))
+    assert sync_daily(spark, service, lake.root, "20240101", "20240229") == SyncReport(Written(2, 2), 1)
+    assert opening.call_count == 1
+    entries = tuples(lake.table(INGESTION_LOG).read(), "load_no", "status", "row_count", "month(watermark)")
+    assert entries == [(1, "failed", 0, None), (1, "ok", 1, 1), (2, "ok", 1, 2)]
 
 
 def test_the_watermark_does_not_pass_today(spark, lake):
@@ -120,6 +152,9 @@ def test_watermark_files(spark, tmp_path):
     for day in (date(2024, 2, 1), date(2024, 1, 1)):
         watermark.advance_to(day)
     assert watermark.read() == date(2024, 2, 1)
+    with file.open() as old_version:
+        watermark.advance_to(date(2024, 2, 2))
+        assert (old_version.read(), file.read_text()) == ("20240201\n", "20240202\n")
     file.write_text(" \n")
     assert watermark.read() is None
     file.write_text("2024-03-05\r\n")
@@ -130,7 +165,7 @@ def test_watermark_files(spark, tmp_path):
 
 
 def test_a_live_sync_stops_at_the_first_bad_status_and_keeps_the_finished_months(spark, lake):
-    with pytest.raises(Exception, match="HTTP 503"):
+    with pytest.raises(ServiceError, match="HTTP 503"):
         options = {"chunk_size": 2, "concurrency": 2, "incremental": True, "keep_raw": True}
         sync_daily(spark, echoing_service(broken_from="20240201"), lake.root, "20240110", "20240327", **options)
     assert Watermark(spark, lake.location(DAILY_WATERMARK)).read() == date(2024, 1, 31)
@@ -160,6 +195,23 @@ def test_requests_are_sent_once_by_as_many_tasks_as_asked_for(spark, tmp_path):
     assert calls.read_text().splitlines() == ["POST /api/v1/data/sector"] * 20 + ["GET /api/v1/data/sectors"]
 
 
+def test_a_bad_answer_fails_no_task_so_that_nothing_is_sent_twice(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def transport(request, timeout):
+        with calls.open("a") as log:
+            log.write(f"{request.data}\n")
+        return 500 if len(calls.read_text().splitlines()) == 2 else 200, b""
+
+    service, sectors = HttpService(HOST, transport=transport), spark.range(4).selectExpr("string(id) AS sector_name")
+    # A failed task would surface as Spark's own exception, after as many retries as the cluster allows.
+    with pytest.raises(ServiceError, match="HTTP 500"):
+        service.fetch_sectors(sectors, concurrency=1)
+    assert len(set(calls.read_text().splitlines())) == len(calls.read_text().splitlines()) == 2
+    with pytest.raises(ValueError, match="concurrency"):
+        service.fetch_sectors(sectors, concurrency=1001)
+
+
 @pytest.mark.parametrize("token, header", [(None, None), ("abc", "Bearer abc"), ("bearer abc", "bearer abc")])
 def test_requests_carry_the_token_and_the_timeout(token, header):
     sent = []
