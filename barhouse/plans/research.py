@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barhouse.analytics import correlation, forecasting, indicators, market, market_factor, returns, volume_clusters
+from barhouse.analytics import (
+    backtest,
+    correlation,
+    forecasting,
+    indicators,
+    market,
+    market_factor,
+    returns,
+    volume_clusters,
+)
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
 from barhouse.sources.deliveries import INDEX_FILES
@@ -170,6 +179,14 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_factor.factor_loadings(inputs.daily_series(spark, data_dir))
 
 
+def backtest_trend_portfolio(
+    spark: SparkSession, data_dir: str, short_bars: int = 5, long_bars: int = 20, cost: float = 0.001
+) -> DataFrame:
+    """The orders, holdings and equity by day of following a moving-average rule in every symbol."""
+    accounts = backtest.trend_accounts(inputs.daily_series(spark, data_dir), short_bars, long_bars, cost)
+    return backtest.portfolio_by_day(accounts, inputs.trading_calendar(spark, data_dir))
+
+
 def forecast_daily_volume(spark: SparkSession, data_dir: str, cut: date = date(2023, 12, 1)) -> DataFrame:
     """Forecasts of each day's log volume from ``cut`` on, by a model fitted on the days before."""
     return forecasting.forecast_volume(inputs.daily_series(spark, data_dir), cut)
