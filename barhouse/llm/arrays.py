@@ -1,5 +1,7 @@
 """NumPy helpers for flat arrays that hold consecutive runs of values, one run per row."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -63,8 +65,8 @@ def sorted_sets(values: np.ndarray, counts: np.ndarray, bits: int = 64) -> tuple
         ordered &= np.uint64((1 << bits) - 1)
     else:
         ordered = values.copy()
-        for run in np.split(ordered, offsets[1:-1]):
-            run.sort()
+        for start, end in pairwise(offsets.tolist()):
+            ordered[start:end].sort()
     first = changes(ordered)
     first[offsets[:-1][counts > 0]] = True
     return ordered[first], run_sums(first, counts, np.int64)

@@ -14,7 +14,7 @@ Batches = Iterable[pa.RecordBatch]
 
 TABLE_ROWS = "segment long, sums binary"
 
-_RECORDS_PER_FLUSH = 1 << 19
+_RECORDS_PER_FLUSH = 1 << 18
 _CELLS_PER_SEGMENT = 1 << 14
 _FILTER_WORDS = 1 << 20
 

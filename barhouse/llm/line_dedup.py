@@ -1,24 +1,31 @@
 """Remove each line whose words are nearly those of an earlier line anywhere in the corpus.
 
-This is an exact set-similarity join. One match is enough to remove a line, so every line first tries its likeliest
-candidate, and only the lines for which that fails are verified against all of theirs.
+This is an exact set-similarity join. Lines with the very words of an earlier document's line are settled by a digest.
+For the others one match is enough, so each first tries its likeliest candidate, and only the lines for which that
+fails are verified against all of theirs.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.arrays import sorted_sets
-from barhouse.llm.line_index import LineIndex
+from barhouse.llm.arrays import offsets_of, ranges, run_numbers, run_sums, sorted_sets
+from barhouse.llm.exchange import TABLE_ROWS, Batches, in_few_tasks, sum_tables, table_rows
+from barhouse.llm.line_index import WORD_CELLS, LineIndex, word_cells
 from barhouse.llm.similarity import Jaccard
-from barhouse.llm.words import ALPHANUMERIC, Words, id_and_text, map_chunks
+from barhouse.llm.words import ALPHANUMERIC, Words, chunks, id_and_text, map_chunks
 from barhouse.operators.lookup import broadcast_if_small, join_lookup
 from barhouse.workspace import stored
 
+_PLACE = ("doc_id", "version", "line")
+_DIGESTS = "doc_id long, version long, line int, digest_low long, digest_high long"
+
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.75, min_words: int = 3, list_size: int = 100_000) -> DataFrame:
-    """The lines that match an earlier one: doc_id, line (from 0) and the CRC-32 ``checksum`` of the line's text.
+    """The lines that match an earlier one: doc_id, ``version`` (the ``xxhash64`` of the text) and line, from 0.
 
     Lines end at line feeds and are ordered by doc_id, then by number. A line's tokens are its distinct words: runs of
     letters and digits, with A-Z in lower case. Two lines match if the Jaccard similarity of their tokens reaches
@@ -28,13 +35,54 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.75, min_words: int = 3,
     Rows that share a doc_id are one document: a line is not earlier than its repeat in another such row. Rows without
     a doc_id have no place in the order and take no part.
     """
-    docs, jaccard = id_and_text(docs).where("doc_id IS NOT NULL"), Jaccard(threshold)
-    index = LineIndex(docs, jaccard, min_words, list_size)
-    checked = _verified(index.likeliest_partners(docs), docs, jaccard)
+    docs = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
+    jaccard, (counts, copies) = Jaccard(threshold), _counts_and_copies(docs, min_words)
+    unsettled = docs.join(broadcast_if_small(copies), ["doc_id", "version"], "left")
+    index = LineIndex(unsettled, counts, jaccard, min_words, list_size)
+    checked = _verified(index.likeliest_partners(unsettled), docs, jaccard)
     undecided = checked.where("NOT matches").select("doc_id", "line", "text")
     if not undecided.isEmpty():
-        checked = checked.unionByName(_verified(index.all_partners(undecided, docs), docs, jaccard))
-    return checked.where("matches").select("doc_id", "line", "checksum").distinct()
+        checked = checked.unionByName(_verified(index.all_partners(undecided, unsettled), docs, jaccard))
+    exact = copies.selectExpr("doc_id", "version", "explode(skipped) AS line")
+    return exact.union(checked.where("matches").select(*_PLACE)).distinct()
+
+
+def _line_digests(chunk: pa.RecordBatch, words: Words, min_words: int) -> dict:
+    """A 128-bit digest of the words of each line that surely has ``min_words`` different ones."""
+    _, words_per_line, lines_per_text = words.lines()
+    filled = np.flatnonzero(words_per_line)
+    kinds = np.bitwise_or.reduceat(np.uint64(1) << (words.hashes & np.uint64(63)), offsets_of(words_per_line)[filled])
+    chosen = filled[np.bitwise_count(kinds) >= min(min_words, 65)]
+    rows = run_numbers(lines_per_text)[chosen]
+    return {
+        "doc_id": chunk["doc_id"].take(rows),
+        "version": chunk["version"].take(rows),
+        "line": ranges(0, lines_per_text)[chosen].astype(np.int32),
+        "digest_low": run_sums(words.hashes, words_per_line)[chosen].view(np.int64),
+        "digest_high": run_sums(words.hashes * (words.hashes >> 32), words_per_line)[chosen].view(np.int64),
+    }
+
+
+def _counts_and_copies(docs: DataFrame, min_words: int) -> tuple[np.ndarray, DataFrame]:
+    """From one pass: the counts of all words, and per text the ``skipped`` lines that an earlier document has too."""
+
+    def survey(batches: Batches) -> Iterator[pa.RecordBatch]:
+        counts, digests = np.zeros(WORD_CELLS, np.int64), None
+        for chunk in chunks(batches):
+            words = Words(chunk["text"], ALPHANUMERIC)
+            np.add.at(counts, word_cells(words.hashes), 1)
+            digests = pa.record_batch(_line_digests(chunk, words, min_words)).to_struct_array()
+            blanks = {"segment": pa.nulls(len(digests), pa.int64()), "sums": pa.nulls(len(digests), pa.binary())}
+            yield pa.record_batch(blanks | {"digest": digests})
+        for rows in table_rows(counts):
+            yield rows.append_column("digest", pa.nulls(len(rows), digests.type))
+
+    surveyed = stored(in_few_tasks(docs).mapInArrow(survey, f"{TABLE_ROWS}, digest struct<{_DIGESTS}>"), "line-digests")
+    digests, digest = surveyed.where("segment IS NULL").select("digest.*"), ["digest_low", "digest_high"]
+    spread = digests.groupBy(digest).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = join_lookup(digests, spread.where("first < last").drop("last"), digest).where("doc_id > first")
+    copies = later.groupBy("doc_id", "version").agg(F.collect_set("line").alias("skipped"))
+    return sum_tables(surveyed.where("segment IS NOT NULL"), WORD_CELLS), stored(copies, "copied-lines")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -42,36 +90,25 @@ def _verified(pairs: DataFrame, docs: DataFrame, jaccard: Jaccard) -> DataFrame:
     pairs = stored(pairs, "line-pairs")
     ends = pairs.selectExpr("stack(2, doc_id, line, other_doc, other_line) AS (doc_id, line)").dropna()
     wanted = stored(ends.groupBy("doc_id").agg(F.collect_set("line").alias("numbers")), "wanted-lines")
-    split = docs.join(broadcast_if_small(wanted), "doc_id").selectExpr(
-        "doc_id", "numbers", r"array(split(text, '\n')) AS once"
-    )
-    lines = split.selectExpr(
-        "doc_id", "inline(transform(once, lines -> transform(numbers, n -> (n AS line, get(lines, n) AS text)))[0])"
-    )
+    split = docs.join(broadcast_if_small(wanted), "doc_id").selectExpr("*", r"array(split(text, '\n')) AS once")
+    picked = "transform(once, lines -> transform(numbers, n -> (n AS line, get(lines, n) AS text)))[0]"
+    lines = split.selectExpr("doc_id", "version", f"inline({picked})").dropna()
     lines = stored(lines.repartition("doc_id", "line").distinct(), "line-texts")
-    others = lines.toDF("other_doc", "other_line", "other_text")
-    both = join_lookup(pairs, others, ["other_doc", "other_line"], "left", is_stored=True).join(
-        lines.hint("shuffle_hash"), ["doc_id", "line"]
-    )
+    others = lines.drop("version").toDF("other_doc", "other_line", "other_text")
+    both = join_lookup(pairs, others, ["other_doc", "other_line"], "left", is_stored=True)
 
     def compare(chunk: pa.RecordBatch) -> dict:
-        matches = chunk["is_copy"].to_numpy(zero_copy_only=False, writable=True)
-        unsure = np.flatnonzero(~matches)
-        in_turn = np.column_stack([unsure, unsure + len(chunk)]).ravel()
+        in_turn = np.arange(2 * len(chunk)).reshape(2, -1).T.ravel()
         words = Words(pa.concat_arrays([chunk["text"], chunk["other_text"]]).take(in_turn), ALPHANUMERIC)
         tokens, sizes = sorted_sets(words.hashes, words.counts)
         size, other_size = sizes[0::2], sizes[1::2]
         _, union = sorted_sets(tokens, size + other_size)
-        matches[unsure] = (size > 0) & (size + other_size - union >= jaccard.overlap(size, other_size))
-        kept = {name: chunk[name] for name in ("doc_id", "line", "checksum")}
-        return kept | {"matches": matches, "text": chunk["text"].take(pa.array(np.arange(len(chunk)), mask=matches))}
+        matches = (size > 0) & (size + other_size - union >= jaccard.overlap(size, other_size))
+        unmatched = chunk["text"].take(pa.array(np.arange(len(chunk)), mask=matches))
+        return {name: chunk[name] for name in _PLACE} | {"matches": matches, "text": unmatched}
 
-    differing = (f"IF(text = other_text, NULL, {name}) AS {name}" for name in ("text", "other_text"))
-    both = both.selectExpr(
-        "doc_id", "line", "crc32(text) AS checksum", "(text = other_text) IS TRUE AS is_copy", *differing
-    )
-    schema = "doc_id long, line int, checksum long, matches boolean, text string"
-    return stored(map_chunks(both, compare, schema), "checked-lines")
+    schema = "doc_id long, version long, line int, matches boolean, text string"
+    return stored(map_chunks(both.join(lines, ["doc_id", "line"]), compare, schema), "checked-lines")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame, report_column: str = "removed_lines") -> DataFrame:
@@ -79,14 +116,13 @@ def remove_lines(docs: DataFrame, lines: DataFrame, report_column: str = "remove
 
     Adds or replaces ``report_column``, their numbers in order. A text that loses nothing stays as it is, null too.
     """
-    marks = lines.groupBy("doc_id").agg(F.expr("collect_list(shiftleft(bigint(line), 32) + checksum) AS marks"))
+    marks = lines.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("removed"))
     rows = docs.selectExpr("doc_id", "string(text) AS text", "struct(*) AS original")
-    rows = rows.join(broadcast_if_small(stored(marks, "line-marks")), "doc_id", "left")
-    rows = rows.selectExpr("*", r"IF(marks IS NULL, NULL, split(text, '\n')) AS lines")
-    rows = rows.selectExpr("*", "transform(lines, (line, n) -> shiftleft(bigint(n), 32) + crc32(line)) AS own")
-    text = r"array_join(transform(array_except(own, marks), mark -> lines[int(shiftright(mark, 32))]), '\n')"
-    removed = "transform(array_intersect(own, marks), mark -> int(shiftright(mark, 32)))"
-    rows = rows.selectExpr("original", f"coalesce({text}, text) AS text", f"coalesce({removed}, array()) AS removed")
+    rows = rows.withColumn("version", F.xxhash64("text"))
+    rows = rows.join(broadcast_if_small(stored(marks, "line-marks")), ["doc_id", "version"], "left")
+    rows = rows.selectExpr("*", r"IF(removed IS NULL, NULL, split(text, '\n')) AS lines")
+    text = r"array_join(transform(array_except(sequence(0, array_size(lines) - 1), removed), n -> lines[n]), '\n')"
+    rows = rows.selectExpr("original", f"coalesce({text}, text) AS text", "coalesce(removed, array()) AS removed")
     kept = (name for name in docs.columns if name.lower() != report_column.lower())
     columns = ((F.col("text") if name.lower() == "text" else F.col("original")[name]).alias(name) for name in kept)
     return rows.select(*columns, F.col("removed").alias(report_column))

@@ -3,48 +3,65 @@
 This follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection". Each line posts its rarest
 words, and lines can match only where their postings meet. The suffix filter compares 128-bit parity sketches of the
 words that follow a posting. No filter ever rejects a true match.
+
+Single words stop being selective in two cases: a common word's list grows with the corpus, and long lines share even
+rare words by chance. There, lines meet on pairs of words that are neighbours in the rarity order. A word that only
+this line has breaks two of its pairs, and a word that only the other has breaks one, so a match shares a pair within
+twice the usual prefix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.arrays import GOLDEN, offsets_of, ranges, run_numbers, scramble, sorted_sets
-from barhouse.llm.exchange import Batches, HashFilter, PackedRecords, Records, select, summed_table
+from barhouse.llm.arrays import GOLDEN, changes, offsets_of, ranges, run_numbers, run_sums, scramble, sorted_sets
+from barhouse.llm.exchange import Batches, HashFilter, PackedRecords, Records, in_few_tasks, select
 from barhouse.llm.similarity import Jaccard
 from barhouse.llm.words import ALPHANUMERIC, Words, chunks, map_chunks
 
 _CELL_BITS, _TAG_BITS = 22, 26
+WORD_CELLS = 1 << _CELL_BITS
+COMMON_WORD_COUNT = 2000
+LONG_LINE_WORDS = 200
+
+_LIST_CELLS = 1 << 20
+_DRAWS_PER_LIST = 64
 _PAIRS_PER_STEP = 1 << 18
-# Sketches tell long lines apart poorly, so those post further words and must meet on as many more.
-_WORDS_PER_EXTRA_MATCH = 80
+# A posting that looks for one likely partner settles for the best of this many doubtful ones.
+_DOUBTFUL_CANDIDATES = 48
 
-# `unshared` is how many of a line's rarer words a partner lacks, at least, if this is one of the first they share.
 _POSTINGS = PackedRecords(
     {
         "list": np.uint32,
         "doc_id": np.int64,
         "line": np.int32,
         "size": np.int32,
-        "unshared": np.int32,
+        "position": np.int32,
         "sketch_low": np.uint64,
         "sketch_high": np.uint64,
+        "is_pair": np.bool_,
         "is_probe": np.bool_,
     }
 )
-_MEETINGS = "doc_id long, line int, other_doc long, other_line int, remoteness long, needed long"
+_MEETINGS = "doc_id long, line int, other_doc long, other_line int, remoteness long"
 
 
-def _cell(hashes: np.ndarray) -> np.ndarray:
+def word_cells(hashes: np.ndarray) -> np.ndarray:
+    """Where words are counted, in a table of ``WORD_CELLS`` whatever the vocabulary."""
     return (hashes >> (64 - _CELL_BITS)).view(np.int64)
 
 
-def _count_words(table: np.ndarray, batches: Batches) -> None:
-    for chunk in chunks(batches):
-        np.add.at(table, _cell(Words(chunk["text"], ALPHANUMERIC).hashes), 1)
+def _largest_partner(postings: Records, jaccard: Jaccard) -> np.ndarray:
+    """The positional filter: the size of the largest line that can first meet a line at each posting."""
+    size, position = postings["size"].astype(np.int64), postings["position"].astype(np.int64)
+    largest, pairs = jaccard.largest_partner(size, position), np.flatnonzero(postings["is_pair"])
+    largest[pairs] = np.minimum(
+        jaccard.largest_partner(size[pairs], 0), jaccard.largest_partner_by_pairs(size[pairs], position[pairs])
+    )
+    return largest
 
 
 def _size_class(size: np.ndarray) -> np.ndarray:
@@ -55,31 +72,78 @@ def _sized_token(token: np.ndarray, size_class: np.ndarray) -> np.ndarray:
     return scramble(token + size_class.view(np.uint64) * GOLDEN).view(np.int64)
 
 
+def rarity_ranks(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The rank of each of the ``word_cells`` from the rarest on, and how many of them are rare."""
+    ranks = np.empty(WORD_CELLS, np.uint32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(WORD_CELLS, dtype=np.uint32)
+    return ranks, int((counts <= COMMON_WORD_COUNT).sum())
+
+
+def prefix_postings(tokens: np.ndarray, sizes: np.ndarray, rare: np.ndarray, jaccard: Jaccard) -> Records:
+    """The postings of some sets, whose ``sizes`` tokens follow each other rarest first and start with ``rare`` ones.
+
+    Each has the number of its ``set``, its ``position`` in it, and its ``token``, which may stand for a pair.
+    """
+    prefix = jaccard.prefix(sizes) * (sizes > 0)
+    singles, first_pair, pairs = prefix, np.zeros_like(sizes), np.zeros_like(sizes)
+    if jaccard.shares_pairs:
+        is_long = sizes >= LONG_LINE_WORDS
+        singles = np.minimum(prefix, rare) * (jaccard.smallest_partner(sizes) < LONG_LINE_WORDS)
+        # A short line needs its pairs only for partners that lack all its rare words, each of which breaks just one.
+        first_pair = np.minimum(prefix, rare) * ~is_long
+        pairs = np.minimum(2 * prefix - first_pair, sizes) - first_pair
+    lengths, offsets = np.append(singles, pairs), offsets_of(sizes)
+    number = np.repeat(np.tile(np.arange(len(sizes)), 2), lengths)
+    position = ranges(np.append(np.zeros_like(sizes), first_pair), lengths)
+    here, last, paired = offsets[number] + position, offsets[number + 1] - 1, slice(singles.sum(), None)
+    token, is_pair = tokens[here], np.arange(len(here)) >= paired.start
+    token[paired] += tokens[np.minimum(here[paired] + 1, last[paired])] * GOLDEN
+
+    bits = tokens & np.uint64(127)
+    # A shift by 64 or more gives zero, so each token sets one bit in one of the halves.
+    low, high = (np.bitwise_xor.accumulate(np.uint64(1) << half) for half in (bits, bits ^ np.uint64(64)))
+    sketches = {"sketch_low": low[here] ^ low[last], "sketch_high": high[here] ^ high[last]}
+    return {"set": number, "token": token, "size": sizes[number], "position": position, "is_pair": is_pair} | sketches
+
+
 class LineIndex:
-    """The rarity order of a corpus's words, and the searches for earlier similar lines that rest on it.
+    """Searches for earlier similar lines in ``docs``, given the ``counts`` of its ``word_cells``.
 
-    Words are counted over all of ``docs`` in a hashed table of fixed size. The postings of a word are split into
-    lists of about ``list_size`` at most, which go to different tasks.
+    ``docs`` has doc_id, text and ``skipped``, the numbers of lines to leave out, if any. The postings of a hot token
+    are split into lists of about ``list_size``, which go to different tasks.
     """
 
-    def __init__(self, docs: DataFrame, jaccard: Jaccard, min_words: int, list_size: int):
-        counts = summed_table(docs, 1 << _CELL_BITS, _count_words)
-        order = np.argsort(counts, kind="stable")
-        ranks = np.empty(len(order), np.uint32)
-        ranks[order] = np.arange(len(order), dtype=np.uint32)
-        lists_of_commonest = np.append(-(np.sort(-counts[counts > list_size]) // list_size), 1)
-        self._tables = docs.sparkSession.sparkContext.broadcast((ranks, lists_of_commonest))
+    def __init__(self, docs: DataFrame, counts: np.ndarray, jaccard: Jaccard, min_words: int, list_size: int):
+        self._jaccard, self._min_words = jaccard, min_words
         self._buckets = int(jaccard.prefix(counts.sum())) // list_size + 1
-        self._jaccard, self._min_words = jaccard, max(min_words, 1)
+        self._ranks = docs.sparkSession.sparkContext.broadcast(rarity_ranks(counts))
+        self._lists = docs.sparkSession.sparkContext.broadcast(self._lists_by_cell(docs, list_size))
+
+    def _lists_by_cell(self, docs: DataFrame, list_size: int) -> np.ndarray:
+        """Into how many lists each token is split, in a hashed table. A thin draw of documents shows the hot ones."""
+
+        def tokens_of(chunk: pa.RecordBatch) -> dict:
+            return {"hash": scramble(self._prefixes(chunk)["token"]).view(np.int64)}
+
+        step = max(list_size // _DRAWS_PER_LIST, 1)
+        drawn = map_chunks(in_few_tasks(docs.where(F.xxhash64("doc_id") % step == 0)), tokens_of, "hash long")
+        hot = drawn.groupBy("hash").agg(F.ceil(F.count("*") * step / list_size).alias("lists")).where("lists > 1")
+        cells = hot.groupBy(F.expr(f"hash & {_LIST_CELLS - 1} AS cell")).agg(F.max("lists").alias("lists")).toArrow()
+        lists = np.ones(_LIST_CELLS, np.int32)
+        lists[cells["cell"].to_numpy()] = cells["lists"].to_numpy()
+        return lists
+
+    def _lists_of(self, tokens: np.ndarray) -> np.ndarray:
+        return self._lists.value[scramble(tokens).view(np.int64) & (_LIST_CELLS - 1)]
 
     def likeliest_partners(self, docs: DataFrame) -> DataFrame:
         """One candidate for each line that may match an earlier one: doc_id, line, other_doc, other_line.
 
-        A posting stops at its first candidate, so a group of copies costs about as much as it has lines. The
-        candidate is null if a line has only looked at part of a split list. Lines without a row match nothing.
+        A posting stops at its first convincing candidate, so a family of near copies costs about as much as it has
+        lines. The candidate is null if a line has only looked at part of a split list. Other lines match nothing.
         """
         packed = docs.mapInArrow(lambda batches: self._post(batches, None), _POSTINGS.schema)
-        meetings = _POSTINGS.per_bucket(packed, lambda postings: self._meet(postings, exhaustive=False), _MEETINGS)
+        meetings = self._meetings(packed, ListScan.likeliest)
         closest = (F.min_by(name, "remoteness").alias(name) for name in ("other_doc", "other_line"))
         return meetings.groupBy("doc_id", "line").agg(*closest)
 
@@ -88,165 +152,151 @@ class LineIndex:
         wanted = HashFilter(map_chunks(lines, self._wanted_tokens, "hash long"))
         indexed = docs.mapInArrow(lambda batches: self._post(batches, wanted), _POSTINGS.schema)
         probes = lines.mapInArrow(lambda batches: _POSTINGS.pack(map(self._probes, chunks(batches))), _POSTINGS.schema)
-        meetings = _POSTINGS.per_bucket(
-            indexed.unionByName(probes), lambda postings: self._meet(postings, exhaustive=True), _MEETINGS
-        )
-        pairs = meetings.groupBy("doc_id", "line", "other_doc", "other_line")
-        return pairs.agg(F.expr("count(*) >= min(needed) AS enough")).where("enough").drop("enough")
+        return self._meetings(indexed.unionByName(probes), ListScan.exhaustive).drop("remoteness").distinct()
+
+    def _meetings(self, packed: DataFrame, search: Callable[["ListScan"], Batches]) -> DataFrame:
+        jaccard = self._jaccard
+        return _POSTINGS.per_bucket(packed, lambda postings: search(ListScan(postings, jaccard)), _MEETINGS)
 
     def _prefixes(self, chunk: pa.RecordBatch) -> Records:
-        """A posting for each of the rarest words of each line."""
-        ranks, lists_of_commonest = self._tables.value
-        words = Words(chunk["text"], ALPHANUMERIC)
+        """The postings of a chunk's lines, with their ``row`` in it, their doc_id and their ``line`` number."""
+        (ranks, rare_ranks), words = self._ranks.value, Words(chunk["text"], ALPHANUMERIC)
         _, words_per_line, lines_per_text = words.lines()
+        is_used = words_per_line >= self._min_words
+        if "skipped" in chunk.column_names:
+            skipped = chunk["skipped"]
+            firsts = np.repeat(offsets_of(lines_per_text)[:-1], skipped.value_lengths().fill_null(0))
+            is_used[firsts + skipped.flatten().to_numpy()] = False
+        hashes = words.hashes[np.repeat(is_used, words_per_line)]
         # A token is a word's hash with the leading bits replaced by their rank, so tokens sort rarest first.
-        tokens = ranks.take(_cell(words.hashes)).astype(np.uint64) << _TAG_BITS
-        tokens |= words.hashes & np.uint64((1 << _TAG_BITS) - 1)
-        tokens, sizes = sorted_sets(tokens, words_per_line, _CELL_BITS + _TAG_BITS)
-
-        extra = sizes // _WORDS_PER_EXTRA_MATCH
-        lengths = np.minimum(self._jaccard.prefix(sizes, 1 + extra), sizes) * (sizes >= self._min_words)
-        line, position, offsets = run_numbers(lengths), ranges(0, lengths), offsets_of(sizes)
-        here, last = offsets[line] + position, offsets[line + 1] - 1
-        bits = tokens & np.uint64(127)
-        # A shift by 64 or more gives zero, so each token sets one bit in one of the halves.
-        low, high = (np.bitwise_xor.accumulate(np.uint64(1) << half) for half in (bits, bits ^ np.uint64(64)))
-        token = tokens[here]
-        return {
-            "token": token,
-            "lists": lists_of_commonest.take(len(ranks) - 1 - (token >> _TAG_BITS).view(np.int64), mode="clip"),
-            "row": run_numbers(lines_per_text)[line],
-            "line": ranges(0, lines_per_text)[line],
-            "size": sizes[line],
-            "unshared": np.maximum(position - extra[line], 0),
-            "sketch_low": low[here] ^ low[last],
-            "sketch_high": high[here] ^ high[last],
-        }
+        tokens = ranks.take(word_cells(hashes)).astype(np.uint64) << _TAG_BITS
+        tokens |= hashes & np.uint64((1 << _TAG_BITS) - 1)
+        tokens, sizes = sorted_sets(tokens, words_per_line * is_used, _CELL_BITS + _TAG_BITS)
+        if (is_short := is_used & (sizes < self._min_words)).any():
+            tokens, sizes = tokens[np.repeat(~is_short, sizes)], sizes * ~is_short
+
+        rare = run_sums(tokens < rare_ranks << _TAG_BITS, sizes, np.int64)
+        postings = prefix_postings(tokens, sizes, rare, self._jaccard)
+        row, line = (values[postings["set"]] for values in (run_numbers(lines_per_text), ranges(0, lines_per_text)))
+        return postings | {"row": row, "doc_id": chunk["doc_id"].to_numpy()[row], "line": line}
 
     def _addressed(self, postings: Records, part: np.ndarray) -> Records:
         address = scramble(postings["token"] + part.view(np.uint64) * GOLDEN)
         postings = postings | {"list": address}
         fields = {name: postings[name].astype(kind, copy=False) for name, kind in _POSTINGS.fields.items()}
-        return fields | {"bucket": (address >> 32) % self._buckets}
+        return fields | {"bucket": ((address >> 32) * self._buckets) >> 32}
 
     def _post(self, batches: Batches, wanted: HashFilter | None) -> Iterator[pa.RecordBatch]:
-        """Put each posting on one list of its word. Without a filter, those on split lists are marked as probes."""
+        """Put each posting on one list of its token. Without a filter, those on split lists are marked as probes."""
 
         def place(chunk: pa.RecordBatch) -> Records:
             postings = self._prefixes(chunk)
             if wanted:
                 keys = _sized_token(postings["token"], _size_class(postings["size"]))
                 postings = select(postings, np.flatnonzero(wanted.may_hold(keys)))
-            postings["doc_id"] = chunk["doc_id"].to_numpy()[postings["row"]]
-            postings["is_probe"] = (postings["lists"] > 1) & (wanted is None)
-            spread = scramble(postings["doc_id"].view(np.uint64) * GOLDEN + postings["line"].view(np.uint64))
-            return self._addressed(postings, spread % postings["lists"].view(np.uint64))
+            lists = self._lists_of(postings["token"])
+            part, split = np.zeros(len(lists), np.int64), np.flatnonzero(lists > 1)
+            part[split] = _line_hashes(postings["doc_id"][split], postings["line"][split]) % lists[split]
+            return self._addressed(postings | {"is_probe": (lists > 1) & (wanted is None)}, part)
 
         return _POSTINGS.pack(map(place, chunks(batches)))
 
     def _probes(self, chunk: pa.RecordBatch) -> Records:
-        """The postings of single lines, sent to every list of their words."""
+        """The postings of single lines, sent to every list of their tokens."""
         postings = self._prefixes(chunk)
-        copies = select(postings, run_numbers(postings["lists"]))
-        copies |= {name: chunk[name].to_numpy()[copies["row"]] for name in ("doc_id", "line")}
-        copies["is_probe"] = np.ones(len(copies["row"]), bool)
-        return self._addressed(copies, ranges(0, postings["lists"]))
+        lists = self._lists_of(postings["token"])
+        copies = select(postings, run_numbers(lists))
+        copies |= {"line": chunk["line"].to_numpy()[copies["row"]], "is_probe": np.ones(len(copies["row"]), bool)}
+        return self._addressed(copies, ranges(0, lists))
 
     def _wanted_tokens(self, chunk: pa.RecordBatch) -> dict:
-        """The words that some lines post, each with the size classes in which a partner may lie."""
+        """What some lines post, each with the size classes in which a partner may lie."""
         postings = self._prefixes(chunk)
         lowest = _size_class(self._jaccard.smallest_partner(postings["size"]))
-        highest = _size_class(self._jaccard.largest_partner(postings["size"], postings["unshared"]))
-        classes = np.maximum(highest - lowest + 1, 0)
+        classes = np.maximum(_size_class(_largest_partner(postings, self._jaccard)) - lowest + 1, 0)
         return {"hash": _sized_token(np.repeat(postings["token"], classes), ranges(lowest, classes))}
 
-    def _meet(self, postings: Records, exhaustive: bool) -> Iterator[pa.RecordBatch]:
-        """Scan a bucket's lists: all candidates of the probes if ``exhaustive``, else the first of every posting."""
-        scan = _ListScan(postings, self._jaccard)
-        probes = np.flatnonzero(scan.postings["is_probe"])
-        if not exhaustive:
-            yield scan.unfinished(probes)
-            probes = np.arange(len(scan.sizes))
-        cursor, end = scan.windows(probes)
-        width = 16
-        while len(probes := probes[(is_open := cursor < end)]):
-            cursor, end = cursor[is_open], end[is_open]
-            steps = np.minimum(end - cursor, width)
-            found = np.zeros(len(scan.sizes), bool)
-            for part in np.array_split(np.arange(len(probes)), len(probes) * width // _PAIRS_PER_STEP + 1):
-                one, other = scan.candidates(probes[part], cursor[part], steps[part])
-                keep = ~scan.postings["is_probe"][other] if exhaustive else np.diff(one, prepend=-1) > 0
-                found[one] = not exhaustive
-                yield scan.meetings(one[keep], other[keep])
-            cursor = np.where(found[probes], end, cursor + steps)
-            width = min(2 * width, _PAIRS_PER_STEP)
+
+def _line_hashes(doc_ids: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    return (scramble(doc_ids.view(np.uint64) * GOLDEN + lines.astype(np.uint64)) >> 32).view(np.int64)
 
 
-class _ListScan:
+class ListScan:
     """A bucket's postings in order of list and line size, so that the length filter is a range."""
 
     def __init__(self, postings: Records, jaccard: Jaccard):
-        tiebreak = scramble(postings["doc_id"].view(np.uint64) + postings["line"].astype(np.uint64) * GOLDEN)
-        # Equal sizes are in random order, in which each of many copies soon meets an earlier one.
-        keys = self._key(postings["list"], postings["size"]) | (tiebreak >> 48)
+        # Equal sizes are in random order, in which each of many near copies soon meets an earlier one.
+        tiebreak = _line_hashes(postings["doc_id"], postings["line"]).view(np.uint64) >> 16
+        keys = self._key(postings["list"], postings["size"]) | tiebreak
         order = np.argsort(keys)
-        self._keys, self._tiebreak, self._jaccard = keys[order], (tiebreak[order] >> 32).view(np.int64), jaccard
-        self.postings = select(postings, order)
-        self.sizes = self.postings["size"].astype(np.int64)
-        self._largest = jaccard.largest_partner(self.sizes, self.postings["unshared"])
-        # No partner can differ in more words; the 2 covers the rounding of the overlap.
-        widest = self.sizes + self._largest - 2 * jaccard.overlap(self.sizes, self._largest) + 2
-        self._slack = (widest - self.postings["unshared"]).astype(np.int32)
+        self._keys, self._postings, self._jaccard = keys[order], select(postings, order), jaccard
+        self._sizes, self._largest = self._postings["size"].astype(np.int64), _largest_partner(self._postings, jaccard)
+        # Where two lines first meet, they differ in at least the sum of their leads among their rarer words.
+        self._lead = np.where(self._postings["is_pair"], self._postings["position"] // 3, self._postings["position"])
+        # No partner can differ in more of the other words; the 2 covers the rounding of the overlap.
+        self._slack = (self._allowed(self._sizes, self._largest) + 2 - self._lead).astype(np.int32)
 
     @staticmethod
     def _key(lists: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return (lists.astype(np.uint64) << 32) | (np.clip(sizes, 0, 0xFFFF).astype(np.uint64) << 16)
 
-    def windows(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretch of its list that each probe's size and position leave to look at."""
-        lists = self.postings["list"][probes]
-        lowest = self._key(lists, self._jaccard.smallest_partner(self.sizes[probes]))
-        highest = self._key(lists, self._largest[probes]) | np.uint64(0xFFFF)
-        return np.searchsorted(self._keys, lowest), np.searchsorted(self._keys, highest, "right")
-
-    def _difference(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """A lower bound on the number of words that only one line of each pair has."""
-        unshared, low, high = (self.postings[name] for name in ("unshared", "sketch_low", "sketch_high"))
-        suffixes = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
-        return unshared[one] + unshared[other] + suffixes
-
-    def candidates(self, probes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a probe and an earlier line's posting, within the given ranges, that pass all filters."""
-        doc, line, unshared, low = (self.postings[name] for name in ("doc_id", "line", "unshared", "sketch_low"))
+    def _allowed(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        return size + other_size - 2 * self._jaccard.overlap(size, other_size)
+
+    def likeliest(self) -> Iterator[pa.RecordBatch]:
+        """The best of each posting's first candidates, and a row without a partner for each probe."""
+        probes = np.flatnonzero(self._postings["is_probe"])
+        rows = self._meetings(probes, probes, np.zeros_like(probes))
+        blanks = [pa.nulls(len(rows), column.type) for column in rows.columns[2:]]
+        yield pa.record_batch([*rows.columns[:2], *blanks], schema=rows.schema)
+
+        tries, is_done = np.zeros(len(self._sizes), np.int64), np.zeros(len(self._sizes), bool)
+        for one, other, difference in self._candidates(np.arange(len(self._sizes)), is_done):
+            np.add.at(tries, one, 1)
+            is_convincing = 2 * difference <= self._allowed(self._sizes[one], self._sizes[other])
+            is_done[one[is_convincing | (tries[one] >= _DOUBTFUL_CANDIDATES)]] = True
+            best = np.lexsort([difference, one])
+            best = best[changes(one[best])]
+            yield self._meetings(one[best], other[best], difference[best])
+
+    def exhaustive(self) -> Iterator[pa.RecordBatch]:
+        """All candidates of the probes among the other postings."""
+        is_probe = self._postings["is_probe"]
+        for one, other, difference in self._candidates(np.flatnonzero(is_probe), np.zeros(len(is_probe), bool)):
+            indexed = ~is_probe[other]
+            yield self._meetings(one[indexed], other[indexed], difference[indexed])
+
+    def _candidates(self, probes: np.ndarray, is_done: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Walk what each probe's size and position leave of its list, in growing steps, until it is done."""
+        lists = self._postings["list"][probes]
+        cursor = np.searchsorted(self._keys, self._key(lists, self._jaccard.smallest_partner(self._sizes[probes])))
+        end = np.searchsorted(self._keys, self._key(lists, self._largest[probes]) | np.uint64(0xFFFF), "right")
+        width = 32
+        while (is_open := (cursor < end) & ~is_done[probes]).any():
+            probes, cursor, end = probes[is_open], cursor[is_open], end[is_open]
+            steps = np.minimum(end - cursor, width)
+            cuts = np.flatnonzero(changes(np.cumsum(steps) // _PAIRS_PER_STEP))[1:]
+            yield from map(self._filtered, *(np.split(values, cuts) for values in (probes, cursor, steps)))
+            cursor, width = cursor + steps, min(2 * width, _PAIRS_PER_STEP)
+
+    def _filtered(self, probes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs of a probe and an earlier line's posting that pass all filters, and the least that they differ."""
+        doc, line, low, high = (self._postings[name] for name in ("doc_id", "line", "sketch_low", "sketch_high"))
         other = ranges(starts, counts)
         # Half the sketch settles most pairs.
-        rough = unshared.take(other) + np.bitwise_count(np.repeat(low[probes], counts) ^ low.take(other))
+        rough = self._lead.take(other) + np.bitwise_count(np.repeat(low[probes], counts) ^ low.take(other))
         close = np.flatnonzero(rough <= np.repeat(self._slack[probes], counts))
-        one, other = np.repeat(probes, counts)[close], other[close]
-
-        size, other_size = self.sizes[one], self.sizes[other]
-        passes = (doc[other] < doc[one]) | ((doc[other] == doc[one]) & (line[other] < line[one]))
-        passes &= size <= self._largest[other]
-        passes &= self._difference(one, other) <= size + other_size - 2 * self._jaccard.overlap(size, other_size)
-        return one[passes], other[passes]
-
-    def meetings(self, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-        """Rows for pairs of postings, with how unlike their lines look and how often those must meet."""
-        doc, line = self.postings["doc_id"], self.postings["line"]
-        smaller = np.minimum(self.sizes[one], self.sizes[other])
-        return pa.record_batch(
-            {
-                "doc_id": doc[one],
-                "line": line[one],
-                "other_doc": doc[other],
-                "other_line": line[other],
-                "remoteness": (self._difference(one, other).astype(np.int64) << 32) | self._tiebreak[other],
-                "needed": np.minimum(1 + smaller // _WORDS_PER_EXTRA_MATCH, self._jaccard.smallest_partner(smaller)),
-            }
-        )
-
-    def unfinished(self, one: np.ndarray) -> pa.RecordBatch:
-        """Rows without a partner, for postings that see only part of their word's postings."""
-        rows = self.meetings(one, one)
-        blanks = [pa.nulls(len(rows), column.type) for column in rows.columns[2:]]
-        return pa.record_batch([*rows.columns[:2], *blanks], schema=rows.schema)
+        one, other = probes[np.searchsorted(np.cumsum(counts), close, "right")], other[close]
+        is_earlier = (doc[other] < doc[one]) | ((doc[other] == doc[one]) & (line[other] < line[one]))
+        one, other = one[is_earlier], other[is_earlier]
+
+        difference = rough[close[is_earlier]] + self._lead[one] + np.bitwise_count(high[one] ^ high[other])
+        passes = self._sizes[one] <= self._largest[other]
+        passes &= difference <= self._allowed(self._sizes[one], self._sizes[other])
+        return one[passes], other[passes], difference[passes]
+
+    def _meetings(self, one: np.ndarray, other: np.ndarray, difference: np.ndarray) -> pa.RecordBatch:
+        doc, line = self._postings["doc_id"], self._postings["line"]
+        remoteness = (difference.astype(np.int64) << 32) | _line_hashes(doc[other], line[other])
+        columns = {"doc_id": doc[one], "line": line[one], "other_doc": doc[other], "other_line": line[other]}
+        return pa.record_batch(columns | {"remoteness": remoteness})

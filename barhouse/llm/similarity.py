@@ -21,6 +21,8 @@ class Jaccard:
         if not 0.001 <= threshold <= 1:
             raise ValueError("the similarity threshold must lie between 0.001 and 1")
         self._part, self._whole = Fraction(threshold).limit_denominator(1000).as_integer_ratio()
+        # Only above one half are matching sets sure to share two tokens that are neighbours in both.
+        self.shares_pairs = 2 * self._part > self._whole
 
     def smallest_partner(self, size: Count) -> Count:
         """The size of the smallest set that can match, which is also the least overlap with any match."""
@@ -30,6 +32,11 @@ class Jaccard:
         """The size of the largest set that can match if it lacks ``unshared`` of this set's tokens."""
         return _floor_divide((size - unshared) * (self._part + self._whole), self._part) - size
 
+    def largest_partner_by_pairs(self, size: Count, broken: Count) -> Count:
+        """Likewise if it lacks ``broken`` of this set's pairs of neighbouring tokens. See ``shares_pairs``."""
+        room = size * (2 * self._whole - self._part) - broken * (self._part + self._whole)
+        return _floor_divide(room, 2 * self._part - self._whole)
+
     def overlap(self, size: Count, other_size: Count) -> Count:
         """How many tokens two sets of these sizes must share to match."""
         divisor = self._part + self._whole

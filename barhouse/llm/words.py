@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from barhouse.llm.arrays import GOLDEN, offsets_of, ranges, run_numbers, run_sums, scramble
 
 CHUNK_BYTES = 256 << 10
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 32
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
@@ -31,7 +32,14 @@ ALPHANUMERIC_OR_MARKS = byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"[^\x20\x09-\x0
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that every operator reads, typed."""
+    """The two columns that every operator reads, typed.
+
+    Spark's Arrow batches are sized for narrow rows. Unless the session has a size of its own, it gets one that keeps
+    Python workers small when the rows are whole texts.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 

@@ -1,10 +1,14 @@
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from barhouse.llm import queries
+from barhouse.llm import line_dedup, line_index, queries
+from barhouse.llm.arrays import scramble
 from barhouse.llm.line_dedup import deduplicate_lines, repeated_lines
-from barhouse.llm.line_index import LineIndex
+from barhouse.llm.line_index import ListScan, prefix_postings
 from barhouse.llm.similarity import Jaccard
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, edited, prose
@@ -18,10 +22,11 @@ def _borderline_corpus(seed: int) -> dict[int, str]:
     """Families of lines of many lengths, edited so that many pairs lie just above or below the threshold."""
     draw, lines = random.Random(seed), []
     for family in range(70):
-        length = draw.choice([3, 4, 6, 9, 14, 30, 79, 85, 170, 400])
+        length = draw.choice([3, 4, 6, 9, 14, 30, 79, 170, 235, 260, 400])
         vocabulary = max(3 * length, 25)
         original = prose(seed * 1000 + family, length, vocabulary)
-        lines += [edited(original, draw.randrange(length // 2 + 2), draw, vocabulary) for _ in range(draw.randrange(25))]
+        for _ in range(draw.randrange(25)):
+            lines.append(edited(original, draw.randrange(length // 2 + 2), draw, vocabulary))
     draw.shuffle(lines)
     return {draw.randrange(-(10**15), 10**15): "\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)}
 
@@ -44,7 +49,7 @@ def test_later_matches_go_and_the_rest_stays_as_written(spark):
     }
 
 
-@pytest.mark.parametrize(("seed", "threshold", "min_words"), [(1, "0.75", 3), (2, "0.6", 1), (3, "0.9", 3)])
+@pytest.mark.parametrize("seed, threshold, min_words", [(1, "0.75", 3), (2, "0.6", 1), (3, "0.9", 3), (6, "0.5", 3)])
 def test_the_join_is_exact(spark, seed, threshold, min_words):
     texts = _borderline_corpus(seed)
     expected = brute_force.repeated_lines(texts, threshold, min_words)
@@ -52,16 +57,37 @@ def test_the_join_is_exact(spark, seed, threshold, min_words):
     assert _found(repeated_lines(documents(spark, texts), float(threshold), min_words)) == expected
 
 
-def test_split_lists_and_shuffled_joins_lose_no_match(spark, no_broadcasts):
+def test_split_lists_and_shuffled_joins_lose_no_match(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(line_index, "COMMON_WORD_COUNT", 60)
     texts = _borderline_corpus(4)
-    assert _found(repeated_lines(documents(spark, texts), list_size=40)) == brute_force.repeated_lines(texts)
+    assert _found(repeated_lines(documents(spark, texts), list_size=20)) == brute_force.repeated_lines(texts)
 
 
-def test_a_large_family_is_settled_with_one_candidate_for_each_line(spark):
+def test_a_large_family_is_settled_with_about_one_candidate_for_each_line(spark, monkeypatch):
+    pairs, verify = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda met, *rest: pairs.append(met.count()) or verify(met, *rest))
     draw, original = random.Random(5), prose(5, 40)
     docs = documents(spark, {doc_id: edited(original, doc_id % 3, draw) for doc_id in range(6000)})
-    assert LineIndex(docs, Jaccard(0.75), 3, 100_000).likeliest_partners(docs).count() == 5999
     assert _found(repeated_lines(docs, list_size=1000)) == {(doc_id, 0) for doc_id in range(1, 6000)}
+    assert sum(pairs) < 6000
+
+
+@pytest.mark.parametrize("percent", [50, 55, 75, 100])
+@pytest.mark.parametrize("rare_words, long_line", [(0, 99), (2, 99), (10, 99), (3, 6), (10, 6)])
+def test_no_filter_rejects_a_match_among_all_sets_of_ten_words(monkeypatch, percent, rare_words, long_line):
+    monkeypatch.setattr(line_index, "LONG_LINE_WORDS", long_line)
+    masks, jaccard = np.arange(1, 1 << 10), Jaccard(percent / 100)
+    holds, words = (masks[:, None] >> np.arange(10)) & 1, np.sort(scramble(np.arange(1, 11)) >> 16)
+    postings = prefix_postings(words[holds.nonzero()[1]], holds.sum(1), holds[:, :rare_words].sum(1), jaccard)
+    postings |= {"list": scramble(postings["token"]).astype(np.uint32), "doc_id": masks[postings["set"]]}
+    both = {name: np.tile(values, 2) for name, values in (postings | {"line": 0 * postings["set"]}).items()}
+    both["is_probe"] = np.repeat([True, False], len(postings["set"]))
+    met = pa.Table.from_batches(ListScan(both, jaccard).exhaustive())
+
+    later, earlier = (masks[side] for side in np.tril_indices(len(masks), -1))
+    shared, union = (np.bitwise_count(mask).astype(int) for mask in (later & earlier, later | earlier))
+    matches = (later << 10 | earlier)[100 * shared >= percent * union]
+    assert np.isin(matches, met["doc_id"].to_numpy() << 10 | met["other_doc"].to_numpy()).all()
 
 
 def test_the_sample_corpus_matches_brute_force(spark, corpus_dir, sample_texts):
@@ -78,7 +104,7 @@ def test_awkward_rows_pass_through_but_for_the_copy(awkward, nothing):
     cleaned = deduplicate_lines(awkward)
     assert sorted(cleaned.columns) == sorted(awkward.columns)
     expected = [(doc_id, "" if doc_id == 2 else text, "extra") for doc_id, text, *_ in AWKWARD_ROWS]
-    assert sorted(((row.doc_id, row.text, row.marks) for row in cleaned.collect()), key=str) == sorted(expected, key=str)
+    assert Counter((row.doc_id, row.text, row.marks) for row in cleaned.collect()) == Counter(expected)
     assert deduplicate_lines(nothing).isEmpty()
 
 
