@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.arrays import list_array, offsets_of, run_sums
+from barhouse.llm.arrays import list_array, offsets_of, run_numbers, run_sums
 from barhouse.llm.exchange import Records
 from barhouse.llm.shingle_sets import describe_sets, map_shared_shingles
 from barhouse.llm.similarity import Jaccard
@@ -27,11 +27,13 @@ from barhouse.workspace import stored
 MAX_MATCHES = 8
 # Verifying a candidate costs about as much as one row of the prefix join for every so many shingles.
 _SHINGLES_PER_JOIN_ROW = 16
+_SKETCH_WORDS = 8
 _POSTINGS_PER_SALT = 10_000
 _PAIRS_PER_SALT = 20_000
 
 _PROBE_COLUMNS = ("doc_id", "size", "position", "component", "matches")
-_SETS = "doc_id long, size long, n_unique long, matches long, oddness double, prefix array<long>, shared array<long>"
+_SETS = """doc_id long, size long, n_unique long, matches long, oddness double,
+           sketch array<long>, prefix array<long>, shared array<long>"""
 
 
 def near_duplicate_groups(
@@ -103,12 +105,15 @@ def _plan_prefixes(jaccard: Jaccard, records: Records, counts: np.ndarray) -> di
     # Every set posts the longest prefix that a partner may ask for.
     posted = np.minimum(jaccard.prefix(sizes, MAX_MATCHES) - (sizes - counts), counts)
     in_prefix = np.arange(len(shingles)) < np.repeat(offsets_of(counts)[:-1] + posted, counts)
+    sketch = np.zeros((len(ids), _SKETCH_WORDS), np.int64)
+    np.bitwise_xor.at(sketch, (run_numbers(counts), (shingles >> 6) % _SKETCH_WORDS), 1 << (shingles & 63))
     return {
         "doc_id": ids,
         "size": sizes,
         "n_unique": sizes - counts,
         "matches": choose_matches(jaccard, frequencies, counts, sizes),
         "oddness": (sizes - counts + run_sums(1 / frequencies, counts)) / sizes,
+        "sketch": list_array(sketch.ravel(), np.full(len(ids), _SKETCH_WORDS)),
         "prefix": list_array(shingles[in_prefix], posted),
         "shared": list_array(shingles, counts),
     }
@@ -116,9 +121,8 @@ def _plan_prefixes(jaccard: Jaccard, records: Records, counts: np.ndarray) -> di
 
 def _link(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Map each linked set (``node``) to the smallest doc_id of its group (``root``), which itself gets no row."""
-    postings = sets.selectExpr("* EXCEPT (prefix, shared)", "posexplode(prefix) AS (place, token)").selectExpr(
-        "token", "doc_id", "size", "matches", "oddness", "n_unique + place AS position"
-    )
+    postings = sets.selectExpr("* EXCEPT (prefix, shared)", "posexplode(prefix) AS (place, token)")
+    postings = postings.selectExpr("* EXCEPT (place)", "n_unique + place AS position")
     contested = postings.selectExpr("*", "doc_id AS component", "true AS is_outsider")
     roots, work = None, float("inf")
     while True:
@@ -161,25 +165,28 @@ def _may_match(jaccard: Jaccard) -> Column:
     )
 
 
-def _as_other() -> Column:
-    return F.struct("oddness", "doc_id", "size", "position", "component", "is_outsider")
-
-
 def _meet_leaders(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Pair each posting with its token's least odd outsider: the one whose shingles are most widely shared."""
-    leaders = postings.where("is_outsider").groupBy("token").agg(F.min(_as_other()).alias("other"))
+    least_odd = F.min(F.struct("oddness", "doc_id", "size", "position", "component")).alias("other")
+    leaders = postings.where("is_outsider").groupBy("token").agg(least_odd)
     return join_lookup(postings, stored(leaders, "token-leaders"), ["token"], is_stored=True).where(_may_match(jaccard))
 
 
 def _meet_all(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Pair each outsider's posting with those of the other groups. Long lists are salted."""
     salts = f"ceil(list_size / {_POSTINGS_PER_SALT})"
-    both = postings.select("token", "list_size", _as_other().withField("matches", F.col("matches")).alias("posting"))
+    posting = F.struct(*_PROBE_COLUMNS, "is_outsider", "n_unique", "sketch").alias("posting")
+    both = postings.select("token", "list_size", posting)
     indexed = both.selectExpr("token", f"pmod(xxhash64(posting.doc_id), {salts}) AS salt", "posting AS one")
     probes = both.where("posting.is_outsider").selectExpr(
         "token", f"explode(sequence(0, {salts} - 1)) AS salt", "posting AS two"
     )
     pairs = indexed.join(probes, ["token", "salt"]).where("NOT one.is_outsider OR one.doc_id < two.doc_id")
+    # Each bit in which the parity sketches of the shared shingles differ stands for a shingle that only one set has.
+    flipped = (f"bit_count(one.sketch[{word}] ^ two.sketch[{word}])" for word in range(_SKETCH_WORDS))
+    difference = F.expr(" + ".join(["one.n_unique", "two.n_unique", *flipped]))
+    sizes = F.col("one.size"), F.col("two.size")
+    pairs = pairs.where(difference <= sum(sizes) - 2 * jaccard.overlap(*sizes))
     # Who is the outsider differs from token to token, so the later document always sets the number of matches.
     later = (f"IF(one.doc_id > two.doc_id, one.{name}, two.{name}) AS {name}" for name in _PROBE_COLUMNS)
     return pairs.selectExpr(*later, "IF(one.doc_id > two.doc_id, two, one) AS other").where(_may_match(jaccard))
