@@ -31,7 +31,7 @@ _LIST_CELLS = 1 << 20
 _DRAWS_PER_LIST = 64
 _PAIRS_PER_STEP = 1 << 18
 # A posting that looks for one likely partner settles for the best of this many doubtful ones.
-_DOUBTFUL_CANDIDATES = 48
+_DOUBTFUL_CANDIDATES = 1000
 
 _POSTINGS = PackedRecords(
     {
@@ -39,10 +39,10 @@ _POSTINGS = PackedRecords(
         "doc_id": np.int64,
         "line": np.int32,
         "size": np.int32,
-        "position": np.int32,
+        "lead": np.int32,
+        "largest": np.int32,
         "sketch_low": np.uint64,
         "sketch_high": np.uint64,
-        "is_pair": np.bool_,
         "is_probe": np.bool_,
     }
 )
@@ -54,16 +54,6 @@ def word_cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _CELL_BITS)).view(np.int64)
 
 
-def _largest_partner(postings: Records, jaccard: Jaccard) -> np.ndarray:
-    """The positional filter: the size of the largest line that can first meet a line at each posting."""
-    size, position = postings["size"].astype(np.int64), postings["position"].astype(np.int64)
-    largest, pairs = jaccard.largest_partner(size, position), np.flatnonzero(postings["is_pair"])
-    largest[pairs] = np.minimum(
-        jaccard.largest_partner(size[pairs], 0), jaccard.largest_partner_by_pairs(size[pairs], position[pairs])
-    )
-    return largest
-
-
 def _size_class(size: np.ndarray) -> np.ndarray:
     return np.frexp(size * size)[1].astype(np.int64)
 
@@ -82,7 +72,9 @@ def rarity_ranks(counts: np.ndarray) -> tuple[np.ndarray, int]:
 def prefix_postings(tokens: np.ndarray, sizes: np.ndarray, rare: np.ndarray, jaccard: Jaccard) -> Records:
     """The postings of some sets, whose ``sizes`` tokens follow each other rarest first and start with ``rare`` ones.
 
-    Each has the number of its ``set``, its ``position`` in it, and its ``token``, which may stand for a pair.
+    Each has the number of its ``set``, that set's size, and its ``token``, which may stand for a pair. From its
+    position follow the size of the ``largest`` set that can first meet it there, and its ``lead``: two sets that first
+    meet at two postings differ in at least the sum of their leads among the tokens before.
     """
     prefix = jaccard.prefix(sizes) * (sizes > 0)
     singles, first_pair, pairs = prefix, np.zeros_like(sizes), np.zeros_like(sizes)
@@ -96,14 +88,20 @@ def prefix_postings(tokens: np.ndarray, sizes: np.ndarray, rare: np.ndarray, jac
     number = np.repeat(np.tile(np.arange(len(sizes)), 2), lengths)
     position = ranges(np.append(np.zeros_like(sizes), first_pair), lengths)
     here, last, paired = offsets[number] + position, offsets[number + 1] - 1, slice(singles.sum(), None)
-    token, is_pair = tokens[here], np.arange(len(here)) >= paired.start
-    token[paired] += tokens[np.minimum(here[paired] + 1, last[paired])] * GOLDEN
+    token, size, lead = tokens[here], sizes[number], position.copy()
+    lead[paired] = first_pair[number[paired]]
+    largest = jaccard.largest_partner(size, lead)
+    if jaccard.shares_pairs:
+        token[paired] += tokens[np.minimum(here[paired] + 1, last[paired])] * GOLDEN
+        by_pairs = jaccard.largest_partner_by_pairs(size[paired], position[paired] + lead[paired])
+        largest[paired] = np.minimum(largest[paired], by_pairs)
+        lead[paired] += (position[paired] - lead[paired]) // 3
 
     bits = tokens & np.uint64(127)
     # A shift by 64 or more gives zero, so each token sets one bit in one of the halves.
     low, high = (np.bitwise_xor.accumulate(np.uint64(1) << half) for half in (bits, bits ^ np.uint64(64)))
     sketches = {"sketch_low": low[here] ^ low[last], "sketch_high": high[here] ^ high[last]}
-    return {"set": number, "token": token, "size": sizes[number], "position": position, "is_pair": is_pair} | sketches
+    return {"set": number, "token": token, "size": size, "lead": lead, "largest": largest} | sketches
 
 
 class LineIndex:
@@ -213,7 +211,7 @@ class LineIndex:
         """What some lines post, each with the size classes in which a partner may lie."""
         postings = self._prefixes(chunk)
         lowest = _size_class(self._jaccard.smallest_partner(postings["size"]))
-        classes = np.maximum(_size_class(_largest_partner(postings, self._jaccard)) - lowest + 1, 0)
+        classes = np.maximum(_size_class(postings["largest"]) - lowest + 1, 0)
         return {"hash": _sized_token(np.repeat(postings["token"], classes), ranges(lowest, classes))}
 
 
@@ -230,9 +228,8 @@ class ListScan:
         keys = self._key(postings["list"], postings["size"]) | tiebreak
         order = np.argsort(keys)
         self._keys, self._postings, self._jaccard = keys[order], select(postings, order), jaccard
-        self._sizes, self._largest = self._postings["size"].astype(np.int64), _largest_partner(self._postings, jaccard)
-        # Where two lines first meet, they differ in at least the sum of their leads among their rarer words.
-        self._lead = np.where(self._postings["is_pair"], self._postings["position"] // 3, self._postings["position"])
+        self._sizes, self._largest = (self._postings[name].astype(np.int64) for name in ("size", "largest"))
+        self._lead = self._postings["lead"]
         # No partner can differ in more of the other words; the 2 covers the rounding of the overlap.
         self._slack = (self._allowed(self._sizes, self._largest) + 2 - self._lead).astype(np.int32)
 
@@ -250,14 +247,15 @@ class ListScan:
         blanks = [pa.nulls(len(rows), column.type) for column in rows.columns[2:]]
         yield pa.record_batch([*rows.columns[:2], *blanks], schema=rows.schema)
 
-        tries, is_done = np.zeros(len(self._sizes), np.int64), np.zeros(len(self._sizes), bool)
-        for one, other, difference in self._candidates(np.arange(len(self._sizes)), is_done):
+        count = len(self._sizes)
+        tries, is_done, best = np.zeros(count, np.int64), np.zeros(count, bool), np.full(count, np.iinfo(np.int64).max)
+        for one, other, difference in self._candidates(np.arange(count), is_done):
             np.add.at(tries, one, 1)
-            is_convincing = 2 * difference <= self._allowed(self._sizes[one], self._sizes[other])
+            np.minimum.at(best, one, difference.astype(np.int64) << 32 | other)
+            is_convincing = 3 * difference <= 2 * self._allowed(self._sizes[one], self._sizes[other])
             is_done[one[is_convincing | (tries[one] >= _DOUBTFUL_CANDIDATES)]] = True
-            best = np.lexsort([difference, one])
-            best = best[changes(one[best])]
-            yield self._meetings(one[best], other[best], difference[best])
+        found = np.flatnonzero(tries)
+        yield self._meetings(found, best[found] & 0xFFFFFFFF, best[found] >> 32)
 
     def exhaustive(self) -> Iterator[pa.RecordBatch]:
         """All candidates of the probes among the other postings."""
