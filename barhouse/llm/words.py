@@ -1,6 +1,8 @@
 """Find and hash the words of a whole Arrow batch at once, without making a Python object per word."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -11,8 +13,11 @@ from pyspark.sql import DataFrame
 
 from barhouse.llm.arrays import GOLDEN, offsets_of, ranges, run_numbers, run_sums, scramble
 
+# Spark's defaults suit narrow rows. With whole texts, Arrow batches reach 64 MB, and a vectored read leaves a native
+# buffer as large as a text column's chunk with each of its threads.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "parquet.hadoop.vectored.io.enabled": "false"}
+
 CHUNK_BYTES = 256 << 10
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 32
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
@@ -32,19 +37,23 @@ ALPHANUMERIC_OR_MARKS = byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"[^\x20\x09-\x0
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that every operator reads, typed.
-
-    Spark's Arrow batches are sized for narrow rows. Unless the session has a size of its own, it gets one that keeps
-    Python workers small when the rows are whole texts.
-    """
-    settings = docs.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "4m")
+    """The two columns that every operator reads, typed. The session gets those ``TEXT_SETTINGS`` that it lacks."""
+    for name, value in TEXT_SETTINGS.items():
+        if docs.sparkSession.conf.get(name, None) is None:
+            docs.sparkSession.conf.set(name, value)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 
+def _return_freed_memory() -> None:
+    """Spark reuses Python workers, whose allocators would otherwise keep the peak of every earlier task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that the arrays made from their ``text`` stay within the processor's cache."""
+    _return_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
