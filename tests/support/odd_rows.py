@@ -5,7 +5,7 @@ import math
 import random
 from datetime import date, datetime, time, timedelta
 
-from tests.support.build import delivery, zip_bytes
+from tests.support.build import bar, delivery, zip_bytes
 
 SYMBOLS = [
     *("605808.SH", "600001.SH", "000002.SZ", "430003.BJ") * 4,
@@ -45,7 +45,7 @@ class OddRows(random.Random):
         flood = {"symbol": "600001.SH", "time": datetime(2024, 1, 2, 9, 35)}
         minutes = [self._minute_row() | (flood if n >= 500 else {}) for n in range(2_600)]
         return {
-            "daily_feed": [self._daily_row() for _ in range(400)],
+            "daily_feed": [self._daily_row() for _ in range(400)] + self._spiked_series(),
             "minute_feed": minutes + self.sample(minutes, 50),
             "daily_archives": self._files("zip", 18, ["2024-01-02", "2024/01/03", "2024-02-08 junk"]),
             "minute_archives": minute_archives,
@@ -85,6 +85,11 @@ class OddRows(random.Random):
             "ingested_at": self.choice([datetime(2023, 12, 1, 18), datetime(2023, 12, 31, 23), datetime(2024, 1, 1)]),
         }
 
+    def _spiked_series(self) -> list[dict]:
+        """Daily bars that break no fixed rule, although one is a hundred times too dear."""
+        closes = enumerate(zip(_DAYS, [10.0, 10.0, 1000.0, 10.0, 10.0, 10.0]), -2_000_000)
+        return [bar(seq, "699999.SH", day, close, source="api") for seq, (day, close) in closes]
+
     def _minute_row(self) -> dict:
         instant = self._instant()
         return self._feed_row("") | {
