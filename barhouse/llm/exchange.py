@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import changes
+from barhouse.llm.words import return_freed_memory
 
 Records = dict[str, np.ndarray]
 Batches = Iterable[pa.RecordBatch]
@@ -87,6 +88,7 @@ def sum_tables(partial: DataFrame, cells: int) -> np.ndarray:
     table = np.zeros(cells, np.int64)
     for row in partial.select("segment", "sums").repartition("segment").mapInArrow(add_up, TABLE_ROWS).collect():
         table[row.segment * _CELLS_PER_SEGMENT :][:_CELLS_PER_SEGMENT] = np.frombuffer(row.sums, np.int64)
+    return_freed_memory()
     return table
 
 

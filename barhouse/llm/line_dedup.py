@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
-from barhouse.llm.arrays import offsets_of, ranges, run_numbers, run_sums, sorted_sets
+from barhouse.llm.arrays import offsets_of, ranges, run_numbers, run_sums, scramble, sorted_sets
 from barhouse.llm.exchange import TABLE_ROWS, Batches, in_few_tasks, sum_tables, table_rows
-from barhouse.llm.line_index import WORD_CELLS, LineIndex, word_cells
+from barhouse.llm.line_index import WORD_CELLS, LineIndex, draw_step, word_cells
 from barhouse.llm.similarity import Jaccard
 from barhouse.llm.words import ALPHANUMERIC, Words, chunks, id_and_text, map_chunks
 from barhouse.operators.lookup import broadcast_if_small, join_lookup
@@ -36,9 +38,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.75, min_words: int = 3,
     a doc_id have no place in the order and take no part.
     """
     docs = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
-    jaccard, (counts, copies) = Jaccard(threshold), _counts_and_copies(docs, min_words)
-    unsettled = docs.join(broadcast_if_small(copies), ["doc_id", "version"], "left")
-    index = LineIndex(unsettled, counts, jaccard, min_words, list_size)
+    jaccard, gathered = Jaccard(threshold), _first_pass(docs, min_words, draw_step(list_size))
+    copies = _exact_copies(gathered.where("digest IS NOT NULL").select("digest.*"))
+    settled, text_key = broadcast_if_small(copies), ["doc_id", "version"]
+    drawn = gathered.where("drawn IS NOT NULL").select("drawn.*").join(settled, text_key, "left")
+    counts = gathered.where("counts IS NOT NULL").select("counts.*")
+    index = LineIndex(drawn, sum_tables(counts, WORD_CELLS), jaccard, min_words, list_size)
+
+    unsettled = docs.join(settled, text_key, "left")
     checked = _verified(index.likeliest_partners(unsettled), docs, jaccard)
     undecided = checked.where("NOT matches").select("doc_id", "line", "text")
     if not undecided.isEmpty():
@@ -63,26 +70,35 @@ def _line_digests(chunk: pa.RecordBatch, words: Words, min_words: int) -> dict:
     }
 
 
-def _counts_and_copies(docs: DataFrame, min_words: int) -> tuple[np.ndarray, DataFrame]:
-    """From one pass: the counts of all words, and per text the ``skipped`` lines that an earlier document has too."""
+def _first_pass(docs: DataFrame, min_words: int, step: int) -> DataFrame:
+    """One pass that gives three kinds of rows: a line's ``digest``, word ``counts``, and a ``drawn`` document."""
+    kinds = {"digest": StructType.fromDDL(_DIGESTS), "counts": StructType.fromDDL(TABLE_ROWS), "drawn": docs.schema}
+    schema = StructType([StructField(name, kind.toNullable()) for name, kind in kinds.items()])
+    fields = to_arrow_schema(schema)
 
-    def survey(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts, digests = np.zeros(WORD_CELLS, np.int64), None
+    def as_kind(name: str, rows: pa.RecordBatch) -> pa.RecordBatch:
+        blanks = {field.name: pa.nulls(len(rows), field.type) for field in fields}
+        return pa.record_batch(blanks | {name: pa.StructArray.from_arrays(rows.columns, rows.column_names)})
+
+    def gather(batches: Batches) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(WORD_CELLS, np.int64)
         for chunk in chunks(batches):
             words = Words(chunk["text"], ALPHANUMERIC)
             np.add.at(counts, word_cells(words.hashes), 1)
-            digests = pa.record_batch(_line_digests(chunk, words, min_words)).to_struct_array()
-            blanks = {"segment": pa.nulls(len(digests), pa.int64()), "sums": pa.nulls(len(digests), pa.binary())}
-            yield pa.record_batch(blanks | {"digest": digests})
-        for rows in table_rows(counts):
-            yield rows.append_column("digest", pa.nulls(len(rows), digests.type))
-
-    surveyed = stored(in_few_tasks(docs).mapInArrow(survey, f"{TABLE_ROWS}, digest struct<{_DIGESTS}>"), "line-digests")
-    digests, digest = surveyed.where("segment IS NULL").select("digest.*"), ["digest_low", "digest_high"]
+            yield as_kind("digest", pa.record_batch(_line_digests(chunk, words, min_words)))
+            if (is_drawn := scramble(chunk["doc_id"].to_numpy()) % step == 0).any():
+                yield as_kind("drawn", chunk.filter(is_drawn))
+        yield from (as_kind("counts", rows) for rows in table_rows(counts))
+
+    return stored(in_few_tasks(docs).mapInArrow(gather, schema), "line-digests")
+
+
+def _exact_copies(digests: DataFrame) -> DataFrame:
+    """For each doc_id and version, the lines to be ``skipped`` because an earlier document has their very words."""
+    digest = ["digest_low", "digest_high"]
     spread = digests.groupBy(digest).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     later = join_lookup(digests, spread.where("first < last").drop("last"), digest).where("doc_id > first")
-    copies = later.groupBy("doc_id", "version").agg(F.collect_set("line").alias("skipped"))
-    return sum_tables(surveyed.where("segment IS NOT NULL"), WORD_CELLS), stored(copies, "copied-lines")
+    return stored(later.groupBy("doc_id", "version").agg(F.collect_set("line").alias("skipped")), "copied-lines")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, jaccard: Jaccard) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import GOLDEN, changes, offsets_of, ranges, run_numbers, run_sums, scramble, sorted_sets
-from barhouse.llm.exchange import Batches, HashFilter, PackedRecords, Records, in_few_tasks, select
+from barhouse.llm.exchange import Batches, HashFilter, PackedRecords, Records, select
 from barhouse.llm.similarity import Jaccard
 from barhouse.llm.words import ALPHANUMERIC, Words, chunks, map_chunks
 
@@ -65,11 +65,13 @@ def _sized_token(token: np.ndarray, size_class: np.ndarray) -> np.ndarray:
 def rarity_ranks(counts: np.ndarray) -> tuple[np.ndarray, int]:
     """The rank of each of the ``word_cells`` from the rarest on, and how many of them are rare."""
     ranks = np.empty(WORD_CELLS, np.uint32)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(WORD_CELLS, dtype=np.uint32)
+    ranks[np.argsort(counts)] = np.arange(WORD_CELLS, dtype=np.uint32)
     return ranks, int((counts <= COMMON_WORD_COUNT).sum())
 
 
-def prefix_postings(tokens: np.ndarray, sizes: np.ndarray, rare: np.ndarray, jaccard: Jaccard) -> Records:
+def prefix_postings(
+    tokens: np.ndarray, sizes: np.ndarray, rare: np.ndarray, jaccard: Jaccard, wanted: HashFilter | None = None
+) -> Records:
     """The postings of some sets, whose ``sizes`` tokens follow each other rarest first and start with ``rare`` ones.
 
     Each has the number of its ``set``, that set's size, and its ``token``, which may stand for a pair. From its
@@ -87,12 +89,18 @@ def prefix_postings(tokens: np.ndarray, sizes: np.ndarray, rare: np.ndarray, jac
     lengths, offsets = np.append(singles, pairs), offsets_of(sizes)
     number = np.repeat(np.tile(np.arange(len(sizes)), 2), lengths)
     position = ranges(np.append(np.zeros_like(sizes), first_pair), lengths)
-    here, last, paired = offsets[number] + position, offsets[number + 1] - 1, slice(singles.sum(), None)
-    token, size, lead = tokens[here], sizes[number], position.copy()
+    here, last, first_paired = offsets[number] + position, offsets[number + 1] - 1, singles.sum()
+    token = tokens[here]
+    token[first_paired:] += tokens[np.minimum(here[first_paired:] + 1, last[first_paired:])] * GOLDEN
+    if wanted:
+        chosen = np.flatnonzero(wanted.may_hold(_sized_token(token, _size_class(sizes)[number])))
+        number, position, here, last, token = (values[chosen] for values in (number, position, here, last, token))
+        first_paired = np.searchsorted(chosen, first_paired)
+
+    size, lead, paired = sizes[number], position.copy(), slice(first_paired, None)
     lead[paired] = first_pair[number[paired]]
     largest = jaccard.largest_partner(size, lead)
     if jaccard.shares_pairs:
-        token[paired] += tokens[np.minimum(here[paired] + 1, last[paired])] * GOLDEN
         by_pairs = jaccard.largest_partner_by_pairs(size[paired], position[paired] + lead[paired])
         largest[paired] = np.minimum(largest[paired], by_pairs)
         lead[paired] += (position[paired] - lead[paired]) // 3
@@ -104,35 +112,40 @@ def prefix_postings(tokens: np.ndarray, sizes: np.ndarray, rare: np.ndarray, jac
     return {"set": number, "token": token, "size": size, "lead": lead, "largest": largest} | sketches
 
 
+def draw_step(list_size: int) -> int:
+    """One in how many documents must be drawn to notice the tokens that would fill a list."""
+    return max(list_size // _DRAWS_PER_LIST, 1)
+
+
 class LineIndex:
-    """Searches for earlier similar lines in ``docs``, given the ``counts`` of its ``word_cells``.
+    """Searches for earlier similar lines in a corpus, given the ``counts`` of its ``word_cells``.
 
-    ``docs`` has doc_id, text and ``skipped``, the numbers of lines to leave out, if any. The postings of a hot token
-    are split into lists of about ``list_size``, which go to different tasks.
+    They take its doc_id, text and ``skipped``, the numbers of lines to leave out, if any. The postings of a hot token
+    are split into lists of about ``list_size``, which go to different tasks. One in every ``draw_step`` of its
+    documents, ``drawn``, shows which tokens those are.
     """
 
-    def __init__(self, docs: DataFrame, counts: np.ndarray, jaccard: Jaccard, min_words: int, list_size: int):
+    def __init__(self, drawn: DataFrame, counts: np.ndarray, jaccard: Jaccard, min_words: int, list_size: int):
         self._jaccard, self._min_words = jaccard, min_words
         self._buckets = int(jaccard.prefix(counts.sum())) // list_size + 1
-        self._ranks = docs.sparkSession.sparkContext.broadcast(rarity_ranks(counts))
-        self._lists = docs.sparkSession.sparkContext.broadcast(self._lists_by_cell(docs, list_size))
+        self._ranks = drawn.sparkSession.sparkContext.broadcast(rarity_ranks(counts))
+        self._lists = drawn.sparkSession.sparkContext.broadcast(self._lists_by_cell(drawn, list_size))
 
-    def _lists_by_cell(self, docs: DataFrame, list_size: int) -> np.ndarray:
-        """Into how many lists each token is split, in a hashed table. A thin draw of documents shows the hot ones."""
+    def _lists_by_cell(self, drawn: DataFrame, list_size: int) -> np.ndarray:
+        """Into how many lists each token is split, in a hashed table."""
 
         def tokens_of(chunk: pa.RecordBatch) -> dict:
-            return {"hash": scramble(self._prefixes(chunk)["token"]).view(np.int64)}
+            return {"token": self._prefixes(chunk)["token"].view(np.int64)}
 
-        step = max(list_size // _DRAWS_PER_LIST, 1)
-        drawn = map_chunks(in_few_tasks(docs.where(F.xxhash64("doc_id") % step == 0)), tokens_of, "hash long")
-        hot = drawn.groupBy("hash").agg(F.ceil(F.count("*") * step / list_size).alias("lists")).where("lists > 1")
-        cells = hot.groupBy(F.expr(f"hash & {_LIST_CELLS - 1} AS cell")).agg(F.max("lists").alias("lists")).toArrow()
+        needed = F.ceil(F.count("*") * draw_step(list_size) / list_size).alias("lists")
+        hot = map_chunks(drawn, tokens_of, "token long").groupBy("token").agg(needed).where("lists > 1")
+        cells = hot.groupBy(F.expr(f"token & {_LIST_CELLS - 1} AS cell")).agg(F.max("lists").alias("lists")).toArrow()
         lists = np.ones(_LIST_CELLS, np.int32)
         lists[cells["cell"].to_numpy()] = cells["lists"].to_numpy()
         return lists
 
     def _lists_of(self, tokens: np.ndarray) -> np.ndarray:
-        return self._lists.value[scramble(tokens).view(np.int64) & (_LIST_CELLS - 1)]
+        return self._lists.value[tokens.view(np.int64) & (_LIST_CELLS - 1)]
 
     def likeliest_partners(self, docs: DataFrame) -> DataFrame:
         """One candidate for each line that may match an earlier one: doc_id, line, other_doc, other_line.
@@ -156,7 +169,7 @@ class LineIndex:
         jaccard = self._jaccard
         return _POSTINGS.per_bucket(packed, lambda postings: search(ListScan(postings, jaccard)), _MEETINGS)
 
-    def _prefixes(self, chunk: pa.RecordBatch) -> Records:
+    def _prefixes(self, chunk: pa.RecordBatch, wanted: HashFilter | None = None) -> Records:
         """The postings of a chunk's lines, with their ``row`` in it, their doc_id and their ``line`` number."""
         (ranks, rare_ranks), words = self._ranks.value, Words(chunk["text"], ALPHANUMERIC)
         _, words_per_line, lines_per_text = words.lines()
@@ -174,7 +187,7 @@ class LineIndex:
             tokens, sizes = tokens[np.repeat(~is_short, sizes)], sizes * ~is_short
 
         rare = run_sums(tokens < rare_ranks << _TAG_BITS, sizes, np.int64)
-        postings = prefix_postings(tokens, sizes, rare, self._jaccard)
+        postings = prefix_postings(tokens, sizes, rare, self._jaccard, wanted)
         row, line = (values[postings["set"]] for values in (run_numbers(lines_per_text), ranges(0, lines_per_text)))
         return postings | {"row": row, "doc_id": chunk["doc_id"].to_numpy()[row], "line": line}
 
@@ -188,10 +201,7 @@ class LineIndex:
         """Put each posting on one list of its token. Without a filter, those on split lists are marked as probes."""
 
         def place(chunk: pa.RecordBatch) -> Records:
-            postings = self._prefixes(chunk)
-            if wanted:
-                keys = _sized_token(postings["token"], _size_class(postings["size"]))
-                postings = select(postings, np.flatnonzero(wanted.may_hold(keys)))
+            postings = self._prefixes(chunk, wanted)
             lists = self._lists_of(postings["token"])
             part, split = np.zeros(len(lists), np.int64), np.flatnonzero(lists > 1)
             part[split] = _line_hashes(postings["doc_id"][split], postings["line"][split]) % lists[split]
@@ -227,6 +237,9 @@ class ListScan:
         tiebreak = _line_hashes(postings["doc_id"], postings["line"]).view(np.uint64) >> 16
         keys = self._key(postings["list"], postings["size"]) | tiebreak
         order = np.argsort(keys)
+        opens = changes(keys[order] >> 32)
+        # Many postings are alone on their list, and can meet nothing.
+        order = order[~(opens & np.roll(opens, -1)) | postings["is_probe"][order]]
         self._keys, self._postings, self._jaccard = keys[order], select(postings, order), jaccard
         self._sizes, self._largest = (self._postings[name].astype(np.int64) for name in ("size", "largest"))
         self._lead = self._postings["lead"]

@@ -44,8 +44,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 
-def _return_freed_memory() -> None:
-    """Spark reuses Python workers, whose allocators would otherwise keep the peak of every earlier task."""
+def return_freed_memory() -> None:
+    """Hand freed memory back to the system. A reused Python worker would otherwise keep the peak of every task."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
@@ -53,7 +53,7 @@ def _return_freed_memory() -> None:
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that the arrays made from their ``text`` stay within the processor's cache."""
-    _return_freed_memory()
+    return_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
