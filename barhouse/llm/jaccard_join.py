@@ -12,7 +12,7 @@ work. What is left between different groups is joined in full.
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import list_array, offsets_of, run_numbers, run_sums
@@ -127,7 +127,7 @@ def _link(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     roots, work = None, float("inf")
     while True:
         roots = _merged(roots, _verified(_meet_leaders(contested, jaccard), sets, jaccard))
-        contested = _contested(postings, roots)
+        contested = _contested(postings, roots, jaccard)
         count, left = contested.selectExpr("count(*)", "sum(IF(is_outsider, double(list_size), 0))").first()
         if not count:
             return roots
@@ -141,16 +141,25 @@ def _merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     return connected_components(links if roots is None else links.union(roots))
 
 
-def _contested(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings of tokens that several groups post. Outsiders are those not of the token's largest group."""
+def _contested(postings: DataFrame, roots: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The postings of tokens that several groups post. Outsiders are those not of the token's largest group.
+
+    A document drops out if each of them lies too far back to be its first token in common even with the smallest set.
+    """
     labelled = postings.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
     labelled = labelled.selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS component")
-    shares = labelled.groupBy("token", "component").count()
+    shares = labelled.groupBy("token", "component").agg(F.count("*").alias("count"), F.min("size").alias("size"))
     tokens = shares.groupBy("token").agg(
-        F.expr("max_by(component, count) AS largest"), F.expr("sum(count) AS list_size"), F.expr("count(*) AS groups")
+        F.expr("max_by(component, count) AS largest"),
+        F.expr("min(size) AS least_size"),
+        F.expr("sum(count) AS list_size"),
+        F.expr("count(*) AS groups"),
     )
     joined = join_lookup(labelled, tokens.where("groups > 1").drop("groups"), ["token"])
-    return stored(joined.selectExpr("* EXCEPT (largest)", "component <> largest AS is_outsider"), "contested-tokens")
+    can_be_first = F.col("position") <= F.col("size") - jaccard.overlap(F.col("size"), F.col("least_size"))
+    hopeful = joined.withColumn("hopeful", F.bool_or(can_be_first).over(Window.partitionBy("doc_id"))).where("hopeful")
+    marked = hopeful.selectExpr("* EXCEPT (largest, least_size, hopeful)", "component <> largest AS is_outsider")
+    return stored(marked, "contested-tokens")
 
 
 def _may_match(jaccard: Jaccard) -> Column:
@@ -182,14 +191,15 @@ def _meet_all(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
         "token", f"explode(sequence(0, {salts} - 1)) AS salt", "posting AS two"
     )
     pairs = indexed.join(probes, ["token", "salt"]).where("NOT one.is_outsider OR one.doc_id < two.doc_id")
-    # Each bit in which the parity sketches of the shared shingles differ stands for a shingle that only one set has.
-    flipped = (f"bit_count(one.sketch[{word}] ^ two.sketch[{word}])" for word in range(_SKETCH_WORDS))
-    difference = F.expr(" + ".join(["one.n_unique", "two.n_unique", *flipped]))
-    sizes = F.col("one.size"), F.col("two.size")
-    pairs = pairs.where(difference <= sum(sizes) - 2 * jaccard.overlap(*sizes))
     # Who is the outsider differs from token to token, so the later document always sets the number of matches.
     later = (f"IF(one.doc_id > two.doc_id, one.{name}, two.{name}) AS {name}" for name in _PROBE_COLUMNS)
-    return pairs.selectExpr(*later, "IF(one.doc_id > two.doc_id, two, one) AS other").where(_may_match(jaccard))
+    # Each bit in which the parity sketches of the shared shingles differ stands for a shingle that only one set has.
+    flipped = "aggregate(zip_with(one.sketch, two.sketch, (a, b) -> bit_count(a ^ b)), 0, (sum, bits) -> sum + bits)"
+    difference = f"one.n_unique + two.n_unique + {flipped} AS difference"
+    pairs = pairs.selectExpr(*later, "IF(one.doc_id > two.doc_id, two, one) AS other", difference)
+    size, other_size = F.col("size"), F.col("other.size")
+    is_close = F.col("difference") <= size + other_size - 2 * jaccard.overlap(size, other_size)
+    return pairs.where(_may_match(jaccard) & is_close)
 
 
 def _verified(meetings: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
