@@ -25,6 +25,7 @@ from barhouse.operators.lookup import broadcast_if_small, join_lookup
 from barhouse.workspace import stored
 
 MAX_MATCHES = 8
+BUCKET_SIZE = 500_000
 # Verifying a candidate costs about as much as one row of the prefix join for every so many shingles.
 _SHINGLES_PER_JOIN_ROW = 16
 _SKETCH_WORDS = 8
@@ -37,7 +38,7 @@ _SETS = """doc_id long, size long, n_unique long, matches long, oddness double,
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.75, width: int = 5, bucket_size: int = 500_000
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """One row per doc_id: ``n_shingles``, and ``component_id``, the smallest doc_id that links lead to.
 
@@ -50,16 +51,9 @@ def near_duplicate_groups(
     are left out.
     """
     jaccard = Jaccard(threshold)
-    docs = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
-    described = stored(describe_sets(docs, width, bucket_size), "shingle-digests")
-    members = _with_first_copy(described)
-    distinct = members.where("doc_id = first_copy")
-    passed_over = described.select("doc_id", "version").join(distinct, ["doc_id", "version"], "left_anti")
-    texts = docs.join(broadcast_if_small(stored(passed_over, "copies")), ["doc_id", "version"], "left_anti")
-    sets = map_shared_shingles(texts, distinct, width, bucket_size, partial(_plan_prefixes, jaccard), _SETS)
-
-    roots = _link(stored(sets, "shingle-sets"), jaccard).toDF("first_copy", "root")
-    labelled = join_lookup(members.drop("draw"), roots, ["first_copy"], "left", is_stored=True)
+    members, sets = _members_and_sets(docs, jaccard, width, bucket_size)
+    roots = _link(sets, jaccard).toDF("first_copy", "root")
+    labelled = join_lookup(members, roots, ["first_copy"], "left", is_stored=True)
     return labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, first_copy) AS component_id")
 
 
@@ -70,6 +64,30 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
+def similar_pairs(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``near_duplicate_groups`` between different sets, and which documents have those sets.
+
+    The links are doc_id, a smaller ``other_id`` and their ``similarity``, between the first documents of each set. The
+    second table gives every doc_id its ``first_copy``. A family of near copies has quadratically many links.
+    """
+    jaccard = Jaccard(threshold)
+    members, sets = _members_and_sets(docs, jaccard, width, BUCKET_SIZE)
+    contested = _contested(_postings(sets), sets.select("doc_id", "size").limit(0), jaccard)
+    return _verified(_meet_all(contested, jaccard), sets, jaccard), members.select("doc_id", "first_copy")
+
+
+def _members_and_sets(docs: DataFrame, jaccard: Jaccard, width: int, bucket_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each document with its set's size and ``first_copy``, and the first copies' sets that may link, as ``_SETS``."""
+    docs = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
+    described = stored(describe_sets(docs, width, bucket_size), "shingle-digests")
+    members = _with_first_copy(described)
+    distinct = members.where("doc_id = first_copy")
+    passed_over = described.select("doc_id", "version").join(distinct, ["doc_id", "version"], "left_anti")
+    texts = docs.join(broadcast_if_small(stored(passed_over, "copies")), ["doc_id", "version"], "left_anti")
+    sets = map_shared_shingles(texts, distinct, width, bucket_size, partial(_plan_prefixes, jaccard), _SETS)
+    return members.drop("draw"), stored(sets, "shingle-sets")
+
+
 def _with_first_copy(described: DataFrame) -> DataFrame:
     """One row per document, with the smallest doc_id that has the same set as its ``first_copy``."""
     digest = ["size", "digest_low", "digest_high"]
@@ -119,10 +137,14 @@ def _plan_prefixes(jaccard: Jaccard, records: Records, counts: np.ndarray) -> di
     }
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    postings = sets.selectExpr("* EXCEPT (prefix, shared)", "posexplode(prefix) AS (place, token)")
+    return postings.selectExpr("* EXCEPT (place)", "n_unique + place AS position")
+
+
 def _link(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Map each linked set (``node``) to the smallest doc_id of its group (``root``), which itself gets no row."""
-    postings = sets.selectExpr("* EXCEPT (prefix, shared)", "posexplode(prefix) AS (place, token)")
-    postings = postings.selectExpr("* EXCEPT (place)", "n_unique + place AS position")
+    postings = _postings(sets)
     contested = postings.selectExpr("*", "doc_id AS component", "true AS is_outsider")
     roots, work = None, float("inf")
     while True:
@@ -138,6 +160,7 @@ def _link(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    links = links.drop("similarity")
     return connected_components(links if roots is None else links.union(roots))
 
 
@@ -211,4 +234,5 @@ def _verified(meetings: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFra
     both = both.join(sets.select("doc_id", "size", "shared"), "doc_id")
     overlap = F.size(F.array_intersect("shared", "other_shared"))
     links = both.where(overlap >= jaccard.overlap(F.col("size"), F.col("other_size")))
-    return stored(links.select("doc_id", "other_id"), "links")
+    similarity = overlap / (F.col("size") + F.col("other_size") - overlap)
+    return stored(links.select("doc_id", "other_id", similarity.alias("similarity")), "links")

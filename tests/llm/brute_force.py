@@ -34,12 +34,14 @@ def repeated_lines(texts: Mapping[int, str], threshold: str = "0.75", min_words:
     return repeated
 
 
+def shingles(text: str | None, width: int = 5) -> frozenset[str]:
+    words = blank_separated((text or "").translate(_LOWER))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(" ".join(words[start : start + width]) for start in starts)
+
+
 def near_duplicate_groups(texts: Mapping[int, str], threshold: str = "0.75", width: int = 5) -> dict[int, tuple]:
-    sets, least = {}, Fraction(threshold)
-    for doc_id, text in texts.items():
-        words = blank_separated((text or "").translate(_LOWER))
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets[doc_id] = {" ".join(words[start : start + width]) for start in starts}
+    sets, least = {doc_id: shingles(text, width) for doc_id, text in texts.items()}, Fraction(threshold)
     groups, unplaced = {}, set(sets)
     while unplaced:
         first = min(unplaced)

@@ -1,11 +1,12 @@
 import random
+from itertools import combinations
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from barhouse.llm import jaccard_join, queries
-from barhouse.llm.jaccard_join import choose_matches, drop_near_duplicates, near_duplicate_groups
+from barhouse.llm.jaccard_join import choose_matches, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from barhouse.llm.similarity import Jaccard
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, documents, edited, prose
@@ -61,6 +62,18 @@ def test_hot_shingles_salts_and_shuffled_joins_lose_no_link(spark, no_broadcasts
     assert _groups(found) == brute_force.near_duplicate_groups(texts)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    texts, firsts = {doc_id: text for doc_id, text in _borderline_corpus(5).items() if text.strip()}, {}
+    copies = {doc_id: firsts.setdefault(brute_force.shingles(texts[doc_id]), doc_id) for doc_id in sorted(texts)}
+    expected = [
+        (firsts[later], firsts[earlier], similarity)
+        for earlier, later in combinations(firsts, 2)
+        if (similarity := len(earlier & later) / len(earlier | later)) >= 0.75
+    ]
+    links, members = similar_pairs(documents(spark, texts))
+    assert sorted(links.collect()) == sorted(expected) and dict(members.collect()) == copies
+
+
 def test_a_large_family_is_gathered_without_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_verified", verify := Mock(wraps=jaccard_join._verified))
     draw, original = random.Random(4), prose(4, 120)
