@@ -12,6 +12,8 @@ from barhouse.operators.ordering import with_rank
 from barhouse.workspace import stored
 
 _PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("words", pa.string())]))
+# Shorter passages, such as "Thanks.", recur by chance, and count only where a quote level has nothing better.
+_TELLING_CHARACTERS = 20
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -38,15 +40,19 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _links(messages: DataFrame) -> DataFrame:
-    """For each message with a quote that can be traced: its ``parent`` and all the ``quoted`` nodes."""
+    """For each message with a quote that can be traced: its ``parent``, and how many messages it quotes."""
     passages = messages.selectExpr("tree", "node", "inline(passages)")
     origins = passages.groupBy("tree", "hash").agg(
         F.expr("min(IF(level = 0, node, NULL)) AS origin"), F.expr("max(IF(level > 0, node, NULL)) AS last_quote")
     )
     quotes = join_lookup(passages.where("level > 0"), origins.where("origin < last_quote"), ["tree", "hash"])
     evidence = quotes.where("origin < node").groupBy("tree", "node", "origin", "level").agg(F.sum("size").alias("size"))
-    return evidence.groupBy("tree", "node").agg(
-        F.expr("max((-level, size, origin)).origin AS parent"), F.count_distinct("origin").alias("n_quoted")
+    levels = evidence.groupBy("tree", "node", "level").agg(
+        F.expr("max((size, origin)).origin AS origin"),
+        F.expr(f"greatest(count_if(size >= {_TELLING_CHARACTERS}), 1) AS origins"),
+    )
+    return levels.groupBy("tree", "node").agg(
+        F.expr("min_by(origin, level) AS parent"), F.expr("sum(origins) AS n_quoted")
     )
 
 
@@ -58,7 +64,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     traced it continues from the message before it. A message is followed by its replies, each with its own in turn.
 
     Returns conv_id, ``position`` (from 1), turn, role, text, ``reply_to`` (a position; null for the first message),
-    ``depth`` and ``n_quoted``, the number of messages quoted at any level. Repeated rows are one message. Equal turns
+    ``depth`` and ``n_quoted``, the messages quoted, summed over the levels. Repeated rows are one message. Equal turns
     are ordered by role and text, and null turns come last. Rows without a conv_id form one conversation, a null role
     stays null, and a null text is empty.
     """
