@@ -19,6 +19,8 @@ _TERM_BITS, _SIEVE_BITS = 48, 20
 _RIDGE = 0.05
 # The likelihood-ratio statistic that a word must reach to be a feature. By chance about one word in 10,000 does.
 _MIN_ASSOCIATION = 14.0
+# It must also be this many times as frequent among toxic texts, which keeps common words out and rows sparse.
+_MIN_RATE_RATIO = 4
 # A word is abusive if at least this share of the labelled texts that hold it are toxic.
 _ABUSIVE_SHARE = 0.9
 
@@ -99,7 +101,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     toxic, texts = F.col("toxic"), F.col("texts")
     apart = fit(toxic, texts) + fit(total_toxic - toxic, total - texts)
     association = 2 * (apart - fit(F.lit(total_toxic), F.lit(total)))
-    telling = counts.where((toxic * total > texts * total_toxic) & (association >= _MIN_ASSOCIATION))
+    is_telling = toxic * (total - total_toxic) > _MIN_RATE_RATIO * (texts - toxic) * total_toxic
+    telling = counts.where(is_telling & (association >= _MIN_ASSOCIATION))
     strongest = telling.orderBy(association.desc(), "term").limit(max_terms)
     return strongest.select("term", (toxic / texts).alias("share")).toArrow().sort_by("term")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.words import id_and_text
+from barhouse.operators.latest import top_per_key
 from barhouse.workspace import stored
 
 
@@ -12,14 +13,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """Up to ``max_rows`` rows (doc_id, label, text), picked by a hash of their doc_id and stored.
 
     ``labels`` has doc_id and an integer ``label``; rows with a null in either are ignored. Of several labels or texts
-    for one doc_id the greatest counts.
+    for one doc_id the greatest counts. Copies with the same label count once, or their words would seem to cause it.
     """
     docs = id_and_text(docs)
     labels = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.expr("bigint(max(label)) AS label"))
     present = labels.join(docs.select("doc_id").distinct(), "doc_id")
     picked = stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "picked-labels")
     rows = docs.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return stored(rows, "labelled-texts")
+    firsts = top_per_key(rows, ["xxhash64(text)", "label"], ["doc_id"], 1, "place").drop("place")
+    return stored(firsts, "labelled-texts")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -59,9 +59,11 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_the_training_sample_is_bounded_and_holds_only_labelled_documents(spark):
-    docs = documents(spark, {doc_id: "text" for doc_id in range(50)})
+    docs = documents(spark, {doc_id: f"text {doc_id}" for doc_id in range(50)})
     sample = labelled_sample(docs, labels(spark, [(doc_id, 1) for doc_id in range(30, 500)]), 12).collect()
     assert len(sample) == 12 and all(30 <= row.doc_id < 50 for row in sample)
+    copies = documents(spark, {1: "same", 2: "same", 3: "same"})
+    assert by_id(labelled_sample(copies, labels(spark, [(1, 1), (2, 1), (3, 0)]), 12)).keys() == {1, 3}
 
 
 def test_awkward_rows(spark, awkward, nothing):
