@@ -116,13 +116,14 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return _budgets(_described(docs, recipe), recipe).select("leaf.*", "n_docs", "available", "budget")
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, docs_per_slice: int = 10_000) -> DataFrame:
+def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mixture: a row of ``docs`` (doc_id, text, lang, source) for each time that it is used.
 
     Adds or replaces ``domain``, ``epoch`` (from 0) and ``n_tokens``. Documents are never cut, so a leaf falls short of
     its budget by less than one of them. Rows without tokens are never used. A null lang or source is a name like any
-    other. Rows equal in doc_id and text each count, and are taken or left together. ``docs_per_slice`` only sizes the
-    work of a task: texts are not sorted, and a leaf of any size is cut by looking into one slice of its order.
+    other. Rows equal in doc_id and text each count, and are taken or left together.
+
+    Texts are never sorted. The order of a leaf of n documents is summed in √n slices, and only one is looked into.
     """
     rows = _described(docs, recipe)
     sizes = stored(rows.drop("original"), "mixture-sizes").where("n_tokens > 0")
@@ -130,7 +131,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, docs_per_slice: int = 10_000) -
         "leaf",
         "int(budget div available) AS epochs",
         "budget % available AS rest",
-        f"ceil(n_docs / {docs_per_slice}) AS slices",
+        "ceil(sqrt(n_docs)) AS slices",
     )
     plans = stored(plans, "mixture-plans")
     turn = F.xxhash64(F.lit(recipe.seed), "epochs", "identity")
