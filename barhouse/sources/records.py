@@ -12,6 +12,7 @@ from barhouse.functions.symbols import has_exchange
 from barhouse.functions.times import file_date, file_timestamp
 from barhouse.operators.latest import latest_per_key
 from barhouse.operators.sizing import exclude, spread_if_small
+from barhouse.sources.csv_ranges import record_ranges
 from barhouse.sources.deliveries import FileKind
 from barhouse.sources.unpacking import CELL_ROWS, unpack
 from barhouse.workspace import stored
@@ -37,12 +38,15 @@ def read_cells(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_F
 
 
 def _large_cells(files: DataFrame, kind: FileKind, share_bytes: int) -> DataFrame:
-    """The members of a file that is read from its ``uri`` are split into shares, one per task."""
-    count = f"ceil(size_bytes / {share_bytes})" if kind.zipped else "1L"
+    """A file that is read from its ``uri`` is split over tasks: an archive by members, a plain one by byte ranges."""
+    count = f"greatest(ceil(size_bytes / {share_bytes}), 1)"
     shares = files.where("uri IS NOT NULL").selectExpr("path", "file_id", "uri", f"{count} AS shares")
     shares = shares.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    tasks = max(shares.count(), 1)
+    if not kind.zipped:
+        shares = record_ranges(shares.repartition(tasks), share_bytes)
     whole = files.where("uri IS NULL").selectExpr("path", "file_id", "content", "1L AS shares", "0L AS share")
-    pieces = whole.unionByName(shares.repartition(max(shares.count(), 1)), allowMissingColumns=True)
+    pieces = whole.unionByName(shares.repartition(tasks), allowMissingColumns=True)
 
     to_cells = partial(unpack, zipped=kind.zipped, streamed=True, s3_settings=storage.s3_settings(files.sparkSession))
     cells = stored(pieces.mapInArrow(to_cells, CELL_ROWS), "large-file-cells", _RECORDS_PER_PIECE)

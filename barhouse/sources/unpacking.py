@@ -22,6 +22,7 @@ from pyarrow import fs
 from barhouse.functions.text import WHITE_SPACE
 
 CELL_ROWS = "path string, file_id bigint, member_no int, record_no bigint, header_cells int, cells array<string>"
+EMPTY_LINES = ("\n", "\r\n", "\r", "")
 
 _BLOCK_RECORDS = 20_000
 _HELD_RECORDS = 1_500_000
@@ -50,18 +51,30 @@ _CELL = re.compile(rf',(?:"({_QUOTED_TEXT})"?)?([^,]*)')
 _ends_in_quotes = re.compile(rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}').fullmatch
 
 
-def csv_records(stream: BinaryIO) -> Iterator[str]:
-    """The text of each non-empty record, header included. An unclosed quote runs to the end."""
-    lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
+def encoding_at(byte: int) -> str:
+    """How to decode a file from some byte on. Only its very start may hold a byte order mark."""
+    return "utf-8" if byte else "utf-8-sig"
+
+
+def leaves_quotes_open(line: str, in_quotes: bool) -> bool:
+    """Whether a line ends inside a quoted cell, given whether it starts inside one."""
+    return bool(_ends_in_quotes('"' + line if in_quotes else line)) if '"' in line else in_quotes
+
+
+def csv_records(stream: BinaryIO, first_byte: int = 0) -> Iterator[str]:
+    """The text of each non-empty record from ``first_byte`` on, header included. An unclosed quote runs to the end."""
+    if first_byte:
+        stream.seek(first_byte)
+    lines = io.TextIOWrapper(stream, encoding=encoding_at(first_byte), errors="replace", newline="\n")
     for line in lines:
         if '"' in line and _ends_in_quotes(line):
             parts = [line]
             for part in lines:
                 parts.append(part)
-                if not _ends_in_quotes('"' + part):
+                if not leaves_quotes_open(part, True):
                     break
             yield "".join(parts)
-        elif line not in ("\n", "\r\n", "\r"):
+        elif line not in EMPTY_LINES:
             yield line
 
 
@@ -121,14 +134,26 @@ class _Run(NamedTuple):
     records: list[str | None]
 
 
-def _member_runs(file_index: int, member_no: int, member: BinaryIO) -> Iterator[_Run]:
-    records = csv_records(member)
-    header, record_no = next(records, ""), 1
+def _cut_runs(file_index: int, member_no: int, record_no: int, header: str, records: Iterator[str]) -> Iterator[_Run]:
     while run := list(islice(records, _BLOCK_RECORDS)):
         yield _Run(file_index, member_no, record_no, header, run)
         record_no += len(run)
 
 
+def _member_runs(file_index: int, member_no: int, member: BinaryIO) -> Iterator[_Run]:
+    records = csv_records(member)
+    return _cut_runs(file_index, member_no, 1, next(records, ""), records)
+
+
+def _range_runs(file_index: int, file: BinaryIO, piece: dict, s3_settings: Mapping[str, str]) -> Iterator[_Run]:
+    """The runs of one range of a plain CSV file, whose header is record 0."""
+    with open_file(None, piece["uri"], s3_settings) as start:
+        header = next(csv_records(start), "")
+    headers = int(piece["first_record_no"] == 0)
+    records = islice(csv_records(file, piece["first_byte"]), headers, piece["records"])
+    return _cut_runs(file_index, 1, piece["first_record_no"] + headers, header, records)
+
+
 def _archive_runs(file_index: int, file: BinaryIO, share: int = 0, shares: int = 1) -> Iterator[_Run]:
     """The runs of an archive as it is inflated, ending in one of member 0 if it proves damaged."""
     try:
@@ -155,7 +180,9 @@ def _runs(files: pa.RecordBatch, zipped: bool, streamed: bool, s3_settings: Mapp
     for index in range(len(files)):
         (piece,) = files.slice(index, 1).to_pylist()
         with open_file(piece["content"], piece.get("uri"), s3_settings) as file:
-            if not zipped:
+            if piece.get("records"):
+                yield from _range_runs(index, file, piece, s3_settings)
+            elif not zipped:
                 yield from _member_runs(index, 1, file)
             elif streamed:
                 yield from _archive_runs(index, file, piece.get("share", 0), piece.get("shares", 1))
@@ -187,6 +214,8 @@ def unpack(
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``path, file_id, content``, and perhaps ``uri, share, shares``, into ``CELL_ROWS``.
 
+    A plain CSV file may come as a range instead, with ``uri, first_byte, first_record_no, records``.
+
     Members and records count from 1. An unreadable archive gives one row, with both 0 and no cells. If it
     is ``streamed``, the records before the damage come too, and the caller has to drop them.
     """
