@@ -26,13 +26,13 @@ _PLACE = ("doc_id", "version", "line")
 _DIGESTS = "doc_id long, version long, line int, digest_low long, digest_high long"
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.75, min_words: int = 3, list_size: int = 100_000) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.75, min_words: int = 1, list_size: int = 100_000) -> DataFrame:
     """The lines that match an earlier one: doc_id, ``version`` (the ``xxhash64`` of the text) and line, from 0.
 
     Lines end at line feeds and are ordered by doc_id, then by number. A line's tokens are its distinct words: runs of
     letters and digits, with A-Z in lower case. Two lines match if the Jaccard similarity of their tokens reaches
-    ``threshold``, whether or not the earlier one goes too. Lines of fewer than ``min_words`` tokens, such as blank
-    ones or a lone "Yes.", are no evidence of copying and match nothing. ``list_size`` only sizes the work of a task.
+    ``threshold``, whether or not the earlier one goes too. Lines of fewer than ``min_words`` tokens match nothing;
+    by default those are only the lines without a word. ``list_size`` only sizes the work of a task.
 
     Rows that share a doc_id are one document: a line is not earlier than its repeat in another such row. Rows without
     a doc_id have no place in the order and take no part.
@@ -145,7 +145,7 @@ def remove_lines(docs: DataFrame, lines: DataFrame, report_column: str = "remove
 
 
 def deduplicate_lines(
-    docs: DataFrame, threshold: float = 0.75, min_words: int = 3, report_column: str = "removed_lines"
+    docs: DataFrame, threshold: float = 0.75, min_words: int = 1, report_column: str = "removed_lines"
 ) -> DataFrame:
     """``docs`` without the lines that match an earlier line; see ``repeated_lines`` and ``remove_lines``."""
     return remove_lines(docs, repeated_lines(docs, threshold, min_words), report_column)

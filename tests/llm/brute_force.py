@@ -22,7 +22,7 @@ def _similar(one: set, other: set, threshold: Fraction) -> bool:
     return shared > 0 and shared * threshold.denominator >= threshold.numerator * (len(one) + len(other) - shared)
 
 
-def repeated_lines(texts: Mapping[int, str], threshold: str = "0.75", min_words: int = 3) -> set[tuple[int, int]]:
+def repeated_lines(texts: Mapping[int, str], threshold: str = "0.75", min_words: int = 1) -> set[tuple[int, int]]:
     earlier, repeated, least = set(), set(), Fraction(threshold)
     for doc_id in sorted(texts):
         for number, line in enumerate((texts[doc_id] or "").split("\n")):

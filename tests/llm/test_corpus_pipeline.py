@@ -49,6 +49,12 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(corpus_dir, stages):
     assert mixed.items() < clean.items()
 
 
+def test_short_repeated_lines_are_cut_too(spark, corpus_dir):
+    docs = documents(spark, {1: "Menu\nRead more", 2: "Menu\nSomething new", 3: "Read more"})
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, corpus_dir)
+    assert _texts(cleaned) == {1: "Menu\nRead more", 2: "Something new"}
+
+
 def test_a_copy_wrapped_anew_survives_line_dedup_but_not_the_join(spark, corpus_dir):
     docs = documents(spark, {1: prose(1, 200, per_line=10), 2: prose(1, 200, per_line=25)})
     docs = corpus_pipeline.remove_repeated_lines(spark, docs, corpus_dir)

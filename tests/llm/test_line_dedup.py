@@ -42,13 +42,23 @@ def test_later_matches_go_and_the_rest_stays_as_written(spark):
     assert {doc_id: (row.text, row.removed_lines) for doc_id, row in cleaned.items()} == {
         1: ("a b c d e f g\n\nYes.", [3]),
         # Six shared words of eight are exactly 0.75; five of nine are not.
-        2: ("Keep this one, please\r\nYes.\n", [1]),
+        2: ("Keep this one, please\r\n", [1, 2]),
         3: ("a b c d e y z", []),
         # This line matches only one that goes too.
         4: ("", [0]),
     }
 
 
+def test_lines_of_one_or_two_distinct_words_go_when_they_repeat(spark):
+    texts = {
+        1: "Menu\nRead more\nread MORE!\n\n---\n这一行没有空格\nha ho ha ho ha",
+        2: "menu menu\nMore, read\n\n---\n这一行没有空格\nho ha\nRead\nRead more here",
+        3: "Menu",
+    }
+    expected = {(1, 2), (2, 0), (2, 1), (2, 4), (2, 5), (3, 0)}
+    assert _found(repeated_lines(documents(spark, texts))) == brute_force.repeated_lines(texts) == expected
+
+
 @pytest.mark.parametrize("seed, threshold, min_words", [(1, "0.75", 3), (2, "0.6", 1), (3, "0.9", 3), (6, "0.5", 3)])
 def test_the_join_is_exact(spark, seed, threshold, min_words):
     texts = _borderline_corpus(seed)
