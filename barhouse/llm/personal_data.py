@@ -58,8 +58,9 @@ class Policy:
     """What is protected, and how much of it a term may give away.
 
     Every e-mail address, IP address, card number and phone number is a protected entity, and so is each of ``names``.
-    A term occurs with an entity if it stands within ``context_words`` of it. That counts as evidence only if it happens
-    in ``min_contexts`` different surroundings, as any word of a lone mention or its copies would seem to reveal it.
+    A term occurs with an entity if one document holds both, however far apart. That counts as evidence only if it
+    happens in ``min_contexts`` different surroundings, as any word of a lone mention or its copies would seem to reveal
+    it. These are documents that differ in their terms, or else passages of ``context_words`` to each side of a mention.
 
     From a disclosure of ``generalise_at`` a term gives way to its ``broader`` term, or else to its class, [WORD] or
     [NUMBER]. From ``remove_at`` it is removed. Only texts that mention some entity are changed, unless ``everywhere``.
@@ -101,6 +102,13 @@ class _MarkedWords:
         self.is_term = np.ones(len(words.starts), bool)
         self.is_term[ranges(self.first_word, self.end_word - self.first_word)] = False
 
+    def term_sets(self, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms in each run of ``counts`` words from ``first``, and their number per run."""
+        chosen = ranges(first, counts)
+        is_term = self.is_term[chosen]
+        terms, sizes = sorted_sets(self.words.hashes[chosen[is_term]], run_sums(is_term, counts, np.int64))
+        return terms.view(np.int64), sizes
+
     def locate(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, start and end of some words."""
         text, start = run_numbers(self.words.counts)[chosen], self.words.starts[chosen]
@@ -109,7 +117,10 @@ class _MarkedWords:
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention: its text's ``version``, the ``entity``, and the ``terms`` around it with their hash."""
+    """One row per text with an entity: ``version``, its distinct ``words``, and ``content``, a hash of its terms.
+
+    Each of its ``mentions`` has the ``entity``, and the ``terms`` around it with their hash, ``context``.
+    """
     detectors = policy.detectors
 
     def find(chunk: pa.RecordBatch) -> dict:
@@ -119,21 +130,48 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
         text, offsets = marked.text_of_mention, marked.words.offsets
         first = np.maximum(marked.first_word - policy.context_words, offsets[text])
         counts = np.minimum(marked.end_word + policy.context_words, offsets[text + 1]) - first
-        around = ranges(first, counts)
-        is_term = marked.is_term[around]
-        terms, counts = sorted_sets(marked.words.hashes[around[is_term]], run_sums(is_term, counts, np.int64))
+        around = marked.term_sets(first, counts)
+        mentions = [marked.entities.view(np.int64), run_sums(*around), list_array(*around)]
+        mentions = pa.StructArray.from_arrays(mentions, ["entity", "context", "terms"])
+        words, sizes = sorted_sets(marked.words.hashes, marked.words.counts)
         return {
-            "doc_id": chunk["doc_id"].take(text),
-            "version": chunk["version"].take(text),
-            "entity": marked.entities.view(np.int64),
-            "context": run_sums(terms, counts).view(np.int64),
-            "terms": list_array(terms.view(np.int64), counts),
+            "version": chunk["version"],
+            "words": list_array(words.view(np.int64), sizes),
+            "content": run_sums(*marked.term_sets(offsets[:-1], marked.words.counts)),
+            "mentions": list_array(mentions, np.bincount(text, minlength=len(chunk))),
         }
 
-    schema = "doc_id long, version long, entity long, context long, terms array<long>"
+    mention = "struct<entity long, context long, terms array<long>>"
+    schema = f"version long, words array<long>, content long, mentions array<{mention}>"
     return stored(map_chunks(docs, find, schema), "entity-mentions")
 
 
+def _joint_counts(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Where there is evidence for a ``term`` and an entity: the documents ``with_entity``, and with both ``together``.
+
+    Entities of the very same ``texts`` have the same counts, so one stands for all. A long list of addresses would
+    otherwise pair each of them with each of its words.
+    """
+    each, group = mentions.selectExpr("version", "inline(mentions)"), ["texts", "with_entity"]
+    held = each.groupBy("entity", "version").count()
+    entities = held.groupBy("entity").agg(
+        F.bit_xor("version").alias("texts"), F.count("*").alias("with_entity"), F.sum("count").alias("times")
+    )
+    entities = stored(entities.where(F.col("times") >= policy.min_contexts).drop("times"), "recurring-entities")
+    leading = join_lookup(held, entities.groupBy(group).agg(F.min("entity").alias("entity")), ["entity"])
+    leading = broadcast_if_small(stored(leading.select("version", *group), "entity-texts"))
+
+    whole = mentions.join(leading, "version").selectExpr(*group, "version", "content", "explode(words) AS term")
+    whole = whole.groupBy(*group, "term").agg(
+        F.count_distinct("version").alias("together"), F.count_distinct("content").alias("contexts")
+    )
+    near = join_lookup(each, entities, ["entity"], is_stored=True).withColumn("term", F.explode("terms"))
+    near = near.groupBy("entity", *group, "term").agg(F.count_distinct("context").alias("contexts")).drop("entity")
+    pairs = whole.unionByName(near, allowMissingColumns=True).groupBy(*group, "term")
+    pairs = pairs.agg(F.max("together").alias("together"), F.max("contexts").alias("contexts"))
+    return stored(pairs.where(F.col("contexts") >= policy.min_contexts), "entity-terms")
+
+
 def _versioned(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("version", F.xxhash64("doc_id", "text"))
 
@@ -152,15 +190,10 @@ def _terms_among(docs: DataFrame, wanted: HashFilter) -> DataFrame:
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The hash of each ``term`` that discloses too much of some entity, with its greatest ``disclosure``."""
-    near = mentions.selectExpr("version", "entity", "context", "explode(terms) AS term")
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("version").alias("together"), F.count_distinct("context").alias("contexts")
-    )
-    pairs = stored(pairs.where(F.col("contexts") >= policy.min_contexts), "entity-terms")
+    pairs = _joint_counts(mentions, policy)
     occurrences = _terms_among(docs, HashFilter(pairs.select("term")))
     with_term = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("version").alias("with_entity"))
-    counted = join_lookup(join_lookup(pairs, with_term, ["term"]), with_entity, ["entity"])
+    counted = join_lookup(pairs, with_term, ["term"])
 
     # One document is added to the corpus, so that an entity in all the others still carries some information.
     information = math.log(docs.count() + 1) - F.log("with_entity")

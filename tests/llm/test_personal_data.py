@@ -17,7 +17,7 @@ PIECES = ["a", "é", "@", "b.c", ".", "-", " ", "+", "(", ")", "0", "255", "256"
 
 
 def _clinic_corpus(spark):
-    """One address that always comes with "Zürich" and "4711", and with "oncology" in three of its five texts."""
+    """One address that always comes with "Zürich", "4711" and "faraway", and with "oncology" in 3 of its 5 texts."""
     texts = {doc_id: f"😀 the {prose(doc_id, 30, 50)}" for doc_id in range(10, 200)}
     for doc_id in range(3):
         texts[doc_id] = f"😀 the Oncology w{doc_id} in Zürich 4711: pat@example.org {prose(doc_id, 25, 50)} faraway"
@@ -50,8 +50,9 @@ def test_terms_go_or_are_generalised_by_how_much_they_disclose(spark):
     docs = _clinic_corpus(spark)
     disclosure = math.log((3 / 5) / (3 / 201)) / -math.log(3 / 201)
     cleaned = by_id(sanitise(docs, Policy(broader={"oncology": "medicine"}, generalise_at=disclosure - 0.001)))
-    assert cleaned[0].text == f"😀 the medicine w0 in  : [EMAIL] {prose(0, 25, 50)} faraway"
-    assert cleaned[0].spans == [("term", 6, 14), ("term", 21, 27), ("term", 28, 32), ("email", 34, 49)]
+    assert cleaned[0].text == f"😀 the medicine w0 in  : [EMAIL] {prose(0, 25, 50)} "
+    near, far = [("term", 6, 14), ("term", 21, 27), ("term", 28, 32), ("email", 34, 49)], 51 + len(prose(0, 25, 50))
+    assert cleaned[0].spans == [*near, ("term", far, far + len("faraway"))]
     assert cleaned[4].text == "in medicine, ask rarely [IP]"
     assert cleaned[5].text == cleaned[6].text == "lone word [IP]"
     assert {doc_id for doc_id, row in cleaned.items() if row.spans} == {0, 1, 2, 4, 5, 6}
@@ -59,6 +60,18 @@ def test_terms_go_or_are_generalised_by_how_much_they_disclose(spark):
     assert by_id(sanitise(docs, Policy(generalise_at=disclosure + 0.001)))[4].text == "in oncology, ask rarely [IP]"
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_its_documents(spark):
+    body = prose(1, 300, 50)
+    texts = {doc_id: f"Dear {body}" for doc_id in range(10, 60)}
+    texts |= {doc_id: f"Dear Quillon n{doc_id} {body} pat@example.org 10.0.0.7" for doc_id in (1, 2)}
+    texts |= {doc_id: f"10.0.0.8 Copied {body}" for doc_id in (3, 4)}
+    texts[5] = f"Host 10.0.0.9 {body} Midway {body} Host 10.0.0.9"
+    cleaned = by_id(sanitise(documents(spark, texts)))
+    assert [cleaned[doc_id].text for doc_id in (1, 2)] == [f"Dear  n{doc_id} {body} [EMAIL] [IP]" for doc_id in (1, 2)]
+    assert cleaned[3].text == cleaned[4].text == f"[IP] Copied {body}"
+    assert cleaned[5].text == f" [IP] {body} Midway {body}  [IP]"
+
+
 def test_texts_without_an_entity_are_sanitised_on_request(spark, no_broadcasts):
     assert by_id(sanitise(_clinic_corpus(spark), Policy(everywhere=True)))[3].text == "[WORD] in general"
 
