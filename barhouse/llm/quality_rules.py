@@ -18,13 +18,14 @@ _CONTINUATIONS = byte_classes(rb"[\x80-\xbf]")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
 # Logarithms of sizes and square roots of shares are roughly normal. Beside each stands the spread that is always
-# granted, as most documents have no symbol or repeat at all and a few of either are no fault.
+# granted, as most documents have no symbol or repeat at all and a few of either are no fault. Among peers without
+# duplicate lines, a text in which half are duplicates is an outlier. Repeated words have their own fixed limit.
 _STATISTICS = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.17,
+    "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.17,
 }
 _WHOLE_CORPUS = "all"

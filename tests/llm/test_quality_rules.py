@@ -55,6 +55,19 @@ def test_a_document_is_judged_among_its_own_language_and_source(spark):
     assert {row.doc_id for row in apply_quality_rules(documents(spark, rows)).collect() if not row.kept} == {200, 201}
 
 
+def test_mostly_duplicated_lines_make_an_outlier_but_a_few_do_not(spark):
+    def with_duplicates(seed, count):
+        lines = prose(seed, 90, per_line=10).split("\n")
+        return "\n".join(line + "\nw1234" * len(range(place, count, 9)) for place, line in enumerate(lines))
+
+    texts = {seed: prose(seed, 100, per_line=10) for seed in range(80)}
+    texts |= {200: with_duplicates(200, 12), 201: with_duplicates(201, 3)}
+    verdicts = by_id(apply_quality_rules(documents(spark, texts)))
+    assert (verdicts[200].n_dup_lines, verdicts[200].n_lines, verdicts[200].n_repeat_words) == (11, 21, 0)
+    assert not any(row.base_failed for row in verdicts.values())
+    assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == {200}
+
+
 def test_estimates_resist_a_cluster_of_outliers(spark):
     random, covariance = np.random.default_rng(1), np.array([[1, 0.9], [0.9, 1]])
     clean = random.multivariate_normal([5, -5], covariance, 8000)
