@@ -1,6 +1,7 @@
 """Intermediate results, kept so that losing an executor never loses them."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """Where this application keeps its tables in the shared folder. It can be expired once the application has ended."""
+    return f"{shared_folder(spark)}/barhouse-{spark.sparkContext.applicationId}"
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the ``run_folder`` that nothing has used yet."""
+    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -38,20 +45,34 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
+def stored(rows: DataFrame, label: str, rows_per_file: int = 0, batch_rows: int | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them back.
 
-    Unlike a checkpoint, the table is split anew for its readers, who scan only what they need. The shuffle files that
-    led to it are released at once, not at some later garbage collection.
+    Unlike a checkpoint, the table is split anew for its readers, who scan only what they need, and at most
+    ``batch_rows`` rows at a time. The shuffle files that led to it are released at once, not at some later garbage
+    collection.
     """
     spark = rows.sparkSession
-    path, before = fresh_location(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    path, options = fresh_location(spark, label), {"parquet.block.size": 16 << 20, "maxRecordsPerFile": rows_per_file}
+    if batch_rows:
+        options["parquet.block.row.count.limit"] = batch_rows
+    with _releasing_shuffles(spark):
+        rows.write.options(**options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for a block. Of several threads, only the one that found it off turns it off again."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.option("parquet.block.size", 16 << 20).option("maxRecordsPerFile", rows_per_file).parquet(path)
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        if before != "true":
+            with _SETTINGS_LOCK:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @contextmanager
