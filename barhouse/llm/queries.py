@@ -1,13 +1,16 @@
 """Ready-made runs of the corpus operators over a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding),
+each as ``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barhouse.llm.clustering import cluster_embeddings
 from barhouse.llm.decontamination import benchmark_overlaps
+from barhouse.llm.filter_audit import audit_text_filters
 from barhouse.llm.jaccard_join import near_duplicate_groups
 from barhouse.llm.line_dedup import deduplicate_lines
 from barhouse.llm.mixing import Recipe, mix_sources
@@ -15,10 +18,12 @@ from barhouse.llm.personal_data import IDENTIFIER_KINDS, sanitise
 from barhouse.llm.quality_classifier import QualityModel, fit_quality_model
 from barhouse.llm.quality_rules import apply_quality_rules
 from barhouse.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from barhouse.llm.simhash import simhash_groups
 from barhouse.llm.spans import span_summary
 from barhouse.llm.toxicity import fit_severity_model_to_flags
 
 GOOD_QUALITY_SCORE = 0.7
+EMBEDDING_DIMENSIONS = 64
 
 _SOURCES_BY_DOMAIN = {"web": range(0, 8), "news": range(8, 13), "books": range(13, 18), "science": range(18, 20)}
 
@@ -105,3 +110,56 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials of a known form, or strings random enough to be one."""
     return span_summary(scan_secrets(read_corpus_table(spark, data_dir, "documents")), PATTERN_KINDS)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters keep, remove and cost at each step of each of their 120 orders."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_text_filters(docs, labels)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, part,
+           concat(IF(len(words) < 200, 'A', ''), IF(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  IF(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                  IF(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  IF(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+kinds AS (SELECT part, failed, quality, toxic, count(*) AS n FROM judged LEFT JOIN labels USING (doc_id) GROUP BY ALL),
+fates AS (
+    SELECT *, instr(filter_order, letter)::INT AS step,
+           coalesce(list_min([place FOR place IN range(1, 6) IF contains(failed, filter_order[place])]), 6) AS exit_step
+    FROM kinds, orders, letters WHERE length(filter_order) = 5),
+figures AS (
+    SELECT part, filter_order, step, letter,
+           sum(IF(exit_step > step, n, 0))::BIGINT AS kept,
+           sum(IF(exit_step = step, n, 0))::BIGINT AS removed,
+           sum(IF(exit_step < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+           sum(IF(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(IF(exit_step = step AND quality = 1, n, 0))::BIGINT AS good_lost,
+           sum(IF(exit_step = step AND toxic = 1, n, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM figures"""
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and its group among those within four bits of each other."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of eight, its squared distance from the centroid, and the clustering's inertia."""
+    clustering = cluster_embeddings(read_corpus_table(spark, data_dir, "embeddings"), EMBEDDING_DIMENSIONS)
+    digests = F.lit(clustering.centroid_digests()).cast("array<string>")
+    return clustering.with_inertia().withColumn("centroid_sha256", F.get(digests, "cluster"))
