@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import GOLDEN, changes, run_numbers, run_sums, sorted_sets
-from barhouse.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
+from barhouse.llm.robust_covariance import chi_square_quantile, robust_estimates, shrink_to_families, squared_distance
 from barhouse.llm.words import NON_BLANK, Words, byte_classes, map_chunks
 from barhouse.operators.lookup import join_lookup
 from barhouse.workspace import stored
@@ -28,7 +28,7 @@ _STATISTICS = {
     "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.17,
 }
-_WHOLE_CORPUS = "all"
+_LANGUAGE_OF_GROUP = "to_json(slice(from_json(group, 'array<string>'), 1, 1))"
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -83,27 +83,23 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(
-    docs: DataFrame, support: float = 0.75, false_alarms: float = 1e-5, min_group_size: int = 30
+    docs: DataFrame, support: float = 0.75, false_alarms: float = 1e-5, half_trust_size: float = 30
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text, lang, source): its ``text_statistics``, ``kept`` and ``distance``.
 
     The texts that pass the base rules give a minimum-covariance-determinant estimate for each lang and source, resting
     on the ``support`` share of them. Such a text is kept unless its Mahalanobis distance from that estimate is one that
-    only the ``false_alarms`` share of normal data would reach. A group of fewer than ``min_group_size`` cannot tell
-    what is typical of it, and is held to the estimate of the whole corpus. A text that fails has no distance.
+    only the ``false_alarms`` share of normal data would reach. A few texts say little about what is
+    typical, so every estimate is drawn smoothly towards its language's, half way at ``half_trust_size`` texts
+    (``shrink_to_families``). A text that fails the base rules has no distance.
 
-    A null lang or source is a name like any other, a null doc_id passes through, and repeated rows each count.
+    A null lang or source is a name like any other, a null doc_id passes through, and repeated rows each count. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    counts = stored(text_statistics(docs), "text-statistics")
-    vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, _STATISTICS))).alias("vector")
-    memberships = counts.where("NOT base_failed").select(
-        F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group"), vector
-    )
-    estimates = robust_estimates(memberships, list(_STATISTICS.values()), support)
-
-    large = estimates.where(F.col("size") >= min_group_size).select("group", F.col("group").alias("peers"))
-    rows = join_lookup(counts, large, ["group"], "left", is_stored=True)
-    rows = rows.withColumn("group", F.coalesce("peers", F.lit(_WHOLE_CORPUS))).select("*", vector)
+    vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, _STATISTICS)))
+    rows = stored(text_statistics(docs), "text-statistics").withColumn("vector", vector)
+    estimates = robust_estimates(rows.where("NOT base_failed"), list(_STATISTICS.values()), support)
+    estimates = shrink_to_families(estimates, F.expr(_LANGUAGE_OF_GROUP), len(_STATISTICS), half_trust_size)
     rows = join_lookup(rows, estimates, ["group"], "left", is_stored=True)
     rows = rows.withColumn("distance", F.sqrt(squared_distance(len(_STATISTICS))))
     limit = chi_square_quantile(1 - false_alarms, len(_STATISTICS)) ** 0.5

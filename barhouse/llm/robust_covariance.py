@@ -7,6 +7,7 @@ few hundred rows, and the shell in which the share ends counts in proportion.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -19,7 +20,7 @@ from barhouse.workspace import stored
 
 _SHELLS_PER_LOG_UNIT = 64
 _INTERQUARTILE_SIGMAS = 1.349
-_ESTIMATE = """group string, size long, centre array<double>, whitening array<double>,
+_ESTIMATE = """group string, size long, centre array<double>, covariance array<double>, whitening array<double>,
                log_determinant double, gain double"""
 
 
@@ -49,17 +50,16 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
 
 
-def robust_estimates(
-    rows: DataFrame, floors: list[float], support: float = 0.75, tolerance: float = 0.01, max_steps: int = 20
-) -> DataFrame:
-    """For each ``group`` (a string, not null) of ``vector`` rows: its size, centre and whitening matrix.
+def robust_estimates(rows: DataFrame, floors: list[float], support: float = 0.75, tolerance: float = 0.01) -> DataFrame:
+    """For each ``group`` (a string, not null) of ``vector`` rows: its size, centre, covariance and whitening matrix.
 
     The estimate rests on the ``support`` share of the group and is rescaled to be consistent for normal data. The
     squares of ``floors`` are added to its variances, so that it exists for constant columns and tiny groups. The steps
     start from medians and quartiles, and end for a group once its log determinant falls by less than ``tolerance``.
+    The floors bound that determinant from below, so every fit does end that way.
     """
-    if not 0.5 <= support < 1:
-        raise ValueError("support must be at least 0.5 and below 1")
+    if not 0.5 <= support < 1 or min(tolerance, *floors) <= 0:
+        raise ValueError("support must be at least 0.5 and below 1, and tolerance and floors above 0")
     dimensions = len(floors)
     pairs = list(combinations_with_replacement(range(dimensions), 2))
     consistency = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
@@ -73,13 +73,15 @@ def robust_estimates(
         centre, products = moments[:dimensions], np.zeros((dimensions, dimensions))
         products[np.triu_indices(dimensions)] = moments[dimensions:]
         scatter = products + np.triu(products, 1).T - np.outer(centre, centre)
-        root = np.linalg.cholesky(consistency * scatter + np.diag(np.square(floors)))
+        covariance = consistency * scatter + np.diag(np.square(floors))
+        root = np.linalg.cholesky(covariance)
         log_determinant = 2 * np.log(np.diag(root)).sum()
         return pa.table(
             {
                 "group": shells["group"][:1],
                 "size": [counts.sum()],
                 "centre": [centre],
+                "covariance": [covariance.ravel()],
                 "whitening": [np.linalg.inv(root).ravel()],
                 "log_determinant": [log_determinant],
                 "gain": [shells["log_determinant"][0].as_py() - log_determinant],
@@ -90,15 +92,43 @@ def robust_estimates(
     sums = F.array(*(F.expr(f"sum({term})") for term in terms)).alias("sums")
     shell = F.floor(F.log1p(squared_distance(dimensions)) * _SHELLS_PER_LOG_UNIT).alias("shell")
     estimates = moving = _starts(rows, floors)
-    for _ in range(max_steps):
+    while True:
         joined = join_lookup(rows, moving, ["group"], is_stored=True)
         shells = joined.groupBy("group", "log_determinant", shell).agg(F.count("*").alias("count"), sums)
         stepped = shells.groupBy("group").applyInArrow(concentrate, _ESTIMATE)
         estimates = stored(stepped.unionByName(estimates.where(F.col("gain") < tolerance)), "robust-estimates")
         moving = estimates.where(F.col("gain") >= tolerance)
         if moving.isEmpty():
-            break
-    return estimates.drop("gain")
+            return estimates.drop("gain")
+
+
+def shrink_to_families(estimates: DataFrame, family: Column, dimensions: int, half_trust_size: float) -> DataFrame:
+    """Draw each of the ``robust_estimates`` towards that of its ``family``, the more the fewer rows it rests on.
+
+    A group of n rows keeps the share n² / (n² + ``half_trust_size``²) of its own centre and covariance. The family's
+    are the mean of its groups', weighted by their trusted rows per volume of their ellipsoid. A small group that an
+    outlier has blown up thus counts for next to nothing. Returns each group's centre and whitening matrix.
+    """
+    trust = F.expr(f"pow(size, 2) / (pow(size, 2) + pow({half_trust_size}, 2))")
+    groups = estimates.withColumns({"family": family, "trust": trust})
+    weight = "size * trust * exp(-log_determinant / 2)"
+    means = (
+        F.array(*(F.expr(f"sum({weight} * {name}[{i}]) / sum({weight})") for i in range(size))).alias(f"common_{name}")
+        for name, size in (("centre", dimensions), ("covariance", dimensions**2))
+    )
+
+    def blend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, blended = batch["trust"].to_numpy()[:, None], {}
+            for name in ("centre", "covariance"):
+                mine, common = (batch[n].flatten().to_numpy().reshape(len(batch), -1) for n in (name, f"common_{name}"))
+                blended[name] = own * mine + (1 - own) * common
+            roots = np.linalg.cholesky(blended["covariance"].reshape(-1, dimensions, dimensions))
+            whitening = np.linalg.inv(roots).reshape(len(batch), -1)
+            yield pa.record_batch({"group": batch["group"], "centre": [*blended["centre"]], "whitening": [*whitening]})
+
+    both = join_lookup(groups, groups.groupBy("family").agg(*means), ["family"])
+    return stored(both.mapInArrow(blend, "group string, centre array<double>, whitening array<double>"), "shrunk")
 
 
 def _starts(rows: DataFrame, floors: list[float]) -> DataFrame:
@@ -113,6 +143,7 @@ def _starts(rows: DataFrame, floors: list[float]) -> DataFrame:
         "group",
         "size",
         f"array({', '.join(f'q{i}[1]' for i in columns)}) AS centre",
+        "CAST(NULL AS ARRAY<DOUBLE>) AS covariance",
         f"array({whitening}) AS whitening",
         "double('inf') AS log_determinant",
         "double('inf') AS gain",

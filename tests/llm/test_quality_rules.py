@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -5,7 +7,7 @@ import pytest
 
 from barhouse.llm import queries
 from barhouse.llm.quality_rules import apply_quality_rules, text_statistics
-from barhouse.llm.robust_covariance import chi_square_quantile, robust_estimates
+from barhouse.llm.robust_covariance import chi_square_cdf, chi_square_quantile, robust_estimates
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, prose, table
 
@@ -55,6 +57,42 @@ def test_a_document_is_judged_among_its_own_language_and_source(spark):
     assert {row.doc_id for row in apply_quality_rules(documents(spark, rows)).collect() if not row.kept} == {200, 201}
 
 
+def _squared_distances(vectors, centre, covariance) -> np.ndarray:
+    return np.einsum("ij,jk,ik->i", vectors - centre, np.linalg.inv(covariance), vectors - centre)
+
+
+def _exact_estimate(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concentration steps that sort all of a group's rows."""
+    floors = np.diag(np.square([0.5, 0.08, 0.04, 0.05, 0.12, 0.17]))
+    low, centre, high = np.quantile(vectors, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    covariance = np.diag(((high - low) / 1.349) ** 2) + floors
+    consistency = 0.75 / chi_square_cdf(chi_square_quantile(0.75, 6), 8)
+    for _ in range(20):
+        nearest = vectors[np.argsort(_squared_distances(vectors, centre, covariance))[: math.ceil(0.75 * len(vectors))]]
+        centre, covariance = nearest.mean(axis=0), consistency * np.cov(nearest.T, ddof=0) + floors
+    return centre, covariance
+
+
+def test_groups_of_every_size_are_judged_by_their_own_shrunk_estimate(spark, corpus_dir):
+    docs = queries.read_corpus_table(spark, corpus_dir, "documents")
+    rows = apply_quality_rules(docs).where("NOT base_failed").join(docs.drop("text"), "doc_id").toPandas()
+    shares = rows.n_symbols / rows.word_chars, rows.n_capitals / rows.word_chars
+    shares += rows.n_dup_lines / rows.n_lines, rows.n_repeat_words / rows.n_words
+    vectors = np.column_stack([np.log(rows.n_words), np.log(rows.word_chars / rows.n_words), *np.sqrt(shares)])
+    expected = np.zeros(len(rows))
+    for _, language in rows.groupby("lang"):
+        groups = [group.index for _, group in language.groupby("source")]
+        sizes, (centres, covariances) = np.array([*map(len, groups)]), zip(*(_exact_estimate(vectors[g]) for g in groups))
+        trusts = sizes**2 / (sizes**2 + 30**2)
+        weights = sizes * trusts / np.sqrt(np.linalg.det(covariances))
+        common = [np.average(parts, axis=0, weights=weights) for parts in (centres, covariances)]
+        for group, trust, *own in zip(groups, trusts, centres, covariances):
+            blended = (trust * mine + (1 - trust) * shared for mine, shared in zip(own, common))
+            expected[group] = np.sqrt(_squared_distances(vectors[group], *blended))
+    assert rows.distance.to_numpy() == pytest.approx(expected, rel=0.05, abs=0.15)
+    assert rows.kept.tolist() == (expected**2 <= chi_square_quantile(1 - 1e-5, 6)).tolist()
+
+
 def test_mostly_duplicated_lines_make_an_outlier_but_a_few_do_not(spark):
     def with_duplicates(seed, count):
         lines = prose(seed, 90, per_line=10).split("\n")
