@@ -63,7 +63,7 @@ class Policy:
     it. These are documents that differ in their terms, or else passages of ``context_words`` to each side of a mention.
 
     From a disclosure of ``generalise_at`` a term gives way to its ``broader`` term, or else to its class, [WORD] or
-    [NUMBER]. From ``remove_at`` it is removed. Only texts that mention some entity are changed, unless ``everywhere``.
+    [NUMBER]. From ``remove_at`` it is removed. That holds in every text, whether or not it mentions the entity.
     """
 
     names: Sequence[str] = ()
@@ -72,7 +72,6 @@ class Policy:
     min_contexts: int = 2
     generalise_at: float = 0.85
     remove_at: float = 0.95
-    everywhere: bool = False
 
     @property
     def detectors(self) -> dict[str, Detector]:
@@ -208,15 +207,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Spans are of kind email, ip, card, phone, name or term, and are ordered by start and then in that order. Entities
     are masked by their kind. A null text stays null and has no spans, and a null doc_id is an id like any other. Rows
     equal in doc_id and text get the same result; they are one document as evidence, though each adds to how common its
-    words are.
+    words are. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     docs, detectors = _versioned(docs), policy.detectors
     mentions = _mentions(docs, policy)
     revealing = _disclosures(docs, mentions, policy)
-    in_scope = docs
-    if not policy.everywhere:
-        in_scope = docs.join(broadcast_if_small(mentions.select("version")), "version", "left_semi")
-    held = _terms_among(in_scope, HashFilter(revealing.select("term")))
+    held = _terms_among(docs, HashFilter(revealing.select("term")))
     held = join_lookup(stored(held, "held-terms"), revealing, ["term"], is_stored=True).groupBy("version")
     held = stored(held.agg(F.collect_set(F.struct("term", "disclosure")).alias("revealing")), "terms-by-text")
 

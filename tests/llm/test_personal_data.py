@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import random
+import re
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -55,7 +57,7 @@ def test_terms_go_or_are_generalised_by_how_much_they_disclose(spark):
     assert cleaned[0].spans == [*near, ("term", far, far + len("faraway"))]
     assert cleaned[4].text == "in medicine, ask rarely [IP]"
     assert cleaned[5].text == cleaned[6].text == "lone word [IP]"
-    assert {doc_id for doc_id, row in cleaned.items() if row.spans} == {0, 1, 2, 4, 5, 6}
+    assert {doc_id for doc_id, row in cleaned.items() if row.spans} == {0, 1, 2, 3, 4, 5, 6}
 
     assert by_id(sanitise(docs, Policy(generalise_at=disclosure + 0.001)))[4].text == "in oncology, ask rarely [IP]"
 
@@ -72,8 +74,35 @@ def test_a_term_discloses_an_entity_from_anywhere_in_its_documents(spark):
     assert cleaned[5].text == f" [IP] {body} Midway {body}  [IP]"
 
 
-def test_texts_without_an_entity_are_sanitised_on_request(spark, no_broadcasts):
-    assert by_id(sanitise(_clinic_corpus(spark), Policy(everywhere=True)))[3].text == "[WORD] in general"
+def test_texts_without_an_entity_are_sanitised_too(spark, no_broadcasts):
+    assert by_id(sanitise(_clinic_corpus(spark)))[3].text == "[WORD] in general"
+
+
+def test_term_spans_equal_those_of_counting_every_pair(spark):
+    draw, texts = random.Random(1), {}
+    for doc_id in range(300):
+        owner = draw.randrange(40)
+        habits = [f"h{owner}x{habit}" for habit in range(4) if draw.random() < 0.5]
+        address = [f"p{owner}@example.org"] * (draw.random() < 0.6)
+        texts[doc_id] = " ".join([f"own{doc_id}", *habits, prose(doc_id, 20, 100), *address])
+    holders = {}
+    for doc_id, text in texts.items():
+        for word in text.split():
+            holders.setdefault(word, set()).add(doc_id)
+    revealing = {
+        term
+        for entity, with_entity in holders.items()
+        for term, with_term in holders.items()
+        if "@" in entity and "@" not in term and len(both := with_entity & with_term) >= 2
+        if math.log(len(both) / len(with_term) * 301 / len(with_entity)) >= 0.85 * math.log(301 / len(with_entity))
+    }
+    expected = {
+        doc_id: [("term", *word.span()) for word in re.finditer(r"\S+", text) if word[0] in revealing]
+        for doc_id, text in texts.items()
+    }
+    found = by_id(sanitise(documents(spark, texts)))
+    assert {doc_id: [span for span in row.spans if span.kind == "term"] for doc_id, row in found.items()} == expected
+    assert any(spans for doc_id, spans in expected.items() if "@" not in texts[doc_id]) and len(revealing) < 160
 
 
 def test_the_sample_corpus_matches_brute_force(spark, corpus_dir, sample_texts):
