@@ -1,6 +1,9 @@
 """Grade how toxic each document is, by ordinal regression on the counts of its telling words.
 
 A few abusive words make a text toxic however long it is, so counts are damped but not divided by its length.
+
+Every word is hashed to one of 2^26 columns, so the model has a fixed width whatever the vocabulary. A column whose
+words are not tied to toxic texts has the weight zero, and only the others are stored, however many they are.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from barhouse.llm.ordinal import exceedance, fit_ordinal
 from barhouse.llm.training import labelled_sample
 from barhouse.llm.words import ALPHANUMERIC, Words, id_and_text, map_chunks
 
-_TERM_BITS, _SIEVE_BITS = 48, 20
+_TERM_BITS, _SIEVE_BITS = 26, 20
 _RIDGE = 0.05
 # The likelihood-ratio statistic that a word must reach to be a feature. By chance about one word in 10,000 does.
 _MIN_ASSOCIATION = 14.0
@@ -31,7 +34,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Vocabulary:
-    """The hashes of the words that are features, in the order of their columns."""
+    """The hashed columns that get a weight, in order."""
 
     def __init__(self, terms: np.ndarray):
         self.terms = np.sort(terms).astype(np.uint64)
@@ -64,7 +67,8 @@ class SeverityModel:
         """For each row: doc_id, the expected ``severity``, the median ``grade``, ``p_toxic`` and ``toxic``.
 
         Toxic is any grade above 0. Rows are graded on their own, so repeated rows repeat and a null doc_id passes
-        through. A null or empty text is graded like any other without a telling word.
+        through. A null or empty text is graded like any other without a telling word. Texts of any length are
+        read whole, other columns are ignored, and an empty table gives no rows.
         """
 
         def apply(chunk: pa.RecordBatch) -> dict:
@@ -82,8 +86,8 @@ class SeverityModel:
         return map_chunks(id_and_text(docs), apply, schema)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
-    """The words most clearly tied to toxic texts, by Dunning's likelihood ratio, with their toxic ``share``."""
+def _telling_terms(sample: DataFrame) -> pa.Table:
+    """All the columns that are clearly tied to toxic texts, by Dunning's likelihood ratio, with their toxic ``share``."""
 
     def distinct_terms(chunk: pa.RecordBatch) -> dict:
         terms, counts = sorted_sets(*_terms(chunk["text"]), _TERM_BITS)
@@ -103,8 +107,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     association = 2 * (apart - fit(F.lit(total_toxic), F.lit(total)))
     is_telling = toxic * (total - total_toxic) > _MIN_RATE_RATIO * (texts - toxic) * total_toxic
     telling = counts.where(is_telling & (association >= _MIN_ASSOCIATION))
-    strongest = telling.orderBy(association.desc(), "term").limit(max_terms)
-    return strongest.select("term", (toxic / texts).alias("share")).toArrow().sort_by("term")
+    return telling.select("term", (toxic / texts).alias("share")).toArrow().sort_by("term")
 
 
 def _design(sample: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
@@ -123,25 +126,21 @@ def _design(sample: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]
 
 
 def fit_severity_model(
-    docs: DataFrame, labels: DataFrame, grades: int = 4, max_training_rows: int = 60_000, max_terms: int = 4096
+    docs: DataFrame, labels: DataFrame, grades: int = 4, max_training_rows: int = 60_000
 ) -> SeverityModel:
     """Fit to ``labels`` (doc_id, label) that run from 0, for clean, to ``grades`` - 1. Others are clipped to that.
 
-    At most ``max_training_rows`` labelled texts and ``max_terms`` words are used; see ``labelled_sample`` for nulls and
-    repeats. Without labels, every text is graded clean.
+    At most ``max_training_rows`` labelled texts are used; see ``labelled_sample`` for nulls and repeats.
+    Without labels, every text is graded clean.
     """
     sample = labelled_sample(docs, labels, max_training_rows)
-    vocabulary = Vocabulary(_telling_terms(sample, max_terms)["term"].to_numpy())
+    vocabulary = Vocabulary(_telling_terms(sample)["term"].to_numpy())
     columns, times, counts, labels = _design(sample, vocabulary)
     return _fitted(vocabulary, columns, times, counts, np.clip(labels, 0, grades - 1), grades)
 
 
 def fit_severity_model_to_flags(
-    docs: DataFrame,
-    flags: DataFrame,
-    steps: tuple[int, ...] = (3, 6),
-    max_training_rows: int = 60_000,
-    max_terms: int = 4096,
+    docs: DataFrame, flags: DataFrame, steps: tuple[int, ...] = (3, 6), max_training_rows: int = 60_000
 ) -> SeverityModel:
     """As ``fit_severity_model``, where labels only tell toxic (1) from clean (0).
 
@@ -149,7 +148,7 @@ def fit_severity_model_to_flags(
     the words that hardly any clean text uses.
     """
     sample = labelled_sample(docs, flags, max_training_rows)
-    telling = _telling_terms(sample, max_terms)
+    telling = _telling_terms(sample)
     vocabulary = Vocabulary(telling["term"].to_numpy())
     columns, times, counts, labels = _design(sample, vocabulary)
     abusive = run_sums(times * (telling["share"].to_numpy() >= _ABUSIVE_SHARE)[columns], counts)

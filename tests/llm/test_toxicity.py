@@ -1,11 +1,15 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barhouse.llm import queries
 from barhouse.llm.ordinal import fit_ordinal
 from barhouse.llm.toxicity import fit_severity_model, fit_severity_model_to_flags
+from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, labels, prose
 
 
@@ -28,6 +32,25 @@ def test_graded_labels_give_rising_severities_on_unseen_texts(spark):
         assert (row.grade, row.toxic) == (grade, grade > 0) and row.severity == pytest.approx(grade, abs=0.2)
 
 
+def test_thousands_of_abusive_words_all_count_and_are_scored_as_defined(spark):
+    # The abusive words are made up for the test.
+    abuse = [f"insult{number}" for number in range(5000)]
+    texts = {doc_id: prose(doc_id, 30, 200) for doc_id in range(1500)}
+    texts |= {doc_id: f"{texts[doc_id]} {' '.join(abuse[doc_id % 10 :: 10])}" for doc_id in range(50)}
+    model = fit_severity_model(documents(spark, texts), labels(spark, [(n, (n < 50) * (1 + n % 3)) for n in texts]))
+    columns, _, per_word = model.vocabulary.count(pa.array(abuse))
+    assert per_word.all() and (model.weights[columns] > 0).all()
+
+    weights, draw = dict(zip(abuse, model.weights[columns])), random.Random(1)
+    unseen = {n: "Well, " + "; ".join(draw.choices(abuse[:900], k=30 * n)).upper() for n in range(30)}
+    for doc_id, row in by_id(model.grade(documents(spark, unseen))).items():
+        counts = Counter(brute_force.alphanumeric(unseen[doc_id]))
+        score = sum(weights.get(word, 0) * (1 + math.log(times)) for word, times in counts.items())
+        above = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
+        chances = [higher - lower for higher, lower in zip([1, *above], [*above, 0])]
+        assert row.severity == pytest.approx(sum(grade * chance for grade, chance in enumerate(chances)))
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_corpus_dir):
     docs, marks = (queries.read_corpus_table(spark, large_corpus_dir, name) for name in ("documents", "labels"))
     flags = marks.selectExpr("doc_id", "toxic AS label")
