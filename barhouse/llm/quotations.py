@@ -1,62 +1,118 @@
-"""Turn threads whose messages quote each other into conversations in reply order, without the quotes."""
+"""Turn threads whose messages quote each other into conversations in reply order, without the quotes.
+
+A conversation of ordinary size is linked where one shuffle brings it together. A huge one is never gathered: its
+hashed passages are joined across the cluster, and its tree is ordered by ``reply_trees``. Both ways share the parsing
+and tracing of a message, and give the same rows.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from barhouse.llm.quote_parsing import parse_message
-from barhouse.llm.reply_trees import depth_first_order
-from barhouse.llm.words import map_chunks
-from barhouse.operators.lookup import join_lookup
+from barhouse.llm.quote_parsing import Message
+from barhouse.llm.reply_trees import depth_first_order, walk_tree
+from barhouse.llm.words import CHUNK_BYTES, chunks, map_chunks
+from barhouse.operators.lookup import broadcast_if_small, join_lookup
 from barhouse.operators.ordering import with_rank
 from barhouse.workspace import stored
 
-_PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("words", pa.string())]))
-# Shorter passages, such as "Thanks.", recur by chance, and count only where a quote level has nothing better.
-_TELLING_CHARACTERS = 20
-
-
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Each distinct message with its ``tree`` and ``node`` number, its own text, and its hashed ``passages``."""
+# A conversation is gathered in one task only up to this size. Each message counts with its text and some overhead.
+GATHERED_BYTES = 4 << 20
+_MESSAGE_BYTES = 1024
+
+_WRITTEN = ("conv_id", "turn", "role", "text")
+_LINKED = pa.schema(
+    dict.fromkeys(("conv_id", "position", "turn"), pa.int64())
+    | dict.fromkeys(("role", "text"), pa.string())
+    | dict.fromkeys(("reply_to", "depth", "n_quoted"), pa.int64())
+    | {"untraced_quotes": pa.list_(pa.string())}
+)
+
+
+def _link_conversation(written: Iterable[tuple]) -> Iterator[tuple]:
+    """The ``_LINKED`` rows of one conversation, from its rows of ``_WRITTEN`` columns."""
+    rows = sorted(set(written), key=lambda row: (row[1] is None, row[1] or 0, row[2] is not None, row[2] or "", row[3]))
+    messages, origins, tracings = [Message(text) for *_, text in rows], {}, []
+    last_quoting = max((node for node, message in enumerate(messages, 1) if message.quotes), default=0)
+    for node, message in enumerate(messages, 1):
+        tracings.append(message.trace(origins))
+        for passage in message.own_passages() if node < last_quoting else ():
+            origins.setdefault(passage, node)
+    parents = [tracing.parent or before for before, tracing in enumerate(tracings)]
+    for node, (position, depth) in (places := walk_tree(parents)).items():
+        (conv_id, turn, role, _), parent = rows[node - 1], parents[node - 1]
+        reply_to = places[parent][0] if parent else None
+        yield conv_id, position, turn, role, messages[node - 1].text, reply_to, depth, *tracings[node - 1][1:]
+
+
+def _link_gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link rows that are sorted by conversation, holding one conversation at a time."""
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*rows))), schema=_LINKED)
+
+    written = (row for chunk in chunks(batches) for row in zip(*(chunk[name].to_pylist() for name in _WRITTEN)))
+    linked, size = [], 0
+    for _, conversation in groupby(written, itemgetter(0)):
+        conversation = list(conversation)
+        linked += _link_conversation(conversation)
+        size += sum(len(text) + 1 for *_, text in conversation)
+        if size >= CHUNK_BYTES:
+            yield as_batch(linked)
+            linked, size = [], 0
+    if linked:
+        yield as_batch(linked)
+
+
+def _quote_origins(numbered: DataFrame) -> DataFrame:
+    """For each message that quotes earlier ones: the ``origins`` of the passages that could be found."""
+
+    def passages_of(chunk: pa.RecordBatch) -> dict:
+        messages, hashes = list(map(Message, chunk["text"].to_pylist())), pa.list_(pa.int64())
+        own = pa.array([list(message.own_passages()) for message in messages], hashes)
+        quoted = pa.array([list(message.quoted_passages()) for message in messages], hashes)
+        return {"tree": chunk["tree"], "node": chunk["node"], "own": own, "quoted": quoted}
+
+    schema = "tree string, node long, own array<long>, quoted array<long>"
+    passages = stored(map_chunks(numbered.select("tree", "node", "text"), passages_of, schema), "message-passages")
+    own, quoted = (passages.selectExpr("tree", "node", f"explode({name}) AS passage") for name in ("own", "quoted"))
+    firsts = own.groupBy("tree", "passage").agg(F.min("node").alias("origin"))
+    found = join_lookup(quoted, firsts, ["tree", "passage"]).where("origin < node")
+    return found.groupBy("tree", "node").agg(F.collect_list(F.array("passage", "origin")).alias("origins"))
+
+
+def _link_by_joins(written: DataFrame) -> DataFrame:
+    """The ``_LINKED`` rows of conversations of any size."""
+
+    def trace(chunk: pa.RecordBatch) -> dict:
+        messages = list(map(Message, chunk["text"].to_pylist()))
+        tracings = (message.trace(dict(found or ())) for message, found in zip(messages, chunk["origins"].to_pylist()))
+        parents, counts, untraced = zip(*tracings)
+        return {name: chunk[name] for name in ("tree", "node", *_WRITTEN[:-1])} | {
+            "text": pa.array([message.text for message in messages], pa.string()),
+            "parent": [parent or node - 1 for parent, node in zip(parents, chunk["node"].to_pylist())],
+            "n_quoted": list(counts),
+            "untraced_quotes": pa.array(untraced, pa.list_(pa.string())),
+        }
+
+    distinct = written.distinct().withColumn("is_undated", F.col("turn").isNull())
+    numbered = with_rank(distinct, ["tree"], ["is_undated", *_WRITTEN[1:]]).withColumnRenamed("rank", "node")
+    schema = """tree string, node long, conv_id long, turn long, role string, text string, parent long, n_quoted long,
+                untraced_quotes array<string>"""
+    traced = map_chunks(numbered.join(_quote_origins(numbered), ["tree", "node"], "left"), trace, schema)
+    traced = stored(traced, "traced-messages")
+    places = depth_first_order(traced)
+    parents = places.selectExpr("tree", "node AS parent", "position AS reply_to")
+    placed = join_lookup(traced, parents, ["tree", "parent"], "left", is_stored=True).join(places, ["tree", "node"])
+    return placed.select(_LINKED.names)
 
-    def parse(chunk: pa.RecordBatch) -> dict:
-        texts, passages = zip(*map(parse_message, chunk["text"].to_pylist()))
-        kept = {name: chunk[name] for name in ("conv_id", "turn", "role")}
-        return kept | {"text": pa.array(texts, pa.string()), "passages": pa.array(passages, _PASSAGES)}
 
-    rows = messages.selectExpr(
-        "bigint(conv_id) AS conv_id", "bigint(turn) AS turn", "string(role) AS role", "ifnull(string(text), '') AS text"
-    )
-    schema = "conv_id long, turn long, role string, text string, passages array<struct<level int, words string>>"
-    hashed = map_chunks(rows, parse, schema).selectExpr(
-        "* EXCEPT (passages)",
-        "ifnull(string(conv_id), '') AS tree",
-        "turn IS NULL AS is_undated",
-        "transform(passages, it -> struct(it.level, xxhash64(it.words) AS hash, length(it.words) AS size)) AS passages",
-    )
-    distinct = stored(hashed.distinct(), "parsed-messages")
-    numbered = with_rank(distinct, ["tree"], ["is_undated", "turn", "role", "text", "passages"])
-    return numbered.withColumnRenamed("rank", "node").drop("is_undated", "group_size")
-
-
-def _links(messages: DataFrame) -> DataFrame:
-    """For each message with a quote that can be traced: its ``parent``, and how many messages it quotes."""
-    passages = messages.selectExpr("tree", "node", "inline(passages)")
-    origins = passages.groupBy("tree", "hash").agg(
-        F.expr("min(IF(level = 0, node, NULL)) AS origin"), F.expr("max(IF(level > 0, node, NULL)) AS last_quote")
-    )
-    quotes = join_lookup(passages.where("level > 0"), origins.where("origin < last_quote"), ["tree", "hash"])
-    evidence = quotes.where("origin < node").groupBy("tree", "node", "origin", "level").agg(F.sum("size").alias("size"))
-    levels = evidence.groupBy("tree", "node", "level").agg(
-        F.expr("max((size, origin)).origin AS origin"),
-        F.expr(f"greatest(count_if(size >= {_TELLING_CHARACTERS}), 1) AS origins"),
-    )
-    return levels.groupBy("tree", "node").agg(
-        F.expr("min_by(origin, level) AS parent"), F.expr("sum(origins) AS n_quoted")
-    )
-
-
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, gathered_bytes: int = GATHERED_BYTES) -> DataFrame:
     """Strip the quotes from ``messages`` (conv_id, turn, role, text) and order each conversation by its replies.
 
     A quoted passage is traced to the first earlier message of the conversation that wrote it. A message replies to the
@@ -64,19 +120,27 @@ def link_replies(messages: DataFrame) -> DataFrame:
     traced it continues from the message before it. A message is followed by its replies, each with its own in turn.
 
     Returns conv_id, ``position`` (from 1), turn, role, text, ``reply_to`` (a position; null for the first message),
-    ``depth`` and ``n_quoted``, the messages quoted, summed over the levels. Repeated rows are one message. Equal turns
-    are ordered by role and text, and null turns come last. Rows without a conv_id form one conversation, a null role
-    stays null, and a null text is empty.
+    ``depth``, ``n_quoted`` (the messages quoted, summed over the levels) and ``untraced_quotes``: the quoted
+    paragraphs, as written, that hold anything which no earlier message does. Code fences stay in the text as they are.
+
+    Repeated rows are one message. Equal turns are ordered by role and text, and null turns come last. Rows without a
+    conv_id form one conversation, a null role stays null, and a null text is empty. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows. ``gathered_bytes`` only chooses the plan.
     """
-    parsed = _parsed(messages)
-    nodes = parsed.select("tree", "node").join(_links(parsed), ["tree", "node"], "left")
-    nodes = stored(nodes.withColumn("parent", F.coalesce("parent", F.col("node") - 1)), "reply-links")
-    places = depth_first_order(nodes)
-    parents = places.selectExpr("tree", "node AS parent", "position AS reply_to")
-    placed = join_lookup(nodes, parents, ["tree", "parent"], "left", is_stored=True).join(places, ["tree", "node"])
-    return parsed.join(placed, ["tree", "node"]).selectExpr(
-        "conv_id", "position", "turn", "role", "text", "reply_to", "depth", "zeroifnull(n_quoted) AS n_quoted"
-    )
+    written = messages.selectExpr(
+        "bigint(conv_id) AS conv_id", "bigint(turn) AS turn", "string(role) AS role", "ifnull(string(text), '') AS text"
+    ).selectExpr("*", "ifnull(string(conv_id), '') AS tree")
+    sizes = written.groupBy("tree").agg(F.expr(f"sum(octet_length(text) + {_MESSAGE_BYTES}L) AS size"))
+    huge = stored(sizes.where(F.col("size") > gathered_bytes).select("tree"), "huge-conversations")
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        together = rows.select(*_WRITTEN).repartition("conv_id").sortWithinPartitions("conv_id")
+        return together.mapInArrow(_link_gathered, from_arrow_schema(_LINKED))
+
+    if huge.isEmpty():
+        return gathered(written)
+    huge = broadcast_if_small(huge)
+    return gathered(written.join(huge, "tree", "left_anti")).union(_link_by_joins(written.join(huge, "tree", "semi")))
 
 
 def format_conversations(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
@@ -85,8 +149,7 @@ def format_conversations(linked: DataFrame, messages_per_part: int = 256) -> Dat
     A conversation longer than ``messages_per_part`` goes on in further parts. In the text each message is a line
     ``<|role|>``, its words, and a line ``<|end|>``; a null role is written as ``unknown``.
     """
-    message = F.struct("position", "turn", "role", "text", "reply_to", "depth", "n_quoted")
     parts = linked.groupBy("conv_id", F.expr(f"(position - 1) div {messages_per_part}").alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    parts = parts.agg(F.sort_array(F.collect_list(F.struct(_LINKED.names[1:]))).alias("messages"))
     rendered = r"transform(messages, it -> concat('<|', ifnull(it.role, 'unknown'), '|>\n', it.text, '\n<|end|>'))"
     return parts.selectExpr("*", rf"array_join({rendered}, '\n') AS text")

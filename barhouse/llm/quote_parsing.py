@@ -1,45 +1,134 @@
-"""Split one message into its own words and the passages that it quotes with leading ">" marks."""
+"""Split one message into its own words and the paragraphs that it quotes with leading ">" marks, and trace those."""
 
 import re
 import unicodedata
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
+from typing import NamedTuple
 
-_QUOTE_MARKS = re.compile(r"(?:[ \t]*>)+ ?")
+import xxhash
+
+# A ">" right before a digit or "=" compares something, as in ">5 items failed".
+_QUOTE_MARKS = re.compile(r"(?:[ \t]*>(?![0-9=]))+ ?")
+_FENCE = re.compile(r"[ \t]*(`{3,}+(?!.*`)|~{3,})")
 # The line that introduces a quote, in English, French, German or Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|a écrit|schrieb(?: [^:]{1,80})?|escribió) ?:\s*\Z")
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
 _WORD = re.compile(r"[^\W_]+")
+# Shorter passages, such as "Thanks.", recur by chance, and count only where a quote level has nothing better.
+_TELLING_CHARACTERS = 20
+
+# The length of each normalised passage, by its hash.
+Passages = dict[int, int]
+
+
+class _Line(NamedTuple):
+    level: int
+    content: str
+    written: str
+    introduces: bool = False
+
+
+class Quote(NamedTuple):
+    """A quoted paragraph as ``written``, with its normalised lines and sentences."""
+
+    level: int
+    written: str
+    lines: Passages
+    sentences: Passages
+
+
+class Tracing(NamedTuple):
+    """The earlier message that one answers, if any, how many it quotes, and its quotes that were not found in full."""
+
+    parent: int | None
+    n_quoted: int
+    untraced_quotes: list[str]
 
 
-def _levelled_lines(text: str) -> list[tuple[int, str]]:
-    """Each line's quote level and content. A line that only introduces a deeper quote is left blank at that level."""
+def hashed(pieces: Iterable[str]) -> Passages:
+    """Passages reduced to their words and hashed, so that case, wrapping and punctuation don't matter."""
+    passages = (" ".join(_WORD.findall(unicodedata.normalize("NFKC", piece).casefold())) for piece in pieces)
+    return {xxhash.xxh64_intdigest(passage.encode()) >> 1: len(passage) for passage in passages if passage}
+
+
+def _lines_and_sentences(paragraph: list[_Line]) -> tuple[Passages, Passages]:
+    lines = [line.content for line in paragraph if not line.introduces]
+    return hashed(lines), hashed(_SENTENCE_END.split(" ".join(lines)))
+
+
+def _marked_lines(text: str) -> Iterator[_Line]:
+    """Each line with its quote level. Within the writer's own code fences nothing is a quote."""
+    fence = ""
+    for line in text.split("\n"):
+        if not fence and (marks := _QUOTE_MARKS.match(line)):
+            yield _Line(marks[0].count(">"), line[marks.end() :], line)
+            continue
+        if found := _FENCE.match(line):
+            fence = found[1] if not fence else "" if found[1].startswith(fence) else fence
+        yield _Line(0, line, line)
+
+
+def _levelled_lines(text: str) -> list[_Line]:
+    """``_marked_lines``, where a line that only introduces a deeper quote belongs to that quote."""
     lines, following = [], 0
-    for line in reversed(text.split("\n")):
-        marks = _QUOTE_MARKS.match(line)
-        level, content = (marks[0].count(">"), line[marks.end() :]) if marks else (0, line)
-        introduces = level < following and _ATTRIBUTION.search(content)
-        lines.append((following, "") if introduces else (level, content))
-        following = level if content.strip() else following
+    for line in reversed(list(_marked_lines(text))):
+        introduces = line.level < following and _ATTRIBUTION.search(line.content)
+        lines.append(line._replace(level=following, introduces=True) if introduces else line)
+        following = line.level if line.content.strip() else following
     return lines[::-1]
 
 
-def _passages(lines: list[str]) -> set[str]:
-    """A paragraph's sentences and lines, reduced to their words, so that wrapping and trimming don't matter."""
-    pieces = {*lines, *_SENTENCE_END.split(" ".join(lines))}
-    return {" ".join(_WORD.findall(unicodedata.normalize("NFKC", piece).casefold())) for piece in pieces} - {""}
+def _quotes(paragraphs: Iterable[list[_Line]]) -> Iterator[Quote]:
+    """The quoted paragraphs. One that only introduces the next goes with it."""
+    lines = []
+    for paragraph in paragraphs:
+        lines += paragraph
+        if not all(line.introduces for line in paragraph):
+            yield Quote(lines[-1].level, "\n".join(line.written for line in lines), *_lines_and_sentences(lines))
+            lines = []
 
 
-def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
-    """The text without quotes, and its normalised passages with their quote level, which is 0 for its own.
+class Message:
+    """A parsed message: its own ``text`` and its ``quotes``.
 
-    A text without quotes is returned as it is. In others, blank lines at either end and beside a quote go with it.
+    A text without quotes stays as it is. In others, blank lines at either end and beside a quote go with it.
     """
-    lines, passages = _levelled_lines(text), set()
-    for (level, is_filled), paragraph in groupby(lines, lambda line: (line[0], bool(line[1].strip()))):
-        if is_filled:
-            passages.update((level, passage) for passage in _passages([content for _, content in paragraph]))
-    if any(level for level, _ in lines):
-        stretches = (stretch for is_own, stretch in groupby(lines, lambda line: line[0] == 0) if is_own)
-        own = ("\n".join(content for _, content in stretch).strip("\r\n") for stretch in stretches)
-        text = "\n".join(stretch for stretch in own if stretch.strip())
-    return text, sorted(passages)
+
+    def __init__(self, written: str):
+        lines = _levelled_lines(written)
+        runs = groupby(lines, lambda line: (line.level, bool(line.content.strip())))
+        paragraphs = [(level, list(paragraph)) for (level, is_filled), paragraph in runs if is_filled]
+        self._own = [paragraph for level, paragraph in paragraphs if not level]
+        self.quotes = list(_quotes(paragraph for level, paragraph in paragraphs if level))
+        self.text = written
+        if any(line.level for line in lines):
+            stretches = (stretch for is_quoted, stretch in groupby(lines, lambda line: line.level > 0) if not is_quoted)
+            own = ("\n".join(line.written for line in stretch).strip("\r\n") for stretch in stretches)
+            self.text = "\n".join(stretch for stretch in own if stretch.strip())
+
+    def own_passages(self) -> set[int]:
+        """The hashes of the lines and sentences that later messages may quote."""
+        return set().union(*(passages for paragraph in self._own for passages in _lines_and_sentences(paragraph)))
+
+    def quoted_passages(self) -> set[int]:
+        return set().union(*(quote.lines | quote.sentences for quote in self.quotes))
+
+    def trace(self, origins: Mapping[int, int]) -> Tracing:
+        """Follow the quotes, given the number of the earlier message that first wrote each passage."""
+        found, untraced = defaultdict(dict), []
+        for quote in self.quotes:
+            for passage, size in (quote.lines | quote.sentences).items():
+                if passage in origins:
+                    found[quote.level][passage] = size
+            if not any(parts and all(part in origins for part in parts) for parts in (quote.lines, quote.sentences)):
+                untraced.append(quote.written)
+        parent, n_quoted = None, 0
+        for level in sorted(found, reverse=True):
+            sizes = Counter()
+            for passage, size in found[level].items():
+                sizes[origins[passage]] += size
+            parent = max(sizes, key=lambda origin: (sizes[origin], origin))
+            n_quoted += max(sum(size >= _TELLING_CHARACTERS for size in sizes.values()), 1)
+        return Tracing(parent, n_quoted, untraced)

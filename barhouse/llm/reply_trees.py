@@ -1,17 +1,51 @@
 """Depth-first order in trees of any size and depth, by ranking their Euler tours (Tarjan and Vishkin).
 
 A tour enters a node, tours its children in order, and leaves it. Each step knows the one before it, and doubling those
-pointers sums the tour in logarithmically many joins. No step precedes two others, so the joins have no hot key.
+pointers sums the tour. That is done first within blocks of neighbouring nodes, each in one task. Joins then double the
+pointers that lead from block to block, if any do. No step precedes two others, so those joins have no hot key.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.ordering import with_previous
-from barhouse.workspace import checkpointed, stored
+from barhouse.workspace import stored
+
+NODES_PER_BLOCK = 1 << 17
+
+_STEPS = "tree string, step long, before long, entered long, exited long"
+
+
+def walk_tree(parents: Sequence[int]) -> dict[int, tuple[int, int]]:
+    """The position and depth of each node of one small tree, given the parents of nodes 1, 2, ... in turn."""
+    children = [[] for _ in range(len(parents) + 1)]
+    for node, parent in enumerate(parents, 1):
+        children[parent].append(node)
+    places, waiting = {}, [(node, 0) for node in reversed(children[0])]
+    while waiting:
+        node, depth = waiting.pop()
+        places[node] = len(places) + 1, depth
+        waiting += ((child, depth + 1) for child in reversed(children[node]))
+    return places
+
+
+def _double_within(block: pa.Table) -> pa.Table:
+    """Follow each step's pointer for as long as it stays in the block, summing the counts on the way."""
+    block = block.sort_by("step")
+    step, before, *counts = (block[name].to_numpy().copy() for name in ("step", "before", "entered", "exited"))
+    while (inside := np.flatnonzero(np.isin(before, step))).size:
+        earlier = np.searchsorted(step, before[inside])
+        for count in counts:
+            count[inside] += count[earlier]
+        before[inside] = before[earlier]
+    return pa.table({"tree": block["tree"], "step": step, "before": before, "entered": counts[0], "exited": counts[1]})
 
 
-def depth_first_order(nodes: DataFrame) -> DataFrame:
+def depth_first_order(nodes: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
     """For each ``tree`` and ``node`` with its ``parent``: its ``position`` from 1, and its ``depth`` from 0.
 
     Nodes are numbered from 1 within their tree, and siblings go in that order. A top node has the parent 0.
@@ -25,7 +59,8 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
     last_children = families.groupBy("tree", "node").agg(F.max("child").alias("last"))
     leaving = last_children.selectExpr("tree", "-node AS step", "IF(last > 0, -last, node) AS before", "0L", "1L")
 
-    steps = checkpointed(entering.union(leaving))
+    blocks = entering.union(leaving).selectExpr("*", f"abs(step) DIV {nodes_per_block} AS block")
+    steps = stored(blocks.groupBy("tree", "block").applyInArrow(_double_within, _STEPS), "tour-steps")
     while not steps.where("step > 0 AND before <> 0").isEmpty():
         earlier = steps.toDF("tree", "before", "further", "entered_earlier", "exited_earlier")
         jumped = steps.where("before <> 0").join(earlier, ["tree", "before"])

@@ -3,11 +3,13 @@
 import random
 
 import pyarrow as pa
+import pytest
 
-from barhouse.llm.quotations import format_conversations, link_replies
-from barhouse.llm.quote_parsing import parse_message
+from barhouse.llm.queries import read_corpus_table
+from barhouse.llm.quotations import GATHERED_BYTES, format_conversations, link_replies
+from barhouse.llm.quote_parsing import Message, hashed
 from barhouse.llm.reply_trees import depth_first_order
-from tests.llm.corpora import LONG_TEXT, table
+from tests.llm.corpora import LONG_TEXT, prose, table
 
 THREAD = [
     (1, 0, "user", "Which oil is best for frying? I cook on gas.\n\nAnd how hot should it be?"),
@@ -24,15 +26,60 @@ def _messages(spark, rows):
     return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()).repartition(3)
 
 
+BOTH_PLANS = pytest.mark.parametrize("gathered_bytes", [GATHERED_BYTES, 0])
+
+
 def test_nested_quotes_are_parsed_by_level():
-    text, passages = parse_message("Ann wrote:\n> Bo wrote:\n>> Deep, DEEP\n> > down.\n> Mid.\n\nMine: 2 > 1\n")
-    assert text == "Mine: 2 > 1"
-    assert passages == [(0, "mine 2 1"), (1, "mid"), (2, "deep deep"), (2, "deep deep down"), (2, "down")]
-    assert parse_message("\nAs she wrote:\n\n  plain \n")[0] == "\nAs she wrote:\n\n  plain \n"
+    message = Message("Ann wrote:\n> Bo wrote:\n>> Deep, DEEP\n> > down.\n> Mid.\n\nMine: 2 > 1\n")
+    assert (message.text, message.own_passages()) == ("Mine: 2 > 1", set(hashed(["mine 2 1"])))
+    assert [(quote.level, quote.lines | quote.sentences) for quote in message.quotes] == [
+        (2, hashed(["deep deep", "deep deep down", "down"])), (1, hashed(["mid"]))
+    ]
+    assert Message("\nAs she wrote:\n\n  plain \n").text == "\nAs she wrote:\n\n  plain \n"
+
+
+@pytest.mark.parametrize(
+    "own", [">5 items failed", ">= 3 is fine", "```python\n>>> print(1)\n```", "~~~~\n```\n~~~\n> ls\n~~~~", "```x```"]
+)
+def test_code_and_comparisons_are_no_quotes(own):
+    assert Message(f"> before\n{own}\n> after").text == own
+
+
+def test_a_quote_is_set_aside_unless_all_of_it_is_found():
+    origins = dict.fromkeys(Message("One thing. Another thing.").own_passages(), 4)
+    quotes = ["> One\n> thing.", "Bo wrote:\n> Another thing. And my own.", ">>> ..."]
+    assert Message("\n\n".join(quotes)).trace(origins) == (4, 1, quotes[1:])
+
+
+def test_both_plans_recover_random_reply_trees_and_lose_no_text(spark):
+    draw, rows, expected = random.Random(1), [], []
+    for conv_id in range(30):
+        written, paths, facts = [], [], []
+        for turn in range(1 + conv_id):
+            own, parent = f"{prose(100 * conv_id + turn, 12, per_line=6)}.", draw.randrange(turn) if turn else None
+            hearsay = [f"> Heard elsewhere {turn}"] * (turn == conv_id)
+            quoted = [] if parent is None else ["> " + written[parent].replace("\n", "\n> ")]
+            written.append("\n\n".join([*quoted, own, *hearsay]))
+            paths.append((*(paths[parent] if turn else ()), turn))
+            facts.append((own, parent, hearsay))
+            rows.append((conv_id, turn, "user", written[-1]))
+        positions = [sorted(paths).index(path) + 1 for path in paths]
+        for turn, (own, parent, hearsay) in enumerate(facts):
+            links = positions[parent] if turn else None, len(paths[turn]) - 1, len(paths[turn]) - 1
+            expected.append((conv_id, positions[turn], turn, "user", own, *links, hearsay))
+    assert sorted(link_replies(_messages(spark, rows), gathered_bytes=20_000).collect()) == sorted(expected)
+
+
+def test_the_sample_conversations_come_back_whole_and_in_turn(spark, corpus_dir):
+    messages = read_corpus_table(spark, corpus_dir, "conversations").select("conv_id", "turn", "role", "text")
+    chats = sorted(format_conversations(link_replies(messages)).collect())
+    found = [(chat.conv_id, message.turn, message.role, message.text) for chat in chats for message in chat.messages]
+    assert found == sorted(messages.collect())
 
 
-def test_replies_follow_what_they_quote(spark):
-    linked = link_replies(_messages(spark, THREAD))
+@BOTH_PLANS
+def test_replies_follow_what_they_quote(spark, gathered_bytes):
+    linked = link_replies(_messages(spark, THREAD), gathered_bytes)
     rows = sorted(linked.select("conv_id", "position", "turn", "reply_to", "depth", "n_quoted", "text").collect())
     assert rows == [
         (1, 1, 0, None, 0, 0, THREAD[0][3]),
@@ -61,10 +108,11 @@ def test_deep_wide_and_random_trees_are_walked_depth_first(spark, many_tasks):
             paths[node] = (*paths[parent], node)
         expected += [(tree, path[-1], place, len(path) - 1) for place, path in enumerate(sorted(paths.values())[1:], 1)]
     nodes = table(spark, rows, tree=pa.string(), node=pa.int64(), parent=pa.int64())
-    assert sorted(depth_first_order(nodes).collect()) == sorted(expected)
+    assert sorted(depth_first_order(nodes, nodes_per_block=64).collect()) == sorted(expected)
 
 
-def test_awkward_rows(spark, no_broadcasts):
+@BOTH_PLANS
+def test_awkward_rows(spark, no_broadcasts, gathered_bytes):
     rows = [
         (1, 0, "user", LONG_TEXT),
         (1, 0, "user", LONG_TEXT),
@@ -74,7 +122,7 @@ def test_awkward_rows(spark, no_broadcasts):
         (None, 5, "user", None),
     ]
     messages = _messages(spark, rows).selectExpr("*", "1 AS tree", "2 AS node", "3 AS position", "4 AS rank")
-    linked = link_replies(messages)
+    linked = link_replies(messages, gathered_bytes)
     assert {(row.conv_id, row.position): (row.turn, row.text, row.reply_to) for row in linked.collect()} == {
         (1, 1): (0, LONG_TEXT, None),
         (1, 2): (1, "a", 1),
