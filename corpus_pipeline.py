@@ -24,7 +24,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that nearly repeat an earlier one, update ``n_chars``, and drop documents that this empties."""
-    report = "_" + max(docs.columns, key=len)
+    # No column has a name this long.
+    report = "_" * (1 + max(map(len, docs.columns)))
     cleaned, untouched = deduplicate_lines(docs, report_column=report), F.size(report) == 0
     cleaned = cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
     # A filter would be pushed below the cut and repeat it, so each row decides by yielding itself or nothing.

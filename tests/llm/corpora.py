@@ -11,7 +11,7 @@ _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.st
 
 CLASHING_COLUMNS = (
     *("bucket", "count", "group", "label", "leaf", "line", "lines", "marks", "original", "score", "size", "spans"),
-    *("term", "turn", "version", "removed_lines", "component_id", "n_words", "odd.name", "_salt"),
+    *("term", "turn", "version", "removed_lines", "component_id", "n_words", "odd.name", "_salt", "meta.crawl_url"),
 )
 
 
