@@ -1,5 +1,6 @@
 """Ways to move word-sized records between tasks, where a Spark row for each would cost more than the work on it."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -16,6 +17,10 @@ Batches = Iterable[pa.RecordBatch]
 TABLE_ROWS = "segment long, sums binary"
 
 _RECORDS_PER_FLUSH = 1 << 18
+# A flush makes at most this many rows, so that each holds 32 records or more on average.
+MAX_FAN_OUT = 1 << 13
+_BUCKETS_PER_TASK = 8
+_BYTES_PER_TABLE_TASK = 512 << 20
 _CELLS_PER_SEGMENT = 1 << 14
 _FILTER_WORDS = 1 << 20
 
@@ -26,11 +31,16 @@ def select(records: Records, chosen: np.ndarray) -> Records:
 
 
 class PackedRecords:
-    """A layout of numeric records that are shuffled many to a row: a ``bucket`` and one binary column per field."""
+    """A layout of numeric records that are shuffled many to a row: a ``bucket`` and one binary column per field.
 
-    def __init__(self, fields: Mapping[str, type]):
-        self.fields = dict(fields)
-        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+    The records go to ``buckets`` numbered from 0. With more of those than ``MAX_FAN_OUT``, a row would hold only a
+    record or two. A row then stands for a ``span`` of neighbouring buckets, and a further exchange splits the spans.
+    """
+
+    def __init__(self, fields: Mapping[str, type], buckets: int = 1, span: int | None = None):
+        self.fields, self.buckets, self.span = dict(fields), buckets, span or math.ceil(buckets / MAX_FAN_OUT)
+        self._columns = self.fields | ({"destination": np.uint32} if self.span > 1 else {})
+        self.schema = ", ".join(["bucket long", *(f"{name} binary" for name in self._columns)])
 
     def pack(self, pieces: Iterable[Records]) -> Iterator[pa.RecordBatch]:
         """Within a task, turn records that have a ``bucket`` besides their fields into rows."""
@@ -46,25 +56,42 @@ class PackedRecords:
 
     def _rows(self, pieces: list[Records]) -> pa.RecordBatch:
         buckets = np.concatenate([piece["bucket"] for piece in pieces]).astype(np.int64)
+        if self.span > 1:
+            pieces, buckets = [piece | {"destination": piece["bucket"]} for piece in pieces], buckets // self.span
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
         firsts = np.flatnonzero(changes(buckets[order]))
         columns = {"bucket": buckets[order[firsts]]}
-        for name, kind in self.fields.items():
+        for name, kind in self._columns.items():
             values = np.concatenate([piece[name] for piece in pieces], dtype=kind, casting="unsafe")[order]
             bounds = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
             columns[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
         return pa.record_batch(columns)
 
+    def _records(self, rows: pa.Table | pa.RecordBatch) -> Records:
+        return {name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in self._columns.items()}
+
     def per_bucket(self, packed: DataFrame, work: Callable[[Records], Batches], schema: str) -> DataFrame:
         """Shuffle packed rows and apply ``work`` to each bucket's records. The caller keeps the buckets small."""
+        tasks = max(math.ceil(self.buckets / _BUCKETS_PER_TASK), packed.sparkSession.sparkContext.defaultParallelism)
+        if self.span > 1:
+            finer = PackedRecords(self.fields, self.buckets, math.ceil(self.span / MAX_FAN_OUT))
+            return finer.per_bucket(self._repacked(packed, finer, tasks), work, schema)
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(batches)
-            fields = self.fields.items()
-            yield from work({name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in fields})
+            yield from work(self._records(pa.Table.from_batches(batches)))
+
+        return packed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
 
-        return packed.groupBy("bucket").applyInArrow(unpack, schema)
+    def _repacked(self, packed: DataFrame, finer: "PackedRecords", tasks: int) -> DataFrame:
+        """Bring the rows of each span together, in as many shares as its size calls for, and pack them ``finer``."""
+
+        def repack(batches: Batches) -> Iterator[pa.RecordBatch]:
+            return finer.pack(records | {"bucket": records["destination"]} for records in map(self._records, batches))
+
+        share = F.pmod(F.crc32("destination"), math.ceil(self.span / _BUCKETS_PER_TASK))
+        together = packed.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
+        return together.mapInArrow(repack, finer.schema)
 
 
 def table_rows(table: np.ndarray, first_segment: int = 0) -> Iterator[pa.RecordBatch]:
@@ -93,8 +120,14 @@ def sum_tables(partial: DataFrame, cells: int) -> np.ndarray:
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """The rows in a few tasks per core, for work that leaves a table of fixed size per task."""
-    return rows.coalesce(3 * rows.sparkSession.sparkContext.defaultParallelism)
+    """The rows in few, large tasks, for work that leaves a table of fixed size per task.
+
+    There are a few per core, or one for each 512 MB of input if that makes more.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    by_size = min(size // _BYTES_PER_TABLE_TASK, 2**31 - 1)
+    return rows.coalesce(max(3 * rows.sparkSession.sparkContext.defaultParallelism, by_size))
 
 
 def summed_table(rows: DataFrame, cells: int, add: Callable[[np.ndarray, Batches], None]) -> np.ndarray:

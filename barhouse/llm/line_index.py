@@ -33,19 +33,17 @@ _PAIRS_PER_STEP = 1 << 18
 # A posting that looks for one likely partner settles for the best of this many doubtful ones.
 _DOUBTFUL_CANDIDATES = 1000
 
-_POSTINGS = PackedRecords(
-    {
-        "list": np.uint32,
-        "doc_id": np.int64,
-        "line": np.int32,
-        "size": np.int32,
-        "lead": np.int32,
-        "largest": np.int32,
-        "sketch_low": np.uint64,
-        "sketch_high": np.uint64,
-        "is_probe": np.bool_,
-    }
-)
+_POSTING = {
+    "list": np.uint32,
+    "doc_id": np.int64,
+    "line": np.int32,
+    "size": np.int32,
+    "lead": np.int32,
+    "largest": np.int32,
+    "sketch_low": np.uint64,
+    "sketch_high": np.uint64,
+    "is_probe": np.bool_,
+}
 _MEETINGS = "doc_id long, line int, other_doc long, other_line int, remoteness long"
 
 
@@ -127,7 +125,7 @@ class LineIndex:
 
     def __init__(self, drawn: DataFrame, counts: np.ndarray, jaccard: Jaccard, min_words: int, list_size: int):
         self._jaccard, self._min_words = jaccard, min_words
-        self._buckets = int(jaccard.prefix(counts.sum())) // list_size + 1
+        self._layout = PackedRecords(_POSTING, int(jaccard.prefix(counts.sum())) // list_size + 1)
         self._ranks = drawn.sparkSession.sparkContext.broadcast(rarity_ranks(counts))
         self._lists = drawn.sparkSession.sparkContext.broadcast(self._lists_by_cell(drawn, list_size))
 
@@ -153,7 +151,7 @@ class LineIndex:
         A posting stops at its first convincing candidate, so a family of near copies costs about as much as it has
         lines. The candidate is null if a line has only looked at part of a split list. Other lines match nothing.
         """
-        packed = docs.mapInArrow(lambda batches: self._post(batches, None), _POSTINGS.schema)
+        packed = docs.mapInArrow(lambda batches: self._post(batches, None), self._layout.schema)
         meetings = self._meetings(packed, ListScan.likeliest)
         closest = (F.min_by(name, "remoteness").alias(name) for name in ("other_doc", "other_line"))
         return meetings.groupBy("doc_id", "line").agg(*closest)
@@ -161,13 +159,13 @@ class LineIndex:
     def all_partners(self, lines: DataFrame, docs: DataFrame) -> DataFrame:
         """Every earlier line of ``docs`` that passes the filters with one of ``lines`` (doc_id, line, text)."""
         wanted = HashFilter(map_chunks(lines, self._wanted_tokens, "hash long"))
-        indexed = docs.mapInArrow(lambda batches: self._post(batches, wanted), _POSTINGS.schema)
-        probes = lines.mapInArrow(lambda batches: _POSTINGS.pack(map(self._probes, chunks(batches))), _POSTINGS.schema)
+        indexed = docs.mapInArrow(lambda batches: self._post(batches, wanted), self._layout.schema)
+        probes = lines.mapInArrow(lambda rows: self._layout.pack(map(self._probes, chunks(rows))), self._layout.schema)
         return self._meetings(indexed.unionByName(probes), ListScan.exhaustive).drop("remoteness").distinct()
 
     def _meetings(self, packed: DataFrame, search: Callable[["ListScan"], Batches]) -> DataFrame:
         jaccard = self._jaccard
-        return _POSTINGS.per_bucket(packed, lambda postings: search(ListScan(postings, jaccard)), _MEETINGS)
+        return self._layout.per_bucket(packed, lambda postings: search(ListScan(postings, jaccard)), _MEETINGS)
 
     def _prefixes(self, chunk: pa.RecordBatch, wanted: HashFilter | None = None) -> Records:
         """The postings of a chunk's lines, with their ``row`` in it, their doc_id and their ``line`` number."""
@@ -194,8 +192,8 @@ class LineIndex:
     def _addressed(self, postings: Records, part: np.ndarray) -> Records:
         address = scramble(postings["token"] + part.view(np.uint64) * GOLDEN)
         postings = postings | {"list": address}
-        fields = {name: postings[name].astype(kind, copy=False) for name, kind in _POSTINGS.fields.items()}
-        return fields | {"bucket": ((address >> 32) * self._buckets) >> 32}
+        fields = {name: postings[name].astype(kind, copy=False) for name, kind in _POSTING.items()}
+        return fields | {"bucket": ((address >> 32) * self._layout.buckets) >> 32}
 
     def _post(self, batches: Batches, wanted: HashFilter | None) -> Iterator[pa.RecordBatch]:
         """Put each posting on one list of its token. Without a filter, those on split lists are marked as probes."""
@@ -207,7 +205,7 @@ class LineIndex:
             part[split] = _line_hashes(postings["doc_id"][split], postings["line"][split]) % lists[split]
             return self._addressed(postings | {"is_probe": (lists > 1) & (wanted is None)}, part)
 
-        return _POSTINGS.pack(map(place, chunks(batches)))
+        return self._layout.pack(map(place, chunks(batches)))
 
     def _probes(self, chunk: pa.RecordBatch) -> Records:
         """The postings of single lines, sent to every list of their tokens."""

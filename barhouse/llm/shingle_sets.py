@@ -14,8 +14,7 @@ from barhouse.llm.words import NON_BLANK, Words, chunks, map_chunks
 # A shingle that would fill a bucket alone is drawn about this often when hot shingles are looked for.
 _DRAWS_PER_BUCKET = 64
 
-_OCCURRENCES = PackedRecords({"shingle": np.uint64, "doc_id": np.int64, "size": np.int32})
-_COUNTED = PackedRecords(_OCCURRENCES.fields | {"frequency": np.int32})
+_OCCURRENCE = {"shingle": np.uint64, "doc_id": np.int64, "size": np.int32}
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +61,8 @@ def map_shared_shingles(
     draws = described.selectExpr("explode(draw) AS shingle").groupBy("shingle").count()
     hot = HashFilter(draws.where(F.col("count") >= _DRAWS_PER_BUCKET // 4).select("shingle"))
     buckets = (described.select(F.sum("size")).first()[0] or 0) // bucket_size + 1
+    occurrences = PackedRecords(_OCCURRENCE, buckets)
+    counted = PackedRecords(_OCCURRENCE | {"frequency": np.int32}, buckets)
 
     def by_shingle(chunk: pa.RecordBatch) -> Records:
         shingles, sizes = shingle_sets(chunk["text"], width)
@@ -74,12 +75,12 @@ def map_shared_shingles(
         _, which, counts = np.unique(records["shingle"], return_inverse=True, return_counts=True)
         frequency = np.where(hot.may_hold(records["shingle"]), bucket_size + 1, counts[which])
         shared = select(records | {"frequency": frequency}, frequency > 1)
-        return _COUNTED.pack([shared | {"bucket": scramble(shared["doc_id"]) % buckets}])
+        return counted.pack([shared | {"bucket": scramble(shared["doc_id"]) % buckets}])
 
     def by_document(records: Records) -> Iterator[pa.RecordBatch]:
         records = select(records, np.lexsort([records[name] for name in ("shingle", "frequency", "doc_id")]))
         records = select(records, changes(records["doc_id"], records["shingle"]))
         yield pa.record_batch(work(records, np.unique(records["doc_id"], return_counts=True)[1]))
 
-    packed = docs.mapInArrow(lambda batches: _OCCURRENCES.pack(map(by_shingle, chunks(batches))), _OCCURRENCES.schema)
-    return _COUNTED.per_bucket(_OCCURRENCES.per_bucket(packed, count, _COUNTED.schema), by_document, schema)
+    packed = docs.mapInArrow(lambda batches: occurrences.pack(map(by_shingle, chunks(batches))), occurrences.schema)
+    return counted.per_bucket(occurrences.per_bucket(packed, count, counted.schema), by_document, schema)

@@ -3,8 +3,9 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from barhouse.llm import exchange
 from barhouse.llm.arrays import sorted_sets
-from barhouse.llm.exchange import HashFilter, PackedRecords, summed_table
+from barhouse.llm.exchange import HashFilter, PackedRecords, in_few_tasks, summed_table
 from barhouse.llm.similarity import Jaccard
 from barhouse.llm.words import ALPHANUMERIC, CHUNK_BYTES, NON_BLANK, Words, chunks
 from barhouse.workspace import stored
@@ -78,6 +79,34 @@ def test_packed_records_reach_their_buckets_whole(spark):
     assert dict(totals.collect()) == {rest: sum(range(rest, 10**6, 7)) for rest in range(7)}
 
 
+def test_a_million_buckets_still_get_many_records_a_row():
+    values = np.random.default_rng(1).integers(10**6, size=(8, 1 << 17))
+    rows = PackedRecords({"value": np.int64}, 10**6).pack({"bucket": piece, "value": piece} for piece in values)
+    assert sum(map(len, rows)) <= values.size / 32
+
+
+def test_spans_of_buckets_are_split_by_further_exchanges_over_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 6)
+    layout = PackedRecords({"value": np.int64}, 200)
+
+    def emit(batches):
+        return layout.pack({"bucket": ids % 200, "value": ids} for ids in (batch["id"].to_numpy() for batch in batches))
+
+    def add_up(records):
+        yield pa.record_batch({"rest": np.unique(records["value"] % 200), "total": [records["value"].sum()]})
+
+    totals = layout.per_bucket(spark.range(10**5).mapInArrow(emit, layout.schema), add_up, "rest long, total long")
+    assert sorted(totals.collect()) == [(rest, sum(range(rest, 10**5, 200))) for rest in range(200)]
+    assert totals.rdd.getNumPartitions() >= 25
+
+
+def test_the_tasks_that_fill_tables_grow_with_the_input(spark, monkeypatch):
+    rows, cores = spark.range(0, 10**6, 1, 5000), spark.sparkContext.defaultParallelism
+    assert in_few_tasks(rows).rdd.getNumPartitions() == 3 * cores
+    monkeypatch.setattr(exchange, "_BYTES_PER_TABLE_TASK", 8000)
+    assert in_few_tasks(rows).rdd.getNumPartitions() == 1000
+
+
 def test_tables_of_all_tasks_are_summed(spark):
     def add(table, batches):
         for batch in batches:
