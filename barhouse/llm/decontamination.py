@@ -126,6 +126,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     There is one row per distinct doc_id and text, a null doc_id included. Items without words hit nothing, and one
     without an item_id hits words but is not listed.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _overlaps(docs, benchmark, window, gram).drop("version")
 

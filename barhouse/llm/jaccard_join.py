@@ -48,7 +48,7 @@ def near_duplicate_groups(
     of a task.
 
     Rows that share a doc_id are one document, for which the text with the greatest hash stands. Rows without a doc_id
-    are left out.
+    are left out. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     jaccard = Jaccard(threshold)
     members, sets = _members_and_sets(docs, jaccard, width, bucket_size)

@@ -36,6 +36,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.75, min_words: int = 1,
 
     Rows that share a doc_id are one document: a line is not earlier than its repeat in another such row. Rows without
     a doc_id have no place in the order and take no part.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
     jaccard, gathered = Jaccard(threshold), _first_pass(docs, min_words, draw_step(list_size))

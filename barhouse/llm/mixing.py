@@ -121,7 +121,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Adds or replaces ``domain``, ``epoch`` (from 0) and ``n_tokens``. Documents are never cut, so a leaf falls short of
     its budget by less than one of them. Rows without tokens are never used. A null lang or source is a name like any
-    other. Rows equal in doc_id and text each count, and are taken or left together.
+    other. Rows equal in doc_id and text each count, and are taken or left together. Other columns pass
+    through, and an empty table gives no rows.
 
     Texts are never sorted. The order of a leaf of n documents is summed in √n slices, and only one is looked into.
     """

@@ -97,7 +97,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     """Learn word vectors from all texts, and the network from up to ``max_training_rows`` labelled ones.
 
     ``labels`` has doc_id and ``label``, 1 for good and 0 for poor; see ``labelled_sample`` for nulls and repeats.
-    Repeated rows count as often as they occur in the word vectors. Without any label every text scores 0.5.
+    Repeated rows count as often as they occur in the word vectors. Without any label, as with an empty
+    table, every text scores 0.5. Texts of any length are read whole, and other columns are ignored.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs))
 

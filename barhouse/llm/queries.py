@@ -21,6 +21,7 @@ from barhouse.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from barhouse.llm.simhash import simhash_groups
 from barhouse.llm.spans import span_summary
 from barhouse.llm.toxicity import fit_severity_model_to_flags
+from barhouse.llm.words import use_text_settings
 
 GOOD_QUALITY_SCORE = 0.7
 EMBEDDING_DIMENSIONS = 64
@@ -38,7 +39,8 @@ TRAINING_RECIPE = Recipe(
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``data_dir``."""
+    """One of the tables in ``data_dir``. As the start of every ready-made run, this also sets its session up."""
+    use_text_settings(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -125,6 +125,7 @@ def scan_secrets(
     Spans are of kind assign, access, hex or entropy, and are ordered by start and then in that order. The allow-list
     suppresses only entropy findings. Rows are scanned on their own and without a shuffle, so repeated rows repeat and a
     null doc_id passes through. A null text stays null and has no spans.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def scan(chunk: pa.RecordBatch) -> dict:

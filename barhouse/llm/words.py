@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.llm.arrays import GOLDEN, offsets_of, ranges, run_numbers, run_sums, scramble
 
@@ -36,11 +36,15 @@ ALPHANUMERIC = byte_classes(rb"[0-9A-Za-z\x80-\xff]")
 ALPHANUMERIC_OR_MARKS = byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"[^\x20\x09-\x0d]")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that every operator reads, typed. The session gets those ``TEXT_SETTINGS`` that it lacks."""
+def use_text_settings(spark: SparkSession) -> None:
+    """Give a session that is meant for corpus work those ``TEXT_SETTINGS`` that it lacks. No operator does this."""
     for name, value in TEXT_SETTINGS.items():
-        if docs.sparkSession.conf.get(name, None) is None:
-            docs.sparkSession.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """The two columns that every operator reads, typed."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 

@@ -9,6 +9,7 @@ from barhouse.llm import queries
 from barhouse.llm.network import fit_network, fit_temperature
 from barhouse.llm.quality_classifier import DIMENSIONS, fit_quality_model, pooled, word_vectors
 from barhouse.llm.training import labelled_sample, sigmoid
+from barhouse.llm.words import NON_BLANK, Words
 from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, labels, prose
 
 
@@ -23,6 +24,31 @@ def test_held_out_documents_are_classified_well(spark, large_corpus_dir):
     assert np.mean([(row.score - actual) ** 2 for actual, row in tested]) < 0.01
 
 
+def test_vectors_and_scores_equal_a_word_by_word_computation(spark):
+    texts = {doc_id: prose(doc_id, 5 + doc_id, 8 if doc_id % 2 else 30) for doc_id in range(20)}
+    model = fit_quality_model(docs := documents(spark, texts), labels(spark, [(n, n % 2) for n in texts]))
+
+    vocabulary = sorted({word for text in texts.values() for word in text.split()})
+    index, context = np.zeros((2, len(vocabulary), DIMENSIONS))
+    for row, code in zip(index, Words(pa.array(vocabulary), NON_BLANK).hashes.tolist()):
+        row[[code % 32, (code + 1 + (code >> 8) % 65536 % 31) % 32]] = 1, -1
+    rows_of = {doc_id: [vocabulary.index(word) for word in text.split()] for doc_id, text in texts.items()}
+    for rows in rows_of.values():
+        for place, row in enumerate(rows):
+            context[row] += sum({1: 2, 2: 1}.get(abs(place - at), 0) * index[other] for at, other in enumerate(rows))
+    common = context.sum(axis=0) / np.linalg.norm(context.sum(axis=0))
+    context -= np.outer(context @ common, common)
+    context /= np.linalg.norm(context, axis=1, keepdims=True)
+
+    network, (first, first_bias, second, second_bias) = model.network, model.network.weights
+    for doc_id, score in docs.select("doc_id", model.score(docs["text"])).collect():
+        words = context[rows_of[doc_id]]
+        sums = np.concatenate([words.sum(axis=0), (words**2).sum(axis=0), (words[1:] * words[:-1]).sum(axis=0)])
+        features = (np.append(sums / (len(words) + 8), np.log(1 + len(words))) - network.centre) / network.scale
+        logit = np.maximum(np.clip(features, -6, 6) @ first + first_bias, 0) @ second + second_bias[0]
+        assert score == pytest.approx(1 / (1 + np.exp(-logit / network.temperature)), abs=1e-3)
+
+
 def test_held_out_labels_and_other_columns_change_no_score(spark, corpus_dir, tmp_path):
     docs, marks = (queries.read_corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     docs.selectExpr("doc_id", "text", "'xx' AS lang", "'x' AS source").write.parquet(f"{tmp_path}/documents.parquet")
