@@ -18,9 +18,14 @@ def parse_number(text: str) -> Column:
     )
 
 
+def finite_sql(column: str) -> str:
+    """``finite`` as SQL text, for use inside larger expressions."""
+    return f"IF(abs({column}) < double('inf'), {column}, NULL)"
+
+
 def finite(column: str) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.expr(f"IF(abs({column}) < double('inf'), {column}, NULL)")
+    return F.expr(finite_sql(column))
 
 
 def finite_columns(*columns: str) -> dict[str, Column]:

@@ -11,15 +11,18 @@ SESSION_MINUTES = 240
 _MORNING, _AFTERNOON, _LENGTH = 9 * 60 + 30, 13 * 60, 120
 
 
+def session_minute_sql(time: str) -> str:
+    """``session_minute`` as SQL text, for use inside larger statements."""
+    minute = f"({micros_of_day_sql(time)} / {MICROS_PER_MINUTE})"
+    return f"""CASE WHEN {minute} % 1 > 0 THEN NULL
+                    WHEN {minute} BETWEEN {_MORNING + 1} AND {_MORNING + _LENGTH} THEN int({minute}) - {_MORNING}
+                    WHEN {minute} BETWEEN {_AFTERNOON + 1} AND {_AFTERNOON + _LENGTH}
+                    THEN int({minute}) - {_AFTERNOON - _LENGTH} END"""
+
+
 def session_minute(time: str) -> Column:
     """1 for 09:31:00 up to 240 for 15:00:00; null off-session and between whole minutes."""
-    minute = f"({micros_of_day_sql(time)} / {MICROS_PER_MINUTE})"
-    return F.expr(
-        f"""CASE WHEN {minute} % 1 > 0 THEN NULL
-                 WHEN {minute} BETWEEN {_MORNING + 1} AND {_MORNING + _LENGTH} THEN int({minute}) - {_MORNING}
-                 WHEN {minute} BETWEEN {_AFTERNOON + 1} AND {_AFTERNOON + _LENGTH}
-                 THEN int({minute}) - {_AFTERNOON - _LENGTH} END"""
-    )
+    return F.expr(session_minute_sql(time))
 
 
 def _clock_time_sql(day: str, minutes: str | int) -> str:

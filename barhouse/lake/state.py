@@ -1,5 +1,6 @@
 """What incremental loads remember between runs. It is always written after the data that it describes."""
 
+import json
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +25,21 @@ def parse_day(day: str | date) -> date:
     return date.fromisoformat(text)
 
 
+@dataclass(frozen=True)
+class StateFile:
+    """A few named values in a JSON file, which is replaced as a whole."""
+
+    spark: SparkSession
+    location: str
+
+    def read(self) -> dict:
+        """The stored values; none if the file is missing."""
+        return json.loads(storage.read_text(self.spark, self.location) or "{}")
+
+    def write(self, **values) -> None:
+        storage.write_text(self.spark, self.location, json.dumps(values) + "\n")
+
+
 @dataclass(frozen=True)
 class Watermark:
     """A text file with the last day that has been loaded."""

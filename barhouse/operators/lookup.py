@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barhouse.workspace import checkpointed
+from barhouse.workspace import checkpointed, checkpointed_with_totals
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 2_000_000
@@ -27,10 +27,19 @@ def _width(value: Column, kind: T.DataType) -> Column | int:
     return 8
 
 
+def _total_width(rows: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(sum((_width(rows[field.name], field.dataType) for field in rows.schema), F.lit(16))))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` in memory, from their number and the lengths of their values."""
-    width = sum((_width(rows[field.name], field.dataType) for field in rows.schema), F.lit(16))
-    return rows.select(F.sum(width)).first()[0] or 0
+    return rows.select(_total_width(rows)).first()[0]
+
+
+def checkpointed_for_joins(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, measuring them on the way, and mark them for broadcast if they prove small enough."""
+    rows, totals = checkpointed_with_totals(rows, _total_width(rows).alias("bytes"))
+    return F.broadcast(rows) if totals["bytes"] <= MAX_BROADCAST_BYTES else rows
 
 
 def broadcast_if_small(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -33,14 +33,19 @@ def _by_slice(values: dict[int, int]) -> str:
     return f"get(from_json('[{listed}]', 'array<bigint>'), _slice)"
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` from 1 in the whole table. ``order`` must tell the rows apart."""
+def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """``with_position``, and the number of rows, which it learns on the way."""
     rows = _sorted_slices(rows, order)
     shifts, rows_so_far = {}, 0
     for number, last_ordinal, count in _slice_ends(rows):
         rows_so_far += count
         shifts[number] = rows_so_far - last_ordinal
-    return rows.selectExpr("* EXCEPT (_slice, _ordinal)", f"_ordinal + {_by_slice(shifts)} AS position")
+    return rows.selectExpr("* EXCEPT (_slice, _ordinal)", f"_ordinal + {_by_slice(shifts)} AS position"), rows_so_far
+
+
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from 1 in the whole table. ``order`` must tell the rows apart."""
+    return numbered(rows, order)[0]
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barhouse.errors import EmptyInputError
 from barhouse.functions.symbols import is_a_share
 from barhouse.functions.text import trimmed
-from barhouse.operators.ordering import with_position
+from barhouse.operators.ordering import numbered
 from barhouse.sources.sectors import WHOLE_MARKET, sector_codes
 
 
@@ -27,7 +27,7 @@ def discover_symbols(sector_replies: DataFrame) -> DataFrame:
 
 
 def _in_order(symbols: DataFrame, origin: str) -> DataFrame:
-    universe = with_position(symbols, ["symbol"])
-    if universe.isEmpty():
+    universe, count = numbered(symbols, ["symbol"])
+    if not count:
         raise EmptyInputError(f"{origin} holds no symbols")
     return universe

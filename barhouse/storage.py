@@ -1,6 +1,6 @@
 """Listings and small state files, on any file system that the Spark session can reach."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -14,12 +14,14 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def _keeps_checksum_files(spark: SparkSession, file_system) -> bool:
+    return is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem")
+
+
 def _resolve_unchecked(spark: SparkSession, location: str):
     """Like ``_resolve``, but without checksum side files, so that a state file can be edited by hand."""
     file_system, path = _resolve(spark, location)
-    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
-        file_system = file_system.getRawFileSystem()
-    return file_system, path
+    return file_system.getRawFileSystem() if _keeps_checksum_files(spark, file_system) else file_system, path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -38,6 +40,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute URI, in which spaces and the like are escaped."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def require_unicode_names(spark: SparkSession, folder: str) -> None:
     """Refuse a local folder if the JVM's locale is ASCII. Its listing would silently omit all other names."""
     encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
@@ -54,20 +62,15 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
-def files_under(
-    spark: SparkSession, folder: str, recursive: bool, wanted: Callable[[str, int], bool]
-) -> Iterator[tuple[str, int, int, str]]:
-    """The path within ``folder``, size, modification time and URI of each file whose path and size are ``wanted``.
-
-    Unlike Spark's file sources, this sees empty and hidden files too.
-    """
+def files_under(spark: SparkSession, folder: str, recursive: bool) -> Iterator[tuple[str, int, int, str]]:
+    """The path within ``folder``, size, modification time and URI of each file, fetched as they are needed."""
     file_system, root = _resolve(spark, folder)
     prefix, entries = qualified(spark, folder).rstrip("/") + "/", file_system.listFiles(root, recursive)
     while entries.hasNext():
         entry = entries.next()
-        location, size = entry.getPath(), entry.getLen()
-        if wanted(path := location.toString().removeprefix(prefix), size):
-            yield path, size, entry.getModificationTime(), location.toUri().toString()
+        location = entry.getPath()
+        path = location.toString().removeprefix(prefix)
+        yield path, entry.getLen(), entry.getModificationTime(), location.toUri().toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -106,18 +109,31 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create or replace a small file. After a crash it holds the old text or the new, never a part."""
-    file_system, path = _resolve_unchecked(spark, location)
-    scheme = file_system.getUri().getScheme()
-    draft = path if scheme in _OBJECT_STORES else path.suffix(".next")
+    """Create or replace a small state file. After a crash it holds the old text or the new, never a part."""
+    _write_whole(spark, *_resolve_unchecked(spark, location), text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Like ``write_text``, for a small data file that Spark will read."""
+    _write_whole(spark, *_resolve(spark, location), content)
+
+
+def _write_whole(spark: SparkSession, file_system, path, content: bytes) -> None:
+    scheme, draft = file_system.getUri().getScheme(), path
+    if scheme not in _OBJECT_STORES:
+        draft = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path.getParent(), f".{path.getName()}.next")
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if scheme == "file":
-        if not file_system.rename(draft, path):
-            raise OSError(f"could not replace {location}")
+        moves = [(draft, path)]
+        if _keeps_checksum_files(spark, file_system):
+            moves.append((file_system.getChecksumFile(draft), file_system.getChecksumFile(path)))
+            file_system = file_system.getRawFileSystem()
+        if not all(file_system.rename(*move) for move in moves):
+            raise OSError(f"could not replace {path.toString()}")
     elif draft is not path:
         hadoop = spark._jvm.org.apache.hadoop.fs
         replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

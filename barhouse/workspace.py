@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession) -> str:
-    """Where this application keeps its tables in the shared folder. It can be expired once the application has ended."""
+    """Where this application keeps its tables in the shared folder, to be expired once it has ended."""
     return f"{shared_folder(spark)}/barhouse-{spark.sparkContext.applicationId}"
 
 
@@ -45,6 +46,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, *totals: str | Column) -> tuple[DataFrame, Observation]:
+    """Have the next job over ``rows`` compute some named aggregates of them on its way.
+
+    No shuffle should follow in that job. Spark counts a retried task only once in a job's last stage, but not before.
+    """
+    observation = Observation()
+    aggregates = (F.expr(total) if isinstance(total, str) else total for total in totals)
+    return rows.observe(observation, *aggregates), observation
+
+
+def checkpointed_with_totals(rows: DataFrame, *totals: str | Column, only: str = "true") -> tuple[DataFrame, dict]:
+    """In one pass, checkpoint the rows that meet ``only`` and take named aggregates of all rows."""
+    rows, observation = observed(rows, *totals)
+    return checkpointed(rows.where(only)), observation.get
+
+
 def stored(rows: DataFrame, label: str, rows_per_file: int = 0, batch_rows: int | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them back.
 

@@ -2,6 +2,7 @@ import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import hypothesis
@@ -110,6 +111,22 @@ def settings(spark) -> Iterator:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def power_cut(monkeypatch):
+    """A context in which some method fails as if the application had died there, and which expects that failure."""
+
+    def fail(*_, **__) -> None:
+        raise OSError("power cut")
+
+    @contextmanager
+    def cut_at(owner, method: str) -> Iterator[None]:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(owner, method, fail)
+            yield
+
+    return cut_at
+
+
 @pytest.fixture
 def many_tasks(settings) -> None:
     """Keep small shuffles spread over several tasks, as large ones would be."""

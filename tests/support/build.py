@@ -95,3 +95,8 @@ def reply(reply_id: int, body, **columns) -> dict:
 def data_files(folder: str | Path) -> set[str]:
     """The data files under a folder, by relative path."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def rewritten(before: set[str], after: set[str]) -> set[str]:
+    """The folders whose ``data_files`` differ between two listings."""
+    return {str(Path(name).parent) for name in before ^ after}
