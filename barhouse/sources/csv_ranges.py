@@ -69,7 +69,7 @@ def record_ranges(shares: DataFrame, share_bytes: int) -> DataFrame:
     def survey_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, piece in enumerate(batch.to_pylist()):
-                with open_file(None, piece["uri"], settings) as file:
+                with open_file(piece, settings) as file:
                     surveys = survey_share(file, piece["share"] * share_bytes, (piece["share"] + 1) * share_bytes)
                 yield batch.take([index]).append_column(added, pa.array([list(map(asdict, surveys))], added.type))
 

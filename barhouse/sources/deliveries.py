@@ -4,16 +4,15 @@ They come from an import folder or from a table that logs every delivery. ``path
 folder, and ``file_id`` grows with each delivery.
 """
 
-import re
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse import storage
 from barhouse.functions.text import quoted
 from barhouse.operators.sizing import exclude
+from barhouse.sources.folder_walk import walk_folder
 
 INLINE_BYTES = 256 << 20
 
@@ -109,6 +108,7 @@ def read_folder(spark: SparkSession, folder: str, kind: FileKind, inline_bytes:
     A file is opened only if its ``content`` is used, and a filter on ``path`` is applied to the listing.
     A file over ``inline_bytes`` has a ``uri`` instead of content, from which tasks read it piece by piece.
     So has a file that Spark's listing passes over because its own name or a folder's starts with ``_`` or ``.``.
+    Such files, and empty ones, are found by a walk on the executors.
     """
     storage.require_unicode_names(spark, folder)
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind.extension)
@@ -123,13 +123,10 @@ def read_folder(spark: SparkSession, folder: str, kind: FileKind, inline_bytes:
     oversize = files.where(f"length > {inline_bytes}").selectExpr(*details, "NULL", "_metadata.file_path")
     listed = inline.union(oversize).where(f"path NOT RLIKE {quoted(_HIDDEN_PATH)}")
 
-    def is_passed_over(path: str, size: int) -> bool:
-        return path.lower().endswith(kind.extension) and (size == 0 or bool(re.search(_HIDDEN_PATH, path)))
-
-    if others := list(storage.files_under(spark, folder, kind.in_subfolders, is_passed_over)):
-        rows = spark.createDataFrame(pa.table(list(zip(*others)), ["path", "size_bytes", "mtime_ms", "uri"]))
-        content = "IF(size_bytes = 0, binary(''), NULL)", "IF(size_bytes = 0, NULL, uri)"
-        listed = listed.union(rows.selectExpr("* EXCEPT (uri)", *content))
+    walked = walk_folder(spark, folder, kind.in_subfolders)
+    passed_over = walked.where(f"size_bytes = 0 OR path RLIKE {quoted(_HIDDEN_PATH)}")
+    content = "IF(size_bytes = 0, binary(''), NULL)", "IF(size_bytes = 0, NULL, uri)"
+    listed = listed.union(passed_over.selectExpr("* EXCEPT (uri)", *content))
     return importable(listed.selectExpr("mtime_ms AS file_id", "*"), kind)
 
 

@@ -5,17 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse import storage
 from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.numbers import parse_number
 from barhouse.functions.symbols import has_exchange
 from barhouse.functions.times import file_date, file_timestamp
 from barhouse.operators.latest import latest_per_key
-from barhouse.operators.sizing import exclude, spread_if_small
-from barhouse.sources.csv_ranges import record_ranges
+from barhouse.operators.sizing import spread_if_small
 from barhouse.sources.deliveries import FileKind
+from barhouse.sources.large_files import large_file_cells
 from barhouse.sources.unpacking import CELL_ROWS, unpack
-from barhouse.workspace import stored
 
 FILE_ORDER = ("path", "member_no", "record_no")
 
@@ -26,32 +24,17 @@ _RECORDS_PER_PIECE = 50_000
 def read_cells(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The records of the files as ``CELL_ROWS`` of trimmed text.
 
-    A file of ordinary size is unpacked and parsed where it is read. The records of a large one are set down
-    in the shared folder first, in pieces that many tasks then parse. Either way it is inflated once.
+    A file of ordinary size is unpacked and parsed where it is read. A large one is cut into pieces in the
+    shared folder first, for many tasks to work on (``large_files``). Either way it is inflated once.
     """
     files = files if "uri" in files.columns else files.selectExpr("*", "string(NULL) AS uri")
     files = files.selectExpr("path", "file_id", "binary(content) AS content", "uri", "size_bytes")
     is_ordinary = F.expr(f"uri IS NULL AND size_bytes <= {large_file_bytes}")
     cells = spread_if_small(files.where(is_ordinary)).mapInArrow(partial(unpack, zipped=kind.zipped), CELL_ROWS)
     large = files.where(~is_ordinary)
-    return cells if large.isEmpty() else cells.union(_large_cells(large, kind, large_file_bytes))
-
-
-def _large_cells(files: DataFrame, kind: FileKind, share_bytes: int) -> DataFrame:
-    """A file that is read from its ``uri`` is split over tasks: an archive by members, a plain one by byte ranges."""
-    count = f"greatest(ceil(size_bytes / {share_bytes}), 1)"
-    shares = files.where("uri IS NOT NULL").selectExpr("path", "file_id", "uri", f"{count} AS shares")
-    shares = shares.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-    tasks = max(shares.count(), 1)
-    if not kind.zipped:
-        shares = record_ranges(shares.repartition(tasks), share_bytes)
-    whole = files.where("uri IS NULL").selectExpr("path", "file_id", "content", "1L AS shares", "0L AS share")
-    pieces = whole.unionByName(shares.repartition(tasks), allowMissingColumns=True)
-
-    to_cells = partial(unpack, zipped=kind.zipped, streamed=True, s3_settings=storage.s3_settings(files.sparkSession))
-    cells = stored(pieces.mapInArrow(to_cells, CELL_ROWS), "large-file-cells", _RECORDS_PER_PIECE)
-    damaged = cells.where("member_no = 0").distinct()
-    return exclude(cells, damaged, ["path", "file_id"]).union(damaged)
+    if large.isEmpty():
+        return cells
+    return cells.union(large_file_cells(large, kind.zipped, large_file_bytes, _RECORDS_PER_PIECE))
 
 
 def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

@@ -12,14 +12,13 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 
 from barhouse.functions.text import WHITE_SPACE
+from barhouse.task_files import locate
 
 CELL_ROWS = "path string, file_id bigint, member_no int, record_no bigint, header_cells int, cells array<string>"
 EMPTY_LINES = ("\n", "\r\n", "\r", "")
@@ -27,14 +26,8 @@ EMPTY_LINES = ("\n", "\r\n", "\r", "")
 _BLOCK_RECORDS = 20_000
 _HELD_RECORDS = 1_500_000
 _READ_BYTES = 1 << 20
-# Hadoop's names of S3 settings, and PyArrow's.
-_S3_OPTIONS = {
-    "access.key": "access_key",
-    "secret.key": "secret_key",
-    "session.token": "session_token",
-    "endpoint.region": "region",
-}
-_DAMAGED = (
+# What reading a damaged archive can raise.
+DAMAGED = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -90,107 +83,100 @@ def split_cells(records: list[str | None]) -> pa.Array:
     return pa.ListArray.from_arrays(cells.offsets, pc.utf8_trim(cells.values, WHITE_SPACE), mask=cells.is_null())
 
 
-def s3_options(settings: Mapping[str, str], bucket: str) -> dict:
-    """The arguments with which PyArrow reaches a bucket as Hadoop does under some ``storage.s3_settings``."""
+def open_file(piece: Mapping, s3_settings: Mapping[str, str]) -> BinaryIO:
+    """The bytes of a file: its ``content`` or, lacking that, what lies at its ``uri``.
 
-    def setting(name: str) -> str | None:
-        return settings.get(f"bucket.{bucket}.{name}") or settings.get(name) or None
-
-    options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
-    if endpoint := setting("endpoint"):
-        scheme, _, host = endpoint.rpartition("://")
-        options["endpoint_override"] = host
-        options["scheme"] = scheme or ("http" if setting("connection.ssl.enabled") == "false" else "https")
-        options["force_virtual_addressing"] = setting("path.style.access") != "true"
-    return options
-
-
-def open_file(content: bytes | None, uri: str | None, s3_settings: Mapping[str, str]) -> BinaryIO:
-    """A file's bytes: its ``content`` or, lacking that, what PyArrow's file systems find at its ``uri``."""
-    if content is not None:
-        return io.BytesIO(content)
-    parts = urlsplit(uri)
-    if parts.scheme in ("s3", "s3a") and (options := s3_options(s3_settings, parts.netloc)):
-        return fs.S3FileSystem(**options).open_input_file(parts.netloc + unquote(parts.path))
-    file_system, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
-    return file_system.open_input_file(path)
-
-
-def csv_members(file: BinaryIO, share: int = 0, shares: int = 1) -> Iterator[tuple[int, BinaryIO]]:
-    """One share of an archive's CSV members, numbered from 1. Damage shows only as they are opened and read."""
+    A share that was cut from an archive is put back at its own offset, before the ``tail`` with the directory. The
+    rest stays zero and takes no memory.
+    """
+    if piece.get("content") is None:
+        file_system, path = locate(piece["uri"], s3_settings)
+        return file_system.open_input_file(path)
+    if piece.get("tail") is None:
+        return io.BytesIO(piece["content"])
+    whole = np.zeros(piece["tail_byte"] + len(piece["tail"]), np.uint8)
+    whole[piece["first_byte"] : piece["end_byte"]] = np.frombuffer(piece["content"], np.uint8)
+    whole[piece["tail_byte"] :] = np.frombuffer(piece["tail"], np.uint8)
+    return pa.BufferReader(whole)
+
+
+def csv_members(file: BinaryIO, first_byte: int | None, end_byte: int | None) -> Iterator[tuple[int, BinaryIO]]:
+    """The CSV members that start in a range of an archive, numbered from 1. Damage shows only as they are read."""
     archive = zipfile.ZipFile(file)
     entries = [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
-    for number, entry in list(enumerate(entries, 1))[share::shares]:
-        yield number, io.BufferedReader(archive.open(entry), _READ_BYTES)
+    for number, entry in enumerate(entries, 1):
+        offset = entry.header_offset
+        if (first_byte is None or offset >= first_byte) and (end_byte is None or offset < end_byte):
+            yield number, io.BufferedReader(archive.open(entry), _READ_BYTES)
 
 
-class _Run(NamedTuple):
+class Run(NamedTuple):
     """Consecutive records of one member."""
 
     file_index: int
     member_no: int
     first_record_no: int
     header: str
-    records: list[str | None]
-
-
-def _cut_runs(file_index: int, member_no: int, record_no: int, header: str, records: Iterator[str]) -> Iterator[_Run]:
-    while run := list(islice(records, _BLOCK_RECORDS)):
-        yield _Run(file_index, member_no, record_no, header, run)
-        record_no += len(run)
+    records: Iterable[str | None]
 
 
-def _member_runs(file_index: int, member_no: int, member: BinaryIO) -> Iterator[_Run]:
-    records = csv_records(member)
-    return _cut_runs(file_index, member_no, 1, next(records, ""), records)
+def _cut(run: Run, size: int) -> Iterator[Run]:
+    """The same records as lists of at most ``size``."""
+    records, record_no = iter(run.records), run.first_record_no
+    while some := list(islice(records, size)):
+        yield run._replace(first_record_no=record_no, records=some)
+        record_no += len(some)
 
 
-def _range_runs(file_index: int, file: BinaryIO, piece: dict, s3_settings: Mapping[str, str]) -> Iterator[_Run]:
-    """The runs of one range of a plain CSV file, whose header is record 0."""
-    with open_file(None, piece["uri"], s3_settings) as start:
+def _plain_run(index: int, file: BinaryIO, piece: dict, s3_settings: Mapping[str, str]) -> Run:
+    """The records of a plain CSV file, of a block cut from a member, or of a byte range, whose header is record 0."""
+    if not piece.get("records"):
+        records = csv_records(file)
+        return Run(index, piece.get("member_no") or 1, piece.get("first_record_no") or 1, next(records, ""), records)
+    with open_file(piece, s3_settings) as start:
         header = next(csv_records(start), "")
     headers = int(piece["first_record_no"] == 0)
     records = islice(csv_records(file, piece["first_byte"]), headers, piece["records"])
-    return _cut_runs(file_index, 1, piece["first_record_no"] + headers, header, records)
+    return Run(index, 1, piece["first_record_no"] + headers, header, records)
 
 
-def _archive_runs(file_index: int, file: BinaryIO, share: int = 0, shares: int = 1) -> Iterator[_Run]:
-    """The runs of an archive as it is inflated, ending in one of member 0 if it proves damaged."""
+def _archive_runs(index: int, file: BinaryIO, piece: dict, size: int) -> Iterator[Run]:
+    """The runs of an archive or a share of one as it is inflated, ending in one of member 0 if it proves damaged."""
     try:
-        for member_no, member in csv_members(file, share, shares):
-            yield from _member_runs(file_index, member_no, member)
-    except _DAMAGED:
-        yield _Run(file_index, 0, 0, "", [None])
+        for member_no, member in csv_members(file, piece.get("first_byte"), piece.get("end_byte")):
+            records = csv_records(member)
+            yield from _cut(Run(index, member_no, 1, next(records, ""), records), size)
+    except DAMAGED:
+        yield Run(index, 0, 0, "", [None])
 
 
-def _runs_if_sound(file_index: int, file: BinaryIO) -> Iterable[_Run]:
+def _runs_if_sound(index: int, file: BinaryIO, piece: dict, size: int) -> Iterable[Run]:
     """The runs of a whole archive, held back until its end so that a damaged one gives only the run that says so."""
     held, count = [], 0
-    for run in _archive_runs(file_index, file):
+    for run in _archive_runs(index, file, piece, size):
         if run.member_no == 0:
             return [run]
         count += len(run.records)
         if count <= _HELD_RECORDS:
             held.append(run)
     # Only an archive that packs implausibly well is too large to hold, and is inflated again.
-    return held if count <= _HELD_RECORDS else _archive_runs(file_index, file)
+    return held if count <= _HELD_RECORDS else _archive_runs(index, file, piece, size)
 
 
-def _runs(files: pa.RecordBatch, zipped: bool, streamed: bool, s3_settings: Mapping[str, str]) -> Iterator[_Run]:
+def file_runs(
+    files: pa.RecordBatch, zipped: bool, s3_settings: Mapping[str, str], size: int, streamed: bool = False
+) -> Iterator[Run]:
+    """The files' records in runs of at most ``size``. If ``streamed``, those before an archive's damage come too."""
     for index in range(len(files)):
         (piece,) = files.slice(index, 1).to_pylist()
-        with open_file(piece["content"], piece.get("uri"), s3_settings) as file:
-            if piece.get("records"):
-                yield from _range_runs(index, file, piece, s3_settings)
-            elif not zipped:
-                yield from _member_runs(index, 1, file)
-            elif streamed:
-                yield from _archive_runs(index, file, piece.get("share", 0), piece.get("shares", 1))
+        with open_file(piece, s3_settings) as file:
+            if zipped:
+                yield from (_archive_runs if streamed else _runs_if_sound)(index, file, piece, size)
             else:
-                yield from _runs_if_sound(index, file)
+                yield from _cut(_plain_run(index, file, piece, s3_settings), size)
 
 
-def _cell_rows(files: pa.RecordBatch, runs: list[_Run]) -> pa.RecordBatch:
+def _cell_rows(files: pa.RecordBatch, runs: list[Run]) -> pa.RecordBatch:
     file_indices, member_nos, first_nos, headers, records = zip(*runs)
     lengths = list(map(len, records))
     file_of_row = np.repeat(file_indices, lengths)
@@ -207,21 +193,18 @@ def _cell_rows(files: pa.RecordBatch, runs: list[_Run]) -> pa.RecordBatch:
 
 
 def unpack(
-    batches: Iterable[pa.RecordBatch],
-    zipped: bool,
-    streamed: bool = False,
-    s3_settings: Mapping[str, str] | None = None,
+    batches: Iterable[pa.RecordBatch], zipped: bool, s3_settings: Mapping[str, str] | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``path, file_id, content``, and perhaps ``uri, share, shares``, into ``CELL_ROWS``.
+    """Turn batches of ``path, file_id, content`` into ``CELL_ROWS``.
 
-    A plain CSV file may come as a range instead, with ``uri, first_byte, first_record_no, records``.
+    A plain CSV file may be a block of a larger one, with its ``member_no, first_record_no``, or come as a range
+    instead, with ``uri, first_byte, first_record_no, records``.
 
-    Members and records count from 1. An unreadable archive gives one row, with both 0 and no cells. If it
-    is ``streamed``, the records before the damage come too, and the caller has to drop them.
+    Members and records count from 1. An unreadable archive gives one row, with both 0 and no cells.
     """
     for files in batches:
         runs, held = [], 0
-        for run in _runs(files, zipped, streamed, s3_settings or {}):
+        for run in file_runs(files, zipped, s3_settings or {}, _BLOCK_RECORDS):
             runs.append(run)
             held += len(run.records)
             if held >= _BLOCK_RECORDS:
