@@ -1,6 +1,6 @@
 """Wider bars from narrower ones. Intraday bars are labelled by their end: 09:31 to 09:35 make 09:35."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.analytics.intraday import session_bars
@@ -13,16 +13,17 @@ from barhouse.functions.times import bucket_end
 PERIODS = ("week", "month", "quarter", "year")
 
 
-def resample_minutes(bars: DataFrame, minutes: int) -> DataFrame:
-    """Bars that are ``minutes`` wide, each with the ``bar_count`` that went into it."""
-    return widen(bars.withColumns(finite_columns(*MEASURES) | {"bar_count": F.lit(1)}), minutes)
+def resample_minutes(bars: DataFrame, minutes: int, *aggregates: Column) -> DataFrame:
+    """Bars that are ``minutes`` wide, each with the ``bar_count`` that went into it and any further ``aggregates``."""
+    return widen(bars.withColumns(finite_columns(*MEASURES) | {"bar_count": F.lit(1)}), minutes, *aggregates)
 
 
-def widen(bars: DataFrame, minutes: int) -> DataFrame:
+def widen(bars: DataFrame, minutes: int, *aggregates: Column) -> DataFrame:
     """Wider bars from resampled ones whose width divides ``minutes``."""
     require_positive(minutes=minutes)
     buckets = bars.groupBy("symbol", bucket_end("time", minutes).alias("bucket"))
-    return buckets.agg(*combined_bar(), F.expr("sum(bar_count) AS bar_count")).withColumnRenamed("bucket", "time")
+    wider = buckets.agg(*combined_bar(), F.expr("sum(bar_count) AS bar_count"), *aggregates)
+    return wider.withColumnRenamed("bucket", "time")
 
 
 def rollup_to_days(minute_bars: DataFrame) -> DataFrame:

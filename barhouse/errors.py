@@ -18,7 +18,14 @@ class MigrationError(RuntimeError):
 
 
 class ServiceError(RuntimeError):
-    """The market-data service gave no answer, a bad status or a body that is not JSON."""
+    """The market-data service gave no answer, a bad status or a body that is not JSON.
+
+    ``failure`` is ``no_response``, ``http_error`` or ``bad_json``. ``status`` and ``body`` are what came, if anything.
+    """
+
+    def __init__(self, message: str, failure: str | None = None, status: int | None = None, body: str | None = None):
+        super().__init__(message)
+        self.failure, self.status, self.body = failure, status, body
 
 
 def require_positive(**settings: int) -> None:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from barhouse.errors import require_positive
 from barhouse.functions.bars import BAR_KEY
 from barhouse.jobs.reply_loads import REPLY_COLUMNS, raw_layer, reply_failures, set_failed_replies_aside
+from barhouse.jobs.request_ledger import ledgered
 from barhouse.jobs.sync_planning import DEFAULT_CHUNK_SIZE, plan_backfill
-from barhouse.lake.bookkeeping import merge_and_log
 from barhouse.lake.distribution import Written
+from barhouse.lake.journal import merge_and_log
 from barhouse.lake.layouts import DAILY_BARS, INSTRUMENTS
 from barhouse.lake.table import Lake
 from barhouse.operators.trading_days import TradingCalendar
@@ -47,9 +48,10 @@ def backfill_daily(
 
     Stocks come from the lake's security master. A bar counts only if its reply was asked for that symbol and
     day, and only missing days are added, so no stored bar changes and a rerun asks only for what is still missing.
+    A failed request does not stop the others: its days are reported as ``failed``.
     """
     require_positive(chunk_size=chunk_size, concurrency=concurrency)
-    lake, key = Lake(spark, lake_root), list(BAR_KEY)
+    lake = Lake(spark, lake_root)
     table = lake.table(DAILY_BARS)
     table.recover()
     bars = table.read()
@@ -58,8 +60,19 @@ def backfill_daily(
     each_day = F.explode(calendar.days_between("gap_start", "gap_end + 1")).alias("time")
     missing = gaps.select("symbol", each_day, "gap_start")
 
-    replies = market_bars.of_period(service.fetch_bars(plan_backfill(gaps, chunk_size), concurrency), market_bars.DAILY)
-    raw_layer(lake).land(replies)
+    with ledgered(service, lake, "backfill") as fetching:
+        replies = fetching.fetch_bars(plan_backfill(gaps, chunk_size), concurrency, stop_at_failure=False)
+        replies = market_bars.of_period(replies, market_bars.DAILY)
+        if fetching is service:
+            raw_layer(lake).land(replies)
+        report = _fill_gaps(lake, missing, replies, calendar)
+    log.info("backfilled daily bars: %s", report)
+    return report
+
+
+def _fill_gaps(lake: Lake, missing: DataFrame, replies: DataFrame, calendar: TradingCalendar) -> BackfillReport:
+    """Merge the replies' bars of the ``missing`` days, and say what became of each of those."""
+    key = list(BAR_KEY)
     with cached(market_bars.open_bar_replies(replies, [*REPLY_COLUMNS, "stock_codes"])) as opened:
         failed_replies = set_failed_replies_aside(opened, lake)
         found = checkpointed(_asked_bars(opened).join(missing, key, "left_semi"))
@@ -69,9 +82,7 @@ def backfill_daily(
         outcome = F.get(F.lit(list(OUTCOMES)), F.coalesce("filled", "answer", F.lit(0))).alias("outcome")
         closed = "every(outcome = 'filled') OVER (PARTITION BY symbol, gap_start) AS gap_closed"
         days = checkpointed(days.select(*key, "gap_start", outcome).selectExpr("*", closed))
-    report = BackfillReport(days, written, failed_replies)
-    log.info("backfilled daily bars: %s", report)
-    return report
+    return BackfillReport(days, written, failed_replies)
 
 
 def _asked_bars(opened: DataFrame) -> DataFrame:

@@ -1,35 +1,112 @@
 """Refresh the tables that are computed from other tables: wider bars and the security master."""
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barhouse.analytics.resampling import resample_days, resample_minutes, widen
 from barhouse.analytics.securities import current_records
+from barhouse.functions.times import bucket_end
+from barhouse.lake.cursors import LogCursor
 from barhouse.lake.distribution import Written
-from barhouse.lake.layouts import INSTRUMENTS, period_bars, resampled_minute_bars
+from barhouse.lake.journal import settle_interrupted_load
+from barhouse.lake.layouts import INSTRUMENTS, MINUTE_BARS, RESAMPLED_WIDTHS, period_bars, resampled_minute_bars
+from barhouse.lake.queries import read_minute_partitions
 from barhouse.lake.table import Lake, Table
-from barhouse.workspace import cached
+from barhouse.operators.lookup import broadcast_if_small
+from barhouse.workspace import cached, checkpointed_with_totals
 
+_MINUTES_PER_DAY = 24 * 60
+_PARTITION = list(MINUTE_BARS.partition_by)
 
-def write_resampled_minutes(bars: DataFrame, lake: Lake, widths: Sequence[int] = (5, 15)) -> dict[int, Table]:
-    """Merge wider bars, made from whole days of one-minute ``bars``, into one table per width.
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _resampled(bars: DataFrame, lake: Lake, widths: Sequence[int]) -> Iterator[dict[int, tuple[Table, DataFrame]]]:
+    """The table and the cached bars of each width.
 
     A width that is a multiple of a narrower one is built from those bars, so the one-minute bars are
     usually read only once.
     """
     if min(widths) < 2:
         raise ValueError("resampled bars must be at least 2 minutes wide")
-    tables = {minutes: lake.table(resampled_minute_bars(minutes)) for minutes in sorted(widths)}
+    lineage = [F.expr("max(changed_in) AS changed_in")] if "changed_in" in bars.columns else []
     built: dict[int, DataFrame] = {}
     with ExitStack() as caches:
-        for minutes, table in tables.items():
+        for minutes in sorted(widths):
             narrower = max((width for width in built if minutes % width == 0), default=None)
-            rows = widen(built[narrower], minutes) if narrower else resample_minutes(bars, minutes)
+            rows = widen(built[narrower], minutes, *lineage) if narrower else resample_minutes(bars, minutes, *lineage)
             built[minutes] = caches.enter_context(cached(rows))
-            table.merge(built[minutes], cache=False)
-    return tables
+        yield {minutes: (lake.table(resampled_minute_bars(minutes)), rows) for minutes, rows in built.items()}
+
+
+def write_resampled_minutes(bars: DataFrame, lake: Lake, widths: Sequence[int] = RESAMPLED_WIDTHS) -> dict[int, Table]:
+    """Merge wider bars, made from whole days of one-minute ``bars``, into one table per width."""
+    with _resampled(bars, lake, widths) as resampled:
+        for table, rows in resampled.values():
+            table.merge(rows, cache=False)
+        return {minutes: table for minutes, (table, _) in resampled.items()}
+
+
+def refresh_resampled_minutes(lake: Lake, widths: Sequence[int] = RESAMPLED_WIDTHS) -> dict[int, Written]:
+    """Make the tables of wider bars equal a full rebuild from all the lake's minute bars, and say what each got.
+
+    Each table has a cursor over the ingestion log. Only the partitions in which a logged load has since added, removed
+    or altered a bar are rebuilt. The cursors move last, so a skipped or stopped refresh is made up by the next. A table
+    that was never refreshed is built in full. Call this between loads, as the minute table's writer.
+    """
+    if any(minutes < 2 or _MINUTES_PER_DAY % minutes for minutes in widths):
+        raise ValueError("widths must be at least 2 minutes and divide a day")
+    settle_interrupted_load(lake, MINUTE_BARS)
+    cursors = [LogCursor(lake, MINUTE_BARS, resampled_minute_bars(minutes).name) for minutes in widths]
+    hindmost = min(cursors, key=lambda cursor: -1 if cursor.position is None else cursor.position)
+    written = dict.fromkeys(widths, Written())
+    if hindmost.position is None:
+        written = _rebuild(lake, widths, None, may_shrink=True)
+    elif not hindmost.is_current:
+        stale, totals = checkpointed_with_totals(
+            _stale_partitions(hindmost.pending(), max(widths)), "count(*) AS count", "count_if(shrank) AS shrunken"
+        )
+        if totals["count"]:
+            written = _rebuild(lake, widths, broadcast_if_small(stale.drop("shrank")), totals["shrunken"] > 0)
+    for cursor in cursors:
+        cursor.advance()
+    log.info("refreshed resampled bars through load %d: %s", hindmost.head, written)
+    return written
+
+
+def _stale_partitions(entries: DataFrame, widest: int) -> DataFrame:
+    """The partitions of wider bars that logged changes reach. A day's last bucket ends, and is filed, on the next."""
+    altered = entries.where("new_rows + replaced_rows + removed_rows IS DISTINCT FROM 0")
+    days = F.explode(F.array("trade_date", bucket_end("max_time", widest).cast("date")))
+    return altered.withColumn("trade_date", days).groupBy(_PARTITION).agg(F.expr("bool_or(removed_rows > 0) AS shrank"))
+
+
+def _minutes_behind(lake: Lake, stale: DataFrame, widest: int) -> DataFrame:
+    """The minute bars that the buckets of some partitions cover: their own, and the last ones of the days before."""
+    eves = stale.withColumn("trade_date", F.expr("trade_date - 1"))
+    nearby = read_minute_partitions(lake, stale.union(eves))
+    marked = nearby.join(stale.withColumn("is_own", F.lit(True)), _PARTITION, "left")
+    return marked.where(F.col("is_own") | (bucket_end("time", widest).cast("date") > F.col("trade_date")))
+
+
+def _rebuild(lake: Lake, widths: Sequence[int], stale: DataFrame | None, may_shrink: bool) -> dict[int, Written]:
+    """Replace the ``stale`` partitions of each width's table, or all of them, by what the minute bars now give."""
+    bars = read_minute_partitions(lake, None) if stale is None else _minutes_behind(lake, stale, max(widths))
+    written = {}
+    with _resampled(bars, lake, widths) as resampled:
+        for minutes, (table, rows) in resampled.items():
+            rows, had_rows = table.conform(rows), table.exists()
+            rows = rows if stale is None else rows.join(stale, _PARTITION, "left_semi")
+            written[minutes] = table.overwrite(rows, cache=False)
+            if may_shrink and had_rows:
+                stored = table.read() if stale is None else table.read_partitions_of(stale)
+                table.vacate(stored.select(_PARTITION).distinct().subtract(rows.select(_PARTITION).distinct()))
+    return written
 
 
 def write_period_bars(bars: DataFrame, lake: Lake, periods: Sequence[str] = ("week", "month")) -> dict[str, Table]:

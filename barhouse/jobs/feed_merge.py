@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.symbols import standard_symbol
 from barhouse.functions.text import quoted
-from barhouse.lake.bookkeeping import logged_load
 from barhouse.lake.distribution import Written
+from barhouse.lake.journal import Journal, merge_and_log
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_FEEDS, Layout
 from barhouse.lake.table import Lake, Table
 from barhouse.operators.feeds import current_bars, is_placeable, series_counts, thin_versions
@@ -17,7 +17,7 @@ from barhouse.operators.latest import latest_per_key
 from barhouse.sources import market_bars
 from barhouse.sources.deliveries import DAILY_FILES
 from barhouse.sources.records import read_records, valid_records
-from barhouse.workspace import cached, checkpointed
+from barhouse.workspace import checkpointed
 
 # The inputs of the daily table, from the least trusted to the most.
 FEEDS = ("staged", "archive", "reply")
@@ -45,35 +45,43 @@ def unify_feeds(staged: DataFrame, archives: DataFrame, replies: DataFrame) -> D
     return bars.withColumn("source", F.get(F.lit(list(FEEDS)), "trust")).drop("trust", "path", "member_no", "record_no")
 
 
-def merge_minutes(bars: DataFrame, table: Table, feed: str, **options) -> Written:
-    """Merge one of the ``MINUTE_FEEDS`` into the minute table, which remembers every feed that brought a key."""
+def from_feed(bars: DataFrame, feed: str) -> tuple[DataFrame, dict[str, str]]:
+    """Minute bars marked as one of the ``MINUTE_FEEDS``, and what a merge carries to remember all feeds of a key."""
     marked = bars.withColumns({"feed": F.lit(feed), "feeds": F.lit(1 << MINUTE_FEEDS.index(feed))})
-    return table.merge(marked, cache=False, carried={"feeds": "bit_or(feeds) OVER {key}"}, **options)
+    return marked, {"feeds": "bit_or(feeds) OVER {key}"}
 
 
-def store_feed(feed: DataFrame, table: Table) -> Written:
-    """Merge a daily or minute feed into a table. The highest ``seq`` wins, whether it is new or stored.
+def _ready_to_merge(feed: DataFrame, layout: Layout) -> tuple[DataFrame, dict]:
+    """A feed's rows, and the options of their merge.
 
-    A stored bar from another input has no ``seq``, so it gives way. One count of the feed finds both its flooding
-    symbols and the size of its partitions, and versions are settled in the write's own shuffle.
+    One count of the feed finds both its flooding symbols and the size of its partitions. The versions of all other
+    symbols are settled in the write's own shuffle.
     """
-    partition, places = table.layout.partition_by, table.layout.derived()
+    partition, places = layout.partition_by, layout.derived()
     series = series_counts(feed).where(is_placeable()).withColumns({name: places[name] for name in partition})
     sizes = series.groupBy(*partition).agg(
         F.expr("sum(count) AS count"), F.expr("collect_set(IF(is_crowded, symbol, NULL)) AS crowded")
     )
-    sizes = checkpointed(sizes.coalesce(1))
-    rows = thin_versions(feed, sizes.selectExpr("explode(crowded) AS symbol"))
-    options = {"newest_by": ["seq"], "counts": sizes.drop("crowded")}
-    if "feeds" in table.layout.columns:
-        return merge_minutes(rows, table, "staged", **options)
-    return table.merge(rows, cache=False, **options)
+    sizes = checkpointed(sizes)
+    rows, carried = thin_versions(feed, sizes.selectExpr("explode(crowded) AS symbol")), None
+    if "feeds" in layout.columns:
+        rows, carried = from_feed(rows, "staged")
+    return rows, {"newest_by": ["seq"], "counts": sizes.drop("crowded"), "carried": carried, "cache": False}
+
+
+def store_feed(feed: DataFrame, table: Table) -> Written:
+    """Merge a daily or minute feed into a table. The highest ``seq`` wins, whether it is new or stored.
+
+    A stored bar from another input has no ``seq``, so it gives way.
+    """
+    rows, options = _ready_to_merge(feed, table.layout)
+    return table.merge(rows, **options)
 
 
 def publish_feed(feed: DataFrame, lake: Lake, layout: Layout) -> Written:
     """``store_feed`` as a load of the lake, which enters its ingestion log and watermark table."""
-    with logged_load(lake, layout, "staged", feed.where(is_placeable()).select(*BAR_KEY, "seq")):
-        return store_feed(feed, lake.table(layout))
+    rows, options = _ready_to_merge(feed, layout)
+    return merge_and_log(lake, layout, "staged", rows, **options)
 
 
 def apply_corrections(feed: DataFrame, lake: Lake, load_id: str) -> DataFrame:
@@ -84,9 +92,9 @@ def apply_corrections(feed: DataFrame, lake: Lake, load_id: str) -> DataFrame:
     """
     replaced = "IF(_new, bool_or(NOT _new AND (load_id IS DISTINCT FROM %s OR replaced)) OVER {key}, replaced)"
     bars = current_bars(feed).withColumns({"load_id": F.lit(load_id), "replaced": F.lit(False)})
-    with cached(bars) as bars, logged_load(lake, DAILY_BARS, "corrections", bars) as counts:
-        lake.table(DAILY_BARS).merge(bars, cache=False, counts=counts, carried={"replaced": replaced % quoted(load_id)})
-    return counts
+    journal = Journal(lake, DAILY_BARS)
+    journal.merge("corrections", bars, carried={"replaced": replaced % quoted(load_id)})
+    return checkpointed(journal.changed_partitions().selectExpr(*DAILY_BARS.partition_by, "row_count AS count"))
 
 
 def merge_spellings(feed: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.errors import EmptyInputError, MalformedInputError
-from barhouse.lake.bookkeeping import logged_load
 from barhouse.lake.distribution import Written
+from barhouse.lake.journal import merge_and_log
 from barhouse.lake.layouts import DAILY_BARS, INDEX_BARS, REJECTED_RECORDS, Layout
 from barhouse.lake.table import Lake
 from barhouse.sources.deliveries import DAILY_FILES, INDEX_FILES, FileKind, read_folder
 from barhouse.sources.records import read_records, rejected_records, settle_records, valid_records
-from barhouse.workspace import cached
+from barhouse.workspace import cached, checkpointed_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -43,23 +43,24 @@ def import_files(files: DataFrame, kind: FileKind, lake: Lake, layout: Layout, *
     """Merge the last valid record of each symbol and date into a table, with its file as ``source``.
 
     Invalid records and unreadable archives go to an error table. With ``strict`` they stop the import
-    before any bar is written.
+    before any bar is written. The report's counts are observed in the pass that sets those aside.
     """
     with cached(settle_records(read_records(files, kind), kind)) as records:
-        scanned, invalid, unreadable = records.selectExpr(
-            "coalesce(sum(copies) FILTER (WHERE reason IS NULL), 0)",
-            "count_if(reason <> 'archive')",
-            "count_if(reason = 'archive')",
-        ).first()
-        if not scanned:
+        rejects, totals = checkpointed_with_totals(
+            records,
+            "zeroifnull(sum(IF(reason IS NULL, copies, 0))) AS rows_scanned",
+            "count_if(reason <> 'archive') AS invalid_records",
+            "count_if(reason = 'archive') AS unreadable_archives",
+            only="reason IS NOT NULL",
+        )
+        if not totals["rows_scanned"]:
             require_files(files, kind)
-        if invalid or unreadable:
-            quarantine(records, lake, strict=strict)
+        if totals["invalid_records"] or totals["unreadable_archives"]:
+            quarantine(rejects, lake, strict=strict)
         bars = valid_records(records).withColumnRenamed("path", "source")
-        failures = archive_failures(records) if unreadable else None
-        with logged_load(lake, layout, kind.load_name, bars, failures) as counts:
-            written = lake.table(layout).merge(bars, cache=False, counts=counts)
-    report = ImportReport(scanned, invalid, unreadable, written)
+        failures = archive_failures(rejects) if totals["unreadable_archives"] else None
+        written = merge_and_log(lake, layout, kind.load_name, bars, failures, cache=False)
+    report = ImportReport(**totals, written=written)
     log.info("imported %s files: %s", kind.dataset, report)
     return report
 

@@ -1,19 +1,21 @@
 """Build a lake from all three import folders and a table of service replies."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barhouse.jobs.file_import import ImportReport, import_files
 from barhouse.jobs.minute_import import DEFAULT_ARCHIVES_PER_COMMIT, MinuteImportReport, import_minute_files
 from barhouse.jobs.reply_loads import REPLY_COLUMNS, raw_layer, reply_failures, set_failed_replies_aside
 from barhouse.jobs.sync import SyncReport
-from barhouse.lake.bookkeeping import merge_and_log
+from barhouse.lake.journal import merge_and_log
 from barhouse.lake.layouts import DAILY_BARS, INDEX_BARS
+from barhouse.lake.state import StateFile
 from barhouse.lake.table import Lake
 from barhouse.sources import market_bars
-from barhouse.sources.deliveries import DAILY_FILES, INDEX_FILES, MINUTE_FILES, FileKind, read_folder
+from barhouse.sources.deliveries import DAILY_FILES, INDEX_FILES, MINUTE_FILES, FileKind, manifest_key, read_folder
 from barhouse.workspace import cached
 
 _REPLIES = "replies"
@@ -24,12 +26,12 @@ BUILD_LOADS = (DAILY_FILES.load_name, INDEX_FILES.load_name, MINUTE_FILES.load_n
 
 @dataclass(frozen=True)
 class BuildReport:
-    """The reports of a build's four loads."""
+    """The reports of a build's four loads. None stands for a load that an earlier build finished."""
 
-    daily: ImportReport
-    index: ImportReport
+    daily: ImportReport | None
+    index: ImportReport | None
     minute: MinuteImportReport
-    replies: SyncReport
+    replies: SyncReport | None
 
 
 def build_lake(
@@ -37,8 +39,8 @@ def build_lake(
 ) -> BuildReport:
     """Import the daily, index and minute folders and then merge the replies' daily bars, logging every load.
 
-    A build that was stopped can simply be started again. It skips the minute archives that are done, and the
-    other loads change and log nothing that is there already.
+    A build that was stopped can simply be started again. It skips the minute archives that are done, and each
+    other load that it has finished with the same input. A rerun therefore changes and logs nothing.
     """
     folders = {DAILY_FILES: daily_dir, INDEX_FILES: index_dir, MINUTE_FILES: minute_dir}
     files = {kind: read_folder(spark, folder, kind) for kind, folder in folders.items()}
@@ -49,14 +51,31 @@ def load_all(
     files: Mapping[FileKind, DataFrame], replies: DataFrame, lake: Lake, archives_per_commit: int | None = None
 ) -> BuildReport:
     """The loads of ``build_lake``, from tables of files."""
+    progress = StateFile(lake.spark, lake.location("meta/ingestion/build.json"))
+
+    def unless_done(name: str, inputs: list[str], load: Callable, *arguments):
+        if progress.read().get(name) == inputs:
+            return None
+        report = load(*arguments)
+        progress.write(**progress.read() | {name: inputs})
+        return report
+
+    daily, index = (_fingerprint(files[kind], manifest_key()) for kind in (DAILY_FILES, INDEX_FILES))
+    # Replies win over archives, so they are merged again whenever those have been.
+    daily_inputs = [daily, _fingerprint(replies, F.struct("reply_id", "fetched_at"))]
     return BuildReport(
-        import_files(files[DAILY_FILES], DAILY_FILES, lake, DAILY_BARS),
-        import_files(files[INDEX_FILES], INDEX_FILES, lake, INDEX_BARS),
+        unless_done(DAILY_FILES.load_name, [daily], import_files, files[DAILY_FILES], DAILY_FILES, lake, DAILY_BARS),
+        unless_done(INDEX_FILES.load_name, [index], import_files, files[INDEX_FILES], INDEX_FILES, lake, INDEX_BARS),
         import_minute_files(files[MINUTE_FILES], lake, archives_per_commit=archives_per_commit),
-        merge_daily_replies(replies, lake),
+        unless_done(_REPLIES, daily_inputs, merge_daily_replies, replies, lake),
     )
 
 
+def _fingerprint(rows: DataFrame, identity: Column) -> str:
+    """Stands for which files or replies a table lists, in whatever order. No content is read."""
+    return rows.select(F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(identity)))).first()[0]
+
+
 def merge_daily_replies(replies: DataFrame, lake: Lake) -> SyncReport:
     """Save the good daily replies, set the failed ones aside, and merge the last bar of each symbol and date."""
     replies = market_bars.of_period(replies, market_bars.DAILY)

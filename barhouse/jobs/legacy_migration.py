@@ -10,7 +10,7 @@ from barhouse import storage
 from barhouse.errors import EmptyInputError, MigrationError
 from barhouse.functions.symbols import has_exchange
 from barhouse.functions.times import file_date
-from barhouse.lake.bookkeeping import merge_and_log
+from barhouse.lake.journal import merge_and_log
 from barhouse.lake.layouts import DAILY_BARS, UNMIGRATED_ROWS
 from barhouse.lake.table import Lake
 from barhouse.operators.latest import latest_per_key

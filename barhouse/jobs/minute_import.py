@@ -1,7 +1,7 @@
 """Import a tree of minute archives, skipping those that the manifest already lists."""
 
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +12,29 @@ from barhouse.functions.symbols import exchange_of
 from barhouse.functions.text import unique_source_id
 from barhouse.jobs.file_import import archive_failures, quarantine, require_files
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
-from barhouse.lake.bookkeeping import logged_load
-from barhouse.lake.layouts import MINUTE_BARS
+from barhouse.lake.distribution import WriteSize, Written
+from barhouse.lake.history import fold_history
+from barhouse.lake.journal import Changes
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest
 from barhouse.lake.table import Lake
 from barhouse.operators.ordering import with_position
 from barhouse.operators.sizing import restrict_to
 from barhouse.sources.deliveries import MINUTE_FILES, read_folder
 from barhouse.sources.records import read_records, settle_records, valid_records
-from barhouse.workspace import cached, checkpointed
+from barhouse.workspace import cached, checkpointed_with_totals
 
 DEFAULT_ARCHIVES_PER_COMMIT = 1000
 
+_TOTALS = {
+    "imported": "count_if(action = 'imported')",
+    "skipped": "count_if(action = 'skipped')",
+    "unreadable": "count_if(action = 'failed')",
+    "invalid_records": "sum(invalid_records)",
+    "rows_scanned": "sum(rows_parsed)",
+    "rows_written": "sum(rows_written)",
+    "files_written": "sum(part_files)",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -31,7 +42,8 @@ log = logging.getLogger(__name__)
 class MinuteImportReport:
     """The totals of a run. ``archives`` has each file's ``action`` and its own counts.
 
-    ``vacated`` lists the partitions that changed archives no longer fill, which now hold only a marker row.
+    ``vacated`` lists the partitions that changed archives no longer fill. ``history`` has what the run changed in the
+    minute history, if it was asked to keep that.
     """
 
     archives: DataFrame = field(repr=False)
@@ -42,7 +54,8 @@ class MinuteImportReport:
     rows_scanned: int
     rows_written: int
     files_written: int
-    vacated: DataFrame | None = field(default=None, repr=False)
+    vacated: DataFrame = field(repr=False)
+    history: Changes | None = None
 
 
 def import_minute_folder(
@@ -54,6 +67,7 @@ def import_minute_folder(
     manifest_location: str | None = None,
     archives_per_commit: int = DEFAULT_ARCHIVES_PER_COMMIT,
     strict: bool = False,
+    keep_history: bool = False,
 ) -> MinuteImportReport:
     """Import the new and changed ZIP archives at any depth under ``input_dir``."""
     return import_minute_files(
@@ -63,6 +77,7 @@ def import_minute_folder(
         manifest_location=manifest_location,
         archives_per_commit=archives_per_commit,
         strict=strict,
+        keep_history=keep_history,
     )
 
 
@@ -74,28 +89,32 @@ def import_minute_files(
     manifest_location: str | None = None,
     archives_per_commit: int | None = None,
     strict: bool = False,
+    keep_history: bool = False,
 ) -> MinuteImportReport:
     """Import each archive whose path, size and modification time the manifest does not hold.
 
     An archive's bars replace all that it gave before, in sorted files of at most ``part_size`` rows. It
     enters the manifest only after that, so a run that is cut short repeats at most ``archives_per_commit``
     of them. An unreadable archive changes nothing, is listed in the error table, and is tried again next time.
+
+    With ``keep_history`` the run ends by folding its changes, and any that a stopped run left, into the minute history.
     """
     store = ArchiveStore(lake, part_size)
     manifest = Manifest(lake.spark, manifest_location or lake.location(MINUTE_MANIFEST))
-    listing, has_history = checkpointed(manifest.check(files)), manifest.exists()
-    require_files(listing, MINUTE_FILES)
+    has_manifest = manifest.exists()
+    listing, listed = checkpointed_with_totals(manifest.check(files), "count(*) AS files")
+    if not listed["files"]:
+        require_files(listing, MINUTE_FILES)
 
     reports = []
     for share in _commits(listing, archives_per_commit):
-        pending = files if archives_per_commit is None and not has_history else _pending(files, share)
+        pending = files if archives_per_commit is None and not has_manifest else _pending(files, share)
         with cached(minute_records(pending)) as records:
             reports.append(_commit(share, records, store, manifest, lake, strict))
         log.info("imported minute archives: %s", reports[-1])
-    if len(reports) == 1:
-        return reports[0]
     archives, vacated = (reduce(DataFrame.union, parts) for parts in zip(*((r.archives, r.vacated) for r in reports)))
-    return replace(_report(archives), vacated=vacated)
+    totals = {name: sum(getattr(report, name) for report in reports) for name in _TOTALS}
+    return MinuteImportReport(archives, **totals, vacated=vacated, history=fold_history(lake) if keep_history else None)
 
 
 def _pending(files: DataFrame, listing: DataFrame) -> DataFrame:
@@ -105,19 +124,29 @@ def _pending(files: DataFrame, listing: DataFrame) -> DataFrame:
 def _commit(
     listing: DataFrame, records: DataFrame, store: ArchiveStore, manifest: Manifest, lake: Lake, strict: bool
 ) -> MinuteImportReport:
-    """Write the bars of some archives, then log them, and only then enter the archives in the manifest."""
-    tallies = checkpointed(_tallies(records))
-    report = _report(checkpointed(_outcomes(listing, tallies, store.part_size)))
-    if report.invalid_records or report.unreadable:
+    """Write the bars of some archives, then log them, and only then enter the archives in the manifest.
+
+    The size of the write and the report's totals are observed in the two checkpoints that the commit needs anyway.
+    """
+    tallies, sizes = checkpointed_with_totals(
+        _tallies(records),
+        "zeroifnull(sum(rows_written)) AS rows",
+        "count_if(rows_written > 0) AS partitions",
+        "zeroifnull(max(rows_written)) AS largest_partition",
+    )
+    aggregates = (f"{aggregate} AS {name}" for name, aggregate in _TOTALS.items())
+    archives, totals = checkpointed_with_totals(_outcomes(listing, tallies, store.part_size), *aggregates)
+    if totals["invalid_records"] or totals["unreadable"]:
         quarantine(records, lake, strict=strict)
-    imported, bars = report.archives.where("action = 'imported'"), valid_records(records)
+    imported = archives.where("action = 'imported'")
     counts = tallies.where("rows_written > 0").selectExpr(*store.table.layout.partition_by, "rows_written AS count")
-    failures = archive_failures(records) if report.unreadable else None
-    with logged_load(lake, MINUTE_BARS, MINUTE_FILES.load_name, bars, failures):
-        vacated = store.replace(imported, bars, counts) if report.imported else counts.drop("count")
-    if report.imported:
+    vacated, failures = counts.drop("count"), archive_failures(records) if totals["unreadable"] else None
+    if totals["imported"] or totals["unreadable"]:
+        size = WriteSize(**sizes, new=Written(sizes["rows"], sizes["partitions"]))
+        vacated = store.replace(imported, valid_records(records), failures, counts, size)
+    if totals["imported"]:
         manifest.record(imported)
-    return replace(report, vacated=vacated)
+    return MinuteImportReport(archives, **totals, vacated=vacated)
 
 
 def _commits(listing: DataFrame, archives_per_commit: int | None) -> list[DataFrame]:
@@ -136,19 +165,6 @@ def minute_records(files: DataFrame) -> DataFrame:
     return records.withColumn("source", unique_source_id("path"))
 
 
-def _report(archives: DataFrame) -> MinuteImportReport:
-    totals = archives.selectExpr(
-        "count_if(action = 'imported') AS imported",
-        "count_if(action = 'skipped') AS skipped",
-        "count_if(action = 'failed') AS unreadable",
-        "sum(invalid_records) AS invalid_records",
-        "sum(rows_parsed) AS rows_scanned",
-        "sum(rows_written) AS rows_written",
-        "sum(part_files) AS files_written",
-    )
-    return MinuteImportReport(archives, **totals.first().asDict())
-
-
 def _tallies(records: DataFrame) -> DataFrame:
     """What each archive brings to each partition. Its rejected records are counted along the way."""
     place = F.expr("date(time) AS trade_date"), exchange_of("symbol").alias("exchange")

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import MEASURES
-from barhouse.jobs.feed_merge import merge_minutes
-from barhouse.lake.bookkeeping import logged_load, merge_and_log
+from barhouse.jobs.feed_merge import from_feed
 from barhouse.lake.distribution import Written
+from barhouse.lake.journal import merge_and_log
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS
 from barhouse.lake.raw import RawReplies
 from barhouse.lake.table import Lake
@@ -63,9 +63,8 @@ def replay_minutes(
     sent = market_bars.timed_bars(market_bars.bars_of(market_bars.open_bar_replies(replies, _LINEAGE, MEASURES)))
     with cached(market_bars.last_bars(sent, F.expr("count(*) AS copies"))) as bars:
         without_time = bars.where("time IS NULL").selectExpr("coalesce(sum(copies), 0)").first()[0]
-        lake, timed = Lake(spark, lake_root), market_bars.with_lineage(bars.where("time IS NOT NULL"))
-        with logged_load(lake, MINUTE_BARS, "replay", timed) as counts:
-            written = merge_minutes(timed, lake.table(MINUTE_BARS), "reply", counts=counts)
+        timed, carried = from_feed(market_bars.with_lineage(bars.where("time IS NOT NULL")), "reply")
+        written = merge_and_log(Lake(spark, lake_root), MINUTE_BARS, "replay", timed, carried=carried, cache=False)
     if without_time:
         log.warning("%d minute bars under %s have no readable time", without_time, raw_root)
     return MinuteReplayReport(written, without_time)

@@ -8,7 +8,7 @@ from barhouse.lake.layouts import FAILED_REPLIES, RAW_REPLIES
 from barhouse.lake.raw import RawReplies
 from barhouse.lake.table import Lake
 from barhouse.sources.replies import with_failure
-from barhouse.workspace import cached
+from barhouse.workspace import cached, checkpointed_with_totals
 
 REPLY_COLUMNS = ("reply_id", "vendor", "start_date", "end_date", "batch_no", "status", "fetched_at")
 
@@ -29,11 +29,12 @@ def land_replies(replies: DataFrame, lake: Lake) -> int:
 
 def set_failed_replies_aside(opened: DataFrame, lake: Lake) -> int:
     """Record the failed ones among replies opened with ``REPLY_COLUMNS``, and return their number."""
-    table, failed = lake.table(FAILED_REPLIES), opened.where("failure IS NOT NULL")
-    if count := failed.count():
+    table, replies = lake.table(FAILED_REPLIES), opened.drop("items", "body")
+    failed, totals = checkpointed_with_totals(replies, "count(failure) AS count", only="failure IS NOT NULL")
+    if totals["count"]:
         table.append_new(failed)
-        log.warning("%d replies failed; see %s", count, table.location)
-    return count
+        log.warning("%d replies failed; see %s", totals["count"], table.location)
+    return totals["count"]
 
 
 def reply_failures(opened: DataFrame) -> DataFrame:

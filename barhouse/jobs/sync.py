@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from barhouse.errors import require_positive
 from barhouse.functions.times import EXCHANGE_ZONE
 from barhouse.jobs.reply_loads import REPLY_COLUMNS, raw_layer, reply_failures, set_failed_replies_aside
+from barhouse.jobs.request_ledger import ledgered
 from barhouse.jobs.sync_planning import DEFAULT_CHUNK_SIZE, plan_requests
-from barhouse.lake.bookkeeping import merge_and_log
 from barhouse.lake.distribution import Written
+from barhouse.lake.journal import merge_and_log
 from barhouse.lake.layouts import DAILY_BARS
 from barhouse.lake.state import DAILY_WATERMARK, Watermark, parse_day
 from barhouse.lake.table import Lake
+from barhouse.operators.lookup import checkpointed_for_joins
 from barhouse.sources import market_bars
 from barhouse.sources.sectors import WHOLE_MARKET
 from barhouse.sources.service import DEFAULT_CONCURRENCY, MarketService
@@ -59,8 +61,11 @@ def sync_daily(
     not asked for are left out, and failed replies that the service hands back go to an error table.
 
     The range is loaded ``months_per_commit`` calendar months at a time. An incremental sync starts after
-    the watermark and moves it once each of those loads is written, though never past today. With
-    ``keep_raw`` the payloads are saved for replay first. ``load_id`` is stored on every bar.
+    the watermark and moves it once each of those loads is written, though never past today. ``load_id`` is
+    stored on every bar.
+
+    The first failed request to a live service stops the sync with ``ServiceError``. Its good answers are always saved
+    in the raw layer, so the next sync sends only the requests that have none. ``keep_raw`` saves a recording's too.
     """
     require_positive(chunk_size=chunk_size, concurrency=concurrency, months_per_commit=months_per_commit)
     start, end = parse_day(start_date), parse_day(end_date)
@@ -73,11 +78,14 @@ def sync_daily(
         return SyncReport()
 
     universe = read_symbol_file(spark, symbol_file) if symbol_file else _listed_symbols(spark, service)
-    report = SyncReport()
-    with closing(_ReplyLoader(lake, keep_raw, load_id)) as loader:
+    report, symbols = SyncReport(), checkpointed_for_joins(universe.select("symbol"))
+    with (
+        ledgered(service, lake, "sync") as fetching,
+        closing(_ReplyLoader(lake, keep_raw and fetching is service, load_id)) as loader,
+    ):
         for first, last in _month_spans(start, end, months_per_commit):
             requests = plan_requests(universe, first, last, chunk_size)
-            report += loader.load(service.fetch_bars(requests, concurrency), universe, first, last)
+            report += loader.load(fetching.fetch_bars(requests, concurrency), symbols, first, last)
             if incremental:
                 watermark.advance_to(min(last, datetime.now(EXCHANGE_ZONE).date()))
             log.info("synced through %s: %s", last, report)
@@ -96,7 +104,7 @@ class _ReplyLoader:
         failed = 0 if replies is self._replies else self._open(replies)
         sent = market_bars.bars_of(self._opened.drop("start_date", "end_date", "batch_no", "status"))
         in_range = market_bars.dated_bars(sent).where(f"time BETWEEN DATE '{first}' AND DATE '{last}'")
-        bars = market_bars.with_lineage(market_bars.last_bars(in_range).join(universe, "symbol", "left_semi"))
+        bars = market_bars.with_lineage(market_bars.last_bars(in_range.join(universe, "symbol", "left_semi")))
         bars = bars.withColumn("load_id", F.lit(self._load_id))
         failures = reply_failures(self._opened) if failed else None
         return SyncReport(merge_and_log(self._lake, DAILY_BARS, "sync", bars, failures), failed)

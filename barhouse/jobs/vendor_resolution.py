@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY
-from barhouse.lake.bookkeeping import merge_and_log
 from barhouse.lake.distribution import Written
+from barhouse.lake.journal import merge_and_log
 from barhouse.lake.layouts import DAILY_BARS
 from barhouse.lake.table import Lake
 from barhouse.operators.latest import latest_per_key, top_per_key

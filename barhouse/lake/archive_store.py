@@ -1,69 +1,102 @@
 """Minute bars stored per source archive, so that a new delivery of an archive replaces only its own rows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barhouse.errors import require_positive
 from barhouse.functions.text import unique_source_id
-from barhouse.lake.distribution import distribute, measure, partition_counts
-from barhouse.lake.layouts import ARCHIVE_PARTITIONS, ARCHIVED_MINUTE_BARS, VACATED_PARTITIONS
+from barhouse.lake.comparison import Role, compare, with_role
+from barhouse.lake.distribution import WriteSize, distribute, measure, partition_counts
+from barhouse.lake.journal import Journal
+from barhouse.lake.layouts import ARCHIVE_PARTITIONS, ARCHIVED_MINUTE_BARS, MINUTE_HISTORY, VACATED_PARTITIONS
 from barhouse.lake.table import Lake
+from barhouse.operators.lookup import join_lookup
 from barhouse.operators.sizing import restrict_to
-from barhouse.workspace import checkpointed
+from barhouse.sources.deliveries import MINUTE_FILES
+from barhouse.workspace import checkpointed, checkpointed_with_totals
 
 DEFAULT_PART_SIZE = 200_000
 
 _PARTITION = list(ARCHIVED_MINUTE_BARS.partition_by)
+_DAY = list(MINUTE_HISTORY.partition_by)
 
 
 class ArchiveStore:
     """The table ``ARCHIVED_MINUTE_BARS``.
 
-    When a new delivery has no bars for a partition that the old one filled, that partition is overwritten
-    with a single marker row whose symbol is null. The old files then go in the same commit as the rest of
-    the replacement, and nothing has to be deleted by path. ``read`` leaves the markers out, and
-    ``VACATED_PARTITIONS`` lists where they were put.
+    When a new delivery has no bars for a partition that the old one filled, that partition is replaced too, in the same
+    commit, and ends up with one file without rows. Its folder stays, and ``VACATED_PARTITIONS`` lists it.
     """
 
     def __init__(self, lake: Lake, part_size: int = DEFAULT_PART_SIZE):
         require_positive(part_size=part_size)
         self.table = lake.table(ARCHIVED_MINUTE_BARS)
         self.part_size = part_size
-        self._ledger, self._vacated = lake.table(ARCHIVE_PARTITIONS), lake.table(VACATED_PARTITIONS)
+        self._lake, self._ledger, self._vacated = lake, lake.table(ARCHIVE_PARTITIONS), lake.table(VACATED_PARTITIONS)
 
     def read(self) -> DataFrame:
         """The bars of all archives. A symbol and time occurs once for each archive that holds it."""
         return self.table.read().where("symbol IS NOT NULL")
 
+    def filled_partitions(self) -> DataFrame:
+        """The partitions that ever held bars, from a ledger that spares listing the table. Without one, it is made."""
+        if not self._ledger.exists():
+            self._ledger.append(self.table.read().select(_PARTITION).distinct())
+        return self._ledger.read().select(_PARTITION)
+
     def vacated_partitions(self) -> DataFrame:
-        """The partitions that hold only a marker, whose folders a clean-up may drop."""
+        """The partitions that no longer hold a bar, whose folders a clean-up may drop."""
         once_vacated = self._vacated.read().select(_PARTITION)
-        return self.table.read_partitions_of(once_vacated).where("symbol IS NULL").select(_PARTITION)
+        refilled = self.table.read_within(once_vacated).where("symbol IS NOT NULL").select(_PARTITION).distinct()
+        return once_vacated.join(refilled, _PARTITION, "left_anti")
 
-    def replace(self, archives: DataFrame, bars: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self,
+        archives: DataFrame,
+        bars: DataFrame,
+        failures: DataFrame | None = None,
+        counts: DataFrame | None = None,
+        size: WriteSize | None = None,
+    ) -> DataFrame:
         """Make ``bars`` the only rows of each ``path`` in ``archives``, and return the partitions that they vacate.
 
-        A bar's ``source`` is the ``unique_source_id`` of its path. Both tables are read more than once.
-        ``counts`` are the bars' ``partition_counts``, if the caller has them at hand.
+        This is one logged load. The log counts the bars that a reader gets, one per symbol and time, so a key that an
+        archive drops is removed only if no other holds it.
+
+        A bar's ``source`` is the ``unique_source_id`` of its path. Both tables are read more than once. ``counts`` and
+        ``size`` are the bars' ``partition_counts`` and their ``measure``, if the caller has them at hand.
         """
-        layout, rows = self.table.layout, self.table.conform(bars)
+        layout, journal, rows = self.table.layout, Journal(self._lake, self.table.layout), self.table.conform(bars)
         counts = checkpointed(partition_counts(rows, layout)) if counts is None else counts
-        vacated = counts.select(_PARTITION).limit(0)
-        self.table.recover()
+        touched, vacated, any_vacated = counts.select(_DAY), counts.select(_PARTITION).limit(0), False
+        candidates = [with_role(rows.drop("source"), Role.NEW)]
         if self.table.exists():
             sources = archives.select(unique_source_id("path").alias("source"))
-            earlier = restrict_to(self._filled_partitions(), sources, ["source"]).distinct()
-            vacated = checkpointed(earlier.join(counts, _PARTITION, "left_anti"))
-            self._vacated.append_new(vacated)
-        size = measure(counts.union(vacated.selectExpr("*", "1L")))
-        if size.rows:
-            # The ledger is written first, so that it knows a partition even if the run dies after filling it.
-            self._ledger.append(counts)
-            rows = rows.unionByName(vacated, allowMissingColumns=True)
-            self.table.write(distribute(rows, layout, size, self.part_size), "overwrite", self.part_size)
+            earlier = restrict_to(self.filled_partitions(), sources, ["source"]).distinct()
+            vacated, totals = checkpointed_with_totals(earlier.join(counts, _PARTITION, "left_anti"), "count(*) AS n")
+            touched, any_vacated = touched.union(vacated.select(_DAY)), totals["n"] > 0
+            candidates.append(self._stored_candidates(touched, sources))
+        candidates += [sibling.keys_elsewhere(touched, MINUTE_HISTORY) for sibling in journal.siblings]
+        compared = compare(reduce(DataFrame.unionByName, candidates), MINUTE_HISTORY, MINUTE_HISTORY.newest_by)
+
+        with journal.load(MINUTE_FILES.load_name, compared, rows, failures):
+            if any_vacated:
+                self._vacated.append_new(vacated)
+            if any_vacated or size is None:
+                size = measure(counts.union(vacated.selectExpr("*", "1L")))
+            if size.rows:
+                # The ledger is written first, so that it knows a partition even if the run dies after filling it.
+                self._ledger.write(self._ledger.conform(counts), "append")
+                with_markers = rows.unionByName(vacated, allowMissingColumns=True)
+                self.table.write(distribute(with_markers, layout, size, self.part_size), "overwrite", self.part_size)
+            if any_vacated:
+                self.table.blank_markers(vacated)
         return vacated
 
-    def _filled_partitions(self) -> DataFrame:
-        """The ledger that spares a replacement from listing the table. A table without one is listed once."""
-        if not self._ledger.exists():
-            self._ledger.append(self.table.read().select(_PARTITION).distinct())
-        return self._ledger.read().select(_PARTITION)
+    def _stored_candidates(self, days: DataFrame, replaced_sources: DataFrame) -> DataFrame:
+        """The stored bars of some dates and exchanges. Those of the archives that are being replaced are withdrawn."""
+        stored = self.table.read_within(days).where("symbol IS NOT NULL")
+        marked = join_lookup(stored, with_role(replaced_sources, Role.WITHDRAWN), ["source"], "left", is_stored=True)
+        return marked.withColumn("_role", F.expr(f"ifnull(_role, {Role.STORED})")).drop("source")

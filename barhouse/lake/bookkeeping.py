@@ -1,11 +1,10 @@
 """The lake's account of what was loaded: the ingestion log and the watermark table.
 
-The log is only appended to. A load is known by a digest of what it brought, so running it again adds nothing.
+Loads enter both through their ``journal``. This module summarises staged feeds, takes over other loaders' logs, and
+keeps the watermarks.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import datetime
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +12,13 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.numbers import finite
-from barhouse.functions.times import EXCHANGE_ZONE
-from barhouse.lake.distribution import Written
-from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, INGESTION_LOG, WATERMARKS, Layout
+from barhouse.lake.layouts import BAR_TABLE_NAMES, INGESTION_LOG, WATERMARKS, Layout
 from barhouse.lake.table import Lake
 from barhouse.operators.feeds import is_placeable
-from barhouse.workspace import cached, checkpointed
 
 Feeds = Mapping[Layout, DataFrame]
 
+_FOREIGN = "foreign"
 _TIME_BOUNDS = ("CAST(min(time) AS TIMESTAMP_NTZ) AS min_time", "CAST(max(time) AS TIMESTAMP_NTZ) AS max_time")
 
 
@@ -29,70 +26,26 @@ def _timestamp(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-@contextmanager
-def logged_load(
-    lake: Lake, layout: Layout, source: str, bars: DataFrame, failures: DataFrame | None = None
-) -> Iterator[DataFrame]:
-    """Account for the ``bars`` that the block writes, once it has succeeded. It gets their ``partition_counts``.
+def adopt_log(lake: Lake, entries: DataFrame) -> None:
+    """Add the entries of another loader's log as they are. One whose ``entry_id`` was adopted before is passed over.
 
-    The watermarks rise first. Then the log gets an entry per partition, with the load's distinct keys as
-    ``row_count``. ``new_rows`` is what the partition now holds beyond what earlier entries account for, which is
-    right even if a run died between writing and logging. Each of ``failures`` (source, error_message) is logged
-    once, under the partition ``rejected``. Both tables are read more than once.
+    Table names become folder names, which can't hold every text, so unknown ones share a folder.
     """
-    partition, log = list(layout.partition_by), lake.table(INGESTION_LOG)
-    places = {name: value for name, value in layout.derived().items() if name in partition}
-    content = F.xxhash64(*(name for name in layout.columns if name in bars.columns and name != "load_id"))
-    keys = bars.groupBy(*BAR_KEY).agg(F.count("*").alias("copies"), F.max(content).alias("digest"))
-    entries = keys.withColumns(places).groupBy(partition).agg(
-        F.expr("sum(copies) AS count"),
-        F.expr("count(*) AS row_count"),
-        F.expr("count(*) AS new_rows"),
-        F.expr("bit_xor(digest) AS digest"),
-        *map(F.expr, _TIME_BOUNDS),
+    log, is_known = lake.table(INGESTION_LOG), F.col("table_name").isin(BAR_TABLE_NAMES).eqNullSafe(True)
+    entries = entries.withColumns(
+        {
+            "digest": F.xxhash64("entry_id", "ingested_at"),
+            "table_name": F.when(is_known, F.col("table_name")).otherwise(_FOREIGN),
+            "foreign_table": F.when(~is_known, F.col("table_name")),
+        }
     )
-    entries, is_first = checkpointed(entries.coalesce(1)), not lake.tables_named(layout.name)
-    yield entries.select(*partition, "count")
-
-    totals = F.xxhash64(F.bit_xor("digest"), F.lit(source)), F.expr("string(max(max_time))")
-    digest, last_time = entries.select(*totals).first()
-    last_load, is_logged = 0, False
-    if log.exists():
-        is_same = (F.col("digest") == digest) & (F.col("table_name") == layout.name)
-        last_load, is_logged = log.read().select(F.zeroifnull(F.max("load_no")), F.bool_or(is_same)).first()
-    now = _timestamp(str(datetime.now(EXCHANGE_ZONE).replace(tzinfo=None)))
-    common = {"load_no": F.lit(last_load + 1), "table_name": F.lit(layout.name), "ingested_at": now}
-    if failures is not None:
-        failed = {"partition_key": F.lit("rejected"), "row_count": F.lit(0), "status": F.lit("failed")}
-        named = failures.fillna("unknown", "source").distinct()
-        log.append_new(named.withColumns(common | failed | {"digest": F.xxhash64("source", "error_message")}))
-    if last_time and not is_logged:
-        front = _raise_watermarks(lake, layout.name, bars.select(*BAR_KEY, now.alias("ingested_at")), last_time)
-        entries = entries.withColumns({"partition_key": layout.partition_folder(), "watermark": _timestamp(front)})
-        if not is_first:
-            entries = _with_new_rows(lake, layout, entries)
-        loaded = {"digest": F.lit(digest), "source": F.lit(source), "status": F.lit("ok")}
-        log.write(log.conform(entries.withColumns(common | loaded)).coalesce(1), "append")
-
-
-def _with_new_rows(lake: Lake, layout: Layout, entries: DataFrame) -> DataFrame:
-    partition, tables = list(layout.partition_by), lake.tables_named(layout.name)
-    touched = entries.select(partition)
-    keys = reduce(DataFrame.union, (table.read_partitions_of(touched).select(*partition, *BAR_KEY) for table in tables))
-    if any(table.layout is ARCHIVED_MINUTE_BARS for table in tables):
-        keys = keys.distinct()
-    earlier = lake.table(INGESTION_LOG).read().where(F.col("table_name") == layout.name)
-    accounted = earlier.groupBy("partition_key").agg(F.sum("new_rows").alias("accounted"))
-    held = entries.join(keys.groupBy(partition).agg(F.count("*").alias("held")), partition)
-    return held.join(accounted, "partition_key", "left").withColumn("new_rows", F.expr("held - zeroifnull(accounted)"))
-
-
-def merge_and_log(
-    lake: Lake, layout: Layout, source: str, bars: DataFrame, failures: DataFrame | None = None
-) -> Written:
-    """Merge bars, one per key, into a table as a ``logged_load``."""
-    with cached(bars) as bars, logged_load(lake, layout, source, bars, failures) as counts:
-        return lake.table(layout).merge(bars, cache=False, counts=counts)
+    log.append(entries.join(log.read(), "digest", "left_anti") if log.exists() else entries)
+
+
+def read_log(lake: Lake) -> DataFrame:
+    """All entries of the ingestion log, adopted ones under the table name that they came with."""
+    name = F.expr(f"IF(table_name = '{_FOREIGN}', foreign_table, table_name)")
+    return lake.table(INGESTION_LOG).read().withColumn("table_name", name).drop("foreign_table")
 
 
 def log_entries(feed: DataFrame, layout: Layout) -> DataFrame:
@@ -126,7 +79,7 @@ def update_ingestion_log(lake: Lake, feeds: Feeds) -> None:
 
 def ingestion_totals(lake: Lake) -> DataFrame:
     """The ingestion log summed over its loads: one row per table, partition, source and status."""
-    totals = lake.table(INGESTION_LOG).read().groupBy("table_name", "partition_key", "source", "status").agg(
+    totals = read_log(lake).groupBy("table_name", "partition_key", "source", "status").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("min(min_time) AS min_time"),
         F.expr("max(max_time) AS max_time"),
@@ -145,17 +98,18 @@ def update_watermarks(lake: Lake, feeds: Feeds) -> None:
     for layout, feed in feeds.items():
         bars = feed.where(is_placeable())
         if last_time := bars.selectExpr("string(CAST(max(time) AS TIMESTAMP_NTZ))").first()[0]:
-            _raise_watermarks(lake, layout.name, bars, last_time)
+            raise_watermarks(lake, layout.name, bars, last_time)
 
 
-def _raise_watermarks(lake: Lake, dataset: str, bars: DataFrame, last_time: str) -> str:
+def raise_watermarks(lake: Lake, dataset: str, bars: DataFrame, last_time: str | None) -> str | None:
     """Rewrite one dataset's marks after a load of ``bars`` that ends at ``last_time``, and return its new mark."""
     table = lake.table(WATERMARKS)
     seen = bars.selectExpr("symbol", "CAST(time AS TIMESTAMP_NTZ) AS last_time", "ingested_at AS updated_at")
     table.recover()
-    if table.exists():
-        stored = table.read().where(F.col("dataset") == dataset).select(seen.columns)
-        last_time = stored.select(F.greatest(F.max("last_time"), _timestamp(last_time)).cast("string")).first()[0]
+    if dataset in table.leading_values():
+        stored = table.read({"dataset": [dataset]}).where(F.col("dataset") == dataset).select(seen.columns)
+        whole = stored.where("symbol IS NULL").select(F.greatest("last_time", _timestamp(last_time)).cast("string"))
+        ((last_time,),) = whole.collect()
         seen = seen.union(stored.where("symbol IS NOT NULL"))
     marks = seen.rollup("symbol").agg(F.expr("max(last_time) AS last_time"), F.expr("max(updated_at) AS updated_at"))
     behind = {"dataset": F.lit(dataset), "days_behind": F.datediff(_timestamp(last_time), "last_time")}

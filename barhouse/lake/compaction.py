@@ -11,6 +11,7 @@ from barhouse.lake.distribution import whole_partitions
 from barhouse.lake.table import Table
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_position
+from barhouse.operators.sizing import listed_keys
 from barhouse.workspace import checkpointed
 
 SMALLEST_FILE_BYTES = 256 << 20
@@ -23,11 +24,16 @@ _FILE_COLUMNS = "path string NOT NULL, modificationTime timestamp NOT NULL, leng
 log = logging.getLogger(__name__)
 
 
-def partition_sizes(table: Table) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` in each partition, as of now. No file is opened."""
-    layout = table.layout
+def partition_sizes(table: Table, near: DataFrame | None = None) -> DataFrame:
+    """The number of data ``files`` and their ``bytes`` in each partition, as of now. No file is opened.
+
+    Given some stored partitions as ``near``, the listing may leave out the others.
+    """
+    layout, leading = table.layout, table.layout.partition_by[0]
+    values = None if near is None else listed_keys(near, [leading])
+    pattern = table.pattern(values and {leading: [value for (value,) in values]})
     partitions = ", ".join(f"{name} {layout.columns[name]}" for name in layout.partition_by)
-    files = table.spark.read.load(table.location, "binaryFile", f"{_FILE_COLUMNS}, {partitions}")
+    files = table.spark.read.load(pattern, "binaryFile", f"{_FILE_COLUMNS}, {partitions}", basePath=table.location)
     sizes = files.groupBy(*layout.partition_by).agg(F.expr("count(*) AS files"), F.expr("sum(length) AS bytes"))
     return checkpointed(sizes)
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY, MEASURES, vwap
@@ -12,6 +12,12 @@ from barhouse.functions.times import minute_key, month_key, year_key
 from barhouse.sources.deliveries import DAILY_FILES, INDEX_FILES, MINUTE_FILES
 from barhouse.sources.tables import SCHEMAS
 
+# The columns that say where a row came from, not what it is.
+LINEAGE_COLUMNS = (
+    *("source", "ingested_at", "seq", "reply_id", "path", "file_id", "feed", "feeds"),
+    *("load_id", "changed_in", "replaced", "sightings", "support", "overruled"),
+)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -20,7 +26,8 @@ class Layout:
     ``schema`` lists all columns, partition columns included. Files are sorted by ``key``, which is unique
     within a partition unless the table is only appended to. ``derived`` gives the columns that are
     computed from the others on every write. If ``folder`` already holds a table that is partitioned in
-    another way, the table lives in ``spare_folder``.
+    another way, the table lives in ``spare_folder``. Where the table is built from rows that share keys, the
+    greatest in ``newest_by`` wins.
     """
 
     folder: str
@@ -31,6 +38,7 @@ class Layout:
     file_format: str = "parquet"
     rows_per_file: int = 5_000_000
     spare_folder: str | None = None
+    newest_by: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -49,6 +57,22 @@ class Layout:
         """A row's partition as text, like ``trade_date=2024-01-02/exchange=SZ``."""
         return F.expr(" || '/' || ".join(f"'{name}=' || {name}" for name in self.partition_by))
 
+    def partition_values(self) -> dict[str, Column]:
+        """The partition columns, read back from a ``partition_key`` that ``partition_folder`` made."""
+        levels = (f"{name}=({'.*' if name == 'exchange' else '[^/]*'})" for name in self.partition_by)
+        pattern = "(?s)^" + "/".join(levels)
+        return {
+            name: F.regexp_extract("partition_key", pattern, group).try_cast(self.columns[name])
+            for group, name in enumerate(self.partition_by, 1)
+        }
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns and types: missing columns null, others dropped."""
+        given = set(rows.columns)
+        return rows.selectExpr(
+            *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        )
+
 
 def doubles(*names: str) -> str:
     """Schema text for columns of doubles."""
@@ -107,12 +131,13 @@ INDEX_BARS = Layout(
 MINUTE_FEEDS = ("archive", "reply", "staged")
 
 # Minute bars merged from replies and the staged feed. `feed` names the input of the stored bar, and `feeds`
-# has a bit, by position in MINUTE_FEEDS, for each input that ever brought its key.
+# has a bit, by position in MINUTE_FEEDS, for each input that ever brought its key. `changed_in` is the
+# logged load that added the bar or last changed one of its finite measures.
 MINUTE_BARS = Layout(
     "curated/minute_bars_1m",
     f"""symbol string, time timestamp_ntz, bar_minute_key string, {doubles(*MEASURES, "vwap")},
         trade_count bigint, source string, ingested_at timestamp_ntz, seq bigint, reply_id bigint,
-        feed string, feeds int, trade_date date, exchange string""",
+        feed string, feeds int, changed_in int, trade_date date, exchange string""",
     BAR_KEY,
     _DAILY,
     lambda: _by_day() | {"bar_minute_key": minute_key("time"), "vwap": vwap()},
@@ -120,12 +145,13 @@ MINUTE_BARS = Layout(
     spare_folder="curated/minute_bars_1m_merged",
 )
 
+_IMPORTED_BAR = f"symbol string, time timestamp_ntz, {doubles(*MINUTE_FILES.measures)}, path string, file_id bigint"
+
 # Minute bars from archives. Each archive has folders of its own, so that it can be replaced alone. In a lake
 # with both kinds of minute bars, the kind that came second has its spare folder.
 ARCHIVED_MINUTE_BARS = Layout(
     MINUTE_BARS.folder,
-    f"""symbol string, time timestamp_ntz, {doubles(*MINUTE_FILES.measures)}, path string, file_id bigint,
-        trade_date date, exchange string, source string""",
+    f"{_IMPORTED_BAR}, trade_date date, exchange string, source string",
     BAR_KEY,
     (*_DAILY, "source"),
     _by_day,
@@ -133,12 +159,27 @@ ARCHIVED_MINUTE_BARS = Layout(
     spare_folder="curated/minute_bars_1m_archived",
 )
 
-BAR_LAYOUTS = (DAILY_BARS, INDEX_BARS, MINUTE_BARS, ARCHIVED_MINUTE_BARS)
+# The bars of all archives folded together: one per symbol and time, from the latest delivery that holds it.
+MINUTE_HISTORY = Layout(
+    "curated/minute_history",
+    f"{_IMPORTED_BAR}, trade_date date, exchange string",
+    BAR_KEY,
+    _DAILY,
+    _by_day,
+    rows_per_file=_MINUTE_ROWS_PER_FILE,
+    newest_by=("file_id", "path"),
+)
+
+# The tables whose loads enter the ingestion log.
+BAR_LAYOUTS = (DAILY_BARS, INDEX_BARS, MINUTE_BARS, ARCHIVED_MINUTE_BARS, MINUTE_HISTORY)
+BAR_TABLE_NAMES = sorted({layout.name for layout in BAR_LAYOUTS})
+
+RESAMPLED_WIDTHS = (5, 15)
 
 
 def resampled_minute_bars(minutes: int) -> Layout:
-    """The table of bars that are ``minutes`` wide."""
-    schema = f"""symbol string, time timestamp_ntz, {doubles(*MEASURES)}, bar_count bigint,
+    """The table of bars that are ``minutes`` wide. A bar's ``changed_in`` is the greatest among its minutes."""
+    schema = f"""symbol string, time timestamp_ntz, {doubles(*MEASURES)}, bar_count bigint, changed_in int,
         trade_date date, exchange string"""
     folder = f"curated/minute_bars_{minutes}m"
     return replace(MINUTE_BARS, folder=folder, schema=schema, derived=_by_day, spare_folder=None)
@@ -174,6 +215,15 @@ RAW_REPLIES = Layout(
     file_format="json",
 )
 
+# The replies that the raw layer holds. It lies within that layer, under a name that readers of the payloads pass over.
+RAW_INDEX = Layout(
+    "_index/replies",
+    "reply_id bigint, fetched_at timestamp_ntz, trade_date date, month date",
+    ("reply_id",),
+    ("month",),
+    lambda: {"month": F.expr("trunc(trade_date, 'MONTH')")},
+)
+
 _LINE = f"symbol string, time string, {doubles(*MEASURES, 'settle', 'open_interest')}, source string"
 
 DAILY_LINES = Layout(
@@ -203,16 +253,42 @@ INSTRUMENTS = Layout(
     by_market,
 )
 
-# Only appended to. `digest` stands for what a load brought, so that a rerun can tell that it is logged.
+# Only appended to. Of a partition's keys, a load brought `row_count`, added `new_rows`, gave other values to
+# `replaced_rows` and took away `removed_rows`, which left `stored_rows`. `changed` also covers bars of which only
+# the lineage differs. `digest` stands for the partition's content afterwards, or else tells an entry from others.
+# An entry taken over from another loader keeps a table name that this lake does not know in `foreign_table`.
 INGESTION_LOG = Layout(
     "meta/ingestion_log",
     """load_no int, digest bigint, table_name string, partition_key string, source string, row_count bigint,
-       new_rows bigint, min_time timestamp_ntz, max_time timestamp_ntz, watermark timestamp_ntz, status string,
-       error_message string, ingested_at timestamp_ntz""",
+       new_rows bigint, replaced_rows bigint, removed_rows bigint, stored_rows bigint, changed boolean, files bigint,
+       min_time timestamp_ntz, max_time timestamp_ntz, watermark timestamp_ntz, status string, error_message string,
+       ingested_at timestamp_ntz, foreign_table string""",
     ("digest", "partition_key", "source"),
     ("table_name",),
 )
 
+# The entries that each table's latest load wrote down before it touched any data.
+LOAD_INTENTS = replace(
+    INGESTION_LOG, folder="meta/ingestion/intents", schema=f"{INGESTION_LOG.schema}, old_digest bigint"
+)
+
+# Every request for bars that a run of a job sent to the live service. `outcome` is `answered` or the kind of failure.
+SENT_REQUESTS = Layout(
+    "meta/ingestion/sent_requests",
+    """request_key string, start_date date, end_date date, batch_no int, reply_id bigint, fetched_at timestamp_ntz,
+       status int, outcome string, error_message string, job string, run_no int""",
+    ("reply_id",),
+    ("job", "run_no"),
+)
+
+# Staged minute rows that wait for the close of their day, in the stream's batches.
+HELD_MINUTES = Layout(
+    "staging/held_minutes",
+    f"{SCHEMAS['minute_feed']}, trade_date date, batch_no bigint",
+    BAR_KEY,
+    ("trade_date", "batch_no"),
+)
+
 WATERMARKS = Layout(
     "meta/watermark",
     "dataset string, symbol string, last_time timestamp_ntz, updated_at timestamp_ntz, days_behind int",
@@ -234,6 +310,15 @@ ARCHIVE_PARTITIONS = Layout(
 )
 VACATED_PARTITIONS = replace(ARCHIVE_PARTITIONS, folder="meta/ingestion/vacated_partitions")
 
+UNHEALTHY_PARTITIONS = Layout(
+    "meta/errors/unhealthy_partitions",
+    """table_name string, partition_key string, stored_keys bigint, logged_keys bigint, ok_entries bigint,
+       other_entries bigint, difference bigint, health string, audited_at timestamp_ntz, audit_date date""",
+    ("audited_at", "table_name", "partition_key"),
+    ("audit_date",),
+    lambda: {"audit_date": F.expr("date(audited_at)")},
+)
+
 UNMIGRATED_ROWS = Layout(
     "meta/errors/unmigrated_rows",
     "file string, row_no bigint, folder string, symbol string, time_text string, reason string",

@@ -6,38 +6,48 @@ Where imported archives overlap, a reader gets the bar of the latest delivery.
 """
 
 import calendar
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.bars import BAR_KEY, MEASURES
+from barhouse.functions.bars import MEASURES
 from barhouse.functions.symbols import exchanges_named
 from barhouse.functions.text import is_one_of
 from barhouse.functions.times import EXCHANGE_ZONE
-from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, MINUTE_BARS, MINUTE_FEEDS
+from barhouse.lake.history import history_cursor, unfolded_partitions
+from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, MINUTE_BARS, MINUTE_FEEDS, MINUTE_HISTORY
 from barhouse.lake.table import Lake, Table
 from barhouse.operators.latest import latest_per_key
+from barhouse.operators.sizing import exclude, restrict_to
+from barhouse.workspace import checkpointed_with_totals
 
 Names = Sequence[str] | None
 
-# For a longer range, Spark's parallel listing of the whole table beats looking up each day.
-_MAX_LISTED_DAYS = 100
+# Beyond this many folders, Spark's parallel listing of each in full beats looking up its exchanges one by one.
+_MAX_SEARCHED_FOLDERS = 100
 
 
 def _bars_of(table: Table, symbols: Names, exchanges: Names, **near: Names) -> DataFrame:
     if symbols is not None:
         named = exchanges_named(symbols)
         exchanges = sorted(named if exchanges is None else named.intersection(exchanges))
-    bars = table.read(near | {"exchange": exchanges})
-    bars = bars.where("symbol IS NOT NULL" if symbols is None else is_one_of("symbol", symbols))
+    is_wide = len(near.get("trade_date") or ()) > _MAX_SEARCHED_FOLDERS
+    bars = table.read(near if is_wide else near | {"exchange": exchanges})
+    if symbols is not None:
+        bars = bars.where(is_one_of("symbol", symbols))
     if exchanges is not None:
         bars = bars.where(is_one_of("exchange", exchanges))
-    if table.layout is ARCHIVED_MINUTE_BARS:
-        # With the date in the key, Spark still moves filters on it down to the scan.
-        bars = latest_per_key(bars, ["trade_date", *BAR_KEY], ["file_id", "path"])
-    return bars
+    return _one_per_key(table, bars)
+
+
+def _one_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    bars = rows.where("symbol IS NOT NULL")
+    if table.layout is not ARCHIVED_MINUTE_BARS:
+        return bars
+    # With the partition in the key, Spark still moves filters on it down to the scan.
+    return latest_per_key(bars, MINUTE_HISTORY.sort_order, MINUTE_HISTORY.newest_by)
 
 
 def _years(start: date, end: date) -> list[str]:
@@ -61,10 +71,12 @@ def read_month(table: Table, year: int, month: int, exchanges: Names = None) ->
 def read_minutes(
     table: Table, start: datetime, end: datetime, symbols: Names = None, exchanges: Names = None
 ) -> DataFrame:
-    """The bars of a minute table from ``start`` through ``end``. Bounds without a zone are exchange-local."""
+    """The bars of a minute table from ``start`` through ``end``. Bounds without a zone are exchange-local.
+
+    However long the range is, only the folders of its own dates are listed.
+    """
     start, end = (t.astimezone(EXCHANGE_ZONE).replace(tzinfo=None) if t.tzinfo else t for t in (start, end))
-    days = range(start.toordinal(), end.toordinal() + 1)
-    listed = [str(date.fromordinal(day)) for day in days] if len(days) <= _MAX_LISTED_DAYS else None
+    listed = [day for day in table.leading_values() if str(start.date()) <= day <= str(end.date())]
     return _bars_of(table, symbols, exchanges, trade_date=listed).where(
         f"""trade_date BETWEEN DATE '{start.date()}' AND DATE '{end.date()}'
             AND time BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"""
@@ -78,18 +90,45 @@ def read_all_minutes(
 
     Replayed and published bars correct the imported history, and the later load wins between those two. ``feed``
     names the winner's input, ``origin`` is its archive, vendor or source, and ``feed_count`` counts the inputs
-    that brought the key.
+    that brought the key. Imported bars come from the history's large files, except where a fold is still due.
     """
-    key = ["trade_date", "exchange", *BAR_KEY]
-    tables = {layout: lake.table(layout) for layout in (ARCHIVED_MINUTE_BARS, MINUTE_BARS)}
-    archived, merged = (read_minutes(table, start, end, symbols) for table in tables.values())
-    bars = merged.selectExpr(*key, *MEASURES, "feed", "source AS origin", "feeds", "1 AS trust").union(
-        archived.selectExpr(*key, *MEASURES, f"'{MINUTE_FEEDS[0]}'", "path", "1", "0")
-    )
-    if all(table.exists() for table in tables.values()):
-        bars = latest_per_key(bars, key, ["trust"], F.expr("bit_or(feeds) AS seen")).withColumn("feeds", F.col("seen"))
+    return _all_minutes(lake, lambda table: read_minutes(table, start, end, symbols)).drop("changed_in")
+
+
+def read_minute_partitions(lake: Lake, partitions: DataFrame | None) -> DataFrame:
+    """``read_all_minutes`` for some pairs of trade_date and exchange, or for all, with each bar's ``changed_in``."""
+
+    def read(table: Table) -> DataFrame:
+        return _one_per_key(table, table.read() if partitions is None else table.read_within(partitions))
+
+    return _all_minutes(lake, read)
+
+
+def _all_minutes(lake: Lake, read: Callable[[Table], DataFrame]) -> DataFrame:
+    key, merged = MINUTE_BARS.sort_order, lake.table(MINUTE_BARS)
+    bars = read(merged).selectExpr(*key, *MEASURES, "feed", "source AS origin", "feeds", "changed_in", "1 AS trust")
+    if lake.table(ARCHIVED_MINUTE_BARS).exists():
+        imported = _imported_minutes(lake, read)
+        bars = bars.union(imported.selectExpr(*key, *MEASURES, f"'{MINUTE_FEEDS[0]}'", "path", "1", "NULL", "0"))
+        if merged.exists():
+            bars = latest_per_key(bars, key, ["trust"], F.expr("bit_or(feeds) AS seen"))
+            bars = bars.withColumn("feeds", F.col("seen"))
     place = ("symbol", "exchange", "time", "trade_date")
-    return bars.selectExpr(*place, *MEASURES, "feed", "origin", "bit_count(feeds) AS feed_count")
+    return bars.selectExpr(*place, *MEASURES, "feed", "origin", "bit_count(feeds) AS feed_count", "changed_in")
+
+
+def _imported_minutes(lake: Lake, read: Callable[[Table], DataFrame]) -> DataFrame:
+    cursor, archives = history_cursor(lake), lake.table(ARCHIVED_MINUTE_BARS)
+    if cursor.position is None:
+        return read(archives)
+    folded = read(lake.table(MINUTE_HISTORY))
+    if cursor.is_current:
+        return folded
+    stale, totals = checkpointed_with_totals(unfolded_partitions(cursor), "count(*) AS count")
+    if not totals["count"]:
+        return folded
+    recent = restrict_to(read(archives), stale, stale.columns).select(folded.columns)
+    return exclude(folded, stale, stale.columns).union(recent)
 
 
 def read_trade_day(table: Table, day: date, exchanges: Names = None) -> DataFrame:

@@ -5,21 +5,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.lake.layouts import RAW_REPLIES
+from barhouse.lake.layouts import RAW_INDEX, RAW_REPLIES
+from barhouse.lake.state import StateFile
 from barhouse.lake.table import Table
-from barhouse.operators.sizing import restrict_to
 from barhouse.sources.market_bars import DAILY, ONE_MINUTE, of_period
 from barhouse.sources.replies import with_failure
+from barhouse.workspace import checkpointed
 
 # The folder name of each period. Other periods are filed under their own name.
 RAW_TYPES = {DAILY: "daily", ONE_MINUTE: "minute"}
 
+# Different recordings may use the same ids.
+_IDENTITY = ["reply_id", "fetched_at"]
+
 
 class RawReplies:
-    """JSON lines, one per reply, partitioned by vendor, type and the last date that was asked for."""
+    """JSON lines, one per reply, partitioned by vendor, type and the last date that was asked for.
+
+    A slim Parquet index lists the saved replies, so that landing more of them opens no payload.
+    """
 
     def __init__(self, spark: SparkSession, raw_root: str):
         self.table = Table(spark, raw_root, RAW_REPLIES)
+        self._index = Table(spark, f"{raw_root}/{RAW_INDEX.folder}", RAW_INDEX)
+        self._index_state = StateFile(spark, f"{self._index.location}.state")
 
     def land(self, replies: DataFrame) -> None:
         """Save the good bar replies that are not saved yet. A body without content is saved as JSON null.
@@ -28,13 +37,22 @@ class RawReplies:
         """
         fresh = replies.selectExpr("*", "period AS type", "end_date AS trade_date")
         if self.table.exists():
-            # Different recordings may use the same ids.
-            saved = restrict_to(self.table.read(), fresh, ["trade_date"])
-            fresh = fresh.join(saved, ["reply_id", "fetched_at"], "left_anti")
+            self._complete_index()
+            saved = self._index.read_within(self._index.conform(fresh))
+            fresh = fresh.join(saved, _IDENTITY, "left_anti")
         if "failure" not in fresh.columns:
             fresh = with_failure(fresh, [name for name in fresh.columns if name in (*RAW_REPLIES.columns, "body")])
         good = fresh.where("failure IS NULL").replace(RAW_TYPES, subset="type")
-        self.table.append(good.selectExpr("*", r"IF(body RLIKE r'(?U)\S', body, 'null') AS payload"))
+        good = checkpointed(good.selectExpr("* EXCEPT (body)", r"IF(body RLIKE r'(?U)\S', body, 'null') AS payload"))
+        self._index_state.write(is_complete=False)
+        self.table.append(good)
+        self._index.append(good)
+        self._index_state.write(is_complete=True)
+
+    def _complete_index(self) -> None:
+        """Index the payloads that a landing saved just before it died, or that were saved without an index."""
+        if not self._index_state.read().get("is_complete"):
+            self._index.append(self.table.read().join(self._index.read(), _IDENTITY, "left_anti"))
 
     def stream(self, period: str, files_per_batch: int | None = None) -> DataFrame:
         """The payloads of one period as a stream of replies, from the first that was saved on."""

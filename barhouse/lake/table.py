@@ -4,22 +4,29 @@ Files are never changed in place. A write stages whole partitions and then swaps
 dynamic partition overwrite, and leaves all other partitions alone. A table takes one writer at a time.
 """
 
+import io
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barhouse import storage
 from barhouse.errors import LayoutError, require_positive
-from barhouse.lake.distribution import Written, distribute, measure, partition_counts
+from barhouse.lake.comparison import Role, compare, with_role
+from barhouse.lake.distribution import WriteSize, Written, distribute, measure, partition_counts
 from barhouse.lake.layouts import BAR_LAYOUTS, Layout
 from barhouse.lake.recovery import finish_interrupted_swaps
 from barhouse.operators.latest import top_per_key
 from barhouse.operators.sizing import is_listed, listed_keys, restrict_to, semi_join
-from barhouse.workspace import cached, checkpointed, fresh_location
+from barhouse.workspace import cached, checkpointed, checkpointed_with_totals, fresh_location
+
+Near = Mapping[str, Iterable[str] | None]
 
 ROW_GROUP_ROWS = 131_072
 
@@ -62,16 +69,26 @@ class Table:
         if (found := self.stored_partitioning()) not in ((), self.layout.partition_by):
             raise LayoutError(f"{self.location} is partitioned by {found}, not by {self.layout.partition_by}")
 
-    def read(self, near: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+    def leading_values(self) -> list[str]:
+        """The stored values of the first partition column, as text. Only the table's own folder is listed."""
+        prefix = f"{self.layout.partition_by[0]}="
+        names = storage.names_in(self.spark, self.location)
+        return sorted(unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def pattern(self, near: Near | None = None) -> str:
+        """A glob for the folders that can hold the given values of partition columns. It may match further ones."""
+        levels = (_folder_pattern(name, (near or {}).get(name)) for name in self.layout.partition_by)
+        return re.sub(r"(/\w+=\*)+$", "", "/".join([self.location, *levels]))
+
+    def read(self, near: Near | None = None) -> DataFrame:
         """The stored rows, if any. The layout's schema keeps ``month=03`` from being read as a number.
 
         ``near`` gives values of partition columns, and spares Spark from listing the folders of other
         values. It may let further rows through, so it does not replace a filter.
         """
-        levels = (_folder_pattern(name, (near or {}).get(name)) for name in self.layout.partition_by)
-        pattern = re.sub(r"(/\w+=\*)+$", "", "/".join([self.location, *levels]))
+        pattern = self.pattern(near)
         if not self.exists() or not storage.any_matching(self.spark, pattern):
-            return self.conform(self.spark.range(0)).limit(0)
+            return self.layout.typed(self.spark.range(0)).limit(0)
         self.check_layout()
         options = _FORMAT_OPTIONS[self.layout.file_format] | {"basePath": self.location}
         stored = self.spark.read.load(pattern, self.layout.file_format, self.layout.schema, **options)
@@ -84,8 +101,12 @@ class Table:
         return self.spark.readStream.load(self.location, self.layout.file_format, self.layout.schema, **options)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` name, or name the start of, ready to be rewritten."""
+        """``read_within`` for the table's writer, who must not miss a partition that a crash left staged."""
         self.recover()
+        return self.read_within(rows)
+
+    def read_within(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` name, or name the start of."""
         partition = [name for name in self.layout.partition_by if name in rows.columns]
         touched = listed_keys(rows, partition) if self.exists() else []
         if touched is None:
@@ -98,14 +119,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's schema: missing columns null, derived ones computed, others dropped."""
-        given = set(rows.columns)
-        typed = rows.selectExpr(
-            *(
-                f"CAST({name if name in given else 'NULL'} AS {data_type}) AS {name}"
-                for name, data_type in self.layout.columns.items()
-            )
-        )
-        return typed.withColumns(dict(self.layout.derived()))
+        return self.layout.typed(rows).withColumns(dict(self.layout.derived()))
 
     def overwrite(self, rows: DataFrame, *, part_size: int | None = None, cache: bool = True) -> Written:
         """Replace the partitions that ``rows`` fall in.
@@ -130,41 +144,80 @@ class Table:
         counts: DataFrame | None = None,
         carried: Mapping[str, str] | None = None,
     ) -> Written:
-        """Upsert ``rows``, rewriting only the partitions that they fall in.
+        """Upsert ``rows``, rewriting only the partitions in which that changes a row.
 
         Of a key's rows, new and stored, the greatest in ``newest_by`` wins whole, and a new one wins a tie.
-        Without ``newest_by``, ``rows`` must hold each key once. Merging the same rows again changes nothing.
+        Without ``newest_by``, ``rows`` must hold each key once. Merging rows that are stored or superseded
+        already rewrites no file.
 
-        ``counts`` are the rows' ``partition_counts``, if the caller has them at hand. ``carried`` gives SQL for
-        columns that take something over from stored rows. It may use ``_new``, and ``{key}`` for the window of
-        a key's rows.
+        ``counts`` are the rows' ``partition_counts``, if the caller has them at hand. For ``carried``, see ``compare``.
         """
         with (cached if cache else nullcontext)(self.conform(rows)) as rows:
             self.recover()
-            has_rows, candidates = self.exists(), rows.selectExpr("*", "true AS _new")
-            if counts is None:
-                counts = partition_counts(rows, self.layout)
-                counts = checkpointed(counts) if has_rows else counts
-            if has_rows:
-                stored = self.read_partitions_of(counts)
-                size = measure(counts, partition_counts(stored, self.layout))
-                candidates = candidates.union(stored.selectExpr("*", "false AS _new"))
-            else:
-                size, carried = measure(counts), None
-            if size.rows:
-                # The writer's own shuffle brings a key's rows together, so stored rows move only once.
-                dealt = distribute(candidates, self.layout, size)
-                winners = self._winners(dealt, newest_by, carried or {}) if has_rows or newest_by else dealt
-                self.write(winners.drop("_new"), "overwrite")
+            if self.exists():
+                with self.revision(rows, newest_by, carried, counts) as (compared, size):
+                    if size.rows:
+                        self.write_revision(compared, compared.where("_change IS NOT NULL"))
+            elif (size := measure(partition_counts(rows, self.layout) if counts is None else counts)).rows:
+                dealt = distribute(rows, self.layout, size)
+                if newest_by:
+                    order = [f"{name} DESC" for name in newest_by]
+                    dealt = top_per_key(dealt, self.layout.sort_order, order, 1, "_place").drop("_place")
+                self.write(dealt, "overwrite")
             return size.new
 
-    def _winners(self, rows: DataFrame, newest_by: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
-        key, precedence = self.layout.sort_order, [f"{name} DESC" for name in (*newest_by, "_new")]
-        window = f"""(PARTITION BY {", ".join(key)} ORDER BY {", ".join(precedence)}
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-        if carried:
-            rows = rows.withColumns({name: F.expr(value.format(key=window)) for name, value in carried.items()})
-        return top_per_key(rows, key, precedence, 1, "_place").drop("_place")
+    @contextmanager
+    def revision(
+        self,
+        rows: DataFrame,
+        newest_by: Sequence[str],
+        carried: Mapping[str, str] | None,
+        counts: DataFrame | None,
+        siblings: Sequence["Table"] = (),
+    ) -> Iterator[tuple[DataFrame, WriteSize]]:
+        """``compare`` conformed rows with the partitions that they fall in, and keep the result for the block.
+
+        It is dealt out as the write needs it, so stored rows are shuffled only once.
+        """
+        counts = checkpointed(partition_counts(rows, self.layout)) if counts is None else counts
+        candidates, stored_counts = [with_role(rows, Role.NEW)], None
+        if has_rows := self.exists():
+            stored = self.read_within(counts)
+            candidates.append(with_role(stored, Role.STORED))
+            stored_counts = partition_counts(stored, self.layout)
+        candidates += [sibling.keys_elsewhere(counts, self.layout) for sibling in siblings]
+        size, together = measure(counts, stored_counts), reduce(DataFrame.union, candidates)
+        dealt = distribute(together, self.layout, size) if size.rows else together
+        with cached(compare(dealt, self.layout, newest_by, carried if has_rows else None)) as compared:
+            yield compared, size
+
+    def write_revision(self, compared: DataFrame, partitions: DataFrame | None = None) -> None:
+        """Store the outcome of a ``revision``, or only its share in some ``partitions``."""
+        rows = compared.where("_held").selectExpr(*self.layout.columns)
+        self.write(rows if partitions is None else restrict_to(rows, partitions, self.layout.partition_by), "overwrite")
+
+    def keys_elsewhere(self, partitions: DataFrame, layout: Layout) -> DataFrame:
+        """This table's keys in some partitions, as candidates for a load of another table of the same name."""
+        keys = self.read_partitions_of(partitions).select(*layout.sort_order).dropna()
+        return with_role(layout.typed(keys), Role.ELSEWHERE)
+
+    def vacate(self, partitions: DataFrame) -> None:
+        """Make some partitions hold no row. Their folders stay, each with one Parquet file without rows."""
+        partitions, totals = checkpointed_with_totals(partitions, "count(*) AS count")
+        if totals["count"]:
+            self.write(self.layout.typed(partitions), "overwrite")
+            self.blank_markers(partitions)
+
+    def blank_markers(self, partitions: DataFrame) -> None:
+        """Empty the marker files that have just been written to some partitions.
+
+        Spark replaces a partition only if it has a row to put there, so a row without a key stands in for the moment.
+        """
+        markers = self.read_within(partitions).where(f"{self.layout.key[0]} IS NULL")
+        no_rows = io.BytesIO()
+        pq.write_table(to_arrow_schema(markers.drop(*self.layout.partition_by).schema).empty_table(), no_rows)
+        for (file,) in checkpointed(markers.selectExpr("input_file_name()").distinct()).toLocalIterator():
+            storage.write_bytes(self.spark, unquote(file), no_rows.getvalue())
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, in one pass. Adaptive execution splits partitions that are too large."""
@@ -214,6 +267,11 @@ class Lake:
             return Table(self.spark, self.location(layout.spare_folder), layout)
         return table
 
+    def bar_table(self, name: str, partition_by: tuple[str, ...]) -> Table:
+        """The bar table of a name that is partitioned in a given way."""
+        (layout,) = (layout for layout in BAR_LAYOUTS if (layout.name, layout.partition_by) == (name, partition_by))
+        return self.table(layout)
+
     def tables_named(self, name: str) -> list[Table]:
         """The stored bar tables of a name. Minute bars may have two: the merged one and the archived one."""
         tables = (self.table(layout) for layout in BAR_LAYOUTS if layout.name == name)

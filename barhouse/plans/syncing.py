@@ -23,8 +23,10 @@ SYNCED_COLUMNS = ("symbol", "exchange", "time", *MEASURES, "settle", "open_inter
 _MONTHS_PER_COMMIT = 12
 
 
-def _recorded_service(spark: SparkSession, data_dir: str, replies: str = "market_replies") -> RecordedService:
-    return RecordedService(read_table(spark, data_dir, replies), read_table(spark, data_dir, "sector_replies"))
+def _recorded_service(
+    spark: SparkSession, data_dir: str, replies: str = "market_replies", only_asked: bool = False
+) -> RecordedService:
+    return RecordedService(*(read_table(spark, data_dir, name) for name in (replies, "sector_replies")), only_asked)
 
 
 def sync_daily(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-03-27") -> DataFrame:
@@ -169,7 +171,8 @@ def backfill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.empty(spark)
     feed_merge.publish_feed(read_table(spark, data_dir, "daily_feed"), lake, DAILY_BARS)
     derived_tables.upsert_instruments(read_table(spark, data_dir, "instruments"), lake)
-    days = backfill.backfill_daily(spark, _recorded_service(spark, data_dir, "backfill_replies"), lake.root).days
+    service = _recorded_service(spark, data_dir, "backfill_replies", only_asked=True)
+    days = backfill.backfill_daily(spark, service, lake.root).days
     added = lake.table(DAILY_BARS).read().where("reply_id IS NOT NULL").select(*BAR_KEY, "reply_id", *MEASURES)
     return days.join(added, list(BAR_KEY), "left")
 

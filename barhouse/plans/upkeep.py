@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY, MEASURES, PRICES
 from barhouse.jobs import feed_merge, lake_build, minute_import, replay, reply_loads, vendor_resolution
-from barhouse.lake import bookkeeping, compaction, queries
+from barhouse.lake import bookkeeping, compaction, history, queries
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE
 from barhouse.lake.layouts import DAILY_BARS, INGESTION_LOG, MINUTE_BARS, UNMAPPED_SYMBOLS, WATERMARKS
 from barhouse.lake.table import Lake
@@ -59,8 +59,8 @@ def consolidate_minute_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     raw.land(market_bars.of_period(read_table(spark, data_dir, "market_replies"), market_bars.ONE_MINUTE))
     replay.replay_minutes(spark, raw.table.location, lake.root)
     feed_merge.publish_feed(read_table(spark, data_dir, "minute_feed"), lake, MINUTE_BARS)
-    for table in lake.tables_named(MINUTE_BARS.name):
-        compaction.compact(table)
+    history.fold_history(lake)
+    compaction.compact(lake.table(MINUTE_BARS))
     return queries.read_all_minutes(lake)
 
 

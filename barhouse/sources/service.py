@@ -3,19 +3,23 @@
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from http.client import HTTPException
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barhouse.errors import ServiceError
 from barhouse.functions.times import EXCHANGE_ZONE, day_key
+from barhouse.operators.lookup import join_lookup
+from barhouse.operators.sizing import semi_join
 from barhouse.sources.payloads import parse_body
+from barhouse.task_files import new_flag
 from barhouse.workspace import checkpointed
 
 DEFAULT_CONCURRENCY = 8
@@ -27,6 +31,11 @@ MARKET_PATH = "/api/v1/data/market"
 SECTOR_PATH = "/api/v1/data/sector"
 SECTOR_LIST_PATH = "/api/v1/data/sectors"
 
+_OUTCOME = pa.schema(
+    {"_micros": pa.int64(), "fetched_at": pa.timestamp("us"), "status": pa.int32()}
+    | dict.fromkeys(("body", "failure", "error_message"), pa.string())
+)
+
 Transport = Callable[[urllib.request.Request, float], tuple[int, bytes]]
 
 
@@ -36,8 +45,12 @@ class MarketService(Protocol):
     It may return more than was asked for, so callers pick what they need from the replies.
     """
 
-    def fetch_bars(self, requests: DataFrame, concurrency: int) -> DataFrame:
-        """Replies to planned bar requests, with their requests' columns and the ``vendor``."""
+    def fetch_bars(self, requests: DataFrame, concurrency: int, stop_at_failure: bool = True) -> DataFrame:
+        """Replies to planned bar requests, with their requests' columns and the ``vendor``.
+
+        With ``stop_at_failure`` a live service raises ``ServiceError`` at its first failed request. Otherwise, and
+        always in a recording, failures are rows like any other.
+        """
 
     def fetch_sectors(self, sectors: DataFrame, concurrency: int) -> DataFrame:
         """Replies that list the members of each ``sector_name``."""
@@ -45,13 +58,24 @@ class MarketService(Protocol):
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Plays back stored replies, for backfills and rehearsals that must not call the vendor."""
+    """Plays back stored replies, for backfills and rehearsals that must not call the vendor.
+
+    With ``only_asked`` it plays just those whose own request shares a symbol and a day with one of the requests.
+    """
 
     market_replies: DataFrame
     sector_replies: DataFrame
-
-    def fetch_bars(self, requests: DataFrame, concurrency: int) -> DataFrame:
-        return self.market_replies
+    only_asked: bool = False
+
+    def fetch_bars(self, requests: DataFrame, concurrency: int, stop_at_failure: bool = True) -> DataFrame:
+        if not self.only_asked:
+            return self.market_replies
+        each_symbol = "period", "explode(stock_codes) AS symbol"
+        asked = requests.selectExpr(*each_symbol, "start_date AS first_day", "end_date AS last_day")
+        covered = self.market_replies.selectExpr(*each_symbol, "start_date", "end_date", "reply_id")
+        shared = join_lookup(covered, asked, ["period", "symbol"])
+        overlapping = shared.where("start_date <= last_day AND end_date >= first_day")
+        return semi_join(self.market_replies, overlapping, ["reply_id"])
 
     def fetch_sectors(self, sectors: DataFrame, concurrency: int) -> DataFrame:
         return self.sector_replies
@@ -66,13 +90,27 @@ def send_over_http(request: urllib.request.Request, timeout: float) -> tuple[int
         return refusal.code, refusal.read()
 
 
+def bar_request_json() -> Column:
+    """The body that is posted for a planned bar request."""
+    dates = [day_key(name).alias(name) for name in ("start_date", "end_date")]
+    return F.to_json(F.struct("stock_codes", *dates, "period", "adjust_type", "fill_data", "disable_download"))
+
+
+def raise_first_failure(sent: DataFrame) -> DataFrame:
+    """Raise ``ServiceError`` for the earliest failure among sent requests, or else return them."""
+    failures = sent.where("failure IS NOT NULL").orderBy("reply_id").select("error_message", "failure", "status")
+    if first := failures.first():
+        raise ServiceError(*first)
+    return sent
+
+
 @dataclass(frozen=True)
 class HttpService:
     """Calls the service from the executors: ``concurrency`` tasks, each sending one request at a time.
 
-    A task stops sending at its first missing answer, bad status or bad JSON. It reports that as a row, since
-    Spark would retry a task that raised, and the fetch then raises ``ServiceError`` with the earliest of them.
-    Replies are checkpointed at once, so only a task whose executor is lost sends a request again.
+    A missing answer, a bad status or bad JSON becomes a row, since Spark would retry a task that raised. To stop at
+    such a failure, its task sets a flag in the shared folder that all tasks check before each request, so only the
+    requests in flight finish. Replies are checkpointed at once, so only a task whose executor is lost sends one again.
     """
 
     base_url: str
@@ -81,18 +119,24 @@ class HttpService:
     vendor: str = "api"
     transport: Transport = send_over_http
 
-    def fetch_bars(self, requests: DataFrame, concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
-        dates = [day_key(name).alias(name) for name in ("start_date", "end_date")]
-        payload = F.struct("stock_codes", *dates, "period", "adjust_type", "fill_data", "disable_download")
-        return self._fetch(MARKET_PATH, requests.withColumn("_payload", F.to_json(payload)), concurrency)
+    def send_bar_requests(self, requests: DataFrame, concurrency: int, stop_at_failure: bool) -> DataFrame:
+        """One row per request that was sent, earlier windows first. Failures have ``failure`` and ``error_message``."""
+        posts = requests.withColumn("_payload", bar_request_json())
+        return self._send(MARKET_PATH, posts, concurrency, ["start_date", "batch_no"], stop_at_failure)
+
+    def fetch_bars(
+        self, requests: DataFrame, concurrency: int = DEFAULT_CONCURRENCY, stop_at_failure: bool = True
+    ) -> DataFrame:
+        sent = self.send_bar_requests(requests, concurrency, stop_at_failure)
+        return raise_first_failure(sent) if stop_at_failure else sent
 
     def fetch_sectors(self, sectors: DataFrame, concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
         requests = sectors.selectExpr("sector_name", "to_json(struct(sector_name)) AS _payload")
-        return self._fetch(SECTOR_PATH, requests, concurrency)
+        return raise_first_failure(self._send(SECTOR_PATH, requests, concurrency))
 
     def fetch_sector_list(self, spark: SparkSession) -> DataFrame:
         """The one reply whose body names the service's sectors."""
-        return self._fetch(SECTOR_LIST_PATH, spark.sql("SELECT string(NULL) AS _payload"), 1)
+        return raise_first_failure(self._send(SECTOR_LIST_PATH, spark.sql("SELECT string(NULL) AS _payload"), 1))
 
     def call(self, path: str, payload: str | None) -> tuple[int, str]:
         """POST a JSON payload, or GET without one, and return the status and body of a good reply."""
@@ -106,46 +150,52 @@ class HttpService:
         try:
             status, content = self.transport(request, self.timeout)
         except (OSError, HTTPException) as error:
-            raise ServiceError(f"no answer from {path}: {error}") from error
+            raise ServiceError(f"no answer from {path}: {error}", "no_response") from error
         body = content.decode(errors="replace")
         if not 200 <= status <= 299:
-            raise ServiceError(f"HTTP {status} from {path}: {body:.200}")
+            raise ServiceError(f"HTTP {status} from {path}: {body:.200}", "http_error", status, body)
         try:
             parse_body(body)
         except ValueError as error:
-            raise ServiceError(f"invalid JSON from {path}: {error}") from error
+            raise ServiceError(f"invalid JSON from {path}: {error}", "bad_json", status, body) from error
         return status, body
 
-    def _fetch(self, path: str, requests: DataFrame, concurrency: int) -> DataFrame:
+    def _outcome(self, path: str, payload: str | None) -> dict:
+        try:
+            (status, body), failure = self.call(path, payload), {}
+        except ServiceError as error:
+            status, body, failure = error.status, error.body, {"failure": error.failure, "error_message": str(error)}
+        now = datetime.now(EXCHANGE_ZONE).replace(tzinfo=None)
+        return {"_micros": time.time_ns() // 1000, "fetched_at": now, "status": status, "body": body} | failure
+
+    def _send(
+        self,
+        path: str,
+        requests: DataFrame,
+        concurrency: int,
+        order: Sequence[str] = ("_payload",),
+        stop_at_failure: bool = True,
+    ) -> DataFrame:
         if not 1 <= concurrency <= MAX_CONCURRENCY:
             raise ValueError(f"concurrency must be between 1 and {MAX_CONCURRENCY}, not {concurrency}")
+        stop = new_flag(requests.sparkSession) if stop_at_failure else None
 
         def send_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index, payload in enumerate(batch["_payload"].to_pylist()):
-                    try:
-                        (status, body), failure = self.call(path, payload), None
-                    except ServiceError as error:
-                        status, body, failure = None, None, str(error)
-                    now = datetime.now(EXCHANGE_ZONE).replace(tzinfo=None)
-                    yield (
-                        batch.take([index])
-                        .append_column("_micros", pa.array([time.time_ns() // 1000]))
-                        .append_column("_failure", pa.array([failure], pa.string()))
-                        .append_column("fetched_at", pa.array([now]))
-                        .append_column("status", pa.array([status], pa.int32()))
-                        .append_column("body", pa.array([body], pa.string()))
-                    )
-                    if failure:
+                    if stop and stop.is_set():
                         return
-
-        added = "_micros bigint, _failure string, fetched_at timestamp_ntz, status int, body string"
-        replies = requests.repartition(concurrency).mapInArrow(send_all, f"{requests.schema.toDDL()}, {added}")
+                    outcome, row = self._outcome(path, payload), batch.take([index])
+                    if stop and "failure" in outcome:
+                        stop.set()
+                    for column in _OUTCOME:
+                        row = row.append_column(column, pa.array([outcome.get(column.name)], column.type))
+                    yield row
+
+        schema = f"{requests.schema.toDDL()}, {from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True).toDDL()}"
+        replies = requests.repartition(concurrency).sortWithinPartitions(*order).mapInArrow(send_all, schema)
         # Arrival time and task number make ids that are unique and keep growing from run to run.
         numbered = replies.withColumns(
             {"reply_id": F.expr(f"_micros * {MAX_CONCURRENCY} + spark_partition_id()"), "vendor": F.lit(self.vendor)}
         )
-        answered = checkpointed(numbered.drop("_payload", "_micros"))
-        if failure := answered.where("_failure IS NOT NULL").selectExpr("min_by(_failure, reply_id)").first()[0]:
-            raise ServiceError(failure)
-        return answered.drop("_failure")
+        return checkpointed(numbered.drop("_payload", "_micros"))

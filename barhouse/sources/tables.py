@@ -25,6 +25,9 @@ SCHEMAS = {
     "sector_replies": f"{_REPLY}, sector_name string",
     "instruments": """seq bigint, symbol string, exchange string, name string, list_date date,
         delist_date date, asset_type string, board string, is_active boolean, updated_at timestamp_ntz""",
+    "load_log": """entry_id bigint, table_name string, partition_key string, source string, row_count int,
+        new_rows int, min_time timestamp_ntz, max_time timestamp_ntz, status string, error_message string,
+        ingested_at timestamp_ntz""",
     "sync_runs": """run_id bigint, start_date string, end_date string, chunk_size int,
         fetch_concurrency int, incremental boolean, watermark_text string""",
 }

@@ -5,24 +5,23 @@ They compare each batch with what the tables hold.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.errors import require_positive
-from barhouse.functions.bars import BAR_KEY
 from barhouse.jobs.feed_merge import publish_feed
 from barhouse.jobs.file_import import archive_failures, quarantine
 from barhouse.jobs.minute_import import minute_records
 from barhouse.jobs.reply_loads import REPLY_COLUMNS, raw_layer, reply_failures, set_failed_replies_aside
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE, ArchiveStore
-from barhouse.lake.bookkeeping import logged_load
+from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS, MINUTE_DELIVERIES, UNPUBLISHED_MINUTES
 from barhouse.lake.state import STREAMED_DAILY_WATERMARK, Watermark
-from barhouse.lake.table import Lake, Table
+from barhouse.lake.table import Lake
 from barhouse.operators.feeds import is_placeable
-from barhouse.operators.latest import latest_per_key
 from barhouse.operators.sizing import restrict_to
 from barhouse.sources import market_bars
 from barhouse.sources.deliveries import MINUTE_FILES, importable
@@ -36,7 +35,8 @@ log = logging.getLogger(__name__)
 def publish_minutes(staged: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Merge staged minute bars into the minute table, where the highest ``seq`` wins however late it comes.
 
-    Rows without a time or an exchange are counted and kept in an error table.
+    Rows without a time or an exchange are counted and kept in an error table. Each batch rewrites the days that it
+    changes, so this suits a run after the close. For one that goes on all day, see ``close_of_day``.
     """
 
     def publish(batch: DataFrame, batch_no: int) -> None:
@@ -60,7 +60,7 @@ def publish_daily_replies(replies: DataFrame, lake: Lake, every: str | None = No
     The last bar in reply order wins, whatever the order of delivery, and ``sightings`` counts the replies
     that held it. Failed replies are set aside.
     """
-    table, kept = lake.table(DAILY_BARS), [name for name in REPLY_COLUMNS if name in replies.columns]
+    kept = [name for name in REPLY_COLUMNS if name in replies.columns]
     watermark = Watermark(lake.spark, lake.location(STREAMED_DAILY_WATERMARK))
 
     def publish(batch: DataFrame, batch_no: int) -> None:
@@ -68,29 +68,23 @@ def publish_daily_replies(replies: DataFrame, lake: Lake, every: str | None = No
             failures = reply_failures(opened) if set_failed_replies_aside(opened, lake) else None
             sent = market_bars.dated_bars(market_bars.bars_of(opened))
             last = market_bars.last_bars(sent, F.expr("count(DISTINCT reply_id) AS sightings"))
-            stamped = market_bars.with_lineage(last).withColumn("load_id", F.lit(f"stream-{batch_no}"))
-            with cached(table.conform(stamped)) as bars, logged_load(lake, DAILY_BARS, "replies", bars, failures):
-                if last_day := bars.selectExpr("max(time)").first()[0]:
-                    _add_sightings(table, bars, f"stream-{batch_no}")
-                    watermark.advance_to(last_day)
+            load_id = f"stream-{batch_no}"
+            bars = market_bars.with_lineage(last).withColumn("load_id", F.lit(load_id))
+            options = {"newest_by": ["reply_id"], "carried": _summed_sightings(load_id)}
+            if last_time := Journal(lake, DAILY_BARS).merge("replies", bars, failures, **options).last_time:
+                watermark.advance_to(datetime.fromisoformat(last_time).date())
 
     daily = market_bars.of_period(replies, market_bars.DAILY)
     return start_stream(daily, lake, "publish_daily_replies", publish, every)
 
 
-def _add_sightings(table: Table, bars: DataFrame, load_id: str) -> None:
-    """Merge bars and add up their sightings. A stored bar that bears this load's id has been counted."""
-    stored = table.read_partitions_of(bars).selectExpr("*", f"load_id <=> '{load_id}' AS counted")
-    merged = latest_per_key(
-        stored.unionByName(bars.selectExpr("*", "false AS counted")),
-        BAR_KEY,
-        ["reply_id"],
-        F.expr("coalesce(max(IF(counted, sightings, NULL)), sum(sightings)) AS total"),
-        F.expr(f"bool_or(load_id = '{load_id}') AS touched"),
-    )
-    table.overwrite(
-        merged.withColumns({"sightings": F.col("total"), "load_id": F.expr(f"IF(touched, '{load_id}', load_id)")})
-    )
+def _summed_sightings(load_id: str) -> dict[str, str]:
+    """What a merge carries to add up sightings. A stored bar that bears this load's id has been counted."""
+    counted = f"max(IF(NOT _new AND load_id = '{load_id}', sightings, NULL)) OVER {{key}}"
+    return {
+        "sightings": f"coalesce({counted}, sum(sightings) OVER {{key}})",
+        "load_id": f"IF(bool_or(_new) OVER {{key}}, '{load_id}', load_id)",
+    }
 
 
 def publish_minute_archives(
@@ -115,8 +109,7 @@ def publish_minute_archives(
             readable = newer.join(records.where("reason = 'archive'"), "file_id", "left_anti")
             with cached(readable.groupBy("path").agg(F.expr("max(file_id) AS file_id"))) as winners:
                 bars = restrict_to(valid_records(records), winners, ["file_id"])
-                with logged_load(lake, MINUTE_BARS, MINUTE_FILES.load_name, bars, failures):
-                    ArchiveStore(lake, part_size).replace(winners, bars)
+                ArchiveStore(lake, part_size).replace(winners, bars, failures)
                 ledger.append(winners.withColumn("batch_no", F.lit(batch_no)))
 
     return start_stream(importable(deliveries, MINUTE_FILES), lake, "publish_minute_archives", publish, every)

@@ -58,6 +58,7 @@ class OddRows(random.Random):
             "instruments": [self._instrument() for _ in range(120)],
             "sync_runs": [self._sync_run(run_id) for run_id in range(-200, 0)],
             "backfill_replies": [self._market_reply() for _ in range(150)],
+            "load_log": [self._log_entry() for _ in range(150)],
         }
 
     def _maybe(self, value):
@@ -223,6 +224,18 @@ class OddRows(random.Random):
             "updated_at": self._maybe(datetime.combine(self.choice(_DAYS), time(self.choice([0, 12])))),
         }
 
+    def _log_entry(self) -> dict:
+        names = ["daily_bars", "minute_bars_1m", "Daily_Bars", " daily_bars", "", "foreign", "主板/" * 99, None]
+        keys = ["exchange=SH/year=2024/month=01", "trade_date=2024-03-10/exchange=SH", "rejected", " ", "", None]
+        return {
+            "entry_id": next(self._ids),
+            "table_name": self.choice(names),
+            "partition_key": self.choice(keys),
+            "new_rows": self.choice([0, 1, -1, 2**31 - 1, None]),
+            "status": self.choice(["ok", "ok", "OK", "ok ", "failed", None]),
+            "ingested_at": datetime(2024, 1, 1),
+        }
+
     def _sync_run(self, run_id: int) -> dict:
         dates = ["2023-12-31", " 20240115\u3000", "2024-02-29", "20240301", "1999-01-31"] * 4
         dates += ["2023-02-29", "2024-1-2", "2024-0102", "18991231", "202401020", "", "２０２４０１０２"]
