@@ -1,5 +1,7 @@
 """The staged tables in the forms that the plans start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +61,10 @@ def in_two_loads(rows: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
     middle = rows.selectExpr(f"string(percentile_approx({arrival}, 0.5, 100))").first()[0]
     is_early = F.col(arrival) <= F.lit(middle).cast(rows.schema[arrival].dataType)
     return rows.where(is_early), rows.where(~is_early)
+
+
+def cut_into_loads(rows: DataFrame, arrival: str, cuts: Sequence) -> list[DataFrame]:
+    """All the rows, as the loads before, between and from some ascending values of a column of arrival."""
+    bounds = (F.lit(str(cut)).cast(rows.schema[arrival].dataType) for cut in cuts)
+    load_no = sum(((F.col(arrival) >= bound).cast("int") for bound in bounds), F.lit(0))
+    return [rows.where(load_no == number) for number in range(len(cuts) + 1)]

@@ -1,15 +1,17 @@
 """The streaming jobs, fed with a staged table.
 
-The table reaches the staging folder in two loads. The job runs after each and stops, so the second run
-has nothing to go on but the checkpoint and the lake.
+Unless a plan says otherwise, the table reaches the staging folder in two loads. The job runs after each and stops, so
+the second run has nothing to go on but the checkpoint and the lake.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barhouse import storage
 from barhouse.functions.bars import MEASURES
 from barhouse.jobs.reply_loads import land_replies
 from barhouse.lake.archive_store import ArchiveStore
@@ -20,7 +22,7 @@ from barhouse.lake.table import Lake
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
 from barhouse.sources.tables import read_table
-from barhouse.streaming import live_views, monitoring, publishing
+from barhouse.streaming import close_of_day, live_views, monitoring, publishing
 from barhouse.streaming.runner import read_staging
 
 StreamJob = Callable[[DataFrame, Lake], StreamingQuery]
@@ -55,6 +57,40 @@ SELECT symbol, exchange, time, time::DATE AS trade_date, strftime(time, '%Y%m%d%
 FROM {sql.MINUTES}"""
 
 
+def stream_close_of_day(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = (datetime(2023, 12, 28, 10, 30), datetime(2024, 1, 4, 13, 45)),
+    cut_off: time = close_of_day.DEFAULT_CUT_OFF,
+) -> DataFrame:
+    """How each day of the minute feed was published by a stream that waits for the close.
+
+    The feed lands in order of arrival, in loads that are cut in mid-session. The stream keeps running through all but
+    the last load. It is then stopped, and resumes from its checkpoint.
+    """
+    lake, feed = Lake.empty(spark), read_table(spark, data_dir, "minute_feed")
+    staging, loads = lake.location("staging/minute_feed"), inputs.cut_into_loads(feed, "ingested_at", cuts)
+
+    def land(number: int) -> None:
+        """A load's files appear together, as a running stream would otherwise take them in any order."""
+        loads[number].write.parquet(draft := lake.location(f"incoming/load-{number}"))
+        storage.move(spark, draft, f"{staging}/load-{number}")
+
+    land(0)
+    staged = read_staging(spark, f"{staging}/*", "minute_feed")
+    running = close_of_day.publish_after_close(staged, lake, "200 milliseconds", cut_off)
+    try:
+        running.processAllAvailable()
+        for number in range(1, len(cuts)):
+            land(number)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    land(len(cuts))
+    close_of_day.publish_after_close(staged, lake, cut_off=cut_off).awaitTermination()
+    return close_of_day.closing_report(feed, lake, cut_off)
+
+
 def stream_daily_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table and its watermark after all the service's replies have landed in the raw layer."""
     lake = Lake.empty(spark)
