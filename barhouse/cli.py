@@ -4,10 +4,12 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.jobs.backfill import backfill_daily
+from barhouse.jobs.derived_tables import refresh_resampled_minutes
 from barhouse.jobs.file_import import import_daily_folder, import_index_folder
 from barhouse.jobs.lake_build import BuildReport, build_lake
 from barhouse.jobs.legacy_migration import migrate_daily_table
@@ -16,19 +18,23 @@ from barhouse.jobs.replay import replay_daily, replay_minutes
 from barhouse.jobs.sync import SyncReport, sync_daily
 from barhouse.jobs.sync_planning import DEFAULT_CHUNK_SIZE
 from barhouse.lake.archive_store import DEFAULT_PART_SIZE
-from barhouse.lake.compaction import compact
-from barhouse.lake.layouts import BAR_LAYOUTS, INGESTION_LOG
+from barhouse.lake.catalog import register_lake
+from barhouse.lake.compaction import compact, partition_sizes
+from barhouse.lake.distribution import Written
+from barhouse.lake.history import fold_history
+from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, BAR_TABLE_NAMES, INGESTION_LOG, MINUTE_HISTORY, RESAMPLED_WIDTHS
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest, parse_day
-from barhouse.lake.table import Lake
+from barhouse.lake.table import Lake, Table
+from barhouse.quality.lake_health import audit_lake
 from barhouse.session import session_builder
 from barhouse.sources.service import DEFAULT_CONCURRENCY, DEFAULT_TIMEOUT_SECONDS, HttpService
 from barhouse.sources.tables import SCHEMAS
+from barhouse.streaming.close_of_day import DEFAULT_CUT_OFF, last_closed_day, publish_after_close
+from barhouse.streaming.runner import read_staging
 
 # The token is read from the environment, so that it stays out of shell histories and process lists.
 TOKEN_VARIABLE = "BARHOUSE_SERVICE_TOKEN"
 
-_BAR_TABLES = sorted({layout.name for layout in BAR_LAYOUTS})
-
 
 def _service(base_url: str, timeout: float) -> HttpService:
     return HttpService(base_url, os.environ.get(TOKEN_VARIABLE), timeout)
@@ -62,7 +68,40 @@ def _compact_table(spark: SparkSession, lake_root: str, table: str) -> dict[str,
     """Rewrite a table's fragmented partitions as few large sorted files, in whichever layouts it is stored."""
     lake = Lake(spark, lake_root)
     tables = [lake.table(INGESTION_LOG)] if table == INGESTION_LOG.name else lake.tables_named(table)
-    return {table.location: _totals(compact(table), "files_before", "files_after") for table in tables}
+    return {table.location: _compacted(lake, table) for table in tables}
+
+
+def _compacted(lake: Lake, table: Table) -> dict[str, int]:
+    """The files that a reader opens before and after. The bars of archives are compacted by folding them."""
+    if table.layout is not ARCHIVED_MINUTE_BARS:
+        return _totals(compact(table), "files_before", "files_after")
+    fold_history(lake)
+    tiers = {"files_before": table, "files_after": lake.table(MINUTE_HISTORY)}
+    return {name: _totals(partition_sizes(tier), "files")["files"] for name, tier in tiers.items() if tier.exists()}
+
+
+def _refresh_bars(spark: SparkSession, lake_root: str, widths: Sequence[int]) -> dict[int, Written]:
+    """Bring the tables of wider bars up to date with the minute bars, rebuilding only the days that changed."""
+    return refresh_resampled_minutes(Lake(spark, lake_root), widths)
+
+
+def _audit(spark: SparkSession, lake_root: str) -> dict[str, int]:
+    """Compare every partition's stored keys with the ingestion log, and count the partitions by their health."""
+    return dict(audit_lake(spark, lake_root).groupBy("health").count().collect())
+
+
+def _run_sql(spark: SparkSession, lake_root: str, statement: str, output_dir: str) -> str:
+    """Answer a SQL query over the lake's tables, which are named like lake.daily_bars, and write it as Parquet."""
+    register_lake(spark, lake_root)
+    spark.sql(statement).write.parquet(output_dir)
+    return output_dir
+
+
+def _publish_days(spark: SparkSession, lake_root: str, staging_dir: str, **options) -> str:
+    """Publish the minute bars that land in a staging folder, each day once after its close."""
+    lake = Lake(spark, lake_root)
+    publish_after_close(read_staging(spark, staging_dir, "minute_feed"), lake, **options).awaitTermination()
+    return f"closed through {last_closed_day(lake)}"
 
 
 def _adopt_manifest(spark: SparkSession, lake_root: str, text_file: str) -> str:
@@ -109,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
                 "--archives-per-commit", type=int, default=DEFAULT_ARCHIVES_PER_COMMIT, help="most redone on a restart"
             )
             importer.add_argument("--manifest-location", help="default: under meta/ in the lake")
+            importer.add_argument("--keep-history", action="store_true", help="fold the changes into large files")
 
     for name, job in (("replay-daily", replay_daily), ("replay-minutes", replay_minutes)):
         replay = command(name, job)
@@ -122,9 +162,20 @@ def build_parser() -> argparse.ArgumentParser:
         build.add_argument(name, required=True)
 
     command("migrate-daily", _migrate).add_argument("--old-root", required=True)
-    tables = [*_BAR_TABLES, INGESTION_LOG.name]
+    tables = [*BAR_TABLE_NAMES, INGESTION_LOG.name]
     command("compact", _compact_table).add_argument("--table", choices=tables, required=True)
     command("adopt-manifest", _adopt_manifest).add_argument("--text-file", required=True)
+    command("refresh-bars", _refresh_bars).add_argument("--widths", type=int, nargs="+", default=RESAMPLED_WIDTHS)
+    command("audit", _audit)
+
+    query = command("sql", _run_sql)
+    query.add_argument("statement")
+    query.add_argument("--output-dir", required=True, help="a folder that does not exist yet")
+
+    publish = command("publish-days", _publish_days)
+    publish.add_argument("--staging-dir", required=True)
+    publish.add_argument("--cut-off", type=time.fromisoformat, default=DEFAULT_CUT_OFF, help="HH:MM, exchange time")
+    publish.add_argument("--every", help='keep running at an interval such as "1 minute" (default: stop when done)')
     return parser
 
 

@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from barhouse.plans import research, syncing, upkeep
+from barhouse.plans import maintenance, research, streams, syncing, upkeep
 from tests.support import models
 from tests.support.compare import assert_same_rows
 from tests.support.models import BAR, grouped, last_of, pick, positive
@@ -107,6 +107,81 @@ def test_consolidated_minutes(result, staged):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.plan(run=maintenance.maintain_minute_history)
+def test_history_log(result, staged):
+    deliveries, held, recorded, history, expected = staged.deliveries("minute"), {}, set(), {}, []
+    for run_no, until in enumerate([1_709_740_800_000, 1_710_000_000_000, 2**63], 1):
+        for (path,), file in models.last_of([file for file in deliveries if file["mtime_ms"] < until], "path").items():
+            if file["records"] is not None and file["key"] not in recorded:
+                held[path] = file
+                recorded.add(file["key"])
+        before, history = history, {}
+        for record in (r for file in sorted(held.values(), key=lambda file: file["file_id"]) for r in file["valid"]):
+            measures = ["0" if record[name] == 0 else repr(record[name]) for name in models.CELLS["minute"]]
+            partition = history.setdefault((record["trade_date"], record["exchange"]), {})
+            partition[record["symbol"], record["time"]] = measures
+        for day, exchange in before.keys() | history.keys():
+            old, new = before.get((day, exchange), {}), history.get((day, exchange), {})
+            if old != new:
+                expected.append(
+                    {"run_no": run_no, "trade_date": day, "exchange": exchange, "stored_rows": len(new), "files": 1}
+                    | {"added": len(new.keys() - old), "removed": len(old.keys() - new)}
+                    | {"replaced": sum(old[key] != new[key] for key in old.keys() & new)}
+                )
+    assert_same_rows(result, expected)
+    assert all(any(row[name] for row in expected) for name in ("added", "replaced", "removed"))
+
+
+@pytest.mark.plan(run=maintenance.query_event_days)
+def test_event_days(result, staged):
+    index = models.last_of([bar for bar in staged.valid_records("index") if bar["symbol"] == "000777.SH"], "time")
+    moves = [
+        {"day": day, "week": day.isocalendar()[:2], "move": bar["close"] / bar["prev_close"] - 1}
+        for (day,), bar in sorted(index.items())
+        if positive(bar["close"], bar["prev_close"])
+    ]
+    events = (max(week, key=lambda row: abs(row["move"])) for week in grouped(moves, "week").values())
+    move_on = {event["day"]: event["move"] for event in events}
+    records = sorted(staged.rows("instruments", "seq"), key=lambda record: record["updated_at"] or datetime.min)
+    boards = {record["symbol"]: record["board"] for record in records}
+    bars = [
+        bar | {"board": "unknown" if boards.get(bar["symbol"]) is None else boards[bar["symbol"]]}
+        for bar in staged.current_bars("minute_feed")
+        if bar["time"].date() in move_on and not (clock := bar["time"].time()).second and not clock.microsecond
+        if time(9, 30) < clock <= time(11, 30) or time(13) < clock <= time(15)
+    ]
+    expected = []
+    for (board, moment), group in grouped(bars, "board", "time").items():
+        changes = [bar["close"] - bar["open"] for bar in group if positive(bar["close"], bar["open"])]
+        amounts = [bar["amount"] for bar in group if models.finite(bar["amount"]) is not None]
+        expected.append(
+            {"board": board, "time": moment, "index_move": move_on[moment.date()], "bar_count": len(group)}
+            | {"rising": sum(change > 0 for change in changes), "falling": sum(change < 0 for change in changes)}
+            | {"amount": sum(amounts) if amounts else None}
+        )
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.plan(run=streams.stream_close_of_day)
+def test_days_published_after_the_close(result, staged):
+    clock, expected = max(row["ingested_at"] for row in staged.rows("minute_feed", "seq")), []
+    rows = [row | {"trade_date": row["time"].date()} for row in staged.placeable("minute_feed")]
+    for (day, exchange), group in grouped(rows, "trade_date", "exchange").items():
+        cut_off, bars = datetime.combine(day, time(15, 30)), grouped(group, "symbol", "time").values()
+        lateness = [{row["ingested_at"] >= cut_off for row in versions} for versions in bars]
+        published = [versions[-1]["volume"] for versions in bars if clock >= cut_off]
+        volumes = [volume for volume in published if models.finite(volume) is not None]
+        expected.append(
+            {"trade_date": day, "exchange": exchange, "closed": clock >= cut_off, "published_bars": len(published)}
+            | {"timely_bars": lateness.count({False}), "late_bars": lateness.count({True})}
+            | {"revised_bars": lateness.count({False, True}), "volume": sum(volumes) if volumes else None}
+        )
+    for row in result:
+        is_punctual = row["late_bars"] + row["revised_bars"] == 0
+        assert row.pop("writes") in ([0] if not row["closed"] else [1] if is_punctual else [1, 2, 3])
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.plan(run=research.backtest_trend_portfolio)
 def test_backtest(result, staged):
     bars = staged.current_bars("daily_feed")

@@ -16,7 +16,7 @@ from barhouse.jobs.minute_import import import_minute_files
 from barhouse.jobs.replay import replay_minutes
 from barhouse.jobs.reply_loads import land_replies
 from barhouse.jobs.vendor_resolution import elect, vendor_offers
-from barhouse.lake import bookkeeping
+from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import DAILY_BARS, INGESTION_LOG, MINUTE_BARS, UNMIGRATED_ROWS, WATERMARKS
 from barhouse.lake.queries import read_all_minutes
 from tests.support.build import archive, bar, csv_text, frame, reply, zip_bytes
@@ -52,7 +52,8 @@ def test_imported_replayed_and_published_minutes_share_a_lake(spark, lake, capsy
         (34, 2, "reply", "vendor_a", 1),
     ]
     assert tuples(read_all_minutes(lake, at(31), at(32), [A]), "open") == [(1,), (2,)]
-    assert tuples(lake.table(INGESTION_LOG).read().selectExpr("sum(row_count)", "sum(new_rows)")) == [(7, 4)]
+    totals = lake.table(INGESTION_LOG).read().groupBy("table_name").sum("row_count", "new_rows")
+    assert tuples(totals) == [("minute_bars_1m", 7, 4), ("minute_history", 3, 3)]
 
 
 def test_a_stopped_build_resumes_and_counts_nothing_twice(spark, lake, tmp_path, monkeypatch):
@@ -72,13 +73,18 @@ def test_a_stopped_build_resumes_and_counts_nothing_twice(spark, lake, tmp_path,
     def build():
         return build_lake(spark, *(str(tmp_path / name) for name in ("daily", "index", "minute")), replies, lake.root)
 
-    def die_before_logging(lake, layout, entries):
-        raise OSError("power cut")
+    finished = Journal._finished
+
+    def die_before_logging_the_replies(journal, *arguments):
+        if journal.load_no == 2:
+            raise OSError("power cut")
+        return finished(journal, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(bookkeeping, "_with_new_rows", die_before_logging)
+        patch.setattr(Journal, "_finished", die_before_logging_the_replies)
         build()
     assert build().minute.skipped == 2
+    assert build().replies is None
 
     log = lake.table(INGESTION_LOG).read()
     assert tuples(log.where("status = 'ok'"), "source", "row_count", "new_rows", "day(min_time)", "watermark") == [
