@@ -142,7 +142,7 @@ def audit_filters(failures: DataFrame, filters: Sequence[str], losses: Mapping[s
 
 
 def audit_text_filters(docs: DataFrame, labels: DataFrame, part_by: str = "lang") -> DataFrame:
-    """``audit_filters`` for the ``filter_failures`` of ``docs``, with the ``good_lost`` and ``toxic_lost`` of each step.
+    """``audit_filters`` for the ``filter_failures`` of ``docs``, with each step's ``good_lost`` and ``toxic_lost``.
 
     ``labels`` has doc_id, quality and toxic. A document is good or toxic if any of its labels has a 1 there, and
     neither if it has no label or no doc_id.

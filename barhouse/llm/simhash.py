@@ -1,6 +1,7 @@
-"""Group near duplicates by SimHash fingerprints (Charikar, "Similarity Estimation Techniques from Rounding Algorithms").
+"""Group near duplicates by SimHash fingerprints.
 
-Each shingle of a text votes on each of 64 bits with its hash, so similar texts get fingerprints that differ in few.
+Each shingle of a text votes on each of 64 bits with its hash, so similar texts get fingerprints that differ in few
+(Charikar, "Similarity Estimation Techniques from Rounding Algorithms").
 """
 
 from itertools import islice, repeat

@@ -87,7 +87,7 @@ class SeverityModel:
 
 
 def _telling_terms(sample: DataFrame) -> pa.Table:
-    """All the columns that are clearly tied to toxic texts, by Dunning's likelihood ratio, with their toxic ``share``."""
+    """All columns clearly tied to toxic texts, by Dunning's likelihood ratio, with their toxic ``share``."""
 
     def distinct_terms(chunk: pa.RecordBatch) -> dict:
         terms, counts = sorted_sets(*_terms(chunk["text"]), _TERM_BITS)

@@ -71,7 +71,8 @@ def test_each_filter_at_its_edge(spark):
 
 
 def test_two_named_filters_worked_by_hand(spark):
-    rows = [("x", True, True, 1), ("x", True, None, 1), ("x", True, False, 0), ("x", False, True, 0), ("x", None, None, 1)]
+    rows = [("x", True, True, 1), ("x", True, None, 1), ("x", True, False, 0)]
+    rows += [("x", False, True, 0), ("x", None, None, 1)]
     failures = table(spark, rows, part=pa.string(), short=pa.bool_(), cell=pa.bool_(), tallies=pa.int32())
     report = audit_filters(failures, ["short", "cell"], {"valued": F.col("tallies") == 1})
     assert sorted(report.drop("part").collect()) == [

@@ -82,7 +82,8 @@ def test_groups_of_every_size_are_judged_by_their_own_shrunk_estimate(spark, cor
     expected = np.zeros(len(rows))
     for _, language in rows.groupby("lang"):
         groups = [group.index for _, group in language.groupby("source")]
-        sizes, (centres, covariances) = np.array([*map(len, groups)]), zip(*(_exact_estimate(vectors[g]) for g in groups))
+        sizes = np.array([len(group) for group in groups])
+        centres, covariances = zip(*(_exact_estimate(vectors[group]) for group in groups))
         trusts = sizes**2 / (sizes**2 + 30**2)
         weights = sizes * trusts / np.sqrt(np.linalg.det(covariances))
         common = [np.average(parts, axis=0, weights=weights) for parts in (centres, covariances)]
