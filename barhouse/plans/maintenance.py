@@ -109,7 +109,8 @@ WITH loaded AS (
               AS came_in
     FROM {sql.finite(sql.placeable("minute_feed"))}),
 states AS (
-    SELECT load_no::INT AS load_no, symbol, time, {sql.BAR} FROM loaded JOIN range(1, 4) AS r(load_no) ON came_in <= load_no
+    SELECT load_no::INT AS load_no, symbol, time, {sql.BAR}
+    FROM loaded JOIN range(1, 4) AS r(load_no) ON came_in <= load_no
     QUALIFY row_number() OVER (PARTITION BY load_no, symbol, time ORDER BY seq DESC) = 1),
 compared AS (
     SELECT *, [{sql.BAR}] IS DISTINCT FROM lag([{sql.BAR}]) OVER (PARTITION BY symbol, time ORDER BY load_no) AS changed

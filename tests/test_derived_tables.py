@@ -73,7 +73,8 @@ def publish(lake, *rows: dict) -> None:
 
 
 def test_one_corrected_minute_changes_only_its_own_day(lake):
-    rows = [bar(1, symbol, datetime(2024, 1, day, 9, n)) for symbol in ("1.SH", "2.SZ") for day in (2, 3) for n in (31, 36)]
+    times = [datetime(2024, 1, day, 9, minute) for day in (2, 3) for minute in (31, 36)]
+    rows = [bar(1, symbol, time) for symbol in ("1.SH", "2.SZ") for time in times]
     publish(lake, *rows)
     refresh_resampled_minutes(lake)
     before = data_files(lake.location("curated"))

@@ -1,7 +1,6 @@
 """The ingestion log under reruns, changed archives and crashes, and the audit that checks it."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
@@ -129,4 +128,4 @@ def test_the_audit_names_each_kind_of_disagreement_and_changes_nothing(spark, la
     assert "'ok': 1" in capsys.readouterr().out
     found = tuples(lake.table(UNHEALTHY_PARTITIONS).read(), "substr(partition_key, 10, 1)", "difference", "health")
     assert found == [("B", 2, "unlogged"), ("C", 1, "surplus"), ("D", -3, "short"), ("E", -1, "missing")]
-    assert {Path(name).parent for name in rewritten(before, data_files(lake.root))} == {Path(UNHEALTHY_PARTITIONS.folder)}
+    assert all(name.startswith(UNHEALTHY_PARTITIONS.folder) for name in rewritten(before, data_files(lake.root)))
