@@ -81,7 +81,9 @@ class PackedRecords:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(self._records(pa.Table.from_batches(batches)))
 
-        return packed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
+        # Dealt in turn rather than by hash, so that no task gets more buckets than another.
+        dealt = packed.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(unpack, schema)
 
     def _repacked(self, packed: DataFrame, finer: "PackedRecords", tasks: int) -> DataFrame:
         """Bring the rows of each span together, in as many shares as its size calls for, and pack them ``finer``."""

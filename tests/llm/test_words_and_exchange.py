@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barhouse.llm import exchange
 from barhouse.llm.arrays import sorted_sets
@@ -97,7 +98,8 @@ def test_spans_of_buckets_are_split_by_further_exchanges_over_enough_tasks(spark
 
     totals = layout.per_bucket(spark.range(10**5).mapInArrow(emit, layout.schema), add_up, "rest long, total long")
     assert sorted(totals.collect()) == [(rest, sum(range(rest, 10**5, 200))) for rest in range(200)]
-    assert totals.rdd.getNumPartitions() >= 25
+    per_task = totals.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) <= 8
 
 
 def test_the_tasks_that_fill_tables_grow_with_the_input(spark, monkeypatch):
