@@ -15,7 +15,7 @@ from barhouse.lake.state import StateFile
 from barhouse.lake.table import Lake
 from barhouse.operators.sizing import restrict_to
 from barhouse.sources.service import HttpService, MarketService, bar_request_json, raise_first_failure
-from barhouse.workspace import checkpointed
+from barhouse.workspace import checkpointed, fresh_location
 
 _ANSWER = ("reply_id", "vendor", "fetched_at", "status", "body")
 
@@ -28,6 +28,9 @@ class LedgeredService:
     Good answers are landed in the raw layer, and then every send is entered in ``SENT_REQUESTS`` with its outcome,
     also when the fetch fails. Until a run of the job has finished, later runs take those answers from the raw layer
     instead of asking again. After that, the same request is sent anew, as its answer may have been corrected.
+
+    The unfinished runs of one day also share their receipts, which hold the answers of a run that died before it could
+    land them. Those are entered under the run that finds them.
     """
 
     def __init__(self, service: HttpService, lake: Lake, job: str):
@@ -36,11 +39,12 @@ class LedgeredService:
         self._state = StateFile(lake.spark, lake.location(f"meta/ingestion/runs/{job}.json"))
         state = self._state.read()
         self.run_no, self._last_finished = state.get("run_no", 0) + 1, state.get("last_finished", 0)
+        self._receipts = state.get("receipts") or fresh_location(lake.spark, "receipts")
 
     def report(self, status: str) -> None:
         """Record that the run is ``running``, ``failed`` or ``finished``."""
-        last_finished = self.run_no if status == "finished" else self._last_finished
-        self._state.write(run_no=self.run_no, status=status, last_finished=last_finished)
+        last_finished, receipts = (self.run_no, None) if status == "finished" else (self._last_finished, self._receipts)
+        self._state.write(run_no=self.run_no, status=status, last_finished=last_finished, receipts=receipts)
 
     def fetch_sectors(self, sectors: DataFrame, concurrency: int) -> DataFrame:
         return self._service.fetch_sectors(sectors, concurrency)
@@ -52,7 +56,8 @@ class LedgeredService:
             known = checkpointed(requests.join(self._saved_answers(), "request_key", "left"))
             requests, saved = known.where("reply_id IS NULL").drop(*_ANSWER), known.where("reply_id IS NOT NULL")
 
-        sent = self._service.send_bar_requests(requests, concurrency, stop_at_failure)
+        todays_receipts = f"{self._receipts}/{datetime.now(EXCHANGE_ZONE).date()}"
+        sent = self._service.send_bar_requests(requests, concurrency, stop_at_failure, todays_receipts)
         self._raw.land(sent)
         run = {"job": F.lit(self._job), "run_no": F.lit(self.run_no), "outcome": F.expr("ifnull(failure, 'answered')")}
         self._ledger.append(sent.withColumns(run))

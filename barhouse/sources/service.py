@@ -10,17 +10,20 @@ from http.client import HTTPException
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from barhouse import storage
 from barhouse.errors import ServiceError
 from barhouse.functions.times import EXCHANGE_ZONE, day_key
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.sizing import semi_join
 from barhouse.sources.payloads import parse_body
-from barhouse.task_files import new_flag
-from barhouse.workspace import checkpointed
+from barhouse.sources.receipts import Receipts
+from barhouse.task_files import SharedFlag
+from barhouse.workspace import checkpointed, fresh_location
 
 DEFAULT_CONCURRENCY = 8
 MAX_CONCURRENCY = 1000
@@ -32,7 +35,7 @@ SECTOR_PATH = "/api/v1/data/sector"
 SECTOR_LIST_PATH = "/api/v1/data/sectors"
 
 _OUTCOME = pa.schema(
-    {"_micros": pa.int64(), "fetched_at": pa.timestamp("us"), "status": pa.int32()}
+    {"reply_id": pa.int64(), "fetched_at": pa.timestamp("us"), "status": pa.int32()}
     | dict.fromkeys(("body", "failure", "error_message"), pa.string())
 )
 
@@ -110,7 +113,8 @@ class HttpService:
 
     A missing answer, a bad status or bad JSON becomes a row, since Spark would retry a task that raised. To stop at
     such a failure, its task sets a flag in the shared folder that all tasks check before each request, so only the
-    requests in flight finish. Replies are checkpointed at once, so only a task whose executor is lost sends one again.
+    requests in flight finish. Each outcome gets a receipt, so a task whose executor is lost repeats only the request
+    that it was waiting for.
     """
 
     base_url: str
@@ -119,10 +123,15 @@ class HttpService:
     vendor: str = "api"
     transport: Transport = send_over_http
 
-    def send_bar_requests(self, requests: DataFrame, concurrency: int, stop_at_failure: bool) -> DataFrame:
-        """One row per request that was sent, earlier windows first. Failures have ``failure`` and ``error_message``."""
+    def send_bar_requests(
+        self, requests: DataFrame, concurrency: int, stop_at_failure: bool, receipts_at: str | None = None
+    ) -> DataFrame:
+        """One row per request that was sent, earlier windows first. Failures have ``failure`` and ``error_message``.
+
+        Fetches that name the same folder ``receipts_at`` share their good answers.
+        """
         posts = requests.withColumn("_payload", bar_request_json())
-        return self._send(MARKET_PATH, posts, concurrency, ["start_date", "batch_no"], stop_at_failure)
+        return self._send(MARKET_PATH, posts, concurrency, ["start_date", "batch_no"], stop_at_failure, receipts_at)
 
     def fetch_bars(
         self, requests: DataFrame, concurrency: int = DEFAULT_CONCURRENCY, stop_at_failure: bool = True
@@ -166,7 +175,9 @@ class HttpService:
         except ServiceError as error:
             status, body, failure = error.status, error.body, {"failure": error.failure, "error_message": str(error)}
         now = datetime.now(EXCHANGE_ZONE).replace(tzinfo=None)
-        return {"_micros": time.time_ns() // 1000, "fetched_at": now, "status": status, "body": body} | failure
+        # Arrival time and task number make ids that are unique and keep growing from run to run.
+        reply_id = time.time_ns() // 1000 * MAX_CONCURRENCY + TaskContext.get().partitionId()
+        return {"reply_id": reply_id, "fetched_at": now, "status": status, "body": body} | failure
 
     def _send(
         self,
@@ -175,17 +186,24 @@ class HttpService:
         concurrency: int,
         order: Sequence[str] = ("_payload",),
         stop_at_failure: bool = True,
+        receipts_at: str | None = None,
     ) -> DataFrame:
         if not 1 <= concurrency <= MAX_CONCURRENCY:
             raise ValueError(f"concurrency must be between 1 and {MAX_CONCURRENCY}, not {concurrency}")
-        stop = new_flag(requests.sparkSession) if stop_at_failure else None
+        spark = requests.sparkSession
+        flag_at = fresh_location(spark, "flag")
+        stop = SharedFlag.at(spark, flag_at) if stop_at_failure else None
+        receipts = Receipts(spark, receipts_at or fresh_location(spark, "receipts"), self.base_url.rstrip("/") + path)
 
         def send_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index, payload in enumerate(batch["_payload"].to_pylist()):
-                    if stop and stop.is_set():
-                        return
-                    outcome, row = self._outcome(path, payload), batch.take([index])
+                    outcome, row = receipts.find(payload), batch.take([index])
+                    if outcome is None:
+                        if stop and stop.is_set():
+                            return
+                        outcome = self._outcome(path, payload)
+                        receipts.keep(payload, outcome)
                     if stop and "failure" in outcome:
                         stop.set()
                     for column in _OUTCOME:
@@ -194,8 +212,8 @@ class HttpService:
 
         schema = f"{requests.schema.toDDL()}, {from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True).toDDL()}"
         replies = requests.repartition(concurrency).sortWithinPartitions(*order).mapInArrow(send_all, schema)
-        # Arrival time and task number make ids that are unique and keep growing from run to run.
-        numbered = replies.withColumns(
-            {"reply_id": F.expr(f"_micros * {MAX_CONCURRENCY} + spark_partition_id()"), "vendor": F.lit(self.vendor)}
-        )
-        return checkpointed(numbered.drop("_payload", "_micros"))
+        replies = checkpointed(replies.withColumn("vendor", F.lit(self.vendor)).drop("_payload"))
+        # Replies that stop short without a failure among them would pass for complete.
+        if storage.exists(spark, flag_at) and replies.where("failure IS NOT NULL").isEmpty():
+            raise ServiceError(f"a request to {path} failed, and its task and receipt were lost", "no_response")
+        return replies

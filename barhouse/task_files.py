@@ -3,13 +3,13 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 from urllib.parse import quote, unquote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from barhouse import storage
-from barhouse.workspace import fresh_location
 
 # The URI schemes that PyArrow can open.
 _SCHEMES = ("file", "s3", "s3a", "gs", "hdfs", "viewfs", "abfs", "abfss")
@@ -51,13 +51,25 @@ def locate(uri: str, s3_settings: Mapping[str, str]) -> tuple[fs.FileSystem, str
 
 
 @dataclass
-class SharedFlag:
-    """A flag that any task of a job can set for all the others: an empty file in the shared folder."""
+class _SharedPath:
+    """A location that is named on the driver and opened in tasks."""
 
     uri: str
     s3_settings: Mapping[str, str] = field(repr=False)
     _place: tuple[fs.FileSystem, str] | None = field(default=None, repr=False)
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Self:
+        return cls(storage.uri(spark, location).rstrip("/"), storage.s3_settings(spark))
+
+    def _located(self) -> tuple[fs.FileSystem, str]:
+        self._place = self._place or locate(self.uri, self.s3_settings)
+        return self._place
+
+
+class SharedFlag(_SharedPath):
+    """A flag that any task of a job can set for all the others: an empty file in the shared folder."""
+
     def is_set(self) -> bool:
         file_system, path = self._located()
         return file_system.get_file_info(path).is_file
@@ -67,11 +79,25 @@ class SharedFlag:
         file_system.create_dir(path.rpartition("/")[0])
         file_system.open_output_stream(path).close()
 
-    def _located(self) -> tuple[fs.FileSystem, str]:
-        self._place = self._place or locate(self.uri, self.s3_settings)
-        return self._place
 
+class SharedFolder(_SharedPath):
+    """Small files that a task leaves for other tasks, or for its own next attempt."""
 
-def new_flag(spark: SparkSession) -> SharedFlag:
-    """A flag that nobody has set."""
-    return SharedFlag(storage.uri(spark, fresh_location(spark, "flag")), storage.s3_settings(spark))
+    _is_made = False
+
+    def read(self, name: str) -> bytes | None:
+        """A file's content, or None if there is no such file."""
+        file_system, path = self._located()
+        try:
+            with file_system.open_input_stream(f"{path}/{name}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
+    def write(self, name: str, content: bytes) -> None:
+        file_system, path = self._located()
+        if not self._is_made:
+            file_system.create_dir(path)
+            self._is_made = True
+        with file_system.open_output_stream(f"{path}/{name}") as file:
+            file.write(content)

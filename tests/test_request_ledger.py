@@ -18,8 +18,11 @@ from barhouse.jobs.request_ledger import ledgered
 from barhouse.jobs.sync import sync_daily
 from barhouse.jobs.sync_planning import plan_requests
 from barhouse.lake.layouts import DAILY_BARS, FAILED_REPLIES, RAW_INDEX, SENT_REQUESTS
+from barhouse.lake.raw import RawReplies
+from barhouse.lake.state import DAILY_WATERMARK, Watermark
 from barhouse.lake.table import Table
 from barhouse.sources.service import HttpService
+from barhouse.workspace import checkpointed
 from tests.support.build import bar, data_files, frame, reply
 from tests.support.compare import tuples
 
@@ -46,6 +49,64 @@ def requests_for(spark, count: int, window: tuple[date, date] = JANUARY):
     return plan_requests(universe, *window, chunk_size=1)
 
 
+@pytest.fixture
+def repeated_tasks(monkeypatch) -> None:
+    """Run every fetch's tasks twice and keep only the second output, as after the loss of their executors."""
+
+    def run_twice(rows):
+        checkpointed(rows)
+        return checkpointed(rows)
+
+    monkeypatch.setattr("barhouse.sources.service.checkpointed", run_twice)
+
+
+def test_repeated_tasks_send_nothing_twice(spark, tmp_path, repeated_tasks):
+    calls = tmp_path / "calls"
+    replies = service(calls, broken="2.SH").fetch_bars(requests_for(spark, 4), concurrency=2, stop_at_failure=False)
+    assert tuples(replies, "batch_no", "status") == [(1, 200), (2, 500), (3, 200), (4, 200)]
+    assert sorted(calls.read_text().split()) == ["1.SH", "2.SH", "3.SH", "4.SH"]
+
+
+def test_a_failure_stops_the_sync_even_if_its_task_is_lost(spark, lake, tmp_path, repeated_tasks):
+    live, symbols = service(tmp_path / "calls", broken="2.SH"), tmp_path / "symbols.txt"
+    symbols.write_text("1.SH\n2.SH\n3.SH")
+    options = {"chunk_size": 1, "concurrency": 1, "symbol_file": str(symbols), "incremental": True}
+    with pytest.raises(ServiceError, match="HTTP 500"):
+        sync_daily(spark, live, lake.root, *JANUARY, **options)
+    assert Watermark(spark, lake.location(DAILY_WATERMARK)).read() is None
+    assert tuples(lake.table(SENT_REQUESTS).read(), "batch_no", "outcome") == [(1, "answered"), (2, "http_error")]
+
+
+@pytest.mark.parametrize("is_landed", [False, True])
+def test_answers_outlive_an_application_that_dies_before_entering_them(spark, lake, tmp_path, monkeypatch, is_landed):
+    calls, land = tmp_path / "calls", RawReplies.land
+
+    def die(raw, replies):
+        if is_landed:
+            land(raw, replies)
+        raise OSError("power cut")
+
+    def fetch(count: int):
+        with ledgered(service(calls), lake, "sync") as fetching:
+            return fetching.fetch_bars(requests_for(spark, count), concurrency=count)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(RawReplies, "land", die)
+        fetch(2)
+    for rows in (fetch(3), raw_layer(lake).read(), lake.table(SENT_REQUESTS).read()):
+        assert tuples(rows, "batch_no") == [(1,), (2,), (3,)]
+    assert sorted(calls.read_text().split()) == ["1.SH", "2.SH", "3.SH"]
+
+
+def test_a_later_fetch_repeats_failed_requests_and_those_with_a_torn_receipt(spark, tmp_path):
+    calls, receipts = tmp_path / "calls", tmp_path / "receipts"
+    service(calls, broken="3.SH").send_bar_requests(requests_for(spark, 3), 1, False, str(receipts))
+    (torn,) = (receipt for receipt in receipts.iterdir() if "1.SH" in receipt.read_text())
+    torn.write_bytes(torn.read_bytes()[:-5])
+    replies = service(calls).send_bar_requests(requests_for(spark, 3), 1, False, str(receipts))
+    assert calls.read_text().split()[3:] == ["1.SH", "3.SH"] and tuples(replies, "status") == [(200,)] * 3
+
+
 def test_after_a_failure_only_the_requests_in_flight_finish(spark, tmp_path):
     calls = tmp_path / "calls"
     with pytest.raises(ServiceError, match="HTTP 500"):
