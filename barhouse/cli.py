@@ -13,6 +13,7 @@ from barhouse.jobs.derived_tables import refresh_resampled_minutes
 from barhouse.jobs.file_import import import_daily_folder, import_index_folder
 from barhouse.jobs.lake_build import BuildReport, build_lake
 from barhouse.jobs.legacy_migration import migrate_daily_table
+from barhouse.jobs.log_repair import repair_log
 from barhouse.jobs.minute_import import DEFAULT_ARCHIVES_PER_COMMIT, import_minute_folder
 from barhouse.jobs.replay import replay_daily, replay_minutes
 from barhouse.jobs.sync import SyncReport, sync_daily
@@ -90,6 +91,11 @@ def _audit(spark: SparkSession, lake_root: str) -> dict[str, int]:
     return dict(audit_lake(spark, lake_root).groupBy("health").count().collect())
 
 
+def _repair_log(spark: SparkSession, lake_root: str) -> dict[str, int]:
+    """Enter in the ingestion log what was changed without a load, and count the partitions by what was found."""
+    return dict(repair_log(spark, lake_root).groupBy("finding").count().collect())
+
+
 def _run_sql(spark: SparkSession, lake_root: str, statement: str, output_dir: str) -> str:
     """Answer a SQL query over the lake's tables, which are named like lake.daily_bars, and write it as Parquet."""
     register_lake(spark, lake_root)
@@ -167,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("adopt-manifest", _adopt_manifest).add_argument("--text-file", required=True)
     command("refresh-bars", _refresh_bars).add_argument("--widths", type=int, nargs="+", default=RESAMPLED_WIDTHS)
     command("audit", _audit)
+    command("repair-log", _repair_log)
 
     query = command("sql", _run_sql)
     query.add_argument("statement")

@@ -80,10 +80,14 @@ def refresh_resampled_minutes(lake: Lake, widths: Sequence[int] = RESAMPLED_WIDT
 
 
 def _stale_partitions(entries: DataFrame, widest: int) -> DataFrame:
-    """The partitions of wider bars that logged changes reach. A day's last bucket ends, and is filed, on the next."""
+    """The partitions of wider bars that logged changes reach. A day's last bucket ends, and is filed, on the next.
+
+    An entry that does not say which bars changed may stand for any of them.
+    """
     altered = entries.where("new_rows + replaced_rows + removed_rows IS DISTINCT FROM 0")
-    days = F.explode(F.array("trade_date", bucket_end("max_time", widest).cast("date")))
-    return altered.withColumn("trade_date", days).groupBy(_PARTITION).agg(F.expr("bool_or(removed_rows > 0) AS shrank"))
+    last_day = F.coalesce(bucket_end("max_time", widest).cast("date"), F.expr("trade_date + 1"))
+    reached = altered.withColumn("trade_date", F.explode(F.array("trade_date", last_day)))
+    return reached.groupBy(_PARTITION).agg(F.expr("bool_or(removed_rows > 0 OR replaced_rows IS NULL) AS shrank"))
 
 
 def _minutes_behind(lake: Lake, stale: DataFrame, widest: int) -> DataFrame:

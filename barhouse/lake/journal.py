@@ -85,6 +85,24 @@ def _compared_as(table: Table) -> Layout:
     return MINUTE_HISTORY if table.layout is ARCHIVED_MINUTE_BARS else table.layout
 
 
+def partition_contents(table: Table, siblings: Sequence[Table], partitions: DataFrame | None = None) -> DataFrame:
+    """What the files of some ``partitions``, or of all, hold now: partition_key, ``found_digest`` and ``found_rows``.
+
+    These are the digest and stored_rows that the log gives a partition if it has seen its last change.
+    """
+    layout = _compared_as(table)
+
+    def candidates(holder: Table, role: Role) -> DataFrame:
+        rows = holder.read() if partitions is None else holder.read_partitions_of(partitions)
+        rows = rows.select(*layout.sort_order) if role is Role.ELSEWHERE else rows
+        return with_role(layout.typed(rows.where("symbol IS NOT NULL")), role)
+
+    elsewhere = (candidates(sibling, Role.ELSEWHERE) for sibling in siblings)
+    compared = compare(reduce(DataFrame.union, elsewhere, candidates(table, Role.STORED)), layout, layout.newest_by)
+    contents = partition_changes(compared, layout)
+    return contents.selectExpr("partition_key", "digest AS found_digest", "stored_rows AS found_rows")
+
+
 class Journal:
     """The next load of a bar table. Opening it settles a load that was interrupted, so only the writer may do that.
 
@@ -160,6 +178,14 @@ class Journal:
         elif failed:
             self._append(*failed)
 
+    def record(self, entries: DataFrame) -> None:
+        """Log, as this load, changes that are in the files already.
+
+        The load's number is taken first. A crash then leaves a load without entries, never two loads with one number.
+        """
+        self._state.write(last_load_no=self.load_no)
+        self._append(entries.withColumns(self._stamps() | {"status": F.lit("ok")}))
+
     def changed_partitions(self) -> DataFrame:
         """The partitions that the load changes, with their entries. They can be read until the table's next load."""
         return self._intent().where("changed").withColumns(_compared_as(self.table).partition_values())
@@ -204,10 +230,7 @@ class Journal:
         log.warning("load %d of %s was interrupted; logging what it wrote", self.load_no, table.location)
         touched = intent.withColumns(layout.partition_values()).select(*layout.partition_by)
         stored = table.read_partitions_of(touched).where("symbol IS NOT NULL")
-        candidates = [with_role(layout.typed(stored), Role.STORED)]
-        candidates += [other.keys_elsewhere(touched, layout) for other in self._siblings_of(table)]
-        found = partition_changes(compare(reduce(DataFrame.union, candidates), layout, layout.newest_by), layout)
-        found = found.selectExpr("partition_key", "digest AS found_digest", "stored_rows AS found_rows")
+        found = partition_contents(table, self._siblings_of(table), touched)
         entries, totals = checkpointed_with_totals(
             intent.join(found, "partition_key", "left").fillna(0, ["found_digest", "found_rows"]),
             "count_if(found_digest <> digest) AS unfinished",

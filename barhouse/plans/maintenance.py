@@ -12,11 +12,19 @@ from barhouse.analytics.event_days import boards_on_event_days
 from barhouse.functions.bars import BAR_KEY, MEASURES
 from barhouse.jobs import derived_tables, feed_merge
 from barhouse.jobs.file_import import import_files
+from barhouse.jobs.log_repair import repair_log
 from barhouse.jobs.minute_import import import_minute_files
 from barhouse.lake import bookkeeping
 from barhouse.lake.catalog import register_lake
 from barhouse.lake.journal import last_load_no
-from barhouse.lake.layouts import DAILY_BARS, INDEX_BARS, MINUTE_BARS, MINUTE_HISTORY, resampled_minute_bars
+from barhouse.lake.layouts import (
+    BAR_TABLE_NAMES,
+    DAILY_BARS,
+    INDEX_BARS,
+    MINUTE_BARS,
+    MINUTE_HISTORY,
+    resampled_minute_bars,
+)
 from barhouse.lake.table import Lake
 from barhouse.plans import inputs
 from barhouse.plans import sql_fragments as sql
@@ -26,13 +34,17 @@ from barhouse.sources.tables import read_table
 from barhouse.workspace import stored
 
 
-def lake_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit of a lake that holds both feeds, against the log that its earlier loaders kept."""
+def _inherited_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.empty(spark)
     for feed, layout in (("daily_feed", DAILY_BARS), ("minute_feed", MINUTE_BARS)):
         feed_merge.store_feed(read_table(spark, data_dir, feed), lake.table(layout))
     bookkeeping.adopt_log(lake, read_table(spark, data_dir, "load_log"))
-    return audit_lake(spark, lake.root)
+    return lake
+
+
+def lake_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of a lake that holds both feeds, against the log that its earlier loaders kept."""
+    return audit_lake(spark, _inherited_lake(spark, data_dir).root)
 
 
 LAKE_HEALTH_SQL = f"""
@@ -53,6 +65,19 @@ SELECT table_name, partition_key, coalesce(keys, 0) AS stored_keys, coalesce(add
 FROM held FULL JOIN logged USING (table_name, partition_key)"""
 
 
+def repair_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that make the log of a lake's earlier loaders agree with the two feeds that it holds."""
+    return repair_log(spark, _inherited_lake(spark, data_dir).root)
+
+
+REPAIR_INGESTION_LOG_SQL = f"""
+SELECT table_name, partition_key,
+       CASE WHEN difference > 0 THEN 'grown' WHEN difference < 0 THEN 'shrunk' ELSE 'unverified' END AS finding,
+       greatest(difference, 0) AS new_rows, greatest(-difference, 0) AS removed_rows, stored_keys AS stored_rows
+FROM ({LAKE_HEALTH_SQL})
+WHERE table_name IN {tuple(BAR_TABLE_NAMES)} AND (difference <> 0 OR stored_keys > 0)"""
+
+
 def maintain_minute_history(
     spark: SparkSession, data_dir: str, run_times_ms: Sequence[int] = (1_709_740_800_000, 1_710_000_000_000)
 ) -> DataFrame:
