@@ -176,3 +176,14 @@ def cluster_embeddings(
     require_positive(dimensions=dimensions, clusters=clusters, scale=scale)
     vectors = quantise(embeddings, dimensions, scale)
     return cluster_vectors(vectors, seed_centroids(vectors, clusters, seed), rounds)
+
+
+def assign_embeddings(embeddings: DataFrame, centroids: np.ndarray, rounds: int = 0, scale: int = 1024) -> Clustering:
+    """Give further ``embeddings`` to the ``centroids`` of an earlier clustering, which had the same ``scale``.
+
+    With ``rounds`` the centroids are first refined over these rows, and keep their numbers. Unusable, repeated and
+    absent rows fare as in ``cluster_embeddings``.
+    """
+    centroids = np.asarray(centroids, np.int64)
+    require_positive(centroids=len(centroids), scale=scale)
+    return cluster_vectors(quantise(embeddings, centroids.shape[1], scale), centroids, rounds)

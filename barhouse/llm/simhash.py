@@ -84,3 +84,15 @@ def simhash_groups(docs: DataFrame, max_distance: int = 4, width: int = 4) -> Da
     component has a null id only if none of its rows has one. Other columns are not read, and no rows give no rows.
     """
     return group_fingerprints(stored(simhash_fingerprints(docs, width), "fingerprints"), max_distance)
+
+
+def drop_simhash_duplicates(docs: DataFrame, max_distance: int = 4, width: int = 4) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without the later documents of each of the ``simhash_groups``.
+
+    Rows that share a doc_id stay or go together. They stay if any of them is the first of its group, so every group
+    keeps a text. Rows without a doc_id stay. Null and blank texts are one group, and no rows give no rows.
+    """
+    groups = simhash_groups(docs, max_distance, width).groupBy("doc_id")
+    later = groups.agg(F.max("component_id").alias("leader")).where("leader < doc_id").select("doc_id")
+    later = broadcast_if_small(stored(later, "simhash-duplicates"))
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")

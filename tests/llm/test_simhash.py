@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 
 from barhouse.llm import bit_trie, queries, trie_join
 from barhouse.llm.bit_trie import error_budgets, rotations, spanning_links
-from barhouse.llm.simhash import group_fingerprints, simhash_fingerprints, simhash_groups
+from barhouse.llm.simhash import drop_simhash_duplicates, group_fingerprints, simhash_fingerprints, simhash_groups
 from tests.llm import brute_force
-from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, table
+from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, prose, table
 
 ALL_BITS = 2**64 - 1
 
@@ -112,3 +112,13 @@ def test_awkward_rows(awkward, nothing):
     expected = [(doc_id, _fingerprint(text), first) for (doc_id, text, *_), first in zip(AWKWARD_ROWS, firsts)]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert simhash_groups(nothing).isEmpty()
+
+
+def test_dropping_duplicates_leaves_one_document_of_every_group(spark, awkward, nothing):
+    text = prose(7, 5000)
+    extra = [(10, text), (11, f"{text} more"), (12, text.upper()), (12, "a text of its own"), (None, text)]
+    docs = awkward.union(documents(spark, [(*row, "en", "src0") for row in extra], clashing=True))
+    kept = drop_simhash_duplicates(docs)
+    expected = [doc_id for doc_id, *_ in AWKWARD_ROWS + extra if doc_id not in (2, 4, 5, 11)]
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(expected, key=str)
+    assert kept.columns == docs.columns and drop_simhash_duplicates(nothing).isEmpty()
