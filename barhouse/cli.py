@@ -23,6 +23,7 @@ from barhouse.lake.catalog import register_lake
 from barhouse.lake.compaction import compact, partition_sizes
 from barhouse.lake.distribution import Written
 from barhouse.lake.history import fold_history
+from barhouse.lake.journal import Changes
 from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, BAR_TABLE_NAMES, INGESTION_LOG, MINUTE_HISTORY, RESAMPLED_WIDTHS
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest, parse_day
 from barhouse.lake.table import Lake, Table
@@ -81,6 +82,11 @@ def _compacted(lake: Lake, table: Table) -> dict[str, int]:
     return {name: _totals(partition_sizes(tier), "files")["files"] for name, tier in tiers.items() if tier.exists()}
 
 
+def _fold_history(spark: SparkSession, lake_root: str, in_full: bool) -> Changes:
+    """Bring the minute history up to date with the imported archives."""
+    return fold_history(Lake(spark, lake_root), in_full=in_full)
+
+
 def _refresh_bars(spark: SparkSession, lake_root: str, widths: Sequence[int]) -> dict[int, Written]:
     """Bring the tables of wider bars up to date with the minute bars, rebuilding only the days that changed."""
     return refresh_resampled_minutes(Lake(spark, lake_root), widths)
@@ -174,6 +180,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-bars", _refresh_bars).add_argument("--widths", type=int, nargs="+", default=RESAMPLED_WIDTHS)
     command("audit", _audit)
     command("repair-log", _repair_log)
+    fold = command("fold-history", _fold_history)
+    fold.add_argument("--in-full", action="store_true", help="compare all days, not just those that imports changed")
 
     query = command("sql", _run_sql)
     query.add_argument("statement")
@@ -183,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--staging-dir", required=True)
     publish.add_argument("--cut-off", type=time.fromisoformat, default=DEFAULT_CUT_OFF, help="HH:MM, exchange time")
     publish.add_argument("--every", help='keep running at an interval such as "1 minute" (default: stop when done)')
+    publish.add_argument("--widths", type=int, nargs="+", default=(), help="also keep up wider bars, such as 5 15")
     return parser
 
 

@@ -52,6 +52,12 @@ def write_resampled_minutes(bars: DataFrame, lake: Lake, widths: Sequence[int] =
         return {minutes: table for minutes, (table, _) in resampled.items()}
 
 
+def require_day_widths(widths: Sequence[int]) -> None:
+    """Raise ``ValueError`` unless bars of these widths can be kept up day by day."""
+    if any(minutes < 2 or _MINUTES_PER_DAY % minutes for minutes in widths):
+        raise ValueError("widths must be at least 2 minutes and divide a day")
+
+
 def refresh_resampled_minutes(lake: Lake, widths: Sequence[int] = RESAMPLED_WIDTHS) -> dict[int, Written]:
     """Make the tables of wider bars equal a full rebuild from all the lake's minute bars, and say what each got.
 
@@ -59,8 +65,7 @@ def refresh_resampled_minutes(lake: Lake, widths: Sequence[int] = RESAMPLED_WIDT
     or altered a bar are rebuilt. The cursors move last, so a skipped or stopped refresh is made up by the next. A table
     that was never refreshed is built in full. Call this between loads, as the minute table's writer.
     """
-    if any(minutes < 2 or _MINUTES_PER_DAY % minutes for minutes in widths):
-        raise ValueError("widths must be at least 2 minutes and divide a day")
+    require_day_widths(widths)
     settle_interrupted_load(lake, MINUTE_BARS)
     cursors = [LogCursor(lake, MINUTE_BARS, resampled_minute_bars(minutes).name) for minutes in widths]
     hindmost = min(cursors, key=lambda cursor: -1 if cursor.position is None else cursor.position)

@@ -36,18 +36,21 @@ def unfolded_partitions(cursor: LogCursor) -> DataFrame:
     return cursor.pending().where(F.col("source") == MINUTE_FILES.load_name).select(_PARTITION).distinct()
 
 
-def fold_history(lake: Lake, rows_per_file: int = MINUTE_HISTORY.rows_per_file) -> Changes:
+def fold_history(lake: Lake, rows_per_file: int = MINUTE_HISTORY.rows_per_file, in_full: bool = False) -> Changes:
     """Bring the history up to date with all imports so far, as one logged load of the table ``minute_history``.
 
     It has one bar per symbol and time, that of the latest delivery. Only partitions that imports changed are read, and
     only those that come out different are rewritten, in sorted files of ``rows_per_file`` bars and one shorter one.
     Folding twice does nothing, and a fold that was skipped or stopped is made up by the next.
+
+    ``in_full`` compares every partition that an archive has filled, which restores damaged files of the history.
     """
     settle_interrupted_load(lake, MINUTE_BARS)
     store, journal, cursor = ArchiveStore(lake), Journal(lake, MINUTE_HISTORY), history_cursor(lake)
-    if cursor.is_current or not store.table.exists():
+    if (cursor.is_current and not in_full) or not store.table.exists():
         return Changes()
-    stale = store.filled_partitions().select(_PARTITION) if cursor.position is None else unfolded_partitions(cursor)
+    in_full = in_full or cursor.position is None
+    stale = store.filled_partitions().select(_PARTITION) if in_full else unfolded_partitions(cursor)
     stale, history, had_rows = checkpointed(stale.distinct()), journal.table, journal.table.exists()
     offers = MINUTE_HISTORY.typed(store.table.read_partitions_of(stale).where("symbol IS NOT NULL"))
     folded = history.read_partitions_of(stale).where("symbol IS NOT NULL")

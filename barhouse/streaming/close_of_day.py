@@ -10,6 +10,7 @@ already writes nothing, and the clock is stored last. So neither a restart nor a
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date, time
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.bars import BAR_KEY
 from barhouse.functions.numbers import finite
+from barhouse.jobs.derived_tables import refresh_resampled_minutes, require_day_widths
 from barhouse.jobs.feed_merge import publish_feed
 from barhouse.lake.layouts import HELD_MINUTES, INGESTION_LOG, MINUTE_BARS, UNPUBLISHED_MINUTES
 from barhouse.lake.state import StateFile
@@ -48,13 +50,17 @@ def _closed_on_arrival_sql(cut_off: time) -> str:
 
 
 def publish_after_close(
-    staged: DataFrame, lake: Lake, every: str | None = None, cut_off: time = DEFAULT_CUT_OFF
+    staged: DataFrame, lake: Lake, every: str | None = None, cut_off: time = DEFAULT_CUT_OFF, widths: Sequence[int] = ()
 ) -> StreamingQuery:
     """Keep each date's rows out of the minute table until a row has arrived at or after ``cut_off`` on that date.
 
     From then on the highest ``seq`` of each bar is published, however late it comes, and a late row rewrites only its
     own partition. Rows without a time or an exchange move the clock too, and are counted and kept in an error table.
+
+    The tables of bars that are ``widths`` minutes wide are refreshed after each write. No other job may do that while
+    the stream runs, since it is the minute table's one writer.
     """
+    require_day_widths(widths)
     held = lake.table(HELD_MINUTES)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
@@ -74,6 +80,8 @@ def publish_after_close(
         if closing := [day for day in held.leading_values() if str(was_closed) < day <= str(closed)]:
             due = due.unionByName(held.read({"trade_date": closing}).select(due.columns))
         written = publish_feed(due, lake, MINUTE_BARS) if has_due or closing else None
+        if widths and (has_due or closing):
+            refresh_resampled_minutes(lake, widths)
         _clock(lake).write(closed_through=str(closed))
         log.info("batch %d: closed through %s, published %s; %d rows can't be", batch_no, closed, written, refused)
 

@@ -5,7 +5,8 @@ from pathlib import Path
 
 from barhouse import cli
 from barhouse.lake.journal import Journal
-from barhouse.lake.layouts import MINUTE_BARS, UNPUBLISHED_MINUTES
+from barhouse.lake.layouts import MINUTE_BARS, UNPUBLISHED_MINUTES, resampled_minute_bars
+from barhouse.lake.table import Table
 from barhouse.streaming.close_of_day import closing_report, last_closed_day, publish_after_close
 from barhouse.streaming.runner import read_staging
 from tests.support.build import bar, data_files, rewritten, write_parquet
@@ -61,3 +62,21 @@ def test_a_day_is_written_once_after_its_close_and_late_rows_still_merge(spark,
     cli.main(command)
     assert tuples(table.read(), "seq") == [(6,), (7,), (10,), (11,), (12,)]
     assert tuples(lake.table(UNPUBLISHED_MINUTES).read(), "seq") == [(9,)]
+
+
+def test_wider_bars_follow_the_stream_even_if_their_refresh_dies(spark, lake, power_cut):
+    staging, wider = Path(lake.location("inbox")), lake.table(resampled_minute_bars(5))
+    staging.mkdir(parents=True)
+    command = ["publish-days", "--lake-root", lake.root, "--staging-dir", str(staging), "--widths", "5"]
+    rows = [bar(day, "1.SH", at(day, 10, 1), 1.0, ingested_at=at(day, 10, 1)) for day in (2, 3, 4)]
+    write_parquet(staging / "first.parquet", "minute_feed", rows)
+    with power_cut(Table, "overwrite"):
+        cli.main(command)
+    cli.main(command)
+    assert tuples(wider.read(), "time", "close") == [(at(2, 10, 5), 1.0), (at(3, 10, 5), 1.0)]
+
+    before = data_files(wider.location)
+    write_parquet(staging / "late.parquet", "minute_feed", [bar(9, "1.SH", at(2, 10, 2), 2.0, ingested_at=at(4, 11))])
+    cli.main(command)
+    assert tuples(wider.read(), "day(time)", "close", "bar_count") == [(2, 2.0, 2), (3, 1.0, 1)]
+    assert rewritten(before, data_files(wider.location)) == {"trade_date=2024-01-02/exchange=SH"}

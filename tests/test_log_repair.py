@@ -78,5 +78,18 @@ def test_imported_and_merged_minutes_have_their_own_digests_and_the_history_foll
     assert tuples(lake.table(MINUTE_HISTORY).read(), "day(time)", "open") == [(2, 1.0), (3, 7.0)]
 
 
+def test_a_damaged_history_is_restored_from_the_archives(spark, lake):
+    records = (f"1.SH,2024-01-0{day} 09:{minute}:00,1" for day in (2, 3) for minute in (31, 32))
+    import_minute_files(frame(spark, "minute_archives", [archive(1, "a.zip", *records)]), lake, keep_history=True)
+    history = lake.table(MINUTE_HISTORY)
+    bars, before = tuples(history.read()), data_files(history.location)
+    history.overwrite(history.read().where("day(time) = 3 AND minute(time) = 31"))
+
+    assert tuples(repair_log(spark, lake.root), "table_name", "finding") == [(MINUTE_HISTORY.name, "shrunk")]
+    cli.main(["fold-history", "--lake-root", lake.root, "--in-full"])
+    assert tuples(history.read()) == bars and tuples(audit_lake(spark, lake.root), "health") == [("ok",)] * 4
+    assert rewritten(before, data_files(history.location)) == {"trade_date=2024-01-03/exchange=SH"}
+
+
 def test_an_empty_lake_needs_no_repair(spark, lake):
     assert repair_log(spark, lake.root).isEmpty()
