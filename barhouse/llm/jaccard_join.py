@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.llm.arrays import list_array, offsets_of, run_numbers, run_sums
+from barhouse.llm.arrays import list_array, offsets_of, ranges, run_numbers, run_sums
 from barhouse.llm.exchange import Records
 from barhouse.llm.shingle_sets import describe_sets, map_shared_shingles
 from barhouse.llm.similarity import Jaccard
@@ -98,18 +98,34 @@ def _with_first_copy(described: DataFrame) -> DataFrame:
     return joined.selectExpr("doc_id", "version", "size", "draw", "coalesce(first, doc_id) AS first_copy")
 
 
-def choose_matches(jaccard: Jaccard, frequencies: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def choose_matches(
+    jaccard: Jaccard, frequencies: np.ndarray, witnesses: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
     """The number of shared prefix tokens that each set does best to ask of its candidates.
 
-    ``frequencies`` holds those of each set's ``counts`` shared tokens, rarest first. A longer prefix joins more
-    postings, but of n joined postings at most n / m candidates can reach m matches.
+    ``frequencies`` and ``witnesses`` are those of each set's ``counts`` shared tokens, rarest first. A longer prefix
+    joins more postings, which are counted, and leaves fewer candidates, which are estimated. The witness of a token in
+    the shortest prefix stands for that token's other holders, and they stay candidates for as long as it is the witness
+    of enough prefix tokens. So chance partners drop out, while near copies, which no prefix would shed, lengthen none.
     """
-    postings, firsts = offsets_of(frequencies - 1), offsets_of(counts)[:-1, None]
-    matches, sizes, counts = np.arange(1, MAX_MATCHES + 1), sizes[:, None], counts[:, None]
-    posted = np.clip(jaccard.prefix(sizes, matches) - (sizes - counts), 0, counts)
-    joined = postings[firsts + posted] - postings[firsts]
-    costs = joined + joined / matches * sizes / _SHINGLES_PER_JOIN_ROW
-    return np.where(matches <= jaccard.smallest_partner(sizes), costs, np.inf).argmin(axis=1) + 1
+    shortest = jaccard.prefix(sizes) - (sizes - counts)
+    posted = np.clip(shortest + MAX_MATCHES - 1, 0, counts)
+    tokens, owners = ranges(offsets_of(counts)[:-1], posted), run_numbers(posted)
+    # How many matches a set must ask for before each token enters its prefix.
+    enters_at, others = ranges(2 - shortest, posted), frequencies[tokens] - 1
+    partners, partner_of = np.unique(owners << 16 | witnesses[tokens], return_inverse=True)
+    in_shortest = enters_at <= 1
+    stands_for = np.bincount(partner_of, others * in_shortest) / np.maximum(np.bincount(partner_of, in_shortest), 1)
+
+    def cost(matches: int) -> np.ndarray:
+        in_prefix = enters_at <= matches
+        joined = np.bincount(owners, others * in_prefix, len(sizes))
+        stays = np.bincount(partner_of, in_prefix) >= matches
+        candidates = np.bincount(partners >> 16, stands_for * stays, len(sizes))
+        work = joined + candidates * sizes / _SHINGLES_PER_JOIN_ROW
+        return np.where(matches <= jaccard.smallest_partner(sizes), work, np.inf)
+
+    return np.argmin([cost(matches) for matches in range(1, MAX_MATCHES + 1)], axis=0) + 1
 
 
 def _plan_prefixes(jaccard: Jaccard, records: Records, counts: np.ndarray) -> dict:
@@ -117,7 +133,8 @@ def _plan_prefixes(jaccard: Jaccard, records: Records, counts: np.ndarray) -> di
     firsts = offsets_of(counts)[:-1]
     ids, sizes = records["doc_id"][firsts], records["size"][firsts].astype(np.int64)
     can_link = counts >= jaccard.smallest_partner(sizes)
-    shingles, frequencies = (records[name][np.repeat(can_link, counts)] for name in ("shingle", "frequency"))
+    kept = np.repeat(can_link, counts)
+    shingles, frequencies, witnesses = (records[name][kept] for name in ("shingle", "frequency", "witness"))
     ids, sizes, counts, shingles = ids[can_link], sizes[can_link], counts[can_link], shingles.view(np.int64)
 
     # Every set posts the longest prefix that a partner may ask for.
@@ -129,7 +146,7 @@ def _plan_prefixes(jaccard: Jaccard, records: Records, counts: np.ndarray) -> di
         "doc_id": ids,
         "size": sizes,
         "n_unique": sizes - counts,
-        "matches": choose_matches(jaccard, frequencies, counts, sizes),
+        "matches": choose_matches(jaccard, frequencies, witnesses, counts, sizes),
         "oddness": (sizes - counts + run_sums(1 / frequencies, counts)) / sizes,
         "sketch": list_array(sketch.ravel(), np.full(len(ids), _SKETCH_WORDS)),
         "prefix": list_array(shingles[in_prefix], posted),

@@ -24,6 +24,23 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return sorted_sets(words.grams(width)[ranges(words.offsets[:-1], counts)], counts)
 
 
+def witnesses(shingles: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each occurrence of a shingle, a 16-bit tag of one of its other holders, or of its own if there is none.
+
+    The witness is the first of them in one random order of all documents. Each is therefore equally likely to be it,
+    and shingles with the same holders have the same witness.
+    """
+    ranks = scramble(scramble(doc_ids) + GOLDEN)
+    order = np.lexsort([ranks, shingles])
+    firsts = np.flatnonzero(changes(shingles[order]))
+    holders = np.diff(firsts, append=len(order))
+    chosen = np.repeat(firsts, holders)
+    chosen[firsts] += holders > 1
+    tags = np.empty(len(order), np.uint16)
+    tags[order] = ranks[order[chosen]].astype(np.uint16)
+    return tags
+
+
 def describe_sets(docs: DataFrame, width: int, bucket_size: int) -> DataFrame:
     """Replace ``text`` by its set's ``size``, a 128-bit digest in two halves, and a thin ``draw`` of its shingles."""
 
@@ -54,15 +71,15 @@ def map_shared_shingles(
 ) -> DataFrame:
     """Count every shingle of ``docs``, and pass those that occur more than once to ``work``, by whole documents.
 
-    ``work`` gets records (doc_id, size, shingle, frequency) in order of document and rarity, and their number per
-    document. ``described`` is ``describe_sets`` of the same documents. Its draws reveal the hot shingles, which are
+    ``work`` gets records (doc_id, size, shingle, frequency, witness) in order of document and rarity, and their number
+    per document. ``described`` is ``describe_sets`` of the same documents. Its draws reveal the hot shingles, which are
     spread over all buckets and rank last, so no bucket holds much more than ``bucket_size`` records.
     """
     draws = described.selectExpr("explode(draw) AS shingle").groupBy("shingle").count()
     hot = HashFilter(draws.where(F.col("count") >= _DRAWS_PER_BUCKET // 4).select("shingle"))
     buckets = (described.select(F.sum("size")).first()[0] or 0) // bucket_size + 1
     occurrences = PackedRecords(_OCCURRENCE, buckets)
-    counted = PackedRecords(_OCCURRENCE | {"frequency": np.int32}, buckets)
+    counted = PackedRecords(_OCCURRENCE | {"frequency": np.int32, "witness": np.uint16}, buckets)
 
     def by_shingle(chunk: pa.RecordBatch) -> Records:
         shingles, sizes = shingle_sets(chunk["text"], width)
@@ -75,6 +92,7 @@ def map_shared_shingles(
         _, which, counts = np.unique(records["shingle"], return_inverse=True, return_counts=True)
         frequency = np.where(hot.may_hold(records["shingle"]), bucket_size + 1, counts[which])
         shared = select(records | {"frequency": frequency}, frequency > 1)
+        shared["witness"] = witnesses(shared["shingle"], shared["doc_id"])
         return counted.pack([shared | {"bucket": scramble(shared["doc_id"]) % buckets}])
 
     def by_document(records: Records) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 from unittest.mock import Mock
 
@@ -7,6 +8,7 @@ import pytest
 
 from barhouse.llm import jaccard_join, queries
 from barhouse.llm.jaccard_join import choose_matches, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from barhouse.llm.shingle_sets import witnesses
 from barhouse.llm.similarity import Jaccard
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, documents, edited, prose
@@ -83,15 +85,51 @@ def test_a_large_family_is_gathered_without_its_pairs(spark, monkeypatch):
 
 
 def test_a_prefix_grows_only_while_that_saves_work():
-    def matches(frequencies, size):
-        return choose_matches(Jaccard(0.75), np.array(frequencies), np.array([len(frequencies)]), np.array([size]))[0]
-
-    assert matches([5] * 400, 400) == jaccard_join.MAX_MATCHES
-    assert matches([2] * 101 + [10_000] * 299, 400) == 1
-    assert matches([2] * 103 + [10_000] * 297, 400) == 3
+    def matches(frequencies, tokens_per_partner):
+        size = np.array([len(frequencies)])
+        partners = np.arange(len(frequencies)) // tokens_per_partner
+        return choose_matches(Jaccard(0.75), np.array(frequencies), partners, size, size)[0]
+
+    assert matches([5] * 400, 1) == 2
+    assert matches([5] * 400, 3) == 4
+    assert matches([5] * 400, 7) == jaccard_join.MAX_MATCHES
+    assert matches([5] * 400, 400) == 1
+    assert matches([2] * 101 + [10_000] * 299, 2) == 1
+    assert matches([2] * 103 + [10_000] * 297, 2) == 3
     assert matches([2], 1) == 1
 
 
+def test_a_witness_is_another_holder_of_the_shingle():
+    tag = dict(zip([2, 1, 3, 1, 4], witnesses(np.array([7, 7, 8, 8, 9]), np.array([1, 2, 1, 3, 4]))))
+    holders = [1, 2, 3, 3, 2, 1]
+    found = witnesses(np.array([5, 5, 5, 6, 6, 6]), np.array(holders))
+    assert len(set(tag.values())) == 4 and list(found) == list(found[::-1])
+    assert all(one in {tag[other] for other in holders if other != own} for one, own in zip(found, holders))
+
+
+@pytest.mark.parametrize("copies", [1, 6], ids=["chance partners", "near copies"])
+def test_the_chosen_prefixes_cost_little_more_than_the_best(copies):
+    draw, jaccard = random.Random(6), Jaccard(0.75)
+    originals = [prose(seed, 80, 2000 if copies == 1 else 10**6) for seed in range(180 // copies)]
+    sets = [{int(word[1:]) for word in edited(text, 3, draw).split()} for text in originals for _ in range(copies)]
+    frequency = Counter(token for tokens in sets for token in tokens)
+    ordered = [sorted(tokens, key=lambda token: (frequency[token], token)) for tokens in sets]
+
+    def true_costs(matches: int) -> list[float]:
+        prefixes = [set(tokens[: jaccard.prefix(len(tokens), matches)]) for tokens in ordered]
+        met = [[len(own & other) for other in prefixes if other is not own] for own in prefixes]
+        verifying = [len(tokens) / jaccard_join._SHINGLES_PER_JOIN_ROW for tokens in ordered]
+        return [sum(row) + sum(count >= matches for count in row) * each for row, each in zip(met, verifying)]
+
+    shared = [(own, token, frequency[token]) for own, tokens in enumerate(ordered) for token in tokens]
+    owners, tokens, frequencies = np.array([row for row in shared if row[2] > 1]).T
+    sizes = np.array(list(map(len, sets)))
+    chosen = choose_matches(jaccard, frequencies, witnesses(tokens, owners), np.bincount(owners), sizes)
+    costs = np.array([true_costs(matches) for matches in range(1, jaccard_join.MAX_MATCHES + 1)])
+    assert costs[chosen - 1, np.arange(len(sets))].sum() <= 1.15 * costs.min(axis=0).sum()
+    assert (chosen == jaccard_join.MAX_MATCHES).mean() < 0.05
+
+
 def test_the_sample_corpus_matches_brute_force(spark, corpus_dir, sample_texts):
     assert _groups(queries.near_duplicates(spark, corpus_dir)) == brute_force.near_duplicate_groups(sample_texts)
 
