@@ -27,8 +27,10 @@ from barhouse.lake.journal import Changes
 from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, BAR_TABLE_NAMES, INGESTION_LOG, MINUTE_HISTORY, RESAMPLED_WIDTHS
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest, parse_day
 from barhouse.lake.table import Lake, Table
+from barhouse.quality.inbox import inspect_folder, inspection_totals
 from barhouse.quality.lake_health import audit_lake
 from barhouse.session import session_builder
+from barhouse.sources.deliveries import DAILY_FILES, INDEX_FILES, MINUTE_FILES
 from barhouse.sources.service import DEFAULT_CONCURRENCY, DEFAULT_TIMEOUT_SECONDS, HttpService
 from barhouse.sources.tables import SCHEMAS
 from barhouse.streaming.close_of_day import DEFAULT_CUT_OFF, last_closed_day, publish_after_close
@@ -37,6 +39,8 @@ from barhouse.streaming.runner import read_staging
 # The token is read from the environment, so that it stays out of shell histories and process lists.
 TOKEN_VARIABLE = "BARHOUSE_SERVICE_TOKEN"
 
+_FILE_KINDS = {kind.dataset: kind for kind in (DAILY_FILES, INDEX_FILES, MINUTE_FILES)}
+
 
 def _service(base_url: str, timeout: float) -> HttpService:
     return HttpService(base_url, os.environ.get(TOKEN_VARIABLE), timeout)
@@ -57,6 +61,19 @@ def _build_from_folders(spark: SparkSession, replies: str, **folders) -> BuildRe
     return build_lake(spark, replies=spark.read.schema(SCHEMAS["market_replies"]).parquet(replies), **folders)
 
 
+def _inspect_folder(
+    spark: SparkSession, lake_root: str, input_dir: str, dataset: str, output_dir: str | None
+) -> dict[str, dict]:
+    """Count the files that an import of a folder would read or pass over, and the bytes that it would unpack."""
+    kind = _FILE_KINDS[dataset]
+    manifest = Manifest(spark, Lake(spark, lake_root).location(MINUTE_MANIFEST)) if kind is MINUTE_FILES else None
+    inspected = inspect_folder(spark, input_dir, kind, manifest)
+    if output_dir:
+        inspected.write.parquet(output_dir)
+    totals = [row.asDict() for row in inspection_totals(inspected).collect()]
+    return {figures.pop("finding"): figures for figures in totals}
+
+
 def _totals(rows: DataFrame, *names: str) -> dict[str, int]:
     return rows.selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in names)).first().asDict()
 
@@ -162,6 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
             importer.add_argument("--manifest-location", help="default: under meta/ in the lake")
             importer.add_argument("--keep-history", action="store_true", help="fold the changes into large files")
 
+    inspection = command("inspect-folder", _inspect_folder)
+    inspection.add_argument("--input-dir", required=True)
+    inspection.add_argument("--dataset", choices=list(_FILE_KINDS), required=True)
+    inspection.add_argument("--output-dir", help="a new folder for a Parquet table with one row per file")
+
     for name, job in (("replay-daily", replay_daily), ("replay-minutes", replay_minutes)):
         replay = command(name, job)
         replay.add_argument("--raw-root", required=True)

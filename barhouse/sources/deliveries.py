@@ -80,11 +80,19 @@ INDEX_FILES = FileKind("index", "csv", ("open", "high", "low", "close", "volume"
 VENDOR_NAMES = {"amount": "turnover", "adj_factor": "factor", "pre_close": "prev_close"}
 
 
+def has_extension(kind: FileKind) -> Column:
+    """Whether ``path`` ends in the kind's extension, in any case."""
+    return F.col("path").rlike(rf"(?i)\.{kind.extension}\z")
+
+
+def is_within_reach(kind: FileKind) -> Column:
+    """Whether ``path`` lies at a depth that the kind's importer reads."""
+    return F.lit(True) if kind.in_subfolders else ~F.col("path").contains("/")
+
+
 def importable(files: DataFrame, kind: FileKind) -> DataFrame:
     """The files that have the kind's extension, in any case, at a depth that its importer reads."""
-    pattern = rf"(?i)\.{kind.extension}\z"
-    files = files.where(f"path RLIKE {quoted(pattern)}")
-    return files if kind.in_subfolders else files.where("NOT contains(path, '/')")
+    return files.where(has_extension(kind) & is_within_reach(kind))
 
 
 def pick_deliveries(deliveries: DataFrame, file_id: Column) -> DataFrame:

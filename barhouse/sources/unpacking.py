@@ -100,11 +100,15 @@ def open_file(piece: Mapping, s3_settings: Mapping[str, str]) -> BinaryIO:
     return pa.BufferReader(whole)
 
 
+def csv_entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """The directory's entries of the members whose name ends in ``.csv``, in any case."""
+    return [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
+
+
 def csv_members(file: BinaryIO, first_byte: int | None, end_byte: int | None) -> Iterator[tuple[int, BinaryIO]]:
     """The CSV members that start in a range of an archive, numbered from 1. Damage shows only as they are read."""
     archive = zipfile.ZipFile(file)
-    entries = [entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv")]
-    for number, entry in enumerate(entries, 1):
+    for number, entry in enumerate(csv_entries(archive), 1):
         offset = entry.header_offset
         if (first_byte is None or offset >= first_byte) and (end_byte is None or offset < end_byte):
             yield number, io.BufferedReader(archive.open(entry), _READ_BYTES)
