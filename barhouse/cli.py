@@ -14,7 +14,7 @@ from barhouse.jobs.file_import import import_daily_folder, import_index_folder
 from barhouse.jobs.lake_build import BuildReport, build_lake
 from barhouse.jobs.legacy_migration import migrate_daily_table
 from barhouse.jobs.log_repair import repair_log
-from barhouse.jobs.minute_import import DEFAULT_ARCHIVES_PER_COMMIT, import_minute_folder
+from barhouse.jobs.minute_import import import_minute_folder
 from barhouse.jobs.replay import replay_daily, replay_minutes
 from barhouse.jobs.sync import SyncReport, sync_daily
 from barhouse.jobs.sync_planning import DEFAULT_CHUNK_SIZE
@@ -174,7 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
         if job is import_minute_folder:
             importer.add_argument("--part-size", type=int, default=DEFAULT_PART_SIZE, help="rows per file")
             importer.add_argument(
-                "--archives-per-commit", type=int, default=DEFAULT_ARCHIVES_PER_COMMIT, help="most redone on a restart"
+                "--archives-per-commit", type=int, help="most redone on a restart; by default commits grow with the lake"
             )
             importer.add_argument("--manifest-location", help="default: under meta/ in the lake")
             importer.add_argument("--keep-history", action="store_true", help="fold the changes into large files")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.jobs.file_import import ImportReport, import_files
-from barhouse.jobs.minute_import import DEFAULT_ARCHIVES_PER_COMMIT, MinuteImportReport, import_minute_files
+from barhouse.jobs.minute_import import MinuteImportReport, import_minute_files
 from barhouse.jobs.reply_loads import REPLY_COLUMNS, raw_layer, reply_failures, set_failed_replies_aside
 from barhouse.jobs.sync import SyncReport
 from barhouse.lake.journal import merge_and_log
@@ -44,11 +44,15 @@ def build_lake(
     """
     folders = {DAILY_FILES: daily_dir, INDEX_FILES: index_dir, MINUTE_FILES: minute_dir}
     files = {kind: read_folder(spark, folder, kind) for kind, folder in folders.items()}
-    return load_all(files, replies, Lake(spark, lake_root), DEFAULT_ARCHIVES_PER_COMMIT)
+    return load_all(files, replies, Lake(spark, lake_root), growing_commits=True)
 
 
 def load_all(
-    files: Mapping[FileKind, DataFrame], replies: DataFrame, lake: Lake, archives_per_commit: int | None = None
+    files: Mapping[FileKind, DataFrame],
+    replies: DataFrame,
+    lake: Lake,
+    archives_per_commit: int | None = None,
+    growing_commits: bool = False,
 ) -> BuildReport:
     """The loads of ``build_lake``, from tables of files."""
     progress = StateFile(lake.spark, lake.location("meta/ingestion/build.json"))
@@ -63,10 +67,11 @@ def load_all(
     daily, index = (_fingerprint(files[kind], manifest_key()) for kind in (DAILY_FILES, INDEX_FILES))
     # Replies win over archives, so they are merged again whenever those have been.
     daily_inputs = [daily, _fingerprint(replies, F.struct("reply_id", "fetched_at"))]
+    commits = {"archives_per_commit": archives_per_commit, "growing_commits": growing_commits}
     return BuildReport(
         unless_done(DAILY_FILES.load_name, [daily], import_files, files[DAILY_FILES], DAILY_FILES, lake, DAILY_BARS),
         unless_done(INDEX_FILES.load_name, [index], import_files, files[INDEX_FILES], INDEX_FILES, lake, INDEX_BARS),
-        import_minute_files(files[MINUTE_FILES], lake, archives_per_commit=archives_per_commit),
+        import_minute_files(files[MINUTE_FILES], lake, **commits),
         unless_done(_REPLIES, daily_inputs, merge_daily_replies, replies, lake),
     )
 

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from barhouse.sources.deliveries import MINUTE_FILES, read_folder
 from barhouse.sources.records import read_records, settle_records, valid_records
 from barhouse.workspace import cached, checkpointed_with_totals
 
-DEFAULT_ARCHIVES_PER_COMMIT = 1000
+FIRST_COMMIT_ARCHIVES = 1000
+_COMMIT_GROWTH = 4
 
 _TOTALS = {
     "imported": "count_if(action = 'imported')",
@@ -65,17 +67,21 @@ def import_minute_folder(
     *,
     part_size: int = DEFAULT_PART_SIZE,
     manifest_location: str | None = None,
-    archives_per_commit: int = DEFAULT_ARCHIVES_PER_COMMIT,
+    archives_per_commit: int | None = None,
     strict: bool = False,
     keep_history: bool = False,
 ) -> MinuteImportReport:
-    """Import the new and changed ZIP archives at any depth under ``input_dir``."""
+    """Import the new and changed ZIP archives at any depth under ``input_dir``.
+
+    Commits grow with the lake, unless ``archives_per_commit`` fixes their size. See ``import_minute_files``.
+    """
     return import_minute_files(
         read_folder(spark, input_dir, MINUTE_FILES),
         Lake(spark, lake_root),
         part_size=part_size,
         manifest_location=manifest_location,
         archives_per_commit=archives_per_commit,
+        growing_commits=True,
         strict=strict,
         keep_history=keep_history,
     )
@@ -88,27 +94,33 @@ def import_minute_files(
     part_size: int = DEFAULT_PART_SIZE,
     manifest_location: str | None = None,
     archives_per_commit: int | None = None,
+    growing_commits: bool = False,
     strict: bool = False,
     keep_history: bool = False,
 ) -> MinuteImportReport:
     """Import each archive whose path, size and modification time the manifest does not hold.
 
     An archive's bars replace all that it gave before, in sorted files of at most ``part_size`` rows. It
-    enters the manifest only after that, so a run that is cut short repeats at most ``archives_per_commit``
-    of them. An unreadable archive changes nothing, is listed in the error table, and is tried again next time.
+    enters the manifest only after that, so a run that is cut short repeats only the commit that it was in.
+    An unreadable archive changes nothing, is listed in the error table, and is tried again next time.
+
+    The run is one commit unless it is cut in one of two ways. Each commit reads the stored bars of the days that it
+    touches, so ``archives_per_commit`` bounds what a restart repeats, but takes quadratic time if the archives share
+    their days. Without it, ``growing_commits`` start small and each quadruple the archives that are done, so what
+    they read of each other's archives adds up to a third of the folder at most.
 
     With ``keep_history`` the run ends by folding its changes, and any that a stopped run left, into the minute history.
     """
     store = ArchiveStore(lake, part_size)
     manifest = Manifest(lake.spark, manifest_location or lake.location(MINUTE_MANIFEST))
     has_manifest = manifest.exists()
-    listing, listed = checkpointed_with_totals(manifest.check(files), "count(*) AS files")
+    listing, listed = checkpointed_with_totals(manifest.check(files), "count(*) AS files", "count_if(recorded) AS done")
     if not listed["files"]:
         require_files(listing, MINUTE_FILES)
 
-    reports = []
-    for share in _commits(listing, archives_per_commit):
-        pending = files if archives_per_commit is None and not has_manifest else _pending(files, share)
+    reports, cuts = [], _commit_cuts(listed["files"], listed["done"], archives_per_commit, growing_commits)
+    for share in _commits(listing, cuts):
+        pending = _pending(files, share) if cuts or has_manifest else files
         with cached(minute_records(pending)) as records:
             reports.append(_commit(share, records, store, manifest, lake, strict))
         log.info("imported minute archives: %s", reports[-1])
@@ -149,14 +161,24 @@ def _commit(
     return MinuteImportReport(archives, **totals, vacated=vacated)
 
 
-def _commits(listing: DataFrame, archives_per_commit: int | None) -> list[DataFrame]:
-    """Cut the listing so that each part has few enough pending archives. Recorded ones join the first."""
-    if archives_per_commit is None:
+def _commit_cuts(archives: int, done: int, archives_per_commit: int | None, growing: bool) -> list[int]:
+    """After how many of the pending archives each commit but the last ends."""
+    if archives_per_commit is not None:
+        require_positive(archives_per_commit=archives_per_commit)
+        return list(range(archives_per_commit, archives - done, archives_per_commit))
+    cuts, end = [], archives
+    while growing and end - done > FIRST_COMMIT_ARCHIVES and (end := end // _COMMIT_GROWTH) > done:
+        cuts.insert(0, end - done)
+    return cuts
+
+
+def _commits(listing: DataFrame, cuts: list[int]) -> list[DataFrame]:
+    """Cut the listing's pending archives, in order of path. Recorded ones join the first part."""
+    if not cuts:
         return [listing]
-    require_positive(archives_per_commit=archives_per_commit)
-    numbered = with_position(listing, ["recorded", "path"])
-    commit_no = F.expr(f"IF(recorded, 0, (position - 1) DIV {archives_per_commit})")
-    return [numbered.where(commit_no == number) for number in range(numbered.select(F.max(commit_no)).first()[0] + 1)]
+    numbered, place = with_position(listing, ["recorded", "path"]), "IF(recorded, 1, position)"
+    parts = [numbered.where(f"{place} BETWEEN {start + 1} AND {end}") for start, end in pairwise([0, *cuts])]
+    return [*parts, numbered.where(f"{place} > {cuts[-1]}")]
 
 
 def minute_records(files: DataFrame) -> DataFrame:

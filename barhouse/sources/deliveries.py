@@ -15,6 +15,7 @@ from barhouse.operators.sizing import exclude
 from barhouse.sources.folder_walk import walk_folder
 
 INLINE_BYTES = 256 << 20
+_BYTES_PER_TASK = 16 << 20
 
 # Every path that Spark's file sources take for bookkeeping and hide.
 _HIDDEN_PATH = r"(^|/)[._]|\._COPYING_/"
@@ -129,9 +130,13 @@ def read_folder(spark: SparkSession, folder: str, kind: FileKind, inline_bytes:
     )
     inline = files.where(f"length BETWEEN 1 AND {inline_bytes}").selectExpr(*details, "content", "NULL AS uri")
     oversize = files.where(f"length > {inline_bytes}").selectExpr(*details, "NULL", "_metadata.file_path")
-    listed = inline.union(oversize).where(f"path NOT RLIKE {quoted(_HIDDEN_PATH)}")
 
+    # Spark counts every file as 4 MB or more, which would give small files a task for every few dozen.
     walked = walk_folder(spark, folder, kind.in_subfolders)
+    size = walked.selectExpr("zeroifnull(sum(size_bytes))").first()[0]
+    tasks = max(2 * spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    listed = inline.coalesce(tasks).union(oversize.coalesce(tasks)).where(f"path NOT RLIKE {quoted(_HIDDEN_PATH)}")
+
     passed_over = walked.where(f"size_bytes = 0 OR path RLIKE {quoted(_HIDDEN_PATH)}")
     content = "IF(size_bytes = 0, binary(''), NULL)", "IF(size_bytes = 0, NULL, uri)"
     listed = listed.union(passed_over.selectExpr("* EXCEPT (uri)", *content))
