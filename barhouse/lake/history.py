@@ -56,17 +56,17 @@ def fold_history(lake: Lake, rows_per_file: int = MINUTE_HISTORY.rows_per_file,
     folded = history.read_partitions_of(stale).where("symbol IS NOT NULL")
     candidates = with_role(offers, Role.NEW).union(with_role(folded, Role.WITHDRAWN))
 
-    with (
-        cached(compare(candidates, MINUTE_HISTORY, MINUTE_HISTORY.newest_by)) as compared,
-        journal.load("archives", compared, offers) as changes,
-    ):
+    with cached(compare(candidates, MINUTE_HISTORY, MINUTE_HISTORY.newest_by)) as compared:
         bars = compared.where("_held")
-        if 0 < changes.changed_partitions < changes.partitions:
-            bars = restrict_to(bars, journal.changed_partitions(), _PARTITION)
-        if changes.changed_partitions:
-            history.overwrite(bars, part_size=rows_per_file, cache=False)
-        if had_rows:
-            history.vacate(stale.subtract(offers.select(_PARTITION).distinct()))
+        # Writing the history drops the cache. What is needed afterwards is set aside, so no archive is opened again.
+        last_bars = checkpointed(bars.groupBy(*_PARTITION, "symbol").agg(F.expr("max(time) AS time")))
+        with journal.load("archives", compared, last_bars) as changes:
+            if 0 < changes.changed_partitions < changes.partitions:
+                bars = restrict_to(bars, journal.changed_partitions(), _PARTITION)
+            if changes.changed_partitions:
+                history.overwrite(bars, part_size=rows_per_file, cache=False)
+            if had_rows:
+                history.vacate(stale.subtract(last_bars.select(_PARTITION).distinct()))
     cursor.advance()
     log.info("folded minute archives into the history: %s", changes)
     return changes

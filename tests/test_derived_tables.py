@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barhouse import cli
 from barhouse.analytics.resampling import resample_minutes
@@ -14,7 +15,7 @@ from barhouse.lake.bookkeeping import read_log
 from barhouse.lake.cursors import LogCursor
 from barhouse.lake.history import fold_history
 from barhouse.lake.journal import Changes, Journal
-from barhouse.lake.layouts import MINUTE_BARS, MINUTE_HISTORY, resampled_minute_bars
+from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, MINUTE_BARS, MINUTE_HISTORY, resampled_minute_bars
 from barhouse.lake.queries import read_all_minutes
 from barhouse.lake.table import Table
 from barhouse.quality.lake_health import audit_lake
@@ -68,6 +69,21 @@ def test_a_changed_archive_refolds_only_its_dates_and_a_stopped_fold_is_made_up(
     assert {health for (health,) in tuples(audit_lake(spark, lake.root), "health")} == {"ok"}
 
 
+def test_a_fold_reads_each_archived_bar_once(spark, lake, monkeypatch):
+    run_import(lake, archive(1, "a.zip", record(2, 1)), keep_history=True)
+    run_import(lake, archive(2, "b.zip", record(2, 2), record(2, 2, "2.SH")))
+    read, bars_read = Table.read_partitions_of, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: bars_read.add(1) is None, "boolean").asNondeterministic()
+
+    def read_and_count(table, partitions):
+        rows = read(table, partitions)
+        return rows.where(counted("symbol")) if table.layout is ARCHIVED_MINUTE_BARS else rows
+
+    monkeypatch.setattr(Table, "read_partitions_of", read_and_count)
+    changes = fold_history(lake)
+    assert (changes.added, changes.replaced, bars_read.value) == (1, 1, 3)
+
+
 def publish(lake, *rows: dict) -> None:
     publish_feed(frame(lake.spark, "minute_feed", list(rows)), lake, MINUTE_BARS)
 
