@@ -107,12 +107,15 @@ def read_minute_partitions(lake: Lake, partitions: DataFrame | None) -> DataFram
 def _all_minutes(lake: Lake, read: Callable[[Table], DataFrame]) -> DataFrame:
     key, merged = MINUTE_BARS.sort_order, lake.table(MINUTE_BARS)
     bars = read(merged).selectExpr(*key, *MEASURES, "feed", "source AS origin", "feeds", "changed_in", "1 AS trust")
-    if lake.table(ARCHIVED_MINUTE_BARS).exists():
+    if (archives := lake.table(ARCHIVED_MINUTE_BARS)).exists():
         imported = _imported_minutes(lake, read)
         bars = bars.union(imported.selectExpr(*key, *MEASURES, f"'{MINUTE_FEEDS[0]}'", "path", "1", "NULL", "0"))
-        if merged.exists():
-            bars = latest_per_key(bars, key, ["trust"], F.expr("bit_or(feeds) AS seen"))
-            bars = bars.withColumn("feeds", F.col("seen"))
+        # Each side has one bar per key, so only the dates that both hold need a shuffle.
+        imported_days = {*archives.leading_values(), *lake.table(MINUTE_HISTORY).leading_values()}
+        if shared_days := sorted(imported_days.intersection(merged.leading_values())):
+            is_shared = is_one_of("string(trade_date)", shared_days)
+            settled = latest_per_key(bars.where(is_shared), key, ["trust"], F.expr("bit_or(feeds) AS seen"))
+            bars = bars.where(~is_shared).unionByName(settled.withColumn("feeds", F.col("seen")).drop("seen"))
     place = ("symbol", "exchange", "time", "trade_date")
     return bars.selectExpr(*place, *MEASURES, "feed", "origin", "bit_count(feeds) AS feed_count", "changed_in")
 

@@ -20,7 +20,7 @@ from barhouse.lake.queries import read_all_minutes
 from barhouse.lake.table import Table
 from barhouse.quality.lake_health import audit_lake
 from tests.support.build import archive, bar, data_files, frame, rewritten
-from tests.support.compare import tuples
+from tests.support.compare import physical_plan, tuples
 
 BAR = ("symbol", "time", "open", "high", "low", "close", "volume", "bar_count")
 
@@ -88,6 +88,17 @@ def publish(lake, *rows: dict) -> None:
     publish_feed(frame(lake.spark, "minute_feed", list(rows)), lake, MINUTE_BARS)
 
 
+def test_the_reader_shuffles_only_the_dates_that_imports_and_merges_share(lake):
+    run_import(lake, archive(1, "a.zip", record(2, 1), record(3, 1), record(3, 1, "2.SH")), keep_history=True)
+    publish(lake, bar(1, "1.SH", datetime(2024, 1, 4, 9, 31), 2.0))
+    assert "Exchange" not in physical_plan(read_all_minutes(lake))
+
+    publish(lake, bar(2, "1.SH", datetime(2024, 1, 3, 9, 31), 3.0))
+    assert tuples(read_all_minutes(lake), "day(time)", "open", "feed", "feed_count") == [
+        (2, 1, "archive", 1), (3, 1, "archive", 1), (3, 3, "staged", 2), (4, 2, "staged", 1)
+    ]
+
+
 def test_one_corrected_minute_changes_only_its_own_day(lake):
     times = [datetime(2024, 1, day, 9, minute) for day in (2, 3) for minute in (31, 36)]
     rows = [bar(1, symbol, time) for symbol in ("1.SH", "2.SZ") for time in times]
