@@ -12,7 +12,7 @@ from barhouse.lake.table import Table
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_position
 from barhouse.operators.sizing import listed_keys
-from barhouse.workspace import checkpointed
+from barhouse.workspace import checkpointed, listing_in_few_tasks
 
 SMALLEST_FILE_BYTES = 256 << 20
 
@@ -33,7 +33,8 @@ def partition_sizes(table: Table, near: DataFrame | None = None) -> DataFrame:
     values = None if near is None else listed_keys(near, [leading])
     pattern = table.pattern(values and {leading: [value for (value,) in values]})
     partitions = ", ".join(f"{name} {layout.columns[name]}" for name in layout.partition_by)
-    files = table.spark.read.load(pattern, "binaryFile", f"{_FILE_COLUMNS}, {partitions}", basePath=table.location)
+    with listing_in_few_tasks(table.spark):
+        files = table.spark.read.load(pattern, "binaryFile", f"{_FILE_COLUMNS}, {partitions}", basePath=table.location)
     sizes = files.groupBy(*layout.partition_by).agg(F.expr("count(*) AS files"), F.expr("sum(length) AS bytes"))
     return checkpointed(sizes)
 

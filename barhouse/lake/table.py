@@ -24,7 +24,7 @@ from barhouse.lake.layouts import BAR_LAYOUTS, Layout
 from barhouse.lake.recovery import finish_interrupted_swaps
 from barhouse.operators.latest import top_per_key
 from barhouse.operators.sizing import is_listed, listed_keys, restrict_to, semi_join
-from barhouse.workspace import cached, checkpointed, checkpointed_with_totals, fresh_location
+from barhouse.workspace import cached, checkpointed, checkpointed_with_totals, fresh_location, listing_in_few_tasks
 
 Near = Mapping[str, Iterable[str] | None]
 
@@ -91,7 +91,8 @@ class Table:
             return self.layout.typed(self.spark.range(0)).limit(0)
         self.check_layout()
         options = _FORMAT_OPTIONS[self.layout.file_format] | {"basePath": self.location}
-        stored = self.spark.read.load(pattern, self.layout.file_format, self.layout.schema, **options)
+        with listing_in_few_tasks(self.spark):
+            stored = self.spark.read.load(pattern, self.layout.file_format, self.layout.schema, **options)
         return stored.selectExpr(*self.layout.columns)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:

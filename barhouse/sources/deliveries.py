@@ -13,6 +13,7 @@ from barhouse import storage
 from barhouse.functions.text import quoted
 from barhouse.operators.sizing import exclude
 from barhouse.sources.folder_walk import walk_folder
+from barhouse.workspace import listing_in_few_tasks
 
 INLINE_BYTES = 256 << 20
 _BYTES_PER_TASK = 16 << 20
@@ -121,7 +122,8 @@ def read_folder(spark: SparkSession, folder: str, kind: FileKind, inline_bytes:
     """
     storage.require_unicode_names(spark, folder)
     any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind.extension)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
+    with listing_in_few_tasks(spark):
+        files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
     prefix = storage.qualified(spark, folder).rstrip("/") + "/"
     details = (
         f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(prefix) + 1}) AS path",
