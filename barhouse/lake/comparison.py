@@ -10,6 +10,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.lake.distribution import within_tasks
 from barhouse.lake.layouts import LINEAGE_COLUMNS, Layout
 from barhouse.operators.latest import top_per_key
 
@@ -53,7 +54,8 @@ def compare(
     ``_change`` is ``added``, ``removed``, ``replaced`` if a value differs, ``restamped`` if only lineage does, or null.
     """
     order = [f"{name} DESC" for name in ("_held", *newest_by, "_role")]
-    window = f"""(PARTITION BY {", ".join(layout.sort_order)} ORDER BY {", ".join(order)}
+    key = within_tasks(candidates, layout.sort_order)
+    window = f"""(PARTITION BY {", ".join(key)} ORDER BY {", ".join(order)}
                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
     flags = {"_new": F.expr(f"_role = {Role.NEW}"), "_held": F.expr(f"_role >= {Role.STORED}")}
     ranked_hashes = f"struct({', '.join([*newest_by, '_values', '_hash'])})"
@@ -65,7 +67,7 @@ def compare(
     }
     rows = candidates.withColumns(flags | _hashes(layout))
     rows = rows.withColumns({name: F.expr(value.format(key=window)) for name, value in from_others.items()})
-    winners = top_per_key(rows, layout.sort_order, order, 1, "_place")
+    winners = top_per_key(rows, key, order, 1, "_place")
     change = """CASE WHEN _held = (_before IS NULL) THEN IF(_elsewhere, 'replaced', IF(_held, 'added', 'removed'))
                      WHEN _before._values <> _values THEN 'replaced'
                      WHEN _before._hash <> _hash THEN 'restamped' END AS _change"""

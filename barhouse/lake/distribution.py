@@ -1,6 +1,7 @@
 """Deal rows out to writing tasks, so that files are few and large and no task gets a huge partition."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,12 @@ from barhouse.lake.layouts import Layout
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_rank
 
+# From this many rows on, a partition is worth a task of its own.
+LARGE_PARTITION_ROWS = 50_000
+
+# The column that names a row's task where partitions were dealt out by size. A write drops it.
+TASK = "_task"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -24,12 +31,16 @@ class Written:
 
 @dataclass(frozen=True)
 class WriteSize:
-    """The size of a write. It exceeds ``new`` when stored rows are rewritten along with the new ones."""
+    """The size of a write. It exceeds ``new`` when stored rows are rewritten along with the new ones.
+
+    ``large`` lists the partitions that get a task of their own, as ``large_partitions_sql`` gives them.
+    """
 
     rows: int
     partitions: int
     largest_partition: int
     new: Written
+    large: Sequence[int] = ()
 
 
 def partition_counts(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -37,15 +48,25 @@ def partition_counts(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.groupBy(*layout.partition_by).count()
 
 
+def large_partitions_sql(partition_by: Sequence[str], size: str, least: int = LARGE_PARTITION_ROWS) -> str:
+    """An aggregate over partitions: the hashes of those whose ``size`` is ``least`` or more, the largest first.
+
+    That is one number per task of the write.
+    """
+    entry = f"IF({size} >= {least}, struct({size}, xxhash64({', '.join(partition_by)}) AS hash), NULL)"
+    return f"sort_array(collect_list({entry}), false).hash"
+
+
 def measure(new_counts: DataFrame, stored_counts: DataFrame | None = None) -> WriteSize:
     """Sum up the ``partition_counts`` of the new rows and of any stored rows that are written with them."""
     sizes = new_counts.selectExpr("*", "count AS new")
     if stored_counts is not None:
         both = sizes.union(stored_counts.selectExpr("*", "0")).groupBy(new_counts.columns[:-1])
         sizes = both.agg(F.expr("sum(count) AS count"), F.expr("sum(new) AS new"))
-    totals = sizes.selectExpr("sum(count)", "count(*)", "max(count)", "sum(new)", "count_if(new > 0)").first()
+    aggregates = "sum(count)", "count(*)", "max(count)", "sum(new)", "count_if(new > 0)"
+    *totals, large = sizes.selectExpr(*aggregates, large_partitions_sql(new_counts.columns[:-1], "count")).first()
     total, partitions, largest, new_rows, new_partitions = (value or 0 for value in totals)
-    return WriteSize(total, partitions, largest, Written(new_rows, new_partitions))
+    return WriteSize(total, partitions, largest, Written(new_rows, new_partitions), large)
 
 
 def distribute(rows: DataFrame, layout: Layout, size: WriteSize, part_size: int | None = None) -> DataFrame:
@@ -55,7 +76,7 @@ def distribute(rows: DataFrame, layout: Layout, size: WriteSize, part_size: int
     """
     full_files = math.ceil(size.rows / (part_size or layout.rows_per_file))
     if size.largest_partition <= (part_size or layout.rows_per_file):
-        return whole_partitions(rows, layout, size.partitions, full_files)
+        return whole_partitions(rows, layout, size.partitions, full_files, size.large)
     if part_size is None:
         return rows.repartitionByRange(full_files, *layout.sort_order)
     numbered = join_lookup(rows, _part_starts(rows, layout, part_size), layout.partition_by, "left")
@@ -83,9 +104,27 @@ def _part_starts(rows: DataFrame, layout: Layout, part_size: int) -> DataFrame:
     return starts.groupBy(*layout.partition_by).agg(keys.alias("_starts"))
 
 
-def whole_partitions(rows: DataFrame, layout: Layout, partitions: int, full_files: int) -> DataFrame:
-    """Send each partition to one task, which gives it one file."""
-    return rows.repartition(_task_count(rows, partitions, full_files), *layout.partition_by)
+def whole_partitions(
+    rows: DataFrame, layout: Layout, partitions: int, full_files: int, large: Sequence[int] = ()
+) -> DataFrame:
+    """Send each partition to one task, which gives it one file.
+
+    Hashing alone would leave some task several ``large`` partitions to sort while others idle. So each of those gets a
+    task of its own, the largest starting first, and the rest are hashed to further tasks.
+    """
+    shared_tasks = max(_task_count(rows, partitions - len(large), full_files), 1)
+    if not large:
+        return rows.repartition(shared_tasks, *layout.partition_by)
+    own = rows.sparkSession.sql(f"SELECT posexplode(from_json('{list(large)}', 'array<bigint>')) AS (_own, _partition)")
+    hashed = rows.withColumn("_partition", F.xxhash64(*layout.partition_by))
+    placed = hashed.join(F.broadcast(own), "_partition", "left")
+    task = F.expr(f"coalesce(_own, {len(large)} + int(pmod(_partition, {shared_tasks}))) AS {TASK}")
+    return placed.select(*rows.columns, task).repartitionById(len(large) + shared_tasks, TASK)
+
+
+def within_tasks(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """A ``key`` that includes the partition, extended so that a window on it leaves distributed rows where they are."""
+    return [*key, TASK] if TASK in rows.columns else list(key)
 
 
 def _task_count(rows: DataFrame, files: int, full_files: int) -> int:

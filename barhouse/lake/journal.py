@@ -22,7 +22,7 @@ from barhouse.functions.times import EXCHANGE_ZONE
 from barhouse.lake.bookkeeping import raise_watermarks
 from barhouse.lake.compaction import partition_sizes
 from barhouse.lake.comparison import Role, all_added, compare, partition_changes, with_role
-from barhouse.lake.distribution import WriteSize, Written, distribute
+from barhouse.lake.distribution import LARGE_PARTITION_ROWS, WriteSize, Written, distribute, measure
 from barhouse.lake.layouts import ARCHIVED_MINUTE_BARS, INGESTION_LOG, LOAD_INTENTS, MINUTE_HISTORY, Layout
 from barhouse.lake.state import StateFile
 from barhouse.lake.table import Lake, Table
@@ -150,6 +150,8 @@ class Journal:
                 with self.load(source, all_added(rows, layout), rows, failures) as changes:
                     if changes.added:
                         size = WriteSize(changes.added, changes.partitions, changes.largest_partition, changes.brought)
+                        if size.largest_partition >= LARGE_PARTITION_ROWS:
+                            size = measure(self.changed_partitions().selectExpr(*layout.partition_by, "new_rows count"))
                         table.write(distribute(rows, layout, size), "overwrite")
         return changes
 

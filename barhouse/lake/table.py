@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barhouse import storage
 from barhouse.errors import LayoutError, require_positive
 from barhouse.lake.comparison import Role, compare, with_role
-from barhouse.lake.distribution import WriteSize, Written, distribute, measure, partition_counts
+from barhouse.lake.distribution import TASK, WriteSize, Written, distribute, measure, partition_counts, within_tasks
 from barhouse.lake.layouts import BAR_LAYOUTS, Layout
 from barhouse.lake.recovery import finish_interrupted_swaps
 from barhouse.operators.latest import top_per_key
@@ -162,8 +162,8 @@ class Table:
             elif (size := measure(partition_counts(rows, self.layout) if counts is None else counts)).rows:
                 dealt = distribute(rows, self.layout, size)
                 if newest_by:
-                    order = [f"{name} DESC" for name in newest_by]
-                    dealt = top_per_key(dealt, self.layout.sort_order, order, 1, "_place").drop("_place")
+                    key, order = within_tasks(dealt, self.layout.sort_order), [f"{name} DESC" for name in newest_by]
+                    dealt = top_per_key(dealt, key, order, 1, "_place").drop("_place")
                 self.write(dealt, "overwrite")
             return size.new
 
@@ -235,7 +235,7 @@ class Table:
     def write(self, rows: DataFrame, mode: str, part_size: int | None = None) -> None:
         """Write conformed rows as they are distributed: a sorted file per task and partition."""
         self.check_layout()
-        rows.sortWithinPartitions(*self.layout.sort_order).write.save(
+        rows.drop(TASK).sortWithinPartitions(*self.layout.sort_order).write.save(
             self.location,
             self.layout.file_format,
             mode,

@@ -4,10 +4,18 @@ import uuid
 from collections.abc import Callable
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrame
+
+from barhouse.jobs.feed_merge import publish_feed, store_feed
 from barhouse.lake.archive_store import ArchiveStore
-from tests.support.build import write_parquet
+from barhouse.lake.journal import Journal
+from barhouse.lake.layouts import MINUTE_BARS
+from tests.support.build import bar, data_files, frame, write_parquet
+from tests.support.compare import tuples
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+BUSY_DAYS, BARS_PER_DAY = 4, 50_000
 
 
 def tasks_started_by(spark, action: Callable) -> int:
@@ -30,3 +38,37 @@ def test_the_folders_of_many_archives_are_listed_by_few_tasks(spark, lake):
         write_parquet(day / f"source={number}" / "part-0.parquet", "symbol string", [("1.SH",)])
     assert 0 < tasks_started_by(spark, store.read) <= 2 * cores
     assert store.read().count() == archives and spark.conf.get(LISTING_TASKS) == usual
+
+
+@pytest.fixture
+def busy_feed(spark) -> DataFrame:
+    """A minute feed of some busy days and a last one with a single bar, each ingested after its close."""
+    day = f"make_dt_interval(int(id DIV {BARS_PER_DAY}))"
+    keys = spark.range(BUSY_DAYS * BARS_PER_DAY + 1).selectExpr(
+        "id AS seq",
+        f"(id % {BARS_PER_DAY}) DIV 100 || '.SH' AS symbol",
+        f"TIMESTAMP_NTZ '2024-01-01 09:31:00' + {day} + make_dt_interval(0, 0, int(id % 100)) AS time",
+        f"TIMESTAMP_NTZ '2024-01-01 16:00:00' + {day} AS ingested_at",
+    )
+    values = frame(spark, "minute_feed", [bar(0, None, None)])
+    return keys.crossJoin(values.drop(*keys.columns)).select(values.columns)
+
+
+def assert_each_day_had_its_own_task(lake) -> None:
+    table = lake.table(MINUTE_BARS)
+    tasks = [Path(name).name.split("-")[1] for name in data_files(table.location)]
+    assert len(tasks) == len(set(tasks)) == BUSY_DAYS + 1
+    assert tuples(table.read().groupBy("trade_date").count(), "count") == [(1,)] + [(BARS_PER_DAY,)] * BUSY_DAYS
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        pytest.param(lambda feed, lake: publish_feed(feed, lake, MINUTE_BARS), id="logged"),
+        pytest.param(lambda feed, lake: store_feed(feed, lake.table(MINUTE_BARS)), id="unlogged"),
+        pytest.param(lambda feed, lake: Journal(lake, MINUTE_BARS).merge("test", feed), id="uncompared"),
+    ],
+)
+def test_a_merge_gives_each_large_partition_its_own_task(lake, busy_feed, load):
+    load(busy_feed, lake)
+    assert_each_day_had_its_own_task(lake)
