@@ -18,6 +18,7 @@ from barhouse.lake.history import fold_history
 from barhouse.lake.journal import Changes
 from barhouse.lake.state import MINUTE_MANIFEST, Manifest
 from barhouse.lake.table import Lake
+from barhouse.operators.lookup import checkpointed_for_joins
 from barhouse.operators.ordering import with_position
 from barhouse.operators.sizing import restrict_to
 from barhouse.sources.deliveries import MINUTE_FILES, read_folder
@@ -184,7 +185,9 @@ def _commits(listing: DataFrame, cuts: list[int]) -> list[DataFrame]:
 def minute_records(files: DataFrame) -> DataFrame:
     """Each archive's winning and rejected records, with the ``source`` under which its bars are stored."""
     records = settle_records(read_records(files, MINUTE_FILES), MINUTE_FILES)
-    return records.withColumn("source", unique_source_id("path"))
+    # Deriving a source costs about as much as parsing a record, so it is done once per archive.
+    sources = files.select("path").distinct().withColumn("source", unique_source_id("path"))
+    return records.join(checkpointed_for_joins(sources), "path", "left").select(*records.columns, "source")
 
 
 def _tallies(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How listings, merges and compactions spread their work over tasks."""
+"""How listings, imports, merges and compactions spread their work over tasks."""
 
 import uuid
 from collections.abc import Callable
@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barhouse.functions.text import unique_source_id
+from barhouse.jobs import minute_import
 from barhouse.jobs.feed_merge import publish_feed, store_feed
 from barhouse.lake.archive_store import ArchiveStore
 from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import MINUTE_BARS
-from tests.support.build import bar, data_files, frame, write_parquet
+from tests.support.build import archive, bar, data_files, frame, write_parquet
 from tests.support.compare import tuples
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -72,3 +75,24 @@ def assert_each_day_had_its_own_task(lake) -> None:
 def test_a_merge_gives_each_large_partition_its_own_task(lake, busy_feed, load):
     load(busy_feed, lake)
     assert_each_day_had_its_own_task(lake)
+
+
+@pytest.fixture
+def sources_derived(spark, monkeypatch):
+    """An accumulator of the rows for which the minute import has derived a source from a path."""
+    count = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda source: count.add(1) or source).asNondeterministic()
+    monkeypatch.setattr(minute_import, "unique_source_id", lambda path: counted(unique_source_id(path)))
+    return count
+
+
+def made_up_archives(spark, archives: int, bars: int) -> DataFrame:
+    records = [f"{number}.SH,2024-01-02 09:31:00,1" for number in range(bars)]
+    return frame(spark, "minute_archives", [archive(number, f"{number}.zip", *records) for number in range(archives)])
+
+
+def test_a_source_is_derived_once_per_archive(spark, sources_derived):
+    files = made_up_archives(spark, 2, 30)
+    found = tuples(minute_import.minute_records(files), "path", "source")
+    assert found == sorted(tuples(files.select("path", unique_source_id("path").alias("source"))) * 30)
+    assert sources_derived.value == 2
