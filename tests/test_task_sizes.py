@@ -14,6 +14,8 @@ from barhouse.jobs.feed_merge import publish_feed, store_feed
 from barhouse.lake.archive_store import ArchiveStore
 from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import MINUTE_BARS
+from barhouse.streaming.close_of_day import publish_after_close
+from barhouse.streaming.runner import read_staging
 from tests.support.build import archive, bar, data_files, frame, write_parquet
 from tests.support.compare import tuples
 
@@ -96,3 +98,9 @@ def test_a_source_is_derived_once_per_archive(spark, sources_derived):
     found = tuples(minute_import.minute_records(files), "path", "source")
     assert found == sorted(tuples(files.select("path", unique_source_id("path").alias("source"))) * 30)
     assert sources_derived.value == 2
+
+
+def test_days_that_close_together_are_not_sorted_in_one_task(spark, lake, busy_feed):
+    busy_feed.write.parquet(staging := lake.location("staging/minute_feed"))
+    publish_after_close(read_staging(spark, staging, "minute_feed"), lake).awaitTermination()
+    assert_each_day_had_its_own_task(lake)
