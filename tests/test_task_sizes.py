@@ -15,6 +15,7 @@ from barhouse.lake.archive_store import ArchiveStore
 from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import MINUTE_BARS
 from barhouse.streaming.close_of_day import publish_after_close
+from barhouse.streaming.publishing import publish_minutes
 from barhouse.streaming.runner import read_staging
 from tests.support.build import archive, bar, data_files, frame, write_parquet
 from tests.support.compare import tuples
@@ -104,3 +105,12 @@ def test_days_that_close_together_are_not_sorted_in_one_task(spark, lake, busy_f
     busy_feed.write.parquet(staging := lake.location("staging/minute_feed"))
     publish_after_close(read_staging(spark, staging, "minute_feed"), lake).awaitTermination()
     assert_each_day_had_its_own_task(lake)
+
+
+def test_a_few_staged_corrections_are_dealt_out_by_the_size_of_the_stored_days(spark, lake, busy_feed):
+    store_feed(busy_feed, lake.table(MINUTE_BARS))
+    corrections = busy_feed.where(f"seq % {BARS_PER_DAY} = 0").withColumn("close", busy_feed.close + 1)
+    corrections.write.parquet(staging := lake.location("staging/minute_feed"))
+    publish_minutes(read_staging(spark, staging, "minute_feed"), lake).awaitTermination()
+    assert lake.table(MINUTE_BARS).read().where("close > open").count() == BUSY_DAYS + 1
+    assert_each_day_had_its_own_task(lake)
