@@ -15,7 +15,7 @@ from barhouse.lake.archive_store import ArchiveStore
 from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import MINUTE_BARS
 from barhouse.streaming.close_of_day import publish_after_close
-from barhouse.streaming.publishing import publish_minutes
+from barhouse.streaming.publishing import publish_minute_archives, publish_minutes
 from barhouse.streaming.runner import read_staging
 from tests.support.build import archive, bar, data_files, frame, write_parquet
 from tests.support.compare import tuples
@@ -114,3 +114,10 @@ def test_a_few_staged_corrections_are_dealt_out_by_the_size_of_the_stored_days(s
     publish_minutes(read_staging(spark, staging, "minute_feed"), lake).awaitTermination()
     assert lake.table(MINUTE_BARS).read().where("close > open").count() == BUSY_DAYS + 1
     assert_each_day_had_its_own_task(lake)
+
+
+def test_a_stream_of_archives_derives_each_source_once(spark, lake, sources_derived):
+    made_up_archives(spark, 2, 30).write.parquet(staging := lake.location("staging/minute_archives"))
+    publish_minute_archives(read_staging(spark, staging, "minute_archives"), lake).awaitTermination()
+    assert tuples(ArchiveStore(lake).read().groupBy("source").count(), "count") == [(30,), (30,)]
+    assert sources_derived.value == 2
