@@ -121,3 +121,10 @@ def test_a_stream_of_archives_derives_each_source_once(spark, lake, sources_deri
     publish_minute_archives(read_staging(spark, staging, "minute_archives"), lake).awaitTermination()
     assert tuples(ArchiveStore(lake).read().groupBy("source").count(), "count") == [(30,), (30,)]
     assert sources_derived.value == 2
+
+
+def test_an_import_is_read_back_without_a_task_per_archive(spark, lake):
+    archives = 40 + 2 * spark.sparkContext.defaultParallelism
+    assert minute_import.import_minute_files(made_up_archives(spark, archives, 2), lake).files_written == archives
+    assert tasks_started_by(spark, ArchiveStore(lake).read) < archives
+    assert tuples(ArchiveStore(lake).read().groupBy("path", "source").count(), "count") == [(2,)] * archives
