@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.lake.distribution import whole_partitions
+from barhouse.lake.distribution import large_partitions_sql, whole_partitions
 from barhouse.lake.table import Table
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.ordering import with_position
@@ -19,6 +19,9 @@ SMALLEST_FILE_BYTES = 256 << 20
 # Sorting can shrink a partition so much that it counts as fragmented again, so one pass may not be enough.
 _MAX_PASSES = 3
 
+# From this size of its files on, a partition is worth a task of its own.
+_LARGE_PARTITION_BYTES = 1 << 20
+
 _FILE_COLUMNS = "path string NOT NULL, modificationTime timestamp NOT NULL, length bigint NOT NULL, content binary"
 
 log = logging.getLogger(__name__)
@@ -100,13 +103,14 @@ def _rewrite_fragmented(table: Table, sizes: DataFrame, smallest_file_bytes: int
     layout, target_bytes = table.layout, 2 * smallest_file_bytes
     fragmented = sizes.where(f"files > greatest(1, bytes DIV {smallest_file_bytes})")
     fragmented = fragmented.selectExpr("*", f"bytes <= {2 * target_bytes} AS fits_one_file")
-    size_classes = fragmented.groupBy("fits_one_file").agg(F.count("*"), F.sum("bytes")).take(2)
-    for fits_one_file, partitions, size in size_classes:
+    large_ones = F.expr(large_partitions_sql(layout.partition_by, "bytes", _LARGE_PARTITION_BYTES))
+    size_classes = fragmented.groupBy("fits_one_file").agg(F.count("*"), F.sum("bytes"), large_ones).take(2)
+    for fits_one_file, partitions, size, large in size_classes:
         log.info("compacting %d partitions of %s (%d bytes)", partitions, table.location, size)
         rows = table.read_partitions_of(fragmented.where(f"fits_one_file = {fits_one_file}"))
         files = math.ceil(size / target_bytes)
         if fits_one_file:
-            dealt = whole_partitions(rows, layout, partitions, files)
+            dealt = whole_partitions(rows, layout, partitions, files, large)
         else:
             # Appends may hold one key many times, so the scanning task serves as a last cut.
             tagged = rows.withColumn("_input", F.spark_partition_id())

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.functions.bars import MEASURES
 from barhouse.functions.text import unique_source_id
 from barhouse.jobs import minute_import
 from barhouse.jobs.feed_merge import publish_feed, store_feed
 from barhouse.lake.archive_store import ArchiveStore
+from barhouse.lake.compaction import append_loads, compact
 from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import MINUTE_BARS
 from barhouse.streaming.close_of_day import publish_after_close
@@ -128,3 +130,11 @@ def test_an_import_is_read_back_without_a_task_per_archive(spark, lake):
     assert minute_import.import_minute_files(made_up_archives(spark, archives, 2), lake).files_written == archives
     assert tasks_started_by(spark, ArchiveStore(lake).read) < archives
     assert tuples(ArchiveStore(lake).read().groupBy("path", "source").count(), "count") == [(2,)] * archives
+
+
+def test_compaction_gives_each_large_partition_its_own_task(lake, busy_feed):
+    varied = busy_feed.withColumns({name: F.sin(F.col("seq") + shift) for shift, name in enumerate(MEASURES)})
+    append_loads(lake.table(MINUTE_BARS), varied.where(f"seq < {BUSY_DAYS * BARS_PER_DAY}"), ["seq % 2"])
+    assert tuples(compact(lake.table(MINUTE_BARS)), "files_before", "files_after") == [(2, 1)] * BUSY_DAYS
+    assert len({Path(name).name.split("-")[1] for name in data_files(lake.root)}) == BUSY_DAYS
+    assert lake.table(MINUTE_BARS).read().count() == BUSY_DAYS * BARS_PER_DAY
