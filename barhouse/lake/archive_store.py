@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from barhouse.errors import require_positive
 from barhouse.functions.text import unique_source_id
 from barhouse.lake.comparison import Role, compare, with_role
-from barhouse.lake.distribution import WriteSize, distribute, measure, partition_counts
+from barhouse.lake.distribution import WriteSize, measure, partition_counts
 from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import ARCHIVE_PARTITIONS, ARCHIVED_MINUTE_BARS, MINUTE_HISTORY, VACATED_PARTITIONS
+from barhouse.lake.small_partitions import overwrite_many
 from barhouse.lake.table import Lake
 from barhouse.operators.lookup import join_lookup
-from barhouse.operators.sizing import restrict_to
+from barhouse.operators.sizing import semi_join
 from barhouse.sources.deliveries import MINUTE_FILES
 from barhouse.workspace import checkpointed, checkpointed_with_totals
 
@@ -74,7 +75,7 @@ class ArchiveStore:
         candidates = [with_role(rows.drop("source"), Role.NEW)]
         if self.table.exists():
             sources = archives.select(unique_source_id("path").alias("source"))
-            earlier = restrict_to(self.filled_partitions(), sources, ["source"]).distinct()
+            earlier = semi_join(self.filled_partitions(), sources, ["source"]).distinct()
             vacated, totals = checkpointed_with_totals(earlier.join(counts, _PARTITION, "left_anti"), "count(*) AS n")
             touched, any_vacated = touched.union(vacated.select(_DAY)), totals["n"] > 0
             candidates.append(self._stored_candidates(touched, sources))
@@ -84,13 +85,14 @@ class ArchiveStore:
         with journal.load(MINUTE_FILES.load_name, compared, rows, failures):
             if any_vacated:
                 self._vacated.append_new(vacated)
+            all_counts = counts.union(vacated.selectExpr("*", "1L"))
             if any_vacated or size is None:
-                size = measure(counts.union(vacated.selectExpr("*", "1L")))
+                size = measure(all_counts)
             if size.rows:
                 # The ledger is written first, so that it knows a partition even if the run dies after filling it.
                 self._ledger.write(self._ledger.conform(counts), "append")
                 with_markers = rows.unionByName(vacated, allowMissingColumns=True)
-                self.table.write(distribute(with_markers, layout, size, self.part_size), "overwrite", self.part_size)
+                overwrite_many(self.table, with_markers, all_counts, size, self.part_size)
             if any_vacated:
                 self.table.blank_markers(vacated)
         return vacated

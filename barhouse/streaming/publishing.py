@@ -22,7 +22,7 @@ from barhouse.lake.layouts import DAILY_BARS, MINUTE_BARS, MINUTE_DELIVERIES, UN
 from barhouse.lake.state import STREAMED_DAILY_WATERMARK, Watermark
 from barhouse.lake.table import Lake
 from barhouse.operators.feeds import is_placeable
-from barhouse.operators.sizing import restrict_to
+from barhouse.operators.sizing import semi_join
 from barhouse.sources import market_bars
 from barhouse.sources.deliveries import MINUTE_FILES, importable
 from barhouse.sources.records import rejected_records, valid_records
@@ -101,14 +101,15 @@ def publish_minute_archives(
     def publish(batch: DataFrame, batch_no: int) -> None:
         held = ledger.read().groupBy("path").agg(F.expr("max(file_id) AS held_id"))
         newer = batch.select("path", "file_id").join(held, "path", "left").where("(file_id <= held_id) IS NOT TRUE")
-        with cached(minute_records(restrict_to(batch, newer, ["file_id"]))) as records:
+        # The ids are joined, not listed: a list of thousands would weigh on every plan and task of the batch.
+        with cached(minute_records(semi_join(batch, newer, ["file_id"]))) as records:
             failures = None
             if not rejected_records(records).isEmpty():
                 quarantine(records, lake)
                 failures = archive_failures(records)
             readable = newer.join(records.where("reason = 'archive'"), "file_id", "left_anti")
             with cached(readable.groupBy("path").agg(F.expr("max(file_id) AS file_id"))) as winners:
-                bars = restrict_to(valid_records(records), winners, ["file_id"])
+                bars = semi_join(valid_records(records), winners, ["file_id"])
                 ArchiveStore(lake, part_size).replace(winners, bars, failures)
                 ledger.append(winners.withColumn("batch_no", F.lit(batch_no)))
 
