@@ -14,6 +14,9 @@ from barhouse.operators.ordering import with_rank
 # From this many rows on, a partition is worth a task of its own.
 LARGE_PARTITION_ROWS = 50_000
 
+# A task sorts its rows in memory, at some 400 bytes for a bar that is being merged. Larger partitions are shared out.
+ROWS_PER_TASK = 500_000
+
 # The column that names a row's task where partitions were dealt out by size. A write drops it.
 TASK = "_task"
 
@@ -70,12 +73,14 @@ def measure(new_counts: DataFrame, stored_counts: DataFrame | None = None) -> Wr
 
 
 def distribute(rows: DataFrame, layout: Layout, size: WriteSize, part_size: int | None = None) -> DataFrame:
-    """One shuffle that leaves each task whole partitions if all fit in a file, and key ranges otherwise.
+    """One shuffle that leaves each task whole partitions if none is too large for that, and key ranges otherwise.
 
-    With ``part_size``, the ranges are exactly that long, except for the last of each partition.
+    The ranges hold about ``ROWS_PER_TASK`` rows at most, so a task's memory does not grow with the partitions. With
+    ``part_size``, they are exactly that long instead, except for the last of each partition.
     """
-    full_files = math.ceil(size.rows / (part_size or layout.rows_per_file))
-    if size.largest_partition <= (part_size or layout.rows_per_file):
+    most = part_size or min(layout.rows_per_file, ROWS_PER_TASK)
+    full_files = math.ceil(size.rows / most)
+    if size.largest_partition <= most:
         return whole_partitions(rows, layout, size.partitions, full_files, size.large)
     if part_size is None:
         return rows.repartitionByRange(full_files, *layout.sort_order)

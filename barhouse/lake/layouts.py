@@ -100,6 +100,7 @@ _MONTHLY = ("exchange", "year", "month")
 _DAILY = ("trade_date", "exchange")
 
 # Rows per file that give daily files of 128-512 MB (the default) and minute files of 256 MB to 1 GB.
+# A merge writes shorter files, since it bounds the rows of a task (`distribution.ROWS_PER_TASK`).
 _MINUTE_ROWS_PER_FILE = 12_000_000
 
 # One schema serves every way that daily bars arrive, and prices are stored unadjusted. Where a loader
