@@ -140,8 +140,8 @@ class Journal:
         with (cached if cache else nullcontext)(table.conform(bars)) as rows:
             if newest_by or self.siblings or table.exists():
                 with (
-                    table.revision(rows, newest_by, carried, counts, self.siblings) as (compared, _),
-                    self.load(source, compared, rows, failures) as changes,
+                    table.revision(rows, newest_by, carried, counts, self.siblings) as (compared, size),
+                    self.load(source, compared, _for_watermarks(rows, compared, size), failures) as changes,
                 ):
                     if changes.changed_partitions:
                         is_total = changes.changed_partitions == changes.partitions
@@ -246,6 +246,16 @@ class Journal:
             self._append(self._finished(table, entries, stored, last_time))
 
 
+def _for_watermarks(rows: DataFrame, compared: DataFrame, size: WriteSize) -> DataFrame:
+    """A load's ``rows`` or, to spare reading many of them again, just each symbol's last time.
+
+    Those are set aside from the cached comparison now, since writing the table drops that cache.
+    """
+    if size.new.rows < LARGE_PARTITION_ROWS or rows.is_cached:
+        return rows
+    return checkpointed(compared.where("_brought").groupBy("symbol").agg(F.expr("max(time) AS time")))
+
+
 def _partial_figures() -> dict[str, Column]:
     """The entries of a load that wrote only some of its data. Its rerun will count the keys that it brings."""
     gain = "found_rows - (stored_rows - new_rows + removed_rows)"
