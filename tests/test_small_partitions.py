@@ -5,11 +5,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from barhouse.jobs.minute_import import import_minute_files
 from barhouse.lake.archive_store import ArchiveStore
 from barhouse.lake.small_partitions import fill_empty_folders
 from barhouse.streaming.publishing import publish_minute_archives
 from barhouse.streaming.runner import read_staging
-from tests.support.build import archive, data_files, write_parquet
+from tests.support.build import archive, data_files, frame, write_parquet
 from tests.support.compare import tuples
 
 
@@ -54,3 +55,14 @@ def test_a_repeated_task_replaces_its_own_files_and_leaves_others_alone(tmp_path
         stored = {name: pq.ParquetFile(tmp_path / name).read()["open"].to_pylist() for name in data_files(tmp_path)}
         assert stored == {"day=1/part-new": [1], "day=2/part-new": [2, 3], "day=3/part-old": [9]}
         assert sorted(path.name for path in tmp_path.iterdir()) == ["day=1", "day=2", "day=3"]
+
+
+def test_an_import_leaves_only_large_and_oddly_named_partitions_to_sparks_writer(spark, lake):
+    deliveries = [
+        archive(1, "主板 1.zip", record("1.SH", 2, 32, 2), record("1.SH", 2, 31, 1), record("1.S/x=%", 2, 31, 3)),
+        archive(2, "large.zip", *(record("1.SH", 2, 30 + price, price) for price in (6, 5, 4))),
+    ]
+    assert import_minute_files(frame(spark, "minute_archives", deliveries), lake, part_size=2).files_written == 4
+    assert opens_by_file(lake) == [([1, 2], True), ([3], False), ([4, 5], False), ([6], False)]
+    counts = ArchiveStore(lake).read().groupBy("path", "exchange").count()
+    assert tuples(counts) == [("large.zip", "SH", 3), ("主板 1.zip", "S/x=%", 1), ("主板 1.zip", "SH", 2)]
