@@ -8,12 +8,22 @@ from barhouse.functions.text import quoted
 # Number spellings that vendors use. Spark's cast alone would also accept 1.5d, 0x1p3 and padded text.
 _NUMBER = r"(?i)^[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf|infinity)\z"
 _NOT_A_NUMBER = r"(?i)^[+-]?nan\z"
+_DIGITS_AND_POINTS = r"^[0-9.]*+\z"
 
 
-def parse_number(text: str) -> Column:
-    """Text as a double: a signed decimal, ``inf``, ``infinity`` or ``nan``. Anything else is null."""
+def all_plain(texts: str) -> Column:
+    """Whether an array of texts holds nothing but digits and points, in which a cast finds only true decimals."""
+    return F.expr(f"concat_ws('', {texts}) RLIKE {quoted(_DIGITS_AND_POINTS)}")
+
+
+def parse_number(text: str, is_plain: str = "false") -> Column:
+    """Text as a double: a signed decimal, ``inf``, ``infinity`` or ``nan``. Anything else is null.
+
+    Checking the spelling takes far longer than the cast. It is spared where ``is_plain``, the ``all_plain`` of the
+    text and its neighbours, holds.
+    """
     return F.expr(
-        f"""CASE WHEN {text} RLIKE {quoted(_NUMBER)} THEN double({text})
+        f"""CASE WHEN IF({is_plain}, {text} <> '', {text} RLIKE {quoted(_NUMBER)}) THEN try_cast({text} AS DOUBLE)
                  WHEN {text} RLIKE {quoted(_NOT_A_NUMBER)} THEN double('nan') END"""
     )
 

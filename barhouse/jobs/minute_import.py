@@ -22,7 +22,7 @@ from barhouse.operators.lookup import checkpointed_for_joins
 from barhouse.operators.ordering import with_position
 from barhouse.operators.sizing import restrict_to
 from barhouse.sources.deliveries import MINUTE_FILES, read_folder
-from barhouse.sources.records import read_records, settle_records, valid_records
+from barhouse.sources.records import read_settled_minutes, valid_records
 from barhouse.workspace import cached, checkpointed_with_totals
 
 FIRST_COMMIT_ARCHIVES = 1000
@@ -184,7 +184,7 @@ def _commits(listing: DataFrame, cuts: list[int]) -> list[DataFrame]:
 
 def minute_records(files: DataFrame) -> DataFrame:
     """Each archive's winning and rejected records, with the ``source`` under which its bars are stored."""
-    records = settle_records(read_records(files, MINUTE_FILES), MINUTE_FILES)
+    records = read_settled_minutes(files)
     # Deriving a source costs about as much as parsing a record, so it is done once per archive.
     sources = files.select("path").distinct().withColumn("source", unique_source_id("path"))
     return records.join(checkpointed_for_joins(sources), "path", "left").select(*records.columns, "source")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from barhouse.errors import require_positive
 from barhouse.functions.text import unique_source_id
-from barhouse.lake.comparison import Role, compare, with_role
+from barhouse.lake.comparison import Role, all_added, compare, with_role
 from barhouse.lake.distribution import WriteSize, measure, partition_counts
 from barhouse.lake.journal import Journal
 from barhouse.lake.layouts import ARCHIVE_PARTITIONS, ARCHIVED_MINUTE_BARS, MINUTE_HISTORY, VACATED_PARTITIONS
-from barhouse.lake.small_partitions import overwrite_many
+from barhouse.lake.small_partitions import overwrite_many, read_many
 from barhouse.lake.table import Lake
+from barhouse.operators.latest import latest_per_key
 from barhouse.operators.lookup import join_lookup
 from barhouse.operators.sizing import semi_join
 from barhouse.sources.deliveries import MINUTE_FILES
@@ -38,8 +39,11 @@ class ArchiveStore:
         self._lake, self._ledger, self._vacated = lake, lake.table(ARCHIVE_PARTITIONS), lake.table(VACATED_PARTITIONS)
 
     def read(self) -> DataFrame:
-        """The bars of all archives. A symbol and time occurs once for each archive that holds it."""
-        return self.table.read().where("symbol IS NOT NULL")
+        """The bars of all archives. A symbol and time occurs once for each archive that holds it.
+
+        This may open every file. To read only some days, give ``table`` to the functions of ``lake.queries``.
+        """
+        return read_many(self.table).where("symbol IS NOT NULL")
 
     def filled_partitions(self) -> DataFrame:
         """The partitions that ever held bars, from a ledger that spares listing the table. Without one, it is made."""
@@ -80,7 +84,10 @@ class ArchiveStore:
             touched, any_vacated = touched.union(vacated.select(_DAY)), totals["n"] > 0
             candidates.append(self._stored_candidates(touched, sources))
         candidates += [sibling.keys_elsewhere(touched, MINUTE_HISTORY) for sibling in journal.siblings]
-        compared = compare(reduce(DataFrame.unionByName, candidates), MINUTE_HISTORY, MINUTE_HISTORY.newest_by)
+        if len(candidates) == 1:
+            compared = latest_per_key(all_added(rows, MINUTE_HISTORY), MINUTE_HISTORY.key, MINUTE_HISTORY.newest_by)
+        else:
+            compared = compare(reduce(DataFrame.unionByName, candidates), MINUTE_HISTORY, MINUTE_HISTORY.newest_by)
 
         with journal.load(MINUTE_FILES.load_name, compared, rows, failures):
             if any_vacated:

@@ -1,24 +1,31 @@
-"""Write very many small partitions, such as one for each archive, day and exchange.
+"""Write and read very many small partitions, such as one for each archive, day and exchange.
 
 On a mounted file system, Spark's writer spends far longer on a small file than on its rows: it may start a process for
 each file and folder, and its driver then moves the partitions in one by one. A small partition that holds nothing yet
 has nothing to swap out, so the task that sorted it writes it with PyArrow and renames the file into place.
+
+Spark's reader is as slow to open a small file, and its driver first goes through the names of all. So where such a
+table is read whole, tasks list its files, Spark deals those out, and PyArrow opens them.
 """
 
+import glob
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barhouse import storage
 from barhouse.lake.distribution import LARGE_PARTITION_ROWS, WriteSize, distribute, measure
@@ -28,6 +35,18 @@ from barhouse.workspace import checkpointed_with_totals
 
 _FOLDER = "_folder"
 _ROWS_PER_TASK = 5 * LARGE_PARTITION_ROWS
+# For fewer rows, dictionaries take a quarter of the time to write a file and save little space.
+_DICTIONARY_ROWS = 1_000
+
+# Above this average size, opening the files matters less than skipping their columns and row groups, as Spark does.
+SMALL_FILE_BYTES = 256 << 10
+_FILES_PER_TASK = 2_000
+_BATCH_ROWS = 20_000
+
+
+def _mounted_folder(table: Table) -> Path | None:
+    place = urlsplit(storage.uri(table.spark, table.location))
+    return Path(unquote(place.path)) if place.scheme == "file" else None
 
 
 def overwrite_many(table: Table, rows: DataFrame, counts: DataFrame, size: WriteSize, part_size: int) -> None:
@@ -36,8 +55,8 @@ def overwrite_many(table: Table, rows: DataFrame, counts: DataFrame, size: Write
     Each partition appears whole. Those that are large, hold files already or have a name that needs escaping are left
     to Spark's writer, and so are all on HDFS or an object store.
     """
-    layout, place = table.layout, urlsplit(storage.uri(table.spark, table.location))
-    if place.scheme == "file":
+    layout = table.layout
+    if root := _mounted_folder(table):
         folder, most = F.ifnull(layout.partition_folder(), F.lit("")), min(part_size, LARGE_PARTITION_ROWS)
         rows, counts = rows.withColumn(_FOLDER, folder), counts.withColumn(_FOLDER, folder)
         large, any_large = counts.where(f"count > {most}").select(_FOLDER), size.largest_partition > most
@@ -47,7 +66,7 @@ def overwrite_many(table: Table, rows: DataFrame, counts: DataFrame, size: Write
         ordered = dealt.sortWithinPartitions(*layout.sort_order).withColumn(_FOLDER, folder).drop(*layout.partition_by)
         fill = partial(
             fill_empty_folders,
-            root=Path(unquote(place.path)),
+            root=root,
             plain_folder="/".join(f"{name}=[A-Za-z0-9_.-]+" for name in layout.partition_by),
             file_name=f"part-00000-{uuid.uuid4()}.c000.snappy.parquet",
         )
@@ -73,7 +92,8 @@ def fill_empty_folders(
             yield pa.record_batch({_FOLDER: [name]})
             continue
         rows, content = pa.Table.from_batches([run for _, run in runs]), pa.BufferOutputStream()
-        pq.write_table(rows, content, ROW_GROUP_ROWS, compression="snappy", write_page_checksum=True)
+        options = {"compression": "snappy", "use_dictionary": len(rows) >= _DICTIONARY_ROWS, "store_schema": False}
+        pq.write_table(rows, content, ROW_GROUP_ROWS, write_page_checksum=True, **options)
         root.mkdir(parents=True, exist_ok=True)
         (draft := root / f".{uuid.uuid4()}.next").write_bytes(content.getvalue())
         folder.mkdir(parents=True, exist_ok=True)
@@ -90,3 +110,76 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
         rows = batch.select([name for name in batch.schema.names if name != _FOLDER])
         for name, (start, end) in zip(folders.values.to_pylist(), pairwise([0, *folders.run_ends.to_pylist()])):
             yield name, rows.slice(start, end - start)
+
+
+def read_many(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """``Table.read`` for the whole of a Parquet table. Its files are listed now, and their names stay off the driver.
+
+    A table of larger files is left to Spark's reader, and so is one on HDFS or an object store.
+    """
+    spark, layout, root = table.spark, table.layout, _mounted_folder(table)
+    first, *deeper = (f"{name}=*" for name in layout.partition_by)
+    if not root or not (folders := glob.glob(first, root_dir=root)):
+        return table.read()
+    table.check_layout()
+    patterns = spark.createDataFrame(pa.table({"pattern": ["/".join([glob.escape(f), *deeper]) for f in folders]}))
+    listed = patterns.mapInArrow(partial(_list_files, root=root), "file string, bytes bigint")
+    files, totals = checkpointed_with_totals(listed, "count(*) AS files", "avg(bytes) AS bytes")
+    if not totals["files"] or totals["bytes"] > small_file_bytes:
+        return table.read()
+    tasks = max(2 * spark.sparkContext.defaultParallelism, totals["files"] // _FILES_PER_TASK)
+    values = (_folder_value("file", name).cast(layout.columns[name]).alias(name) for name in layout.partition_by)
+    dealt = files.repartition(min(tasks, totals["files"]), "file").select("file", *values)
+    schema = layout.typed(spark.range(0)).schema.toNullable()
+    return dealt.mapInArrow(partial(_read_files, root=root, schema=to_arrow_schema(schema)), schema)
+
+
+def _folder_value(file: str, name: str) -> Column:
+    """The text that a file's path gives for a partition column, with Spark's escapes undone."""
+    escaped = f"nullif(regexp_extract({file}, '(?:^|/){name}=([^/]*)'), '__HIVE_DEFAULT_PARTITION__')"
+    return F.expr(f"url_decode(replace({escaped}, '+', '%2B'))")
+
+
+def _list_files(batches: Iterable[pa.RecordBatch], root: Path) -> Iterator[pa.RecordBatch]:
+    """The data files in the folders that match each ``pattern``: not hidden, empty or half-copied ones."""
+    patterns = (pattern for batch in batches for pattern in batch["pattern"].to_pylist())
+    names = (name for pattern in patterns for name in glob.iglob(f"{pattern}/[!._]*", root_dir=root))
+    sized = ({"file": name, "bytes": os.path.getsize(f"{root}/{name}")} for name in names)
+    files = (file for file in sized if file["bytes"] and not file["file"].endswith("._COPYING_"))
+    while some := list(islice(files, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _read_files(batches: Iterable[pa.RecordBatch], root: Path, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``file`` beside its partition values, those of many files to a batch."""
+    for files in batches:
+        stored = pa.schema(field for field in schema if field.name not in files.schema.names)
+        pieces, held = [], 0
+        for index, name in enumerate(files["file"].to_pylist()):
+            with pa.OSFile(f"{root}/{name}") as content:
+                file = pq.ParquetFile(content, page_checksum_verification=True)
+                for group in range(file.num_row_groups):
+                    rows = _fitted(file.read_row_group(group, use_threads=False), stored)
+                    pieces.append((index, rows))
+                    if (held := held + len(rows)) >= _BATCH_ROWS:
+                        yield from _with_partitions(pieces, files, schema)
+                        pieces, held = [], 0
+        if held:
+            yield from _with_partitions(pieces, files, schema)
+
+
+def _fitted(rows: pa.Table, schema: pa.Schema) -> pa.Table:
+    """``rows`` in a schema: missing columns null, others dropped."""
+    if rows.schema == schema:
+        return rows
+    given = {name.lower(): column for name, column in zip(rows.column_names, rows.columns)}
+    return pa.table({name: given.get(name, pa.nulls(len(rows))) for name in schema.names}).cast(schema)
+
+
+def _with_partitions(
+    pieces: list[tuple[int, pa.Table]], files: pa.RecordBatch, schema: pa.Schema
+) -> list[pa.RecordBatch]:
+    indices, tables = zip(*pieces)
+    rows, places = pa.concat_tables(tables), files.take(np.repeat(indices, list(map(len, tables))))
+    columns = {name: (rows if name in rows.column_names else places)[name] for name in schema.names}
+    return pa.table(columns).combine_chunks().to_batches()

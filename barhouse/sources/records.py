@@ -1,24 +1,29 @@
 """Typed and validated records of vendor files."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import BAR_KEY
-from barhouse.functions.numbers import parse_number
+from barhouse.functions.numbers import all_plain, parse_number
 from barhouse.functions.symbols import has_exchange
 from barhouse.functions.times import file_date, file_timestamp
 from barhouse.operators.latest import latest_per_key
 from barhouse.operators.sizing import spread_if_small
-from barhouse.sources.deliveries import FileKind
+from barhouse.sources.deliveries import MINUTE_FILES, FileKind
 from barhouse.sources.large_files import large_file_cells
 from barhouse.sources.unpacking import CELL_ROWS, unpack
 
 FILE_ORDER = ("path", "member_no", "record_no")
+_DELIVERY = ("file_id", "path")
+_RECORD_KEY = (*BAR_KEY, "dataset", "reason", "time_cell", "_reject")
 
 LARGE_FILE_BYTES = 16 << 20
 _RECORDS_PER_PIECE = 50_000
+# That is some 130,000 minute records.
+PACKED_BYTES_PER_TASK = 2 << 20
 
 
 def read_cells(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -27,14 +32,21 @@ def read_cells(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_F
     A file of ordinary size is unpacked and parsed where it is read. A large one is cut into pieces in the
     shared folder first, for many tasks to work on (``large_files``). Either way it is inflated once.
     """
+    return reduce(DataFrame.union, _cells_by_size(files, kind, large_file_bytes, spread_if_small))
+
+
+def _cells_by_size(
+    files: DataFrame, kind: FileKind, large_file_bytes: int, spread: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """The cells of the ordinary files, which are ``spread`` over tasks first, and then those of any large ones."""
     files = files if "uri" in files.columns else files.selectExpr("*", "string(NULL) AS uri")
     files = files.selectExpr("path", "file_id", "binary(content) AS content", "uri", "size_bytes")
     is_ordinary = F.expr(f"uri IS NULL AND size_bytes <= {large_file_bytes}")
-    cells = spread_if_small(files.where(is_ordinary)).mapInArrow(partial(unpack, zipped=kind.zipped), CELL_ROWS)
+    cells = spread(files.where(is_ordinary)).mapInArrow(partial(unpack, zipped=kind.zipped), CELL_ROWS)
     large = files.where(~is_ordinary)
     if large.isEmpty():
-        return cells
-    return cells.union(large_file_cells(large, kind.zipped, large_file_bytes, _RECORDS_PER_PIECE))
+        return [cells]
+    return [cells, large_file_cells(large, kind.zipped, large_file_bytes, _RECORDS_PER_PIECE)]
 
 
 def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -49,9 +61,13 @@ def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE
     * ``symbol``: the symbol has no exchange
     * ``time``: the time cell starts with no real date, or date and clock time for minute files
     """
+    return _typed(read_cells(files, kind, large_file_bytes), kind)
+
+
+def _typed(cells: DataFrame, kind: FileKind) -> DataFrame:
     parse_time = file_timestamp if kind.intraday else file_date
-    measures = [parse_number(f"get(cells, {i})").alias(name) for i, name in enumerate(kind.cells, 2) if name]
-    typed = read_cells(files, kind, large_file_bytes).select(
+    measures = [parse_number(f"get(cells, {i})", "plain").alias(name) for i, name in enumerate(kind.cells, 2) if name]
+    typed = cells.withColumn("plain", all_plain(f"slice(cells, 3, {len(kind.cells)})")).select(
         "*",
         parse_time("get(cells, 1)").alias("time"),
         has_exchange("get(cells, 0)").alias("has_exchange"),
@@ -59,7 +75,7 @@ def read_records(files: DataFrame, kind: FileKind, large_file_bytes: int = LARGE
     )
     return typed.selectExpr(
         f"'{kind.dataset}' AS dataset",
-        "* EXCEPT (cells, header_cells, has_exchange)",
+        "* EXCEPT (cells, header_cells, plain, has_exchange)",
         "get(cells, 0) AS symbol",
         "get(cells, 1) AS time_cell",
         "array_size(cells) AS cell_count",
@@ -93,13 +109,40 @@ def settle_records(records: DataFrame, kind: FileKind) -> DataFrame:
     The last record of a symbol and time wins: within its own archive for minute files, and across all
     files otherwise. Bars, rejects and counts can all be taken from this one result.
     """
-    marked = records.selectExpr(
+    key, order = _RECORD_KEY, ["path", "_position"]
+    if kind.intraday:
+        key, order = [*key, *_DELIVERY], ["_position"]
+    return latest_per_key(_keyed(records), key, order, F.expr("count(*) AS copies")).drop("_reject", "_position")
+
+
+def read_settled_minutes(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """``settle_records`` of the ``read_records`` of minute archives.
+
+    Archives of ordinary size are dealt out by their bytes, as a scan would give each task millions of records, and are
+    settled by sorting. A task then holds none of the records that it unpacks, and each series of bars stays together,
+    which later passes gain from. Only a large archive can repeat a key more often than one task can take, so only
+    their records are reduced before the shuffle.
+    """
+    packed = files.where(f"size_bytes <= {large_file_bytes}").selectExpr("zeroifnull(sum(size_bytes))").first()[0]
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, packed // PACKED_BYTES_PER_TASK)
+    by_size = _cells_by_size(files, MINUTE_FILES, large_file_bytes, lambda some: some.repartition(tasks, *_DELIVERY))
+    ordinary, *large = (_typed(cells, MINUTE_FILES) for cells in by_size)
+    versions = f"OVER (PARTITION BY {', '.join([*_DELIVERY, *_RECORD_KEY])} ORDER BY _position)"
+    settled = (
+        _keyed(ordinary)
+        .repartition(tasks, *_DELIVERY, "symbol")
+        .selectExpr("*", f"bigint(row_number() {versions}) AS copies", f"lead(_position) {versions} AS _next")
+        .where("_next IS NULL")
+        .drop("_reject", "_position", "_next")
+    )
+    return reduce(DataFrame.unionByName, (settle_records(records, MINUTE_FILES) for records in large), settled)
+
+
+def _keyed(records: DataFrame) -> DataFrame:
+    """The records with their ``_position`` in a file, and a ``_RECORD_KEY`` that no two rejected ones share."""
+    return records.selectExpr(
         "* EXCEPT (time_cell)",
         "IF(reason IS NULL, NULL, time_cell) AS time_cell",
         "IF(reason IS NULL, NULL, concat_ws('/', path, file_id, member_no, record_no)) AS _reject",
         "(bigint(member_no) << 40) + record_no AS _position",
     )
-    key, order = [*BAR_KEY, "dataset", "reason", "time_cell", "_reject"], ["path", "_position"]
-    if kind.intraday:
-        key, order = [*key, "path", "file_id"], ["_position"]
-    return latest_per_key(marked, key, order, F.expr("count(*) AS copies")).drop("_reject", "_position")
